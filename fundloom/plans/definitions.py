@@ -2,11 +2,13 @@
 
 The statements lie in the ``sql`` folders beside the jobs, one file per result. They are written for
 clarity rather than scale, and the tests hold the Spark code to them. A first line of the form
-``-- uses: a, b`` names the other results that a statement selects from.
+``-- uses: a, b`` names the other results that a statement selects from, and ``$name`` stands for
+the text of another file, which is how one formula is applied to several inputs.
 """
 
 from functools import cache
 from importlib.resources import files
+from string import Template
 
 _PACKAGES = ("fundloom.plans", "fundloom.streaming")
 _USES = "-- uses:"
@@ -19,10 +21,15 @@ def defined_names() -> set[str]:
 
 def definition(name: str) -> str:
     """A self-contained statement for one result."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))
+    steps = ",\n".join(f"{step} AS (\n{_expanded(step)})" for step in _with_dependencies(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def _expanded(name: str) -> str:
+    statement = Template(_statements()[name])
+    return statement.substitute({other: _expanded(other) for other in statement.get_identifiers()})
+
+
 def _with_dependencies(name: str) -> list[str]:
     first_line = _statements()[name].partition("\n")[0]
     used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
