@@ -1,7 +1,6 @@
 """Arithmetic in which anything missing or undefined is null, never NaN, infinity or an error."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,11 +61,3 @@ def correlation(x: ColumnOrName, y: ColumnOrName, min_deviation: float = 0.0) ->
     x_deviation, y_deviation = F.stddev_samp(x), F.stddev_samp(y)
     value = clamp(ratio(F.covar_samp(x, y), x_deviation * y_deviation), -1.0, 1.0)
     return F.when(F.least(x_deviation, y_deviation) >= min_deviation, value)
-
-
-def softmax(logits: Sequence[Column]) -> list[Column]:
-    """Probabilities of the logits. Shifting by the greatest keeps any logit from overflowing."""
-    top = F.greatest(*logits)
-    odds = [F.exp(logit - top) for logit in logits]
-    total = sum(odds[1:], odds[0])
-    return [value / total for value in odds]

@@ -34,11 +34,12 @@ def parse_json_object(text: ColumnOrName, members: str) -> Column:
     text is therefore parsed as the head of a list, whose end marker is only reached if nothing is
     missing from the object and nothing trails it.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    values = F.from_json(listed, f"array<struct<{members}, _end boolean>>", _STRICT_JSON)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":""}]'))
+    values = F.from_json(listed, f"array<struct<{members}, _end string>>", _STRICT_JSON)
 
     def only_value(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)["_end"], F.get(parsed, 0))
+        ended = F.get(parsed, 1)["_end"].isNotNull()
+        return F.when((F.size(parsed) == 2) & ended, F.get(parsed, 0))
 
     # Going through a lambda binds the parsed list once instead of parsing at each use.
     return F.transform(F.array(values), only_value)[0]

@@ -15,7 +15,7 @@ from fundloom.operators.news import HIT_ORDER, RESPONSE_ORDER, attribute, hit_ar
 from fundloom.operators.phrases import PhraseMatcher
 from fundloom.operators.sentiment import daily_totals, with_sentiment
 from fundloom.sources.files import cached
-from fundloom.sources.keyed_table import KeyedTable
+from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.responses import parse_responses, response_articles, unusable_responses
 from fundloom.sources.schemas import ARTICLE_KEY, BAR_KEY
@@ -26,14 +26,14 @@ class LiveNews:
 
     def __init__(self, store: Store, requests: DataFrame, keywords: PhraseMatcher):
         self.articles = KeyedTable(store["live_news"], ARTICLE_KEY)
-        self.set_aside = KeyedTable(store["live_unusable_responses"], ["response_id"])
+        self.set_aside = Ledger(store["live_unusable_responses"], ["response_id"])
         self._requests = requests
         self._keywords = keywords
 
     def merge(self, responses: DataFrame) -> None:
         """Take in raw responses. An article that was fetched earlier replaces a stored one."""
         with cached(parse_responses(responses)) as parsed:
-            self.set_aside.upsert(self.set_aside.winners(unusable_responses(parsed)))
+            self.set_aside.add(unusable_responses(parsed))
             found = attribute(response_articles(parsed), self._requests)
             first = self.articles.winners(found, ["fetched_at", *RESPONSE_ORDER])
             self.articles.upsert(with_keywords(first, self._keywords))
@@ -43,13 +43,12 @@ class Sightings:
     """When and how often each ticker and link was found."""
 
     def __init__(self, store: Store):
-        self._hits = KeyedTable(store["sighted_hits"], ["hit_id"])
+        self._hits = Ledger(store["sighted_hits"], ["hit_id"], rising="fetched_at")
         self.links = KeyedTable(store["sighted_links"], ARTICLE_KEY)
 
     def merge(self, hits: DataFrame) -> None:
         """Take in search hits: insert new links and update known ones."""
-        narrow = hits.select(*ARTICLE_KEY, *HIT_ORDER, "title")
-        self._hits.upsert(self._hits.winners(narrow, rising="hit_id"))
+        self._hits.add(hits.select(*ARTICLE_KEY, *HIT_ORDER, "title"))
         self.links.follow(self._hits, self._touched_links)
 
     def _touched_links(self, seen: int) -> DataFrame:
@@ -102,15 +101,15 @@ class KeywordWindows:
     SLOTS_PER_WINDOW = 4
 
     def __init__(self, store: Store, keywords: PhraseMatcher):
-        self._hits = KeyedTable(store["tagged_hits"], ["hit_id"])
+        self._hits = Ledger(store["tagged_hits"], ["hit_id"], rising="slot")
         self.counts = KeyedTable(store["keyword_windows"], ["window_start", "keyword"])
         self._keywords = keywords
 
     def merge(self, hits: DataFrame) -> None:
         """Tag the hits and count again the windows that new ones fall into."""
-        tagged = with_keywords(hit_articles(self._hits.winners(hits, rising="hit_id")), self._keywords)
-        slot = time_slot("fetched_at", self.SLIDE_HOURS).alias("slot")
-        self._hits.upsert(tagged.select("hit_id", "ticker", slot, "relevant_keywords"))
+        new = self._hits.unseen(hits.withColumn("slot", time_slot("fetched_at", self.SLIDE_HOURS)))
+        tagged = with_keywords(hit_articles(new), self._keywords)
+        self._hits.upsert(tagged.select("hit_id", "ticker", "slot", "relevant_keywords"))
         self.counts.follow(self._hits, self._touched_windows)
 
     def _touched_windows(self, seen: int) -> DataFrame:
@@ -125,13 +124,23 @@ class KeywordWindows:
             F.timestamp_seconds(first_slot * seconds).alias("window_start"),
             F.timestamp_seconds((first_slot + self.SLOTS_PER_WINDOW) * seconds).alias("window_end"),
             "keyword",
-        ).agg(F.sum("count").alias("n_hits"), F.count_distinct("ticker").alias("n_tickers"))
+        ).agg(F.sum("count").alias("n_hits"), F.count_if("first_of_ticker").alias("n_tickers"))
 
     def _window_tags(self, hits: DataFrame) -> DataFrame:
-        """Count tags per slot first, and only then copy them to the windows that hold the slot."""
+        """Count tags per slot and ticker, and only then copy them to the windows that hold the slot.
+
+        Marking a ticker's first slot in each window turns the distinct count into a plain one.
+        """
         tags = hits.select("slot", "ticker", F.explode("relevant_keywords").alias("keyword"))
+        slots = Window.partitionBy("ticker", "keyword").orderBy("slot")
         windows = F.sequence(F.col("slot") - (self.SLOTS_PER_WINDOW - 1), "slot")
-        return tags.groupBy(tags.columns).count().withColumn("first_slot", F.explode(windows))
+        return (
+            tags.groupBy(tags.columns)
+            .count()
+            .withColumn("slot_before", F.lag("slot").over(slots))
+            .withColumn("first_slot", F.explode(windows))
+            .withColumn("first_of_ticker", F.expr("slot_before IS NULL OR slot_before < first_slot"))
+        )
 
 
 class Bursts:
@@ -144,14 +153,13 @@ class Bursts:
     QUIET_HOURS = 6
 
     def __init__(self, store: Store):
-        self._hits = KeyedTable(store["timed_hits"], ["hit_id"])
+        self._hits = Ledger(store["timed_hits"], ["hit_id"], rising="slot")
         self.bursts = KeyedTable(store["news_bursts"], ["ticker", "first_at"])
 
     def merge(self, hits: DataFrame) -> None:
         """Take in search hits. They may start bursts, extend them, or join several into one."""
         timed = hit_articles(hits).select("hit_id", "ticker", "link", "date").dropna(subset="date")
-        slotted = timed.withColumn("slot", time_slot("date", self.QUIET_HOURS))
-        self._hits.upsert(self._hits.winners(slotted, rising="hit_id"))
+        self._hits.add(timed.withColumn("slot", time_slot("date", self.QUIET_HOURS)))
         self.bursts.follow(self._hits, self._touched_bursts)
 
     def _touched_bursts(self, seen: int) -> DataFrame:

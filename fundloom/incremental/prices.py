@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import finite
 from fundloom.operators.bars import clean_bars, has_bar_key, newest_delivery_first
-from fundloom.operators.features import (
-    LONGEST_FRAME,
-    feature_table,
-    with_channel,
-    with_momentum,
-    with_trend,
-)
+from fundloom.operators.features import LONGEST_FRAME, channel, feature_table, momentum, trend
 from fundloom.operators.keys import first_per_key, having_keys
-from fundloom.operators.returns import LABEL_ROWS, with_returns
-from fundloom.operators.rolling import ticker_history
-from fundloom.sources.keyed_table import KeyedTable
+from fundloom.operators.returns import LABEL_ROWS, simple_returns, volatility, with_log_return
+from fundloom.operators.rolling import ticker_history, with_features
+from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY
 
@@ -29,8 +23,8 @@ class PriceHistory:
     """The stored bars, the deliveries that were set aside, and the features of the bars."""
 
     def __init__(self, store: Store):
-        self.bars = KeyedTable(store["price_history"], BAR_KEY)
-        self.quarantine = KeyedTable(store["quarantined_bars"], ["bar_id"])
+        self.bars = KeyedTable(store["price_history"], BAR_KEY, rising="date")
+        self.quarantine = Ledger(store["quarantined_bars"], ["bar_id"])
         self.features = KeyedTable(store["feature_history"], BAR_KEY)
 
     def seed(self, bars: DataFrame) -> None:
@@ -41,9 +35,9 @@ class PriceHistory:
 
     def merge(self, feed: DataFrame) -> None:
         """Let the newest delivery of each bar replace the whole stored row."""
-        self.quarantine.upsert(self.quarantine.winners(feed.where(~is_mergeable())))
+        self.quarantine.add(feed.where(~is_mergeable()))
         delivered = clean_bars(feed.where(is_mergeable()))
-        self.bars.upsert(self.bars.winners(delivered, newest_delivery_first(), rising="date"))
+        self.bars.upsert(self.bars.winners(delivered, newest_delivery_first()))
 
     def refresh_features(self) -> None:
         """Recompute the feature rows that the bars merged since the last refresh can affect."""
@@ -119,13 +113,11 @@ class LatestFeatures:
             bars = bars.unionByName(stored.select("ticker", F.inline("recent")))
             dates = dates.unionByName(stored.select("ticker", F.explode("dates").alias("date")))
         newest_first = F.sort_array(F.collect_list(F.struct(*bar)), asc=False)
+        series = first_per_key(bars, BAR_KEY, newest_delivery_first())
+        prices = with_log_return(series.withColumn("adj_close", F.col("close")))
+        sets = (simple_returns(), volatility([20]), trend((20, 50), ()), momentum([20]), channel())
         latest = (
-            first_per_key(bars, BAR_KEY, newest_delivery_first())
-            .withColumn("adj_close", F.col("close"))
-            .transform(with_returns)
-            .transform(with_trend)
-            .transform(with_momentum)
-            .transform(with_channel)
+            with_features(prices, *sets)
             .groupBy("ticker")
             .agg(
                 F.max_by(F.struct(*self.FEATURES), "date").alias("features"),

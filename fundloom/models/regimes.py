@@ -1,12 +1,13 @@
 """Market regimes: k-means clusters of all fund-days by momentum, volatility and drawdown."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.sources.files import cached
 from fundloom.sources.tables import small_table
 
 # Each axis of the regime space, and the feature that is standardised to give it.
@@ -41,17 +42,7 @@ def standardise(days: DataFrame, scaling: DataFrame) -> DataFrame:
 
 def fit_centres(points: DataFrame) -> DataFrame:
     """The centre of each ``regime``, numbered by the rising mean volatility of its members."""
-    centres = []
-    with cached(points.select(array_to_vector(F.array(*AXES)).alias("features"))) as vectors:
-        (total,) = points.select(F.sum(_distance([0.0] * len(AXES)))).first()
-        best = (0, -np.inf)
-        for seed in range(MAX_STARTS if total is not None else 0):
-            model = KMeans(k=N_REGIMES, initSteps=3, maxIter=200, tol=1e-3, seed=seed).fit(vectors)
-            used, cost = np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost
-            if (used, -cost) > best:
-                best, centres = (used, -cost), model.clusterCenters()
-            if cost == 0 or (used == N_REGIMES and cost <= GOOD_SHARE_WITHIN * total):
-                break
+    centres = _cluster(points)
     members = points.groupBy(_nearest(centres).alias("cluster")).agg(F.avg("z_vol").alias("z_vol"))
     calmest_first = sorted(members.collect(), key=lambda row: (row.z_vol, row.cluster))
     rows = [(regime, *centres[row.cluster]) for regime, row in enumerate(calmest_first)]
@@ -63,10 +54,25 @@ def with_regime(points: DataFrame, centres: DataFrame) -> DataFrame:
     return points.withColumn("regime", _nearest([row[1:] for row in sorted(centres.collect())]))
 
 
-def _distance(centre) -> Column:
+def _cluster(points: DataFrame) -> list[np.ndarray]:
+    (total,) = points.select(F.sum(_distance([0.0] * len(AXES)))).first()
+    if total is None:
+        return []
+    vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"))
+    attempts = []
+    for seed in range(MAX_STARTS):
+        model = KMeans(k=N_REGIMES, initSteps=3, maxIter=200, tol=1e-3, seed=seed).fit(vectors)
+        centres, cost = model.clusterCenters(), model.summary.trainingCost
+        attempts.append((cost, seed, centres))
+        if cost <= GOOD_SHARE_WITHIN * total:
+            break
+    return min(attempts)[-1]
+
+
+def _distance(centre: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(AXES, centre)))
 
 
-def _nearest(centres) -> Column:
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     distances = F.array(*map(_distance, centres)).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

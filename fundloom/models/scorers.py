@@ -34,7 +34,7 @@ class SentimentModel(Protocol):
     class_order: Sequence[str]
 
     def with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add an array of logits in ``class_order``. A null text must not be scored."""
+        """Add an array of logits in ``class_order``. A null text is not scored and gets null."""
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class BatchModel:
             load_skipping_nulls, return_type=ArrayType(DoubleType()), batch_size=self.batch_size
         )
         # The mark stops the optimizer from running the model a second time for a filter on scores.
-        return rows.withColumn(name, infer.asNondeterministic()(text))
+        return rows.withColumn(name, F.when(text.isNotNull(), infer.asNondeterministic()(text)))
 
 
 class WordWeightModel:
@@ -100,8 +100,9 @@ class WordWeightModel:
             owners = pc.list_parent_indices(words).to_numpy()
             entries = pc.index_in(words.flatten(), tokens).fill_null(len(tokens)).to_numpy()
             logits = [np.bincount(owners, column[entries], len(texts)) for column in weights.T]
-            flat = np.column_stack(logits).ravel()
-            return pa.FixedSizeListArray.from_arrays(flat, len(CLASSES)).cast(pa.list_(pa.float64()))
+            flat = np.column_stack(logits).ravel().astype(float)
+            starts = np.arange(0, len(flat) + 1, len(CLASSES))
+            return pa.ListArray.from_arrays(starts, flat, mask=texts.is_null())
 
         return rows.withColumn(name, word_logits.asNondeterministic()(text))
 
@@ -118,9 +119,10 @@ class WordWeightModel:
         )
         # Stored logits get a shuffle of their own, which lets Spark split a much-repeated text.
         stored = materialize(logits, "logits")
+        no_known_word = F.lit([0.0] * len(CLASSES))
         return (
             rows.join(stored, F.unhex(F.sha2(text, 256)) == F.col("_digest"), "left")
-            .withColumn(name, F.coalesce(name, F.lit([0.0] * len(CLASSES))))
+            .withColumn(name, F.when(text.isNotNull(), F.coalesce(name, no_known_word)))
             .drop("_digest")
         )
 

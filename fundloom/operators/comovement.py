@@ -3,19 +3,24 @@
 The calendar bounds the length of these arrays, whatever the number of funds.
 """
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.numbers import correlation
 from fundloom.operators.rolling import calendar_order, ticker_history
 from fundloom.sources.files import materialize
 
 MIN_RETURNS = 60
 
+# A task correlates about this many pairs at a time.
+TILE_PAIRS = 2500
+
 # Up to this many dates, the date-by-date matrix is small enough to decompose in one place.
 MAX_GRAMIAN_DATES = 2048
 
@@ -59,22 +64,26 @@ def unit_vectors(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
     return materialize(eligible.selectExpr("ticker", scaled), "vectors")
 
 
-def with_return_correlation(pairs: DataFrame, prices: DataFrame, min_days: int = 20) -> DataFrame:
+def with_return_correlation(
+    pairs: DataFrame, prices: DataFrame, min_days: int = 20, tile_pairs: int = TILE_PAIRS
+) -> DataFrame:
     """For distinct pairs of ``ticker_a`` and ``ticker_b``, correlate the returns of common dates.
 
-    Whole series are joined to the pairs and unpacked only inside the partial aggregation, so no row
-    per pair and date is ever shuffled.
+    The pairs are cut into tiles, and a series travels once per tile that needs it. Joining it to
+    each pair instead would shuffle it once per partner.
     """
-    series = materialize(aligned_returns(prices).select("ticker", "returns"), "returns")
-    joined = pairs
-    for side in "ab":
-        joined = joined.join(series.toDF(f"ticker_{side}", side), f"ticker_{side}", "left")
-    days = joined.select(*pairs.columns, F.inline_outer(F.arrays_zip("a", "b")))
-    x, y = F.expr("nvl2(b, a, NULL)"), F.expr("nvl2(a, b, NULL)")
-    return days.groupBy(*pairs.columns).agg(
-        F.count(x).alias("n_days"),
-        F.when(F.count(x) >= min_days, correlation(x, y)).alias("correlation"),
-    )
+    tiled = _in_tiles(materialize(pairs, "pairs"), tile_pairs)
+    needed = tiled.selectExpr("tile AS for_tile", "explode(array(ticker_a, ticker_b)) AS ticker")
+    series = needed.distinct().join(aligned_returns(prices).select("ticker", "returns"), "ticker")
+
+    def correlate(tile: pd.DataFrame, funds: pd.DataFrame) -> pd.DataFrame:
+        n_days, correlation = _correlate_pairs(tile, funds)
+        correlation[n_days < min_days] = np.nan
+        return tile.drop(columns="tile").assign(n_days=n_days, correlation=correlation)
+
+    schema = f"{pairs.schema.toDDL()}, n_days bigint, correlation double"
+    tiles = tiled.groupBy("tile").cogroup(series.groupBy("for_tile"))
+    return tiles.applyInPandas(correlate, schema)
 
 
 def dominant_factor(vectors: DataFrame, max_gramian_dates: int = MAX_GRAMIAN_DATES) -> DataFrame:
@@ -96,6 +105,37 @@ def dominant_factor(vectors: DataFrame, max_gramian_dates: int = MAX_GRAMIAN_DAT
     )
 
 
+def _in_tiles(pairs: DataFrame, tile_pairs: int) -> DataFrame:
+    """Add a ``tile``: a square of the hashed ticker grid, split further where pairs crowd it."""
+    side = math.isqrt(pairs.count() // tile_pairs) + 1
+    square = F.expr(f"pmod(xxhash64(ticker_a), {side}) * {side} + pmod(xxhash64(ticker_b), {side})")
+    squared = pairs.withColumn("square", square)
+    parts = squared.groupBy("square").agg(F.ceil(F.count("*") / tile_pairs).alias("n_parts"))
+    tile = F.expr(f"square + {side * side} * pmod(xxhash64(ticker_a, ticker_b), n_parts) AS tile")
+    return squared.join(parts, "square").select(*pairs.columns, tile)
+
+
+def _correlate_pairs(pairs: pd.DataFrame, funds: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's number of common dates and correlation, which is NaN if a side is constant."""
+    known = np.stack(funds["returns"]) if len(funds) else np.empty((0, 1))
+    # A ticker without returns gets the index -1, and so the added row of missing values.
+    returns = np.pad(known, [(0, 1), (0, 0)], constant_values=np.nan)
+    tickers = pd.Index(funds["ticker"])
+    x, y = (returns[tickers.get_indexer(pairs[side])] for side in ("ticker_a", "ticker_b"))
+    common = ~np.isnan(x + y)
+    n_days = common.sum(axis=1)
+
+    # Measured from its first common value, a constant series is exactly zero.
+    first = common.argmax(axis=1, keepdims=True)
+    x, y = (np.where(common, side - np.take_along_axis(side, first, axis=1), 0) for side in (x, y))
+
+    def comoment(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", a, b) - a.sum(axis=1) * b.sum(axis=1) / n_days
+
+    with np.errstate(invalid="ignore"):
+        return n_days, (comoment(x, y) / np.sqrt(comoment(x, x) * comoment(y, y))).clip(-1, 1)
+
+
 def _leading_direction(vectors: DataFrame, max_gramian_dates: int) -> list[float]:
     if vectors.isEmpty():
         return []

@@ -7,6 +7,7 @@ from fundloom.functions.dates import month_of, utc_day
 from fundloom.operators.components import connected_components
 from fundloom.operators.keys import first_per_key
 from fundloom.operators.news import HIT_ORDER
+from fundloom.settings import shuffle_partitions
 from fundloom.sources.files import materialize
 
 # A link with more tickers than this is a hub. Its tickers are split into teams of about this size.
@@ -150,7 +151,7 @@ def _hub_pairs(links: DataFrame) -> DataFrame:
     ).withColumnRenamed("lower", "number")
     meetings = left.join(right, ["link", "number", "other"]).groupBy("team", "other_team").count()
     # A row here unfolds into thousands, so its size in bytes must not decide the number of tasks.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(links.sparkSession)
     return _unfold(meetings.repartition(tasks, "team", "other_team"))
 
 

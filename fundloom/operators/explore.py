@@ -39,7 +39,7 @@ def in_total_order(bars: DataFrame, rows_per_part: int) -> DataFrame:
     A ticker is never split, and part names sort like the rows.
     """
     sizes = bars.groupBy("ticker").count()
-    ends = with_running_total(sizes, Groups.measure(sizes), ["ticker"], F.col("count"), "end")
+    ends = with_running_total(sizes, Groups.measure(sizes), ["ticker"], "count", "end")
     starts = ends.selectExpr("ticker", "end - count AS rows_before")
     part = Window.partitionBy("part").orderBy(*BAR_KEY)
     first_in_part = F.first("rows_before").over(part.rowsBetween(Window.unboundedPreceding, 0))

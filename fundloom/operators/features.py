@@ -1,7 +1,7 @@
 """Technical features of processed prices.
 
-Frames count a ticker's rows and include the current one. All operators use the same partitioning
-and order, so any chain of them costs one shuffle and one sort, and unused features are pruned.
+Frames count a ticker's rows and include the current one. Each function describes one family of
+features; ``with_features`` computes any choice of them with one shuffle and one sort.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,8 +21,9 @@ from fundloom.functions.numbers import (
     ratio,
     relative_change,
 )
-from fundloom.operators.returns import processed_prices, return_price, with_volatility
-from fundloom.operators.rolling import Rolling, ticker_history, with_rolling
+from fundloom.operators.bars import clean_bars
+from fundloom.operators.returns import price_changes, processed_prices, volatility, with_log_return
+from fundloom.operators.rolling import Features, Rolling, with_features
 from fundloom.sources.schemas import BAR_KEY
 
 FEATURE_INPUTS = ("adj_close", "volume", "ret_1d", "log_ret_1d")
@@ -36,82 +37,69 @@ LONGEST_FRAME = 200
 VOLUME_FRAMES = {20: 5, 60: 10}
 
 
-def with_trend(
-    prices: DataFrame,
+def trend(
     lengths: Sequence[int] = (10, 20, 50, 200),
     comparisons: Sequence[tuple[int, int]] = ((20, 50), (50, 200)),
-) -> DataFrame:
-    """Add ``sma_<n>`` over full frames, and flags for a faster average lying above a slower one."""
-    means = {f"sma_{rows}": Rolling("mean", "adj_close", rows) for rows in lengths}
+) -> Features:
+    """``sma_<n>`` over full frames, and flags for a faster average lying above a slower one."""
     flags = {
-        f"trend_{fast}_{slow}_up": flag(clearly_above(f"sma_{fast}", f"sma_{slow}"))
+        f"trend_{fast}_{slow}_up": flag(clearly_above(f"_sma_{fast}", f"_sma_{slow}"))
         for fast, slow in comparisons
     }
-    return with_rolling(prices, ticker_history(), means).withColumns(flags)
+    return Features(
+        {f"_sma_{rows}": Rolling("mean", "adj_close", rows) for rows in lengths},
+        {f"sma_{rows}": finite(f"_sma_{rows}") for rows in lengths} | flags,
+    )
 
 
-def with_momentum(
-    prices: DataFrame, lengths: Sequence[int] = (5, 20, 60), fill: bool = True
-) -> DataFrame:
-    """Add ``mom_<n>``: the change of the last known price over ``n`` rows."""
-    series = ticker_history()
-    changes = {
-        f"mom_{rows}": relative_change("_price", F.lag("_price", rows).over(series))
-        for rows in lengths
-    }
-    return prices.withColumn("_price", return_price(series, fill)).withColumns(changes).drop("_price")
+def momentum(lengths: Sequence[int] = (5, 20, 60), fill: bool = True) -> Features:
+    """``mom_<n>``: the change of the last known price over ``n`` rows."""
+    return price_changes({f"mom_{rows}": (-rows, 0) for rows in lengths}, fill)
 
 
-def with_drawdown(prices: DataFrame, rows: int = 60, min_prices: int = 20) -> DataFrame:
-    """Add ``dd_<n>d``: the current fall from the frame's peak, not the worst fall within it."""
-    name = f"dd_{rows}d"
-    peak = Rolling("max", "adj_close", rows, min_prices)
-    peaks = with_rolling(prices, ticker_history(), {name: peak})
-    return peaks.withColumn(name, relative_change("adj_close", name))
+def drawdown(rows: int = 60, min_prices: int = 20) -> Features:
+    """``dd_<n>d``: the current fall from the frame's peak, not the worst fall within it."""
+    return Features(
+        {f"_peak_{rows}": Rolling("max", "adj_close", rows, min_prices)},
+        {f"dd_{rows}d": relative_change("adj_close", f"_peak_{rows}")},
+    )
 
 
-def with_volume_features(prices: DataFrame, frames: Mapping[int, int] = VOLUME_FRAMES) -> DataFrame:
-    """Add the volume's rolling means ``vol_ma_<n>``, its z-scores ``vol_z_<n>`` and ``dollar_vol``."""
-    wanted = {
-        f"{prefix}_{rows}": Rolling(statistic, "volume", rows, min_values)
-        for prefix, statistic in (("vol_ma", "mean"), ("_deviation", "stddev"))
+def volume(frames: Mapping[int, int] = VOLUME_FRAMES) -> Features:
+    """The volume's rolling means ``vol_ma_<n>``, its z-scores ``vol_z_<n>`` and ``dollar_vol``."""
+    lookups = {
+        f"_volume_{statistic}_{rows}": Rolling(statistic, "volume", rows, min_values)
+        for statistic in ("mean", "stddev")
         for rows, min_values in frames.items()
     }
+    means = {f"vol_ma_{rows}": finite(f"_volume_mean_{rows}") for rows in frames}
     scores = {
-        f"vol_z_{rows}": ratio(F.expr(f"volume - vol_ma_{rows}"), f"_deviation_{rows}")
+        f"vol_z_{rows}": ratio(F.expr(f"volume - _volume_mean_{rows}"), f"_volume_stddev_{rows}")
         for rows in frames
     }
-    return (
-        with_rolling(prices, ticker_history(), wanted)
-        .withColumns({**scores, "dollar_vol": finite(F.expr("adj_close * volume"))})
-        .drop(*(f"_deviation_{rows}" for rows in frames))
-    )
+    return Features(lookups, means | scores | {"dollar_vol": finite(F.expr("adj_close * volume"))})
 
 
-def with_channel(prices: DataFrame, rows: int = 20) -> DataFrame:
-    """Add the distances to the highest and lowest ``adj_close`` of a full frame, and flag touches."""
-    edges = {"_top": Rolling("max", "adj_close", rows), "_bottom": Rolling("min", "adj_close", rows)}
-    features = {
-        f"dist_to_{rows}d_high": relative_change("adj_close", "_top"),
-        f"dist_to_{rows}d_low": relative_change("adj_close", "_bottom"),
-        f"breakout_{rows}d_high": flag(F.expr("adj_close >= _top")),
-        f"breakdown_{rows}d_low": flag(F.expr("adj_close <= _bottom")),
-    }
-    return with_rolling(prices, ticker_history(), edges).withColumns(features).drop(*edges)
+def channel(rows: int = 20) -> Features:
+    """The distances to the highest and lowest ``adj_close`` of a full frame, and flags at them."""
+    top, bottom = f"_top_{rows}", f"_bottom_{rows}"
+    return Features(
+        {top: Rolling("max", "adj_close", rows), bottom: Rolling("min", "adj_close", rows)},
+        {
+            f"dist_to_{rows}d_high": relative_change("adj_close", top),
+            f"dist_to_{rows}d_low": relative_change("adj_close", bottom),
+            f"breakout_{rows}d_high": flag(F.expr(f"adj_close >= {top}")),
+            f"breakdown_{rows}d_low": flag(F.expr(f"adj_close <= {bottom}")),
+        },
+    )
 
 
 def with_technical_features(prices: DataFrame, fill: bool = True) -> DataFrame:
-    """Add all 21 trend, momentum, risk, volume and breakout columns; other columns pass through."""
+    """Add all 21 feature columns to processed prices; other columns pass through."""
     require_columns(prices, (*BAR_KEY, *FEATURE_INPUTS))
-    return (
-        prices.withColumns({name: finite(name) for name in FEATURE_INPUTS})
-        .transform(with_trend)
-        .transform(with_momentum, fill=fill)
-        .transform(with_volatility)
-        .transform(with_drawdown)
-        .transform(with_volume_features)
-        .transform(with_channel)
-    )
+    clean = prices.withColumns({name: finite(name) for name in FEATURE_INPUTS})
+    sets = (trend(), momentum(fill=fill), volatility(), drawdown(), volume(), channel())
+    return with_features(clean, *sets)
 
 
 def feature_table(bars: DataFrame) -> DataFrame:
@@ -119,6 +107,11 @@ def feature_table(bars: DataFrame) -> DataFrame:
     return with_technical_features(processed_prices(bars))
 
 
+def chosen_features(bars: DataFrame, *sets: Features) -> DataFrame:
+    """Daily bars with their log return and only the given features."""
+    return with_features(with_log_return(clean_bars(bars)), *sets)
+
+
 def smoothed_indicators(bars: DataFrame) -> DataFrame:
     """Exponential averages, MACD and exponentially weighted volatility of the positive prices.
 

@@ -41,8 +41,11 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str, margin: int
 
     Unlike a join, the range reaches the Parquet scan and lets it skip whole files.
     """
-    low, high = other.select(F.min(column) - margin, F.max(column) + margin).first()
-    return rows.where(F.col(column).between(low, high))
+    low, high = F.min(column), F.max(column)
+    if margin:
+        low, high = low - margin, high + margin
+    (bounds,) = other.select(low.alias("low"), high.alias("high")).toArrow().to_pylist()
+    return rows.where(F.col(column).between(bounds["low"], bounds["high"]))
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -7,16 +7,19 @@ groups into ordered slices. Both ways give the same result.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.operators.keys import first_per_key
+from fundloom.settings import shuffle_partitions
 from fundloom.sources.files import materialize
 
+# The most rows that a group may put into one task. Unless the session sets it, the limit is an
+# average shuffle partition, which slicing could not improve on, but no less than SMALL_GROUP_ROWS.
 MAX_WINDOW_ROWS_SETTING = "spark.fundloom.maxWindowRows"
-DEFAULT_MAX_WINDOW_ROWS = 100_000
+SMALL_GROUP_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,48 +28,69 @@ class Groups:
 
     keys: tuple[str, ...]
     fit: bool
-    max_rows: int
+    chunk_rows: int
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Count the groups of ``rows``. The result also serves any table with smaller groups."""
-        conf = rows.sparkSession.conf
-        max_rows = int(conf.get(MAX_WINDOW_ROWS_SETTING, str(DEFAULT_MAX_WINDOW_ROWS)))
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-        return cls(keys, oversized.isEmpty(), max_rows)
+        spark = rows.sparkSession
+        sizes = rows.groupBy(*keys).count()
+        largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+        chosen = int(spark.conf.get(MAX_WINDOW_ROWS_SETTING, "0"))
+        limit = chosen or max(SMALL_GROUP_ROWS, total // shuffle_partitions(spark))
+        return cls(keys, largest <= limit, chosen or SMALL_GROUP_ROWS)
 
     def split_by(self, *keys: str) -> "Groups":
         """The finer grouping by further keys."""
-        return Groups((*self.keys, *keys), self.fit, self.max_rows)
+        return replace(self, keys=(*self.keys, *keys))
 
-
-def with_running_total(
-    rows: DataFrame, groups: Groups, order: Sequence[str], amount: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``amount`` over the group's rows up to and including each row."""
-    return _with_totals(rows, groups, order, amount, name).drop("_group_total")
+    @property
+    def window(self) -> WindowSpec:
+        """An unordered window over each whole group."""
+        return Window.partitionBy(*self.keys or [F.lit(0)])
 
 
 def with_row_number(
     rows: DataFrame, groups: Groups, order: Sequence[str], name: str, size: str | None = None
 ) -> DataFrame:
     """Number each group's rows from 1, and on request put its row count in the column ``size``."""
-    numbered = _with_totals(rows, groups, order, F.lit(1), name)
-    return numbered.withColumnRenamed("_group_total", size) if size else numbered.drop("_group_total")
+    if groups.fit:
+        source = rows
+        number = F.row_number().over(groups.window.orderBy(*order)).cast("bigint")
+        count = F.count("*").over(groups.window)
+    else:
+        source = _ordered_slices(rows, groups, order, F.lit(1))
+        number, count = F.expr("_before + _serial - _first_serial + 1"), F.col("_total")
+    return source.select(*rows.columns, number.alias(name), *([count.alias(size)] if size else []))
+
+
+def with_running_total(
+    rows: DataFrame, groups: Groups, order: Sequence[str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of a non-null ``amount`` over the group's rows up to and including each row."""
+
+    def running(window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    if groups.fit:
+        return rows.withColumn(name, running(groups.window))
+    total = F.col("_before") + running(groups.split_by("_slice").window)
+    sliced = _ordered_slices(rows, groups, order, F.col(amount))
+    return sliced.select(*rows.columns, total.alias(name))
 
 
 def with_mean_rank(rows: DataFrame, groups: Groups, value: str, name: str) -> DataFrame:
     """Rank a non-null value within its group from 1; ties share the mean of their places."""
     if groups.fit:
-        window = Window.partitionBy(*groups.keys).orderBy(value)
+        window = groups.window.orderBy(value)
         return rows.withColumn(name, (F.rank().over(window) + F.count("*").over(window)) / 2)
 
+    numbered = with_row_number(rows, groups, [value], "_place")
     tie = [*groups.keys, value]
-    ties = rows.groupBy(*tie).agg(F.count("*").alias("_ties"))
-    ranks = with_running_total(ties, groups, [value], F.col("_ties"), "_last_place").select(
-        *tie, (F.col("_last_place") - (F.col("_ties") - 1) / 2).alias(name)
-    )
-    return rows.join(ranks, tie).select(*rows.columns, name)
+    spans = numbered.groupBy(*tie).agg(F.min("_place").alias("first"), F.max("_place").alias("last"))
+    ties = spans.where("first < last").selectExpr(*tie, "(first + last) / 2 AS _shared")
+    ranked = numbered.join(materialize(ties, "ties"), tie, "left")
+    return ranked.select(*rows.columns, F.coalesce("_shared", "_place").alias(name))
 
 
 def over_series(
@@ -87,62 +111,52 @@ def over_series(
     those rows from the others.
     """
     if groups.fit:
-        return transform(rows, Window.partitionBy(*groups.keys).orderBy(*order))
+        return transform(rows, groups.window.orderBy(*order))
 
-    size = max(groups.max_rows, before, after)
+    size = max(groups.chunk_rows, before, after)
 
     def chunk(shift: int = 0) -> Column:
         return F.expr(f"greatest(_position - 1 + {shift}, 0) div {size}")
 
-    numbered = with_row_number(rows, groups, order, "_position")
+    numbered = with_row_number(rows, groups, order, "_position", size="_length")
     padded = numbered.withColumn("_chunk", F.explode(F.sequence(chunk(-after), chunk(before))))
     if carried:
-        known = numbered.where(F.col(carried).isNotNull()).withColumn("_reach", chunk(before))
-        last_chunks = rows.groupBy(*groups.keys).agg(F.expr(f"count(*) div {size} AS _last_chunk"))
-        padded = padded.unionByName(_carried_rows(known, last_chunks, groups.keys))
-    window = Window.partitionBy(*groups.keys, "_chunk").orderBy("_position")
-    return transform(padded, window).where(F.col("_chunk") == chunk()).drop("_chunk", "_position")
-
-
-def _with_totals(
-    rows: DataFrame, groups: Groups, order: Sequence[str], amount: Column, name: str
+        # Of the rows with a value whose last copy goes to the same chunk, only the latest can be
+        # carried further. It is lent to the following chunks until the next such row takes over.
+        known = numbered.where(F.col(carried).isNotNull()).withColumn("_chunk", chunk(before))
+        taken_over = F.lead("_chunk").over(groups.window.orderBy("_chunk"))
+        padded = padded.unionByName(
+            first_per_key(known, [*groups.keys, "_chunk"], [F.desc("_position")])
+            .withColumn("_until", F.coalesce(taken_over, F.expr(f"_length div {size}")))
+            .where("_until > _chunk")
+            .select(*numbered.columns, F.expr("explode(sequence(_chunk + 1, _until)) AS _chunk"))
+        )
+    result = transform(padded, groups.split_by("_chunk").window.orderBy("_position"))
+    return result.where(F.col("_chunk") == chunk()).drop("_chunk", "_position", "_length")
+
+
+def _ordered_slices(
+    rows: DataFrame, groups: Groups, order: Sequence[str], amount: Column
 ) -> DataFrame:
-    """Add the running total as ``name`` and the group's whole total as ``_group_total``."""
-    group = Window.partitionBy(*groups.keys or [F.lit(0)])
-
-    def running(window: WindowSpec) -> Column:
-        return F.sum(amount).over(window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-
-    if groups.fit:
-        return rows.withColumns({name: running(group), "_group_total": F.sum(amount).over(group)})
+    """Sort the rows into slices of even size, and tell each how much of its group comes before.
 
-    # The random key lets a flood of equal rows span slices. It and the sampled range boundaries
-    # could differ on a retry, so the slices are written down before anything is counted.
-    salted = rows.withColumn("_salt", F.rand(seed=0))
-    ranged = salted.repartitionByRange(*groups.keys, *order, "_salt").drop("_salt")
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-    slice_key = [*groups.keys, "_slice"]
-    totals = sliced.groupBy(*slice_key).agg(F.sum(amount).alias("_total"))
-    offsets = totals.select(
-        *slice_key,
-        (F.sum("_total").over(group.orderBy("_slice")) - F.col("_total")).alias("_offset"),
-        F.sum("_total").over(group).alias("_group_total"),
-    )
-    return (
-        sliced.join(offsets, slice_key)
-        .withColumn(name, F.col("_offset") + running(Window.partitionBy(*slice_key)))
-        .select(*rows.columns, name, "_group_total")
+    A hash of the whole row lets a flood of ties span slices; only exact copies stay together. The
+    range boundaries come from a sample, so the slices are written down before anything is counted.
+    """
+    sliced = materialize(
+        rows.withColumn("_salt", F.xxhash64(*rows.columns))
+        .repartitionByRange(*groups.keys, *order, "_salt")
+        .sortWithinPartitions(*groups.keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .drop("_salt"),
+        "slices",
     )
-
-
-def _carried_rows(known: DataFrame, last_chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each chunk, the latest row with a value among those that do not reach it anyway."""
-    latest = first_per_key(known, [*keys, "_reach"], [F.desc("_position")])
-    next_reach = F.lead("_reach").over(Window.partitionBy(*keys).orderBy("_reach"))
-    return (
-        latest.join(last_chunks, list(keys))
-        .withColumn("_until", F.coalesce(next_reach, "_last_chunk"))
-        .where(F.col("_until") > F.col("_reach"))
-        .withColumn("_chunk", F.explode(F.sequence(F.col("_reach") + 1, "_until")))
-        .drop("_reach", "_until", "_last_chunk")
+    slice_key = [*groups.keys, "_slice"]
+    totals = sliced.groupBy(*slice_key).agg(
+        F.sum(amount).alias("_amount"), F.min("_serial").alias("_first_serial")
     )
+    offsets = {
+        "_before": F.sum("_amount").over(groups.window.orderBy("_slice")) - F.col("_amount"),
+        "_total": F.sum("_amount").over(groups.window),
+    }
+    return sliced.join(totals.withColumns(offsets), slice_key)

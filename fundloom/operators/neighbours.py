@@ -53,9 +53,10 @@ def nearest_peers(
 def _fit_centres(vectors: DataFrame, n_funds: int, n_dates: int) -> np.ndarray:
     n_cells = max(2, min(math.isqrt(n_funds), MAX_CENTRE_VALUES // n_dates))
     training = vectors.sample(min(1.0, TRAINING_FUNDS_PER_CELL * n_cells / n_funds), seed=0)
-    clustering = KMeans(k=n_cells, initMode="random", distanceMeasure="cosine", maxIter=5, seed=0)
+    clustering = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0)
     model = clustering.fit(training.select(array_to_vector("vector").alias("features")))
-    return np.nan_to_num(np.array(model.clusterCenters()))
+    centres = np.array(model.clusterCenters())
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
 
 def _members(vectors: DataFrame, centres: np.ndarray, peers: int) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import utc_day
 from fundloom.functions.numbers import clamp, correlation, ratio
-from fundloom.operators.features import feature_table
+from fundloom.operators.features import chosen_features, drawdown, momentum, trend, volume
+from fundloom.operators.returns import simple_returns, volatility
 from fundloom.operators.rolling import last_known, ticker_history
 from fundloom.operators.sentiment import daily_tone, net_score
 
@@ -92,7 +93,9 @@ def with_known_news(bars: DataFrame, scored: DataFrame) -> DataFrame:
 
 def price_news_panel(bars: DataFrame, scored: DataFrame) -> DataFrame:
     """The modelling table: chosen features, published news and forward labels of every bar."""
-    return feature_table(with_published_news(bars, scored)).select(*PANEL_COLUMNS)
+    rising = trend((20, 50), [(20, 50)])
+    sets = (simple_returns(), momentum((5, 20)), volatility([20]), drawdown(), volume(), rising)
+    return chosen_features(with_published_news(bars, scored), *sets).select(*PANEL_COLUMNS)
 
 
 def lead_lag(panel: DataFrame, max_shift: int = 5, min_pairs: int = 10) -> DataFrame:

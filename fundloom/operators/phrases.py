@@ -20,6 +20,9 @@ MAX_BROADCAST_PHRASE_BYTES = 128
 # The lengths in bytes that the anchor of a phrase can have.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 
+# The sieve has at most this many rows of 64 bits, whatever the size of the dictionary.
+SIEVE_WORDS = 1 << 20
+
 
 class PhraseMatcher:
     """A dictionary of phrases, measured once and then applied to any number of tables.
@@ -51,8 +54,9 @@ class PhraseMatcher:
         anchors = materialize(_rarest_anchors(self._phrases), "anchors")
         widths = [row.width for row in anchors.select("width").distinct().collect()]
         texts = rows.select(text.alias("text")).distinct().withColumn("_text_id", F.xxhash64("text"))
+        grams = _with_grams(texts.withColumn("width", F.explode(F.lit(widths))), "text")
         candidates = (
-            _with_grams(texts.withColumn("width", F.explode(F.lit(widths))), "text")
+            _sieve(grams, anchors)
             .join(anchors, "gram")
             .groupBy("_text_id")
             .agg(F.collect_set("phrase").alias("_candidates"))
@@ -86,6 +90,14 @@ def _rarest_anchors(phrases: DataFrame) -> DataFrame:
     return first_per_key(grams.join(shared, "gram"), ["phrase"], ["count", "gram"]).drop("count")
 
 
+def _sieve(grams: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Before any shuffle, drop grams that a fixed-size bitmap shows to be no anchor."""
+    word, bit = F.expr(f"pmod(gram >> 6, {SIEVE_WORDS})"), F.expr("1L << int(gram & 63)")
+    bitmap = anchors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    maybe_anchor = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return grams.join(F.broadcast(bitmap), maybe_anchor, "left_semi")
+
+
 def _automaton_search(phrases: list[str]):
     @F.arrow_udf("array<string>")
     def find_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,6 +12,7 @@ from fundloom.operators.bars import clean_bars, has_bar_key
 from fundloom.operators.large_groups import Groups, over_series
 from fundloom.operators.returns import LABEL_ROWS, VOLATILITY_ROWS, with_returns
 from fundloom.operators.rolling import calendar_order, last_known, ticker_history
+from fundloom.sources.files import materialize
 from fundloom.sources.schemas import BAR_KEY, BAR_VALUES, RETURN_COLUMNS
 
 MAX_GAP_DAYS = 5
@@ -60,16 +61,20 @@ def delivery_findings(feed: DataFrame) -> DataFrame:
     so the calendar does not bound it here.
     """
     bars = clean_bars(feed.where(has_bar_key()))
-    with_features = over_series(
+    tickers = Groups.measure(bars, "ticker")
+    if not tickers.fit:
+        # A stored serial number tells exact copies apart, so that even they can be split up.
+        bars = materialize(bars.withColumn("copy", F.monotonically_increasing_id()), "deliveries")
+    processed = over_series(
         bars,
-        Groups.measure(bars, "ticker"),
+        tickers,
         ["date", "fetched_at", "bar_id"],
         with_returns,
         before=VOLATILITY_ROWS,
         after=LABEL_ROWS,
         carried="adj_close",
     )
-    missing = null_counts(with_features.select(*BAR_VALUES, *RETURN_COLUMNS))
+    missing = null_counts(processed.select(*BAR_VALUES, *RETURN_COLUMNS))
     return duplicate_keys(bars).unionByName(missing).unionByName(calendar_gaps(bars))
 
 

@@ -4,25 +4,27 @@ Simple returns use the price carried over holes and log returns do not, so a mis
 ``ret_1d`` of 0 beside a null ``log_ret_1d``. Pass ``fill=False`` to carry nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import annualised, relative_change
 from fundloom.operators.bars import clean_bars, leading_columns
-from fundloom.operators.rolling import Rolling, last_known, ticker_history, with_rolling
+from fundloom.operators.rolling import (
+    Features,
+    Rolling,
+    Shifted,
+    last_known,
+    ticker_history,
+    with_features,
+)
 from fundloom.sources.schemas import PROCESSED_COLUMNS
 
 LABEL_ROWS = 5
 VOLATILITY_ROWS = 20
 
 
-def return_price(series: WindowSpec, fill: bool = True) -> Column:
-    """The price that simple returns are taken of."""
-    return last_known("adj_close", series) if fill else F.col("adj_close")
-
-
 def with_filled_price(bars: DataFrame) -> DataFrame:
     """Add the last known price, the date it is from, and how many rows ago that was."""
     series = ticker_history()
@@ -36,31 +38,40 @@ def with_filled_price(bars: DataFrame) -> DataFrame:
     return bars.withColumn("_row", F.row_number().over(series)).withColumns(filled).drop("_row")
 
 
-def with_volatility(
-    prices: DataFrame, lengths: Sequence[int] = (10, 20, 60), series: WindowSpec | None = None
-) -> DataFrame:
-    """Add ``vol_<n>d``: the annualised sample deviation of ``n`` log returns, all present."""
-    wanted = {f"vol_{rows}d": Rolling("stddev", "log_ret_1d", rows) for rows in lengths}
-    daily = with_rolling(prices, series or ticker_history(), wanted)
-    return daily.withColumns({name: annualised(name) for name in wanted})
+def with_log_return(bars: DataFrame, series: WindowSpec | None = None) -> DataFrame:
+    """Add ``log_ret_1d``, which is null unless this price and the one before are positive."""
+    earlier = F.lag("adj_close").over(series or ticker_history())
+    return bars.withColumn("log_ret_1d", F.log("adj_close") - F.log(earlier))
 
 
-def with_returns(bars: DataFrame, series: WindowSpec | None = None, fill: bool = True) -> DataFrame:
-    """Add both daily returns, the two forward labels and ``vol_20d``.
-
-    The ``ret_fwd_*`` columns look ahead. They are labels and must never feed a feature.
-    """
-    series = series or ticker_history()
-    log_price = F.log("adj_close")
-    prices = bars.withColumns(
-        {"_price": return_price(series, fill), "log_ret_1d": log_price - F.lag(log_price).over(series)}
+def price_changes(spans: Mapping[str, tuple[int, int]], fill: bool = True) -> Features:
+    """Simple returns, each between two rows that are given as offsets from the current one."""
+    lookups, columns = {}, {}
+    for name, (start, end) in spans.items():
+        lookups[f"_{name}_start"] = Shifted("adj_close", -start, carried=fill)
+        lookups[f"_{name}_end"] = Shifted("adj_close", -end, carried=fill)
+        columns[name] = relative_change(f"_{name}_end", f"_{name}_start")
+    return Features(lookups, columns)
+
+
+def simple_returns(fill: bool = True) -> Features:
+    """``ret_1d`` and the two ``ret_fwd_*`` labels, which look ahead and must never feed a feature."""
+    spans = {"ret_1d": (-1, 0), "ret_fwd_1d": (0, 1), "ret_fwd_5d": (0, LABEL_ROWS)}
+    return price_changes(spans, fill)
+
+
+def volatility(lengths: Sequence[int] = (10, 20, 60)) -> Features:
+    """``vol_<n>d``: the annualised sample deviation of ``n`` log returns, all present."""
+    return Features(
+        {f"_daily_{rows}": Rolling("stddev", "log_ret_1d", rows) for rows in lengths},
+        {f"vol_{rows}d": annualised(f"_daily_{rows}") for rows in lengths},
     )
-    returns = {
-        "ret_1d": relative_change("_price", F.lag("_price").over(series)),
-        "ret_fwd_1d": relative_change(F.lead("_price").over(series), "_price"),
-        "ret_fwd_5d": relative_change(F.lead("_price", LABEL_ROWS).over(series), "_price"),
-    }
-    return with_volatility(prices.withColumns(returns), [VOLATILITY_ROWS], series).drop("_price")
+
+
+def with_returns(bars: DataFrame, series: WindowSpec | None = None, fill: bool = True) -> DataFrame:
+    """Add both daily returns, the two forward labels and ``vol_20d``."""
+    sets = (simple_returns(fill), volatility([VOLATILITY_ROWS]))
+    return with_features(with_log_return(bars, series), *sets, series=series)
 
 
 def processed_prices(bars: DataFrame, fill: bool = True) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import annualised, clamp, ratio, relative_change
-from fundloom.operators.rolling import Rolling, ticker_history, with_rolling
+from fundloom.operators.rolling import Features, Rolling, ticker_history, with_features
 
 
 def yearly_risk(prices: DataFrame, tail_one_in: int = 20) -> DataFrame:
@@ -69,15 +69,14 @@ def beta_to_benchmark(
         "nvl2(market, log_ret_1d, NULL) AS y",
     )
     moments = {
-        "n_pairs": Rolling("count", "x", rows),
+        "n": Rolling("count", "x", rows),
         "xx": Rolling("covariance", "x", rows, min_pairs, other="x"),
         "xy": Rolling("covariance", "x", rows, min_pairs, other="y"),
         "yy": Rolling("covariance", "y", rows, min_pairs, other="y"),
     }
-    return with_rolling(pairs, ticker_history(), moments).select(
-        "ticker",
-        "date",
-        "n_pairs",
-        ratio("xy", "xx").alias("beta"),
-        clamp(ratio("xy", F.expr("sqrt(xx * yy)")), -1.0, 1.0).alias("correlation"),
-    )
+    measures = {
+        "n_pairs": F.col("n"),
+        "beta": ratio("xy", "xx"),
+        "correlation": clamp(F.expr("try_divide(xy, sqrt(xx * yy))"), -1.0, 1.0),
+    }
+    return with_features(pairs, Features(moments, measures)).drop("x", "y")

@@ -47,32 +47,76 @@ class Rolling:
     other: str | None = None
 
 
-def with_rolling(rows: DataFrame, series: WindowSpec, wanted: Mapping[str, Rolling]) -> DataFrame:
-    """Add one column per wanted statistic, in two window passes however many there are."""
-    helpers = _Helpers(series)
-    results = {name: F.expr(_Frame(helpers, spec).statistic()) for name, spec in wanted.items()}
-    steps = (helpers.blocks, helpers.earlier_blocks, helpers.totals, helpers.means)
-    for step in steps:
+@dataclass(frozen=True)
+class Shifted:
+    """The value of ``column`` so many rows back, or ahead if negative.
+
+    With ``carried`` it is the last non-null value as of that row.
+    """
+
+    column: str
+    rows_back: int
+    carried: bool = False
+
+
+@dataclass(frozen=True)
+class Features:
+    """Output ``columns``, as row-wise expressions over the input and some named ``lookups``."""
+
+    lookups: Mapping[str, Rolling | Shifted]
+    columns: Mapping[str, Column]
+
+
+def with_features(rows: DataFrame, *sets: Features, series: WindowSpec | None = None) -> DataFrame:
+    """Add the columns of all the sets, in two window passes however many there are.
+
+    The series are the tickers' histories unless others are given.
+    """
+    helpers = _Helpers(series or ticker_history())
+    lookups = {name: spec for features in sets for name, spec in features.lookups.items()}
+    resolved = {name: F.expr(helpers.resolve(spec)) for name, spec in lookups.items()}
+    steps = (helpers.first_pass, helpers.second_pass, helpers.means, resolved)
+    for step in filter(None, steps):
         rows = rows.withColumns(step)
-    return rows.withColumns(results).drop(*(name for step in steps for name in step))
+    columns = {name: column for features in sets for name, column in features.columns.items()}
+    return rows.withColumns(columns).drop(*(name for step in steps for name in step))
 
 
 @dataclass
 class _Helpers:
-    """The intermediate columns that statistics share, in the order in which they are computed."""
+    """The intermediate columns that lookups share, in the order in which they are computed."""
 
     series: WindowSpec
-    blocks: dict[str, Column] = field(default_factory=dict)
-    earlier_blocks: dict[str, Column] = field(default_factory=dict)
-    totals: dict[str, Column] = field(default_factory=dict)
+    first_pass: dict[str, Column] = field(default_factory=dict)
+    second_pass: dict[str, Column] = field(default_factory=dict)
     means: dict[str, Column] = field(default_factory=dict)
 
+    def resolve(self, spec: Rolling | Shifted) -> str:
+        """SQL for a lookup in terms of helper columns, which are added as needed."""
+        if isinstance(spec, Rolling):
+            return _Frame(self, spec).statistic()
+        return self.earlier(self.carried(spec.column) if spec.carried else spec.column, spec.rows_back)
+
+    def carried(self, column: str) -> str:
+        name = f"_carried_{column}"
+        if name not in self.first_pass:
+            self.first_pass[name] = last_known(column, self.series)
+        return name
+
+    def earlier(self, column: str, rows: int, default: str = "NULL") -> str:
+        if rows == 0:
+            return column
+        name = f"_{column}_{'back' if rows > 0 else 'ahead'}_{abs(rows)}"
+        if name not in self.second_pass:
+            self.second_pass[name] = F.expr(f"lag({column}, {rows}, {default})").over(self.series)
+        return name
+
 
 class _Frame:
-    """Writes the SQL that merges the blocks of one frame, and asks for the helpers it uses.
+    """Writes the SQL that merges the blocks of one frame.
 
     A frame that must be full needs no counts: an incomplete block has a null mean, and that null
-    spreads through the formula. This keeps the generated code small enough for the JIT compiler.
+    spreads through the formula. In other frames an empty block is all zeros and weighs nothing.
     """
 
     def __init__(self, helpers: _Helpers, spec: Rolling):
@@ -81,11 +125,16 @@ class _Frame:
         self.size = BLOCK_ROWS if spec.rows % BLOCK_ROWS == 0 else spec.rows
         self.full = spec.min_values is None and spec.statistic in ("mean", "stddev", "covariance")
         self.block_mean = "full_mean" if self.full else "mean"
+        if self.full:
+            self.counts = [str(self.size)] * (spec.rows // self.size)
+        else:
+            self.counts = self._blocks("count", spec.column)
+        self.count = _sum(self.counts)
 
     def statistic(self) -> str:
         spec = self.spec
         if spec.statistic == "count":
-            return self._count()
+            return f"bigint{self.count}"
         if spec.statistic in ("min", "max"):
             pick = "least" if spec.statistic == "min" else "greatest"
             value = f"{pick}(NULL, {', '.join(self._blocks(spec.statistic, spec.column))})"
@@ -95,65 +144,41 @@ class _Frame:
             value = f"sqrt({self._covariance(spec.column, spec.column)})"
         else:
             value = self._covariance(spec.column, spec.other)
-        return f"IF({self._count()} >= {spec.min_values or spec.rows}, {value}, NULL)"
-
-    def _block_counts(self) -> list[str]:
-        if self.full:
-            return [str(self.size)] * (self.spec.rows // self.size)
-        return self._blocks("count", self.spec.column)
-
-    def _count(self) -> str:
-        if self.full:
-            return str(self.spec.rows)
-        total = " + ".join(self._block_counts())
-        return self._define(self.helpers.totals, f"count_{self.spec.column}", total)
+        return f"IF({self.count} >= {spec.min_values or spec.rows}, {value}, NULL)"
 
     def _mean(self, column: str) -> str:
-        means, label = self._blocks(self.block_mean, column), f"{self.block_mean}_{column}"
-        if self.full:
-            shifts = " + ".join(f"({mean} - {means[0]})" for mean in means)
-            return self._define(self.helpers.means, label, f"{means[0]} + ({shifts}) / {len(means)}")
-        anchor = self._define(self.helpers.totals, f"any_{label}", f"coalesce({', '.join(means)})")
-        shifts = self._sum(f"{n} * ({m} - {anchor})" for n, m in zip(self._block_counts(), means))
-        mean = f"{anchor} + try_divide({shifts}, {self._count()})"
-        return self._define(self.helpers.means, label, mean)
+        """Average the blocks' distances from a value inside the frame, which is exact when flat."""
+        means = self._blocks(self.block_mean, column)
+        anchor = means[0] if self.full else self.helpers.carried(column)
+        distance = _sum(f"{n} * ({mean} - {anchor})" for n, mean in zip(self.counts, means))
+        mean = f"{anchor} + try_divide({distance}, {self.count})"
+        name = f"_{self.block_mean}_{column}_over_{self.spec.rows}"
+        self.helpers.means[name] = F.expr(mean if self.full else f"coalesce({mean}, 0)")
+        return name
 
     def _covariance(self, x: str, y: str) -> str:
         x_mean, y_mean = self._mean(x), self._mean(y)
         blocks = zip(
-            self._block_counts(),
+            self.counts,
             self._blocks("covar_pop", x, y),
             self._blocks(self.block_mean, x),
             self._blocks(self.block_mean, y),
         )
-        comoment = self._sum(
+        comoment = _sum(
             f"{n} * ({within} + ({block_x} - {x_mean}) * ({block_y} - {y_mean}))"
             for n, within, block_x, block_y in blocks
         )
-        return f"try_divide({comoment}, {self._count()} - 1)"
-
-    def _sum(self, terms: Iterable[str]) -> str:
-        return " + ".join(term if self.full else f"coalesce({term}, 0)" for term in terms)
-
-    def _define(self, step: dict[str, Column], label: str, sql: str) -> str:
-        name = f"_{label}_over_{self.spec.rows}"
-        if name not in step:
-            step[name] = F.expr(sql)
-        return name
+        return f"try_divide({comoment}, {self.count} - 1)"
 
     def _blocks(self, aggregate: str, *columns: str) -> list[str]:
         """Names of the columns that hold an aggregate for each block of the frame, newest first."""
-        helpers = self.helpers
+        zero_if_empty = aggregate in ("count", "mean", "covar_pop")
         block = "_".join(["", aggregate, *columns, str(self.size)])
-        if block not in helpers.blocks:
-            helpers.blocks[block] = self._summary(aggregate, ", ".join(columns))
-        names = [block]
-        for offset in range(self.size, self.spec.rows, self.size):
-            names.append(f"{block}_lag_{offset}")
-            if names[-1] not in helpers.earlier_blocks:
-                earlier = F.expr(f"lag({block}, {offset}, {0 if aggregate == 'count' else 'NULL'})")
-                helpers.earlier_blocks[names[-1]] = earlier.over(helpers.series)
-        return names
+        if block not in self.helpers.first_pass:
+            summary = self._summary(aggregate, ", ".join(columns))
+            self.helpers.first_pass[block] = F.nvl(summary, F.lit(0.0)) if zero_if_empty else summary
+        offsets = range(0, self.spec.rows, self.size)
+        return [self.helpers.earlier(block, n, "0D" if zero_if_empty else "NULL") for n in offsets]
 
     def _summary(self, aggregate: str, arguments: str) -> Column:
         frame = self.helpers.series.rowsBetween(1 - self.size, 0)
@@ -165,3 +190,7 @@ class _Frame:
             return over_block(aggregate)
         mean = F.least(F.greatest(over_block("avg"), over_block("min")), over_block("max"))
         return F.when(over_block("count") == self.size, mean) if self.full else mean
+
+
+def _sum(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"

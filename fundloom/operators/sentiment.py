@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of, utc_day
-from fundloom.functions.numbers import softmax
 from fundloom.functions.text import article_text, has_content
 from fundloom.models.scorers import CLASSES, SentimentModel
 
+BLANK_SCORES = {"positive": 0, "negative": 0, "neutral": 1}
+
 
 def net_score() -> Column:
     """An article's positive probability less its negative one."""
@@ -27,17 +28,20 @@ def with_sentiment(articles: DataFrame, model: SentimentModel, text: Column | No
     if sorted(model.class_order) != list(CLASSES):
         raise ValueError(f"a model must score the classes {CLASSES}, not {model.class_order}")
     text = article_text() if text is None else text
-    readable = has_content(text)
-    probabilities = dict(zip(model.class_order, softmax([F.expr(f"_logits[{i}]") for i in range(3)])))
-    scores = {
-        f"finbert_{name}": F.when(F.col("_readable"), probabilities[name]).otherwise(if_blank)
-        for name, if_blank in (("positive", 0.0), ("negative", 0.0), ("neutral", 1.0))
+    logits = model.with_logits(articles, F.when(has_content(text), text), "_logits")
+
+    # The softmax, shifted by the greatest logit so that nothing overflows.
+    odds = {
+        f"_{name}": F.expr(f"nvl2(_logits, exp(_logits[{index}] - _top), {BLANK_SCORES[name]})")
+        for index, name in enumerate(model.class_order)
     }
+    scores = {f"finbert_{name}": F.expr(f"_{name} / ({' + '.join(odds)})") for name in BLANK_SCORES}
     return (
-        model.with_logits(articles.withColumn("_readable", readable), F.when(readable, text), "_logits")
+        logits.withColumn("_top", F.array_max("_logits"))
+        .withColumns(odds)
         .withColumns(scores)
         .withColumn("finbert_label", F.signum(net_score()).cast("bigint"))
-        .drop("_readable", "_logits")
+        .drop("_logits", "_top", *odds)
     )
 
 

@@ -82,7 +82,7 @@ def rank_correlations(features: DataFrame, names: Sequence[str] = RANKED_FEATURE
     groups = Groups.measure(features, "date").split_by("feature")
     pairs = (
         features.withColumn("label", F.round("ret_fwd_5d", RANK_DECIMALS))
-        .unpivot(["date", "label"], list(names), "feature", "value")
+        .unpivot(["date", "ticker", "label"], list(names), "feature", "value")
         .dropna()
         .withColumn("value", F.round("value", RANK_DECIMALS))
     )

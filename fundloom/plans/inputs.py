@@ -9,12 +9,13 @@ from fundloom.defaults import RUN_DATE
 from fundloom.functions.dates import as_day
 from fundloom.models.scorers import SentimentModel, WordWeightModel
 from fundloom.operators.bars import clean_bars
-from fundloom.operators.features import feature_table
+from fundloom.operators.features import chosen_features
 from fundloom.operators.keywords import keyword_matcher, with_keywords
 from fundloom.operators.news import expand_requests, first_hits, hit_articles
 from fundloom.operators.panel import price_news_panel
 from fundloom.operators.phrases import PhraseMatcher
 from fundloom.operators.returns import processed_prices
+from fundloom.operators.rolling import Features
 from fundloom.operators.sentiment import with_sentiment
 from fundloom.operators.universe import accepted_funds
 from fundloom.sources.tables import read_table, spread
@@ -40,13 +41,17 @@ class Inputs:
         """The stored daily bars, cleaned."""
         return clean_bars(self.table("daily_bars"))
 
+    def histories(self) -> DataFrame:
+        """The stored daily bars, ready for costly work on each ticker's series."""
+        return spread(self.table("daily_bars"), "ticker")
+
     def prices(self) -> DataFrame:
         """The daily bars with their returns."""
-        return processed_prices(self.table("daily_bars"))
+        return processed_prices(self.histories())
 
-    def features(self) -> DataFrame:
-        """The daily bars with their returns and technical features."""
-        return feature_table(self.table("daily_bars"))
+    def features(self, *sets: Features) -> DataFrame:
+        """The daily bars with their log return and the given features."""
+        return chosen_features(self.histories(), *sets)
 
     def requests(self, run_date: dt.date | str = RUN_DATE) -> DataFrame:
         """The search requests of the whole universe."""
@@ -57,10 +62,6 @@ class Inputs:
         """The raw search responses, repeated deliveries included."""
         return spread(self.table("news_responses"), "response_id")
 
-    def archive(self) -> DataFrame:
-        """The articles that can be searched locally."""
-        return self.table("news_archive")
-
     def keywords(self) -> PhraseMatcher:
         """The matcher for the keyword lexicon."""
         return keyword_matcher(self.table("keyword_lexicon"))

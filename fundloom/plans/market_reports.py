@@ -3,39 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators import comovement, risk, signals
-from fundloom.operators.features import with_momentum, with_trend
+from fundloom.operators.features import channel, drawdown, momentum, trend, volume
 from fundloom.operators.neighbours import nearest_peers
+from fundloom.operators.returns import simple_returns, volatility
 from fundloom.plans.inputs import Inputs
 
 
 def trend_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the trend flags into spells, each from an upward crossing to the last day it held."""
-    return signals.flag_spells(with_trend(Inputs(spark, data_dir).bars()))
+    return signals.flag_spells(Inputs(spark, data_dir).features(trend()))
 
 
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each fund's forward returns with and without each trend and breakout flag."""
-    return signals.outcomes_by_flag(Inputs(spark, data_dir).features())
+    features = Inputs(spark, data_dir).features(simple_returns(), trend(), channel())
+    return signals.outcomes_by_flag(features)
 
 
 def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all funds by momentum each day, and show what each fifth went on to earn."""
-    return signals.momentum_quintiles(with_momentum(Inputs(spark, data_dir).prices()))
+    features = Inputs(spark, data_dir).features(simple_returns(), momentum())
+    return signals.momentum_quintiles(features)
 
 
 def feature_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each day how well each feature ranks the funds by their next five-row return."""
-    return signals.rank_correlations(Inputs(spark, data_dir).features())
+    sets = (simple_returns(), momentum(), volatility(), drawdown(), volume(), channel())
+    return signals.rank_correlations(Inputs(spark, data_dir).features(*sets))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's rising, trending and breaking funds, and the value traded."""
-    return signals.breadth(Inputs(spark, data_dir).features())
+    features = Inputs(spark, data_dir).features(simple_returns(), trend(), channel(), volume())
+    return signals.breadth(features)
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each fund's yearly return, volatility, worst drawdown and tail loss."""
-    return risk.yearly_risk(Inputs(spark, data_dir).prices())
+    return risk.yearly_risk(Inputs(spark, data_dir).features())
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +50,14 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_beta(spark: SparkSession, data_dir: str, *, benchmark: str = "ZORVA") -> DataFrame:
     """Track each fund's 60-row beta and correlation to a benchmark, which reveals gearing."""
-    return risk.beta_to_benchmark(Inputs(spark, data_dir).prices(), benchmark)
+    return risk.beta_to_benchmark(Inputs(spark, data_dir).features(), benchmark)
 
 
 def approx_similar_funds(spark: SparkSession, data_dir: str, *, peers: int = 5) -> DataFrame:
     """Find for every fund the others whose daily returns are most alike."""
-    return nearest_peers(comovement.unit_vectors(Inputs(spark, data_dir).prices()), peers)
+    return nearest_peers(comovement.unit_vectors(Inputs(spark, data_dir).features()), peers)
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the dominant common factor of all funds' returns, and each fund's loading on it."""
-    return comovement.dominant_factor(comovement.unit_vectors(Inputs(spark, data_dir).prices()))
+    return comovement.dominant_factor(comovement.unit_vectors(Inputs(spark, data_dir).features()))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import as_day
 from fundloom.functions.text import article_text
 from fundloom.models import forward_returns, headline_classifier, regimes, volatility
-from fundloom.operators.features import with_drawdown, with_momentum
-from fundloom.operators.returns import with_volatility
+from fundloom.operators import returns
+from fundloom.operators.features import drawdown, momentum
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.files import materialize
 from fundloom.sources.outputs import Store
@@ -59,7 +59,7 @@ def volatility_forecast(
 ) -> DataFrame:
     """Forecast from a date on each fund's volatility over its next 20 rows, and store the errors."""
     split, outputs = as_day(split), Store(spark, store)
-    features = with_volatility(Inputs(spark, data_dir).prices())
+    features = Inputs(spark, data_dir).features(returns.volatility())
     examples = materialize(volatility.volatility_examples(features), "examples")
     blend = outputs["volatility_model"].save(volatility.fit_blend(examples, split))
     forecasts = volatility.predict_volatility(examples.where(F.col("date") >= split), blend)
@@ -76,7 +76,7 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_regimes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Cluster all fund-days into four regimes by momentum, volatility and drawdown."""
     outputs = Store(spark, store)
-    features = with_drawdown(with_momentum(Inputs(spark, data_dir).prices()))
+    features = Inputs(spark, data_dir).features(momentum(), returns.volatility(), drawdown())
     days = materialize(regimes.regime_inputs(features), "fund-days")
     points = regimes.standardise(days, outputs["regime_scaling"].save(regimes.fit_scaling(days)))
     return regimes.with_regime(points, outputs["regime_centres"].save(regimes.fit_centres(points)))

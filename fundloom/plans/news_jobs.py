@@ -83,7 +83,7 @@ def collect_archive_news(
     requests = search_requests(
         spark, data_dir, store=store, tickers=tickers, start=start, end=end, run_date=run_date
     )
-    articles = archive_articles(inputs.archive(), requests)
+    articles = archive_articles(inputs.table("news_archive"), requests)
     return with_keywords(articles, inputs.keywords()).select(*NEWS_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import explore, features, quality, returns
 from fundloom.operators.bars import bar_versions, to_monthly
-from fundloom.operators.rolling import ticker_history
+from fundloom.operators.rolling import Features, ticker_history
 from fundloom.plans.inputs import Inputs
 from fundloom.sources import wide_csv
 from fundloom.sources.schemas import BAR_KEY
@@ -38,43 +38,43 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_features(spark: SparkSession, data_dir: str, *, fill: bool = True) -> DataFrame:
     """Add simple and log returns, forward labels and 20-row volatility to the daily bars."""
-    return returns.processed_prices(Inputs(spark, data_dir).table("daily_bars"), fill)
+    return returns.processed_prices(Inputs(spark, data_dir).histories(), fill)
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each fund's last known price over holes, and show how stale it is."""
-    return _added_columns(Inputs(spark, data_dir).bars(), returns.with_filled_price)
+    filled = returns.with_filled_price(Inputs(spark, data_dir).bars())
+    return filled.select(*BAR_KEY, "filled_close", "price_date", "stale_rows")
 
 
 def moving_average_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 10, 20, 50 and 200-row moving averages and the two trend flags."""
-    return _added_columns(Inputs(spark, data_dir).bars(), features.with_trend)
+    return _feature_report(spark, data_dir, features.trend())
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each fund's price change over the last 5, 20 and 60 rows."""
-    return _added_columns(Inputs(spark, data_dir).bars(), features.with_momentum)
+    return _feature_report(spark, data_dir, features.momentum())
 
 
 def volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute rolling annualised volatility and the current fall from the 60-row peak."""
-    risk = features.with_drawdown(returns.with_volatility(Inputs(spark, data_dir).prices()))
-    return risk.select(*BAR_KEY, "vol_10d", "vol_20d", "vol_60d", "dd_60d")
+    return _feature_report(spark, data_dir, returns.volatility(), features.drawdown())
 
 
 def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute rolling volume means, volume z-scores and traded value."""
-    return _added_columns(Inputs(spark, data_dir).bars(), features.with_volume_features)
+    return _feature_report(spark, data_dir, features.volume())
 
 
 def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the distance to the 20-row price channel, and flag breakouts and breakdowns."""
-    return _added_columns(Inputs(spark, data_dir).bars(), features.with_channel)
+    return _feature_report(spark, data_dir, features.channel())
 
 
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exponential averages, MACD and exponentially weighted volatility."""
-    return features.smoothed_indicators(Inputs(spark, data_dir).table("daily_bars"))
+    return features.smoothed_indicators(Inputs(spark, data_dir).histories())
 
 
 def return_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
@@ -89,9 +89,9 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_series(spark: SparkSession, data_dir: str, *, ticker: str = "UZORVA") -> DataFrame:
     """Pull one fund's price, moving averages, return and volatility by date, ready for a chart."""
-    bars = Inputs(spark, data_dir).bars().where(F.col("ticker") == ticker)
+    sets = (features.trend((20, 50), ()), returns.simple_returns(), returns.volatility([20]))
+    series = Inputs(spark, data_dir).features(*sets).where(F.col("ticker") == ticker)
     row_pos = F.row_number().over(ticker_history()).cast("bigint").alias("row_pos")
-    series = features.with_trend(returns.with_returns(bars), lengths=(20, 50), comparisons=())
     return series.select("date", row_pos, "adj_close", "sma_20", "sma_50", "ret_1d", "vol_20d")
 
 
@@ -116,7 +116,6 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_monthly(Inputs(spark, data_dir).bars())
 
 
-def _added_columns(bars: DataFrame, operator) -> DataFrame:
-    """The key of each bar and only the columns that the operator adds."""
-    result = operator(bars)
-    return result.select(*BAR_KEY, *result.columns[len(bars.columns) :])
+def _feature_report(spark: SparkSession, data_dir: str, *sets: Features) -> DataFrame:
+    names = (name for family in sets for name in family.columns)
+    return Inputs(spark, data_dir).features(*sets).select(*BAR_KEY, *names)

@@ -16,7 +16,7 @@ from fundloom.operators.news import first_hits
 from fundloom.operators.sentiment import daily_totals, with_sentiment
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.news_jobs import collect_universe_news
-from fundloom.sources.csv_files import read_csv
+from fundloom.sources.csv_files import read_csv, with_tickers_restored
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import BAR_KEY, NEWS, SCORE_COLUMNS
 
@@ -59,7 +59,7 @@ def build_daily_sentiment(
         news = outputs["articles_csv"].save(first_hits(inputs.table("news_hits")), "csv")
     scored = with_sentiment(news, model or inputs.word_model())
     stored = outputs["scored_articles_csv"].save(scored, "csv")
-    return outputs["daily_sentiment_csv"].save(daily_totals(stored), "csv")
+    return with_tickers_restored(outputs["daily_sentiment_csv"].save(daily_totals(stored), "csv"))
 
 
 def responses_to_daily_sentiment(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.text import article_text
 from fundloom.operators import panel, sentiment
-from fundloom.operators.features import feature_table
+from fundloom.operators.features import channel, chosen_features, drawdown, momentum, trend
 from fundloom.operators.keywords import with_keywords
 from fundloom.operators.news import first_hits
+from fundloom.operators.returns import simple_returns, volatility
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.files import materialize
 from fundloom.sources.schemas import BAR_KEY
@@ -51,12 +52,13 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_spike_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find days of unusually heavy news for a fund, and its return afterwards against all funds."""
     inputs = Inputs(spark, data_dir)
-    return panel.news_spikes(inputs.panel(), inputs.prices())
+    return panel.news_spikes(inputs.panel(), inputs.features(simple_returns()))
 
 
 def combined_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine technical, sentiment and risk signals into daily long-only target weights."""
     inputs = Inputs(spark, data_dir)
     informed = panel.with_known_news(inputs.table("daily_bars"), inputs.scored_articles())
-    signals = materialize(panel.trade_signals(feature_table(informed)), "signals")
+    features = chosen_features(informed, trend(), momentum(), volatility(), drawdown(), channel())
+    signals = materialize(panel.trade_signals(features), "signals")
     return panel.with_target_weights(signals)

@@ -1,7 +1,7 @@
 """CSV that other tools can read and that gives back exactly what was written.
 
 Files are UTF-8 with a header, and quotes are doubled inside quoted cells. Lists are stored as JSON
-text. The one loss is that empty text reads back as null, except in ``ticker``, which is a key.
+text. The one loss is that empty text reads back as null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,14 @@ def read_csv(
     rows = spark.read.options(**_DIALECT).csv(
         path, stored, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST"
     )
-    restored = {field.name: F.from_json(quoted(field.name), field.dataType) for field in lists}
-    if "ticker" in schema.names:
-        restored["ticker"] = F.coalesce("ticker", F.lit(""))
-    return rows.withColumns(restored)
+    return rows.withColumns(
+        {field.name: F.from_json(quoted(field.name), field.dataType) for field in lists}
+    )
+
+
+def with_tickers_restored(rows: DataFrame) -> DataFrame:
+    """A ticker is never null, so one that reads back as null was the empty text."""
+    return rows.withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
 def _list_fields(schema: StructType) -> list[StructField]:

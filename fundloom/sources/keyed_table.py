@@ -7,12 +7,11 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.errors import MissingOutputError
 from fundloom.functions.columns import ColumnOrName
 from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, within_range_of
 from fundloom.sources.outputs import Output, Version
 
-# After this many versions the table is written out whole, so that reads stay cheap.
+# With more layers than this the newest are merged into one, so that reads stay cheap.
 MAX_LAYERS = 16
 
 
@@ -20,23 +19,27 @@ class KeyedTable:
     """A stored table with one row per key.
 
     An upsert writes one new version with just its rows, so it costs as much as the change and is
-    either committed or invisible. A read lays the later versions over the last complete copy.
+    either committed or invisible. A read lays each version over the ones before it.
     """
 
-    def __init__(self, output: Output, keys: Sequence[str], max_layers: int = MAX_LAYERS):
+    def __init__(self, output: Output, keys: Sequence[str], rising: str | None = None):
+        """``rising`` names a column that the key determines and that grows from batch to batch.
+
+        Lookups then skip the files that lie outside a batch's range of it.
+        """
         self._output = output
         self._keys = list(keys)
-        self._max_layers = max_layers
+        self._rising = rising
 
     @property
     def version(self) -> int:
         """The number of the latest upsert, or 0 before the first."""
-        upserts = (v.number for v in self._output.versions() if not v.notes.get("complete"))
+        upserts = (v.number for v in self._output.versions() if not v.notes.get("merged"))
         return next(upserts, 0)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a version."""
-        *changes, base = self._layers(as_of)
+        *changes, base = self._output.layers(as_of)
         rows = self._scan([base])
         if changes:
             kept = lacking_keys(rows, self._scan(changes).select(self._keys))
@@ -46,30 +49,28 @@ class KeyedTable:
     def changes(self, after: int) -> DataFrame:
         """The rows that were inserted or updated after a version."""
         later = takewhile(lambda version: version.number > after, self._output.versions())
-        upserts = [version for version in later if not version.notes.get("complete")]
+        upserts = [version for version in later if not version.notes.get("merged")]
         return _visible(self._newest(upserts)) if upserts else self.read().limit(0)
 
     def upsert(self, rows: DataFrame, **notes: int) -> None:
         """Insert or replace rows, at most one per key. A true ``_deleted`` removes the key."""
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        self._output.write(rows, **notes)
-        if len(self._layers()) > self._max_layers:
-            whole = self.read().withColumn("_deleted", F.lit(False))
-            self._output.write(whole, complete=True, **notes)
-
-    def winners(
-        self, rows: DataFrame, order: Sequence[ColumnOrName] = (), rising: str | None = None
-    ) -> DataFrame:
-        """Of ``rows``, the first per key in ``order``, if it comes strictly before the stored row.
-
-        Without an order these are the rows with new keys. Upserting only winners makes a table
-        independent of the order of its batches and of replays. ``rising`` names a key column that
-        tends to grow from batch to batch, which lets the scan skip older files.
+        below = self._output.current().number if self._output.exists() else 0
+        layers = self._output.layers(self._output.write(rows, extends=below, **notes).number)
+        if len(layers) > MAX_LAYERS:
+            self._merge_layers(layers, notes)
+
+    def winners(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+        """Of ``rows``, the first per key in ``order``, if it comes before every row stored for it.
+
+        Upserting only winners makes a table independent of the order of its batches and of replays.
         """
         contest = rows.withColumn("_new", F.lit(True))
         if self.version:
-            stored = within_range_of(self.read(), rows, rising) if rising else self.read()
+            stored = self._scan(self._output.layers())
+            if self._rising:
+                stored = within_range_of(stored, rows, self._rising)
             rivals = having_keys(stored, rows.select(self._keys).distinct())
             contest = contest.unionByName(rivals, allowMissingColumns=True)
         first = first_per_key(contest, self._keys, [*order, F.asc_nulls_first("_new")])
@@ -85,17 +86,16 @@ class KeyedTable:
         if seen < (latest := source.version):
             self.upsert(derive(seen), source_version=latest)
 
-    def _layers(self, as_of: int | None = None) -> list[Version]:
-        """The versions that a read needs, newest first."""
-        layers = []
-        for version in self._output.versions():
-            if as_of is None or version.number <= as_of:
-                layers.append(version)
-                if version.notes.get("complete"):
-                    break
-        if not layers:
-            raise MissingOutputError(f"no completed output in {self._output.path}")
-        return layers
+    def _merge_layers(self, layers: list[Version], notes: dict[str, int]) -> None:
+        """Merge the newer half, and older layers only while they are no larger than the result.
+
+        A large old layer is thus rewritten only after about as many rows again have come in.
+        """
+        count = len(layers) // 2 + 1
+        while count < len(layers) and layers[count].n_rows <= sum(v.n_rows for v in layers[:count]):
+            count += 1
+        rows = self._newest(layers[:count]).drop("_version")
+        self._output.write(rows, merged=True, extends=layers[count - 1].notes["extends"], **notes)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         parts = (self._output.read(v).withColumn("_version", F.lit(v.number)) for v in versions)
@@ -106,5 +106,23 @@ class KeyedTable:
         return first_per_key(rows, self._keys, [F.desc("_version")]) if len(versions) > 1 else rows
 
 
+class Ledger(KeyedTable):
+    """A keyed table whose rows never change, such as the deliveries that have been seen."""
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return _visible(self._scan(self._output.layers(as_of)))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One row for each key that is not stored yet."""
+        return self.winners(rows, order=())
+
+    def add(self, rows: DataFrame) -> None:
+        """Store the rows that are not stored yet."""
+        self.upsert(self.unseen(rows))
+
+    def _newest(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _deleted").drop("_deleted", "_version")

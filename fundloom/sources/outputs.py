@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundloom.errors import MissingOutputError
+from fundloom.settings import FOR_WRITES, preferring
 from fundloom.sources.csv_files import read_csv, write_csv
 from fundloom.sources.files import Folder, scratch_path
 
@@ -50,10 +51,22 @@ class Output:
 
     def versions(self) -> Iterator[Version]:
         """The completed versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            notes = self._folder.read_text(f"{_name(number)}/{COMMIT_FILE}")
-            if notes is not None:
-                yield Version(number, f"{self.path}/{_name(number)}", json.loads(notes))
+        return filter(None, map(self._version, sorted(self._numbers(), reverse=True)))
+
+    def layers(self, number: int | None = None) -> list[Version]:
+        """A version, by default the current one, and then those that its ``extends`` note leads to."""
+        chain = [self.current() if number is None else self._version(number)]
+        while chain[-1] and (below := chain[-1].notes.get("extends")):
+            chain.append(self._version(below))
+        if chain[-1] is None:
+            raise MissingOutputError(f"a version that is still needed is missing from {self.path}")
+        return chain
+
+    def superseded(self) -> list[str]:
+        """The folders of older versions that the current one does not build on."""
+        live = {version.number for version in self.layers()} if self.exists() else {0}
+        older = (number for number in sorted(self._numbers()) if number < max(live))
+        return [f"{self.path}/{_name(number)}" for number in older if number not in live]
 
     def exists(self) -> bool:
         """Whether any run has completed this output."""
@@ -88,7 +101,8 @@ class Output:
                 counted.write.parquet(path)
             return {"format": file_format, "schema": rows.schema.jsonValue(), **tally.get, **notes}
 
-        return self.publish(write_files)
+        with preferring(rows.sparkSession, FOR_WRITES):
+            return self.publish(write_files)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one, with the schema declared for it."""
@@ -107,6 +121,10 @@ class Output:
         if not self.exists() or self.current().notes.get("source_version") != upstream.number:
             self.write(transform(source.read(upstream)), source_version=upstream.number)
 
+    def _version(self, number: int) -> Version | None:
+        notes = self._folder.read_text(f"{_name(number)}/{COMMIT_FILE}")
+        return Version(number, f"{self.path}/{_name(number)}", json.loads(notes)) if notes else None
+
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d{8}", name)]
 
@@ -121,6 +139,11 @@ class Store:
     def __getitem__(self, name: str) -> Output:
         return Output(self.spark, f"{self.path}/{name}")
 
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may remove once the store's jobs have finished."""
+        names = sorted(Folder(self.spark, self.path).names())
+        return [path for name in names for path in self[name].superseded()]
+
 
 def _name(number: int) -> str:
     return f"v{number:08d}"

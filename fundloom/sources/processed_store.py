@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from fundloom.errors import MissingOutputError
+from fundloom.sources.csv_files import with_tickers_restored
 from fundloom.sources.outputs import FILE_FORMATS, Store
 
 
@@ -33,14 +34,14 @@ class ProcessedStore:
             raise ValueError(f"file format must be one of {FILE_FORMATS}, not {file_format!r}")
         for name, copy in self._copies.items():
             if name == file_format or copy.exists():
-                prices = copy.save(prices, name)
+                prices = with_tickers_restored(copy.save(prices, name))
         return prices
 
     def load(self, build: Callable[[], DataFrame] | None = None) -> Served:
         """Serve Parquet, else CSV, else store what ``build`` returns; without it, raise."""
         for name, copy in self._copies.items():
             if copy.exists():
-                return Served(copy.read(), name)
+                return Served(with_tickers_restored(copy.read()), name)
         if build is None:
             raise MissingOutputError(f"no processed prices in {self._path}, and building is off")
         return Served(self.save(build()), "built")

@@ -12,7 +12,7 @@ CSV schema fits them all. A file is instead one row of text that array expressio
 handles any number of layouts in one scan without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from fundloom.operators.large_groups import Groups, with_row_number
 from fundloom.sources.schemas import BAR_VALUES, FEED_VALUES, PROCESSED_COLUMNS
 
 MAX_EXTRA_FIELDS = 1000
-TICKERS_PER_FILE = 12
+TICKERS_PER_FILE = 64
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BAD_VALUE_CELL = rf",(?!(?:{_NUMBER}|NaN)?(?:,|\z))"
@@ -138,28 +138,26 @@ def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKER
     Tickers fill the files in alphabetical order, so the calendar bounds the size of a file.
     """
     tickers = bars.select("ticker").distinct()
-    numbered = with_row_number(tickers, Groups.measure(tickers), ["ticker"], "number")
-    unwritable = F.raise_error(F.concat(F.lit("cannot write ticker unquoted: "), "ticker"))
-    writable = F.when(F.col("ticker").rlike(r"[,\r\n]"), unwritable).otherwise(F.col("ticker"))
-    files = numbered.groupBy(F.expr(f"(number - 1) div {tickers_per_file}").alias("file")).agg(
-        F.sort_array(F.collect_list(writable)).alias("tickers")
+    places = with_row_number(tickers, Groups.measure(tickers), ["ticker"], "number").select(
+        _writable_ticker(), F.expr(f"(number - 1) div {tickers_per_file} AS file")
     )
-
-    def line(first_cell: str, cell: str) -> str:
-        per_field = (f"transform(tickers, t -> {cell.format(f=f.title())})" for f in FEED_VALUES)
-        return f"concat_ws(',', {first_cell}, {', '.join(per_field)})"
-
-    header = (line("'Price'", "'{f}'"), line("'Ticker'", "t"), line("'Date'", "''"))
-    header_lines = files.selectExpr(
-        "file", f"posexplode(array({', '.join(header)})) AS (header_line, text)"
+    files = places.groupBy("file").agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+    header = F.array(
+        _line(F.lit("Price"), "tickers", lambda field, ticker: F.lit(field.title())),
+        _line(F.lit("Ticker"), "tickers", lambda field, ticker: ticker),
+        _line(F.lit("Date"), "tickers", lambda field, ticker: F.lit("")),
     )
-    day_line = line("string(date)", "coalesce(string(bars[t].{f}), '')")
+    header_lines = files.select("file", F.posexplode(header).alias("header_line", "text"))
+
+    by_ticker = F.map_from_entries(F.collect_list(F.struct("ticker", F.struct(*FEED_VALUES))))
+    text = _line(F.col("date"), "bars", lambda field, bar: F.concat_ws("", bar[field]))
     day_lines = (
-        bars.join(numbered, "ticker")
-        .groupBy(F.expr(f"(number - 1) div {tickers_per_file}").alias("file"), "date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("ticker", F.struct(*FEED_VALUES)))).alias("bars"))
+        bars.join(places, "ticker")
+        .groupBy("file", "date")
+        .agg(by_ticker.alias("bars"))
         .join(files, "file")
-        .selectExpr("file", "date", f"{day_line} AS text")
+        .withColumn("bars", F.transform("tickers", lambda ticker: F.col("bars")[ticker]))
+        .select("file", "date", text.alias("text"))
     )
     (
         header_lines.unionByName(day_lines, allowMissingColumns=True)
@@ -172,6 +170,20 @@ def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKER
     )
 
 
+def _writable_ticker() -> Column:
+    failure = F.raise_error(F.concat(F.lit("a wide file cannot hold the ticker "), "ticker"))
+    return F.when(F.col("ticker").rlike(r"[,\r\n]"), failure).otherwise(F.col("ticker")).alias("ticker")
+
+
+def _line(first_cell: Column, per_ticker: str, cell: Callable[[str, Column], Column]) -> Column:
+    """A line with one cell for each field and each element of the array ``per_ticker``."""
+
+    def cells(field: str) -> Column:
+        return F.transform(per_ticker, lambda element: cell(field, element))
+
+    return F.concat_ws(",", first_cell, *map(cells, FEED_VALUES))
+
+
 def _heading(field: Column, ticker: Column) -> Column:
     return F.concat(field, F.lit(","), ticker)
 

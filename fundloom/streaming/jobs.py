@@ -1,7 +1,8 @@
 """The streaming jobs. Each returns its stored table once the landed files are worked off.
 
 No row is dropped for being late, and neither batch boundaries, arrival order, repeated deliveries
-nor restarts change the result. To resume, run the job again with the same ``store``.
+nor restarts change the result. To resume, run the job again with the same ``store``. With
+``poll_seconds`` a job keeps running and looks for new files at that interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +11,31 @@ from fundloom.incremental.news import Bursts, DailySentiment, KeywordWindows, Li
 from fundloom.incremental.prices import LatestFeatures
 from fundloom.models.scorers import SentimentModel
 from fundloom.plans.inputs import Inputs
+from fundloom.settings import STATE_ON_DISK, preferring
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
 from fundloom.sources.tables import spread, stream_table
-from fundloom.streaming.moves import headlines_of_moves, state_on_disk
-from fundloom.streaming.runner import Pace, merge_stream, run_stream
+from fundloom.streaming.moves import headlines_of_moves
+from fundloom.streaming.runner import FILES_PER_BATCH, merging, run_stream
 
 
 def stream_news_ingest(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the news table current as raw search responses land; unusable ones are set aside."""
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     news = LiveNews(outputs, inputs.requests(), inputs.keywords())
-    responses = stream_table(spark, data_dir, "news_responses", pace.max_files_per_batch)
+    responses = stream_table(spark, data_dir, "news_responses", files_per_batch)
 
     def merge(batch: DataFrame) -> None:
         news.merge(spread(batch, "response_id"))
 
-    merge_stream(responses, merge, outputs, "news", pace)
+    run_stream(merging(responses, merge), outputs, "news", poll_seconds)
     return news.articles.read().select(*NEWS_COLUMNS, "fetched_at")
 
 
@@ -37,60 +44,82 @@ def stream_daily_sentiment(
     data_dir: str,
     *,
     store: str | None = None,
-    pace: Pace = Pace(),
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
     model: SentimentModel | None = None,
 ) -> DataFrame:
     """Deduplicate, score and total articles per ticker and day as search hits arrive."""
     outputs = Store(spark, store)
     sentiment = DailySentiment(outputs, model or Inputs(spark, data_dir).word_model())
-    hits = stream_table(spark, data_dir, "news_hits", pace.max_files_per_batch)
-    merge_stream(hits, sentiment.merge, outputs, "sentiment", pace)
+    hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
+    run_stream(merging(hits, sentiment.merge), outputs, "sentiment", poll_seconds)
     return sentiment.totals.read()
 
 
 def stream_price_features(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each fund's latest return, averages, volatility and breakout flags current."""
     outputs = Store(spark, store)
     latest = LatestFeatures(outputs)
-    feed = stream_table(spark, data_dir, "bar_feed", pace.max_files_per_batch)
-    merge_stream(feed, latest.merge, outputs, "price_features", pace)
+    feed = stream_table(spark, data_dir, "bar_feed", files_per_batch)
+    run_stream(merging(feed, latest.merge), outputs, "price_features", poll_seconds)
     return latest.read()
 
 
 def stream_keyword_windows(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Count each keyword's hits and funds in 24-hour windows that start every 6 hours."""
     outputs = Store(spark, store)
     windows = KeywordWindows(outputs, Inputs(spark, data_dir).keywords())
-    hits = stream_table(spark, data_dir, "news_hits", pace.max_files_per_batch)
-    merge_stream(hits, windows.merge, outputs, "keyword_windows", pace)
+    hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
+    run_stream(merging(hits, windows.merge), outputs, "keyword_windows", poll_seconds)
     return windows.counts.read()
 
 
 def stream_news_bursts(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Group each fund's hits into bursts that more than 6 quiet hours separate."""
     outputs = Store(spark, store)
     tracker = Bursts(outputs)
-    hits = stream_table(spark, data_dir, "news_hits", pace.max_files_per_batch)
-    merge_stream(hits, tracker.merge, outputs, "bursts", pace)
+    hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
+    run_stream(merging(hits, tracker.merge), outputs, "bursts", poll_seconds)
     return tracker.bursts.read()
 
 
 def stream_news_price_join(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Attach the headlines of the same day and the day before to price moves of 3% or more."""
     outputs = Store(spark, store)
     matches = headlines_of_moves(
-        stream_table(spark, data_dir, "bar_feed", pace.max_files_per_batch),
-        stream_table(spark, data_dir, "news_hits", pace.max_files_per_batch),
+        stream_table(spark, data_dir, "bar_feed", files_per_batch),
+        stream_table(spark, data_dir, "news_hits", files_per_batch),
     )
     path = f"{outputs.path}/move_headlines"
-    with state_on_disk(spark):
-        run_stream(matches.writeStream.format("parquet").option("path", path), outputs, "moves", pace)
+    appending = matches.writeStream.format("parquet").option("path", path)
+    with preferring(spark, STATE_ON_DISK):
+        run_stream(appending, outputs, "moves", poll_seconds)
     return spark.read.schema(matches.schema).parquet(path)

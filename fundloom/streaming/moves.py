@@ -1,9 +1,6 @@
 """A stream-to-stream join of large price moves and the headlines around them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import utc_day
@@ -17,20 +14,13 @@ MIN_MOVE = 0.03
 # these keys, so the number must not change while the store is in use.
 LANES = 8
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DISK_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def headlines_of_moves(feed: DataFrame, hits: DataFrame, min_move: float = MIN_MOVE) -> DataFrame:
     """Pair each large open-to-close move with its ticker's hits of that day and the day before.
 
     Moves are few, so each is copied to both days and to every lane. That makes the date range an
-    equality and keeps a fund's busiest day out of any single task.
+    equality and keeps a fund's busiest day out of any single task. Either side may arrive however
+    late, so there is no watermark and the state grows with the input: keep it on disk.
     """
     movers = (
         feed.where(has_bar_key() & is_positive("open") & is_positive("close"))
@@ -49,20 +39,3 @@ def headlines_of_moves(feed: DataFrame, hits: DataFrame, min_move: float = MIN_M
     )
     matches = movers.join(headlines, ["ticker", "day", "lane"])
     return matches.select("bar_id", "hit_id", "ticker", "date", "move", "published", "title")
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here in RocksDB, unless the session has chosen otherwise.
-
-    Either side of the join may arrive however late, so its state is never dropped and must not
-    live on the heap.
-    """
-    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,32 +1,21 @@
 """Running a stream against a store, so that the next run resumes where this one stopped."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundloom.sources.outputs import Store
 
+FILES_PER_BATCH = 1000
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
 
-    By default it works off the files that have landed and then returns. With ``every_seconds`` it
-    keeps looking for new files until it is stopped.
-    """
-
-    max_files_per_batch: int = 1000
-    every_seconds: int | None = None
-
-
-def run_stream(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> None:
-    """Run a stream with its progress kept in the store."""
-    if pace.every_seconds is None:
+def run_stream(writer: DataStreamWriter, store: Store, name: str, poll_seconds: int | None) -> None:
+    """Work off the files that have landed, or with ``poll_seconds`` keep looking for more."""
+    if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     query = writer.option("checkpointLocation", f"{store.path}/_progress/{name}").start()
     try:
         query.awaitTermination()
@@ -34,8 +23,6 @@ def run_stream(writer: DataStreamWriter, store: Store, name: str, pace: Pace) ->
         query.stop()
 
 
-def merge_stream(
-    stream: DataFrame, merge: Callable[[DataFrame], None], store: Store, name: str, pace: Pace
-) -> None:
-    """Hand each batch to ``merge``. After a stop the last batch may be handed over again."""
-    run_stream(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)), store, name, pace)
+def merging(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A writer that hands each batch to ``merge``. After a stop, the last may be handed again."""
+    return stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
