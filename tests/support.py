@@ -1,7 +1,11 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+import io
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -10,7 +14,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from fundloom.models.scorers import CLASSES, BatchModel
 from fundloom.plans.definitions import definition
+from fundloom.sources.outputs import Output
 from fundloom.sources.schemas import BAR_VALUES, INPUT_TABLES
 
 FIRST_DAY = dt.date(2024, 1, 1)
@@ -92,6 +98,57 @@ def defined_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, definition(name))
 
 
+def shuffled_batches(data_dir: str, name: str, count: int) -> list[pa.Table]:
+    """All rows of an input table, dealt out at random."""
+    rows = run_sql(data_dir, f"FROM {name}")
+    order = np.random.default_rng(0).permutation(rows.num_rows)
+    return [rows.take(part) for part in np.array_split(order, count)]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(output_name: str):
+    """Stop any job once it has written the files of an output, just before it commits them."""
+    publish = Output.publish
+
+    def publish_or_stop(output, write):
+        def write_and_stop(path):
+            write(path)
+            raise Stopped(path)
+
+        return publish(output, write_and_stop if Path(output.path).name == output_name else write)
+
+    with mock.patch.object(Output, "publish", publish_or_stop):
+        yield
+
+
+class RecordingModel:
+    """A sentiment model that scores everything evenly and writes down the texts it is given."""
+
+    class_order = CLASSES
+
+    def __init__(self, folder: Path):
+        def predict(texts):
+            (folder / f"{uuid.uuid4().hex}.seen").write_text("\n".join(texts))
+            return np.zeros((len(texts), 3))
+
+        self._folder = folder
+        self.with_logits = BatchModel(lambda: predict, CLASSES).with_logits
+
+    def texts(self) -> list[str]:
+        files = self._folder.glob("*.seen")
+        return sorted(text.strip() for file in files for text in file.read_text().split("\n"))
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def values(rows: DataFrame, column: str, *order: str) -> list:
     """One column as a list, sorted by other columns or else by itself."""
     return [row[column] for row in rows.orderBy(*order or [column]).collect()]

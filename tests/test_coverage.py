@@ -1,0 +1,50 @@
+"""Shared coverage with hubs, and connected components."""
+
+from itertools import pairwise
+from random import Random
+
+import pytest
+
+from fundloom.operators.comovement import with_return_correlation
+from fundloom.operators.components import connected_components
+from fundloom.operators.coverage import Coverage
+from fundloom.plans.inputs import Inputs
+from fundloom.sources.tables import read_table, small_table
+from tests.support import assert_same_rows, defined_result, hit, tuples, write_tables
+
+
+@pytest.fixture(scope="module")
+def hub_dir(tmp_path_factory):
+    """Forty tickers with links of their own, links of a few, and three stories about many."""
+    random = Random(0)
+    tickers = [f"T{number}" for number in range(40)]
+    groups = [[ticker] for ticker in tickers for _ in range(random.choice((0, 25, 50, 80, 80)))]
+    groups += [random.sample(tickers, size) for size in [2] * 60 + [3] * 10 + [12, 12, 40]]
+    findings = [(ticker, f"link{number}") for number, group in enumerate(groups) for ticker in group]
+    hits = [hit(n, link, ticker) for n, (ticker, link) in enumerate([*findings, ("LONE", None)])]
+    return write_tables(tmp_path_factory.mktemp("hubs"), news_hits=hits)
+
+
+@pytest.mark.parametrize("team_size", [1, 4, 64])
+def test_splitting_hubs_changes_neither_pairs_nor_groups(spark, hub_dir, team_size):
+    coverage = Coverage(read_table(spark, hub_dir, "news_hits"), team_size)
+    groups = defined_result(hub_dir, "comention_groups")
+    assert 1 < len(groups["group_ticker"].unique()) < 40
+    assert_same_rows(coverage.groups(), groups)
+    assert_same_rows(coverage.shared(), defined_result(hub_dir, "ticker_comentions"))
+
+
+def test_tiles_do_not_change_correlations(spark, awkward_dir):
+    expected = defined_result(awkward_dir, "comention_return_correlation")
+    pairs = spark.createDataFrame(expected.drop_columns(["n_days", "correlation"]))
+    prices = Inputs(spark, awkward_dir).prices()
+    assert_same_rows(with_return_correlation(pairs, prices, tile_pairs=3), expected)
+
+
+def test_long_chains_stars_and_cycles_each_become_one_component(spark):
+    nodes = Random(0).sample(range(1000), 1000)
+    chain, star, cycle = nodes[:600], nodes[600:990], nodes[990:]
+    edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(cycle + cycle)]
+    roots = connected_components(small_table(spark, edges, "one int, other int"))
+    expected = [(node, min(part)) for part in (chain, star, cycle) for node in part if node > min(part)]
+    assert tuples(roots) == sorted(expected)
