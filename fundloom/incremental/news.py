@@ -19,6 +19,7 @@ from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.responses import parse_responses, response_articles, unusable_responses
 from fundloom.sources.schemas import ARTICLE_KEY, BAR_KEY
+from fundloom.sources.tables import spread
 
 
 class LiveNews:
@@ -32,7 +33,7 @@ class LiveNews:
 
     def merge(self, responses: DataFrame) -> None:
         """Take in raw responses. An article that was fetched earlier replaces a stored one."""
-        with cached(parse_responses(responses)) as parsed:
+        with cached(parse_responses(spread(responses))) as parsed:
             self.set_aside.add(unusable_responses(parsed))
             found = attribute(response_articles(parsed), self._requests)
             first = self.articles.winners(found, ["fetched_at", *RESPONSE_ORDER])

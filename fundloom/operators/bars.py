@@ -59,7 +59,7 @@ def within_universe(bars: DataFrame, funds: DataFrame) -> DataFrame:
 def drop_empty_dates(bars: DataFrame) -> DataFrame:
     """Drop a date only if no ticker has any value on it."""
     dates = bars.dropna(how="all", subset=BAR_VALUES).select("date").distinct()
-    return bars.join(dates, "date", "left_semi")
+    return bars.join(F.broadcast(dates), "date", "left_semi")
 
 
 def bar_versions(feed: DataFrame) -> DataFrame:

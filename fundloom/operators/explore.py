@@ -1,5 +1,6 @@
 """The data behind a first look at prices: previews, growth curves and return distributions."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -32,22 +33,25 @@ def preview(rows: DataFrame, order: Sequence[str], size: int = 5) -> DataFrame:
     )
 
 
-def in_total_order(bars: DataFrame, rows_per_part: int) -> DataFrame:
+def in_total_order(bars: DataFrame, max_rows_per_part: int) -> DataFrame:
     """Number all bars by ticker and date in ``row_pos``, and cut them into sorted ``part``s.
 
-    Only the row counts per ticker need a global running total; the bars are shuffled once, by part.
-    A ticker is never split, and part names sort like the rows.
+    Only the row counts per ticker need a global running total. The bars then go straight to the
+    task of their part. A ticker is never split, and part names sort like the rows.
     """
+    n_rows, cores = bars.count(), bars.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(cores, math.ceil(n_rows / max_rows_per_part))
     sizes = bars.groupBy("ticker").count()
-    ends = with_running_total(sizes, Groups.measure(sizes), ["ticker"], "count", "end")
-    starts = ends.selectExpr("ticker", "end - count AS rows_before")
-    part = Window.partitionBy("part").orderBy(*BAR_KEY)
-    first_in_part = F.first("rows_before").over(part.rowsBetween(Window.unboundedPreceding, 0))
+    starts = with_running_total(sizes, Groups.measure(sizes), ["ticker"], "count", "end").selectExpr(
+        "ticker", "end - count AS rows_before", f"int(rows_before * {n_parts} div {n_rows or 1}) AS task"
+    )
+    part = Window.partitionBy("task").orderBy(*BAR_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    row_pos = F.first("rows_before").over(part) + F.row_number().over(part)
     return (
         bars.join(starts, "ticker")
-        .withColumn("part", F.expr(f"lpad(rows_before div {rows_per_part}, 12, '0')"))
-        .select((first_in_part + F.row_number().over(part)).alias("row_pos"), *bars.columns, "part")
-        .sortWithinPartitions("part", *BAR_KEY)
+        .repartitionById(n_parts, "task")
+        .select(row_pos.alias("row_pos"), *bars.columns, F.expr("lpad(task, 8, '0') AS part"))
+        .sortWithinPartitions("part", "row_pos")
     )
 
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def smoothed_indicators(bars: DataFrame) -> DataFrame:
         bars.where(is_positive("adj_close"))
         .select("ticker", "date", "adj_close")
         .groupBy("ticker")
-        .applyInPandas(
+        .applyInArrow(
             _smooth_history,
             "ticker string, date date, ema_12 double, ema_26 double, macd double, "
             "macd_signal double, ewma_vol double",
@@ -130,15 +131,15 @@ def smoothed_indicators(bars: DataFrame) -> DataFrame:
     )
 
 
-def _smooth_history(history: pd.DataFrame) -> pd.DataFrame:
-    def smooth(values: pd.Series, weight: float) -> pd.Series:
-        return values.ewm(alpha=weight, adjust=False).mean()
+def _smooth_history(history: pa.Table) -> pa.Table:
+    def smooth(values: np.ndarray, weight: float) -> np.ndarray:
+        return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
 
-    history = history.sort_values("date")
-    price = history["adj_close"]
+    history = history.sort_by("date")
+    price = history["adj_close"].to_numpy()
     fast, slow = smooth(price, 2 / 13), smooth(price, 2 / 27)
-    variance = smooth(np.log(price).diff() ** 2, 0.06)
-    return pd.DataFrame(
+    variance = smooth(np.diff(np.log(price), prepend=np.nan) ** 2, 0.06)
+    return pa.table(
         {
             "ticker": history["ticker"],
             "date": history["date"],
@@ -146,6 +147,6 @@ def _smooth_history(history: pd.DataFrame) -> pd.DataFrame:
             "ema_26": slow,
             "macd": fast - slow,
             "macd_signal": smooth(fast - slow, 0.2),
-            "ewma_vol": np.sqrt(TRADING_DAYS_PER_YEAR * variance),
+            "ewma_vol": pa.array(np.sqrt(TRADING_DAYS_PER_YEAR * variance), from_pandas=True),
         }
     )

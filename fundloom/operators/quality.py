@@ -85,7 +85,7 @@ def unpriced_stretches(bars: DataFrame) -> DataFrame:
     sessions = dates.withColumn("session", F.row_number().over(calendar_order()).cast("bigint"))
     series = ticker_history()
     return (
-        priced.join(sessions, "date")
+        priced.join(F.broadcast(sessions), "date")
         .select(
             "ticker",
             F.lag("date").over(series).alias("last_priced"),

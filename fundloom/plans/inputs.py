@@ -60,7 +60,7 @@ class Inputs:
 
     def responses(self) -> DataFrame:
         """The raw search responses, repeated deliveries included."""
-        return spread(self.table("news_responses"), "response_id")
+        return spread(self.table("news_responses"))
 
     def keywords(self) -> PhraseMatcher:
         """The matcher for the keyword lexicon."""
@@ -68,7 +68,7 @@ class Inputs:
 
     def tagged_hits(self, *columns: str) -> DataFrame:
         """The given columns and the keywords of each hit, once. Unwanted text is never shuffled."""
-        hits = hit_articles(spread(self.table("news_hits"), "hit_id"))
+        hits = hit_articles(spread(self.table("news_hits")))
         tagged = with_keywords(hits, self.keywords())
         return tagged.select("hit_id", *columns, "relevant_keywords").distinct()
 

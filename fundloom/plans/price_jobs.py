@@ -137,6 +137,25 @@ def build_technical_features(
     return features.drop(*set(prices.columns).difference(PROCESSED_COLUMNS))
 
 
+def feed_to_technical_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    tickers: Sequence[str] | None = None,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> DataFrame:
+    """Run the whole price flow: land the vendor's bars, build processed prices, add the features.
+
+    Every landed fund gets a row for every landed date, all-null where it has no bar.
+    """
+    store = Store(spark, store).path
+    land_raw_prices(spark, data_dir, store=store, tickers=tickers, start=start, end=end)
+    build_processed_prices(spark, data_dir, store=store, rebuild=True, strict=True)
+    return build_technical_features(spark, data_dir, store=store)
+
+
 def sorted_panel_export(
     spark: SparkSession, data_dir: str, *, store: str | None = None, max_rows_per_part: int = 5_000_000
 ) -> DataFrame:

@@ -1,6 +1,2 @@
--- uses: clean_feed, accepted_funds
-SELECT date, ticker, open, high, low, close, volume
-FROM clean_feed JOIN accepted_funds USING (ticker)
-WHERE date >= first_day AND (last_day IS NULL OR date < last_day)
-QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, bar_id DESC) = 1
-    AND coalesce(open, high, low, close, volume) IS NOT NULL
+-- uses: wanted_bars
+SELECT * FROM wanted_bars WHERE coalesce(open, high, low, close, volume) IS NOT NULL

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet: an output whose versions hold only the rows that changed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
 
@@ -33,13 +33,12 @@ class KeyedTable:
 
     @property
     def version(self) -> int:
-        """The number of the latest upsert, or 0 before the first."""
-        upserts = (v.number for v in self._output.versions() if not v.notes.get("merged"))
-        return next(upserts, 0)
+        """The number of the latest upsert that changed anything; 0 until the table is created."""
+        return next((upsert.number for upsert in self._upserts()), 0)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a version."""
-        *changes, base = self._output.layers(as_of)
+        *changes, base = self._layers(as_of)
         rows = self._scan([base])
         if changes:
             kept = lacking_keys(rows, self._scan(changes).select(self._keys))
@@ -48,17 +47,15 @@ class KeyedTable:
 
     def changes(self, after: int) -> DataFrame:
         """The rows that were inserted or updated after a version."""
-        later = takewhile(lambda version: version.number > after, self._output.versions())
-        upserts = [version for version in later if not version.notes.get("merged")]
+        upserts = list(takewhile(lambda upsert: upsert.number > after, self._upserts()))
         return _visible(self._newest(upserts)) if upserts else self.read().limit(0)
 
     def upsert(self, rows: DataFrame, **notes: int) -> None:
         """Insert or replace rows, at most one per key. A true ``_deleted`` removes the key."""
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        below = self._output.current().number if self._output.exists() else 0
-        layers = self._output.layers(self._output.write(rows, extends=below, **notes).number)
-        if len(layers) > MAX_LAYERS:
+        self._output.write(rows, extends=self._layers()[0].number if self.version else 0, **notes)
+        if len(layers := self._layers()) > MAX_LAYERS:
             self._merge_layers(layers, notes)
 
     def winners(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -68,7 +65,7 @@ class KeyedTable:
         """
         contest = rows.withColumn("_new", F.lit(True))
         if self.version:
-            stored = self._scan(self._output.layers())
+            stored = self._scan(self._layers())
             if self._rising:
                 stored = within_range_of(stored, rows, self._rising)
             rivals = having_keys(stored, rows.select(self._keys).distinct())
@@ -86,6 +83,12 @@ class KeyedTable:
         if seen < (latest := source.version):
             self.upsert(derive(seen), source_version=latest)
 
+    def _upserts(self) -> Iterator[Version]:
+        return (v for v in self._output.versions() if _matters(v) and not v.notes.get("merged"))
+
+    def _layers(self, as_of: int | None = None) -> list[Version]:
+        return list(filter(_matters, self._output.layers(as_of)))
+
     def _merge_layers(self, layers: list[Version], notes: dict[str, int]) -> None:
         """Merge the newer half, and older layers only while they are no larger than the result.
 
@@ -110,7 +113,7 @@ class Ledger(KeyedTable):
     """A keyed table whose rows never change, such as the deliveries that have been seen."""
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        return _visible(self._scan(self._output.layers(as_of)))
+        return _visible(self._scan(self._layers(as_of)))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key that is not stored yet."""
@@ -124,5 +127,10 @@ class Ledger(KeyedTable):
         return self._scan(versions)
 
 
+def _matters(version: Version) -> bool:
+    """Whether a version holds rows or created the table. A replayed batch leaves an empty one."""
+    return version.n_rows > 0 or not version.notes["extends"]
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _deleted").drop("_deleted", "_version")

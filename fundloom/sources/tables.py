@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundloom.sources.files import Folder
@@ -35,16 +34,15 @@ def stream_table(
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows, such as a model's coefficients, as a table that needs no Python workers."""
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns).coalesce(1)
+    names, rows = StructType.fromDDL(schema).names, list(rows)
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(names)})
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of few files over all cores before costly per-row work.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan of few files over all cores before costly work, evenly or by bounded keys.
 
     A scan that already has a task for every core is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan

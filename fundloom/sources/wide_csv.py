@@ -135,7 +135,8 @@ def to_long(inspected: DataFrame, extras: Mapping[str, str] | None = None) -> Da
 def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKERS_PER_FILE) -> None:
     """Write bars, one per ticker and date, as wide files below a new folder.
 
-    Tickers fill the files in alphabetical order, so the calendar bounds the size of a file.
+    Tickers fill the files in alphabetical order, so the calendar bounds the size of a file. Every
+    file has a line for every date of ``bars``, so a ticker reads back the same from any of them.
     """
     tickers = bars.select("ticker").distinct()
     places = with_row_number(tickers, Groups.measure(tickers), ["ticker"], "number").select(
@@ -149,13 +150,14 @@ def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKER
     )
     header_lines = files.select("file", F.posexplode(header).alias("header_line", "text"))
 
+    dates = bars.select(F.collect_set("date")).scalar()
     by_ticker = F.map_from_entries(F.collect_list(F.struct("ticker", F.struct(*FEED_VALUES))))
     text = _line(F.col("date"), "bars", lambda field, bar: F.concat_ws("", bar[field]))
     day_lines = (
         bars.join(places, "ticker")
         .groupBy("file", "date")
         .agg(by_ticker.alias("bars"))
-        .join(files, "file")
+        .join(files.withColumn("date", F.explode(dates)), ["file", "date"], "right")
         .withColumn("bars", F.transform("tickers", lambda ticker: F.col("bars")[ticker]))
         .select("file", "date", text.alias("text"))
     )

@@ -14,7 +14,7 @@ from fundloom.plans.inputs import Inputs
 from fundloom.settings import STATE_ON_DISK, preferring
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
-from fundloom.sources.tables import spread, stream_table
+from fundloom.sources.tables import stream_table
 from fundloom.streaming.moves import headlines_of_moves
 from fundloom.streaming.runner import FILES_PER_BATCH, merging, run_stream
 
@@ -31,11 +31,7 @@ def stream_news_ingest(
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     news = LiveNews(outputs, inputs.requests(), inputs.keywords())
     responses = stream_table(spark, data_dir, "news_responses", files_per_batch)
-
-    def merge(batch: DataFrame) -> None:
-        news.merge(spread(batch, "response_id"))
-
-    run_stream(merging(responses, merge), outputs, "news", poll_seconds)
+    run_stream(merging(responses, news.merge), outputs, "news", poll_seconds)
     return news.articles.read().select(*NEWS_COLUMNS, "fetched_at")
 
 

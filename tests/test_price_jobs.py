@@ -90,7 +90,7 @@ def test_landed_files_have_the_vendor_layout_and_feed_the_build(spark, tmp_path,
     rejected = tuples(outputs["rejected_funds"].read(), "ticker", "reason")
     assert rejected == [("D", "bad_start_date"), ("E", "bad_end_date")]
     built = price_jobs.build_processed_prices(spark, data_dir, store=store)
-    assert values(built, "ticker") == ["A", "A", "B", "B", "C"]
+    assert values(built, "ticker") == ["A", "A", "B", "B", "C", "C"]
 
 
 def test_landing_chosen_tickers_and_dates_replaces_the_earlier_files(spark, tmp_path, store):
