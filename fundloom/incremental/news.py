@@ -128,7 +128,7 @@ class KeywordWindows:
         ).agg(F.sum("count").alias("n_hits"), F.count_if("first_of_ticker").alias("n_tickers"))
 
     def _window_tags(self, hits: DataFrame) -> DataFrame:
-        """Count tags per slot and ticker, and only then copy them to the windows that hold the slot.
+        """Count tags per slot and ticker, and only then copy them to the slot's windows.
 
         Marking a ticker's first slot in each window turns the distinct count into a plain one.
         """
@@ -140,7 +140,9 @@ class KeywordWindows:
             .count()
             .withColumn("slot_before", F.lag("slot").over(slots))
             .withColumn("first_slot", F.explode(windows))
-            .withColumn("first_of_ticker", F.expr("slot_before IS NULL OR slot_before < first_slot"))
+            .withColumn(
+                "first_of_ticker", F.expr("slot_before IS NULL OR slot_before < first_slot")
+            )
         )
 
 
@@ -184,7 +186,8 @@ class Bursts:
         )
         if not seen:
             return recounted
-        absorbed = merged.where("is_new IS NULL AND start > first_at").selectExpr("ticker", "start AS first_at")
+        joined_on = merged.where("is_new IS NULL AND start > first_at")
+        absorbed = joined_on.selectExpr("ticker", "start AS first_at")
         touched = recounted.unionByName(absorbed, allowMissingColumns=True)
         return touched.withColumn("_deleted", F.col("n_hits").isNull())
 

@@ -68,7 +68,8 @@ def _reach_of_changes(bars: DataFrame) -> DataFrame:
         "_from": first_change - LABEL_ROWS,
         "_to": F.coalesce(next_price + LONGEST_FRAME - 2, F.max(row).over(ticker)),
     }
-    carried_price = F.max(F.when(priced & (row <= F.col("_from") - LONGEST_FRAME), row)).over(ticker)
+    before_all_frames = row <= F.col("_from") - LONGEST_FRAME
+    carried_price = F.max(F.when(priced & before_all_frames, row)).over(ticker)
     return (
         bars.withColumn("_row", F.row_number().over(series))
         .withColumns(reach)

@@ -79,7 +79,9 @@ def predict_direction(examples: DataFrame, model: DataFrame) -> DataFrame:
         examples.withColumn("model", coefficients)
         .where("model IS NOT NULL")
         .select("*", "model.*")
-        .select("ticker", "date", (1 / (1 + F.exp(-_score(DIRECTION_INPUTS)))).alias("p_up"), "went_up")
+        .select(
+            "ticker", "date", (1 / (1 + F.exp(-_score(DIRECTION_INPUTS)))).alias("p_up"), "went_up"
+        )
     )
 
 

@@ -41,7 +41,8 @@ def train_classifier(examples: DataFrame) -> PipelineModel:
 
 def with_predictions(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted`` and the class probabilities of each ``text``. Blank text is neutral."""
-    chances = F.when(has_content("text"), vector_to_array("probability")).otherwise(F.lit([0.0, 1.0, 0.0]))
+    surely_neutral = F.lit([0.0, 1.0, 0.0])
+    chances = F.when(has_content("text"), vector_to_array("probability")).otherwise(surely_neutral)
     likeliest = F.array_position("chances", F.array_max("chances")) - 1 + min(LABELS)
     return (
         model.transform(rows)

@@ -17,7 +17,9 @@ MAX_NEWTON_STEPS = 100
 
 def weighted_sum(inputs: Sequence[str], coefficients: Sequence[float]) -> Column:
     """The linear combination of the inputs."""
-    return F.expr(" + ".join(f"{float(c)!r}D * {x}" for x, c in zip(inputs, coefficients, strict=True)))
+    return F.expr(
+        " + ".join(f"{float(c)!r}D * {x}" for x, c in zip(inputs, coefficients, strict=True))
+    )
 
 
 def cross_products(inputs: Sequence[str], weight: str = "1D") -> Column:
@@ -98,7 +100,9 @@ def _solve_non_negative(products: np.ndarray) -> np.ndarray:
             fit = np.zeros(len(moments))
             fit[subset] = np.linalg.lstsq(gram[np.ix_(subset, subset)], moments[subset])[0]
             fits.append(fit)
-    return min((fit for fit in fits if fit.min() >= 0), key=lambda fit: fit @ (gram @ fit - 2 * moments))
+    return min(
+        (fit for fit in fits if fit.min() >= 0), key=lambda fit: fit @ (gram @ fit - 2 * moments)
+    )
 
 
 def _penalty(size: int) -> np.ndarray:

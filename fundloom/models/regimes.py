@@ -46,7 +46,9 @@ def fit_centres(points: DataFrame) -> DataFrame:
     members = points.groupBy(_nearest(centres).alias("cluster")).agg(F.avg("z_vol").alias("z_vol"))
     calmest_first = sorted(members.collect(), key=lambda row: (row.z_vol, row.cluster))
     rows = [(regime, *centres[row.cluster]) for regime, row in enumerate(calmest_first)]
-    return small_table(points.sparkSession, rows, "regime int, z_mom double, z_vol double, z_dd double")
+    return small_table(
+        points.sparkSession, rows, "regime int, z_mom double, z_vol double, z_dd double"
+    )
 
 
 def with_regime(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def _cluster(points: DataFrame) -> list[np.ndarray]:
 
 
 def _distance(centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(AXES, centre)))
+    return F.expr(
+        " + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(AXES, centre))
+    )
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -82,7 +82,9 @@ class WordWeightModel:
 
     def __init__(self, weights: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
         """``weights`` has a unique ``token`` and the columns ``w_<class>``."""
-        self._weights = weights.select("token", *(F.col(f"w_{name}").alias(name) for name in CLASSES))
+        self._weights = weights.select(
+            "token", *(F.col(f"w_{name}").alias(name) for name in CLASSES)
+        )
         if_short = F.when(F.octet_length("token") <= MAX_BROADCAST_WORD_BYTES, F.col("token"))
         head = self._weights.withColumn("token", if_short).take(max_broadcast + 1)
         fits = len(head) <= max_broadcast and all(row.token is not None for row in head)

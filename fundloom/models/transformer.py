@@ -51,7 +51,9 @@ def onnx_model(folder: str, class_order: Sequence[str] | None = None) -> BatchMo
     return BatchModel(load, class_order)
 
 
-def pretrained_model(name: str = DEFAULT_MODEL, class_order: Sequence[str] | None = None) -> BatchModel:
+def pretrained_model(
+    name: str = DEFAULT_MODEL, class_order: Sequence[str] | None = None
+) -> BatchModel:
     """A model that ``transformers`` can load by name or path, run with ``torch``."""
     if class_order is None:
         from transformers import AutoConfig

@@ -58,20 +58,24 @@ def _fit_one_garch(history: pd.DataFrame) -> pd.DataFrame:
         likelihoods = -0.5 * (np.log(variances) + squares / variances).sum(axis=1)
         alpha = alphas[likelihoods.argmax()]
         next_vol = np.sqrt(TRADING_DAYS_PER_YEAR * (level + alpha * memory[-1]))
-        fits.append(dict(alpha=alpha, beta=beta, log_likelihood=likelihoods.max(), next_vol=next_vol))
+        fits.append(
+            dict(alpha=alpha, beta=beta, log_likelihood=likelihoods.max(), next_vol=next_vol)
+        )
     best = max(fits, key=lambda fit: fit["log_likelihood"])
     return pd.DataFrame([{"ticker": history["ticker"].iat[0], "n_returns": len(squares), **best}])
 
 
 def volatility_examples(features: DataFrame) -> DataFrame:
-    """Rows with every trailing volatility, the fund's mean so far, and what was then ``realised``."""
+    """Rows with every trailing volatility, the fund's mean so far, and the ``realised`` one."""
     series = ticker_history()
     derived = {
         "vol_so_far": F.avg("vol_20d").over(series.rowsBetween(Window.unboundedPreceding, 0)),
         "realised": F.lead("vol_20d", VOLATILITY_ROWS).over(series),
         "known_on": F.lead("date", VOLATILITY_ROWS).over(series),
     }
-    rows = features.withColumns(derived).select("ticker", "date", *BLEND_INPUTS, "realised", "known_on")
+    rows = features.withColumns(derived).select(
+        "ticker", "date", *BLEND_INPUTS, "realised", "known_on"
+    )
     return rows.dropna(subset=list(BLEND_INPUTS))
 
 
@@ -83,7 +87,9 @@ def fit_blend(examples: DataFrame, before: dt.date) -> DataFrame:
     """
     training = examples.where((F.col("known_on") < before) & F.col("realised").isNotNull())
     weights = fit_median_blend(training, BLEND_INPUTS, "realised")
-    return small_table(examples.sparkSession, zip(BLEND_INPUTS, weights), "input string, weight double")
+    return small_table(
+        examples.sparkSession, zip(BLEND_INPUTS, weights), "input string, weight double"
+    )
 
 
 def predict_volatility(examples: DataFrame, blend: DataFrame) -> DataFrame:

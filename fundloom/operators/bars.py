@@ -82,8 +82,12 @@ def bar_versions(feed: DataFrame) -> DataFrame:
     order = ["valid_from"]
     deliveries = deliveries.select(*BAR_KEY, *FEED_VALUES, F.col("fetched_at").alias("valid_from"))
     starts = over_series(deliveries, bars, order, mark_changes, before=1).where("changed")
-    spans = over_series(with_row_number(starts, bars, order, "version"), bars, order, close_spans, after=1)
-    return spans.select(*BAR_KEY, F.col("version").cast("int"), *FEED_VALUES, "valid_from", "valid_to")
+    spans = over_series(
+        with_row_number(starts, bars, order, "version"), bars, order, close_spans, after=1
+    )
+    return spans.select(
+        *BAR_KEY, F.col("version").cast("int"), *FEED_VALUES, "valid_from", "valid_to"
+    )
 
 
 def to_monthly(bars: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def aligned_returns(prices: DataFrame) -> DataFrame:
     calendar = (
         prices.select("date")
         .distinct()
-        .withColumns({"slot": F.row_number().over(calendar_order()), "slots": F.count("*").over(whole)})
+        .withColumns(
+            {"slot": F.row_number().over(calendar_order()), "slots": F.count("*").over(whole)}
+        )
     )
     skipped = F.col("slot") - F.lag("slot", default=0).over(ticker_history()) - 1
     series = (
@@ -40,7 +42,7 @@ def aligned_returns(prices: DataFrame) -> DataFrame:
         .withColumn("skipped", skipped)
         .groupBy("ticker")
         .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "skipped", "log_ret_1d"))).alias("entries"),
+            F.expr("sort_array(collect_list(struct(slot, skipped, log_ret_1d))) AS entries"),
             F.expr("int(max(slots) - max(slot)) AS trailing"),
             F.count("*").alias("n_returns"),
             F.avg("log_ret_1d").alias("mean"),
@@ -48,7 +50,7 @@ def aligned_returns(prices: DataFrame) -> DataFrame:
         )
     )
     padded = F.expr(
-        "flatten(transform(entries, e -> array_repeat(double(NULL), e.skipped) || array(e.log_ret_1d)))"
+        "flatten(transform(entries, e -> array_repeat(NULL, e.skipped) || array(e.log_ret_1d)))"
         " || array_repeat(double(NULL), trailing)"
     )
     return series.select("ticker", padded.alias("returns"), "n_returns", "mean", "variance")
@@ -95,8 +97,11 @@ def dominant_factor(vectors: DataFrame, max_gramian_dates: int = MAX_GRAMIAN_DAT
     direction = _leading_direction(vectors, max_gramian_dates)
     weights = F.from_json(F.lit(str(direction)), "array<double>")
     products = F.zip_with("vector", weights, lambda value, weight: value * weight)
-    projected = vectors.select("ticker", F.aggregate(products, F.lit(0.0), F.try_add).alias("score"))
-    n_funds, total, eigenvalue = projected.selectExpr("count(*)", "sum(score)", "sum(score * score)").first()
+    projected = vectors.select(
+        "ticker", F.aggregate(products, F.lit(0.0), F.try_add).alias("score")
+    )
+    sums = projected.selectExpr("count(*)", "sum(score)", "sum(score * score)")
+    n_funds, total, eigenvalue = sums.first()
     scale = np.copysign(eigenvalue**-0.5, total) if n_funds else 0.0
     return projected.select(
         "ticker",

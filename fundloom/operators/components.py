@@ -12,7 +12,7 @@ from fundloom.sources.files import materialize
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """Map each ``node`` of a two-column edge table to the least node of its component, its ``root``.
+    """Map each ``node`` of a two-column edge table to its ``root``, the least of its component.
 
     Roots themselves get no row.
     """
@@ -44,5 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) > 1 AND min(neighbour) < node AS busy"))
+    nodes = _both_ways(edges).groupBy("node").agg(
+        F.expr("count(*) > 1 AND min(neighbour) < node AS busy")
+    )
     return nodes.where("busy").isEmpty()

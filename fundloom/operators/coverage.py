@@ -18,7 +18,7 @@ SKETCH_BITS = 14
 
 
 def yield_per_phrase(hits: DataFrame) -> DataFrame:
-    """Per ticker and query: hits, runs, links, links no other query found, and hits that are kept."""
+    """Per ticker and query: hits, runs, links, links that only it found, and kept hits."""
     phrase = ["ticker", "query"]
     effort = (
         hits.groupBy(*phrase, "fetched_at")
@@ -52,7 +52,7 @@ def link_sketches(hits: DataFrame) -> DataFrame:
 
 
 def estimate_links(sketches: DataFrame) -> DataFrame:
-    """Distinct links per ticker and month, per ticker, per month and overall, from sketches alone."""
+    """Distinct links per ticker and month, per ticker, per month and overall, from the sketches."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_links")
     result = sketches.select(
         F.lit("ticker_month").alias("grain"),
@@ -88,7 +88,9 @@ class Coverage:
         counts = _ordinary_pairs(self._ordinary)
         if self._hub_links is not None:
             counts = _sum_by_pair(counts.unionByName(_hub_pairs(self._hub_links)))
-        return self._with_sizes(counts).withColumn("overlap", F.expr("n_shared / (n_a + n_b - n_shared)"))
+        return self._with_sizes(counts).withColumn(
+            "overlap", F.expr("n_shared / (n_a + n_b - n_shared)")
+        )
 
     def groups(self, one_in: int = 20) -> DataFrame:
         """Group tickers that are chained by overlaps of at least ``1 / one_in``."""
@@ -145,7 +147,9 @@ def _ordinary_pairs(links: DataFrame) -> DataFrame:
 def _hub_pairs(links: DataFrame) -> DataFrame:
     numbered = links.withColumn("number", F.pmod(F.xxhash64("ticker"), "n_teams"))
     teams = _teams(numbered, "link", "n_teams", "number")
-    left = teams.selectExpr("link", "team", "number", "explode(sequence(number, n_teams - 1)) AS other")
+    left = teams.selectExpr(
+        "link", "team", "number", "explode(sequence(number, n_teams - 1)) AS other"
+    )
     right = teams.selectExpr(
         "link", "team AS other_team", "number AS other", "explode(sequence(0L, number)) AS lower"
     ).withColumnRenamed("lower", "number")
@@ -162,7 +166,9 @@ def _unfold(meetings: DataFrame) -> DataFrame:
         .withColumn("one", F.explode("team"))
         .withColumn("other", F.explode("other_team"))
         .where("one < other OR NOT same_team")
-        .selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "count AS n_shared")
+        .selectExpr(
+            "least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "count AS n_shared"
+        )
     )
 
 

@@ -16,15 +16,16 @@ QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
 def preview(rows: DataFrame, order: Sequence[str], size: int = 5) -> DataFrame:
-    """The first and last rows of a table with their places and the row count, without sorting it."""
-    total = F.col("total_rows")
+    """A table's first and last rows with their places and the row count, without sorting it."""
 
     def end(side: str, direction) -> DataFrame:
         keys = [direction(name) for name in order]
         place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*keys)).cast("bigint")
-        return rows.orderBy(keys).limit(size).select(F.lit(side).alias("side"), place.alias("row_pos"), "*")
+        return rows.orderBy(keys).limit(size).select(
+            F.lit(side).alias("side"), place.alias("row_pos"), "*"
+        )
 
-    place = F.when(F.col("side") == "head", F.col("row_pos")).otherwise(total + 1 - F.col("row_pos"))
+    place = F.expr("IF(side = 'head', row_pos, total_rows + 1 - row_pos)")
     return (
         end("head", F.asc)
         .unionByName(end("tail", F.desc))
@@ -42,8 +43,9 @@ def in_total_order(bars: DataFrame, max_rows_per_part: int) -> DataFrame:
     n_rows, cores = bars.count(), bars.sparkSession.sparkContext.defaultParallelism
     n_parts = max(cores, math.ceil(n_rows / max_rows_per_part))
     sizes = bars.groupBy("ticker").count()
-    starts = with_running_total(sizes, Groups.measure(sizes), ["ticker"], "count", "end").selectExpr(
-        "ticker", "end - count AS rows_before", f"int(rows_before * {n_parts} div {n_rows or 1}) AS task"
+    ends = with_running_total(sizes, Groups.measure(sizes), ["ticker"], "count", "end")
+    starts = ends.selectExpr("ticker", "end - count AS rows_before").withColumn(
+        "task", F.expr(f"int(rows_before div {n_rows // n_parts + 1})")
     )
     part = Window.partitionBy("task").orderBy(*BAR_KEY).rowsBetween(Window.unboundedPreceding, 0)
     row_pos = F.first("rows_before").over(part) + F.row_number().over(part)
@@ -56,7 +58,7 @@ def in_total_order(bars: DataFrame, max_rows_per_part: int) -> DataFrame:
 
 
 def complete_returns(file_bars: DataFrame) -> DataFrame:
-    """Replace each value by its return, and keep the dates on which all of a file's series have one.
+    """Replace each value by its return, and keep the dates where all of a file's series have one.
 
     Every file stands alone, and one with a repeated date is skipped. A file arrives as a single
     value, so its rows are a bounded group, and one shuffle by file serves all the windows.
@@ -84,7 +86,9 @@ def growth_of_one(returns: DataFrame) -> DataFrame:
     """Compound the result of ``complete_returns`` along every series."""
     series = Window.partitionBy("file_id", "ticker").orderBy("date")
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-    growth = (F.product(1 + F.col(name)).over(so_far).alias(f"{name}_growth") for name in BAR_VALUES)
+    growth = (
+        F.product(1 + F.col(name)).over(so_far).alias(f"{name}_growth") for name in BAR_VALUES
+    )
     return returns.select("file_id", *BAR_KEY, *growth)
 
 

@@ -87,7 +87,9 @@ def with_mean_rank(rows: DataFrame, groups: Groups, value: str, name: str) -> Da
 
     numbered = with_row_number(rows, groups, [value], "_place")
     tie = [*groups.keys, value]
-    spans = numbered.groupBy(*tie).agg(F.min("_place").alias("first"), F.max("_place").alias("last"))
+    spans = numbered.groupBy(*tie).agg(
+        F.min("_place").alias("first"), F.max("_place").alias("last")
+    )
     ties = spans.where("first < last").selectExpr(*tie, "(first + last) / 2 AS _shared")
     ranked = numbered.join(materialize(ties, "ties"), tie, "left")
     return ranked.select(*rows.columns, F.coalesce("_shared", "_place").alias(name))

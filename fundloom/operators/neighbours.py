@@ -88,14 +88,18 @@ def _cells_needed(
             yield pairs.assign(cell=pairs["peer"].map(batch.set_index("ticker")["cell"]))
 
     truth = _best(members.mapInPandas(true_peers, f"{_PAIRS}, cell int"), peers).collect()
-    places = dict(zip(pilots["ticker"], _cells_by_nearness(pilots["vector"], centres).argsort(axis=1)))
-    return 1 + int(np.quantile([places[row.ticker][row.cell] for row in truth], recall, method="higher"))
+    places = dict(
+        zip(pilots["ticker"], _cells_by_nearness(pilots["vector"], centres).argsort(axis=1))
+    )
+    return 1 + int(
+        np.quantile([places[row.ticker][row.cell] for row in truth], recall, method="higher")
+    )
 
 
 def _visitors(
     vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray, reach: int, peers: int
 ) -> DataFrame:
-    """Every fund with the ``cells`` it searches: ``reach`` of them, or more if they hold too few."""
+    """Every fund with the ``cells`` it searches: ``reach`` many, or more if they hold too few."""
 
     @F.pandas_udf("array<int>")
     def cells_to_search(batch: pd.Series) -> pd.Series:
@@ -106,7 +110,9 @@ def _visitors(
     return vectors.withColumn("cells", cells_to_search("vector"))
 
 
-def _compare_in_tiles(visitors: DataFrame, members: DataFrame, peers: int, tile_funds: int) -> DataFrame:
+def _compare_in_tiles(
+    visitors: DataFrame, members: DataFrame, peers: int, tile_funds: int
+) -> DataFrame:
     """Cut each cell's visitors and members into shards, and find the best peers in every tile."""
     visits = visitors.select("ticker", "vector", F.explode("cells").alias("cell"))
 
@@ -137,7 +143,7 @@ def _cells_by_nearness(vectors: pd.Series, centres: np.ndarray) -> np.ndarray:
 
 
 def _closest(funds: pd.DataFrame, others: pd.DataFrame, peers: int) -> pd.DataFrame:
-    """Each fund's most similar others; one more than wanted, because it may be among them itself."""
+    """Each fund's most similar others, and one more because it may be among them itself."""
     if funds.empty or others.empty:
         return pd.DataFrame(columns=["ticker", "peer", "similarity"])
     others = others.sort_values("ticker")

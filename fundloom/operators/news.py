@@ -25,7 +25,7 @@ ARCHIVE_ORDER = ("query_pos", "result_pos")
 
 
 def expand_requests(funds: DataFrame, phrases: DataFrame, run_date: dt.date) -> DataFrame:
-    """One request per accepted fund and phrase. A fund without phrases asks for ``<ticker> ETF``."""
+    """One request per accepted fund and phrase. A fund without any asks for ``<ticker> ETF``."""
     return funds.join(phrases, "ticker", "left").select(
         "ticker",
         F.expr("coalesce(query_pos, 0) AS query_pos"),
@@ -85,7 +85,10 @@ def best_matches(matches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return page.withColumn("result_pos", F.col("result_pos") - 1)
 
 
-def archive_articles(archive: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def archive_articles(
+    archive: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Answer the requests from the archive and keep the first article of each ticker and link."""
     pages = best_matches(search_archive(archive, requests), page_size)
-    return first_per_key(pages, ARTICLE_KEY, ARCHIVE_ORDER).withColumn("media", outlet_name("source"))
+    first = first_per_key(pages, ARTICLE_KEY, ARCHIVE_ORDER)
+    return first.withColumn("media", outlet_name("source"))

@@ -60,7 +60,9 @@ def with_published_news(bars: DataFrame, scored: DataFrame) -> DataFrame:
         timeline.where("date >= _listed")
         .withColumns(totals)
         .where("_is_bar")
-        .select(*bars.columns, "n_news", "label_sum", ratio("net_sum", "n_news").alias("net_sentiment"))
+        .select(
+            *bars.columns, "n_news", "label_sum", ratio("net_sum", "n_news").alias("net_sentiment")
+        )
     )
 
 
@@ -75,12 +77,14 @@ def with_known_news(bars: DataFrame, scored: DataFrame) -> DataFrame:
         F.col("hit_id").alias("last_hit_id"),
         net_score().alias("last_net"),
     )
-    closes = scored.groupBy("ticker", utc_day(F.col("fetched_at") + to_next_close).alias("date")).agg(
+    known_from = utc_day(F.col("fetched_at") + to_next_close)
+    closes = scored.groupBy("ticker", known_from.alias("date")).agg(
         F.max(latest).alias("_latest"), F.count("*").alias("_n"), F.sum(net_score()).alias("_net")
     )
     # News sorts before the bar of its date, so that the bar sees it.
     events = Window.partitionBy("ticker").orderBy("date", "_is_bar")
-    recent = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(1 - RECENT_DAYS, 0)
+    days = Window.partitionBy("ticker").orderBy(F.unix_date("date"))
+    recent = days.rangeBetween(1 - RECENT_DAYS, 0)
     known = {
         "_latest": last_known("_latest", events),
         "n_72h": F.coalesce(F.sum("_n").over(recent), F.lit(0)),
@@ -165,15 +169,17 @@ def trade_signals(
         "signum(mom_20)",
         "breakout_20d_high - breakdown_20d_low",
     )
+    mean_vote = sum(F.expr(f"coalesce({vote}, 0)") for vote in votes) / len(votes)
     exposure = F.least(ratio(F.lit(target_volatility), "vol_20d"), F.lit(1.0))
     signals = features.where("adj_close > 0 AND vol_20d > 0").select(
         "ticker",
         "date",
-        (sum(F.expr(f"coalesce({vote}, 0)") for vote in votes) / len(votes)).alias("technical_signal"),
+        mean_vote.alias("technical_signal"),
         F.expr("coalesce(net_72h, 0) * n_72h / (n_72h + 2) AS sentiment_signal"),
         (exposure * clamp(1 + 2 * F.col("dd_60d"), 0.0, 1.0)).alias("risk_signal"),
     )
-    view = technical_share * F.col("technical_signal") + (1 - technical_share) * F.col("sentiment_signal")
+    technical, sentiment = F.col("technical_signal"), F.col("sentiment_signal")
+    view = technical_share * technical + (1 - technical_share) * sentiment
     return signals.withColumn("score", view * F.col("risk_signal"))
 
 

@@ -53,7 +53,7 @@ class PhraseMatcher:
     def _tag_by_join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         anchors = materialize(_rarest_anchors(self._phrases), "anchors")
         widths = [row.width for row in anchors.select("width").distinct().collect()]
-        texts = rows.select(text.alias("text")).distinct().withColumn("_text_id", F.xxhash64("text"))
+        texts = rows.select(text.alias("text"), F.xxhash64(text).alias("_text_id")).distinct()
         grams = _with_grams(texts.withColumn("width", F.explode(F.lit(widths))), "text")
         candidates = (
             _sieve(grams, anchors)
@@ -63,7 +63,9 @@ class PhraseMatcher:
         )
         # Stored candidates get a shuffle of their own, which lets Spark split a much-repeated text.
         stored = materialize(candidates, "candidates")
-        verified = F.filter(F.coalesce("_candidates", F.array()), lambda phrase: text.contains(phrase))
+        verified = F.filter(
+            F.coalesce("_candidates", F.array()), lambda phrase: text.contains(phrase)
+        )
         return (
             rows.join(stored, F.xxhash64(text) == F.col("_text_id"), "left")
             .withColumn(name, F.sort_array(verified))

@@ -98,7 +98,7 @@ def unpriced_stretches(bars: DataFrame) -> DataFrame:
 
 
 def implausible_bars(bars: DataFrame) -> DataFrame:
-    """One row per clean bar and reason: ``non_positive``, ``out_of_range``, ``jump`` or ``frozen``."""
+    """One row per bar and reason: ``non_positive``, ``out_of_range``, ``jump`` or ``frozen``."""
     series = ticker_history()
     recent = series.rowsBetween(1 - FROZEN_ROWS, 0)
     close = F.expr("IF(close > 0, close, NULL)")

@@ -55,7 +55,7 @@ def price_changes(spans: Mapping[str, tuple[int, int]], fill: bool = True) -> Fe
 
 
 def simple_returns(fill: bool = True) -> Features:
-    """``ret_1d`` and the two ``ret_fwd_*`` labels, which look ahead and must never feed a feature."""
+    """``ret_1d`` and the ``ret_fwd_*`` labels, which look ahead and must never feed a feature."""
     spans = {"ret_1d": (-1, 0), "ret_fwd_1d": (0, 1), "ret_fwd_5d": (0, LABEL_ROWS)}
     return price_changes(spans, fill)
 
@@ -75,5 +75,5 @@ def with_returns(bars: DataFrame, series: WindowSpec | None = None, fill: bool =
 
 
 def processed_prices(bars: DataFrame, fill: bool = True) -> DataFrame:
-    """The processed price table: the eight bar columns, the five return columns, then any extras."""
+    """The processed price table: eight bar columns, five return columns, then any extras."""
     return leading_columns(with_returns(clean_bars(bars), fill=fill), PROCESSED_COLUMNS)

@@ -95,7 +95,9 @@ class _Helpers:
         """SQL for a lookup in terms of helper columns, which are added as needed."""
         if isinstance(spec, Rolling):
             return _Frame(self, spec).statistic()
-        return self.earlier(self.carried(spec.column) if spec.carried else spec.column, spec.rows_back)
+        return self.earlier(
+            self.carried(spec.column) if spec.carried else spec.column, spec.rows_back
+        )
 
     def carried(self, column: str) -> str:
         name = f"_carried_{column}"
@@ -176,7 +178,9 @@ class _Frame:
         block = "_".join(["", aggregate, *columns, str(self.size)])
         if block not in self.helpers.first_pass:
             summary = self._summary(aggregate, ", ".join(columns))
-            self.helpers.first_pass[block] = F.nvl(summary, F.lit(0.0)) if zero_if_empty else summary
+            if zero_if_empty:
+                summary = F.coalesce(summary, F.lit(0.0))
+            self.helpers.first_pass[block] = summary
         offsets = range(0, self.spec.rows, self.size)
         return [self.helpers.earlier(block, n, "0D" if zero_if_empty else "NULL") for n in offsets]
 

@@ -19,8 +19,10 @@ def net_score() -> Column:
     return F.expr("finbert_positive - finbert_negative")
 
 
-def with_sentiment(articles: DataFrame, model: SentimentModel, text: Column | None = None) -> DataFrame:
-    """Add the three class probabilities and ``finbert_label``, by default for ``title`` and ``desc``.
+def with_sentiment(
+    articles: DataFrame, model: SentimentModel, text: Column | None = None
+) -> DataFrame:
+    """Add three class probabilities and ``finbert_label``, by default for ``title`` and ``desc``.
 
     A blank text is neutral and never reaches the model. The label compares positive with negative
     and ignores neutral, so it is not the most probable class.

@@ -78,7 +78,7 @@ def momentum_quintiles(features: DataFrame) -> DataFrame:
 
 
 def rank_correlations(features: DataFrame, names: Sequence[str] = RANKED_FEATURES) -> DataFrame:
-    """Per date and feature, Spearman's correlation with ``ret_fwd_5d`` over at least three funds."""
+    """Per date and feature, Spearman's correlation with ``ret_fwd_5d`` over three funds or more."""
     groups = Groups.measure(features, "date").split_by("feature")
     pairs = (
         features.withColumn("label", F.round("ret_fwd_5d", RANK_DECIMALS))
@@ -91,14 +91,17 @@ def rank_correlations(features: DataFrame, names: Sequence[str] = RANKED_FEATURE
     rank_corr = F.col("rank_corr")
     return (
         ranks.groupBy("date", "feature")
-        .agg(F.count("*").alias("n_tickers"), correlation("value_rank", "label_rank").alias("rank_corr"))
+        .agg(
+            F.count("*").alias("n_tickers"),
+            correlation("value_rank", "label_rank").alias("rank_corr"),
+        )
         .where("n_tickers >= 3")
         .withColumn("rank_corr", F.when(F.abs(rank_corr) <= NOISE, 0.0).otherwise(rank_corr))
     )
 
 
 def breadth(features: DataFrame) -> DataFrame:
-    """Count each date's rising, trending and breaking funds, with the running advance-decline line."""
+    """Count each date's rising, trending and breaking funds, with the advance-decline line."""
     days = (
         features.where(F.col("adj_close").isNotNull())
         .groupBy("date")

@@ -21,43 +21,64 @@ log = logging.getLogger(__name__)
 
 
 def train_sentiment_classifier(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, split: dt.date | str = "2025-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    split: dt.date | str = "2025-01-01",
 ) -> DataFrame:
     """Train a sentiment classifier on articles judged before a date, and score all the others."""
     headlines = spread(Inputs(spark, data_dir).table("labeled_headlines"), "headline_id")
-    judged_early = F.col("label").isin(*headline_classifier.LABELS) & (F.col("published_on") < as_day(split))
+    judged_early = F.col("label").isin(*headline_classifier.LABELS) & (
+        F.col("published_on") < as_day(split)
+    )
     columns = ("headline_id", "label", article_text("title", "description").alias("text"))
     training = headlines.where(judged_early).select(*columns)
     unseen = headlines.where(~judged_early.eqNullSafe(True)).select(*columns)
 
     model = headline_classifier.train_classifier(training)
     stored = Store(spark, store)["sentiment_classifier"].publish(model.save)
-    return headline_classifier.with_predictions(unseen, PipelineModel.load(stored.path)).drop("text")
+    scored = headline_classifier.with_predictions(unseen, PipelineModel.load(stored.path))
+    return scored.drop("text")
 
 
 def walk_forward_return_model(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
     """Refit a linear model of five-row returns each month, predicting only from the past."""
-    examples = materialize(forward_returns.return_examples(Inputs(spark, data_dir).panel()), "examples")
+    examples = materialize(
+        forward_returns.return_examples(Inputs(spark, data_dir).panel()), "examples"
+    )
     models = Store(spark, store)["return_models"].save(forward_returns.fit_monthly_models(examples))
     return forward_returns.predict_returns(examples, models)
 
 
 def direction_classifier(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, split: dt.date | str = "2024-10-01"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    split: dt.date | str = "2024-10-01",
 ) -> DataFrame:
     """Estimate from a date on the chance that a fund rises on its next trading day."""
     split = as_day(split)
-    examples = materialize(forward_returns.direction_examples(Inputs(spark, data_dir).panel()), "examples")
-    model = Store(spark, store)["direction_model"].save(forward_returns.fit_direction_model(examples, split))
+    examples = materialize(
+        forward_returns.direction_examples(Inputs(spark, data_dir).panel()), "examples"
+    )
+    model = Store(spark, store)["direction_model"].save(
+        forward_returns.fit_direction_model(examples, split)
+    )
     return forward_returns.predict_direction(examples.where(F.col("date") >= split), model)
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, split: dt.date | str = "2024-07-01"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    split: dt.date | str = "2024-07-01",
 ) -> DataFrame:
-    """Forecast from a date on each fund's volatility over its next 20 rows, and store the errors."""
+    """Forecast from a date on each fund's volatility over its next 20 rows; store the errors."""
     split, outputs = as_day(split), Store(spark, store)
     features = Inputs(spark, data_dir).features(returns.volatility())
     examples = materialize(volatility.volatility_examples(features), "examples")

@@ -56,7 +56,9 @@ def collect_universe_news(
     requests = search_requests(spark, data_dir, store=outputs.path, tickers=tickers)
     responses = parse_responses(inputs.responses())
     set_aside(unusable_responses(responses), outputs["unusable_responses"], "search responses")
-    first = first_per_key(attribute(response_articles(responses), requests), ARTICLE_KEY, RESPONSE_ORDER)
+    first = first_per_key(
+        attribute(response_articles(responses), requests), ARTICLE_KEY, RESPONSE_ORDER
+    )
     news = outputs["news"]
     stored = news.write(with_keywords(first, inputs.keywords()).select(*NEWS_COLUMNS))
     log.info("stored %d articles in %s", stored.n_rows, stored.path)
@@ -102,7 +104,9 @@ def collect_ticker_news(
     )
 
 
-def news_csv_round_trip(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def news_csv_round_trip(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Export every keyword-tagged hit as CSV, and return what a reader of the files gets."""
     tagged = Inputs(spark, data_dir).tagged_hits(*ARTICLE_COLUMNS)
     return Store(spark, store)["tagged_hits_csv"].save(tagged, "csv")
@@ -111,7 +115,7 @@ def news_csv_round_trip(spark: SparkSession, data_dir: str, *, store: str | None
 def merge_news_runs(
     spark: SparkSession, data_dir: str, *, store: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge retrieval runs into a table that remembers when each article was first and last seen."""
+    """Merge retrieval runs into a table that knows when each article was first and last seen."""
     sightings = Sightings(Store(spark, store))
     for batch in in_fetch_order(Inputs(spark, data_dir).table("news_hits"), batches):
         sightings.merge(batch)

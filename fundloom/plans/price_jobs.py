@@ -21,7 +21,13 @@ from fundloom.sources import wide_csv
 from fundloom.sources.files import cached, materialize
 from fundloom.sources.outputs import Store
 from fundloom.sources.processed_store import ProcessedStore
-from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, FEED_VALUES, PROCESSED_COLUMNS
+from fundloom.sources.schemas import (
+    BAR_COLUMNS,
+    BAR_KEY,
+    BAR_VALUES,
+    FEED_VALUES,
+    PROCESSED_COLUMNS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +81,9 @@ def build_processed_prices(
         return processed.load().prices.select(*PROCESSED_COLUMNS)
 
     with cached(_wide_files(Inputs(spark, data_dir), outputs, raw_files)) as files:
-        rejected = files.where("status != 'ok'").selectExpr("file_id", "file_name", "status AS reason")
+        rejected = files.where("status != 'ok'").selectExpr(
+            "file_id", "file_name", "status AS reason"
+        )
         set_aside(rejected, outputs["rejected_price_files"], "price files that cannot be loaded")
         bars = materialize(wide_csv.to_long(files, wide_csv.extra_fields(files)), "bars")
     repeats = outputs["repeated_bars"]
@@ -97,11 +105,15 @@ def load_processed_prices(
 
     ``served_from`` names the route. With ``build`` off, an empty store raises.
     """
-    served = ProcessedStore(Store(spark, store)).load(Inputs(spark, data_dir).prices if build else None)
+    served = ProcessedStore(Store(spark, store)).load(
+        Inputs(spark, data_dir).prices if build else None
+    )
     return served.prices.withColumn("served_from", F.lit(served.route))
 
 
-def export_processed_csv(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def export_processed_csv(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Store the processed daily bars as CSV, for readers without Parquet, and load the store."""
     outputs = Store(spark, store)
     ProcessedStore(outputs).save(Inputs(spark, data_dir).prices(), "csv")
@@ -157,7 +169,11 @@ def feed_to_technical_features(
 
 
 def sorted_panel_export(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, max_rows_per_part: int = 5_000_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    max_rows_per_part: int = 5_000_000,
 ) -> DataFrame:
     """Export the daily bars in one total order by ticker and date, with a running row number.
 
@@ -218,6 +234,7 @@ def _store_findings(findings: DataFrame, outputs: Store, name: str = "price_find
     """Store the findings, which grow with the universe, and log one line per kind of check."""
     stored = outputs[name].save(findings)
     worst = F.max(F.struct("amount", "subject"))
-    for check, count, (amount, subject) in stored.groupBy("check_name").agg(F.count("*"), worst).collect():
+    summary = stored.groupBy("check_name").agg(F.count("*"), worst)
+    for check, count, (amount, subject) in summary.collect():
         log.warning("%s: %d findings, at most %d for %s", check, count, amount, subject)
     return stored

@@ -34,7 +34,9 @@ def score_articles(
     return stored.select("hit_id", "ticker", "link", "date", *SCORE_COLUMNS)
 
 
-def transformer_sentiment(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def transformer_sentiment(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Score all articles with the pretrained financial language model, which must be installed."""
     return score_articles(spark, data_dir, store=store, model=pretrained_model())
 
@@ -79,7 +81,9 @@ def responses_to_daily_sentiment(
     news, scored, totals = outputs["news"], outputs["scored_news"], outputs["daily_sentiment"]
     if rebuild or not news.exists():
         collect_universe_news(spark, data_dir, store=outputs.path, csv=False)
-    scored.derive(news, lambda rows: with_sentiment(rows, model or Inputs(spark, data_dir).word_model()))
+    scored.derive(
+        news, lambda rows: with_sentiment(rows, model or Inputs(spark, data_dir).word_model())
+    )
     totals.derive(scored, daily_totals)
     return totals.read()
 
@@ -116,6 +120,8 @@ def refresh_daily_sentiment(
     )
 
 
-def price_sentiment_panel(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Store each bar's features and labels beside its news, with closed days' news rolled forward."""
+def price_sentiment_panel(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Store each bar's features and labels beside its news, rolling closed days' news forward."""
     return Store(spark, store)["price_sentiment_panel"].save(Inputs(spark, data_dir).panel())

@@ -34,14 +34,18 @@ def sentiment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the scoring model with hand-made labels, with and without its neutral class."""
     inputs = Inputs(spark, data_dir)
     judged = inputs.table("labeled_headlines").dropna(subset="label")
-    scored = sentiment.with_sentiment(judged, inputs.word_model(), article_text("title", "description"))
+    scored = sentiment.with_sentiment(
+        judged, inputs.word_model(), article_text("title", "description")
+    )
     return sentiment.confusion_counts(scored)
 
 
 def point_in_time_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar the sentiment that had really been fetched by its close at 21:00 UTC."""
     inputs = Inputs(spark, data_dir)
-    return panel.with_known_news(inputs.table("daily_bars").select(*BAR_KEY), inputs.scored_articles())
+    return panel.with_known_news(
+        inputs.table("daily_bars").select(*BAR_KEY), inputs.scored_articles()
+    )
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH lists AS (
     FROM lists
 ), undated AS (SELECT *, article ->> 'publishedAt' AS published_at FROM elements)
 SELECT response_id, result_pos, query, article ->> 'title' AS title,
-       if(json_type(article -> 'source') = 'OBJECT', article ->> '/source/name', article ->> 'source')
+       CASE WHEN json_type(article -> 'source') = 'OBJECT'
+            THEN article ->> '/source/name' ELSE article ->> 'source' END
            AS media,
        date, article ->> 'description' AS "desc", article ->> 'url' AS link
 FROM ($with_publication_time)

@@ -1,6 +1,7 @@
 -- uses: scored_hits, extract_keywords
 WITH tags AS (
-    SELECT scored_hits.*, date_trunc('month', day)::DATE AS month, unnest(relevant_keywords) AS keyword
+    SELECT scored_hits.*, date_trunc('month', day)::DATE AS month,
+           unnest(relevant_keywords) AS keyword
     FROM scored_hits JOIN extract_keywords USING (hit_id) WHERE day IS NOT NULL
 )
 SELECT month, keyword, count(*) AS n_news, count(DISTINCT ticker) AS n_tickers,

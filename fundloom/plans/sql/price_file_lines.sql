@@ -1,8 +1,10 @@
 WITH files AS (
-    SELECT file_id, [line FOR line IN regexp_split_to_array(content, '\r?\n') IF line <> ''] AS lines
+    SELECT file_id,
+           [line FOR line IN regexp_split_to_array(content, '\r?\n') IF line <> ''] AS lines
     FROM price_files
 ), lines AS (
-    SELECT file_id, generate_subscripts(lines, 1) AS line_no, string_split(unnest(lines), ',') AS cells
+    SELECT file_id, generate_subscripts(lines, 1) AS line_no,
+           string_split(unnest(lines), ',') AS cells
     FROM files
 )
 SELECT *,

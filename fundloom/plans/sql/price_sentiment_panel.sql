@@ -1,7 +1,9 @@
 -- uses: scored_hits, build_technical_features
 WITH news AS (
-    SELECT bar.ticker, bar.date, count(*) AS n, sum(finbert_label) AS labels, avg(net) AS net_sentiment
-    FROM scored_hits AS hit ASOF JOIN daily_bars AS bar ON hit.ticker = bar.ticker AND day <= bar.date
+    SELECT bar.ticker, bar.date, count(*) AS n, sum(finbert_label) AS labels,
+           avg(net) AS net_sentiment
+    FROM scored_hits AS hit
+    ASOF JOIN daily_bars AS bar ON hit.ticker = bar.ticker AND day <= bar.date
     WHERE day >= (SELECT min(date) FROM daily_bars WHERE ticker = hit.ticker)
     GROUP BY bar.ticker, bar.date
 )

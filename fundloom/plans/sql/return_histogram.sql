@@ -8,7 +8,8 @@ WITH ranges AS (
     SELECT ticker, ret_1d, least(floor((ret_1d - lo) / (hi - lo) * 50), 49)::INT AS bin
     FROM return_features JOIN ranges USING (ticker) WHERE ret_1d IS NOT NULL
 )
-SELECT ticker, bin, lo + bin * (hi - lo) / 50 AS bin_low, lo + (bin + 1) * (hi - lo) / 50 AS bin_high,
+SELECT ticker, bin,
+       lo + bin * (hi - lo) / 50 AS bin_low, lo + (bin + 1) * (hi - lo) / 50 AS bin_high,
        count(ret_1d) AS n_returns
 FROM (SELECT *, unnest(range(50))::INT AS bin FROM ranges) LEFT JOIN binned USING (ticker, bin)
 GROUP BY ticker, bin, lo, hi

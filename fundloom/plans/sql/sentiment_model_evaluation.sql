@@ -7,7 +7,8 @@ WITH unscored AS (
     SELECT 'label_rule' AS decision, label, finbert_label AS predicted FROM scored
     UNION ALL
     SELECT 'most_probable', label,
-           if(list_sort(chances)[2] = list_max(chances), 0, list_position(chances, list_max(chances)) - 2)
+           CASE WHEN list_sort(chances)[2] = list_max(chances) THEN 0
+                ELSE list_position(chances, list_max(chances)) - 2 END
     FROM scored
 )
 SELECT *, count(*) AS n_headlines,

@@ -8,7 +8,8 @@ WITH bars AS (
     WINDOW series AS (PARTITION BY ticker ORDER BY date)
 ), reasons AS (
     SELECT *, unnest([
-        if(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adj_close <= 0, 'non_positive', NULL),
+        if(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR adj_close <= 0,
+           'non_positive', NULL),
         if(low > high OR open > high OR close > high OR open < low OR close < low,
            'out_of_range', NULL),
         if(close > 0 AND (close > 2 * earlier OR earlier > 2 * close), 'jump', NULL),

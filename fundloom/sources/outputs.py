@@ -54,7 +54,7 @@ class Output:
         return filter(None, map(self._version, sorted(self._numbers(), reverse=True)))
 
     def layers(self, number: int | None = None) -> list[Version]:
-        """A version, by default the current one, and then those that its ``extends`` note leads to."""
+        """A version, by default the current one, then those that its ``extends`` note leads to."""
         chain = [self.current() if number is None else self._version(number)]
         while chain[-1] and (below := chain[-1].notes.get("extends")):
             chain.append(self._version(below))
@@ -116,7 +116,7 @@ class Output:
         return self.read(self.write(rows, file_format))
 
     def derive(self, source: "Output", transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Store a transformation of another output, unless that was done for its current version."""
+        """Store a transformation of another output's current version, unless that is stored."""
         upstream = source.current()
         if not self.exists() or self.current().notes.get("source_version") != upstream.number:
             self.write(transform(source.read(upstream)), source_version=upstream.number)

@@ -53,7 +53,10 @@ def response_articles(parsed: DataFrame) -> DataFrame:
 
     source_is_object = F.try_variant_get("article", "$.source", "map<string, variant>").isNotNull()
     elements = parsed.select(
-        "response_id", "query", "fetched_at", F.posexplode("articles").alias("result_pos", "article")
+        "response_id",
+        "query",
+        "fetched_at",
+        F.posexplode("articles").alias("result_pos", "article"),
     )
     return elements.select(
         "response_id",

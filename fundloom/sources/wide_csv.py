@@ -52,7 +52,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
         {
             "fields": _value_cells(F.translate(F.lower(field_line), " ", "_")),
             "tickers": _value_cells(ticker_line),
-            "lines": F.slice(all_lines, F.when(labels_dates, 4).otherwise(3), F.array_size(all_lines)),
+            "lines": F.slice(
+                all_lines, F.when(labels_dates, 4).otherwise(3), F.array_size(all_lines)
+            ),
         }
     )
     headings = F.array_compact(_headings())
@@ -118,7 +120,9 @@ def to_long(inspected: DataFrame, extras: Mapping[str, str] | None = None) -> Da
     layouts = (
         inspected.where("status = 'ok'")
         .withColumns({"_headings": _headings(), "_wanted": F.array(*fields.values())})
-        .select("file_id", "lines", F.transform(F.array_distinct("tickers"), cells_of).alias("_layout"))
+        .select(
+            "file_id", "lines", F.transform(F.array_distinct("tickers"), cells_of).alias("_layout")
+        )
     )
     bars = (
         layouts.select("file_id", "_layout", F.explode("lines").alias("_line"))
@@ -174,7 +178,8 @@ def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKER
 
 def _writable_ticker() -> Column:
     failure = F.raise_error(F.concat(F.lit("a wide file cannot hold the ticker "), "ticker"))
-    return F.when(F.col("ticker").rlike(r"[,\r\n]"), failure).otherwise(F.col("ticker")).alias("ticker")
+    ticker = F.col("ticker")
+    return F.when(ticker.rlike(r"[,\r\n]"), failure).otherwise(ticker).alias("ticker")
 
 
 def _line(first_cell: Column, per_ticker: str, cell: Callable[[str, Column], Column]) -> Column:

@@ -14,6 +14,7 @@ from tests.support import day, moment
 TICKERS = ("ZORVA", "UZORVA", "zorva", "A B", "Ünï", "Ｗ", "😀", "FLAT")
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -3.0)
 WORDS = ("up", "down", "flat", "UP", "flagship", "Énergie", "ZORVA ETF", "uzorva etf", "K&V", "aaa")
+TERMS = ("up", "UP", "up", "lag", "", "ÉNERGIE", "k&v", "up down", "etf z", "😀", "\\")
 ODD_TEXTS = (
     None,
     "",
@@ -70,7 +71,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         ],
         "keyword_lexicon": [
             (random.choice((None, *TICKERS)), random.choice(("company", "positive")), term)
-            for term in ("up", "UP", "up", "lag", "", "ÉNERGIE", "k&v", "up down", "etf z", "😀", "\\")
+            for term in TERMS
         ],
         "model_weights": [
             ("up", -0.5, 0.0, 0.5),
@@ -80,10 +81,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             ("nergie", 0.125, 0.0, 0.0),
             ("boom", 8.0, -8.0, 7.984375),
         ],
-        "price_files": [(number, f"{number}.csv", _price_file(random, number)) for number in range(60)],
+        "price_files": [
+            (number, f"{number}.csv", _price_file(random, number)) for number in range(60)
+        ],
         "daily_bars": _daily_bars(random),
         "bar_feed": _with_copies(random, [_delivery(random, number) for number in range(900)]),
-        "news_responses": _with_copies(random, [_response(random, number) for number in range(120)]),
+        "news_responses": _with_copies(
+            random, [_response(random, number) for number in range(120)]
+        ),
         "news_hits": _with_copies(random, [_hit(random, number) for number in range(900)]),
         "news_archive": [_archived(random, number) for number in range(600)],
         "labeled_headlines": [
@@ -110,24 +115,37 @@ def _sometimes(random: Random, share: float, odd_values, usual):
 
 
 def _daily_bars(random: Random) -> list[dict]:
-    rows = [{"ticker": "ONE", "date": day(360), "adj_close": 1.0}, {"ticker": "NONE", "date": day(3)}]
+    rows = [
+        {"ticker": "ONE", "date": day(360), "adj_close": 1.0},
+        {"ticker": "NONE", "date": day(3)},
+    ]
     for ticker, odd_share in zip(TICKERS, (0, 0.003, 0.01, 0.02, 0.3, 0, 0, 0)):
         price = 10.1
         for number in range(random.randrange(100), random.randrange(370, 390)):
             if day(number).weekday() > 4 or random.random() < 0.02:
                 continue
             if ticker != "FLAT" and not 150 < number < 200:
-                price = round(price * _sometimes(random, 0.01, (0.4, 2.5), random.gauss(1, 0.02)), 2)
+                price = round(
+                    price * _sometimes(random, 0.01, (0.4, 2.5), random.gauss(1, 0.02)), 2
+                )
             usual = {name: price + random.choice((0, 0, 0.1)) for name in BAR_VALUES}
-            usual.update(adj_close=price, volume=0.1 if number < 200 else random.choice((0.0, 3e9, 7.0)))
-            bar = {name: _sometimes(random, odd_share, ODD_NUMBERS, usual[name]) for name in BAR_VALUES}
-            rows.append({"ticker": ticker, "date": day(number), **_sometimes(random, odd_share, [{}], bar)})
+            usual.update(
+                adj_close=price, volume=0.1 if number < 200 else random.choice((0.0, 3e9, 7.0))
+            )
+            bar = {
+                name: _sometimes(random, odd_share, ODD_NUMBERS, usual[name]) for name in BAR_VALUES
+            }
+            rows.append(
+                {"ticker": ticker, "date": day(number), **_sometimes(random, odd_share, [{}], bar)}
+            )
     random.shuffle(rows)
     return rows
 
 
 def _delivery(random: Random, bar_id: int) -> dict:
-    date = _sometimes(random, 0.3, (None, day(120), day(360), day(361)), day(random.randrange(355, 425)))
+    date = _sometimes(
+        random, 0.3, (None, day(120), day(360), day(361)), day(random.randrange(355, 425))
+    )
     return {
         "bar_id": bar_id,
         "ticker": random.choice((None, "NEW", "ZORVA", "ZORVA", "UZORVA", "A B", "Ünï", "😀")),
@@ -144,14 +162,20 @@ def _price_file(random: Random, number: int) -> str | None:
     columns = [(field, f"T{number // 3}{suffix}") for field in fields for suffix in "ab"]
     random.shuffle(columns)
     columns = _sometimes(random, 0.2, (columns[1:], columns + columns[:1], columns[:3]), columns)
-    lines = [["Price", *(field for field, _ in columns)], ["Ticker", *(name for _, name in columns)]]
+    lines = [
+        ["Price", *(field for field, _ in columns)], ["Ticker", *(name for _, name in columns)]
+    ]
     if random.random() < 0.5:
         lines.append([random.choice(("Date", "", "2023-12-31")), *[""] * len(columns)])
     first = number % 3 * _sometimes(random, 0.1, [10], 15)
     for offset in random.sample(range(15), 15):
-        cells = [_sometimes(random, 0.03, ("", "NaN", "0", "-1", "1e2", ".5"), None) for _ in columns]
+        cells = [
+            _sometimes(random, 0.03, ("", "NaN", "0", "-1", "1e2", ".5"), None) for _ in columns
+        ]
         cells = [f"{random.uniform(9, 11):.2f}" if cell is None else cell for cell in cells]
-        lines.append([str(day(first + offset)), *_sometimes(random, 0.1, [[""] * len(columns)], cells)])
+        lines.append(
+            [str(day(first + offset)), *_sometimes(random, 0.1, [[""] * len(columns)], cells)]
+        )
     text = random.choice(("\n", "\r\n", "\n\n")).join(",".join(line) for line in lines)
     last = ",".join(lines[-1])
     damaged = (
@@ -169,7 +193,9 @@ def _price_file(random: Random, number: int) -> str | None:
 
 
 def _text(random: Random) -> str | None:
-    return _sometimes(random, 0.3, ODD_TEXTS, " ".join(random.choices(WORDS, k=random.randrange(1, 5))))
+    return _sometimes(
+        random, 0.3, ODD_TEXTS, " ".join(random.choices(WORDS, k=random.randrange(1, 5)))
+    )
 
 
 def _news_moment(random: Random):
@@ -202,7 +228,8 @@ def _response(random: Random, response_id: int) -> tuple:
     }
     text = json.dumps(body, indent=random.choice((None, 1)), ensure_ascii=random.random() < 0.5)
     damaged = (None, "", "{}", "null", "<html>", text[:-1], text + "x", text + text, f"[{text}]")
-    return response_id, random.choice(QUERIES), _news_moment(random), _sometimes(random, 0.2, damaged, text)
+    text = _sometimes(random, 0.2, damaged, text)
+    return response_id, random.choice(QUERIES), _news_moment(random), text
 
 
 def _hit(random: Random, hit_id: int) -> dict:
@@ -227,4 +254,5 @@ def _archived(random: Random, article_id: int) -> tuple:
     source = random.choice(SOURCES)
     source = json.dumps(source) if isinstance(source, dict) else source
     language = _sometimes(random, 0.1, (None, "EN", "de"), "en")
-    return article_id, source, _text(random), _text(random), random.choice(LINKS), _published(random), language
+    article = (_text(random), _text(random), random.choice(LINKS), _published(random))
+    return article_id, source, *article, language

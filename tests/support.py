@@ -43,7 +43,12 @@ def bar_rows(ticker, prices, volumes=None) -> list[dict]:
     """One bar per price on consecutive days, with the same price in every price column."""
     volumes = volumes or [1.0] * len(prices)
     return [
-        {"ticker": ticker, "date": day(number), **dict.fromkeys(BAR_VALUES, price), "volume": volume}
+        {
+            "ticker": ticker,
+            "date": day(number),
+            **dict.fromkeys(BAR_VALUES, price),
+            "volume": volume,
+        }
         for number, (price, volume) in enumerate(zip(prices, volumes, strict=True))
     ]
 
@@ -56,7 +61,15 @@ def delivery(bar_id, ticker, date, close, fetched=0, **others) -> dict:
 def hit(hit_id, link, ticker="AAA", fetched=0, published=0, **others) -> dict:
     search = {"query": "AAA ETF", "query_type": "etf", "query_pos": 0, "result_pos": 0}
     times = {"fetched_at": moment(fetched), "published_at": moment(published).isoformat()}
-    return {"hit_id": hit_id, "link": link, "ticker": ticker, "title": "up", **search, **times, **others}
+    return {
+        "hit_id": hit_id,
+        "link": link,
+        "ticker": ticker,
+        "title": "up",
+        **search,
+        **times,
+        **others,
+    }
 
 
 def arrow_table(name: str, rows) -> pa.Table:
@@ -90,7 +103,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -172,7 +186,9 @@ def assert_same_rows(actual, expected) -> None:
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-11, err_msg=name)
         elif not left.equals(right):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
-            raise AssertionError(name, next(pair for pair in pairs if pair[0][name] != pair[1][name]))
+            raise AssertionError(
+                name, next(pair for pair in pairs if pair[0][name] != pair[1][name])
+            )
 
 
 def _canonical(rows) -> pa.Table:

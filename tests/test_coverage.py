@@ -20,7 +20,9 @@ def hub_dir(tmp_path_factory):
     tickers = [f"T{number}" for number in range(40)]
     groups = [[ticker] for ticker in tickers for _ in range(random.choice((0, 25, 50, 80, 80)))]
     groups += [random.sample(tickers, size) for size in [2] * 60 + [3] * 10 + [12, 12, 40]]
-    findings = [(ticker, f"link{number}") for number, group in enumerate(groups) for ticker in group]
+    findings = [
+        (ticker, f"link{number}") for number, group in enumerate(groups) for ticker in group
+    ]
     hits = [hit(n, link, ticker) for n, (ticker, link) in enumerate([*findings, ("LONE", None)])]
     return write_tables(tmp_path_factory.mktemp("hubs"), news_hits=hits)
 
@@ -46,5 +48,7 @@ def test_long_chains_stars_and_cycles_each_become_one_component(spark):
     chain, star, cycle = nodes[:600], nodes[600:990], nodes[990:]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(cycle + cycle)]
     roots = connected_components(small_table(spark, edges, "one int, other int"))
-    expected = [(node, min(part)) for part in (chain, star, cycle) for node in part if node > min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, cycle) for node in part if node > min(part)
+    ]
     assert tuples(roots) == sorted(expected)

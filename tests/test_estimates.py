@@ -43,7 +43,9 @@ def search(spark, matrix, **options):
 
 
 def test_similar_funds_have_exact_similarities_and_high_recall(spark, data_dir):
-    check_peers(approx_similar_funds(spark, data_dir).toArrow().to_pandas(), exact_vectors(data_dir))
+    check_peers(
+        approx_similar_funds(spark, data_dir).toArrow().to_pandas(), exact_vectors(data_dir)
+    )
 
 
 @pytest.mark.parametrize("shape", ["clustered", "noise", "a third are copies"])

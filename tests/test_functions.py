@@ -27,7 +27,8 @@ def utc(*parts):
 
 
 def test_only_real_days_in_one_spelling_parse(evaluate):
-    wrong = [None, "", "2023-02-29", "2024-2-9", "2024", " 2024-02-09", "2024-02-09\n", "2024-02-09T"]
+    misspelt = ["2024-2-9", "2024", " 2024-02-09", "2024-02-09\n", "2024-02-09T"]
+    wrong = [None, "", "2023-02-29", *misspelt]
     expected = {"2024-02-29": dt.date(2024, 2, 29), **dict.fromkeys(wrong)}
     assert evaluate(dates.parse_day, expected) == expected
 
@@ -83,9 +84,11 @@ def test_occurrences_do_not_overlap(evaluate):
 
 def test_only_one_complete_object_is_json(evaluate):
     # The broken bodies are made up for the test.
-    broken = [None, "", "null", "5", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}']
+    no_object = [None, "", "null", "5", "[{}]"]
+    broken = [*no_object, "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}']
     expected = {"{}": True, ' {"_end": [1],\n"a": 2} ': True, **dict.fromkeys(broken, False)}
-    assert evaluate(lambda x: text.parse_json_object(x, "a string").isNotNull(), expected) == expected
+    parsed = evaluate(lambda x: text.parse_json_object(x, "a string").isNotNull(), expected)
+    assert parsed == expected
 
 
 def test_an_outlet_is_an_objects_name_or_the_text_itself(evaluate):

@@ -45,18 +45,26 @@ def test_bars_and_features_survive_disorder_stops_and_replays(spark, awkward_dir
         history.merge(batch)
         history.refresh_features()
 
-    versions = {table: table.version for table in (history.bars, history.features, history.quarantine)}
+    versions = {
+        table: table.version for table in (history.bars, history.features, history.quarantine)
+    }
     history.merge(first)
     history.refresh_features()
     assert all(table.changes(version).isEmpty() for table, version in versions.items())
-    assert_same_rows(history.features.read(), defined_result(awkward_dir, "refresh_technical_features"))
+    assert_same_rows(
+        history.features.read(), defined_result(awkward_dir, "refresh_technical_features")
+    )
 
 
 def test_deliveries_without_ticker_date_or_close_overwrite_nothing(spark, store):
     history = PriceHistory(Store(spark, store))
     history.seed(frame(spark, "daily_bars", bar_rows("A", [1.0])))
     nan = float("nan")
-    feed = [delivery(1, None, day(0), 2.0), delivery(2, "A", None, 2.0), delivery(3, "A", day(0), nan)]
+    feed = [
+        delivery(1, None, day(0), 2.0),
+        delivery(2, "A", None, 2.0),
+        delivery(3, "A", day(0), nan),
+    ]
     history.merge(frame(spark, "bar_feed", feed * 2))
     assert values(history.quarantine.read(), "bar_id") == [1, 2, 3]
     assert values(history.bars.read(), "close") == [1.0]
@@ -81,7 +89,9 @@ def test_a_restated_bar_rewrites_only_the_rows_it_can_reach(spark, tmp_path, hol
     rewritten = tuples(history.features.changes(before), "ticker", "date")
     assert rewritten == [("A", day(number)) for number in range(295, last_rewritten + 1)]
     data_dir = write_tables(tmp_path, daily_bars=bars, bar_feed=feed)
-    assert_same_rows(history.features.read(), defined_result(data_dir, "refresh_technical_features"))
+    assert_same_rows(
+        history.features.read(), defined_result(data_dir, "refresh_technical_features")
+    )
 
 
 def test_sightings_survive_disorder_stops_and_replays(spark, awkward_dir, store):
@@ -112,7 +122,11 @@ def test_a_refresh_scores_only_new_articles_and_touches_only_their_days(spark, t
         return tuples(totals, "date", "n_articles", "change")
 
     assert refresh() == [(day(0), 2, "updated"), (day(1), 1, "unchanged"), (day(4), 1, "inserted")]
-    assert refresh() == [(day(0), 2, "unchanged"), (day(1), 1, "unchanged"), (day(4), 1, "unchanged")]
+    assert refresh() == [
+        (day(0), 2, "unchanged"),
+        (day(1), 1, "unchanged"),
+        (day(4), 1, "unchanged"),
+    ]
     assert model.texts() == ["fresh", "kept", "late", "quiet"]
 
 

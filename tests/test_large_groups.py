@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from fundloom.catalog import JOBS
 from fundloom.operators.large_groups import MAX_WINDOW_ROWS_SETTING, Groups, over_series
 from fundloom.operators.returns import with_returns
-from tests.support import assert_same_rows, bar_rows, day, defined_result, delivery, frame, write_tables
+from tests.support import (
+    assert_same_rows,
+    bar_rows,
+    day,
+    defined_result,
+    delivery,
+    frame,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -35,7 +43,9 @@ def test_a_price_is_carried_across_many_chunks(spark, tiny_tasks):
     prices = [None] * 9 + [2.0, 0.0] + [None] * 50 + [float(n) for n in range(1, 30)] + [None] * 40
     bars = frame(spark, "daily_bars", bar_rows("A", prices) + bar_rows("B", [1.0]))
     tickers = Groups.measure(bars, "ticker")
-    chunked = over_series(bars, tickers, ["date"], with_returns, before=20, after=5, carried="adj_close")
+    chunked = over_series(
+        bars, tickers, ["date"], with_returns, before=20, after=5, carried="adj_close"
+    )
     assert not tickers.fit
     assert_same_rows(chunked, with_returns(bars))
 

@@ -13,7 +13,15 @@ from fundloom.models.regimes import AXES, fit_centres, with_regime
 from fundloom.plans import model_jobs
 from fundloom.sources.outputs import Store
 from fundloom.sources.tables import small_table
-from tests.support import assert_same_rows, bar_rows, day, defined_result, run_sql, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    bar_rows,
+    day,
+    defined_result,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 KEY = ["ticker", "date"]
 
@@ -114,8 +122,9 @@ def test_the_volatility_forecast_beats_carrying_the_present_forward(spark, sampl
 def test_a_volatility_forecast_ignores_later_bars(spark, awkward_dir, tmp_path):
     early = "date < '2024-09-01'"
     bars = run_sql(awkward_dir, f"FROM daily_bars WHERE {early}").to_pylist()
+    early_dir = write_tables(tmp_path, daily_bars=bars)
     assert_same_rows(
-        model_jobs.volatility_forecast(spark, write_tables(tmp_path, daily_bars=bars)).drop("realised"),
+        model_jobs.volatility_forecast(spark, early_dir).drop("realised"),
         model_jobs.volatility_forecast(spark, awkward_dir).where(early).drop("realised"),
     )
 

@@ -73,7 +73,9 @@ def test_labels_do_not_cross_tickers(spark):
     assert values(result, "ret_fwd_5d", "ticker", "date") == [5, 2.5] + [None] * 8
 
 
-@pytest.mark.parametrize(("rows", "min_values"), [(7, None), (10, 3), (30, None), (40, 2), (63, 20)])
+@pytest.mark.parametrize(
+    ("rows", "min_values"), [(7, None), (10, 3), (30, None), (40, 2), (63, 20)]
+)
 def test_rolling_statistics_equal_those_of_each_frame_taken_alone(spark, rows, min_values):
     random = np.random.default_rng(rows)
     # Prices fall by twelve orders of magnitude, which would ruin a difference of running sums.

@@ -64,7 +64,8 @@ def test_a_file_gets_the_first_defect_that_applies(spark, tmp_path):
 
 
 def test_close_stands_in_only_if_the_file_has_no_adjusted_close(spark, tmp_path):
-    partly = "Price,Open,High,Low,Close,Volume,Adj Close\nTicker,A,A,A,A,A,B\n2024-01-01,1,1,1,3,1,\n"
+    header = "Price,Open,High,Low,Close,Volume,Adj Close\nTicker,A,A,A,A,A,B\n"
+    partly = header + "2024-01-01,1,1,1,3,1,\n"
     bars = wide_prices_to_long(spark, price_folder(tmp_path, HEADER + LINE, partly))
     assert tuples(bars, "file_id", "ticker", "close", "adj_close") == [
         (0, "A", 1.5, 1.5),
@@ -111,9 +112,13 @@ def test_a_ticker_that_would_break_the_layout_fails_the_landing(spark, tmp_path,
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_the_build_sets_aside_warns_and_keeps_extra_fields(spark, tmp_path, store, caplog, file_format):
+def test_the_build_sets_aside_warns_and_keeps_extra_fields(
+    spark, tmp_path, store, caplog, file_format
+):
     data_dir = price_folder(tmp_path, HEADER + LINE, HEADER + LINE, "junk", WITH_EXTRAS)
-    prices = price_jobs.build_processed_prices(spark, data_dir, store=store, file_format=file_format)
+    prices = price_jobs.build_processed_prices(
+        spark, data_dir, store=store, file_format=file_format
+    )
     assert tuples(prices, "ticker", "ret_1d") == [("B", None), ("B", 1.0)]
 
     outputs = Store(spark, store)
@@ -183,7 +188,11 @@ def test_features_need_a_complete_processed_table(spark, empty_dir, store):
 
 
 def test_only_repeated_keys_fail_a_strict_quality_report(spark, tmp_path, store):
-    feed = [delivery(1, "A", day(0), 1.0), delivery(2, "A", day(9), None), delivery(3, None, None, 1.0)]
+    feed = [
+        delivery(1, "A", day(0), 1.0),
+        delivery(2, "A", day(9), None),
+        delivery(3, None, None, 1.0),
+    ]
     sound = write_tables(tmp_path / "sound", bar_feed=feed)
     report = price_jobs.price_quality_report(spark, sound, store=store, strict=True)
     assert set(values(report, "severity")) == {"warning"}

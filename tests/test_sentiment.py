@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from fundloom.models.scorers import CLASSES, BatchModel, WordWeightModel

@@ -81,7 +81,9 @@ def test_a_ledger_takes_each_key_once(spark, outputs, monkeypatch):
 
 def test_csv_gives_back_every_mix_of_special_characters(spark, tmp_path):
     pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\ufeff", "é"]
-    texts = ["".join(mix) for size in (1, 2, 3, 4) for mix in itertools.product(pieces, repeat=size)]
+    texts = [
+        "".join(mix) for size in (1, 2, 3, 4) for mix in itertools.product(pieces, repeat=size)
+    ]
     texts += ["N/A", "None", "nan", "null", "a\x00b", "😀" * 20_000]
     instant = dt.datetime(2024, 1, 5, 23, 59, 59, 1, dt.UTC)
     rows = [(text, instant, [text, ""] if len(text) < 3 else [], text) for text in texts]

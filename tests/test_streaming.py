@@ -33,7 +33,9 @@ def copy_static_tables(source: str, target: Path, *streamed: str) -> str:
 
 
 @pytest.mark.parametrize(("name", "table", "last_output"), STREAMS)
-def test_a_stream_resumes_after_a_stop(spark, awkward_dir, tmp_path, store, name, table, last_output):
+def test_a_stream_resumes_after_a_stop(
+    spark, awkward_dir, tmp_path, store, name, table, last_output
+):
     data_dir = copy_static_tables(awkward_dir, tmp_path, table)
     first, second, third = shuffled_batches(awkward_dir, table, 3)
 
