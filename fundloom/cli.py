@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.catalog import JOBS
 from fundloom.defaults import starter_tables
-from fundloom.errors import DuplicateBarsError, MissingColumnsError, MissingOutputError
+from fundloom.errors import DataQualityError, MissingColumnsError, MissingOutputError
 from fundloom.functions.dates import as_day
 from fundloom.models.scorers import SentimentModel
 from fundloom.models.transformer import onnx_model, pretrained_model
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(*Store(spark, options["store"]).superseded(), sep="\n")
         else:
             _run(JOBS[name], spark, **options)
-    except (DuplicateBarsError, MissingColumnsError, MissingOutputError) as error:
+    except (DataQualityError, MissingColumnsError, MissingOutputError) as error:
         log.error("%s", error)
         return 1
     return 0

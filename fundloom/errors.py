@@ -9,8 +9,8 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns that an operator needs."""
 
 
-class DuplicateBarsError(ValueError):
-    """A ticker has the same date more than once and the job runs in strict mode."""
+class DataQualityError(ValueError):
+    """A job in strict mode met data that it would otherwise set aside or report."""
 
 
 class MissingOutputError(FileNotFoundError):

@@ -1,17 +1,11 @@
-"""Who covers what: the yield of search phrases, and the links that funds have and share."""
+"""How much news the searches find: the yield of each phrase, and distinct links per fund."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of, utc_day
-from fundloom.operators.components import connected_components
 from fundloom.operators.keys import first_per_key
 from fundloom.operators.news import HIT_ORDER
-from fundloom.settings import shuffle_partitions
-from fundloom.sources.files import materialize
-
-# A link with more tickers than this is a hub. Its tickers are split into teams of about this size.
-TEAM_SIZE = 64
 
 # Link sketches have 2 ** 14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -64,113 +58,3 @@ def estimate_links(sketches: DataFrame) -> DataFrame:
         coarser = sketches.groupBy(*keys).agg(estimate, F.lit(grain).alias("grain"))
         result = result.unionByName(coarser, allowMissingColumns=True)
     return result
-
-
-class Coverage:
-    """The distinct links of every ticker, arranged for counting what two tickers share.
-
-    Links are not paired up one by one. The tickers of a link form a team, links with the same team
-    are counted together, and only distinct teams are unfolded into the pairs that the result lists.
-    A hub's tickers are split into several teams, so no list and no task grows with the universe.
-    """
-
-    def __init__(self, hits: DataFrame, team_size: int = TEAM_SIZE):
-        seen = materialize(hits.select("ticker", "link").distinct(), "coverage")
-        links = seen.where(F.col("link").isNotNull())
-        n_teams = F.ceil(F.count("*") / team_size).alias("n_teams")
-        hubs = materialize(links.groupBy("link").agg(n_teams).where("n_teams > 1"), "hubs")
-        self._sizes = seen.groupBy("ticker").agg(F.count("link").alias("n_links"))
-        self._ordinary = links.join(hubs, "link", "left_anti")
-        self._hub_links = None if hubs.isEmpty() else links.join(hubs, "link")
-
-    def shared(self) -> DataFrame:
-        """Every two tickers that share a link, with the Jaccard ``overlap`` of their links."""
-        counts = _ordinary_pairs(self._ordinary)
-        if self._hub_links is not None:
-            counts = _sum_by_pair(counts.unionByName(_hub_pairs(self._hub_links)))
-        return self._with_sizes(counts).withColumn(
-            "overlap", F.expr("n_shared / (n_a + n_b - n_shared)")
-        )
-
-    def groups(self, one_in: int = 20) -> DataFrame:
-        """Group tickers that are chained by overlaps of at least ``1 / one_in``."""
-        candidates = self._with_sizes(self._candidates(one_in))
-        linked = candidates.where(f"n_shared * {one_in} >= n_a + n_b - n_shared")
-        roots = connected_components(linked.select("ticker_a", "ticker_b"))
-        sizes = roots.groupBy(F.col("root").alias("group_ticker")).count()
-        return (
-            self._sizes.join(roots, F.col("ticker") == F.col("node"), "left")
-            .selectExpr("ticker", "coalesce(root, ticker) AS group_ticker")
-            .join(sizes, "group_ticker", "left")
-            .selectExpr("ticker", "group_ticker", "coalesce(count, 0) + 1 AS group_size")
-        )
-
-    def _candidates(self, one_in: int) -> DataFrame:
-        """Pairs that could reach the overlap. Each is listed at least once with its full count.
-
-        Two tickers that share nothing but hubs can only reach it if hubs make up that share of the
-        links of both. So a story that names every fund is not unfolded into all their pairs.
-        """
-        ordinary = _ordinary_pairs(self._ordinary)
-        if self._hub_links is None:
-            return ordinary
-        pair = ["ticker_a", "ticker_b"]
-        also_shared = (
-            ordinary.join(self._hub_links.selectExpr("ticker AS ticker_a", "link"), "ticker_a")
-            .join(self._hub_links.selectExpr("ticker AS ticker_b", "link"), ["ticker_b", "link"])
-            .select(*pair, F.lit(1).alias("n_shared"))
-        )
-        mostly_hubs = (
-            self._hub_links.groupBy("ticker")
-            .count()
-            .join(self._sizes, "ticker")
-            .where(f"count * {one_in} >= n_links")
-        )
-        through_hubs = _hub_pairs(self._hub_links.join(mostly_hubs, "ticker", "left_semi"))
-        return _sum_by_pair(ordinary.unionByName(also_shared)).unionByName(through_hubs)
-
-    def _with_sizes(self, counts: DataFrame) -> DataFrame:
-        for side in "ab":
-            counts = counts.join(self._sizes.toDF(f"ticker_{side}", f"n_{side}"), f"ticker_{side}")
-        return counts.select("ticker_a", "ticker_b", "n_shared", "n_a", "n_b")
-
-
-def _teams(links: DataFrame, *keys: str) -> DataFrame:
-    return links.groupBy(*keys).agg(F.sort_array(F.collect_list("ticker")).alias("team"))
-
-
-def _ordinary_pairs(links: DataFrame) -> DataFrame:
-    teams = _teams(links, "link").where("size(team) > 1").groupBy("team").count()
-    return _unfold(teams.withColumn("other_team", F.col("team")))
-
-
-def _hub_pairs(links: DataFrame) -> DataFrame:
-    numbered = links.withColumn("number", F.pmod(F.xxhash64("ticker"), "n_teams"))
-    teams = _teams(numbered, "link", "n_teams", "number")
-    left = teams.selectExpr(
-        "link", "team", "number", "explode(sequence(number, n_teams - 1)) AS other"
-    )
-    right = teams.selectExpr(
-        "link", "team AS other_team", "number AS other", "explode(sequence(0L, number)) AS lower"
-    ).withColumnRenamed("lower", "number")
-    meetings = left.join(right, ["link", "number", "other"]).groupBy("team", "other_team").count()
-    # A row here unfolds into thousands, so its size in bytes must not decide the number of tasks.
-    tasks = shuffle_partitions(links.sparkSession)
-    return _unfold(meetings.repartition(tasks, "team", "other_team"))
-
-
-def _unfold(meetings: DataFrame) -> DataFrame:
-    """Credit the ``count`` links at which two teams meet to the ticker pairs between them."""
-    return _sum_by_pair(
-        meetings.withColumn("same_team", F.expr("team = other_team"))
-        .withColumn("one", F.explode("team"))
-        .withColumn("other", F.explode("other_team"))
-        .where("one < other OR NOT same_team")
-        .selectExpr(
-            "least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "count AS n_shared"
-        )
-    )
-
-
-def _sum_by_pair(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("ticker_a", "ticker_b").agg(F.sum("n_shared").alias("n_shared"))

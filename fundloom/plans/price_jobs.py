@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.errors import DuplicateBarsError
+from fundloom.errors import DataQualityError
 from fundloom.incremental.batches import in_fetch_order
 from fundloom.incremental.prices import PriceHistory
 from fundloom.operators import quality
@@ -72,7 +72,7 @@ def build_processed_prices(
 
     The files are those at ``raw_files``, else the ones landed in the store, else the table
     ``price_files``. A stored table is reused unless ``rebuild`` is set. Files that cannot be loaded
-    are set aside, and so are tickers with a repeated date; with ``strict`` these fail the job
+    are set aside, and so are tickers with a repeated date; with ``strict`` either fails the job
     before the table is written. Extra vendor fields are stored but not returned.
     """
     outputs = Store(spark, store)
@@ -81,15 +81,11 @@ def build_processed_prices(
         return processed.load().prices.select(*PROCESSED_COLUMNS)
 
     with cached(_wide_files(Inputs(spark, data_dir), outputs, raw_files)) as files:
-        rejected = files.where("status != 'ok'").selectExpr(
-            "file_id", "file_name", "status AS reason"
-        )
-        set_aside(rejected, outputs["rejected_price_files"], "price files that cannot be loaded")
+        rejected = wide_csv.rejected_files(files)
+        set_aside(rejected, outputs["rejected_price_files"], "unloadable price files", strict)
         bars = materialize(wide_csv.to_long(files, wide_csv.extra_fields(files)), "bars")
     repeats = outputs["repeated_bars"]
-    set_aside(quality.repeated_keys(bars), repeats, "repeated dates, whose tickers are not stored,")
-    if strict and (n_repeated := repeats.current().n_rows):
-        raise DuplicateBarsError(f"{n_repeated} bars occur more than once; see {repeats.path}")
+    set_aside(quality.repeated_keys(bars), repeats, "dates that a ticker has twice", strict)
 
     sound = bars.drop("file_id").join(repeats.read(), "ticker", "left_anti")
     prices = processed.save(processed_prices(sound), file_format)
@@ -132,7 +128,7 @@ def price_quality_report(
     set_aside(feed.where(~has_bar_key()), outputs["keyless_bars"], "bars without ticker or date")
     findings = _store_findings(quality.delivery_findings(feed), outputs, "delivery_findings")
     if strict and (error := findings.where("severity = 'error'").first()):
-        raise DuplicateBarsError(f"{error.amount} delivered bars repeat a ticker and date")
+        raise DataQualityError(f"{error.amount} delivered bars repeat a ticker and date")
     return findings
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fundloom.errors import DataQualityError
 from fundloom.operators.universe import accepted_funds, rejected_funds, universe_of, with_bounds
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.outputs import Output, Store
@@ -13,9 +14,11 @@ from fundloom.sources.outputs import Output, Store
 log = logging.getLogger(__name__)
 
 
-def set_aside(rows: DataFrame, output: Output, what: str) -> None:
-    """Store rows that a job cannot use, and warn if there are any."""
+def set_aside(rows: DataFrame, output: Output, what: str, strict: bool = False) -> None:
+    """Store rows that a job cannot use. If there are any, warn, or with ``strict`` fail."""
     version = output.write(rows)
+    if version.n_rows and strict:
+        raise DataQualityError(f"found {version.n_rows} {what}; see {version.path}")
     if version.n_rows:
         log.warning("set aside %d %s in %s", version.n_rows, what, version.path)
 

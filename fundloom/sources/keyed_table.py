@@ -33,8 +33,8 @@ class KeyedTable:
 
     @property
     def version(self) -> int:
-        """The number of the latest upsert that changed anything; 0 until the table is created."""
-        return next((upsert.number for upsert in self._upserts()), 0)
+        """The number of the newest layer; 0 until the table is created."""
+        return next((version.number for version in self._versions()), 0)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a version."""
@@ -47,14 +47,15 @@ class KeyedTable:
 
     def changes(self, after: int) -> DataFrame:
         """The rows that were inserted or updated after a version."""
-        upserts = list(takewhile(lambda upsert: upsert.number > after, self._upserts()))
+        later = takewhile(lambda version: version.number > after, self._versions())
+        upserts = [version for version in later if not version.notes.get("merged")]
         return _visible(self._newest(upserts)) if upserts else self.read().limit(0)
 
     def upsert(self, rows: DataFrame, **notes: int) -> None:
         """Insert or replace rows, at most one per key. A true ``_deleted`` removes the key."""
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        self._output.write(rows, extends=self._layers()[0].number if self.version else 0, **notes)
+        self._output.write(rows, extends=self.version, **notes)
         if len(layers := self._layers()) > MAX_LAYERS:
             self._merge_layers(layers, notes)
 
@@ -83,8 +84,8 @@ class KeyedTable:
         if seen < (latest := source.version):
             self.upsert(derive(seen), source_version=latest)
 
-    def _upserts(self) -> Iterator[Version]:
-        return (v for v in self._output.versions() if _matters(v) and not v.notes.get("merged"))
+    def _versions(self) -> Iterator[Version]:
+        return filter(_matters, self._output.versions())
 
     def _layers(self, as_of: int | None = None) -> list[Version]:
         return list(filter(_matters, self._output.layers(as_of)))

@@ -16,10 +16,6 @@ BARS = (
     "date date, ticker string, open double, high double, low double, close double, "
     "adj_close double, volume double"
 )
-PROCESSED_PRICES = (
-    f"{BARS}, ret_1d double, log_ret_1d double, ret_fwd_1d double, ret_fwd_5d double, "
-    "vol_20d double"
-)
 NEWS = (
     "title string, media string, date timestamp, desc string, link string, ticker string, "
     "query string, query_type string, relevant_keywords array<string>"

@@ -47,14 +47,13 @@ def inspect_files(files: DataFrame) -> DataFrame:
     all_lines = F.col("_all_lines")
     field_line, ticker_line, third_line = (F.get(all_lines, index) for index in range(3))
     labels_dates = third_line.rlike(r"\A[^,]*+,*+\z") & ~_starts_with_date(third_line)
+    first_data_line = F.when(labels_dates, 4).otherwise(3)
     parts = files.withColumn("_all_lines", F.array_remove(F.split("content", r"\r?\n"), ""))
     parts = parts.withColumns(
         {
             "fields": _value_cells(F.translate(F.lower(field_line), " ", "_")),
             "tickers": _value_cells(ticker_line),
-            "lines": F.slice(
-                all_lines, F.when(labels_dates, 4).otherwise(3), F.array_size(all_lines)
-            ),
+            "lines": F.slice(all_lines, first_data_line, F.array_size(all_lines)),
         }
     )
     headings = F.array_compact(_headings())
@@ -84,6 +83,11 @@ def file_report(inspected: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(inspected: DataFrame) -> DataFrame:
+    """The files that cannot be loaded, each with its ``reason``."""
+    return inspected.where("status != 'ok'").selectExpr("file_id", "file_name", "status AS reason")
+
+
 def extra_fields(inspected: DataFrame) -> dict[str, str]:
     """The fields beyond the six bar values in any loadable file, by the column name they get.
 
@@ -112,6 +116,8 @@ def to_long(inspected: DataFrame, extras: Mapping[str, str] | None = None) -> Da
     fields.update({name: F.lit(field) for name, field in (extras or {}).items()})
 
     def cells_of(ticker: Column) -> Column:
+        """Where a line has the ticker's value of each wanted field; -1 if it has none."""
+
         def place(field: Column) -> Column:
             return F.array_position("_headings", _heading(field, ticker)).cast("int") - 1
 
@@ -120,9 +126,7 @@ def to_long(inspected: DataFrame, extras: Mapping[str, str] | None = None) -> Da
     layouts = (
         inspected.where("status = 'ok'")
         .withColumns({"_headings": _headings(), "_wanted": F.array(*fields.values())})
-        .select(
-            "file_id", "lines", F.transform(F.array_distinct("tickers"), cells_of).alias("_layout")
-        )
+        .withColumn("_layout", F.transform(F.array_distinct("tickers"), cells_of))
     )
     bars = (
         layouts.select("file_id", "_layout", F.explode("lines").alias("_line"))

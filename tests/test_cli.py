@@ -42,7 +42,7 @@ def test_options_reach_the_job(spark, awkward_dir, store, capsys):
     assert "only showing top 2 rows" in capsys.readouterr().out
     assert Store(spark, store)["processed_prices_csv"].exists()
     assert main(["superseded", store]) == 0
-    assert f"{store}/repeated_bars/v00000001" in capsys.readouterr().out.splitlines()
+    assert f"{store}/rejected_price_files/v00000001" in capsys.readouterr().out.splitlines()
 
 
 def test_a_bad_date_is_a_usage_error(awkward_dir):

@@ -5,12 +5,12 @@ from random import Random
 
 import pytest
 
+from fundloom.operators.comentions import Comentions
 from fundloom.operators.comovement import with_return_correlation
 from fundloom.operators.components import connected_components
-from fundloom.operators.coverage import Coverage
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, defined_result, hit, tuples, write_tables
+from tests.support import assert_same_rows, defined_result, frame, hit, tuples, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +29,33 @@ def hub_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("team_size", [1, 4, 64])
 def test_splitting_hubs_changes_neither_pairs_nor_groups(spark, hub_dir, team_size):
-    coverage = Coverage(read_table(spark, hub_dir, "news_hits"), team_size)
+    coverage = Comentions(read_table(spark, hub_dir, "news_hits"), team_size)
     groups = defined_result(hub_dir, "comention_groups")
     assert 1 < len(groups["group_ticker"].unique()) < 40
     assert_same_rows(coverage.groups(), groups)
     assert_same_rows(coverage.shared(), defined_result(hub_dir, "ticker_comentions"))
 
 
+def test_funds_that_are_alike_are_grouped_only_if_something_links_them(spark):
+    # With one hub each, sets of 11 links are too far apart; one of 10 is close enough to those.
+    sizes = {"x": {"A": 11, "B": 11}, "y": {"C": 11, "D": 11, "E": 10}, "z": {"F": 10, "G": 10}}
+    findings = [
+        (ticker, f"{ticker}{number}" if number else hub)
+        for hub, funds in sizes.items()
+        for ticker, size in funds.items()
+        for number in range(size)
+    ]
+    hits = [hit(number, link, ticker) for number, (ticker, link) in enumerate(findings)]
+    groups = Comentions(frame(spark, "news_hits", hits), team_size=1).groups()
+    assert "".join(values(groups, "group_ticker", "ticker")) == "ABCCCFF"
+
+
+def test_a_story_about_every_fund_is_not_unfolded_into_pairs(spark):
+    hits = spark.range(200_000).selectExpr("string(id) AS ticker", "'story' AS link")
+    groups = Comentions(hits).groups().groupBy("group_ticker", "group_size").count()
+    assert tuples(groups) == [("0", 200_000, 200_000)]
+
+
 def test_tiles_do_not_change_correlations(spark, awkward_dir):
     expected = defined_result(awkward_dir, "comention_return_correlation")
     pairs = spark.createDataFrame(expected.drop_columns(["n_days", "correlation"]))

@@ -1,12 +1,15 @@
 """Stored tables end up the same however batches are cut, ordered, stopped or replayed."""
 
+import shutil
 from random import Random
 
 import pytest
 
 from fundloom.incremental.news import Bursts, DailySentiment, Sightings
 from fundloom.incremental.prices import PriceHistory
+from fundloom.plans.inputs import Inputs
 from fundloom.plans.sentiment_jobs import refresh_daily_sentiment
+from fundloom.sources import keyed_table
 from fundloom.sources.outputs import Store
 from fundloom.sources.tables import read_table
 from tests.support import (
@@ -137,6 +140,19 @@ def test_an_earlier_hit_takes_the_place_of_a_later_one_and_empties_its_day(spark
     assert tuples(sentiment.totals.read(), "date", "n_articles") == [(day(0), 1)]
 
 
+def test_a_store_keeps_working_after_superseded_versions_are_removed(
+    spark, awkward_dir, store, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    outputs = Store(spark, store)
+    sentiment = DailySentiment(outputs, Inputs(spark, awkward_dir).word_model())
+    for batch in shuffled_batches(awkward_dir, "news_hits", 5):
+        sentiment.merge(spark.createDataFrame(batch))
+        for folder in outputs.superseded():
+            shutil.rmtree(folder)
+    assert_same_rows(sentiment.totals.read(), defined_result(awkward_dir, "build_daily_sentiment"))
+
+
 def test_a_late_hit_joins_two_bursts_across_gaps_of_exactly_six_hours(spark, store):
     tracker = Bursts(Store(spark, store))
     apart = [hit(1, "a"), hit(2, "a", published=12), hit(3, None, published=18.001)]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from fundloom.errors import DuplicateBarsError, MissingColumnsError, MissingOutputError
+from fundloom.errors import DataQualityError, MissingColumnsError, MissingOutputError
 from fundloom.plans import price_jobs
 from fundloom.plans.price_reports import validate_price_files, wide_prices_to_long
 from fundloom.sources.outputs import COMMIT_FILE, Store
@@ -134,9 +134,10 @@ def test_the_build_sets_aside_warns_and_keeps_extra_fields(
     assert values(outputs["technical_features"].read(), "fair_value", "date") == [7.0, None]
 
 
-def test_a_strict_build_fails_before_writing(spark, tmp_path, store):
-    data_dir = price_folder(tmp_path, HEADER + LINE + LINE)
-    with pytest.raises(DuplicateBarsError):
+@pytest.mark.parametrize("content", [HEADER + LINE + LINE, "junk"])
+def test_a_strict_build_fails_before_writing(spark, tmp_path, store, content):
+    data_dir = price_folder(tmp_path, content)
+    with pytest.raises(DataQualityError):
         price_jobs.build_processed_prices(spark, data_dir, store=store, strict=True)
     assert not ProcessedStore(Store(spark, store)).exists()
 
@@ -198,7 +199,7 @@ def test_only_repeated_keys_fail_a_strict_quality_report(spark, tmp_path, store)
     assert set(values(report, "severity")) == {"warning"}
     assert values(Store(spark, store)["keyless_bars"].read(), "bar_id") == [3]
     repeated = write_tables(tmp_path / "repeated", bar_feed=feed * 2)
-    with pytest.raises(DuplicateBarsError, match="2 delivered bars"):
+    with pytest.raises(DataQualityError, match="2 delivered bars"):
         price_jobs.price_quality_report(spark, repeated, strict=True)
 
 
