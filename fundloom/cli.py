@@ -110,7 +110,7 @@ def _run(
     rows = job(spark, **options)
     if output:
         target = Output(spark, output)
-        version = target.write(rows, output_format)
+        version = target.write(rows, output_format, counted=True)
         log.info("wrote %d rows to %s", version.n_rows, version.path)
         rows = target.read(version)
     if show:

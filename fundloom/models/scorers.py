@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from fundloom.settings import shuffle_partitions
 from fundloom.sources.files import materialize
 
 CLASSES = ("negative", "neutral", "positive")
@@ -41,34 +42,22 @@ class SentimentModel(Protocol):
 class BatchModel:
     """Any Python model, loaded once per worker and fed batches of texts.
 
-    ``load`` runs on the executors. It returns a function from a list of texts to a matrix with one
-    row of logits per text.
+    ``load`` runs on the executors. It returns a function from an array of texts to a matrix with a
+    row of logits per text. Such a model costs far more than a shuffle, so it sees each distinct
+    text once, on all cores, and in batches of similar length that need little padding.
     """
 
-    load: Callable[[], Callable[[list[str]], np.ndarray]]
+    load: Callable[[], Callable[[np.ndarray], np.ndarray]]
     class_order: Sequence[str]
     batch_size: int = 64
 
     def with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        load = self.load
-
-        def load_skipping_nulls() -> Callable[[np.ndarray], np.ndarray]:
-            predict = load()
-
-            def predict_present(texts: np.ndarray) -> np.ndarray:
-                present = np.not_equal(texts, None)
-                logits = np.zeros((len(texts), len(CLASSES)))
-                if present.any():
-                    logits[present] = predict(texts[present].tolist())
-                return logits
-
-            return predict_present
-
-        infer = predict_batch_udf(
-            load_skipping_nulls, return_type=ArrayType(DoubleType()), batch_size=self.batch_size
-        )
-        # The mark stops the optimizer from running the model a second time for a filter on scores.
-        return rows.withColumn(name, F.when(text.isNotNull(), infer.asNondeterministic()(text)))
+        logits = ArrayType(DoubleType())
+        infer = predict_batch_udf(self.load, return_type=logits, batch_size=self.batch_size)
+        tasks = shuffle_partitions(rows.sparkSession)
+        texts = _distinct_texts(rows, text).repartition(tasks, "_digest")
+        by_length = texts.sortWithinPartitions(F.length("text"))
+        return _attach(rows, text, by_length.select("_digest", infer("text").alias(name)))
 
 
 class WordWeightModel:
@@ -106,27 +95,35 @@ class WordWeightModel:
             starts = np.arange(0, len(flat) + 1, len(CLASSES))
             return pa.ListArray.from_arrays(starts, flat, mask=texts.is_null())
 
+        # The mark stops the optimizer from running the model a second time for a filter on scores.
         return rows.withColumn(name, word_logits.asNondeterministic()(text))
 
     def _with_joined_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         words = F.slice(F.regexp_extract_all("text", F.lit(_WORD), 0), 1, MAX_TOKENS)
         logits = (
-            rows.select(text.alias("text"))
-            .distinct()
-            .withColumn("_digest", F.unhex(F.sha2("text", 256)))
+            _distinct_texts(rows, text)
             .select("_digest", F.explode(words).alias("word"))
             .join(self._weights, F.lower("word") == F.col("token"))
             .groupBy("_digest")
             .agg(F.array(*(F.sum(label) for label in CLASSES)).alias(name))
         )
-        # Stored logits get a shuffle of their own, which lets Spark split a much-repeated text.
-        stored = materialize(logits, "logits")
-        no_known_word = F.lit([0.0] * len(CLASSES))
-        return (
-            rows.join(stored, F.unhex(F.sha2(text, 256)) == F.col("_digest"), "left")
-            .withColumn(name, F.when(text.isNotNull(), F.coalesce(name, no_known_word)))
-            .drop("_digest")
-        )
+        no_known_word = F.when(text.isNotNull(), F.lit([0.0] * len(CLASSES)))
+        return _attach(rows, text, logits).withColumn(name, F.coalesce(name, no_known_word))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _distinct_texts(rows: DataFrame, text: Column) -> DataFrame:
+    texts = rows.select(text.alias("text")).dropna().distinct()
+    return texts.withColumn("_digest", _digest("text"))
+
+
+def _attach(rows: DataFrame, text: Column, logits: DataFrame) -> DataFrame:
+    """Join logits back by digest. Storing them first lets Spark split a much-repeated text."""
+    stored = materialize(logits, "logits")
+    return rows.join(stored, _digest(text) == F.col("_digest"), "left").drop("_digest")
 
 
 def _leading_words(texts: pa.Array) -> pa.ListArray:

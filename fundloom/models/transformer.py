@@ -24,7 +24,7 @@ def onnx_model(folder: str, class_order: Sequence[str] | None = None) -> BatchMo
     if class_order is None:
         class_order = _class_order(json.loads(Path(folder, "config.json").read_text())["id2label"])
 
-    def load() -> Callable[[list[str]], np.ndarray]:
+    def load() -> Callable[[np.ndarray], np.ndarray]:
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -36,8 +36,8 @@ def onnx_model(folder: str, class_order: Sequence[str] | None = None) -> BatchMo
         options.intra_op_num_threads = 1  # Spark already runs one worker per core.
         network = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
 
-        def predict(texts: list[str]) -> np.ndarray:
-            encodings = tokenizer.encode_batch(texts)
+        def predict(texts: np.ndarray) -> np.ndarray:
+            encodings = tokenizer.encode_batch(list(texts))
             offered = {
                 "input_ids": [encoding.ids for encoding in encodings],
                 "attention_mask": [encoding.attention_mask for encoding in encodings],
@@ -60,16 +60,15 @@ def pretrained_model(
 
         class_order = _class_order(AutoConfig.from_pretrained(name).id2label)
 
-    def load() -> Callable[[list[str]], np.ndarray]:
+    def load() -> Callable[[np.ndarray], np.ndarray]:
         import transformers
 
         classifier = transformers.pipeline("text-classification", name, function_to_apply="none")
         labels = _class_order(classifier.model.config.id2label)
 
-        def predict(texts: list[str]) -> np.ndarray:
-            results = classifier(
-                texts, top_k=None, truncation=True, max_length=MAX_TOKENS, batch_size=len(texts)
-            )
+        def predict(texts: np.ndarray) -> np.ndarray:
+            limits = {"truncation": True, "max_length": MAX_TOKENS, "batch_size": len(texts)}
+            results = classifier(list(texts), top_k=None, **limits)
             logits = [{item["label"].lower(): item["score"] for item in items} for items in results]
             return np.array([[by_label[label] for label in labels] for by_label in logits])
 

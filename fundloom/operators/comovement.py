@@ -18,8 +18,8 @@ from fundloom.sources.files import materialize
 
 MIN_RETURNS = 60
 
-# A task correlates about this many pairs at a time.
-TILE_PAIRS = 2500
+# A task correlates about this many pairs times dates at a time.
+TILE_CELLS = 2_000_000
 
 # Up to this many dates, the date-by-date matrix is small enough to decompose in one place.
 MAX_GRAMIAN_DATES = 2048
@@ -67,13 +67,14 @@ def unit_vectors(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
 
 
 def with_return_correlation(
-    pairs: DataFrame, prices: DataFrame, min_days: int = 20, tile_pairs: int = TILE_PAIRS
+    pairs: DataFrame, prices: DataFrame, min_days: int = 20, tile_cells: int = TILE_CELLS
 ) -> DataFrame:
     """For distinct pairs of ``ticker_a`` and ``ticker_b``, correlate the returns of common dates.
 
     The pairs are cut into tiles, and a series travels once per tile that needs it. Joining it to
     each pair instead would shuffle it once per partner.
     """
+    tile_pairs = tile_cells // (prices.select("date").distinct().count() + 1) + 1
     tiled = _in_tiles(materialize(pairs, "pairs"), tile_pairs)
     needed = tiled.selectExpr("tile AS for_tile", "explode(array(ticker_a, ticker_b)) AS ticker")
     series = needed.distinct().join(aligned_returns(prices).select("ticker", "returns"), "ticker")

@@ -20,7 +20,7 @@ def yield_per_phrase(hits: DataFrame) -> DataFrame:
         .select(*phrase, "n_hits", F.lit(1).alias("n_runs"))
     )
     findings = first_per_key(hits, [*phrase, "link"], HIT_ORDER)
-    links = findings.where(F.col("link").isNotNull()).select(*phrase, F.lit(1).alias("n_links"))
+    links = hits.select(*phrase, "link").dropna().distinct().withColumn("n_links", F.lit(1))
     credit = findings.groupBy("ticker", "link").agg(
         F.min_by("query", F.struct(*HIT_ORDER)).alias("query"),
         F.expr("int(count(link) = 1) AS n_exclusive"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of
 from fundloom.functions.numbers import relative_change
-from fundloom.operators.large_groups import Groups, with_running_total
+from fundloom.operators.large_groups import Groups, with_running_totals
 from fundloom.operators.rolling import last_known
 from fundloom.sources.schemas import BAR_KEY, BAR_VALUES
 
@@ -43,7 +43,7 @@ def in_total_order(bars: DataFrame, max_rows_per_part: int) -> DataFrame:
     n_rows, cores = bars.count(), bars.sparkSession.sparkContext.defaultParallelism
     n_parts = max(cores, math.ceil(n_rows / max_rows_per_part))
     sizes = bars.groupBy("ticker").count()
-    ends = with_running_total(sizes, Groups.measure(sizes), ["ticker"], "count", "end")
+    ends = with_running_totals(sizes, Groups.measure(sizes), ["ticker"], {"end": F.col("count")})
     starts = ends.selectExpr("ticker", "end - count AS rows_before").withColumn(
         "task", F.expr(f"int(rows_before div {n_rows // n_parts + 1})")
     )

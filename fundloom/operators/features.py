@@ -22,10 +22,10 @@ from fundloom.functions.numbers import (
     ratio,
     relative_change,
 )
-from fundloom.operators.bars import clean_bars
-from fundloom.operators.returns import price_changes, processed_prices, volatility, with_log_return
+from fundloom.operators.bars import clean_bars, leading_columns
+from fundloom.operators.returns import price_changes, simple_returns, volatility, with_log_return
 from fundloom.operators.rolling import Features, Rolling, with_features
-from fundloom.sources.schemas import BAR_KEY
+from fundloom.sources.schemas import BAR_KEY, PROCESSED_COLUMNS
 
 FEATURE_INPUTS = ("adj_close", "volume", "ret_1d", "log_ret_1d")
 TREND_FLAGS = ("trend_20_50_up", "trend_50_200_up")
@@ -95,17 +95,22 @@ def channel(rows: int = 20) -> Features:
     )
 
 
+def technical_features(fill: bool = True) -> tuple[Features, ...]:
+    """All families with their standard lengths, in the order of the feature table."""
+    return trend(), momentum(fill=fill), volatility(), drawdown(), volume(), channel()
+
+
 def with_technical_features(prices: DataFrame, fill: bool = True) -> DataFrame:
     """Add all 21 feature columns to processed prices; other columns pass through."""
     require_columns(prices, (*BAR_KEY, *FEATURE_INPUTS))
     clean = prices.withColumns({name: finite(name) for name in FEATURE_INPUTS})
-    sets = (trend(), momentum(fill=fill), volatility(), drawdown(), volume(), channel())
-    return with_features(clean, *sets)
+    return with_features(clean, *technical_features(fill))
 
 
 def feature_table(bars: DataFrame) -> DataFrame:
     """Daily bars with all return and feature columns."""
-    return with_technical_features(processed_prices(bars))
+    table = chosen_features(bars, simple_returns(), *technical_features())
+    return leading_columns(table, PROCESSED_COLUMNS)
 
 
 def chosen_features(bars: DataFrame, *sets: Features) -> DataFrame:

@@ -6,7 +6,7 @@ here measure the largest group. If it fits they use a plain window, and otherwis
 groups into ordered slices. Both ways give the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -59,40 +59,56 @@ def with_row_number(
         number = F.row_number().over(groups.window.orderBy(*order)).cast("bigint")
         count = F.count("*").over(groups.window)
     else:
-        source = _ordered_slices(rows, groups, order, F.lit(1))
-        number, count = F.expr("_before + _serial - _first_serial + 1"), F.col("_total")
+        source = _ordered_slices(rows, groups, order, {"rows": F.lit(1)})
+        number, count = F.expr("_before_rows + _serial - _first_serial + 1"), F.col("_all_rows")
     return source.select(*rows.columns, number.alias(name), *([count.alias(size)] if size else []))
 
 
-def with_running_total(
-    rows: DataFrame, groups: Groups, order: Sequence[str], amount: str, name: str
+def with_running_totals(
+    rows: DataFrame, groups: Groups, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the sum of a non-null ``amount`` over the group's rows up to and including each row."""
+    """Add the sum of each non-null amount over the group's rows up to and including each row."""
 
-    def running(window: WindowSpec) -> Column:
+    def running(amount: Column, window: WindowSpec) -> Column:
         return F.sum(amount).over(window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
 
     if groups.fit:
-        return rows.withColumn(name, running(groups.window))
-    total = F.col("_before") + running(groups.split_by("_slice").window)
-    sliced = _ordered_slices(rows, groups, order, F.col(amount))
-    return sliced.select(*rows.columns, total.alias(name))
+        return rows.withColumns({name: running(amounts[name], groups.window) for name in amounts})
+    in_slice = groups.split_by("_slice").window
+    totals = (
+        (F.col(f"_before_{name}") + running(amount, in_slice)).alias(name)
+        for name, amount in amounts.items()
+    )
+    return _ordered_slices(rows, groups, order, amounts).select(*rows.columns, *totals)
 
 
-def with_mean_rank(rows: DataFrame, groups: Groups, value: str, name: str) -> DataFrame:
-    """Rank a non-null value within its group from 1; ties share the mean of their places."""
-    if groups.fit:
-        window = groups.window.orderBy(value)
-        return rows.withColumn(name, (F.rank().over(window) + F.count("*").over(window)) / 2)
+def with_mean_ranks(
+    rows: DataFrame, groups: Groups, value: str, among: Mapping[str, str]
+) -> DataFrame:
+    """Rank a non-null value within its group from 1; ties share the mean of their places.
 
-    numbered = with_row_number(rows, groups, [value], "_place")
+    One sort serves several rankings. ``among`` maps the name of each to a column, and only the rows
+    on which that column is not null take part in it.
+    """
+    if groups.fit:
+        up_to = groups.window.orderBy(value)
+        tied = up_to.rangeBetween(Window.currentRow, Window.currentRow)
+        ranks = {
+            name: F.count(member).over(up_to) - (F.count(member).over(tied) - 1) / 2
+            for name, member in among.items()
+        }
+        return rows.withColumns(ranks)
+
+    members = {name: F.isnotnull(member).cast("int") for name, member in among.items()}
+    placed = with_running_totals(rows, groups, [value], members)
     tie = [*groups.keys, value]
-    spans = numbered.groupBy(*tie).agg(
-        F.min("_place").alias("first"), F.max("_place").alias("last")
+    shared = (
+        (F.max(name) - (F.count(member) - 1) / 2).alias(f"_tied_{name}")
+        for name, member in among.items()
     )
-    ties = spans.where("first < last").selectExpr(*tie, "(first + last) / 2 AS _shared")
-    ranked = numbered.join(materialize(ties, "ties"), tie, "left")
-    return ranked.select(*rows.columns, F.coalesce("_shared", "_place").alias(name))
+    ties = placed.groupBy(*tie).agg(F.count("*").alias("_ties"), *shared).where("_ties > 1")
+    ranks = (F.coalesce(f"_tied_{name}", name).alias(name) for name in among)
+    return placed.join(materialize(ties, "ties"), tie, "left").select(*rows.columns, *ranks)
 
 
 def over_series(
@@ -138,7 +154,7 @@ def over_series(
 
 
 def _ordered_slices(
-    rows: DataFrame, groups: Groups, order: Sequence[str], amount: Column
+    rows: DataFrame, groups: Groups, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Sort the rows into slices of even size, and tell each how much of its group comes before.
 
@@ -154,11 +170,11 @@ def _ordered_slices(
         "slices",
     )
     slice_key = [*groups.keys, "_slice"]
-    totals = sliced.groupBy(*slice_key).agg(
-        F.sum(amount).alias("_amount"), F.min("_serial").alias("_first_serial")
-    )
-    offsets = {
-        "_before": F.sum("_amount").over(groups.window.orderBy("_slice")) - F.col("_amount"),
-        "_total": F.sum("_amount").over(groups.window),
-    }
+    sums = (F.sum(amount).alias(f"_in_{name}") for name, amount in amounts.items())
+    totals = sliced.groupBy(*slice_key).agg(F.min("_serial").alias("_first_serial"), *sums)
+    offsets = {}
+    for name in amounts:
+        own = F.col(f"_in_{name}")
+        offsets[f"_before_{name}"] = F.sum(own).over(groups.window.orderBy("_slice")) - own
+        offsets[f"_all_{name}"] = F.sum(own).over(groups.window)
     return sliced.join(totals.withColumns(offsets), slice_key)

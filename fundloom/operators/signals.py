@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import correlation, flag, relative_change
 from fundloom.operators.features import CHANNEL_FLAGS, TREND_FLAGS
-from fundloom.operators.large_groups import Groups, with_mean_rank, with_row_number
+from fundloom.operators.large_groups import Groups, with_mean_ranks, with_row_number
 from fundloom.operators.rolling import calendar_order, ticker_history
 
 RANKED_FEATURES = ("mom_5", "mom_20", "mom_60", "vol_20d", "dd_60d", "vol_z_20", "dist_to_20d_high")
@@ -79,15 +79,20 @@ def momentum_quintiles(features: DataFrame) -> DataFrame:
 
 def rank_correlations(features: DataFrame, names: Sequence[str] = RANKED_FEATURES) -> DataFrame:
     """Per date and feature, Spearman's correlation with ``ret_fwd_5d`` over three funds or more."""
-    groups = Groups.measure(features, "date").split_by("feature")
+    dates = Groups.measure(features, "date")
+    label = F.round("ret_fwd_5d", RANK_DECIMALS).alias("label")
+    labelled = features.select("date", "ticker", label, *names).dropna(subset="label")
+
+    # The label is ranked for all features at once, before the rows multiply.
+    ranked = with_mean_ranks(labelled, dates, "label", {f"rank_for_{name}": name for name in names})
+    per_feature = ", ".join(f"'{name}', {name}, rank_for_{name}" for name in names)
+    stacked = f"stack({len(names)}, {per_feature}) AS (feature, value, label_rank)"
     pairs = (
-        features.withColumn("label", F.round("ret_fwd_5d", RANK_DECIMALS))
-        .unpivot(["date", "ticker", "label"], list(names), "feature", "value")
-        .dropna()
+        ranked.selectExpr("date", "ticker", stacked)
+        .dropna(subset="value")
         .withColumn("value", F.round("value", RANK_DECIMALS))
     )
-    ranks = with_mean_rank(pairs, groups, "value", "value_rank").drop("value")
-    ranks = with_mean_rank(ranks, groups, "label", "label_rank")
+    ranks = with_mean_ranks(pairs, dates.split_by("feature"), "value", {"value_rank": "value"})
     rank_corr = F.col("rank_corr")
     return (
         ranks.groupBy("date", "feature")

@@ -56,11 +56,10 @@ def collect_universe_news(
     requests = search_requests(spark, data_dir, store=outputs.path, tickers=tickers)
     responses = parse_responses(inputs.responses())
     set_aside(unusable_responses(responses), outputs["unusable_responses"], "search responses")
-    first = first_per_key(
-        attribute(response_articles(responses), requests), ARTICLE_KEY, RESPONSE_ORDER
-    )
+    found = attribute(response_articles(responses), requests)
+    articles = with_keywords(first_per_key(found, ARTICLE_KEY, RESPONSE_ORDER), inputs.keywords())
     news = outputs["news"]
-    stored = news.write(with_keywords(first, inputs.keywords()).select(*NEWS_COLUMNS))
+    stored = news.write(articles.select(*NEWS_COLUMNS), counted=True)
     log.info("stored %d articles in %s", stored.n_rows, stored.path)
     if csv:
         outputs["news_csv"].write(news.read(stored), "csv")

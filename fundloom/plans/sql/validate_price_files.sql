@@ -13,8 +13,8 @@ WITH by_line AS (
            count(*) FILTER (line_no = 1) > count(DISTINCT (field, ticker)) AS repeated_column,
            count(DISTINCT field) FILTER (field IN ('open', 'high', 'low', 'close', 'volume'))
                AS n_required,
-           bool_or(is_data AND cell !~ '|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-               AS bad_number
+           bool_or(NOT regexp_full_match(cell, '|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+               FILTER (is_data) AS bad_number
     FROM price_file_cells GROUP BY file_id
 )
 SELECT file_id,

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def set_aside(rows: DataFrame, output: Output, what: str, strict: bool = False) -> None:
     """Store rows that a job cannot use. If there are any, warn, or with ``strict`` fail."""
-    version = output.write(rows)
+    version = output.write(rows, counted=True)
     if version.n_rows and strict:
         raise DataQualityError(f"found {version.n_rows} {what}; see {version.path}")
     if version.n_rows:

@@ -55,7 +55,7 @@ class KeyedTable:
         """Insert or replace rows, at most one per key. A true ``_deleted`` removes the key."""
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        self._output.write(rows, extends=self.version, **notes)
+        self._output.write(rows, counted=True, extends=self.version, **notes)
         if len(layers := self._layers()) > MAX_LAYERS:
             self._merge_layers(layers, notes)
 
@@ -99,7 +99,8 @@ class KeyedTable:
         while count < len(layers) and layers[count].n_rows <= sum(v.n_rows for v in layers[:count]):
             count += 1
         rows = self._newest(layers[:count]).drop("_version")
-        self._output.write(rows, merged=True, extends=layers[count - 1].notes["extends"], **notes)
+        below = layers[count - 1].notes["extends"]
+        self._output.write(rows, counted=True, merged=True, extends=below, **notes)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         parts = (self._output.read(v).withColumn("_version", F.lit(v.number)) for v in versions)

@@ -10,8 +10,7 @@ import re
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundloom.errors import MissingOutputError
@@ -37,7 +36,7 @@ class Version(NamedTuple):
 
     @property
     def n_rows(self) -> int:
-        """How many rows were written."""
+        """How many rows were written, if the write was ``counted``."""
         return self.notes["rows"]
 
 
@@ -87,19 +86,22 @@ class Output:
         self._folder.publish_text(f"{_name(number)}/{COMMIT_FILE}", json.dumps(notes))
         return Version(number, path, notes)
 
-    def write(self, rows: DataFrame, file_format: str = "parquet", **notes: Any) -> Version:
-        """Replace the output by these rows, counting them as they are written."""
+    def write(
+        self, rows: DataFrame, file_format: str = "parquet", counted: bool = False, **notes: Any
+    ) -> Version:
+        """Replace the output by these rows. For Parquet, ``counted`` reads only the footers."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file format must be one of {FILE_FORMATS}, not {file_format!r}")
+        notes.update(format=file_format, schema=rows.schema.jsonValue())
 
         def write_files(path: str) -> dict[str, Any]:
-            tally = Observation()
-            counted = rows.observe(tally, F.count("*").alias("rows"))
             if file_format == "csv":
-                write_csv(counted, path)
+                write_csv(rows, path)
             else:
-                counted.write.parquet(path)
-            return {"format": file_format, "schema": rows.schema.jsonValue(), **tally.get, **notes}
+                rows.write.parquet(path)
+            if counted:
+                notes["rows"] = self._read_files(path, file_format, rows.schema).count()
+            return notes
 
         with preferring(rows.sparkSession, FOR_WRITES):
             return self.publish(write_files)
@@ -107,9 +109,7 @@ class Output:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one, with the schema declared for it."""
         version = version or self.current()
-        if version.notes["format"] == "csv":
-            return read_csv(self.spark, version.path, version.schema)
-        return self.spark.read.schema(version.schema).parquet(version.path)
+        return self._read_files(version.path, version.notes["format"], version.schema)
 
     def save(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write the rows and return the stored copy, so that later steps do not recompute them."""
@@ -121,6 +121,11 @@ class Output:
         if not self.exists() or self.current().notes.get("source_version") != upstream.number:
             self.write(transform(source.read(upstream)), source_version=upstream.number)
 
+    def _read_files(self, path: str, file_format: str, schema: StructType) -> DataFrame:
+        if file_format == "csv":
+            return read_csv(self.spark, path, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def _version(self, number: int) -> Version | None:
         notes = self._folder.read_text(f"{_name(number)}/{COMMIT_FILE}")
         return Version(number, f"{self.path}/{_name(number)}", json.loads(notes)) if notes else None

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import parse_instant
 from fundloom.functions.text import parse_json_object
 
-# The list is read as a variant because its elements, and each one's source, vary in type.
-BODY_SCHEMA = "status string, message string, articles variant"
+BODY_SCHEMA = "status string, message string"
+ARTICLE_SCHEMA = "source variant, title string, description string, url string, publishedAt string"
 
 UNUSABLE_OUTCOMES = ("failed", "unreadable", "error")
 
@@ -21,20 +21,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The other outcomes are ``failed`` (no body), ``unreadable`` (not one JSON object), ``error``
     (a status other than ok) and ``empty`` (no list of articles, or an empty one).
     """
-    parsed = responses.withColumn("parsed", parse_json_object("body", BODY_SCHEMA)).withColumn(
-        "articles", F.try_variant_get("parsed.articles", "$", "array<variant>")
-    )
+    parsed = _with_parsed_body(responses)
     outcome = (
         F.when(F.col("body").isNull(), "failed")
         .when(F.col("parsed").isNull(), "unreadable")
         .when(~F.col("parsed.status").eqNullSafe("ok"), "error")
-        .when(F.array_size("articles") > 0, "ok")
+        .when(F.array_size("parsed.articles") > 0, "ok")
         .otherwise("empty")
     )
     result = F.struct(
         outcome.alias("outcome"),
         "parsed.message",
-        F.when(outcome == "ok", F.col("articles")).alias("articles"),
+        F.when(outcome == "ok", F.col("parsed.articles")).alias("articles"),
     )
     # A generator keeps later filters on the outcome from being pushed down as a second parse.
     return parsed.select("response_id", "query", "fetched_at", F.inline(F.array(result)))
@@ -69,3 +67,25 @@ def response_articles(parsed: DataFrame) -> DataFrame:
         member("url").alias("link"),
         "fetched_at",
     ).withColumn("date", parse_instant("date"))
+
+
+def _with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Add ``parsed``, whose articles are variants because their types and their sources' vary.
+
+    A variant cannot hold an object that repeats a key. So the few bodies that yield no list are
+    read once more, article by article, and there the last value of a key counts.
+    """
+
+    def as_variant(article: Column) -> Column:
+        return F.parse_json(F.to_json(F.from_json(article, ARTICLE_SCHEMA)))
+
+    first_try = responses.withColumn(
+        "parsed", parse_json_object("body", f"{BODY_SCHEMA}, articles variant")
+    )
+    listed = F.try_variant_get("parsed.articles", "$", "array<variant>")
+    again = parse_json_object("body", f"{BODY_SCHEMA}, articles string")
+    listed_again = F.transform(F.from_json(again["articles"], "array<string>"), as_variant)
+    parsed = F.when(F.isnull("parsed.articles"), again.withField("articles", listed_again))
+    return first_try.withColumn(
+        "parsed", parsed.otherwise(F.col("parsed").withField("articles", listed))
+    )

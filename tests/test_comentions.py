@@ -60,7 +60,7 @@ def test_tiles_do_not_change_correlations(spark, awkward_dir):
     expected = defined_result(awkward_dir, "comention_return_correlation")
     pairs = spark.createDataFrame(expected.drop_columns(["n_days", "correlation"]))
     prices = Inputs(spark, awkward_dir).prices()
-    assert_same_rows(with_return_correlation(pairs, prices, tile_pairs=3), expected)
+    assert_same_rows(with_return_correlation(pairs, prices, tile_cells=800), expected)
 
 
 def test_long_chains_stars_and_cycles_each_become_one_component(spark):

@@ -54,7 +54,7 @@ def test_each_month_is_predicted_by_a_ridge_fit_on_its_past(spark, data_dir, sto
     result = by_key(model_jobs.walk_forward_return_model(spark, data_dir, store=store).toArrow())
     expected = pd.concat(months).sort_values(KEY, ignore_index=True)[result.columns]
     pd.testing.assert_frame_equal(result, expected, rtol=1e-8, atol=1e-11)
-    assert Store(spark, store)["return_models"].current().n_rows == len(months)
+    assert Store(spark, store)["return_models"].read().count() == len(months)
 
 
 def test_the_direction_model_is_the_optimum_and_is_applied_as_stored(spark, data_dir, store):

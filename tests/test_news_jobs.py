@@ -7,6 +7,7 @@ import logging
 import pytest
 
 from fundloom.plans import news_jobs
+from fundloom.plans.news_reports import flatten_responses
 from fundloom.plans.sentiment_jobs import responses_to_daily_sentiment
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
@@ -63,6 +64,14 @@ def test_the_earliest_phrase_keeps_a_link_and_bad_responses_are_set_aside(
     ]
 
 
+def test_a_repeated_key_does_not_lose_the_response(spark, tmp_path):
+    articles = '[{"title": "old", "source": {"name": "W"}, "title": "new"}, 5, {"source": "Bare"}]'
+    body = f'{{"articles": {articles}, "status": "ok"}}'
+    data_dir = write_tables(tmp_path, news_responses=[(1, "A ETF", moment(0), body)])
+    flat = tuples(flatten_responses(spark, data_dir), "result_pos", "title", "media")
+    assert flat == [(0, "new", "W"), (1, None, None), (2, None, "Bare")]
+
+
 def test_a_phrase_contributes_its_fifty_best_english_articles(spark, tmp_path):
     articles = [archived(n, "xyz etf " * (1 + n // 10)) for n in range(60)]
     articles += [archived(60, "XYZ ETF" * 9, lang="fr"), archived(61, "XYZ ETF" * 9, "2024-07-02")]

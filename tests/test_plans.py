@@ -73,7 +73,7 @@ def test_files_and_responses_are_parsed_once(inputs):
     files = physical_plan(to_long(inspect_files(inputs.table("price_files"))))
     responses = physical_plan(unusable_responses(parse_responses(inputs.table("news_responses"))))
     assert (files.count("split(content"), shuffles(files)) == (1, 0)
-    assert responses.count("from_json") == 1
+    assert responses.count("StructField(articles,VariantType") == 1
 
 
 def test_a_scan_with_enough_tasks_is_not_spread(spark):

@@ -32,7 +32,8 @@ from tests.tiny_network import write_tiny_network
 def score(spark, model, *titles):
     """Positive, negative, neutral and label for each title."""
     articles = small_table(spark, [(title, None) for title in titles], "title string, desc string")
-    return [tuple(row) for row in with_sentiment(articles, model).select(*SCORE_COLUMNS).collect()]
+    scored = tuples(with_sentiment(articles, model), "title", *SCORE_COLUMNS)
+    return [row[1:] for title in titles for row in scored if row[0] == title]
 
 
 def constant_model(logits, class_order=CLASSES):
@@ -77,14 +78,15 @@ def test_a_model_with_other_classes_is_refused(spark):
         score(spark, constant_model([0, 0, 0], ["good", "bad", "neutral"]), "text")
 
 
-def test_each_article_reaches_the_model_once_and_blank_ones_never(spark, tmp_path, store):
+def test_each_text_reaches_the_model_once_and_blank_ones_never(spark, tmp_path, store):
     titles = ["first", "second", " ", None]
     hits = [hit(n, f"link{n % 4}", title=titles[n % 4]) for n in range(8)]
+    hits.append(hit(8, "reprint", title="first"))
     model = RecordingModel(tmp_path)
     data_dir = write_tables(tmp_path, news_hits=hits)
     totals = sentiment_jobs.build_daily_sentiment(spark, data_dir, store=store, model=model)
     assert model.texts() == ["first", "second"]
-    assert tuples(totals, "date", "n_articles") == [(day(0), 3)]
+    assert tuples(totals, "date", "n_articles") == [(day(0), 4)]
 
 
 def test_a_rerun_replaces_both_csv_outputs(spark, tmp_path, store):

@@ -35,7 +35,7 @@ def test_a_failed_write_leaves_the_previous_version_in_use(spark, outputs):
     with pytest.raises(Exception, match="lost"):
         output.write(spark.range(100).selectExpr("IF(id < 99, id, raise_error('lost')) AS id"))
     assert values(output.read(), "id") == [0, 1, 2]
-    assert output.write(spark.range(1)).n_rows == 1
+    assert output.write(spark.range(1), counted=True).n_rows == 1
     assert values(output.read(), "id") == [0]
 
 

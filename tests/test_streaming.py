@@ -1,11 +1,14 @@
 """Streams reach their defined result from files that land out of order, twice and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom.catalog import JOBS
+from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import INPUT_TABLES
 from tests.support import (
     assert_same_rows,
@@ -50,6 +53,29 @@ def test_a_stream_resumes_after_a_stop(
     assert_same_rows(result, defined_result(awkward_dir, name))
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path, store):
+    name, output = "stream_price_features", Store(spark, store)["latest_features"]
+    first, second = shuffled_batches(awkward_dir, "bar_feed", 2)
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(list(output.versions())) < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    land(tmp_path, "bar_feed", first)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS[name], spark, str(tmp_path), store=store, poll_seconds=1)
+        try:
+            wait_for_batches(1)
+            land(tmp_path, "bar_feed", second)
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), defined_result(awkward_dir, name))
+
+
 def test_either_side_of_the_join_may_arrive_first(spark, awkward_dir, tmp_path, store):
     name = "stream_news_price_join"
     data_dir = copy_static_tables(awkward_dir, tmp_path, "bar_feed", "news_hits")
