@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fundloom.functions.numbers import finite
 from fundloom.operators.bars import clean_bars, has_bar_key, newest_delivery_first
 from fundloom.operators.features import LONGEST_FRAME, channel, feature_table, momentum, trend
-from fundloom.operators.keys import first_per_key, having_keys
+from fundloom.operators.keys import first_per_key, having_keys, lacking_keys
 from fundloom.operators.returns import LABEL_ROWS, simple_returns, volatility, with_log_return
-from fundloom.operators.rolling import ticker_history, with_features
+from fundloom.operators.rolling import last_known, ticker_history, with_features
+from fundloom.sources.files import materialize
 from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY
@@ -47,35 +48,46 @@ class PriceHistory:
         bars = self.bars.read().select(*BAR_COLUMNS)
         if not seen:
             return feature_table(bars)
-        spans = self.bars.changes(seen).groupBy("ticker").agg(
-            F.min("date").alias("_first_change"), F.max("date").alias("_last_change")
+        delivered = self.bars.changes(seen).select(*BAR_COLUMNS)
+        replaced = having_keys(self.bars.read(as_of=seen), delivered.select(*BAR_KEY))
+        changed = materialize(lacking_keys(delivered, replaced.select(*BAR_COLUMNS)), "changes")
+        histories = (
+            having_keys(bars, changed.select("ticker").distinct())
+            .withColumn("_changed", F.lit(False))
+            .unionByName(changed.withColumn("_changed", F.lit(True)))
+            .repartition("ticker")
         )
-        features = feature_table(_reach_of_changes(bars.join(spans, "ticker")))
-        return features.where("_affected").drop("_affected")
+        marked = first_per_key(histories, BAR_KEY, [F.desc("_changed")])
+        return feature_table(_reach_of_changes(marked)).where("_affected").drop("_affected")
 
 
 def _reach_of_changes(bars: DataFrame) -> DataFrame:
-    """Mark the rows that a ticker's changed span can affect, and keep only the rows they draw on.
+    """Mark the rows that a ``_changed`` bar can affect, and keep only the span they draw on.
 
-    Labels reach a few rows back from the span. Frames reach forward from the next price after it,
-    because until then a changed price may be carried.
+    Labels reach a few rows back from a changed bar. Frames reach forward from the last row that
+    could still be carrying its price.
     """
-    series, ticker = ticker_history(), Window.partitionBy("ticker")
-    row, priced = F.col("_row"), F.col("adj_close").isNotNull()
-    first_change = F.min(F.when(F.expr("date = _first_change"), row)).over(ticker)
-    next_price = F.min(F.when(priced & F.expr("date > _last_change"), row)).over(ticker)
-    reach = {
-        "_from": first_change - LABEL_ROWS,
-        "_to": F.coalesce(next_price + LONGEST_FRAME - 2, F.max(row).over(ticker)),
+    series, ticker, row = ticker_history(), Window.partitionBy("ticker"), F.col("_row")
+
+    def last_row(condition: str) -> Column:
+        return last_known(F.when(F.expr(condition), row), series)
+
+    in_a_frame = row - last_row("_last_change >= _last_price") < LONGEST_FRAME
+    in_a_label = F.bool_or("_changed").over(series.rowsBetween(0, LABEL_ROWS))
+    first_change = F.min("_last_change").over(ticker)
+    before_all_frames = row <= first_change - LABEL_ROWS - LONGEST_FRAME
+    span = {
+        "_from": F.max(F.when(before_all_frames, F.col("_last_price")).otherwise(0)).over(ticker),
+        "_to": F.max(F.when(F.col("_affected"), row)).over(ticker) + LABEL_ROWS,
     }
-    before_all_frames = row <= F.col("_from") - LONGEST_FRAME
-    carried_price = F.max(F.when(priced & before_all_frames, row)).over(ticker)
     return (
         bars.withColumn("_row", F.row_number().over(series))
-        .withColumns(reach)
-        .withColumn("_needed_from", F.coalesce(carried_price, F.lit(0)))
-        .where(f"_row BETWEEN _needed_from AND _to + {LABEL_ROWS}")
-        .selectExpr(*BAR_COLUMNS, "_row BETWEEN _from AND _to AS _affected")
+        .withColumn("_last_change", last_row("_changed"))
+        .withColumn("_last_price", F.coalesce(last_row("adj_close IS NOT NULL"), F.lit(0)))
+        .withColumn("_affected", in_a_frame | in_a_label)
+        .withColumns(span)
+        .where("_row BETWEEN _from AND _to")
+        .select(*BAR_COLUMNS, "_affected")
     )
 
 

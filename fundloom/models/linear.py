@@ -17,9 +17,8 @@ MAX_NEWTON_STEPS = 100
 
 def weighted_sum(inputs: Sequence[str], coefficients: Sequence[float]) -> Column:
     """The linear combination of the inputs."""
-    return F.expr(
-        " + ".join(f"{float(c)!r}D * {x}" for x, c in zip(inputs, coefficients, strict=True))
-    )
+    terms = (f"{float(c)!r}D * {x}" for x, c in zip(inputs, coefficients, strict=True))
+    return F.expr(" + ".join(terms))
 
 
 def cross_products(inputs: Sequence[str], weight: str = "1D") -> Column:
@@ -48,28 +47,21 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str) -> np.ndarr
     where a quasi-Newton solver takes dozens. A step that does not lower the loss is halved.
     """
     terms = [INTERCEPT, *inputs]
-    penalty = _penalty(len(terms))
-    start, step, best_loss = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
+    start, step = np.zeros(len(terms)), np.zeros(len(terms))
+    last_loss = last_gain = np.inf
     for _ in range(MAX_NEWTON_STEPS):
-        trial = start + step
-        scored = rows.withColumn("_z", weighted_sum(terms, trial))
-        log_loss, gradient, curvature = (
-            scored.withColumn("_p", F.expr("1 / (1 + exp(-_z))"))
-            .select(
-                F.expr(f"sum(greatest(_z, 0) + log1p(exp(-abs(_z))) - {label} * _z)"),
-                F.array(*(F.expr(f"sum((_p - {label}) * {x})") for x in terms)),
-                cross_products(terms, "_p * (1 - _p)"),
-            )
-            .first()
-        )
-        loss = log_loss + trial @ penalty @ trial / 2
-        if loss > best_loss * (1 + 1e-10):
+        loss, gradient, curvature = _logistic_objective(rows, terms, label, start + step)
+        if loss > last_loss * (1 + 1e-10):
             step = step / 2
             continue
-        start, best_loss = trial, loss
-        step = -np.linalg.solve(as_matrix(curvature) + penalty, gradient + penalty @ trial)
-        if np.abs(step).max() < 1e-6:
+        start, step = start + step, -np.linalg.solve(curvature, gradient)
+        # The share of the loss that the next step promises to save. Unlike the step's length, it
+        # does not depend on the scale of the inputs.
+        gain = -(gradient @ step) / loss
+        only_noise_is_left = last_gain <= gain < 1e-18
+        if gain < 1e-24 or only_noise_is_left:
             return start + step
+        last_loss, last_gain = loss, gain
     raise ArithmeticError(f"the logistic model did not converge in {MAX_NEWTON_STEPS} steps")
 
 
@@ -91,6 +83,25 @@ def fit_median_blend(
     return weights
 
 
+def _logistic_objective(
+    rows: DataFrame, terms: Sequence[str], label: str, coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalised loss with its gradient and Hessian, from one pass over the rows."""
+    loss, gradient, curvature = (
+        rows.withColumn("_z", weighted_sum(terms, coefficients))
+        .withColumns({"_p": F.expr("1 / (1 + exp(-_z))"), "_q": F.expr("1 / (1 + exp(_z))")})
+        .select(
+            F.expr(f"sum(greatest(IF({label} = 1, -_z, _z), 0) + log1p(exp(-abs(_z))))"),
+            F.array(*(F.expr(f"sum(IF({label} = 1, -_q, _p) * {x})") for x in terms)),
+            cross_products(terms, "_p * _q"),
+        )
+        .first()
+    )
+    penalty = _penalty(len(terms))
+    pull = penalty @ coefficients
+    return loss + coefficients @ pull / 2, gradient + pull, as_matrix(curvature) + penalty
+
+
 def _solve_non_negative(products: np.ndarray) -> np.ndarray:
     """Non-negative least squares for a few inputs: the best feasible fit on any subset of them."""
     gram, moments = products[:-1, :-1], products[:-1, -1]
@@ -100,9 +111,8 @@ def _solve_non_negative(products: np.ndarray) -> np.ndarray:
             fit = np.zeros(len(moments))
             fit[subset] = np.linalg.lstsq(gram[np.ix_(subset, subset)], moments[subset])[0]
             fits.append(fit)
-    return min(
-        (fit for fit in fits if fit.min() >= 0), key=lambda fit: fit @ (gram @ fit - 2 * moments)
-    )
+    feasible = (fit for fit in fits if fit.min() >= 0)
+    return min(feasible, key=lambda fit: fit @ (gram @ fit - 2 * moments))
 
 
 def _penalty(size: int) -> np.ndarray:

@@ -1,9 +1,9 @@
 """The data behind a first look at prices: previews, growth curves and return distributions."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of
@@ -18,12 +18,11 @@ QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 def preview(rows: DataFrame, order: Sequence[str], size: int = 5) -> DataFrame:
     """A table's first and last rows with their places and the row count, without sorting it."""
 
-    def end(side: str, direction) -> DataFrame:
+    def end(side: str, direction: Callable[[str], Column]) -> DataFrame:
         keys = [direction(name) for name in order]
         place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*keys)).cast("bigint")
-        return rows.orderBy(keys).limit(size).select(
-            F.lit(side).alias("side"), place.alias("row_pos"), "*"
-        )
+        few = rows.orderBy(keys).limit(size)
+        return few.select(F.lit(side).alias("side"), place.alias("row_pos"), "*")
 
     place = F.expr("IF(side = 'head', row_pos, total_rows + 1 - row_pos)")
     return (

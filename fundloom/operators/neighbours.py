@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundloom.operators.keys import top_per_key
@@ -68,7 +68,7 @@ def _members(vectors: DataFrame, centres: np.ndarray, peers: int) -> DataFrame:
 
     @F.pandas_udf("int")
     def nearest_cell(batch: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(batch) @ centres.T).argmax(axis=1))
+        return pd.Series([cells[0] for cells in _cells_by_nearness(batch, centres)])
 
     shapes = vectors.withColumn("shape", F.xxhash64("vector"))
     distinct_enough = top_per_key(shapes, ["shape"], ["ticker"], peers + 1, "copy")
@@ -88,12 +88,9 @@ def _cells_needed(
             yield pairs.assign(cell=pairs["peer"].map(batch.set_index("ticker")["cell"]))
 
     truth = _best(members.mapInPandas(true_peers, f"{_PAIRS}, cell int"), peers).collect()
-    places = dict(
-        zip(pilots["ticker"], _cells_by_nearness(pilots["vector"], centres).argsort(axis=1))
-    )
-    return 1 + int(
-        np.quantile([places[row.ticker][row.cell] for row in truth], recall, method="higher")
-    )
+    search_orders = dict(zip(pilots["ticker"], _cells_by_nearness(pilots["vector"], centres)))
+    depths = [1 + np.argmax(search_orders[row.ticker] == row.cell) for row in truth]
+    return int(np.quantile(depths, recall, method="higher"))
 
 
 def _visitors(
@@ -101,11 +98,13 @@ def _visitors(
 ) -> DataFrame:
     """Every fund with the ``cells`` it searches: ``reach`` many, or more if they hold too few."""
 
+    def far_enough(cells: np.ndarray) -> list[int]:
+        too_few = np.count_nonzero(sizes[cells].cumsum() <= peers)
+        return cells[: max(reach, too_few + 1)].tolist()
+
     @F.pandas_udf("array<int>")
     def cells_to_search(batch: pd.Series) -> pd.Series:
-        nearest = _cells_by_nearness(batch, centres)
-        enough = (sizes[nearest].cumsum(axis=1) <= peers).sum(axis=1) + 1
-        return pd.Series([cells[: max(reach, count)] for cells, count in zip(nearest, enough)])
+        return pd.Series([far_enough(cells) for cells in _cells_by_nearness(batch, centres)])
 
     return vectors.withColumn("cells", cells_to_search("vector"))
 
@@ -121,7 +120,7 @@ def _compare_in_tiles(
 
     grid = F.broadcast(shards(visits, "row").join(shards(members, "column"), "cell"))
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
             side.join(grid, "cell")
             .selectExpr(
@@ -138,8 +137,10 @@ def _compare_in_tiles(
     return both.applyInPandas(lambda funds, others: _closest(funds, others, peers), _PAIRS)
 
 
-def _cells_by_nearness(vectors: pd.Series, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(np.stack(vectors) @ centres.T), axis=1, kind="stable")
+def _cells_by_nearness(vectors: pd.Series, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """For each vector all cells, nearest first, worked out for a few hundred vectors at a time."""
+    for chunk in np.array_split(np.stack(vectors), len(vectors) // 256 + 1):
+        yield from np.argsort(-(chunk @ centres.T), axis=1, kind="stable")
 
 
 def _closest(funds: pd.DataFrame, others: pd.DataFrame, peers: int) -> pd.DataFrame:

@@ -4,7 +4,8 @@ Phrases are plain substrings: there are no word boundaries, and nested or overla
 count. That rules out both a join on words and a regular expression.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
@@ -50,8 +51,12 @@ class PhraseMatcher:
             return rows.withColumn(name, F.array().cast("array<string>"))
         return rows.withColumn(name, _automaton_search(self._small)(text))
 
+    @cached_property
+    def _anchors(self) -> DataFrame:
+        return materialize(_rarest_anchors(self._phrases), "anchors")
+
     def _tag_by_join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        anchors = materialize(_rarest_anchors(self._phrases), "anchors")
+        anchors = self._anchors
         widths = [row.width for row in anchors.select("width").distinct().collect()]
         texts = rows.select(text.alias("text"), F.xxhash64(text).alias("_text_id")).distinct()
         grams = _with_grams(texts.withColumn("width", F.explode(F.lit(widths))), "text")
@@ -63,9 +68,7 @@ class PhraseMatcher:
         )
         # Stored candidates get a shuffle of their own, which lets Spark split a much-repeated text.
         stored = materialize(candidates, "candidates")
-        verified = F.filter(
-            F.coalesce("_candidates", F.array()), lambda phrase: text.contains(phrase)
-        )
+        verified = F.filter(F.coalesce("_candidates", F.array()), lambda p: text.contains(p))
         return (
             rows.join(stored, F.xxhash64(text) == F.col("_text_id"), "left")
             .withColumn(name, F.sort_array(verified))
@@ -100,7 +103,7 @@ def _sieve(grams: DataFrame, anchors: DataFrame) -> DataFrame:
     return grams.join(F.broadcast(bitmap), maybe_anchor, "left_semi")
 
 
-def _automaton_search(phrases: list[str]):
+def _automaton_search(phrases: list[str]) -> Callable[[Column], Column]:
     @F.arrow_udf("array<string>")
     def find_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()

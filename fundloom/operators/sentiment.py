@@ -4,7 +4,7 @@ Every total is a partial aggregation first, so a fund that holds most of the new
 than its share of the scan.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of, utc_day
@@ -144,5 +144,5 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def _by_ticker_and_day(scored: DataFrame):
+def _by_ticker_and_day(scored: DataFrame) -> GroupedData:
     return scored.where(F.col("date").isNotNull()).groupBy("ticker", utc_day("date").alias("date"))

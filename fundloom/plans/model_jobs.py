@@ -1,4 +1,4 @@
-"""Jobs that fit a model, store it, and apply the stored copy to rows it was not trained on."""
+"""Jobs that fit models and apply them. A model shared by all funds is stored and read back."""
 
 import datetime as dt
 import logging
@@ -29,9 +29,8 @@ def train_sentiment_classifier(
 ) -> DataFrame:
     """Train a sentiment classifier on articles judged before a date, and score all the others."""
     headlines = spread(Inputs(spark, data_dir).table("labeled_headlines"), "headline_id")
-    judged_early = F.col("label").isin(*headline_classifier.LABELS) & (
-        F.col("published_on") < as_day(split)
-    )
+    judged = F.col("label").isin(*headline_classifier.LABELS)
+    judged_early = judged & (F.col("published_on") < as_day(split))
     columns = ("headline_id", "label", article_text("title", "description").alias("text"))
     training = headlines.where(judged_early).select(*columns)
     unseen = headlines.where(~judged_early.eqNullSafe(True)).select(*columns)
@@ -46,9 +45,8 @@ def walk_forward_return_model(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
     """Refit a linear model of five-row returns each month, predicting only from the past."""
-    examples = materialize(
-        forward_returns.return_examples(Inputs(spark, data_dir).panel()), "examples"
-    )
+    panel = Inputs(spark, data_dir).panel()
+    examples = materialize(forward_returns.return_examples(panel), "examples")
     models = Store(spark, store)["return_models"].save(forward_returns.fit_monthly_models(examples))
     return forward_returns.predict_returns(examples, models)
 
@@ -61,13 +59,10 @@ def direction_classifier(
     split: dt.date | str = "2024-10-01",
 ) -> DataFrame:
     """Estimate from a date on the chance that a fund rises on its next trading day."""
-    split = as_day(split)
-    examples = materialize(
-        forward_returns.direction_examples(Inputs(spark, data_dir).panel()), "examples"
-    )
-    model = Store(spark, store)["direction_model"].save(
-        forward_returns.fit_direction_model(examples, split)
-    )
+    split, panel = as_day(split), Inputs(spark, data_dir).panel()
+    examples = materialize(forward_returns.direction_examples(panel), "examples")
+    fitted = forward_returns.fit_direction_model(examples, split)
+    model = Store(spark, store)["direction_model"].save(fitted)
     return forward_returns.predict_direction(examples.where(F.col("date") >= split), model)
 
 
@@ -91,7 +86,7 @@ def volatility_forecast(
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a volatility-clustering model to every fund, and forecast its next day's risk."""
-    return volatility.fit_garch(Inputs(spark, data_dir).prices())
+    return volatility.fit_garch(Inputs(spark, data_dir).features())
 
 
 def risk_regimes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

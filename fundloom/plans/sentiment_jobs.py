@@ -16,7 +16,7 @@ from fundloom.operators.news import first_hits
 from fundloom.operators.sentiment import daily_totals, with_sentiment
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.news_jobs import collect_universe_news
-from fundloom.sources.csv_files import read_csv, with_tickers_restored
+from fundloom.sources.csv_files import read_foreign_csv, with_tickers_restored
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import BAR_KEY, NEWS, SCORE_COLUMNS
 
@@ -56,7 +56,7 @@ def build_daily_sentiment(
     """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     if news_csv:
-        news = read_csv(spark, news_csv, NEWS)
+        news = read_foreign_csv(spark, news_csv, NEWS)
     else:
         news = outputs["articles_csv"].save(first_hits(inputs.table("news_hits")), "csv")
     scored = with_sentiment(news, model or inputs.word_model())
@@ -81,9 +81,8 @@ def responses_to_daily_sentiment(
     news, scored, totals = outputs["news"], outputs["scored_news"], outputs["daily_sentiment"]
     if rebuild or not news.exists():
         collect_universe_news(spark, data_dir, store=outputs.path, csv=False)
-    scored.derive(
-        news, lambda rows: with_sentiment(rows, model or Inputs(spark, data_dir).word_model())
-    )
+    model = model or Inputs(spark, data_dir).word_model()
+    scored.derive(news, lambda articles: with_sentiment(articles, model))
     totals.derive(scored, daily_totals)
     return totals.read()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.text import article_text
-from fundloom.operators import panel, sentiment
+from fundloom.operators import allocation, panel, sentiment
 from fundloom.operators.features import channel, chosen_features, drawdown, momentum, trend
 from fundloom.operators.keywords import with_keywords
 from fundloom.operators.news import first_hits
@@ -64,5 +64,5 @@ def combined_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     informed = panel.with_known_news(inputs.table("daily_bars"), inputs.scored_articles())
     features = chosen_features(informed, trend(), momentum(), volatility(), drawdown(), channel())
-    signals = materialize(panel.trade_signals(features), "signals")
-    return panel.with_target_weights(signals)
+    signals = materialize(allocation.trade_signals(features), "signals")
+    return allocation.with_target_weights(signals)

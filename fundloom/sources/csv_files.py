@@ -49,6 +49,12 @@ def read_csv(
     )
 
 
+def read_foreign_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV that another tool may have written, taking the line end from its header."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return read_csv(spark, path, schema, "\r\n" if header and header.value.endswith("\r") else "\n")
+
+
 def with_tickers_restored(rows: DataFrame) -> DataFrame:
     """A ticker is never null, so one that reads back as null was the empty text."""
     return rows.withColumn("ticker", F.coalesce("ticker", F.lit("")))

@@ -97,6 +97,19 @@ def test_a_restated_bar_rewrites_only_the_rows_it_can_reach(spark, tmp_path, hol
     )
 
 
+def test_neither_a_repeated_bar_nor_rows_between_two_changes_are_rewritten(spark):
+    history = PriceHistory(Store(spark))
+    history.seed(frame(spark, "daily_bars", bar_rows("A", [1.0] * 600)))
+    history.refresh_features()
+    before = history.features.version
+    as_stored = delivery(2, "A", day(400), 1.0, open=1.0, high=1.0, low=1.0, volume=1.0)
+    feed = [delivery(1, "A", day(0), 2.0), as_stored, delivery(3, "A", day(600), 2.0)]
+    history.merge(frame(spark, "bar_feed", feed))
+    history.refresh_features()
+    reached = [*range(200), *range(595, 601)]
+    assert values(history.features.changes(before), "date") == [day(n) for n in reached]
+
+
 def test_sightings_survive_disorder_stops_and_replays(spark, awkward_dir, store):
     sightings = Sightings(Store(spark, store))
     first, second, third = map(spark.createDataFrame, shuffled_batches(awkward_dir, "news_hits", 3))

@@ -71,8 +71,10 @@ def test_the_direction_model_is_the_optimum_and_is_applied_as_stored(spark, data
     np.testing.assert_allclose(result["p_up"], 1 / (1 + np.exp(-later[terms] @ coefficients)))
 
 
-def test_the_logistic_fit_copes_with_separable_classes_and_wild_inputs(spark):
-    rows = [(1.0, float(x), int(x > 0)) for x in (*range(-20, 21), 1e7, -1e5)]
+@pytest.mark.parametrize("outliers", [{1e7: 1, -1e5: 0}, {1e10: 1}, {1e7: 0}])
+def test_the_logistic_fit_copes_with_separable_classes_and_wild_inputs(spark, outliers):
+    labels = {float(x): int(x > 0) for x in range(-20, 21)} | outliers
+    rows = [(1.0, x, label) for x, label in labels.items()]
     coefficients = fit_logistic(small_table(spark, rows, "one double, x double, y int"), ["x"], "y")
     table = np.array(rows)
     assert np.abs(logistic_gradient(table[:, :2], table[:, 2], coefficients)).max() < 1e-7

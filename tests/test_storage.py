@@ -13,7 +13,7 @@ import pytest
 from fundloom.errors import MissingOutputError
 from fundloom.settings import preferring
 from fundloom.sources import keyed_table
-from fundloom.sources.csv_files import read_csv, write_csv
+from fundloom.sources.csv_files import read_csv, read_foreign_csv, write_csv
 from fundloom.sources.files import materialize, scratch_path
 from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
@@ -102,7 +102,7 @@ def test_a_news_csv_from_pandas_can_be_read(spark, tmp_path, line_end):
     article = ('"Up", again', None, published, "a\nb", "link", "A", "A ETF", "etf", ["s&p", "it's"])
     table = pd.DataFrame([article], columns=NEWS_COLUMNS)
     table.to_csv(tmp_path / "news.csv", index=False, lineterminator=line_end)
-    assert tuples(read_csv(spark, str(tmp_path / "news.csv"), NEWS, line_end)) == [article]
+    assert tuples(read_foreign_csv(spark, str(tmp_path / "news.csv"), NEWS)) == [article]
 
 
 def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
