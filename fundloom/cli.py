@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.catalog import JOBS
@@ -23,6 +24,17 @@ from fundloom.sources.tables import table_path
 log = logging.getLogger("fundloom")
 
 _DATE_OPTIONS = ("start", "end", "run_date", "since", "split")
+_OPTION_HELP = {
+    "store": "the folder for the job's outputs; without it, a new scratch folder",
+    "tickers": "work on these funds instead of the universe table",
+    "start": "the first day, for every fund",
+    "end": "the end of the date range, for every fund",
+    "run_date": "the day that an open end stands for",
+    "split": "train on what was known before this day",
+    "model": "onnx:<folder>, or a name that transformers can load; without it, the word weights",
+    "batches": "into how many spans of fetch time to cut the input",
+    "poll_seconds": "keep running and look for new files this often",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(*Store(spark, options["store"]).superseded(), sep="\n")
         else:
             _run(JOBS[name], spark, **options)
-    except (DataQualityError, MissingColumnsError, MissingOutputError) as error:
+    except (AnalysisException, DataQualityError, MissingColumnsError, MissingOutputError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -69,7 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _option(parameter: inspect.Parameter) -> dict:
     default = dt.datetime.now(dt.UTC).date() if parameter.name == "run_date" else parameter.default
-    option = {"default": default, "help": None if default is None else f"default: {default}"}
+    note = "" if default is None else f" (default: {default})"
+    option = {"default": default, "help": _OPTION_HELP.get(parameter.name, "") + note}
     if parameter.annotation is bool:
         option["action"] = argparse.BooleanOptionalAction
     elif parameter.annotation in (int, int | None):
@@ -79,7 +92,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     elif parameter.name == "tickers":
         option.update(nargs="+", metavar="TICKER")
     elif parameter.name == "model":
-        option.update(type=_model, help="onnx:<folder>, or a name that transformers can load")
+        option["type"] = _model
+    elif parameter.name == "file_format":
+        option["choices"] = FILE_FORMATS
     return option
 
 

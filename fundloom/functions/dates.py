@@ -10,7 +10,6 @@ from fundloom.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
-MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"

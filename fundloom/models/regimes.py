@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,8 +13,8 @@ from fundloom.sources.tables import small_table
 AXES = {"z_mom": "mom_20", "z_vol": "vol_20d", "z_dd": "dd_60d"}
 N_REGIMES = 4
 
-# k-means can settle on a poor split. It is started afresh, at most this often, until the distance
-# within regimes is no more than this share of the total.
+# k-means can settle on a poor split. It is started afresh, at most this often, until all regimes
+# are used and the distance within them is no more than this share of the total.
 MAX_STARTS = 8
 GOOD_SHARE_WITHIN = 0.5
 
@@ -42,13 +41,17 @@ def standardise(days: DataFrame, scaling: DataFrame) -> DataFrame:
 
 def fit_centres(points: DataFrame) -> DataFrame:
     """The centre of each ``regime``, numbered by the rising mean volatility of its members."""
-    centres = _cluster(points)
-    members = points.groupBy(_nearest(centres).alias("cluster")).agg(F.avg("z_vol").alias("z_vol"))
-    calmest_first = sorted(members.collect(), key=lambda row: (row.z_vol, row.cluster))
-    rows = [(regime, *centres[row.cluster]) for regime, row in enumerate(calmest_first)]
-    return small_table(
-        points.sparkSession, rows, "regime int, z_mom double, z_vol double, z_dd double"
-    )
+    (total,) = points.select(F.sum(_distance([0.0] * len(AXES)))).first()
+    attempts = []
+    for seed in range(MAX_STARTS if total is not None else 0):
+        cost, centres = _cluster(points, seed)
+        attempts.append((-len(centres), cost, centres))
+        if cost == 0 or (len(centres) == N_REGIMES and cost <= GOOD_SHARE_WITHIN * total):
+            break
+    best = min(attempts)[-1] if attempts else []
+    rows = [(regime, *centre) for regime, centre in enumerate(best)]
+    schema = "regime int, z_mom double, z_vol double, z_dd double"
+    return small_table(points.sparkSession, rows, schema)
 
 
 def with_regime(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -56,19 +59,14 @@ def with_regime(points: DataFrame, centres: DataFrame) -> DataFrame:
     return points.withColumn("regime", _nearest([row[1:] for row in sorted(centres.collect())]))
 
 
-def _cluster(points: DataFrame) -> list[np.ndarray]:
-    (total,) = points.select(F.sum(_distance([0.0] * len(AXES)))).first()
-    if total is None:
-        return []
+def _cluster(points: DataFrame, seed: int) -> tuple[float, list[list[float]]]:
+    """One k-means run: its summed squared distance, and the centres in use, calmest first."""
     vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-    attempts = []
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=N_REGIMES, initSteps=3, maxIter=200, tol=1e-3, seed=seed).fit(vectors)
-        centres, cost = model.clusterCenters(), model.summary.trainingCost
-        attempts.append((cost, seed, centres))
-        if cost <= GOOD_SHARE_WITHIN * total:
-            break
-    return min(attempts)[-1]
+    model = KMeans(k=N_REGIMES, initSteps=3, maxIter=200, tol=1e-3, seed=seed).fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    members = points.groupBy(_nearest(centres).alias("cluster")).agg(F.avg("z_vol").alias("z_vol"))
+    calmest_first = sorted(members.collect(), key=lambda row: (row.z_vol, row.cluster))
+    return model.summary.trainingCost, [centres[row.cluster] for row in calmest_first]
 
 
 def _distance(centre: Sequence[float]) -> Column:

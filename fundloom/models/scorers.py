@@ -121,7 +121,7 @@ def _distinct_texts(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _attach(rows: DataFrame, text: Column, logits: DataFrame) -> DataFrame:
-    """Join logits back by digest. Storing them first lets Spark split a much-repeated text."""
+    """Join logits back by digest. They are stored first, so no later action scores again."""
     stored = materialize(logits, "logits")
     return rows.join(stored, _digest(text) == F.col("_digest"), "left").drop("_digest")
 

@@ -7,7 +7,7 @@ from fundloom.errors import require_columns
 from fundloom.functions.columns import quoted
 from fundloom.functions.dates import month_of
 from fundloom.functions.numbers import finite, relative_change
-from fundloom.operators.keys import first_per_key
+from fundloom.operators.keys import first_per_key, look_up
 from fundloom.operators.large_groups import Groups, over_series, with_row_number
 from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, FEED_VALUES
 
@@ -49,11 +49,9 @@ def latest_bars(feed: DataFrame) -> DataFrame:
 
 def within_universe(bars: DataFrame, funds: DataFrame) -> DataFrame:
     """The bars of the accepted funds from their start date up to, not including, their end date."""
-    wanted = F.expr(
-        "bar.ticker = fund.ticker AND bar.date >= fund.start_date "
-        "AND (fund.end_date IS NULL OR bar.date < fund.end_date)"
-    )
-    return bars.alias("bar").join(funds.alias("fund"), wanted, "left_semi")
+    dated = look_up(bars, funds, ["ticker"], "inner")
+    wanted = "date >= start_date AND (end_date IS NULL OR date < end_date)"
+    return dated.where(wanted).drop("start_date", "end_date")
 
 
 def drop_empty_dates(bars: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.components import connected_components
+from fundloom.operators.keys import look_up
 from fundloom.settings import shuffle_partitions
 from fundloom.sources.files import materialize
 
@@ -28,7 +29,9 @@ class Comentions:
         hubs = materialize(links.groupBy("link").agg(n_teams).where("n_teams > 1"), "hubs")
         self._sizes = seen.groupBy("ticker").agg(F.count("link").alias("n"))
         self._ordinary = _ordinary_pairs(links.join(hubs, "link", "left_anti"))
-        self._hub_links = None if hubs.isEmpty() else links.join(hubs, "link")
+        self._hub_links = None
+        if not hubs.isEmpty():
+            self._hub_links = materialize(links.join(hubs, "link"), "hub-links")
 
     def shared(self) -> DataFrame:
         """Every two tickers that share a link, with the Jaccard ``overlap`` of their links."""
@@ -50,11 +53,10 @@ class Comentions:
             edges = self._linked(completed, one_in).union(self._edges_through_hubs(one_in))
         roots = connected_components(edges)
         sizes = roots.groupBy(F.col("root").alias("group_ticker")).count()
-        return (
-            self._sizes.join(roots, F.col("ticker") == F.col("node"), "left")
-            .selectExpr("ticker", "coalesce(root, ticker) AS group_ticker")
-            .join(materialize(sizes, "group-sizes"), "group_ticker", "left")
-            .selectExpr("ticker", "group_ticker", "coalesce(count, 0) + 1 AS group_size")
+        placed = self._sizes.join(roots, F.expr("ticker = node"), "left")
+        members = placed.selectExpr("ticker", "coalesce(root, ticker) AS group_ticker")
+        return look_up(members, sizes, ["group_ticker"]).selectExpr(
+            "ticker", "group_ticker", "coalesce(count, 0) + 1 AS group_size"
         )
 
     def _hubs_also_shared(self, one_in: int) -> DataFrame:
@@ -100,7 +102,8 @@ class Comentions:
 
     def _with_sizes(self, counts: DataFrame) -> DataFrame:
         for side in "ab":
-            counts = counts.join(self._sizes.toDF(f"ticker_{side}", f"n_{side}"), f"ticker_{side}")
+            sizes = self._sizes.toDF(f"ticker_{side}", f"n_{side}")
+            counts = look_up(counts, sizes, [f"ticker_{side}"])
         return counts.select(*PAIR, "n_shared", "n_a", "n_b")
 
 

@@ -13,6 +13,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.operators.keys import look_up
 from fundloom.operators.rolling import calendar_order, ticker_history
 from fundloom.sources.files import materialize
 
@@ -118,7 +119,7 @@ def _in_tiles(pairs: DataFrame, tile_pairs: int) -> DataFrame:
     squared = pairs.withColumn("square", square)
     parts = squared.groupBy("square").agg(F.ceil(F.count("*") / tile_pairs).alias("n_parts"))
     tile = F.expr(f"square + {side * side} * pmod(xxhash64(ticker_a, ticker_b), n_parts) AS tile")
-    return squared.join(parts, "square").select(*pairs.columns, tile)
+    return look_up(squared, parts, ["square"]).select(*pairs.columns, tile)
 
 
 def _correlate_pairs(pairs: pd.DataFrame, funds: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

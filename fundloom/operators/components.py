@@ -8,6 +8,7 @@ any length collapses in a logarithmic number of passes, and neighbours are only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.keys import look_up
 from fundloom.sources.files import materialize
 
 
@@ -30,15 +31,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    rewired = edges.join(least, F.col("low") == F.col("node"), "left")
+    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    rewired = look_up(edges, least, ["low"])
     return rewired.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    rewired = edges.join(least, "high")
+    rewired = look_up(edges, least, ["high"])
     return rewired.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -1,4 +1,9 @@
-"""Choosing and matching rows by key, where null is a key value like any other."""
+"""Choosing and matching rows by key, where null is a key value like any other.
+
+The joins here are also safe for hot keys. Adaptive execution only splits a skewed partition if
+neither an input nor the next step shares the join's partitioning, and a null-safe join always has
+a partitioning of its own.
+"""
 
 from collections.abc import Sequence
 
@@ -26,14 +31,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def look_up(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the further columns of ``other`` to the rows that have its keys."""
+    renamed = {name: f"_other_{name}" for name in keys}
+    same = " AND ".join(f"{name} <=> {alias}" for name, alias in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of ``wanted`` in all of its columns."""
-    return _match(rows, wanted, "left_semi")
+    return look_up(rows, wanted, wanted.columns, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that equal no row of ``unwanted`` in all of its columns."""
-    return _match(rows, unwanted, "left_anti")
+    return look_up(rows, unwanted, unwanted.columns, "left_anti")
 
 
 def within_range_of(rows: DataFrame, other: DataFrame, column: str, margin: int = 0) -> DataFrame:
@@ -46,9 +58,3 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str, margin: int
         low, high = low - margin, high + margin
     (bounds,) = other.select(low.alias("low"), high.alias("high")).toArrow().to_pylist()
     return rows.where(F.col(column).between(bounds["low"], bounds["high"]))
-
-
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    same = " AND ".join(f"{name} <=> _other_{name}" for name in names)
-    return rows.join(keys.toDF(*(f"_other_{name}" for name in names)), F.expr(same), how)

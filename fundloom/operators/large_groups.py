@@ -6,6 +6,7 @@ here measure the largest group. If it fits they use a plain window, and otherwis
 groups into ordered slices. Both ways give the same result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,7 @@ from fundloom.sources.files import materialize
 # average shuffle partition, which slicing could not improve on, but no less than SMALL_GROUP_ROWS.
 MAX_WINDOW_ROWS_SETTING = "spark.fundloom.maxWindowRows"
 SMALL_GROUP_ROWS = 100_000
+MIN_CHUNK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Groups:
         largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
         chosen = int(spark.conf.get(MAX_WINDOW_ROWS_SETTING, "0"))
         limit = chosen or max(SMALL_GROUP_ROWS, total // shuffle_partitions(spark))
-        return cls(keys, largest <= limit, chosen or SMALL_GROUP_ROWS)
+        return cls(keys, largest <= limit, chosen or max(MIN_CHUNK_ROWS, math.isqrt(largest)))
 
     def split_by(self, *keys: str) -> "Groups":
         """The finer grouping by further keys."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.keys import first_per_key
+from fundloom.operators.keys import first_per_key, look_up
 from fundloom.sources.files import materialize
 
 MAX_BROADCAST_PHRASES = 100_000
@@ -66,11 +66,9 @@ class PhraseMatcher:
             .groupBy("_text_id")
             .agg(F.collect_set("phrase").alias("_candidates"))
         )
-        # Stored candidates get a shuffle of their own, which lets Spark split a much-repeated text.
-        stored = materialize(candidates, "candidates")
         verified = F.filter(F.coalesce("_candidates", F.array()), lambda p: text.contains(p))
         return (
-            rows.join(stored, F.xxhash64(text) == F.col("_text_id"), "left")
+            look_up(rows.withColumn("_text_id", F.xxhash64(text)), candidates, ["_text_id"])
             .withColumn(name, F.sort_array(verified))
             .drop("_text_id", "_candidates")
         )
@@ -91,8 +89,8 @@ def _rarest_anchors(phrases: DataFrame) -> DataFrame:
     """For each phrase, the widest possible gram that the fewest phrases share."""
     fitting = F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= F.octet_length("phrase"))
     grams = _with_grams(phrases.withColumn("width", F.array_max(fitting)), "phrase")
-    shared = materialize(grams.groupBy("gram").count(), "gram-counts")
-    return first_per_key(grams.join(shared, "gram"), ["phrase"], ["count", "gram"]).drop("count")
+    counted = look_up(grams, grams.groupBy("gram").count(), ["gram"])
+    return first_per_key(counted, ["phrase"], ["count", "gram"]).drop("count")
 
 
 def _sieve(grams: DataFrame, anchors: DataFrame) -> DataFrame:

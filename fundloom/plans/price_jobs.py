@@ -14,6 +14,7 @@ from fundloom.operators import quality
 from fundloom.operators.bars import drop_empty_dates, has_bar_key, latest_bars, within_universe
 from fundloom.operators.explore import in_total_order
 from fundloom.operators.features import with_technical_features
+from fundloom.operators.keys import lacking_keys
 from fundloom.operators.returns import processed_prices
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.steps import select_funds, set_aside
@@ -87,7 +88,7 @@ def build_processed_prices(
     repeats = outputs["repeated_bars"]
     set_aside(quality.repeated_keys(bars), repeats, "dates that a ticker has twice", strict)
 
-    sound = bars.drop("file_id").join(repeats.read(), "ticker", "left_anti")
+    sound = lacking_keys(bars.drop("file_id"), repeats.read().select("ticker").distinct())
     prices = processed.save(processed_prices(sound), file_format)
     if warn:
         _store_findings(quality.null_counts(prices).union(quality.calendar_gaps(prices)), outputs)

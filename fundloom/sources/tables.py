@@ -28,8 +28,9 @@ def stream_table(
     if Folder(spark, path).is_file():
         # The file source watches folders and patterns only, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+    # By default the source would skip a file whose modification time is over a week behind.
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

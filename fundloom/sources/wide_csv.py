@@ -12,7 +12,7 @@ CSV schema fits them all. A file is instead one row of text that array expressio
 handles any number of layouts in one scan without a shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
             "lines": F.slice(all_lines, first_data_line, F.array_size(all_lines)),
         }
     )
-    headings = F.array_compact(_headings())
+    headings = F.expr("array_compact(zip_with(fields, tickers, (f, t) -> f || ',' || t))")
     repeats_a_column = F.size(F.array_distinct(headings)) < F.size(headings)
     status = (
         F.when(ticker_line.isNull(), "empty")
@@ -115,23 +115,11 @@ def to_long(inspected: DataFrame, extras: Mapping[str, str] | None = None) -> Da
     fields["adj_close"] = F.expr("IF(array_contains(fields, 'adj_close'), 'adj_close', 'close')")
     fields.update({name: F.lit(field) for name, field in (extras or {}).items()})
 
-    def cells_of(ticker: Column) -> Column:
-        """Where a line has the ticker's value of each wanted field; -1 if it has none."""
-
-        def place(field: Column) -> Column:
-            return F.array_position("_headings", _heading(field, ticker)).cast("int") - 1
-
-        return F.struct(ticker.alias("ticker"), F.transform("_wanted", place).alias("_places"))
-
-    layouts = (
-        inspected.where("status = 'ok'")
-        .withColumns({"_headings": _headings(), "_wanted": F.array(*fields.values())})
-        .withColumn("_layout", F.transform(F.array_distinct("tickers"), cells_of))
-    )
+    layouts = inspected.where("status = 'ok'").withColumn("_layout", _layout(fields.values()))
     bars = (
         layouts.select("file_id", "_layout", F.explode("lines").alias("_line"))
         .withColumns({"date": _first_cell("_line").cast("date"), "_cells": _value_cells("_line")})
-        .select("file_id", "date", "_cells", F.inline_outer("_layout"))
+        .select("file_id", "date", "_cells", F.explode_outer("_layout").alias("ticker", "_places"))
     )
     values = (
         finite(F.expr(f"try_cast(get(_cells, _places[{index}]) AS double)")).alias(name)
@@ -195,12 +183,19 @@ def _line(first_cell: Column, per_ticker: str, cell: Callable[[str, Column], Col
     return F.concat_ws(",", first_cell, *map(cells, FEED_VALUES))
 
 
-def _heading(field: Column, ticker: Column) -> Column:
-    return F.concat(field, F.lit(","), ticker)
+def _layout(fields: Iterable[Column]) -> Column:
+    """Map each ticker of a file to the places of its cells for the fields, null for none."""
 
+    def add_field(layout: Column, field: Column) -> Column:
+        columns = F.transform("tickers", lambda ticker, place: F.struct(ticker, place))
+        own = F.filter(columns, lambda _, place: F.get("fields", place) == field)
+        return F.map_zip_with(
+            layout, F.map_from_entries(own), lambda _, places, place: F.array_append(places, place)
+        )
 
-def _headings() -> Column:
-    return F.zip_with("fields", "tickers", _heading)
+    no_places = "transform(array_distinct(tickers), t -> struct(t, cast(array() AS array<int>)))"
+    start = F.map_from_entries(F.expr(no_places)).cast("map<string, array<int>>")
+    return F.aggregate(F.array(*fields), start, add_field)
 
 
 def _first_cell(line: Column | str) -> Column:

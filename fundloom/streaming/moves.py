@@ -1,5 +1,9 @@
 """A stream-to-stream join of large price moves and the headlines around them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ def headlines_of_moves(feed: DataFrame, hits: DataFrame, min_move: float = MIN_M
         feed.where(has_bar_key() & is_positive("open") & is_positive("close"))
         .selectExpr("bar_id", "ticker", "date", "try_divide(close, open) - 1 AS move")
         .where(F.abs("move") >= min_move)
-        .dropDuplicates(["bar_id"])
+        .transform(_once_each, "bar_id")
         .withColumn("day", F.explode(F.array("date", F.date_sub("date", 1))))
         .withColumn("lane", F.explode(F.lit(list(range(LANES)))))
     )
@@ -34,8 +38,22 @@ def headlines_of_moves(feed: DataFrame, hits: DataFrame, min_move: float = MIN_M
         hit_articles(hits)
         .selectExpr("hit_id", "ticker", "date AS published", "title")
         .dropna(subset="published")
-        .dropDuplicates(["hit_id"])
+        .transform(_once_each, "hit_id")
         .withColumns({"day": utc_day("published"), "lane": F.pmod(F.hash("hit_id"), F.lit(LANES))})
     )
     matches = movers.join(headlines, ["ticker", "day", "lane"])
     return matches.select("bar_id", "hit_id", "ticker", "date", "move", "published", "title")
+
+
+def _once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeated deliveries.
+
+    A stream has no partial aggregation for this, so each task first drops the copies that it holds
+    itself. Otherwise a flood of one delivery would all be shuffled to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -1,6 +1,6 @@
 -- uses: tagged_hits
 WITH tags AS (
-    SELECT ticker, epoch_us(fetched_at) // 21600000000 AS slot, unnest(relevant_keywords) AS keyword
+    SELECT ticker, floor(epoch(fetched_at) / 21600) AS slot, unnest(relevant_keywords) AS keyword
     FROM tagged_hits
 ), placed AS (SELECT *, to_timestamp((slot - unnest(range(4))) * 21600) AS window_start FROM tags)
 SELECT window_start, window_start + INTERVAL 24 HOURS AS window_end, keyword,

@@ -91,12 +91,12 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def land(folder, name: str, rows: pa.Table) -> None:
+def land(folder, name: str, rows: pa.Table) -> Path:
     """Add one more file to an input table, so that a running stream sees it whole."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, table / "_landing")
-    (table / "_landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    return (table / "_landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

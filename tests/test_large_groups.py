@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.catalog import JOBS
+from fundloom.operators.features import LONGEST_FRAME, technical_features
 from fundloom.operators.large_groups import MAX_WINDOW_ROWS_SETTING, Groups, over_series
-from fundloom.operators.returns import with_returns
+from fundloom.operators.returns import with_log_return, with_returns
+from fundloom.operators.rolling import with_features
+from fundloom.plans.inputs import Inputs
 from tests.support import (
     assert_same_rows,
     bar_rows,
@@ -50,6 +53,16 @@ def test_a_price_is_carried_across_many_chunks(spark, tiny_tasks):
     assert_same_rows(chunked, with_returns(bars))
 
 
+def test_all_features_of_a_long_series_can_be_computed_in_chunks(spark, awkward_dir, tiny_tasks):
+    def add_features(rows, series):
+        return with_features(with_log_return(rows, series), *technical_features(), series=series)
+
+    bars = Inputs(spark, awkward_dir).bars()
+    reach = {"before": LONGEST_FRAME - 1, "carried": "adj_close"}
+    chunked = over_series(bars, Groups.measure(bars, "ticker"), ["date"], add_features, **reach)
+    assert_same_rows(chunked, add_features(bars, None))
+
+
 def test_no_window_sees_more_than_a_chunk_and_what_it_borrows(spark, tiny_tasks):
     def count_rows(rows, series):
         return rows.withColumn("seen", F.count("*").over(series.rowsBetween(-1000, 1000)))

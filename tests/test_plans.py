@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.catalog import JOBS
 from fundloom.operators.features import feature_table
+from fundloom.operators.keys import look_up
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.keyed_table import Ledger
 from fundloom.sources.outputs import Store
@@ -76,6 +77,19 @@ def test_files_and_responses_are_parsed_once(inputs):
     assert responses.count("StructField(articles,VariantType") == 1
 
 
+def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, settings):
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(eager_to_split):
+        rows = spark.range(0, 50_000, 1, 8).selectExpr("id", "least(id, 100) AS key")
+        totals = look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum()
+        totals.collect()
+        assert "skew=true" in physical_plan(totals)
+
+
 def test_a_scan_with_enough_tasks_is_not_spread(spark):
     scan = spark.range(10, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(scan, "id") is scan

@@ -12,7 +12,7 @@ from fundloom.plans import price_jobs
 from fundloom.plans.price_reports import validate_price_files, wide_prices_to_long
 from fundloom.sources.outputs import COMMIT_FILE, Store
 from fundloom.sources.processed_store import ProcessedStore
-from fundloom.sources.schemas import PROCESSED_COLUMNS
+from fundloom.sources.schemas import FEED_VALUES, PROCESSED_COLUMNS
 from tests.support import (
     assert_same_rows,
     bar_rows,
@@ -74,6 +74,14 @@ def test_close_stands_in_only_if_the_file_has_no_adjusted_close(spark, tmp_path)
     ]
 
 
+def test_a_file_with_thousands_of_tickers_keeps_each_cell_with_its_ticker(spark, tmp_path):
+    columns = [(field, str(number)) for field in FEED_VALUES for number in range(5000)]
+    fields, numbers = (",".join(cells) for cells in zip(*columns))
+    content = f"Price,{fields}\nTicker,{numbers}\n2024-01-01,{numbers}"
+    bars = wide_prices_to_long(spark, price_folder(tmp_path, content))
+    assert bars.where("double(ticker) = open AND open = volume").count() == 5000
+
+
 def test_landed_files_have_the_vendor_layout_and_feed_the_build(spark, tmp_path, store):
     closes = [("A", 0, 0.1 + 0.2), ("B", 0, None), ("A", 1, None), ("B", 2, 1e-9), ("C", 2, 3e9)]
     feed = [delivery(n, ticker, day(when), close) for n, (ticker, when, close) in enumerate(closes)]

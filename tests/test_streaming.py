@@ -1,5 +1,6 @@
 """Streams reach their defined result from files that land out of order, twice and across stops."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -19,6 +20,9 @@ from tests.support import (
     stopping_before_commit,
 )
 
+# A modification time that a file restored from an old backup might have.
+LONG_AGO = 1_000_000_000
+
 # Each stream, the table it reads, and the last output that it commits for a batch.
 STREAMS = [
     ("stream_news_ingest", "news_responses", "live_news"),
@@ -47,7 +51,7 @@ def test_a_stream_resumes_after_a_stop(
     land(data_dir, table, second)
     with stopping_before_commit(last_output), pytest.raises(StreamingQueryException):
         JOBS[name](spark, data_dir, store=store)
-    land(data_dir, table, third)
+    os.utime(land(data_dir, table, third), (LONG_AGO, LONG_AGO))
     land(data_dir, table, first)
     result = JOBS[name](spark, data_dir, store=store, files_per_batch=1)
     assert_same_rows(result, defined_result(awkward_dir, name))
