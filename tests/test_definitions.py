@@ -1,5 +1,7 @@
 """Every job returns what its SQL definition says, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fundloom.catalog import JOBS
@@ -9,13 +11,32 @@ from tests.support import assert_same_rows, defined_result
 DEFINED = [name for name in JOBS if name in defined_names()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. Small jobs mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.function is test_job_matches_its_definition
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = defined_result(data_dir, name)
+def test_job_matches_its_definition(results, request, name, folder):
+    expected = defined_result(request.getfixturevalue(folder), name)
     assert (expected.num_rows == 0) == (folder == "empty_dir")
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 @pytest.mark.parametrize(
