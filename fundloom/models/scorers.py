@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from fundloom.settings import shuffle_partitions
 from fundloom.sources.files import materialize
+from fundloom.sources.tables import collect_if_small
 
 CLASSES = ("negative", "neutral", "positive")
 
@@ -21,7 +22,6 @@ CLASSES = ("negative", "neutral", "positive")
 MAX_TOKENS = 128
 
 MAX_BROADCAST_WORDS = 500_000
-MAX_BROADCAST_WORD_BYTES = 128
 
 _WORD = "[A-Za-z0-9]+"
 
@@ -71,13 +71,9 @@ class WordWeightModel:
 
     def __init__(self, weights: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
         """``weights`` has a unique ``token`` and the columns ``w_<class>``."""
-        self._weights = weights.select(
-            "token", *(F.col(f"w_{name}").alias(name) for name in CLASSES)
-        )
-        if_short = F.when(F.octet_length("token") <= MAX_BROADCAST_WORD_BYTES, F.col("token"))
-        head = self._weights.withColumn("token", if_short).take(max_broadcast + 1)
-        fits = len(head) <= max_broadcast and all(row.token is not None for row in head)
-        self._small = [row for row in head if row.token] if fits else None
+        by_class = (F.col(f"w_{name}").alias(name) for name in CLASSES)
+        self._weights = weights.where("token != ''").select("token", *by_class)
+        self._small = collect_if_small(self._weights, "token", max_broadcast)
 
     def with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         if self._small is None:

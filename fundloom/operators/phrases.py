@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.keys import first_per_key, look_up
 from fundloom.sources.files import materialize
+from fundloom.sources.tables import collect_if_small
 
 MAX_BROADCAST_PHRASES = 100_000
-MAX_BROADCAST_PHRASE_BYTES = 128
 
 # The lengths in bytes that the anchor of a phrase can have.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
@@ -38,9 +38,7 @@ class PhraseMatcher:
         """``phrases`` has one text column. Case, repeats and empty phrases are ignored."""
         lowered = phrases.toDF("phrase").select(F.lower("phrase").alias("phrase"))
         self._phrases = lowered.where("phrase != ''").distinct()
-        if_short = F.when(F.octet_length("phrase") <= MAX_BROADCAST_PHRASE_BYTES, F.col("phrase"))
-        head = [row[0] for row in self._phrases.select(if_short).take(max_broadcast + 1)]
-        self._small = head if len(head) <= max_broadcast and None not in head else None
+        self._small = collect_if_small(self._phrases, "phrase", max_broadcast)
 
     def tag(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add the sorted list of the lower-cased phrases that occur in a non-null text."""
@@ -49,7 +47,7 @@ class PhraseMatcher:
             return self._tag_by_join(rows, text, name)
         if not self._small:
             return rows.withColumn(name, F.array().cast("array<string>"))
-        return rows.withColumn(name, _automaton_search(self._small)(text))
+        return rows.withColumn(name, _automaton_search([row.phrase for row in self._small])(text))
 
     @cached_property
     def _anchors(self) -> DataFrame:

@@ -10,54 +10,84 @@ from fundloom.plans.inputs import Inputs
 
 
 def trend_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the trend flags into spells, each from an upward crossing to the last day it held."""
+    """List each unbroken run of a trend flag with its dates, its length and its return.
+
+    It shows how long trends last and what they earn. ``is_open`` marks one that is still running.
+    """
     return signals.flag_spells(Inputs(spark, data_dir).features(trend()))
 
 
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each fund's forward returns with and without each trend and breakout flag."""
+    """Average each fund's forward returns with each trend and breakout flag off and on.
+
+    A flag whose two rows look alike carries no information for that fund.
+    """
     features = Inputs(spark, data_dir).features(simple_returns(), trend(), channel())
     return signals.outcomes_by_flag(features)
 
 
 def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all funds by momentum each day, and show what each fifth went on to earn."""
+    """Sort the funds into fifths by 60-row momentum each day, and average their next returns.
+
+    If momentum pays, quintile 5 earns more than quintile 1.
+    """
     features = Inputs(spark, data_dir).features(simple_returns(), momentum())
     return signals.momentum_quintiles(features)
 
 
 def feature_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each day how well each feature ranks the funds by their next five-row return."""
+    """Correlate, day by day, the funds' ranks by a feature with their ranks by what came next.
+
+    A feature is useful for choosing between funds if its correlation keeps one sign over time.
+    """
     sets = (simple_returns(), momentum(), volatility(), drawdown(), volume(), channel())
     return signals.rank_correlations(Inputs(spark, data_dir).features(*sets))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's rising, trending and breaking funds, and the value traded."""
+    """Count each day's rising, trending and breaking funds, and sum the value traded.
+
+    It tells a broad market move from one that a few funds carry.
+    """
     features = Inputs(spark, data_dir).features(simple_returns(), trend(), channel(), volume())
     return signals.breadth(features)
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each fund's yearly return, volatility, worst drawdown and tail loss."""
+    """Summarise each fund and year: return, worst drawdown, volatility and the worst 5% of days.
+
+    Losses keep their negative sign.
+    """
     return risk.yearly_risk(Inputs(spark, data_dir).features())
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each fund's falls from an all-time high, with their trough and recovery."""
+    """List each stretch that a fund spent below its all-time high.
+
+    A row gives the peak, the trough and the recovery, which is null while the fund is still down.
+    """
     return risk.falls_from_peak(Inputs(spark, data_dir).bars())
 
 
 def rolling_beta(spark: SparkSession, data_dir: str, *, benchmark: str = "ZORVA") -> DataFrame:
-    """Track each fund's 60-row beta and correlation to a benchmark, which reveals gearing."""
+    """Relate each fund's log returns to a benchmark's over the last 60 rows.
+
+    A beta near 2 or 3 points to a geared fund, and a negative one to a hedge.
+    """
     return risk.beta_to_benchmark(Inputs(spark, data_dir).features(), benchmark)
 
 
 def approx_similar_funds(spark: SparkSession, data_dir: str, *, peers: int = 5) -> DataFrame:
-    """Find for every fund the others whose daily returns are most alike."""
+    """Find each fund's closest peers by the cosine of their centred log returns.
+
+    Peers can stand in for one another. The search may miss a few, but similarities are exact.
+    """
     return nearest_peers(comovement.unit_vectors(Inputs(spark, data_dir).features()), peers)
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the dominant common factor of all funds' returns, and each fund's loading on it."""
+    """Give each fund's loading on the first principal component of all funds' returns.
+
+    ``explained_share`` tells how much of the universe moves as one.
+    """
     return comovement.dominant_factor(comovement.unit_vectors(Inputs(spark, data_dir).features()))

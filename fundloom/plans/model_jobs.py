@@ -27,7 +27,10 @@ def train_sentiment_classifier(
     store: str | None = None,
     split: dt.date | str = "2025-01-01",
 ) -> DataFrame:
-    """Train a sentiment classifier on articles judged before a date, and score all the others."""
+    """Train a sentiment classifier on articles judged before a date, and score all the others.
+
+    The result keeps the hand-made ``label`` beside ``predicted``, to measure accuracy with.
+    """
     headlines = spread(Inputs(spark, data_dir).table("labeled_headlines"), "headline_id")
     judged = F.col("label").isin(*headline_classifier.LABELS)
     judged_early = judged & (F.col("published_on") < as_day(split))
@@ -44,7 +47,10 @@ def train_sentiment_classifier(
 def walk_forward_return_model(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Refit a linear model of five-row returns each month, predicting only from the past."""
+    """Predict five-row returns with a ridge model that is fitted anew for every month.
+
+    A month's model sees only labels known before the month, so all predictions are out of sample.
+    """
     panel = Inputs(spark, data_dir).panel()
     examples = materialize(forward_returns.return_examples(panel), "examples")
     models = Store(spark, store)["return_models"].save(forward_returns.fit_monthly_models(examples))
@@ -58,7 +64,10 @@ def direction_classifier(
     store: str | None = None,
     split: dt.date | str = "2024-10-01",
 ) -> DataFrame:
-    """Estimate from a date on the chance that a fund rises on its next trading day."""
+    """Give each bar from a date on the probability that the fund's next bar is higher.
+
+    One logistic model for all funds is fitted on what was known before that date, and stored.
+    """
     split, panel = as_day(split), Inputs(spark, data_dir).panel()
     examples = materialize(forward_returns.direction_examples(panel), "examples")
     fitted = forward_returns.fit_direction_model(examples, split)
@@ -85,12 +94,18 @@ def volatility_forecast(
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a volatility-clustering model to every fund, and forecast its next day's risk."""
+    """Fit a GARCH(1, 1) model to each fund's returns, and forecast the next day's volatility.
+
+    Calm and wild days come in runs; ``alpha`` and ``beta`` tell how sharp and how lasting they are.
+    """
     return volatility.fit_garch(Inputs(spark, data_dir).features())
 
 
 def risk_regimes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Cluster all fund-days into four regimes by momentum, volatility and drawdown."""
+    """Sort all fund-days into four regimes by momentum, volatility and drawdown.
+
+    Regime 0 is the calmest. The scaling and the centres are stored, to place new days with.
+    """
     outputs = Store(spark, store)
     features = Inputs(spark, data_dir).features(momentum(), returns.volatility(), drawdown())
     days = materialize(regimes.regime_inputs(features), "fund-days")

@@ -114,7 +114,10 @@ def news_csv_round_trip(
 def merge_news_runs(
     spark: SparkSession, data_dir: str, *, store: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge retrieval runs into a table that knows when each article was first and last seen."""
+    """Merge retrieval runs into a table that knows when each article was first and last seen.
+
+    The first and last titles reveal edited headlines. Merging the same hits again changes nothing.
+    """
     sightings = Sightings(Store(spark, store))
     for batch in in_fetch_order(Inputs(spark, data_dir).table("news_hits"), batches):
         sightings.merge(batch)

@@ -12,12 +12,18 @@ from fundloom.sources.schemas import BAR_KEY
 
 
 def validate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which wide price files can be loaded, and why the others cannot."""
+    """Give each wide price file a status: ``ok``, or the first defect that blocks loading.
+
+    Run it before a build to see which downloads need fetching again.
+    """
     return wide_csv.file_report(Inputs(spark, data_dir).price_files())
 
 
 def wide_prices_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape every loadable wide price file into typed long bars, repeats included."""
+    """Reshape every loadable wide price file into typed long bars.
+
+    Repeated dates and all-null bars are kept, with their ``file_id``, for later checks to see.
+    """
     return wide_csv.to_long(Inputs(spark, data_dir).price_files())
 
 
@@ -27,68 +33,107 @@ def complete_date_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the growth of 1 for every series of a price file, over its complete dates."""
+    """Compound each price file's returns into growth curves that start from 1.
+
+    Only dates complete for the whole file count, so that its curves can share one chart.
+    """
     return explore.growth_of_one(complete_date_returns(spark, data_dir))
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every version of each vendor bar with the time span in which it was the known one."""
+    """List the successive versions of each vendor bar, with ``valid_from`` and ``valid_to``.
+
+    A study can then use the price that was known at the time, not a later restatement.
+    """
     return bar_versions(Inputs(spark, data_dir).table("bar_feed"))
 
 
 def return_features(spark: SparkSession, data_dir: str, *, fill: bool = True) -> DataFrame:
-    """Add simple and log returns, forward labels and 20-row volatility to the daily bars."""
+    """Add daily returns, forward labels and ``vol_20d`` to the daily bars.
+
+    This is the processed price table, computed without storing it.
+    """
     return returns.processed_prices(Inputs(spark, data_dir).histories(), fill)
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each fund's last known price over holes, and show how stale it is."""
+    """Give every bar the fund's last known price, the date of that price and its age in rows.
+
+    Simple returns rest on these prices, so a high ``stale_rows`` explains a run of zero returns.
+    """
     filled = returns.with_filled_price(Inputs(spark, data_dir).bars())
     return filled.select(*BAR_KEY, "filled_close", "price_date", "stale_rows")
 
 
 def moving_average_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 10, 20, 50 and 200-row moving averages and the two trend flags."""
+    """Average each fund's price over 10, 20, 50 and 200 rows, and flag rising trends.
+
+    A flag is a state, not a crossing: it is 1 for as long as the faster average is the higher.
+    """
     return _feature_report(spark, data_dir, features.trend())
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each fund's price change over the last 5, 20 and 60 rows."""
+    """Give each bar the change in price since 5, 20 and 60 rows earlier.
+
+    The last known price bridges holes, so one missing bar does not blank the result.
+    """
     return _feature_report(spark, data_dir, features.momentum())
 
 
 def volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute rolling annualised volatility and the current fall from the 60-row peak."""
+    """Give each bar its annualised volatility over 10, 20 and 60 rows, and its drawdown.
+
+    The drawdown is the distance from the 60-row peak now, not the worst one in those rows.
+    """
     return _feature_report(spark, data_dir, returns.volatility(), features.drawdown())
 
 
 def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute rolling volume means, volume z-scores and traded value."""
+    """Compare each bar's volume with the last 20 and 60 rows, and give the value traded.
+
+    The z-scores mark unusual activity. In these columns ``vol`` means volume, not volatility.
+    """
     return _feature_report(spark, data_dir, features.volume())
 
 
 def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the distance to the 20-row price channel, and flag breakouts and breakdowns."""
+    """Place each price within the range of the last 20 rows, and flag those on its edges.
+
+    Touching an edge counts, so a flat stretch sets both flags.
+    """
     return _feature_report(spark, data_dir, features.channel())
 
 
 def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exponential averages, MACD and exponentially weighted volatility."""
+    """Compute exponential averages, MACD and exponentially weighted volatility.
+
+    They need no warm-up and react faster than plain frames. Only positive prices give rows.
+    """
     return features.smoothed_indicators(Inputs(spark, data_dir).histories())
 
 
 def return_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
-    """Count each fund's daily returns in equal-width bins."""
+    """Count each fund's daily returns in equal-width bins across its own range.
+
+    Empty bins are listed too, so the rows can be drawn as they are.
+    """
     return explore.histogram(Inputs(spark, data_dir).prices(), bins=bins)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tails and the middle of all funds' daily returns for each month."""
+    """Estimate seven quantiles, from 1% to 99%, of all funds' daily returns in each month.
+
+    They show how wide the market's tails were, without sorting a month's returns.
+    """
     return explore.monthly_return_quantiles(Inputs(spark, data_dir).prices())
 
 
 def ticker_series(spark: SparkSession, data_dir: str, *, ticker: str = "UZORVA") -> DataFrame:
-    """Pull one fund's price, moving averages, return and volatility by date, ready for a chart."""
+    """List one fund's price, moving averages, return and volatility for a chart.
+
+    The ticker filter reaches the scan, so no other fund's features are computed.
+    """
     sets = (features.trend((20, 50), ()), returns.simple_returns(), returns.volatility([20]))
     series = Inputs(spark, data_dir).features(*sets).where(F.col("ticker") == ticker)
     row_pos = F.row_number().over(ticker_history()).cast("bigint").alias("row_pos")
@@ -102,17 +147,26 @@ def panel_preview(spark: SparkSession, data_dir: str, *, size: int = 5) -> DataF
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every stretch of trading days on which a fund has no price."""
+    """List the holes in each fund's prices, counted in days on which other funds traded.
+
+    Unlike a check of calendar gaps, this sees holes made of all-null rows and ignores holidays.
+    """
     return quality.unpriced_stretches(Inputs(spark, data_dir).bars())
 
 
 def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bars that would distort features: impossible prices, jumps and frozen quotes."""
+    """List bars with a non-positive or out-of-range price, a jump, or a frozen quote.
+
+    Such bars have unique keys and few nulls, so the routine checks let them through.
+    """
     return quality.implausible_bars(Inputs(spark, data_dir).bars())
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the daily bars up to monthly bars with a monthly return."""
+    """Condense the daily bars to one bar per fund and calendar month.
+
+    ``ret_1m`` is null unless the fund also has a price in the month just before.
+    """
     return to_monthly(Inputs(spark, data_dir).bars())
 
 

@@ -122,5 +122,8 @@ def refresh_daily_sentiment(
 def price_sentiment_panel(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Store each bar's features and labels beside its news, rolling closed days' news forward."""
+    """Store the modelling table: each bar's features and labels beside the tone of its news.
+
+    News from weekends and holidays goes to the fund's next bar.
+    """
     return Store(spark, store)["price_sentiment_panel"].save(Inputs(spark, data_dir).panel())

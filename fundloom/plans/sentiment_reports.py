@@ -14,24 +14,36 @@ from fundloom.sources.schemas import BAR_KEY
 
 
 def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each fund's daily sentiment over the trailing 7 and 30 calendar days."""
+    """Average each fund's news tone over the trailing 7 and 30 calendar days.
+
+    Single days are noisy. Every article weighs the same, and only days with news give a row.
+    """
     return sentiment.trailing_tone(Inputs(spark, data_dir).scored_articles())
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each month which companies and themes drive the news, and in what tone."""
+    """Rank each month's keywords by their number of articles, with the tone of those articles.
+
+    It shows which companies and themes lie behind the sentiment.
+    """
     inputs = Inputs(spark, data_dir)
     tagged = with_keywords(first_hits(inputs.table("news_hits")), inputs.keywords())
     return sentiment.tone_by_keyword(sentiment.with_sentiment(tagged, inputs.word_model()))
 
 
 def media_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare outlets by volume and tone: per fund, per outlet and overall."""
+    """Total the articles and their tone per outlet and fund, per outlet, and overall.
+
+    An outlet that is always upbeat or always gloomy stands out against the overall row.
+    """
     return sentiment.tone_by_outlet(Inputs(spark, data_dir).scored_articles())
 
 
 def sentiment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the scoring model with hand-made labels, with and without its neutral class."""
+    """Count how the model's verdicts meet the hand-made labels, under two decision rules.
+
+    ``finbert_label`` ignores neutral; the comparison with the most probable class shows the cost.
+    """
     inputs = Inputs(spark, data_dir)
     judged = inputs.table("labeled_headlines").dropna(subset="label")
     scored = sentiment.with_sentiment(
@@ -41,7 +53,10 @@ def sentiment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every bar the sentiment that had really been fetched by its close at 21:00 UTC."""
+    """Give each bar the news tone as it was known at its close, 21:00 UTC.
+
+    It goes by fetch time, not publication time, so it is the one to use in a backtest.
+    """
     inputs = Inputs(spark, data_dir)
     return panel.with_known_news(
         inputs.table("daily_bars").select(*BAR_KEY), inputs.scored_articles()
@@ -49,18 +64,28 @@ def point_in_time_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test per fund whether news sentiment leads returns (a positive shift) or follows them."""
+    """Correlate each fund's news tone with its returns from five rows before to five after.
+
+    Correlation at a positive shift means that news leads prices; at a negative one, that it
+    follows.
+    """
     return panel.lead_lag(Inputs(spark, data_dir).panel())
 
 
 def news_spike_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days of unusually heavy news for a fund, and its return afterwards against all funds."""
+    """List the bars with at least three times a fund's usual news, and what followed.
+
+    ``excess_fwd_5d`` is the fund's next five-row return less the mean of all funds.
+    """
     inputs = Inputs(spark, data_dir)
     return panel.news_spikes(inputs.panel(), inputs.features(simple_returns()))
 
 
 def combined_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine technical, sentiment and risk signals into daily long-only target weights."""
+    """Combine technical, sentiment and risk signals into daily long-only target weights.
+
+    A weight uses only what was known at that day's close. Whatever the weights leave of 1 is cash.
+    """
     inputs = Inputs(spark, data_dir)
     informed = panel.with_known_news(inputs.table("daily_bars"), inputs.scored_articles())
     features = chosen_features(informed, trend(), momentum(), volatility(), drawdown(), channel())

@@ -3,12 +3,15 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundloom.sources.files import Folder
 from fundloom.sources.schemas import INPUT_TABLES
 
+MAX_LOOKUP_TEXT_BYTES = 128
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -40,6 +43,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def collect_if_small(rows: DataFrame, text: str, max_rows: int) -> list[Row] | None:
+    """The rows of a lookup table, or None if it has too many or a ``text`` value is too long.
+
+    Both bounds apply before anything is fetched, so this is safe on a table of any size.
+    """
+    if_short = F.when(F.octet_length(text) <= MAX_LOOKUP_TEXT_BYTES, F.col(text))
+    head = rows.withColumn(text, if_short).take(max_rows + 1)
+    return head if len(head) <= max_rows and all(row[text] is not None for row in head) else None
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan of few files over all cores before costly work, evenly or by bounded keys.
 

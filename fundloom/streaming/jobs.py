@@ -27,7 +27,10 @@ def stream_news_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the news table current as raw search responses land; unusable ones are set aside."""
+    """Add arriving search responses to the stored news table, setting unusable ones aside.
+
+    Each ticker and link keeps its earliest fetched article, even if that one arrives last.
+    """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     news = LiveNews(outputs, inputs.requests(), inputs.keywords())
     responses = stream_table(spark, data_dir, "news_responses", files_per_batch)
@@ -44,7 +47,10 @@ def stream_daily_sentiment(
     poll_seconds: int | None = None,
     model: SentimentModel | None = None,
 ) -> DataFrame:
-    """Deduplicate, score and total articles per ticker and day as search hits arrive."""
+    """Keep the sentiment totals per ticker and day in step with arriving search hits.
+
+    A hit that precedes the stored one for its link takes its place in the totals.
+    """
     outputs = Store(spark, store)
     sentiment = DailySentiment(outputs, model or Inputs(spark, data_dir).word_model())
     hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
@@ -60,7 +66,10 @@ def stream_price_features(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each fund's latest return, averages, volatility and breakout flags current."""
+    """Keep one row per fund with the features of its latest bar, as deliveries arrive.
+
+    Corrections and late bars count, so the row is what a full rebuild would give.
+    """
     outputs = Store(spark, store)
     latest = LatestFeatures(outputs)
     feed = stream_table(spark, data_dir, "bar_feed", files_per_batch)
@@ -76,7 +85,10 @@ def stream_keyword_windows(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Count each keyword's hits and funds in 24-hour windows that start every 6 hours."""
+    """Count each keyword's hits and funds in 24-hour windows that start every 6 hours.
+
+    The windows go by fetch time, and show a theme rising or fading within a day.
+    """
     outputs = Store(spark, store)
     windows = KeywordWindows(outputs, Inputs(spark, data_dir).keywords())
     hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
@@ -92,7 +104,10 @@ def stream_news_bursts(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Group each fund's hits into bursts that more than 6 quiet hours separate."""
+    """Group each fund's hits into bursts that more than 6 quiet hours separate.
+
+    A burst is roughly one story. A late hit can join two bursts into one.
+    """
     outputs = Store(spark, store)
     tracker = Bursts(outputs)
     hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
@@ -108,7 +123,10 @@ def stream_news_price_join(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Attach the headlines of the same day and the day before to price moves of 3% or more."""
+    """Attach the headlines of the same day and the day before to price moves of 3% or more.
+
+    They are the first candidates for what caused the move. Matches are only ever appended.
+    """
     outputs = Store(spark, store)
     matches = headlines_of_moves(
         stream_table(spark, data_dir, "bar_feed", files_per_batch),

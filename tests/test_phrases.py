@@ -5,9 +5,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from fundloom.operators.phrases import MAX_BROADCAST_PHRASE_BYTES, PhraseMatcher
-from fundloom.sources.tables import small_table
-from tests.support import physical_plan, tuples
+from fundloom.catalog import JOBS
+from fundloom.operators.phrases import PhraseMatcher
+from fundloom.sources.tables import MAX_LOOKUP_TEXT_BYTES, small_table
+from tests.awkward_data import awkward_tables
+from tests.support import assert_same_rows, defined_result, physical_plan, tuples, write_tables
 
 
 def tag(spark, texts, phrases, **options):
@@ -33,11 +35,22 @@ def test_matches_equal_a_search_for_each_phrase(spark, max_broadcast, joined):
 
 
 def test_an_overlong_phrase_is_not_broadcast_but_still_matched(spark):
-    phrase = "ab" * MAX_BROADCAST_PHRASE_BYTES
+    phrase = "ab" * MAX_LOOKUP_TEXT_BYTES
     tagged = tag(spark, [phrase[1:], f"<{phrase}>"], [phrase])
     assert tuples(tagged, "found") == [([],), ([phrase],)]
     assert "Join" in physical_plan(tagged)
 
 
+@pytest.mark.parametrize(
+    "name", ["collect_archive_news", "keyword_sentiment", "stream_news_ingest", "extract_keywords"]
+)
+def test_jobs_match_their_definitions_when_phrases_are_joined(spark, tmp_path, name):
+    tables, overlong = awkward_tables(), "up " * MAX_LOOKUP_TEXT_BYTES
+    tables["keyword_lexicon"].append((None, "company", overlong))
+    tables["search_phrases"].append(("ZORVA", 9, overlong, "etf"))
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(JOBS[name](spark, data_dir), defined_result(data_dir, name))
+
+
 def test_an_empty_dictionary_gives_empty_lists(spark):
     assert tuples(tag(spark, ["text"], [""])) == [("text", [])]
