@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import SECONDS_PER_HOUR, time_slot, utc_day
 from fundloom.models.scorers import SentimentModel
-from fundloom.operators.keys import having_keys, within_range_of
+from fundloom.operators.keys import having_keys, look_up, within_range_of
 from fundloom.operators.keywords import with_keywords
 from fundloom.operators.news import HIT_ORDER, RESPONSE_ORDER, attribute, hit_articles
 from fundloom.operators.phrases import PhraseMatcher
 from fundloom.operators.sentiment import daily_totals, with_sentiment
-from fundloom.sources.files import cached
+from fundloom.sources.files import cached, materialize
 from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.responses import parse_responses, response_articles, unusable_responses
@@ -53,9 +53,9 @@ class Sightings:
         self.links.follow(self._hits, self._touched_links)
 
     def _touched_links(self, seen: int) -> DataFrame:
-        hits = self._hits.read()
+        hits = self._hits.changes(seen)
         if seen:
-            hits = having_keys(hits, self._hits.changes(seen).select(*ARTICLE_KEY).distinct())
+            hits = self._hits.matching(hits.select(*ARTICLE_KEY))
         hit = F.struct(*HIT_ORDER, "title")
         first, last = F.min(hit), F.max(hit)
         return hits.groupBy(*ARTICLE_KEY).agg(
@@ -80,17 +80,17 @@ class DailySentiment:
     def merge(self, hits: DataFrame) -> None:
         """Score only the hits that are new or precede a stored one, and correct their days."""
         first = hit_articles(self.articles.winners(hits, HIT_ORDER))
-        self.articles.upsert(with_sentiment(first, self._model))
+        self.articles.upsert(with_sentiment(first, self._model).withColumn("day", utc_day("date")))
         self.totals.follow(self.articles, self._touched_days)
 
     def _touched_days(self, seen: int) -> DataFrame:
         if not seen:
             return daily_totals(self.articles.read())
         added = self.articles.changes(seen)
-        displaced = having_keys(self.articles.read(as_of=seen), added.select(*ARTICLE_KEY))
-        day = utc_day("date").alias("day")
-        days = added.unionByName(displaced).select("ticker", day).dropna().distinct()
-        totals = daily_totals(having_keys(self.articles.read().select("*", day), days))
+        displaced = self.articles.matching(added.select(*ARTICLE_KEY), as_of=seen)
+        days = added.unionByName(displaced).select("ticker", "day").dropna().distinct()
+        days = materialize(days, "days")
+        totals = daily_totals(self.articles.matching(days))
         touched = days.toDF(*BAR_KEY).join(totals, list(BAR_KEY), "left")
         return touched.withColumn("_deleted", F.col("n_articles").isNull())
 
@@ -138,11 +138,9 @@ class KeywordWindows:
         return (
             tags.groupBy(tags.columns)
             .count()
-            .withColumn("slot_before", F.lag("slot").over(slots))
+            .withColumn("previous", F.lag("slot").over(slots))
             .withColumn("first_slot", F.explode(windows))
-            .withColumn(
-                "first_of_ticker", F.expr("slot_before IS NULL OR slot_before < first_slot")
-            )
+            .withColumn("first_of_ticker", F.expr("previous IS NULL OR previous < first_slot"))
         )
 
 
@@ -166,31 +164,38 @@ class Bursts:
         self.bursts.follow(self._hits, self._touched_bursts)
 
     def _touched_bursts(self, seen: int) -> DataFrame:
-        spans = self._hits.changes(seen).groupBy("ticker", "slot").agg(
+        new = self._hits.changes(seen)
+        spans = new.groupBy("ticker", "slot").agg(
             F.min("date").alias("start"), F.max("date").alias("end"), F.lit(True).alias("is_new")
         )
-        if seen:
-            stored = self.bursts.read().withColumnsRenamed({"first_at": "start", "last_at": "end"})
-            known = having_keys(stored.select("ticker", "start", "end"), spans.select("ticker"))
-            spans = spans.unionByName(known, allowMissingColumns=True)
-        merged = self._merge_spans(spans)
-        slots = F.sequence(*(time_slot(edge, self.QUIET_HOURS) for edge in ("first_at", "last_at")))
-        burst = ["ticker", "first_at", "last_at"]
-        recounted = (
-            merged.select(burst)
-            .distinct()
-            .withColumn("slot", F.explode(slots))
-            .join(self._hits.read(), ["ticker", "slot"])
-            .groupBy(burst)
-            .agg(F.count("*").alias("n_hits"), F.count_distinct("link").alias("n_links"))
-        )
         if not seen:
-            return recounted
+            return self._count(self._slots_of(self._merge_spans(spans)), new)
+
+        stored = self.bursts.matching(new.select("ticker"))
+        known = stored.selectExpr("ticker", "first_at AS start", "last_at AS end")
+        all_spans = spans.unionByName(known, allowMissingColumns=True)
+        merged = materialize(self._merge_spans(all_spans), "spans")
+        slots = self._slots_of(merged)
+        recounted = self._count(slots, self._hits.matching(slots.select("ticker", "slot")))
         joined_on = merged.where("is_new IS NULL AND start > first_at")
         absorbed = joined_on.selectExpr("ticker", "start AS first_at")
         touched = recounted.unionByName(absorbed, allowMissingColumns=True)
         return touched.withColumn("_deleted", F.col("n_hits").isNull())
 
+    def _slots_of(self, merged: DataFrame) -> DataFrame:
+        """One row per burst and slot that it covers."""
+        edges = (time_slot(edge, self.QUIET_HOURS) for edge in ("first_at", "last_at"))
+        bursts = merged.select("ticker", "first_at", "last_at").distinct()
+        return bursts.withColumn("slot", F.explode(F.sequence(*edges)))
+
+    @staticmethod
+    def _count(slots: DataFrame, hits: DataFrame) -> DataFrame:
+        return (
+            look_up(hits, slots, ["ticker", "slot"], "inner")
+            .groupBy("ticker", "first_at", "last_at")
+            .agg(F.count("*").alias("n_hits"), F.count_distinct("link").alias("n_links"))
+        )
+
     def _merge_spans(self, spans: DataFrame) -> DataFrame:
         """Give each span the bounds of its burst, keeping only bursts that hold a new span."""
         in_time = Window.partitionBy("ticker").orderBy("start", "end")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.numbers import finite
 from fundloom.operators.bars import clean_bars, has_bar_key, newest_delivery_first
 from fundloom.operators.features import LONGEST_FRAME, channel, feature_table, momentum, trend
-from fundloom.operators.keys import first_per_key, having_keys, lacking_keys
+from fundloom.operators.keys import first_per_key, lacking_keys
 from fundloom.operators.returns import LABEL_ROWS, simple_returns, volatility, with_log_return
 from fundloom.operators.rolling import last_known, ticker_history, with_features
 from fundloom.sources.files import materialize
@@ -45,15 +45,14 @@ class PriceHistory:
         self.features.follow(self.bars, self._affected_features)
 
     def _affected_features(self, seen: int) -> DataFrame:
-        bars = self.bars.read().select(*BAR_COLUMNS)
         if not seen:
-            return feature_table(bars)
+            return feature_table(self.bars.read().select(*BAR_COLUMNS))
         delivered = self.bars.changes(seen).select(*BAR_COLUMNS)
-        replaced = having_keys(self.bars.read(as_of=seen), delivered.select(*BAR_KEY))
+        replaced = self.bars.matching(delivered.select(*BAR_KEY), as_of=seen)
         changed = materialize(lacking_keys(delivered, replaced.select(*BAR_COLUMNS)), "changes")
         histories = (
-            having_keys(bars, changed.select("ticker").distinct())
-            .withColumn("_changed", F.lit(False))
+            self.bars.matching(changed.select("ticker"))
+            .select(*BAR_COLUMNS, F.lit(False).alias("_changed"))
             .unionByName(changed.withColumn("_changed", F.lit(True)))
             .repartition("ticker")
         )
@@ -122,7 +121,7 @@ class LatestFeatures:
         bars = feed.where(is_mergeable()).select("ticker", *bar)
         dates = bars.select(*BAR_KEY)
         if self._table.version:
-            stored = having_keys(self._table.read(), bars.select("ticker").distinct())
+            stored = self._table.matching(bars.select("ticker"))
             bars = bars.unionByName(stored.select("ticker", F.inline("recent")))
             dates = dates.unionByName(stored.select("ticker", F.explode("dates").alias("date")))
         newest_first = F.sort_array(F.collect_list(F.struct(*bar)), asc=False)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.columns import ColumnOrName
 
+# A sieve has at most this many rows of 64 bits, however many keys it stands for.
+SIEVE_WORDS = 1 << 20
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, place: str
@@ -48,6 +51,19 @@ def lacking_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return look_up(rows, unwanted, unwanted.columns, "left_anti")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Without a shuffle, drop most rows that ``having_keys`` would drop, and none that it keeps.
+
+    The wanted keys are hashed into a bitmap of bounded size, which can be broadcast when the keys
+    themselves are too many. Their types must be those of the rows.
+    """
+    digest = f"xxhash64({', '.join(wanted.columns)})"
+    word, bit = F.expr(f"pmod({digest} >> 6, {SIEVE_WORDS})"), F.expr(f"1L << int({digest} & 63)")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def within_range_of(rows: DataFrame, other: DataFrame, column: str, margin: int = 0) -> DataFrame:
     """The rows whose ``column`` lies in the range that it spans in ``other``, plus a margin.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.keys import first_per_key, look_up
+from fundloom.operators.keys import first_per_key, look_up, sieve
 from fundloom.sources.files import materialize
 from fundloom.sources.tables import collect_if_small
 
@@ -21,9 +21,6 @@ MAX_BROADCAST_PHRASES = 100_000
 # The lengths in bytes that the anchor of a phrase can have.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 
-# The sieve has at most this many rows of 64 bits, whatever the size of the dictionary.
-SIEVE_WORDS = 1 << 20
-
 
 class PhraseMatcher:
     """A dictionary of phrases, measured once and then applied to any number of tables.
@@ -59,7 +56,7 @@ class PhraseMatcher:
         texts = rows.select(text.alias("text"), F.xxhash64(text).alias("_text_id")).distinct()
         grams = _with_grams(texts.withColumn("width", F.explode(F.lit(widths))), "text")
         candidates = (
-            _sieve(grams, anchors)
+            sieve(grams, anchors.select("gram"))
             .join(anchors, "gram")
             .groupBy("_text_id")
             .agg(F.collect_set("phrase").alias("_candidates"))
@@ -91,14 +88,6 @@ def _rarest_anchors(phrases: DataFrame) -> DataFrame:
     return first_per_key(counted, ["phrase"], ["count", "gram"]).drop("count")
 
 
-def _sieve(grams: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Before any shuffle, drop grams that a fixed-size bitmap shows to be no anchor."""
-    word, bit = F.expr(f"pmod(gram >> 6, {SIEVE_WORDS})"), F.expr("1L << int(gram & 63)")
-    bitmap = anchors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    maybe_anchor = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return grams.join(F.broadcast(bitmap), maybe_anchor, "left_semi")
-
-
 def _automaton_search(phrases: list[str]) -> Callable[[Column], Column]:
     @F.arrow_udf("array<string>")
     def find_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

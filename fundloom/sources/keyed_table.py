@@ -1,19 +1,24 @@
 """Upserts on plain Parquet: an output whose versions hold only the rows that changed."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.columns import ColumnOrName
-from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, within_range_of
+from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, sieve, within_range_of
 from fundloom.sources.outputs import Output, Version
 
 # With more layers than this the newest are merged into one, so that reads stay cheap.
 MAX_LAYERS = 16
 
+# A table with more rows than this is sieved before a lookup, so that little of it is shuffled.
+SIEVE_ABOVE_ROWS = 5_000_000
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A stored table with one row per key.
@@ -38,12 +43,12 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a version."""
-        *changes, base = self._layers(as_of)
-        rows = self._scan([base])
-        if changes:
-            kept = lacking_keys(rows, self._scan(changes).select(self._keys))
-            rows = kept.unionByName(self._newest(changes))
-        return _visible(rows)
+        return _visible(self._overlay(self._layers(as_of), lambda rows: rows))
+
+    def matching(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that equal some row of ``wanted`` in all of its columns."""
+        narrow = partial(self._having_keys, wanted=wanted)
+        return _visible(self._overlay(self._layers(as_of), narrow))
 
     def changes(self, after: int) -> DataFrame:
         """The rows that were inserted or updated after a version."""
@@ -69,7 +74,7 @@ class KeyedTable:
             stored = self._scan(self._layers())
             if self._rising:
                 stored = within_range_of(stored, rows, self._rising)
-            rivals = having_keys(stored, rows.select(self._keys).distinct())
+            rivals = self._having_keys(stored, rows.select(self._keys))
             contest = contest.unionByName(rivals, allowMissingColumns=True)
         first = first_per_key(contest, self._keys, [*order, F.asc_nulls_first("_new")])
         return first.where("_new").select(rows.columns)
@@ -84,6 +89,20 @@ class KeyedTable:
         if seen < (latest := source.version):
             self.upsert(derive(seen), source_version=latest)
 
+    def _overlay(self, layers: list[Version], narrow: Narrowing) -> DataFrame:
+        """Each key's newest row. The bottom layer is the large one, so it is narrowed first."""
+        *changes, base = layers
+        rows = narrow(self._scan([base]))
+        if not changes:
+            return rows
+        kept = lacking_keys(rows, self._scan(changes).select(self._keys))
+        return kept.unionByName(narrow(self._newest(changes)))
+
+    def _having_keys(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        if sum(layer.n_rows for layer in self._layers()) > SIEVE_ABOVE_ROWS:
+            stored = sieve(stored, wanted)
+        return having_keys(stored, wanted.distinct())
+
     def _versions(self) -> Iterator[Version]:
         return filter(_matters, self._output.versions())
 
@@ -114,9 +133,6 @@ class KeyedTable:
 class Ledger(KeyedTable):
     """A keyed table whose rows never change, such as the deliveries that have been seen."""
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        return _visible(self._scan(self._layers(as_of)))
-
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key that is not stored yet."""
         return self.winners(rows, order=())
@@ -125,6 +141,9 @@ class Ledger(KeyedTable):
         """Store the rows that are not stored yet."""
         self.upsert(self.unseen(rows))
 
+    def _overlay(self, layers: list[Version], narrow: Narrowing) -> DataFrame:
+        return narrow(self._scan(layers))
+
     def _newest(self, versions: Sequence[Version]) -> DataFrame:
         return self._scan(versions)
 

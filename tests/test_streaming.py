@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom.catalog import JOBS
+from fundloom.sources import keyed_table
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import INPUT_TABLES
 from tests.support import (
@@ -57,6 +58,18 @@ def test_a_stream_resumes_after_a_stop(
     assert_same_rows(result, defined_result(awkward_dir, name))
 
 
+@pytest.mark.parametrize(("name", "table"), [stream[:2] for stream in STREAMS])
+def test_sieving_a_large_store_changes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name, table
+):
+    monkeypatch.setattr(keyed_table, "SIEVE_ABOVE_ROWS", 0)
+    data_dir = copy_static_tables(awkward_dir, tmp_path, table)
+    for batch in shuffled_batches(awkward_dir, table, 2):
+        land(data_dir, table, batch)
+    result = JOBS[name](spark, data_dir, files_per_batch=1)
+    assert_same_rows(result, defined_result(awkward_dir, name))
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path, store):
     name, output = "stream_price_features", Store(spark, store)["latest_features"]
     first, second = shuffled_batches(awkward_dir, "bar_feed", 2)
