@@ -1,23 +1,71 @@
 """Each operator applied to its whole table, as a function of (spark, data_dir)."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm import mixing, personal_data, quality_rules, warc
+from fundloom.llm import (
+    grid_join,
+    language_model,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    warc,
+)
+from fundloom.llm.sketches import Similarity
 from fundloom.sources.files import scratch_path
 from fundloom.sources.tables import spread, table_path
 
 TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "labels": ("doc_id", "quality"),
+    "pages": ("page_id", "url", "html"),
+    "embeddings": ("vec_id", "embedding", "label"),
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name)).select(*TABLES[name])
+
+
+def default_tokenizer_file() -> str:
+    """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces of a packing with the CRC-32 of their ids, and the ids themselves last."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    placed = ("doc_tokens", "sequence_id", "offset", "copy", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, *placed)
+
+
+def retrieval_packing(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies when related ones fill sequences of 4096 tokens."""
+    docs = _on_all_cores(spark, data_dir, "documents")
+    pieces = packing.pack_documents(docs, tokenizer_file or default_tokenizer_file())
+    return with_checksums(pieces).drop("ids")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts and comments around it."""
+    trees = main_text.fit_extractor(read_corpus_table(spark, data_dir, "pages"))
+    texts = main_text.extract_main_text(_on_all_cores(spark, data_dir, "pages"), trees)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, learnt from the few that have a label."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return quality_classifier.classify_quality(_on_all_cores(spark, data_dir, "documents"), labels)
 
 
 def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +73,11 @@ def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(_on_all_cores(spark, data_dir, "documents"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that cosines of at least 0.93 link, and keep one per group."""
+    return grid_join.group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive every page, storing each payload once, and list the records as they read back."""
     pages = _on_all_cores(spark, data_dir, "pages")
@@ -44,6 +97,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mixture(read_corpus_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model of six sevenths of them; the rest are ``held_out``."""
+    docs = _on_all_cores(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.train_language_model(docs.where(~held_out))
+    scores = language_model.score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's personal data in plain sight, and list it with what was disguised."""
     found = personal_data.find_personal_data(_on_all_cores(spark, data_dir, "documents"))
@@ -64,6 +126,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, and keep one per group."""
+    docs = _on_all_cores(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(docs, Similarity(shingle_words=4))
+
+
 def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = read_corpus_table(spark, data_dir, name)
     return spread(rows, rows.columns[0])

@@ -33,7 +33,10 @@ def of_text(column: str, compute: Callable[[pa.Array], pa.Array], result_type: s
 def map_rows(
     rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition through ``compute``: named tuples in, tuples of ``schema`` out."""
+    """Stream each partition through ``compute``: named tuples in, tuples of ``schema`` out.
+
+    Array values arrive as NumPy arrays.
+    """
     names, arrow_schema = rows.columns, to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -89,4 +92,10 @@ def _tuples(batches: Batches, names: Sequence[str]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             columns = batch.slice(start, _ROWS_AT_ONCE).columns
-            yield from map(record, *(column.to_pylist() for column in columns))
+            yield from map(record, *map(_values, columns))
+
+
+def _values(column: pa.Array) -> Sequence:
+    if pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
