@@ -1,6 +1,6 @@
 """Helpers for naming columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,3 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name that is safe to select even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the table's own."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
