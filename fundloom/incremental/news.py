@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import SECONDS_PER_HOUR, time_slot, utc_day
 from fundloom.models.scorers import SentimentModel
-from fundloom.operators.keys import having_keys, look_up, within_range_of
+from fundloom.operators.keys import having_keys, lacking_keys, look_up
 from fundloom.operators.keywords import with_keywords
 from fundloom.operators.news import HIT_ORDER, RESPONSE_ORDER, attribute, hit_articles
 from fundloom.operators.phrases import PhraseMatcher
@@ -44,7 +44,7 @@ class Sightings:
     """When and how often each ticker and link was found."""
 
     def __init__(self, store: Store):
-        self._hits = Ledger(store["sighted_hits"], ["hit_id"], rising="fetched_at")
+        self._hits = Ledger(store["sighted_hits"], ["hit_id"], clustered_by=ARTICLE_KEY)
         self.links = KeyedTable(store["sighted_links"], ARTICLE_KEY)
 
     def merge(self, hits: DataFrame) -> None:
@@ -70,28 +70,55 @@ class Sightings:
 
 
 class DailySentiment:
-    """The scored first hit of each ticker and link, and their totals per ticker and day."""
+    """The scored first hit of each ticker and link, and their totals per ticker and day.
+
+    A day that gains articles adds them to its stored sums. Only a day that an article has ``vacated``,
+    because an earlier hit took its place, is summed again from the stored articles.
+    """
 
     def __init__(self, store: Store, model: SentimentModel):
         self.articles = KeyedTable(store["live_scored_articles"], ARTICLE_KEY)
-        self.totals = KeyedTable(store["live_daily_sentiment"], BAR_KEY)
+        self.days = KeyedTable(store["live_daily_sentiment"], BAR_KEY, ["date", "ticker"])
         self._model = model
 
+    def totals(self) -> DataFrame:
+        """The ``days`` without the times at which their articles were first and last fetched."""
+        return self.days.read().drop("first_fetch", "last_fetch")
+
     def merge(self, hits: DataFrame) -> None:
         """Score only the hits that are new or precede a stored one, and correct their days."""
-        first = hit_articles(self.articles.winners(hits, HIT_ORDER))
-        self.articles.upsert(with_sentiment(first, self._model).withColumn("day", utc_day("date")))
-        self.totals.follow(self.articles, self._touched_days)
+        scored = with_sentiment(hit_articles(self._winners(hits)), self._model)
+        self.articles.upsert(scored.withColumn("day", utc_day("date")))
+        self.days.follow(self.articles, self._touched_days)
+
+    def _winners(self, hits: DataFrame) -> DataFrame:
+        if not self.articles.version:
+            first = self.articles.winners(hits, HIT_ORDER)
+            return first.withColumn("vacated", F.lit(None).cast("array<date>"))
+        rivals = self.articles.rivals(hits).select(*ARTICLE_KEY, *HIT_ORDER, "day", "vacated")
+        rivals = materialize(rivals, "rivals")
+        held = F.array_union(F.collect_set("day"), F.flatten(F.collect_set("vacated")))
+        vacated = rivals.groupBy(*ARTICLE_KEY).agg(held.alias("vacated"))
+        return look_up(self.articles.winners(hits, HIT_ORDER, rivals), vacated, ARTICLE_KEY)
 
     def _touched_days(self, seen: int) -> DataFrame:
+        def summed(articles: DataFrame) -> DataFrame:
+            fetches = F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch")
+            return daily_totals(articles, further=fetches)
+
         if not seen:
-            return daily_totals(self.articles.read())
+            return summed(self.articles.read())
         added = self.articles.changes(seen)
-        displaced = self.articles.matching(added.select(*ARTICLE_KEY), as_of=seen)
-        days = added.unionByName(displaced).select("ticker", "day").dropna().distinct()
-        days = materialize(days, "days")
-        totals = daily_totals(self.articles.matching(days))
-        touched = days.toDF(*BAR_KEY).join(totals, list(BAR_KEY), "left")
+        vacated = added.select("ticker", F.explode("vacated").alias("day"))
+        gained = lacking_keys(added, vacated)
+        parts = (
+            summed(gained.unionByName(self.articles.matching(vacated)))
+            .unionByName(self.days.matching(gained.select("ticker", "day").toDF(*BAR_KEY)))
+            .unionByName(vacated.toDF(*BAR_KEY), allowMissingColumns=True)
+        )
+        ways = dict.fromkeys(parts.drop(*BAR_KEY).columns, F.sum)
+        ways.update(first_fetch=F.min, last_fetch=F.max)
+        touched = parts.groupBy(*BAR_KEY).agg(*(way(name).alias(name) for name, way in ways.items()))
         return touched.withColumn("_deleted", F.col("n_articles").isNull())
 
 
@@ -102,7 +129,7 @@ class KeywordWindows:
     SLOTS_PER_WINDOW = 4
 
     def __init__(self, store: Store, keywords: PhraseMatcher):
-        self._hits = Ledger(store["tagged_hits"], ["hit_id"], rising="slot")
+        self._hits = Ledger(store["tagged_hits"], ["hit_id"], clustered_by=["slot"])
         self.counts = KeyedTable(store["keyword_windows"], ["window_start", "keyword"])
         self._keywords = keywords
 
@@ -117,7 +144,9 @@ class KeywordWindows:
         new = self._hits.changes(seen)
         tags = self._window_tags(new)
         if seen:
-            nearby = within_range_of(self._hits.read(), new, "slot", self.SLOTS_PER_WINDOW - 1)
+            margin = self.SLOTS_PER_WINDOW - 1
+            around = F.explode(F.sequence(F.col("slot") - margin, F.col("slot") + margin))
+            nearby = self._hits.matching(new.select(around.alias("slot")))
             touched = tags.select("first_slot", "keyword").distinct()
             tags = having_keys(self._window_tags(nearby), touched)
         first_slot, seconds = F.col("first_slot"), self.SLIDE_HOURS * SECONDS_PER_HOUR
@@ -154,7 +183,7 @@ class Bursts:
     QUIET_HOURS = 6
 
     def __init__(self, store: Store):
-        self._hits = Ledger(store["timed_hits"], ["hit_id"], rising="slot")
+        self._hits = Ledger(store["timed_hits"], ["hit_id"], clustered_by=["slot", "ticker"])
         self.bursts = KeyedTable(store["news_bursts"], ["ticker", "first_at"])
 
     def merge(self, hits: DataFrame) -> None:

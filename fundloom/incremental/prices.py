@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.numbers import finite
-from fundloom.operators.bars import clean_bars, has_bar_key, newest_delivery_first
+from fundloom.operators.bars import clean_bars, is_mergeable, newest_delivery_first
 from fundloom.operators.features import LONGEST_FRAME, channel, feature_table, momentum, trend
 from fundloom.operators.keys import first_per_key, lacking_keys
 from fundloom.operators.returns import LABEL_ROWS, simple_returns, volatility, with_log_return
@@ -15,16 +14,11 @@ from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY
 
 
-def is_mergeable() -> Column:
-    """Whether a delivery has the ticker, date and close that it needs to replace a stored bar."""
-    return has_bar_key() & finite("close").isNotNull()
-
-
 class PriceHistory:
     """The stored bars, the deliveries that were set aside, and the features of the bars."""
 
     def __init__(self, store: Store):
-        self.bars = KeyedTable(store["price_history"], BAR_KEY, rising="date")
+        self.bars = KeyedTable(store["price_history"], BAR_KEY, clustered_by=["date", "ticker"])
         self.quarantine = Ledger(store["quarantined_bars"], ["bar_id"])
         self.features = KeyedTable(store["feature_history"], BAR_KEY)
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.columns import ColumnOrName
+from fundloom.functions.columns import ColumnOrName, unused_name
 
 # A sieve has at most this many rows of 64 bits, however many keys it stands for.
 SIEVE_WORDS = 1 << 20
@@ -31,7 +31,8 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key, taken whole."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    place = unused_name(rows, "_place")
+    return top_per_key(rows, keys, order, 1, place).drop(place)
 
 
 def look_up(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,15 +63,3 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def within_range_of(rows: DataFrame, other: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The rows whose ``column`` lies in the range that it spans in ``other``, plus a margin.
-
-    Unlike a join, the range reaches the Parquet scan and lets it skip whole files.
-    """
-    low, high = F.min(column), F.max(column)
-    if margin:
-        low, high = low - margin, high + margin
-    (bounds,) = other.select(low.alias("low"), high.alias("high")).toArrow().to_pylist()
-    return rows.where(F.col(column).between(bounds["low"], bounds["high"]))

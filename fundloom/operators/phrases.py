@@ -48,7 +48,7 @@ class PhraseMatcher:
 
     @cached_property
     def _anchors(self) -> DataFrame:
-        return materialize(_rarest_anchors(self._phrases), "anchors")
+        return materialize(_rarest_anchors(self._phrases), "anchors", lasting=True)
 
     def _tag_by_join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         anchors = self._anchors

@@ -4,12 +4,15 @@ Every total is a partial aggregation first, so a fund that holds most of the new
 than its share of the scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of, utc_day
 from fundloom.functions.text import article_text, has_content
 from fundloom.models.scorers import CLASSES, SentimentModel
+from fundloom.operators.keys import first_per_key
 
 BLANK_SCORES = {"positive": 0, "negative": 0, "neutral": 1}
 
@@ -47,20 +50,33 @@ def with_sentiment(
     )
 
 
-def daily_totals(scored: DataFrame) -> DataFrame:
+def daily_totals(
+    scored: DataFrame, by: Sequence[str] = (), further: Sequence[Column] = ()
+) -> DataFrame:
     """Sum the scores per ticker and UTC day of publication, leaving out undated articles.
 
-    ``n_articles`` counts only articles with a title, although all of them add to the sums.
+    ``n_articles`` counts only articles with a title, although all of them add to the sums. ``by``
+    adds columns to group by, and ``further`` adds aggregates.
     """
-    return _by_ticker_and_day(scored).agg(
+    return _by_ticker_and_day(scored, *by).agg(
         F.sum("finbert_positive").alias("finbert_pos_sum"),
         F.sum("finbert_negative").alias("finbert_neg_sum"),
         F.sum("finbert_neutral").alias("finbert_neu_sum"),
         F.sum("finbert_label").alias("finbert_label_sum"),
         F.count_if(F.col("title") != "").alias("n_articles"),
+        *further,
     )
 
 
+def category_totals(scored: DataFrame) -> DataFrame:
+    """The ``daily_totals`` of each ``category``, with the keyword that most of its articles hold."""
+    key = ["ticker", "category", "date"]
+    terms = scored.withColumn("top_term", F.explode("relevant_keywords"))
+    counts = _by_ticker_and_day(terms, "category", "top_term").count()
+    leading = first_per_key(counts, key, [F.desc("count"), "top_term"]).drop("count")
+    return daily_totals(scored, by=["category"]).join(leading, key)
+
+
 def daily_tone(scored: DataFrame) -> DataFrame:
     """Additive measures of all dated articles per ticker and UTC day, to be combined over days."""
     return _by_ticker_and_day(scored).agg(
@@ -144,5 +160,6 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def _by_ticker_and_day(scored: DataFrame) -> GroupedData:
-    return scored.where(F.col("date").isNotNull()).groupBy("ticker", utc_day("date").alias("date"))
+def _by_ticker_and_day(scored: DataFrame, *others: str) -> GroupedData:
+    dated = scored.where(F.col("date").isNotNull())
+    return dated.groupBy("ticker", *others, utc_day("date").alias("date"))

@@ -4,14 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list["Folder"] | None] = ContextVar("temporary_tables", default=None)
+
 
 class Folder:
-    """The few file operations that Spark's readers and writers lack. None of them deletes."""
+    """The few file operations that Spark's readers and writers lack."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -50,20 +53,40 @@ class Folder:
         if not self._fs.rename(draft, self._path.suffix(f"/{name}")):
             raise OSError(f"could not publish {name} in {self._path.toString()}")
 
+    def _remove(self) -> None:
+        self._fs.delete(self._path, True)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside the shared folder that the cluster names."""
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
-    This cuts the lineage and fixes the values, and the copy outlives any executor.
+    This cuts the lineage and fixes the values, and the copy outlives any executor. Inside a block of
+    ``temporary_scratch`` it ends with the block, unless it is ``lasting``.
     """
-    path = scratch_path(rows.sparkSession, label)
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if not lasting and (tables := _temporary_tables.get()) is not None:
+        tables.append(Folder(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` made inside it."""
+    tables: list[Folder] = []
+    outer = _temporary_tables.set(tables)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for table in tables:
+            table._remove()
 
 
 @contextmanager

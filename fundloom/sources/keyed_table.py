@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.columns import ColumnOrName
-from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, sieve, within_range_of
+from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, sieve
+from fundloom.settings import preferring
+from fundloom.sources.clustering import SMALL_PAGES, Reach, clustered, reach_of, within
 from fundloom.sources.outputs import Output, Version
 
 # With more layers than this the newest are merged into one, so that reads stay cheap.
@@ -27,14 +29,14 @@ class KeyedTable:
     either committed or invisible. A read lays each version over the ones before it.
     """
 
-    def __init__(self, output: Output, keys: Sequence[str], rising: str | None = None):
-        """``rising`` names a column that the key determines and that grows from batch to batch.
+    def __init__(self, output: Output, keys: Sequence[str], clustered_by: Sequence[str] = ()):
+        """``clustered_by`` names columns that the key determines, by default the key itself.
 
-        Lookups then skip the files that lie outside a batch's range of it.
+        A lookup by any of them reads only the pages that can hold its values.
         """
         self._output = output
         self._keys = list(keys)
-        self._rising = rising
+        self._clustered_by = clustered_by or keys
 
     @property
     def version(self) -> int:
@@ -43,38 +45,43 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a version."""
-        return _visible(self._overlay(self._layers(as_of), lambda rows: rows))
+        return _visible(self._overlay(self._layers(as_of), {}, lambda rows: rows))
 
     def matching(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that equal some row of ``wanted`` in all of its columns."""
         narrow = partial(self._having_keys, wanted=wanted)
-        return _visible(self._overlay(self._layers(as_of), narrow))
+        reach = reach_of(wanted, self._clustered_by)
+        return _visible(self._overlay(self._layers(as_of), reach, narrow))
 
     def changes(self, after: int) -> DataFrame:
         """The rows that were inserted or updated after a version."""
         later = takewhile(lambda version: version.number > after, self._versions())
         upserts = [version for version in later if not version.notes.get("merged")]
-        return _visible(self._newest(upserts)) if upserts else self.read().limit(0)
+        return _visible(self._newest(upserts, {})) if upserts else self.read().limit(0)
 
     def upsert(self, rows: DataFrame, **notes: int) -> None:
         """Insert or replace rows, at most one per key. A true ``_deleted`` removes the key."""
         if "_deleted" not in rows.columns:
             rows = rows.withColumn("_deleted", F.lit(False))
-        self._output.write(rows, counted=True, extends=self.version, **notes)
+        self._write(rows, extends=self.version, **notes)
         if len(layers := self._layers()) > MAX_LAYERS:
             self._merge_layers(layers, notes)
 
-    def winners(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-        """Of ``rows``, the first per key in ``order``, if it comes before every row stored for it.
+    def rivals(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of these rows, including some that were since replaced."""
+        stored = self._scan(self._layers(), reach_of(rows, self._clustered_by))
+        return self._having_keys(stored, rows.select(self._keys))
+
+    def winners(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], rivals: DataFrame | None = None
+    ) -> DataFrame:
+        """Of ``rows``, the first per key in ``order``, if it comes before all of its ``rivals``.
 
         Upserting only winners makes a table independent of the order of its batches and of replays.
         """
         contest = rows.withColumn("_new", F.lit(True))
         if self.version:
-            stored = self._scan(self._layers())
-            if self._rising:
-                stored = within_range_of(stored, rows, self._rising)
-            rivals = self._having_keys(stored, rows.select(self._keys))
+            rivals = self.rivals(rows) if rivals is None else rivals
             contest = contest.unionByName(rivals, allowMissingColumns=True)
         first = first_per_key(contest, self._keys, [*order, F.asc_nulls_first("_new")])
         return first.where("_new").select(rows.columns)
@@ -89,14 +96,14 @@ class KeyedTable:
         if seen < (latest := source.version):
             self.upsert(derive(seen), source_version=latest)
 
-    def _overlay(self, layers: list[Version], narrow: Narrowing) -> DataFrame:
+    def _overlay(self, layers: list[Version], reach: Reach, narrow: Narrowing) -> DataFrame:
         """Each key's newest row. The bottom layer is the large one, so it is narrowed first."""
         *changes, base = layers
-        rows = narrow(self._scan([base]))
+        rows = narrow(self._scan([base], reach))
         if not changes:
             return rows
-        kept = lacking_keys(rows, self._scan(changes).select(self._keys))
-        return kept.unionByName(narrow(self._newest(changes)))
+        kept = lacking_keys(rows, self._scan(changes, reach).select(self._keys))
+        return kept.unionByName(narrow(self._newest(changes, reach)))
 
     def _having_keys(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         if sum(layer.n_rows for layer in self._layers()) > SIEVE_ABOVE_ROWS:
@@ -117,16 +124,23 @@ class KeyedTable:
         count = len(layers) // 2 + 1
         while count < len(layers) and layers[count].n_rows <= sum(v.n_rows for v in layers[:count]):
             count += 1
-        rows = self._newest(layers[:count]).drop("_version")
+        rows = self._newest(layers[:count], {}).drop("_version")
         below = layers[count - 1].notes["extends"]
-        self._output.write(rows, counted=True, merged=True, extends=below, **notes)
+        self._write(rows, merged=True, extends=below, **notes)
+
+    def _write(self, rows: DataFrame, **notes: int) -> None:
+        with preferring(rows.sparkSession, SMALL_PAGES):
+            self._output.write(clustered(rows, self._clustered_by), counted=True, **notes)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        parts = (self._output.read(v).withColumn("_version", F.lit(v.number)) for v in versions)
+    def _scan(self, versions: Sequence[Version], reach: Reach) -> DataFrame:
+        parts = (
+            within(self._output.read(version), reach).withColumn("_version", F.lit(version.number))
+            for version in versions
+        )
         return reduce(DataFrame.unionByName, parts)
 
-    def _newest(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._scan(versions)
+    def _newest(self, versions: Sequence[Version], reach: Reach) -> DataFrame:
+        rows = self._scan(versions, reach)
         return first_per_key(rows, self._keys, [F.desc("_version")]) if len(versions) > 1 else rows
 
 
@@ -141,11 +155,11 @@ class Ledger(KeyedTable):
         """Store the rows that are not stored yet."""
         self.upsert(self.unseen(rows))
 
-    def _overlay(self, layers: list[Version], narrow: Narrowing) -> DataFrame:
-        return narrow(self._scan(layers))
+    def _overlay(self, layers: list[Version], reach: Reach, narrow: Narrowing) -> DataFrame:
+        return narrow(self._scan(layers, reach))
 
-    def _newest(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions)
+    def _newest(self, versions: Sequence[Version], reach: Reach) -> DataFrame:
+        return self._scan(versions, reach)
 
 
 def _matters(version: Version) -> bool:

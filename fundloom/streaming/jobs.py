@@ -15,7 +15,7 @@ from fundloom.settings import STATE_ON_DISK, preferring
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
 from fundloom.sources.tables import stream_table
-from fundloom.streaming.moves import headlines_of_moves
+from fundloom.streaming.moves import headlines_of_moves, lanes_for
 from fundloom.streaming.runner import FILES_PER_BATCH, merging, run_stream
 
 
@@ -55,7 +55,7 @@ def stream_daily_sentiment(
     sentiment = DailySentiment(outputs, model or Inputs(spark, data_dir).word_model())
     hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
     run_stream(merging(hits, sentiment.merge), outputs, "sentiment", poll_seconds)
-    return sentiment.totals.read()
+    return sentiment.totals()
 
 
 def stream_price_features(
@@ -122,15 +122,23 @@ def stream_news_price_join(
     store: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Attach the headlines of the same day and the day before to price moves of 3% or more.
 
-    They are the first candidates for what caused the move. Matches are only ever appended.
+    They are the first candidates for what caused the move. Matches are only ever appended. A
+    fund's day is spread over so many ``lanes``, by default enough for the hits landed so far. The
+    state is kept by lane, so a store keeps the number that it was created with.
     """
     outputs = Store(spark, store)
+    layout = outputs["move_lanes"]
+    if not layout.exists():
+        landed = Inputs(spark, data_dir).table("news_hits")
+        layout.publish(lambda _: {"lanes": lanes or lanes_for(landed)})
     matches = headlines_of_moves(
         stream_table(spark, data_dir, "bar_feed", files_per_batch),
         stream_table(spark, data_dir, "news_hits", files_per_batch),
+        layout.current().notes["lanes"],
     )
     path = f"{outputs.path}/move_headlines"
     appending = matches.writeStream.format("parquet").option("path", path)

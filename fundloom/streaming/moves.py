@@ -1,9 +1,5 @@
 """A stream-to-stream join of large price moves and the headlines around them."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +10,20 @@ from fundloom.operators.news import hit_articles
 
 MIN_MOVE = 0.03
 
-# The hits of one ticker and day are spread over this many join keys. A store keeps its state under
-# these keys, so the number must not change while the store is in use.
-LANES = 8
+MIN_LANES = 8
+HITS_PER_LANE = 20_000
+
+
+def lanes_for(hits: DataFrame) -> int:
+    """Over how many join keys to spread a fund's day, going by the busiest one in these hits."""
+    days = hit_articles(hits).dropna(subset="date").groupBy("ticker", utc_day("date")).count()
+    (busiest,) = days.select(F.max("count")).first()
+    return max(MIN_LANES, (busiest or 0) // HITS_PER_LANE + 1)
 
 
-def headlines_of_moves(feed: DataFrame, hits: DataFrame, min_move: float = MIN_MOVE) -> DataFrame:
+def headlines_of_moves(
+    feed: DataFrame, hits: DataFrame, lanes: int = MIN_LANES, min_move: float = MIN_MOVE
+) -> DataFrame:
     """Pair each large open-to-close move with its ticker's hits of that day and the day before.
 
     Moves are few, so each is copied to both days and to every lane. That makes the date range an
@@ -30,30 +34,16 @@ def headlines_of_moves(feed: DataFrame, hits: DataFrame, min_move: float = MIN_M
         feed.where(has_bar_key() & is_positive("open") & is_positive("close"))
         .selectExpr("bar_id", "ticker", "date", "try_divide(close, open) - 1 AS move")
         .where(F.abs("move") >= min_move)
-        .transform(_once_each, "bar_id")
+        .dropDuplicates(["bar_id"])
         .withColumn("day", F.explode(F.array("date", F.date_sub("date", 1))))
-        .withColumn("lane", F.explode(F.lit(list(range(LANES)))))
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     )
     headlines = (
         hit_articles(hits)
         .selectExpr("hit_id", "ticker", "date AS published", "title")
         .dropna(subset="published")
-        .transform(_once_each, "hit_id")
-        .withColumns({"day": utc_day("published"), "lane": F.pmod(F.hash("hit_id"), F.lit(LANES))})
+        .dropDuplicates(["hit_id"])
+        .withColumns({"day": utc_day("published"), "lane": F.pmod(F.hash("hit_id"), F.lit(lanes))})
     )
     matches = movers.join(headlines, ["ticker", "day", "lane"])
     return matches.select("bar_id", "hit_id", "ticker", "date", "move", "published", "title")
-
-
-def _once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeated deliveries.
-
-    A stream has no partial aggregation for this, so each task first drops the copies that it holds
-    itself. Otherwise a flood of one delivery would all be shuffled to one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fundloom.sources.files import temporary_scratch
 from fundloom.sources.outputs import Store
 
 FILES_PER_BATCH = 1000
@@ -25,4 +26,9 @@ def run_stream(writer: DataStreamWriter, store: Store, name: str, poll_seconds:
 
 def merging(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each batch to ``merge``. After a stop, the last may be handed again."""
-    return stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+
+    def merge_and_tidy(batch: DataFrame, _: int) -> None:
+        with temporary_scratch():
+            merge(batch)
+
+    return stream.writeStream.foreachBatch(merge_and_tidy)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from fundloom.catalog import JOBS
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -23,6 +24,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -54,6 +60,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables at a small scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -79,3 +87,13 @@ def data_dir(request):
 def store(tmp_path):
     """A folder for a job's outputs that does not exist yet."""
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on a few rows; the tables that are not named are empty."""
+
+    def run_job(name, **tables):
+        return JOBS[name](spark, write_tables(tmp_path_factory.mktemp("few"), **tables))
+
+    return run_job

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import json
 import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pytest import approx
 
 from fundloom.models.scorers import CLASSES, BatchModel
 from fundloom.plans.definitions import definition
@@ -164,9 +166,33 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_read(spark, work) -> int:
+    """How many rows the scans of files give while ``work`` runs, from the session's event log."""
+
+    def log_so_far() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    def scan_counters(node):
+        if node["nodeName"].startswith(("Scan parquet", "Scan csv", "Scan text")):
+            yield from (m["accumulatorId"] for m in node["metrics"] if "output rows" in m["name"])
+        for child in node["children"]:
+            yield from scan_counters(child)
+
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    start = log_so_far()
+    work()
+    with log.open("rb") as file:
+        file.seek(start)
+        events = list(map(json.loads, file.read(log_so_far() - start).splitlines()))
+    counters = {n for e in events if "sparkPlanInfo" in e for n in scan_counters(e["sparkPlanInfo"])}
+    tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    return sum(int(a["Update"]) for task in tasks for a in task["Accumulables"] if a["ID"] in counters)
+
+
 def values(rows: DataFrame, column: str, *order: str) -> list:
     """One column as a list, sorted by other columns or else by itself."""
-    return [row[column] for row in rows.orderBy(*order or [column]).collect()]
+    return [row[0] for row in rows.orderBy(*order or [column]).select(column).collect()]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -175,6 +201,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(record.values()) for record in records), key=_nulls_first)
 
 
+def about(*rows: tuple) -> list[tuple]:
+    """Expected rows whose floats may differ by rounding."""
+    return [tuple(approx(v) if isinstance(v, float) else v for v in row) for row in rows]
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal names, types and rows in any order, allowing for float noise."""
     actual, expected = _canonical(actual), _canonical(expected)

@@ -1,6 +1,7 @@
 """Stored tables end up the same however batches are cut, ordered, stopped or replayed."""
 
 import shutil
+from functools import partial
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from fundloom.plans.inputs import Inputs
 from fundloom.plans.sentiment_jobs import refresh_daily_sentiment
 from fundloom.sources import keyed_table
 from fundloom.sources.outputs import Store
+from fundloom.sources.schemas import BAR_VALUES
 from fundloom.sources.tables import read_table
 from tests.support import (
     RecordingModel,
@@ -23,6 +25,7 @@ from tests.support import (
     frame,
     hit,
     moment,
+    rows_read,
     shuffled_batches,
     stopping_before_commit,
     tuples,
@@ -123,7 +126,8 @@ def test_sightings_survive_disorder_stops_and_replays(spark, awkward_dir, store)
     assert_same_rows(sightings.links.read(), defined_result(awkward_dir, "merge_news_runs"))
 
 
-def test_a_refresh_scores_only_new_articles_and_touches_only_their_days(spark, tmp_path, store):
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_refresh_scores_only_new_articles_and_a_replay_agrees(spark, tmp_path, store, stopped):
     hits = [
         hit(1, "a", title="kept"),
         hit(2, "b", title="quiet", published=24),
@@ -137,12 +141,13 @@ def test_a_refresh_scores_only_new_articles_and_touches_only_their_days(spark, t
         totals = refresh_daily_sentiment(spark, data_dir, store=store, model=model, since=day(3))
         return tuples(totals, "date", "n_articles", "change")
 
-    assert refresh() == [(day(0), 2, "updated"), (day(1), 1, "unchanged"), (day(4), 1, "inserted")]
-    assert refresh() == [
-        (day(0), 2, "unchanged"),
-        (day(1), 1, "unchanged"),
-        (day(4), 1, "unchanged"),
-    ]
+    changes = [(day(0), 2, "updated"), (day(1), 1, "unchanged"), (day(4), 1, "inserted")]
+    if stopped:
+        DailySentiment(Store(spark, store), model).merge(frame(spark, "news_hits", hits[:2]))
+        with stopping_before_commit("live_daily_sentiment"), pytest.raises(Stopped):
+            refresh()
+    assert refresh() == changes
+    assert refresh() == changes
     assert model.texts() == ["fresh", "kept", "late", "quiet"]
 
 
@@ -150,7 +155,46 @@ def test_an_earlier_hit_takes_the_place_of_a_later_one_and_empties_its_day(spark
     sentiment = DailySentiment(Store(spark, store), RecordingModel(tmp_path))
     sentiment.merge(frame(spark, "news_hits", [hit(2, "a", fetched=9, published=24)]))
     sentiment.merge(frame(spark, "news_hits", [hit(1, "a")]))
-    assert tuples(sentiment.totals.read(), "date", "n_articles") == [(day(0), 1)]
+    assert tuples(sentiment.totals(), "date", "n_articles") == [(day(0), 1)]
+
+
+def test_an_article_that_moves_twice_while_the_totals_lag_counts_once(spark, tmp_path, store):
+    sentiment = DailySentiment(Store(spark, store), RecordingModel(tmp_path))
+    sentiment.merge(frame(spark, "news_hits", [hit(3, "a", fetched=9), hit(4, "b")]))
+    with stopping_before_commit("live_daily_sentiment"), pytest.raises(Stopped):
+        sentiment.merge(frame(spark, "news_hits", [hit(2, "a", fetched=5, published=24)]))
+    sentiment.merge(frame(spark, "news_hits", [hit(1, "a", published=48), hit(5, "c")]))
+    assert tuples(sentiment.totals(), "date", "n_articles") == [(day(0), 2), (day(2), 1)]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, empty_dir, store, settings):
+    size = 200_000
+    one = frame(spark, "news_hits", [hit(size, "new", ticker="7")])
+    varied = {
+        "hit_id": "id",
+        "link": "string(id)",
+        "ticker": "string(id % 200)",
+        "published_at": "string(date_add(DATE '2024-01-01', int(id % 499)))",
+    }
+    many = spark.range(size).crossJoin(one.drop(*varied))
+    many = many.selectExpr(*(f"{varied.get(name, name)} AS {name}" for name in one.columns))
+    outputs = Store(spark, store)
+    sentiment = DailySentiment(outputs, Inputs(spark, empty_dir).word_model())
+    for table in (sentiment, Sightings(outputs), Bursts(outputs)):
+        with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            table.merge(many)
+        assert rows_read(spark, partial(table.merge, one)) < size / 10
+    assert sum(values(sentiment.totals(), "n_articles")) == size + 1
+
+
+def test_one_old_restated_bar_does_not_widen_the_scan_to_all_later_history(spark, store):
+    size, prices = 200_000, (f"1D AS {name}" for name in BAR_VALUES)
+    keys = ("string(id % 400) AS ticker", "date_add(DATE '2024-01-01', int(id div 400)) AS date")
+    history = PriceHistory(Store(spark, store))
+    history.seed(spark.range(size).selectExpr(*keys, *prices))
+    feed = frame(spark, "bar_feed", [delivery(1, "7", day(0), 2.0), delivery(2, "9", day(499), 2.0)])
+    assert rows_read(spark, partial(history.merge, feed)) < size / 50
+    assert history.bars.read().where("close = 2").count() == 2
 
 
 def test_a_store_keeps_working_after_superseded_versions_are_removed(
@@ -163,7 +207,7 @@ def test_a_store_keeps_working_after_superseded_versions_are_removed(
         sentiment.merge(spark.createDataFrame(batch))
         for folder in outputs.superseded():
             shutil.rmtree(folder)
-    assert_same_rows(sentiment.totals.read(), defined_result(awkward_dir, "build_daily_sentiment"))
+    assert_same_rows(sentiment.totals(), defined_result(awkward_dir, "build_daily_sentiment"))
 
 
 def test_a_late_hit_joins_two_bursts_across_gaps_of_exactly_six_hours(spark, store):

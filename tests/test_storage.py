@@ -14,7 +14,7 @@ from fundloom.errors import MissingOutputError
 from fundloom.settings import preferring
 from fundloom.sources import keyed_table
 from fundloom.sources.csv_files import read_csv, read_foreign_csv, write_csv
-from fundloom.sources.files import materialize, scratch_path
+from fundloom.sources.files import materialize, scratch_path, temporary_scratch
 from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS, NEWS_COLUMNS
@@ -73,7 +73,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_while_layers_merge(spark, outpu
 
 def test_a_ledger_takes_each_key_once(spark, outputs, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
-    ledger = Ledger(outputs["ledger"], ["id"], rising="id")
+    ledger = Ledger(outputs["ledger"], ["id"])
     for start, end in [(4, 7), (6, 9), (0, 0), (0, 5), (0, 10)]:
         ledger.add(spark.range(start, end).union(spark.range(start, end)))
     assert values(ledger.read(), "id") == list(range(10))
@@ -117,6 +117,22 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_block_removes_only_its_own_temporary_tables(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with temporary_scratch():
+        lasting = materialize(materialize(earlier, "passing"), "lasting", lasting=True)
+    assert earlier.count() == lasting.count() == 1
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("passing-*"))
+
+
+def test_a_lookup_with_more_keys_than_ranges_misses_none(spark, outputs):
+    table = KeyedTable(outputs["table"], ["date", "id"])
+    rows = spark.range(3000).selectExpr("date_from_unix_date(nullif(int(id % 700), 0)) AS date", "id")
+    table.upsert(rows)
+    for wanted in (rows.where("id % 7 = 0"), rows.where("id = 700"), rows.limit(0)):
+        assert tuples(table.matching(wanted)) == tuples(wanted)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,9 +12,12 @@ from fundloom.catalog import JOBS
 from fundloom.sources import keyed_table
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import INPUT_TABLES
+from fundloom.streaming import moves
 from tests.support import (
     assert_same_rows,
     defined_result,
+    frame,
+    hit,
     land,
     run_sql,
     shuffled_batches,
@@ -54,7 +57,10 @@ def test_a_stream_resumes_after_a_stop(
         JOBS[name](spark, data_dir, store=store)
     os.utime(land(data_dir, table, third), (LONG_AGO, LONG_AGO))
     land(data_dir, table, first)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_tables = set(shared.iterdir())
     result = JOBS[name](spark, data_dir, store=store, files_per_batch=1)
+    assert set(shared.iterdir()) == scratch_tables
     assert_same_rows(result, defined_result(awkward_dir, name))
 
 
@@ -98,14 +104,21 @@ def test_either_side_of_the_join_may_arrive_first(spark, awkward_dir, tmp_path,
     data_dir = copy_static_tables(awkward_dir, tmp_path, "bar_feed", "news_hits")
     bars, hits = (shuffled_batches(awkward_dir, table, 2) for table in ("bar_feed", "news_hits"))
 
-    def run_after_landing(*numbers):
+    def run_after_landing(*numbers, lanes):
         for number in numbers:
             land(data_dir, "bar_feed", bars[number])
             land(data_dir, "news_hits", hits[number])
-        return JOBS[name](spark, data_dir, store=store)
+        return JOBS[name](spark, data_dir, store=store, lanes=lanes)
 
-    assert_same_rows(run_after_landing(0), defined_result(data_dir, name))
+    assert_same_rows(run_after_landing(0, lanes=3), defined_result(data_dir, name))
     # Without its commit, the batch looks as if the job had stopped just after writing it.
     for commit in Path(store, "_progress", "moves", "commits").iterdir():
         commit.unlink()
-    assert_same_rows(run_after_landing(1, 0), defined_result(awkward_dir, name))
+    assert_same_rows(run_after_landing(1, 0, lanes=5), defined_result(awkward_dir, name))
+    assert Store(spark, store)["move_lanes"].current().notes == {"lanes": 3}
+
+
+def test_a_busy_day_gets_more_lanes(spark, monkeypatch):
+    monkeypatch.setattr(moves, "HITS_PER_LANE", 2)
+    hits = [hit(number, "link", published=24 * (number >= 40)) for number in range(50)]
+    assert moves.lanes_for(frame(spark, "news_hits", hits)) == 21
