@@ -1,19 +1,14 @@
-"""Checks of price data.
+"""Checks of price data."""
 
-The first three return findings as ``check_name, subject, amount, severity``, leaving out those
-with nothing to report.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from fundloom.functions.columns import quoted
 from fundloom.operators.bars import clean_bars, has_bar_key
 from fundloom.operators.large_groups import Groups, over_series
 from fundloom.operators.returns import LABEL_ROWS, VOLATILITY_ROWS, with_returns
 from fundloom.operators.rolling import calendar_order, last_known, ticker_history
 from fundloom.sources.files import materialize
-from fundloom.sources.schemas import BAR_KEY, BAR_VALUES, RETURN_COLUMNS
+from fundloom.sources.schemas import BAR_KEY, PROCESSED_COLUMNS
 
 MAX_GAP_DAYS = 5
 JUMP_FACTOR = 2
@@ -25,37 +20,13 @@ def repeated_keys(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*BAR_KEY).agg((F.count("*") - 1).alias("surplus")).where("surplus > 0")
 
 
-def duplicate_keys(bars: DataFrame) -> DataFrame:
-    """An error that counts the rows beyond the first of each ticker and date."""
-    total = repeated_keys(bars).agg(F.lit("all").alias("subject"), F.sum("surplus").alias("amount"))
-    return _findings(total, "duplicate_keys", "error")
-
-
-def null_counts(rows: DataFrame) -> DataFrame:
-    """A warning for each column with missing values, from one pass over the rows."""
-    counts = (
-        F.struct(F.lit(name).alias("subject"), F.count_if(F.isnull(quoted(name))).alias("amount"))
-        for name in rows.columns
-    )
-    per_column = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return _findings(per_column, "null_count", "warning")
-
-
-def calendar_gaps(bars: DataFrame, max_days: int = MAX_GAP_DAYS) -> DataFrame:
-    """A warning for each ticker whose consecutive rows lie more than ``max_days`` apart."""
-    widest = (
-        bars.select(*BAR_KEY)
-        .distinct()
-        .withColumn("gap", F.datediff("date", F.lag("date").over(ticker_history())))
-        .where(F.col("gap") > max_days)
-        .groupBy(F.col("ticker").alias("subject"))
-        .agg(F.max("gap").alias("amount"))
-    )
-    return _findings(widest, "calendar_gap", "warning")
+def price_findings(prices: DataFrame) -> DataFrame:
+    """Warnings of missing values and long calendar gaps in a table with one row per bar."""
+    return _findings(_with_gap(prices, ticker_history()))
 
 
 def delivery_findings(feed: DataFrame) -> DataFrame:
-    """All three checks on bars as they were delivered, repeats included.
+    """An error for repeated keys, and the warnings of ``price_findings``, on bars as delivered.
 
     The return columns are checked too. Repeats make a ticker's series as long as the vendor likes,
     so the calendar does not bound it here.
@@ -69,13 +40,12 @@ def delivery_findings(feed: DataFrame) -> DataFrame:
         bars,
         tickers,
         ["date", "fetched_at", "bar_id"],
-        with_returns,
+        lambda rows, series: with_returns(_with_gap(rows, series), series),
         before=VOLATILITY_ROWS,
         after=LABEL_ROWS,
         carried="adj_close",
     )
-    missing = null_counts(processed.select(*BAR_VALUES, *RETURN_COLUMNS))
-    return duplicate_keys(bars).unionByName(missing).unionByName(calendar_gaps(bars))
+    return _findings(processed)
 
 
 def unpriced_stretches(bars: DataFrame) -> DataFrame:
@@ -118,10 +88,28 @@ def implausible_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def _findings(amounts: DataFrame, check_name: str, severity: str) -> DataFrame:
-    return amounts.where("amount > 0").select(
-        F.lit(check_name).alias("check_name"),
-        "subject",
-        F.col("amount").cast("bigint"),
-        F.lit(severity).alias("severity"),
+def _with_gap(bars: DataFrame, series: WindowSpec) -> DataFrame:
+    return bars.withColumn("gap", F.datediff("date", F.lag("date").over(series)))
+
+
+def _findings(prices: DataFrame) -> DataFrame:
+    """All checks from one pass, as ``check_name, subject, amount, severity`` where amounts are not 0."""
+    gap = F.when(F.max("gap") > MAX_GAP_DAYS, F.max("gap"))
+    checks = [
+        ("duplicate_keys", F.lit("all"), F.count_if(F.col("gap") == 0)),
+        ("calendar_gap", F.col("ticker"), gap.cast("bigint")),
+        *(("null_count", F.lit(name), F.count_if(F.isnull(name))) for name in PROCESSED_COLUMNS),
+    ]
+    listed = (
+        F.struct(F.lit(check).alias("check_name"), subject.alias("subject"), amount.alias("amount"))
+        for check, subject, amount in checks
+    )
+    return (
+        prices.groupBy("ticker")
+        .agg(F.array(*listed).alias("checks"))
+        .select(F.inline("checks"))
+        .where("amount > 0")
+        .groupBy("check_name", "subject")
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("severity", F.expr("IF(check_name = 'duplicate_keys', 'error', 'warning')"))
     )

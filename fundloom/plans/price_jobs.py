@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fundloom.operators.returns import processed_prices
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.steps import select_funds, set_aside
 from fundloom.sources import wide_csv
-from fundloom.sources.files import cached, materialize
+from fundloom.sources.files import materialize
 from fundloom.sources.outputs import Store
 from fundloom.sources.processed_store import ProcessedStore
 from fundloom.sources.schemas import (
@@ -45,16 +46,24 @@ def land_raw_prices(
 ) -> DataFrame:
     """Save the newest vendor bars of the wanted funds and dates as wide raw price files.
 
-    The end date is excluded, and a date on which no fund has a value is dropped. Returns the bars
-    with any value, as read back from the files.
+    The end date is excluded, and a date on which no fund has a value is dropped. Bars that the
+    layout cannot hold are set aside. The files replace earlier ones only if all of them read back.
+    Returns the bars with any value, as read back.
     """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     funds = select_funds(inputs, outputs, tickers, start, end)
-    wanted = materialize(latest_bars(within_universe(inputs.table("bar_feed"), funds)), "bars")
-    landed = outputs["raw_prices"].publish(
-        lambda path: wide_csv.write_price_files(drop_empty_dates(wanted), path, tickers_per_file)
-    )
-    bars = wide_csv.to_long(wide_csv.inspect_files(wide_csv.read_price_files(spark, landed.path)))
+    wanted = latest_bars(within_universe(inputs.table("bar_feed"), funds))
+    wanted = materialize(wanted.withColumn("reason", wide_csv.layout_defect()), "bars")
+    unfit = wanted.where("reason IS NOT NULL")
+    set_aside(unfit, outputs["unlandable_bars"], "bars that a wide file cannot hold")
+
+    def write_and_check(path: str) -> None:
+        fit = drop_empty_dates(wanted.where("reason IS NULL"))
+        wide_csv.write_price_files(fit, path, tickers_per_file)
+        if broken := wide_csv.rejected_files(_files_at(spark, path)).first():
+            raise DataQualityError(f"{broken.file_name} does not read back: {broken.reason}")
+
+    bars = wide_csv.to_long(_files_at(spark, outputs["raw_prices"].publish(write_and_check).path))
     return bars.select("date", "ticker", *FEED_VALUES).dropna(how="all", subset=FEED_VALUES)
 
 
@@ -68,30 +77,27 @@ def build_processed_prices(
     rebuild: bool = False,
     strict: bool = False,
     warn: bool = True,
+    fill: bool = True,
 ) -> DataFrame:
     """Turn wide price files into the checked, stored table of bars, returns and forward labels.
 
     The files are those at ``raw_files``, else the ones landed in the store, else the table
     ``price_files``. A stored table is reused unless ``rebuild`` is set. Files that cannot be loaded
     are set aside, and so are tickers with a repeated date; with ``strict`` either fails the job
-    before the table is written. Extra vendor fields are stored but not returned.
+    before the table is written. Extra vendor fields are stored in one map but not returned. With
+    ``fill`` off, returns carry no price over holes.
     """
     outputs = Store(spark, store)
     processed = ProcessedStore(outputs)
     if processed.exists() and not rebuild:
         return processed.load().prices.select(*PROCESSED_COLUMNS)
 
-    with cached(_wide_files(Inputs(spark, data_dir), outputs, raw_files)) as files:
-        rejected = wide_csv.rejected_files(files)
-        set_aside(rejected, outputs["rejected_price_files"], "unloadable price files", strict)
-        bars = materialize(wide_csv.to_long(files, wide_csv.extra_fields(files)), "bars")
-    repeats = outputs["repeated_bars"]
-    set_aside(quality.repeated_keys(bars), repeats, "dates that a ticker has twice", strict)
-
-    sound = lacking_keys(bars.drop("file_id"), repeats.read().select("ticker").distinct())
-    prices = processed.save(processed_prices(sound), file_format)
+    if raw_files is None and outputs["raw_prices"].exists():
+        raw_files = outputs["raw_prices"].current().path
+    files = _files_at(spark, raw_files) if raw_files else Inputs(spark, data_dir).price_files()
+    prices = processed.save(processed_prices(_sound_bars(files, outputs, strict), fill), file_format)
     if warn:
-        _store_findings(quality.null_counts(prices).union(quality.calendar_gaps(prices)), outputs)
+        _store_findings(quality.price_findings(prices), outputs)
     return prices.select(*PROCESSED_COLUMNS)
 
 
@@ -100,11 +106,12 @@ def load_processed_prices(
 ) -> DataFrame:
     """Serve the processed prices from stored Parquet, else stored CSV, else by building them.
 
-    ``served_from`` names the route. With ``build`` off, an empty store raises.
+    They are built from the store's landed files if it has any, else from ``daily_bars``.
+    ``served_from`` names the route. With ``build`` off, a store without them raises.
     """
-    served = ProcessedStore(Store(spark, store)).load(
-        Inputs(spark, data_dir).prices if build else None
-    )
+    outputs = Store(spark, store)
+    missing = partial(_missing_prices, Inputs(spark, data_dir), outputs)
+    served = ProcessedStore(outputs).load(missing if build else None)
     return served.prices.withColumn("served_from", F.lit(served.route))
 
 
@@ -134,15 +141,17 @@ def price_quality_report(
 
 
 def build_technical_features(
-    spark: SparkSession, data_dir: str, *, store: str | None = None
+    spark: SparkSession, data_dir: str, *, store: str | None = None, fill: bool = True
 ) -> DataFrame:
     """Store the full feature table of the processed prices, which are built first if missing.
 
-    Extra columns of the processed table are stored but not returned.
+    Extra columns of the processed table are stored but not returned. With ``fill`` off, nothing
+    that is computed here carries a price over holes.
     """
     outputs = Store(spark, store)
-    prices = ProcessedStore(outputs).load(Inputs(spark, data_dir).prices).prices
-    features = outputs["technical_features"].save(with_technical_features(prices))
+    missing = partial(_missing_prices, Inputs(spark, data_dir), outputs, fill)
+    prices = ProcessedStore(outputs).load(missing).prices
+    features = outputs["technical_features"].save(with_technical_features(prices, fill))
     return features.drop(*set(prices.columns).difference(PROCESSED_COLUMNS))
 
 
@@ -219,12 +228,29 @@ def refresh_technical_features(
     return history.features.read()
 
 
-def _wide_files(inputs: Inputs, outputs: Store, raw_files: str | None) -> DataFrame:
-    if raw_files is None and outputs["raw_prices"].exists():
-        raw_files = outputs["raw_prices"].current().path
-    if raw_files is None:
-        return inputs.price_files()
-    return wide_csv.inspect_files(wide_csv.read_price_files(inputs.spark, raw_files))
+def _files_at(spark: SparkSession, path: str) -> DataFrame:
+    return wide_csv.inspect_files(wide_csv.read_price_files(spark, path))
+
+
+def _sound_bars(files: DataFrame, outputs: Store, strict: bool = False) -> DataFrame:
+    """The files' bars, after setting aside unloadable files and tickers with a repeated date.
+
+    Repeats are counted before any window sees them, because only the calendar bounds a ticker.
+    """
+    parsed = materialize(wide_csv.bars_and_rejects(files), "bars")
+    rejected, repeats = wide_csv.rejected_files(parsed), outputs["repeated_bars"]
+    set_aside(rejected, outputs["rejected_price_files"], "unloadable price files", strict)
+    bars = parsed.where("status = 'ok'").select(*BAR_COLUMNS, "extra_fields")
+    set_aside(quality.repeated_keys(bars), repeats, "dates that a ticker has twice", strict)
+    return lacking_keys(bars, repeats.read().select("ticker"))
+
+
+def _missing_prices(inputs: Inputs, outputs: Store, fill: bool = True) -> DataFrame:
+    """The processed prices of the files landed in the store, or else of the daily bars."""
+    if not outputs["raw_prices"].exists():
+        return processed_prices(inputs.histories(), fill)
+    files = _files_at(inputs.spark, outputs["raw_prices"].current().path)
+    return processed_prices(_sound_bars(files, outputs), fill)
 
 
 def _store_findings(findings: DataFrame, outputs: Store, name: str = "price_findings") -> DataFrame:

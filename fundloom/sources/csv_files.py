@@ -1,13 +1,16 @@
 """CSV that other tools can read and that gives back exactly what was written.
 
-Files are UTF-8 with a header, and quotes are doubled inside quoted cells. Lists are stored as JSON
-text. The one loss is that empty text reads back as null.
+Files are UTF-8 with a header, and quotes are doubled inside quoted cells. Lists and maps are stored
+as JSON text. The one loss is that empty text reads back as null.
 """
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from fundloom.errors import require_columns
 from fundloom.functions.columns import quoted
 
 _DIALECT = {
@@ -22,7 +25,7 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows to a new folder of CSV files."""
-    as_text = {field.name: F.to_json(quoted(field.name)) for field in _list_fields(rows.schema)}
+    as_text = {field.name: F.to_json(quoted(field.name)) for field in _nested_fields(rows.schema)}
     writer = rows.withColumns(as_text).write.options(**_DIALECT)
     writer.csv(path, timestampFormat=_TIMESTAMP_FORMAT, emptyValue="", lineSep="\n")
 
@@ -37,22 +40,30 @@ def read_csv(
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    lists = _list_fields(schema)
+    nested = _nested_fields(schema)
     stored = StructType(
-        [StructField(field.name, StringType()) if field in lists else field for field in schema]
+        [StructField(field.name, StringType()) if field in nested else field for field in schema]
     )
     rows = spark.read.options(**_DIALECT).csv(
         path, stored, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST"
     )
     return rows.withColumns(
-        {field.name: F.from_json(quoted(field.name), field.dataType) for field in lists}
+        {field.name: F.from_json(quoted(field.name), field.dataType) for field in nested}
     )
 
 
-def read_foreign_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV that another tool may have written, taking the line end from its header."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return read_csv(spark, path, schema, "\r\n" if header and header.value.endswith("\r") else "\n")
+def read_foreign_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV that another tool may have written, taking its line end and columns from its header.
+
+    The declared columns may come in any order. Further ones pass through as text.
+    """
+    declared = {field.name: field for field in StructType.fromDDL(schema)}
+    (header,) = spark.read.text(path, lineSep="\n").first() or (",".join(declared),)
+    names = next(csv.reader([header.removeprefix("\ufeff")]))
+    fields = StructType([declared.get(name, StructField(name, StringType())) for name in names])
+    rows = read_csv(spark, path, fields, "\r\n" if header.endswith("\r") else "\n")
+    require_columns(rows, declared)
+    return rows
 
 
 def with_tickers_restored(rows: DataFrame) -> DataFrame:
@@ -60,5 +71,5 @@ def with_tickers_restored(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
-def _list_fields(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, ArrayType)]
+def _nested_fields(schema: StructType) -> list[StructField]:
+    return [field for field in schema if isinstance(field.dataType, (ArrayType, MapType))]

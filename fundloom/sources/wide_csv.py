@@ -12,7 +12,7 @@ CSV schema fits them all. A file is instead one row of text that array expressio
 handles any number of layouts in one scan without a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import parse_day
 from fundloom.functions.numbers import finite
 from fundloom.operators.large_groups import Groups, with_row_number
-from fundloom.sources.schemas import BAR_VALUES, FEED_VALUES, PROCESSED_COLUMNS
+from fundloom.sources.schemas import BAR_COLUMNS, BAR_VALUES, FEED_VALUES
 
-MAX_EXTRA_FIELDS = 1000
 TICKERS_PER_FILE = 64
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -88,55 +87,47 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     return inspected.where("status != 'ok'").selectExpr("file_id", "file_name", "status AS reason")
 
 
-def extra_fields(inspected: DataFrame) -> dict[str, str]:
-    """The fields beyond the six bar values in any loadable file, by the column name they get.
-
-    A field whose name is empty or already taken is prefixed with ``vendor_``.
-    """
-    extra = F.explode(F.array_except("fields", F.lit(list(BAR_VALUES))))
-    found = inspected.where("status = 'ok'").select(extra).distinct().take(MAX_EXTRA_FIELDS + 1)
-    if len(found) > MAX_EXTRA_FIELDS:
-        raise ValueError(f"the price files name more than {MAX_EXTRA_FIELDS} different fields")
-    columns: dict[str, str] = {}
-    for (field,) in sorted(found):
-        name = field
-        while name in ("", "file_id", *PROCESSED_COLUMNS, *columns):
-            name = f"vendor_{name}"
-        columns[name] = field
-    return columns
-
-
-def to_long(inspected: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
+def to_long(inspected: DataFrame) -> DataFrame:
     """One typed bar per data line and ticker of every loadable file, all-null bars included.
 
     ``adj_close`` copies ``close`` only in files that have no such field at all.
     """
-    fields = {name: F.lit(name) for name in BAR_VALUES}
-    fields["adj_close"] = F.expr("IF(array_contains(fields, 'adj_close'), 'adj_close', 'close')")
-    fields.update({name: F.lit(field) for name, field in (extras or {}).items()})
+    bars = _bars(inspected.where("status = 'ok'"), F.array().cast("array<string>"))
+    return bars.select("file_id", *BAR_COLUMNS)
 
-    layouts = inspected.where("status = 'ok'").withColumn("_layout", _layout(fields.values()))
-    bars = (
-        layouts.select("file_id", "_layout", F.explode("lines").alias("_line"))
-        .withColumns({"date": _first_cell("_line").cast("date"), "_cells": _value_cells("_line")})
-        .select("file_id", "date", "_cells", F.explode_outer("_layout").alias("ticker", "_places"))
-    )
-    values = (
-        finite(F.expr(f"try_cast(get(_cells, _places[{index}]) AS double)")).alias(name)
-        for index, name in enumerate(fields)
+
+def bars_and_rejects(inspected: DataFrame) -> DataFrame:
+    """The bars of ``to_long`` and a row for each rejected file, so that one pass gives both.
+
+    ``extra_fields`` maps the names of a file's further fields, however many, to the bar's values.
+    """
+    bars = _bars(inspected, F.array_except("fields", F.lit(list(BAR_VALUES))))
+    further = F.slice("_places", len(BAR_VALUES) + 1, F.size("_extras"))
+    extras = F.map_from_arrays("_extras", F.transform(further, _number_at))
+    return bars.select(
+        "file_id",
+        F.when(F.col("status") != "ok", F.col("file_name")).alias("file_name"),
+        "status",
+        *BAR_COLUMNS,
+        F.when(F.size("_extras") > 0, extras).alias("extra_fields"),
     )
-    return bars.select("file_id", "date", "ticker", *values)
+
+
+def layout_defect() -> Column:
+    """Why an unquoted wide file cannot hold a bar, or null if it can."""
+    bad_ticker = F.when(F.col("ticker").rlike(r"[,\r\n]"), "separator_in_ticker")
+    return bad_ticker.when(~F.year("date").between(1, 9999), "date_out_of_range")
 
 
 def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKERS_PER_FILE) -> None:
-    """Write bars, one per ticker and date, as wide files below a new folder.
+    """Write bars, one per ticker and date and without a ``layout_defect``, below a new folder.
 
     Tickers fill the files in alphabetical order, so the calendar bounds the size of a file. Every
     file has a line for every date of ``bars``, so a ticker reads back the same from any of them.
     """
     tickers = bars.select("ticker").distinct()
     places = with_row_number(tickers, Groups.measure(tickers), ["ticker"], "number").select(
-        _writable_ticker(), F.expr(f"(number - 1) div {tickers_per_file} AS file")
+        "ticker", F.expr(f"(number - 1) div {tickers_per_file} AS file")
     )
     files = places.groupBy("file").agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
     header = F.array(
@@ -168,10 +159,23 @@ def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKER
     )
 
 
-def _writable_ticker() -> Column:
-    failure = F.raise_error(F.concat(F.lit("a wide file cannot hold the ticker "), "ticker"))
-    ticker = F.col("ticker")
-    return F.when(ticker.rlike(r"[,\r\n]"), failure).otherwise(ticker).alias("ticker")
+def _bars(inspected: DataFrame, extras: Column) -> DataFrame:
+    """A row per data line and ticker, with the ``_places`` of its values and extras in ``_cells``."""
+    fields = {name: F.lit(name) for name in BAR_VALUES}
+    fields["adj_close"] = F.expr("IF(array_contains(fields, 'adj_close'), 'adj_close', 'close')")
+    loadable, file = F.col("status") == "ok", ("file_id", "file_name", "status", "_extras")
+    layout = F.when(loadable, _layout(F.concat(F.array(*fields.values()), extras)))
+    return (
+        inspected.withColumns({"_layout": layout, "_extras": extras})
+        .select(*file, "_layout", F.explode_outer(F.when(loadable, F.col("lines"))).alias("_line"))
+        .withColumns({"date": _first_cell("_line").cast("date"), "_cells": _value_cells("_line")})
+        .select(*file, "date", "_cells", F.explode_outer("_layout").alias("ticker", "_places"))
+        .withColumns({name: _number_at(F.col("_places")[n]) for n, name in enumerate(fields)})
+    )
+
+
+def _number_at(place: Column) -> Column:
+    return finite(F.get("_cells", place).try_cast("double"))
 
 
 def _line(first_cell: Column, per_ticker: str, cell: Callable[[str, Column], Column]) -> Column:
@@ -183,7 +187,7 @@ def _line(first_cell: Column, per_ticker: str, cell: Callable[[str, Column], Col
     return F.concat_ws(",", first_cell, *map(cells, FEED_VALUES))
 
 
-def _layout(fields: Iterable[Column]) -> Column:
+def _layout(fields: Column) -> Column:
     """Map each ticker of a file to the places of its cells for the fields, null for none."""
 
     def add_field(layout: Column, field: Column) -> Column:
@@ -195,7 +199,7 @@ def _layout(fields: Iterable[Column]) -> Column:
 
     no_places = "transform(array_distinct(tickers), t -> struct(t, cast(array() AS array<int>)))"
     start = F.map_from_entries(F.expr(no_places)).cast("map<string, array<int>>")
-    return F.aggregate(F.array(*fields), start, add_field)
+    return F.aggregate(fields, start, add_field)
 
 
 def _first_cell(line: Column | str) -> Column:

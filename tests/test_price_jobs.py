@@ -6,10 +6,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fundloom.errors import DataQualityError, MissingColumnsError, MissingOutputError
 from fundloom.plans import price_jobs
 from fundloom.plans.price_reports import validate_price_files, wide_prices_to_long
+from fundloom.sources import wide_csv
 from fundloom.sources.outputs import COMMIT_FILE, Store
 from fundloom.sources.processed_store import ProcessedStore
 from fundloom.sources.schemas import FEED_VALUES, PROCESSED_COLUMNS
@@ -112,11 +114,54 @@ def test_landing_chosen_tickers_and_dates_replaces_the_earlier_files(spark, tmp_
     assert tuples(chosen, "ticker", "date") == [("B", day(1)), ("B", day(2))]
 
 
-def test_a_ticker_that_would_break_the_layout_fails_the_landing(spark, tmp_path, store):
-    data_dir = write_tables(tmp_path, bar_feed=[delivery(1, "A,B", day(0), 1.0)])
-    with pytest.raises(Exception, match="cannot hold the ticker A,B"):
+def test_bars_that_the_layout_cannot_hold_are_set_aside_and_the_rest_land(spark, tmp_path, store):
+    in_the_year_20240 = 6_673_000
+    bars = [("A", day(0)), ("A", day(1)), ("A", in_the_year_20240), ("A,B", day(2)), ("C\n", day(2))]
+    feed = [delivery(number, ticker, date, 1.0) for number, (ticker, date) in enumerate(bars)]
+    data_dir = write_tables(tmp_path, bar_feed=feed, fund_universe=[("A",), ("A,B",), ("C\n",)])
+    landed = price_jobs.land_raw_prices(spark, data_dir, store=store)
+    assert tuples(landed, "ticker", "date") == bars[:2]
+    reasons = values(Store(spark, store)["unlandable_bars"].read(), "reason", "bar_id")
+    assert reasons == ["date_out_of_range", "separator_in_ticker", "separator_in_ticker"]
+
+
+def test_files_that_do_not_read_back_replace_nothing(spark, tmp_path, store, monkeypatch):
+    feed = [delivery(1, "A", day(0), 1.0), delivery(2, "A,B", day(0), 1.0)]
+    data_dir = write_tables(tmp_path, bar_feed=feed)
+    price_jobs.land_raw_prices(spark, data_dir, store=store, tickers=["A"])
+    monkeypatch.setattr(wide_csv, "layout_defect", lambda: F.lit(None).cast("string"))
+    with pytest.raises(DataQualityError, match="does not read back"):
         price_jobs.land_raw_prices(spark, data_dir, store=store, tickers=["A,B"])
-    assert not Store(spark, store)["raw_prices"].exists()
+    assert Store(spark, store)["raw_prices"].current().number == 1
+
+
+@pytest.mark.parametrize("job", [price_jobs.load_processed_prices, price_jobs.build_technical_features])
+def test_missing_processed_prices_are_built_from_the_landed_files(spark, tmp_path, store, job):
+    feed, stored = [delivery(1, "LANDED", day(0), 1.0)], bar_rows("STORED", [1.0])
+    data_dir = write_tables(tmp_path, bar_feed=feed, daily_bars=stored)
+    price_jobs.land_raw_prices(spark, data_dir, store=store, tickers=["LANDED"])
+    assert values(job(spark, data_dir, store=store), "ticker") == ["LANDED"]
+
+
+def test_both_builds_can_leave_holes_unfilled(spark, tmp_path):
+    file = HEADER + LINE + "2024-01-02,,,,,\n"
+    bars = bar_rows("A", [1.0] * 5 + [None])
+    data_dir = write_tables(tmp_path, price_files=[(1, "a.csv", file)], daily_bars=bars)
+    for fill, change in [(True, 0.0), (False, None)]:
+        prices = price_jobs.build_processed_prices(spark, data_dir, fill=fill, warn=False)
+        features = price_jobs.build_technical_features(spark, data_dir, fill=fill)
+        assert values(prices, "ret_1d", "date") == [None, change]
+        assert tuples(features, "date", "ret_1d", "mom_5")[-1] == (day(5), change, change)
+
+
+def test_any_number_of_extra_fields_is_kept(spark, tmp_path, store):
+    extras = {f"field_{number}": float(number) for number in range(1001)}
+    added = (extras, "A" * len(extras), extras.values())
+    lines = zip((HEADER + LINE).splitlines(), added)
+    wide = "\n".join(",".join([line, *map(str, cells)]) for line, cells in lines)
+    price_jobs.build_processed_prices(spark, price_folder(tmp_path, wide, WITH_EXTRAS), store=store)
+    stored, _ = ProcessedStore(Store(spark, store)).load()
+    assert values(stored, "extra_fields", "ticker", "date")[:2] == [extras, {"fair_value": 7, "date": 8}]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -136,10 +181,11 @@ def test_the_build_sets_aside_warns_and_keeps_extra_fields(
     assert "null_count" in caplog.text
     stored, route = ProcessedStore(outputs).load()
     assert route == file_format
-    assert stored.columns == [*PROCESSED_COLUMNS, "vendor_date", "fair_value"]
+    assert stored.columns == [*PROCESSED_COLUMNS, "extra_fields"]
 
     assert len(price_jobs.build_technical_features(spark, data_dir, store=store).columns) == 34
-    assert values(outputs["technical_features"].read(), "fair_value", "date") == [7.0, None]
+    extras = values(outputs["technical_features"].read(), "extra_fields", "date")
+    assert extras == [{"fair_value": 7.0, "date": 8.0}, {"fair_value": None, "date": 9.0}]
 
 
 @pytest.mark.parametrize("content", [HEADER + LINE + LINE, "junk"])
