@@ -32,6 +32,8 @@ _OPTION_HELP = {
     "run_date": "the day that an open end stands for",
     "split": "train on what was known before this day",
     "model": "onnx:<folder>, or a name that transformers can load; without it, the word weights",
+    "null_text": "what to score in place of a missing title or description",
+    "fill": "carry the last known price over holes",
     "batches": "into how many spans of fetch time to cut the input",
     "poll_seconds": "keep running and look for new files this often",
 }
@@ -81,12 +83,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _option(parameter: inspect.Parameter) -> dict:
     default = dt.datetime.now(dt.UTC).date() if parameter.name == "run_date" else parameter.default
-    note = "" if default is None else f" (default: {default})"
+    note = "" if default in (None, "") else f" (default: {default})"
     option = {"default": default, "help": _OPTION_HELP.get(parameter.name, "") + note}
     if parameter.annotation is bool:
         option["action"] = argparse.BooleanOptionalAction
     elif parameter.annotation in (int, int | None):
         option["type"] = int
+    elif parameter.annotation is float:
+        option["type"] = float
     elif parameter.name in _DATE_OPTIONS:
         option.update(type=as_day, metavar="YYYY-MM-DD")
     elif parameter.name == "tickers":

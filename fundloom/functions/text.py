@@ -32,13 +32,15 @@ def parse_json_object(text: ColumnOrName, members: str) -> Column:
 
     ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from junk. The
     text is therefore parsed as the head of a list, whose end marker is only reached if nothing is
-    missing from the object and nothing trails it.
+    missing from the object and nothing trails it. The marker holds the text's own digest, which the
+    text cannot contain.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":""}]'))
+    digest = F.sha2(text, 256)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), digest, F.lit('"}]'))
     values = F.from_json(listed, f"array<struct<{members}, _end string>>", _STRICT_JSON)
 
     def only_value(parsed: Column) -> Column:
-        ended = F.get(parsed, 1)["_end"].isNotNull()
+        ended = F.get(parsed, 1)["_end"] == digest
         return F.when((F.size(parsed) == 2) & ended, F.get(parsed, 0))
 
     # Going through a lambda binds the parsed list once instead of parsing at each use.

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import parse_instant, utc_day
 from fundloom.functions.text import article_text, count_occurrences, outlet_name
-from fundloom.operators.keys import first_per_key, top_per_key
+from fundloom.operators.keys import first_per_key, look_up, top_per_key
+from fundloom.operators.large_groups import Groups, with_row_number
 from fundloom.operators.phrases import PhraseMatcher
-from fundloom.sources.schemas import ARTICLE_KEY
+from fundloom.sources.files import materialize
+from fundloom.sources.responses import UNUSABLE_OUTCOMES
+from fundloom.sources.schemas import ARTICLE_KEY, NEWS_COLUMNS
 
 PAGE_SIZE = 50
 SEARCH_LANGUAGE = "en"
@@ -36,9 +39,41 @@ def expand_requests(funds: DataFrame, phrases: DataFrame, run_date: dt.date) ->
     )
 
 
+def outstanding_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each phrase with the days that its requests still need, ranked by its oldest last success.
+
+    ``responses`` are parsed ones. The day of a phrase's last success is asked for again, because more
+    may have been published on it.
+    """
+    succeeded = ~F.col("outcome").isin(*UNUSABLE_OUTCOMES)
+    answers = responses.select("response_id", "query", "fetched_at", succeeded.alias("succeeded"))
+    answers = materialize(answers.distinct(), "answers")
+    successes = answers.where("succeeded").groupBy("query")
+    successes = successes.agg(F.max("fetched_at").alias("last_success"))
+    failed = look_up(answers.where("NOT succeeded"), successes, ["query"])
+    failures = failed.where("last_success IS NULL OR fetched_at > last_success").groupBy("query").count()
+    needs = (
+        look_up(requests, successes, ["query"])
+        .withColumn("from_date", F.greatest("from_date", utc_day("last_success")))
+        .where("from_date <= to_date")
+        .groupBy("query")
+        .agg(
+            F.min("from_date").alias("from_date"),
+            F.max("to_date").alias("to_date"),
+            F.count_distinct("ticker").alias("n_tickers"),
+            F.max("last_success").alias("last_success"),
+        )
+    )
+    counted = needs.join(failures, "query", "left")
+    plan = materialize(counted.selectExpr(*needs.columns, "nvl(count, 0) AS n_failures"), "plan")
+    ranked = with_row_number(plan, Groups.measure(plan), ["last_success", "query"], "priority")
+    return ranked.select("query", "priority", *plan.columns[1:])
+
+
 def attribute(articles: DataFrame, requests: DataFrame) -> DataFrame:
     """Hand each response article to every fund that asked for its phrase."""
-    return articles.join(requests.select("query", "ticker", "query_pos", "query_type"), "query")
+    askers = requests.select("query", "ticker", "query_pos", "query_type")
+    return look_up(articles, askers, ["query"], "inner")
 
 
 def hit_articles(hits: DataFrame) -> DataFrame:
@@ -52,43 +87,70 @@ def first_hits(hits: DataFrame) -> DataFrame:
     return hit_articles(first_per_key(hits, ARTICLE_KEY, HIT_ORDER))
 
 
-def search_archive(archive: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every English article that holds a request's phrase and lies within its dates.
+def phrase_mentions(archive: DataFrame, phrases: DataFrame) -> DataFrame:
+    """A row for each English article and each lower-cased ``phrase`` that it holds in any case.
 
-    Each article is searched once for all phrases together, ignoring case.
+    An article is searched once for all phrases together.
     """
     dated = (
         archive.where(F.col("lang") == SEARCH_LANGUAGE)
         .withColumnRenamed("description", "desc")
         .withColumn("date", parse_instant("published_at"))
     )
-    mentions = (
-        PhraseMatcher(requests.select("query"))
-        .tag(dated, article_text(), "phrases")
-        .withColumn("phrase", F.explode("phrases"))
-        .withColumn("occurrences", count_occurrences(F.lower(article_text()), "phrase"))
-    )
+    tagged = PhraseMatcher(phrases).tag(dated, article_text(), "phrases")
+    return tagged.withColumn("phrase", F.explode("phrases")).drop("phrases")
+
+
+def search_archive(archive: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every English article that holds a request's phrase and lies within its dates."""
     return (
-        mentions.join(requests.withColumn("phrase", F.lower("query")), "phrase")
+        phrase_mentions(archive, requests.select("query"))
+        .withColumn("occurrences", count_occurrences(F.lower(article_text()), "phrase"))
+        .join(requests.withColumn("phrase", F.lower("query")), "phrase")
         .where(utc_day("date").between(F.col("from_date"), F.col("to_date")))
-        .drop("phrase", "phrases")
+        .drop("phrase")
     )
 
 
-def best_matches(matches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each request's most relevant matches, with their ``result_pos`` from 0.
+def result_pages(archive: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each request's most relevant articles, with their ``result_pos`` from 0.
 
-    More occurrences of the phrase rank higher, then newer articles.
+    More occurrences of the phrase rank higher, then newer articles. Funds that ask the same are
+    answered once, and only the finished page is copied to each.
     """
+    search = ["query", "from_date", "to_date"]
+    matches = search_archive(archive, requests.select(search).distinct())
     relevance = [F.desc("occurrences"), F.desc("date"), F.asc_nulls_last("link"), "article_id"]
-    page = top_per_key(matches, ["ticker", "query_pos"], relevance, page_size, "result_pos")
-    return page.withColumn("result_pos", F.col("result_pos") - 1)
+    pages = top_per_key(matches, search, relevance, page_size, "result_pos")
+    pages = pages.withColumn("result_pos", F.col("result_pos") - 1)
+    return look_up(requests, pages, search, "inner")
 
 
 def archive_articles(
     archive: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Answer the requests from the archive and keep the first article of each ticker and link."""
-    pages = best_matches(search_archive(archive, requests), page_size)
-    first = first_per_key(pages, ARTICLE_KEY, ARCHIVE_ORDER)
+    first = first_per_key(result_pages(archive, requests, page_size), ARTICLE_KEY, ARCHIVE_ORDER)
     return first.withColumn("media", outlet_name("source"))
+
+
+def holdings_articles(archive: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The news table of the articles that hold a fund's own terms, with category and article_id.
+
+    Each ticker, category and link keeps its earliest such article. ``relevant_keywords`` are the terms
+    that matched. Texts are fetched last, so they are not copied for each term.
+    """
+    terms = lexicon.dropna(subset="ticker").selectExpr("ticker", "category", "lower(term) AS phrase")
+    mentions = phrase_mentions(archive, terms.select("phrase")).dropna(subset="date")
+    found = look_up(mentions, terms.distinct(), ["phrase"], "inner")
+    found = found.groupBy("ticker", "category", "link", "date", "article_id")
+    matched = found.agg(F.sort_array(F.collect_set("phrase")).alias("relevant_keywords"))
+    kept = first_per_key(matched, ["ticker", "category", "link"], ["date", "article_id"])
+    texts = archive.selectExpr("article_id", "title", "description AS desc", "source")
+    described = {
+        "media": outlet_name("source"),
+        "query": F.col("relevant_keywords")[0],
+        "query_type": F.lit("holdings"),
+    }
+    articles = look_up(kept, texts, ["article_id"], "inner").withColumns(described)
+    return articles.select(*NEWS_COLUMNS, "category", "article_id")

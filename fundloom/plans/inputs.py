@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.defaults import RUN_DATE
 from fundloom.functions.dates import as_day
+from fundloom.functions.text import article_text
 from fundloom.models.scorers import SentimentModel, WordWeightModel
 from fundloom.operators.bars import clean_bars
 from fundloom.operators.features import chosen_features
+from fundloom.operators.keys import first_per_key
 from fundloom.operators.keywords import keyword_matcher, with_keywords
 from fundloom.operators.news import expand_requests, first_hits, hit_articles
 from fundloom.operators.panel import price_news_panel
@@ -62,6 +64,10 @@ class Inputs:
         """The raw search responses, repeated deliveries included."""
         return spread(self.table("news_responses"))
 
+    def distinct_responses(self) -> DataFrame:
+        """The raw search responses, each once."""
+        return first_per_key(self.table("news_responses"), ["response_id"], ["fetched_at"])
+
     def keywords(self) -> PhraseMatcher:
         """The matcher for the keyword lexicon."""
         return keyword_matcher(self.table("keyword_lexicon"))
@@ -76,9 +82,10 @@ class Inputs:
         """The default sentiment model."""
         return WordWeightModel(self.table("model_weights"))
 
-    def scored_articles(self, model: SentimentModel | None = None) -> DataFrame:
+    def scored_articles(self, model: SentimentModel | None = None, null_text: str = "") -> DataFrame:
         """The first hit of each ticker and link, scored."""
-        return with_sentiment(first_hits(self.table("news_hits")), model or self.word_model())
+        articles, text = first_hits(self.table("news_hits")), article_text(null_text=null_text)
+        return with_sentiment(articles, model or self.word_model(), text)
 
     def panel(self) -> DataFrame:
         """Every bar's features and labels beside the sentiment of its news."""

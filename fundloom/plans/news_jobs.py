@@ -7,14 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.defaults import RUN_DATE
-from fundloom.functions.dates import as_day
+from fundloom.functions.dates import as_day, utc_day
 from fundloom.incremental.batches import in_fetch_order
 from fundloom.incremental.news import Sightings
 from fundloom.operators.keys import first_per_key
 from fundloom.operators.keywords import with_keywords
-from fundloom.operators.news import RESPONSE_ORDER, archive_articles, attribute, expand_requests
+from fundloom.operators.news import (
+    RESPONSE_ORDER,
+    archive_articles,
+    attribute,
+    expand_requests,
+    outstanding_requests,
+)
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.steps import select_funds, set_aside
+from fundloom.sources.files import cached
 from fundloom.sources.outputs import Store
 from fundloom.sources.responses import parse_responses, response_articles, unusable_responses
 from fundloom.sources.schemas import ARTICLE_COLUMNS, ARTICLE_KEY, NEWS_COLUMNS
@@ -38,6 +45,23 @@ def search_requests(
     return expand_requests(funds, inputs.table("search_phrases"), as_day(run_date))
 
 
+def plan_news_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    run_date: dt.date | str = RUN_DATE,
+) -> DataFrame:
+    """Plan the next retrieval run: each phrase once, and only for the days that are still needed.
+
+    Requests are rationed, so ``priority`` puts the phrases that have gone unanswered longest first.
+    ``n_failures`` counts the failed attempts since a phrase was last answered.
+    """
+    requests = search_requests(spark, data_dir, store=store, run_date=run_date)
+    so_far = Inputs(spark, data_dir).responses().where(utc_day("fetched_at") <= as_day(run_date))
+    return outstanding_requests(requests, parse_responses(so_far))
+
+
 def collect_universe_news(
     spark: SparkSession,
     data_dir: str,
@@ -54,12 +78,12 @@ def collect_universe_news(
     """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     requests = search_requests(spark, data_dir, store=outputs.path, tickers=tickers)
-    responses = parse_responses(inputs.responses())
-    set_aside(unusable_responses(responses), outputs["unusable_responses"], "search responses")
-    found = attribute(response_articles(responses), requests)
-    articles = with_keywords(first_per_key(found, ARTICLE_KEY, RESPONSE_ORDER), inputs.keywords())
-    news = outputs["news"]
-    stored = news.write(articles.select(*NEWS_COLUMNS), counted=True)
+    news, keywords = outputs["news"], inputs.keywords()
+    with cached(parse_responses(inputs.responses())) as responses:
+        set_aside(unusable_responses(responses), outputs["unusable_responses"], "search responses")
+        found = attribute(response_articles(responses), requests)
+        articles = with_keywords(first_per_key(found, ARTICLE_KEY, RESPONSE_ORDER), keywords)
+        stored = news.write(articles.select(*NEWS_COLUMNS), counted=True)
     log.info("stored %d articles in %s", stored.n_rows, stored.path)
     if csv:
         outputs["news_csv"].write(news.read(stored), "csv")

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import as_day
+from fundloom.functions.text import article_text
 from fundloom.incremental.news import DailySentiment
 from fundloom.models.scorers import SentimentModel
 from fundloom.models.transformer import pretrained_model
-from fundloom.operators.news import first_hits
-from fundloom.operators.sentiment import daily_totals, with_sentiment
+from fundloom.operators.news import first_hits, holdings_articles
+from fundloom.operators.sentiment import category_totals, daily_totals, with_sentiment
 from fundloom.plans.inputs import Inputs
 from fundloom.plans.news_jobs import collect_universe_news
 from fundloom.sources.csv_files import read_foreign_csv, with_tickers_restored
 from fundloom.sources.outputs import Store
-from fundloom.sources.schemas import BAR_KEY, NEWS, SCORE_COLUMNS
+from fundloom.sources.schemas import NEWS, SCORE_COLUMNS
+from fundloom.sources.tables import spread
 
 
 def score_articles(
@@ -27,9 +29,10 @@ def score_articles(
     *,
     store: str | None = None,
     model: SentimentModel | None = None,
+    null_text: str = "",
 ) -> DataFrame:
     """Score the first hit of each ticker and link, and store it with all its news columns."""
-    scored = Inputs(spark, data_dir).scored_articles(model)
+    scored = Inputs(spark, data_dir).scored_articles(model, null_text)
     stored = Store(spark, store)["scored_articles"].save(scored)
     return stored.select("hit_id", "ticker", "link", "date", *SCORE_COLUMNS)
 
@@ -48,22 +51,46 @@ def build_daily_sentiment(
     store: str | None = None,
     model: SentimentModel | None = None,
     news_csv: str | None = None,
+    null_text: str = "",
 ) -> DataFrame:
     """Score a news CSV, and store the scored articles and their totals per ticker and day as CSV.
 
-    Without ``news_csv``, the deduplicated search hits are saved as that CSV first. The totals are
-    taken from the stored scores, so the model sees each article once.
+    Without ``news_csv``, the deduplicated search hits are saved as that CSV first. Its extra columns
+    pass through to the scored articles, and ``null_text`` is scored for a missing title or description.
+    The totals are taken from the stored scores, so the model sees each article once.
     """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     if news_csv:
-        news = read_foreign_csv(spark, news_csv, NEWS)
+        # A file whose cells may hold line breaks cannot be split, so only its parsing stays in one task.
+        news = spread(read_foreign_csv(spark, news_csv, NEWS))
     else:
         news = outputs["articles_csv"].save(first_hits(inputs.table("news_hits")), "csv")
-    scored = with_sentiment(news, model or inputs.word_model())
+    scored = with_sentiment(news, model or inputs.word_model(), article_text(null_text=null_text))
     stored = outputs["scored_articles_csv"].save(scored, "csv")
     return with_tickers_restored(outputs["daily_sentiment_csv"].save(daily_totals(stored), "csv"))
 
 
+def holdings_news_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    model: SentimentModel | None = None,
+    null_text: str = "",
+) -> DataFrame:
+    """Total the tone of the archive's news on each fund's companies and industries, day by day.
+
+    Such articles move a fund without naming it. They are saved as a news CSV, scored from there and
+    stored, as are the totals. ``null_text`` is scored for a missing title or description.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
+    articles = holdings_articles(inputs.table("news_archive"), inputs.table("keyword_lexicon"))
+    news = outputs["holdings_news_csv"].save(articles, "csv").fillna("", ["ticker", "category"])
+    scored = with_sentiment(news, model or inputs.word_model(), article_text(null_text=null_text))
+    stored = outputs["scored_holdings_news"].save(scored)
+    return outputs["holdings_sentiment"].save(category_totals(stored))
+
+
 def responses_to_daily_sentiment(
     spark: SparkSession,
     data_dir: str,
@@ -97,26 +124,23 @@ def refresh_daily_sentiment(
 ) -> DataFrame:
     """Score only the articles first fetched from a UTC day on, and correct the days they fall on.
 
-    An empty store is first loaded with the earlier hits. ``change`` tells whether this refresh
-    ``inserted`` a day, ``updated`` it or left it ``unchanged``.
+    An empty store is first loaded with the earlier hits. ``change`` tells whether the articles from
+    that day on ``inserted`` a day, ``updated`` it or left it ``unchanged``. It follows from the stored
+    fetch times, so a retry or a replay reports the same.
     """
     inputs = Inputs(spark, data_dir)
     sentiment = DailySentiment(Store(spark, store), model or inputs.word_model())
-    hits, totals = inputs.table("news_hits"), sentiment.totals
-    recent = F.col("fetched_at") >= dt.datetime.combine(as_day(since), dt.time(), dt.UTC)
-    if not totals.version:
-        sentiment.merge(hits.where(~recent))
-    before = totals.version
-    sentiment.merge(hits.where(recent))
-
-    key = list(BAR_KEY)
-    return (
-        totals.read()
-        .join(totals.read(as_of=before).select(*key, F.lit(True).alias("known")), key, "left")
-        .join(totals.changes(before).select(*key, F.lit(True).alias("touched")), key, "left")
-        .withColumn("change", F.expr("IF(touched, IF(known, 'updated', 'inserted'), 'unchanged')"))
-        .drop("known", "touched")
+    hits, start = inputs.table("news_hits"), dt.datetime.combine(as_day(since), dt.time(), dt.UTC)
+    if not sentiment.days.version:
+        sentiment.merge(hits.where(F.col("fetched_at") < start))
+    sentiment.merge(hits.where(F.col("fetched_at") >= start))
+
+    change = (
+        F.when(F.col("first_fetch") >= start, "inserted")
+        .when(F.col("last_fetch") >= start, "updated")
+        .otherwise("unchanged")
     )
+    return sentiment.days.read().withColumn("change", change).drop("first_fetch", "last_fetch")
 
 
 def price_sentiment_panel(

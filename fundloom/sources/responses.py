@@ -14,6 +14,8 @@ ARTICLE_SCHEMA = "source variant, title string, description string, url string,
 
 UNUSABLE_OUTCOMES = ("failed", "unreadable", "error")
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace the body by its ``outcome``, its ``message`` and, if it is ``ok``, its ``articles``.
@@ -76,15 +78,19 @@ def _with_parsed_body(responses: DataFrame) -> DataFrame:
     read once more, article by article, and there the last value of a key counts.
     """
 
-    def as_variant(article: Column) -> Column:
-        return F.parse_json(F.to_json(F.from_json(article, ARTICLE_SCHEMA)))
+    def as_variant(article: Column, outline: Column) -> Column:
+        members = F.from_json(F.when(outline.startswith("{"), article), ARTICLE_SCHEMA)
+        return F.parse_json(F.to_json(members))
 
     first_try = responses.withColumn(
         "parsed", parse_json_object("body", f"{BODY_SCHEMA}, articles variant")
     )
     listed = F.try_variant_get("parsed.articles", "$", "array<variant>")
     again = parse_json_object("body", f"{BODY_SCHEMA}, articles string")
-    listed_again = F.transform(F.from_json(again["articles"], "array<string>"), as_variant)
+    # As text, an object looks like a string that spells one. With all strings emptied it does not.
+    emptied = F.regexp_replace(again["articles"], _JSON_STRING, '""')
+    elements = (F.from_json(text, "array<string>") for text in (again["articles"], emptied))
+    listed_again = F.zip_with(*elements, as_variant)
     parsed = F.when(F.isnull("parsed.articles"), again.withField("articles", listed_again))
     return first_try.withColumn(
         "parsed", parsed.otherwise(F.col("parsed").withField("articles", listed))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fundloom.sources.files import Folder
 from fundloom.sources.schemas import INPUT_TABLES
 
-MAX_LOOKUP_TEXT_BYTES = 128
+MAX_LOOKUP_BYTES = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,13 +44,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def collect_if_small(rows: DataFrame, text: str, max_rows: int) -> list[Row] | None:
-    """The rows of a lookup table, or None if it has too many or a ``text`` value is too long.
+    """The rows of a lookup table, or None if it has too many or too much ``text`` in all.
 
     Both bounds apply before anything is fetched, so this is safe on a table of any size.
     """
-    if_short = F.when(F.octet_length(text) <= MAX_LOOKUP_TEXT_BYTES, F.col(text))
-    head = rows.withColumn(text, if_short).take(max_rows + 1)
-    return head if len(head) <= max_rows and all(row[text] is not None for row in head) else None
+    size = F.octet_length(text)
+    if_short = F.when(size <= MAX_LOOKUP_BYTES // (max_rows + 1), F.struct("*"))
+    head = rows.select(size, if_short).take(max_rows + 1)
+    if len(head) > max_rows or sum(length for length, _ in head) > MAX_LOOKUP_BYTES:
+        return None
+    short = [row for _, row in head if row is not None]
+    return short if len(short) == len(head) else rows.collect()
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 import pytest
 
 from fundloom.plans import news_jobs
-from fundloom.plans.news_reports import flatten_responses
+from fundloom.plans.news_reports import flatten_responses, response_audit
 from fundloom.plans.sentiment_jobs import responses_to_daily_sentiment
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
@@ -72,6 +72,17 @@ def test_a_repeated_key_does_not_lose_the_response(spark, tmp_path):
     assert flat == [(0, "new", "W"), (1, None, None), (2, None, "Bare")]
 
 
+def test_a_body_cannot_pass_off_junk_or_a_string_as_an_object(spark, tmp_path):
+    # Both bodies are made up to mislead the parser.
+    trailed = '{"status":"ok","articles":[{"title":"x"}]},{"_end":""}] junk'
+    spelled = json.dumps(json.dumps({"title": "inner", "padding": '"' * 20_000}))
+    quoted = f'{{"status":"ok","articles":[{{"title":"a","title":"b"}},{spelled}]}}'
+    bodies = [(number, "A ETF", moment(0), body) for number, body in enumerate((trailed, quoted))]
+    data_dir = write_tables(tmp_path, news_responses=bodies)
+    assert values(response_audit(spark, data_dir), "outcome", "response_id") == ["unreadable", "ok"]
+    assert values(flatten_responses(spark, data_dir), "title", "result_pos") == ["b", None]
+
+
 def test_a_phrase_contributes_its_fifty_best_english_articles(spark, tmp_path):
     articles = [archived(n, "xyz etf " * (1 + n // 10)) for n in range(60)]
     articles += [archived(60, "XYZ ETF" * 9, lang="fr"), archived(61, "XYZ ETF" * 9, "2024-07-02")]

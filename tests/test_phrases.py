@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.catalog import JOBS
 from fundloom.operators.phrases import PhraseMatcher
-from fundloom.sources.tables import MAX_LOOKUP_TEXT_BYTES, small_table
+from fundloom.sources.tables import small_table
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, defined_result, physical_plan, tuples, write_tables
 
@@ -34,18 +34,23 @@ def test_matches_equal_a_search_for_each_phrase(spark, max_broadcast, joined):
     assert ("Join" in physical_plan(tagged)) == joined
 
 
-def test_an_overlong_phrase_is_not_broadcast_but_still_matched(spark):
-    phrase = "ab" * MAX_LOOKUP_TEXT_BYTES
-    tagged = tag(spark, [phrase[1:], f"<{phrase}>"], [phrase])
-    assert tuples(tagged, "found") == [([],), ([phrase],)]
-    assert "Join" in physical_plan(tagged)
+@pytest.mark.parametrize(("max_bytes", "joined"), [(1001, False), (1000, True)])
+def test_only_the_total_size_keeps_a_long_phrase_from_the_broadcast(
+    spark, monkeypatch, max_bytes, joined
+):
+    monkeypatch.setattr("fundloom.sources.tables.MAX_LOOKUP_BYTES", max_bytes)
+    phrase = "ab" * 500
+    tagged = tag(spark, [phrase[1:], f"<{phrase}>"], [phrase, "<"])
+    assert tuples(tagged, "found") == [([],), (["<", phrase],)]
+    assert ("Join" in physical_plan(tagged)) == joined
 
 
 @pytest.mark.parametrize(
     "name", ["collect_archive_news", "keyword_sentiment", "stream_news_ingest", "extract_keywords"]
 )
-def test_jobs_match_their_definitions_when_phrases_are_joined(spark, tmp_path, name):
-    tables, overlong = awkward_tables(), "up " * MAX_LOOKUP_TEXT_BYTES
+def test_jobs_match_their_definitions_when_phrases_are_joined(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("fundloom.sources.tables.MAX_LOOKUP_BYTES", 128)
+    tables, overlong = awkward_tables(), "up " * 128
     tables["keyword_lexicon"].append((None, "company", overlong))
     tables["search_phrases"].append(("ZORVA", 9, overlong, "etf"))
     data_dir = write_tables(tmp_path, **tables)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from fundloom.catalog import JOBS
 from fundloom.operators.features import feature_table
 from fundloom.operators.keys import look_up
+from fundloom.operators.quality import delivery_findings
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.keyed_table import Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.responses import parse_responses, unusable_responses
 from fundloom.sources.tables import spread
 from fundloom.sources.wide_csv import inspect_files, to_long
-from tests.support import physical_plan
+from tests.support import moment, physical_plan, rows_read, write_tables
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.endswith("_reports")]
 
@@ -95,8 +96,29 @@ def test_a_scan_with_enough_tasks_is_not_spread(spark):
     assert spread(scan, "id") is scan
 
 
-def test_a_ledger_lookup_is_limited_to_the_batchs_range(spark):
-    ledger = Ledger(Store(spark)["ledger"], ["id"], rising="id")
-    ledger.add(spark.range(10))
-    plan = physical_plan(ledger.unseen(spark.range(8, 12)), "formatted")
-    assert "GreaterThanOrEqual(id,8), LessThanOrEqual(id,11)" in plan
+def test_a_ledger_lookup_is_limited_to_the_batchs_days(spark):
+    def days(start, end):
+        return spark.range(start, end).selectExpr("date_from_unix_date(int(id)) AS day")
+
+    ledger = Ledger(Store(spark)["ledger"], ["day"])
+    ledger.add(days(0, 10))
+    plan = physical_plan(ledger.unseen(days(8, 12)), "formatted")
+    assert "GreaterThanOrEqual(_cluster_day,8)" in plan and "LessThanOrEqual(_cluster_day,11)" in plan
+
+
+def test_all_checks_of_deliveries_share_one_scan_and_one_window_shuffle(inputs):
+    plan = physical_plan(delivery_findings(inputs.table("bar_feed")))
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 2)
+
+
+def test_collecting_news_reads_the_responses_once(spark, tmp_path):
+    # Made-up answers that nobody asked for, so that no other table has many rows.
+    responses = [(n, "other", moment(0), '{"status": "ok", "articles": [{}]}') for n in range(1000)]
+    data_dir = write_tables(tmp_path, news_responses=responses, fund_universe=[("A",)])
+    assert 1000 <= rows_read(spark, lambda: JOBS["collect_universe_news"](spark, data_dir)) < 1100
+
+
+def test_building_prices_reads_the_files_once(spark, tmp_path):
+    header = "Price,Open,High,Low,Close,Volume\nTicker,A,A,A,A,A"
+    data_dir = write_tables(tmp_path, price_files=[(n, "a.csv", header) for n in range(1000)])
+    assert rows_read(spark, lambda: JOBS["build_processed_prices"](spark, data_dir)) == 1000

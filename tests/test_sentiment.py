@@ -14,7 +14,7 @@ from fundloom.models.transformer import onnx_model
 from fundloom.operators.sentiment import with_sentiment
 from fundloom.plans import news_jobs, sentiment_jobs
 from fundloom.sources.outputs import Store
-from fundloom.sources.schemas import ARTICLE_COLUMNS, SCORE_COLUMNS
+from fundloom.sources.schemas import ARTICLE_COLUMNS, NEWS_COLUMNS, SCORE_COLUMNS
 from fundloom.sources.tables import read_table, small_table
 from tests.support import (
     RecordingModel,
@@ -120,3 +120,17 @@ def test_an_exported_network_is_fed_padded_and_truncated_batches(spark, tmp_path
     good, bad, long = score(spark, onnx_model(str(tmp_path)), *texts)
     assert good == long == approx((math.e / (math.e + 2), 1 / (math.e + 2), 1 / (math.e + 2), 1))
     assert bad[-1] == -1
+
+
+def test_a_news_csv_keeps_its_extra_columns_and_can_score_missing_text(spark, tmp_path, store):
+    article = dict.fromkeys(NEWS_COLUMNS) | {"date": "2024-01-01", "ticker": "A", "note, 1.": "kept"}
+    articles = pd.DataFrame([{"rank": n, **article, "title": f"t{n}"} for n in range(40)])
+    articles.to_csv(tmp_path / "news.csv", index=False)
+    model, data_dir = RecordingModel(tmp_path), write_tables(tmp_path)
+    options = {"model": model, "news_csv": str(tmp_path / "news.csv"), "null_text": "nan"}
+    totals = sentiment_jobs.build_daily_sentiment(spark, data_dir, store=store, **options)
+    scored = Store(spark, store)["scored_articles_csv"].read()
+    assert tuples(totals, "date", "n_articles") == [(day(0), 40)]
+    assert tuples(scored, "rank", "`note, 1.`") == sorted((str(n), "kept") for n in range(40))
+    assert model.texts() == sorted(f"t{n} nan" for n in range(40))
+    assert len(scored.inputFiles()) > 1
