@@ -66,21 +66,22 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str) -> np.ndarr
 
 
 def fit_median_blend(
-    rows: DataFrame, inputs: Sequence[str], target: str, passes: int = 4, floor: float = 0.01
+    rows: DataFrame, inputs: Sequence[str], target: str, tolerance: float = 1e-5, floor: float = 0.01
 ) -> np.ndarray:
-    """Non-negative weights that approach the least absolute error, by reweighted least squares.
+    """Non-negative weights with the least absolute error, by reweighted least squares.
 
-    Errors below ``floor`` all weigh the same, which keeps the reweighting stable.
+    Errors below ``floor`` count by their square, which keeps the reweighting stable. No pass raises
+    that loss, and the passes end when one lowers it by less than the share ``tolerance``.
     """
-    weights = np.full(len(inputs), 1 / len(inputs))
-    for _ in range(passes):
+    weights, last_loss = np.full(len(inputs), 1 / len(inputs)), np.inf
+    while True:
         error = F.abs(F.col(target) - weighted_sum(inputs, weights))
         reweighted = rows.withColumn("_weight", 1 / F.greatest(error, F.lit(floor)))
-        (triangle,) = reweighted.select(cross_products([*inputs, target], "_weight")).first()
-        if triangle[0] is None:
-            break
-        weights = _solve_non_negative(as_matrix(triangle))
-    return weights
+        smoothed = F.sum(error * error * F.col("_weight") + 1 / F.col("_weight")) / 2
+        loss, triangle = reweighted.select(smoothed, cross_products([*inputs, target], "_weight")).first()
+        if loss is None or not loss < last_loss * (1 - tolerance):
+            return weights
+        weights, last_loss = _solve_non_negative(as_matrix(triangle)), loss
 
 
 def _logistic_objective(

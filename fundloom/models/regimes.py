@@ -1,5 +1,6 @@
 """Market regimes: k-means clusters of all fund-days by momentum, volatility and drawdown."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -13,10 +14,10 @@ from fundloom.sources.tables import small_table
 AXES = {"z_mom": "mom_20", "z_vol": "vol_20d", "z_dd": "dd_60d"}
 N_REGIMES = 4
 
-# k-means can settle on a poor split. It is started afresh, at most this often, until all regimes
-# are used and the distance within them is no more than this share of the total.
-MAX_STARTS = 8
+# k-means can settle on a poor split. It is started afresh until all regimes are used and the distance
+# within them is no more than this share of the total, or until so many starts in a row gain nothing.
 GOOD_SHARE_WITHIN = 0.5
+FRUITLESS_STARTS = 8
 
 
 def regime_inputs(features: DataFrame) -> DataFrame:
@@ -42,13 +43,15 @@ def standardise(days: DataFrame, scaling: DataFrame) -> DataFrame:
 def fit_centres(points: DataFrame) -> DataFrame:
     """The centre of each ``regime``, numbered by the rising mean volatility of its members."""
     (total,) = points.select(F.sum(_distance([0.0] * len(AXES)))).first()
-    attempts = []
-    for seed in range(MAX_STARTS if total is not None else 0):
+    best, least, seed, last_gain = [], math.inf, 0, 0
+    while total is not None and seed - last_gain <= FRUITLESS_STARTS:
         cost, centres = _cluster(points, seed)
-        attempts.append((-len(centres), cost, centres))
+        if (-len(centres), cost) < (-len(best), 0.999 * least):
+            best, least, last_gain = centres, cost, seed
         if cost == 0 or (len(centres) == N_REGIMES and cost <= GOOD_SHARE_WITHIN * total):
+            best = centres
             break
-    best = min(attempts)[-1] if attempts else []
+        seed += 1
     rows = [(regime, *centre) for regime, centre in enumerate(best)]
     schema = "regime int, z_mom double, z_vol double, z_dd double"
     return small_table(points.sparkSession, rows, schema)
@@ -59,6 +62,16 @@ def with_regime(points: DataFrame, centres: DataFrame) -> DataFrame:
     return points.withColumn("regime", _nearest([row[1:] for row in sorted(centres.collect())]))
 
 
+def share_within(placed: DataFrame) -> DataFrame:
+    """One row: the share of all squared distance that lies within regimes, and if it is too high."""
+    squares = F.sum(_distance([0.0] * len(AXES)))
+    spread = F.count("*") * sum(F.var_pop(axis) for axis in AXES)
+    regimes = placed.groupBy("regime").agg(squares.alias("squares"), spread.alias("spread"))
+    share = F.coalesce(F.try_divide(F.sum("spread"), F.sum("squares")), F.lit(0.0))
+    too_high = share > GOOD_SHARE_WITHIN
+    return regimes.select(share.alias("share_within"), too_high.alias("above_half"))
+
+
 def _cluster(points: DataFrame, seed: int) -> tuple[float, list[list[float]]]:
     """One k-means run: its summed squared distance, and the centres in use, calmest first."""
     vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"))

@@ -1,11 +1,11 @@
 """Approximate nearest neighbours of unit vectors by an inverted-file search.
 
-k-means cuts the funds into cells, and each fund is compared only with the members of its nearest
-cells. How many cells that takes depends on the data, so it is measured: a fixed number of pilot
-funds get their true neighbours, and the search looks as far as nearly all of those lay. Reported
-similarities are always exact.
+k-means cuts the funds into cells. Each fund searches them in rounds, nearest first and twice as many
+each time, and stops after a round in which nobody came close to its peers. So a fund among look-alikes
+stops early, and one without any goes on to an exact answer. Reported similarities are always exact.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from fundloom.operators.keys import top_per_key
 from fundloom.sources.files import materialize
 
-PILOT_FUNDS = 256
+log = logging.getLogger(__name__)
 
-# The centres are broadcast, so together they hold at most this many numbers.
-MAX_CENTRE_VALUES = 8_000_000
-TRAINING_FUNDS_PER_CELL = 64
+# Cells hold about the square root of all funds, but no fewer than are worth a vector's journey.
+CELL_FUNDS = 256
 
 # A task compares about this many funds with this many others, however crowded a cell is.
 TILE_FUNDS = 2000
@@ -32,29 +31,37 @@ _PAIRS = "ticker string, peer string, similarity double"
 
 
 def nearest_peers(
-    vectors: DataFrame, peers: int = 5, recall: float = 0.97, tile_funds: int = TILE_FUNDS
+    vectors: DataFrame, peers: int = 5, cell_funds: int = CELL_FUNDS, tile_funds: int = TILE_FUNDS
 ) -> DataFrame:
     """The ``peers`` most similar other tickers of each ``ticker`` with a unit ``vector``."""
     n_funds, n_dates = vectors.selectExpr("count(*)", "max(size(vector))").first()
-    if n_funds < 2:
-        candidates = vectors.sparkSession.createDataFrame([], _PAIRS)
-    else:
-        centres = _fit_centres(vectors, n_funds, n_dates)
-        members = materialize(_members(vectors, centres, peers), "cells")
-        sizes = np.zeros(len(centres), int)
-        for cell, size in members.groupBy("cell").count().collect():
-            sizes[cell] = size
-        reach = _cells_needed(vectors, members, centres, peers, recall)
-        visitors = materialize(_visitors(vectors, centres, sizes, reach, peers), "visits")
-        candidates = _compare_in_tiles(visitors, members, peers, tile_funds)
-    return _best(candidates, peers).select("ticker", "peer", "peer_rank", "similarity")
-
-
-def _fit_centres(vectors: DataFrame, n_funds: int, n_dates: int) -> np.ndarray:
-    n_cells = max(2, min(math.isqrt(n_funds), MAX_CENTRE_VALUES // n_dates))
-    training = vectors.sample(min(1.0, TRAINING_FUNDS_PER_CELL * n_cells / n_funds), seed=0)
-    clustering = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0)
-    model = clustering.fit(training.select(array_to_vector("vector").alias("features")))
+    centres = _fit_centres(vectors, min(math.isqrt(n_funds), n_funds // cell_funds), n_dates or 1)
+    members = materialize(_members(vectors, centres, peers), "cells")
+
+    def search(funds: DataFrame, ranks: slice) -> DataFrame:
+        visitors = materialize(_visitors(funds, centres, ranks), "visits")
+        log.info("%d funds search their cells from number %d on", visitors.count(), ranks.start + 1)
+        pairs = _compare_in_tiles(visitors, members, peers, tile_funds)
+        return materialize(_best(pairs, peers), "peers")
+
+    # The cosine of unrelated vectors scatters by about this much.
+    noise = centres.shape[1] ** -0.5
+    unsettled, searched, best = vectors, 2, search(vectors, slice(0, 2))
+    while searched < len(centres) and not unsettled.isEmpty():
+        found = search(unsettled, slice(searched, 2 * searched))
+        challengers = found.where("peer_rank = 1").selectExpr("ticker", "similarity AS challenge")
+        weakest = best.where(F.col("peer_rank") == peers).join(challengers, "ticker")
+        settled = weakest.where(F.col("challenge") < F.col("similarity") - noise)
+        unsettled = materialize(unsettled.join(settled, "ticker", "left_anti"), "unsettled")
+        best, searched = materialize(_best(best.union(found), peers), "peers"), 2 * searched
+    return best.select("ticker", "peer", "peer_rank", "similarity")
+
+
+def _fit_centres(vectors: DataFrame, n_cells: int, n_dates: int) -> np.ndarray:
+    if n_cells < 2:
+        return np.zeros((1, n_dates))
+    clustering = KMeans(k=n_cells, initMode="random", tol=0.02, seed=0)
+    model = clustering.fit(vectors.select(array_to_vector("vector").alias("features")))
     centres = np.array(model.clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
@@ -75,38 +82,14 @@ def _members(vectors: DataFrame, centres: np.ndarray, peers: int) -> DataFrame:
     return distinct_enough.select("ticker", "vector", nearest_cell("vector").alias("cell"))
 
 
-def _cells_needed(
-    vectors: DataFrame, members: DataFrame, centres: np.ndarray, peers: int, recall: float
-) -> int:
-    """How many of its nearest cells a fund must search for the pilots to reach the recall."""
-    drawn = vectors.orderBy(F.xxhash64("ticker")).limit(PILOT_FUNDS)
-    pilots = drawn.select("ticker", "vector").toArrow().to_pandas()
-
-    def true_peers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs = _closest(pilots, batch, peers)
-            yield pairs.assign(cell=pairs["peer"].map(batch.set_index("ticker")["cell"]))
-
-    truth = _best(members.mapInPandas(true_peers, f"{_PAIRS}, cell int"), peers).collect()
-    search_orders = dict(zip(pilots["ticker"], _cells_by_nearness(pilots["vector"], centres)))
-    depths = [1 + np.argmax(search_orders[row.ticker] == row.cell) for row in truth]
-    return int(np.quantile(depths, recall, method="higher"))
-
-
-def _visitors(
-    vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray, reach: int, peers: int
-) -> DataFrame:
-    """Every fund with the ``cells`` it searches: ``reach`` many, or more if they hold too few."""
-
-    def far_enough(cells: np.ndarray) -> list[int]:
-        too_few = np.count_nonzero(sizes[cells].cumsum() <= peers)
-        return cells[: max(reach, too_few + 1)].tolist()
+def _visitors(funds: DataFrame, centres: np.ndarray, ranks: slice) -> DataFrame:
+    """Each fund with the ``cells`` that have these ranks in its own order of nearness."""
 
     @F.pandas_udf("array<int>")
     def cells_to_search(batch: pd.Series) -> pd.Series:
-        return pd.Series([far_enough(cells) for cells in _cells_by_nearness(batch, centres)])
+        return pd.Series([cells[ranks].tolist() for cells in _cells_by_nearness(batch, centres)])
 
-    return vectors.withColumn("cells", cells_to_search("vector"))
+    return funds.withColumn("cells", cells_to_search("vector"))
 
 
 def _compare_in_tiles(

@@ -105,9 +105,14 @@ def risk_regimes(spark: SparkSession, data_dir: str, *, store: str | None = None
     """Sort all fund-days into four regimes by momentum, volatility and drawdown.
 
     Regime 0 is the calmest. The scaling and the centres are stored, to place new days with.
+    So is the share of squared distance within the regimes, flagged if no start brought it to half.
     """
     outputs = Store(spark, store)
     features = Inputs(spark, data_dir).features(momentum(), returns.volatility(), drawdown())
     days = materialize(regimes.regime_inputs(features), "fund-days")
     points = regimes.standardise(days, outputs["regime_scaling"].save(regimes.fit_scaling(days)))
-    return regimes.with_regime(points, outputs["regime_centres"].save(regimes.fit_centres(points)))
+    placed = regimes.with_regime(points, outputs["regime_centres"].save(regimes.fit_centres(points)))
+    share, above_half = outputs["regime_fit"].save(regimes.share_within(placed)).first()
+    level = logging.WARNING if above_half else logging.INFO
+    log.log(level, "%.1f%% of the squared distance lies within the regimes", 100 * share)
+    return placed

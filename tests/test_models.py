@@ -8,8 +8,8 @@ import pytest
 from pytest import approx
 
 from fundloom.models.forward_returns import DIRECTION_INPUTS, RETURN_INPUTS
-from fundloom.models.linear import fit_logistic
-from fundloom.models.regimes import AXES, fit_centres, with_regime
+from fundloom.models.linear import fit_logistic, fit_median_blend
+from fundloom.models.regimes import AXES, fit_centres, share_within, with_regime
 from fundloom.plans import model_jobs
 from fundloom.sources.outputs import Store
 from fundloom.sources.tables import small_table
@@ -154,6 +154,21 @@ def test_few_distinct_points_each_get_a_regime(spark, levels):
     assert tuples(regimes, "regime", "z_vol") == list(enumerate(levels))
 
 
+def test_regimes_that_cannot_halve_the_distance_are_flagged(spark):
+    cloud = np.random.default_rng(0).normal(size=(600, 3))
+    points = small_table(spark, cloud / cloud.std(axis=0), "z_mom double, z_vol double, z_dd double")
+    share, above_half = share_within(with_regime(points, fit_centres(points))).first()
+    assert 0.5 < share < 0.54 and above_half
+
+
+def test_the_blend_reaches_the_least_absolute_error(spark):
+    random = np.random.default_rng(0)
+    targets = random.lognormal(1, 2, 501)
+    rows = small_table(spark, [(1.0, target) for target in targets], "x double, y double")
+    (weight,) = fit_median_blend(rows, ["x"], "y")
+    assert np.abs(targets - weight).sum() == approx(np.abs(targets - np.median(targets)).sum(), 1e-4)
+
+
 def test_the_sentiment_classifier_is_accurate_on_later_articles(spark, sample_dir):
     result = model_jobs.train_sentiment_classifier(spark, sample_dir).toArrow().to_pandas()
     judged = result.dropna(subset="label")
