@@ -13,6 +13,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.numbers import annualised
 from fundloom.operators.keys import look_up
 from fundloom.operators.rolling import calendar_order, ticker_history
 from fundloom.sources.files import materialize
@@ -61,10 +62,13 @@ def unit_vectors(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
     """A stored ``vector`` of length 1 for each ticker with enough returns that are not all equal.
 
     It holds the returns less their mean, and 0 on dates without one, so a dot product is a cosine.
+    The ticker's ``n_returns`` and annualised ``volatility`` come with it.
     """
     scaled = "transform(returns, r -> coalesce(r - mean, 0) / sqrt(n_returns * variance)) AS vector"
     eligible = aligned_returns(prices).where(f"n_returns >= {min_returns} AND variance > 0")
-    return materialize(eligible.selectExpr("ticker", scaled), "vectors")
+    volatility = annualised(F.expr("sqrt(variance * n_returns / (n_returns - 1))"))
+    described = eligible.select("ticker", "n_returns", volatility.alias("volatility"), F.expr(scaled))
+    return materialize(described, "vectors")
 
 
 def with_return_correlation(

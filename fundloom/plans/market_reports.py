@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.models.portfolio import SHRINKAGE, least_variance_weights
 from fundloom.operators import comovement, risk, signals
 from fundloom.operators.features import channel, drawdown, momentum, trend, volume
 from fundloom.operators.neighbours import nearest_peers
@@ -91,3 +92,15 @@ def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     ``explained_share`` tells how much of the universe moves as one.
     """
     return comovement.dominant_factor(comovement.unit_vectors(Inputs(spark, data_dir).features()))
+
+
+def minimum_variance_portfolio(
+    spark: SparkSession, data_dir: str, *, shrinkage: float = SHRINKAGE
+) -> DataFrame:
+    """Weigh all funds, none below zero, so that their mix has the least volatility.
+
+    Measured correlations overstate how well funds hedge each other, so ``shrinkage`` scales them down.
+    Every fund that is held has the same ``portfolio_cov``, and every other fund a higher one.
+    """
+    funds = comovement.unit_vectors(Inputs(spark, data_dir).features())
+    return least_variance_weights(funds, shrinkage)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import explore, features, quality, returns
-from fundloom.operators.bars import bar_versions, to_monthly
+from fundloom.operators.as_known import features_on_arrival
+from fundloom.operators.bars import bar_versions, clean_bars, is_mergeable, to_monthly
 from fundloom.operators.rolling import Features, ticker_history
 from fundloom.plans.inputs import Inputs
 from fundloom.sources import wide_csv
@@ -73,12 +74,23 @@ def moving_average_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_report(spark, data_dir, features.trend())
 
 
-def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum(spark: SparkSession, data_dir: str, *, fill: bool = True) -> DataFrame:
     """Give each bar the change in price since 5, 20 and 60 rows earlier.
 
-    The last known price bridges holes, so one missing bar does not blank the result.
+    With ``fill`` the last known price bridges holes, so one missing bar does not blank the result.
     """
-    return _feature_report(spark, data_dir, features.momentum())
+    return _feature_report(spark, data_dir, features.momentum(fill=fill))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each delivered bar the features that could be computed when it first arrived.
+
+    Late and corrected bars cannot leak backwards into them, so these are the ones to backtest with.
+    ``n_revised`` counts the bars behind a row that turned out differently.
+    """
+    inputs = Inputs(spark, data_dir)
+    deliveries = clean_bars(inputs.table("bar_feed").where(is_mergeable()))
+    return features_on_arrival(inputs.bars(), deliveries)
 
 
 def volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

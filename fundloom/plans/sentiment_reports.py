@@ -1,9 +1,10 @@
 """Reports on the tone of the news, alone and beside prices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.functions.text import article_text
-from fundloom.operators import allocation, panel, sentiment
+from fundloom.operators import allocation, backtest, panel, sentiment
 from fundloom.operators.features import channel, chosen_features, drawdown, momentum, trend
 from fundloom.operators.keywords import with_keywords
 from fundloom.operators.news import first_hits
@@ -91,3 +92,20 @@ def combined_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     features = chosen_features(informed, trend(), momentum(), volatility(), drawdown(), channel())
     signals = materialize(allocation.trade_signals(features), "signals")
     return allocation.with_target_weights(signals)
+
+
+def backtest_signal_portfolios(
+    spark: SparkSession, data_dir: str, *, cost: float = backtest.COST
+) -> DataFrame:
+    """Compare holding all funds with holding those in an uptrend, and those without bad news too.
+
+    Each portfolio is rebalanced to equal weights at every close, from what was known by then, and
+    pays ``cost`` on its turnover.
+    """
+    inputs = Inputs(spark, data_dir)
+    bars = inputs.table("daily_bars")
+    informed = panel.with_known_news(bars, inputs.scored_articles())
+    features = chosen_features(informed, trend((20, 50), [(20, 50)]))
+    rising, no_bad_news = F.col("trend_20_50_up") == 1, F.expr("coalesce(net_72h, 0) > -1e-9")
+    strategies = {"all": F.lit(True), "trend": rising, "trend_news": rising & no_bad_news}
+    return backtest.equal_weight_returns(features, bars.select("date"), strategies, cost)

@@ -1,5 +1,7 @@
 """Approximate and algebraic results against brute force."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,11 @@ from fundloom.operators.comovement import dominant_factor, unit_vectors
 from fundloom.operators.coverage import estimate_links, link_sketches
 from fundloom.operators.neighbours import nearest_peers
 from fundloom.plans.inputs import Inputs
-from fundloom.plans.market_reports import approx_similar_funds, market_factor
+from fundloom.plans.market_reports import (
+    approx_similar_funds,
+    market_factor,
+    minimum_variance_portfolio,
+)
 from fundloom.plans.news_reports import approx_distinct_links
 from fundloom.plans.price_reports import approx_return_quantiles
 from fundloom.sources.tables import small_table
@@ -56,7 +62,39 @@ def test_recall_holds_whatever_the_structure(spark, shape):
         matrix += random.normal(size=(25, 80))[random.integers(25, size=1200)]
     elif shape == "a third are copies":
         matrix[:400] = matrix[0]
-    check_peers(*search(spark, matrix, tile_funds=40 if shape == "clustered" else 500))
+    tile_funds = 40 if shape == "clustered" else 500
+    check_peers(*search(spark, matrix, cell_funds=30, tile_funds=tile_funds))
+
+
+def test_each_fund_searches_only_as_far_as_its_own_peers_demand(spark, caplog):
+    caplog.set_level(logging.INFO, "fundloom")
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(1200, 80))
+    matrix[:1100] += 2 * random.normal(size=(25, 80))[random.integers(25, size=1100)]
+    check_peers(*search(spark, matrix, cell_funds=30))
+    searching = [record.args[0] for record in caplog.records if "search" in record.msg]
+    assert searching[0] == 1200 and 80 <= searching[-1] <= 120
+
+
+@pytest.mark.parametrize("shrinkage", [0.9, 0.0])
+def test_no_fund_could_lower_the_least_variance(spark, data_dir, shrinkage):
+    result = minimum_variance_portfolio(spark, data_dir, shrinkage=shrinkage).toArrow().to_pandas()
+    result, vectors = result.set_index("ticker").sort_index(), exact_vectors(data_dir)
+    returns = defined_result(data_dir, "return_features").to_pandas().groupby("ticker")["log_ret_1d"]
+    volatility = (returns.std() * 252**0.5)[vectors.index].to_numpy()
+    correlation = shrinkage * (vectors @ vectors.T) + (1 - shrinkage) * np.eye(len(vectors))
+    covariance = (correlation * np.outer(volatility, volatility)) @ result["weight"]
+    variance = covariance @ result["weight"]
+    assert result["n_returns"].equals(returns.count()[vectors.index])
+    assert result["weight"].min() >= 0 and result["weight"].sum() == pytest.approx(1)
+    np.testing.assert_allclose(result["volatility"], volatility)
+    np.testing.assert_allclose(result["portfolio_cov"], covariance)
+    np.testing.assert_allclose(result["portfolio_vol"], variance**0.5)
+    assert covariance.min() >= 0.999999 * variance
+
+
+def test_no_funds_give_no_portfolio(spark, empty_dir):
+    assert minimum_variance_portfolio(spark, empty_dir).count() == 0
 
 
 @pytest.mark.parametrize("matrix", [[[1, 0], [-1, 0]], [[1, 1]] * 3, [[1, n] for n in range(7)]])
