@@ -30,7 +30,7 @@ _COMMON_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|uk|us|eu|de|fr|es|example"
 _NUMBER_WORD = "|".join([*_DIGITS, *_SIGNS])
 _NUMBER_PART = rf"(?:(?:{_NUMBER_WORD})\b|[0-9]++\b)"
 _SPOKEN_NUMBER = re.compile(rf"\b{_NUMBER_PART}(?:[ ,.()-]{{1,3}}{_NUMBER_PART})++", re.IGNORECASE)
-_SPOKEN_PART = re.compile(r"([^\W\d]+)|[ ,]+")
+_SPOKEN_PART = re.compile(r"([^\W\d]+)|(?<=[^\W\d])[ ,]+|[ ,]+(?=[^\W\d])")
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _BRACKETED = re.compile(r" {0,3}[\[({<] ?(at|@|dot|\.) ?[\])}>] {0,3}", re.IGNORECASE)
 _LABEL, _DOT = r"[a-z0-9_%+-]{1,64}+", r"(?: dot | \. |\.)"
@@ -91,11 +91,9 @@ def bracketed_marks(text: str) -> Iterator[Edit]:
 def spelled_digits(text: str) -> Iterator[Edit]:
     """Turn a run such as ``plus four four 20 seven`` into digits. A lone number word stays."""
     for run in _SPOKEN_NUMBER.finditer(text):
-        parts = list(_SPOKEN_PART.finditer(text, *run.span()))
-        if any(part[1] for part in parts):
-            for part in parts:
-                word = (part[1] or "").lower()
-                yield *part.span(), _DIGITS.get(word) or _SIGNS.get(word, word)
+        for part in _SPOKEN_PART.finditer(text, *run.span()):
+            word = (part[1] or "").lower()
+            yield *part.span(), _DIGITS.get(word) or _SIGNS.get(word, word)
 
 
 def spoken_addresses(text: str) -> Iterator[Edit]:

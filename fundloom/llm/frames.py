@@ -10,14 +10,6 @@ from fundloom.operators.keys import look_up
 from fundloom.sources.files import materialize
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the table's own."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, groups: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.frames import with_running_total
-from fundloom.llm.tasks import Batches, map_rows, sum_over_tasks
+from fundloom.llm.tasks import map_rows
 from fundloom.operators.components import connected_components
 from fundloom.operators.keys import first_per_key, look_up
+from fundloom.operators.vector_sums import Batches, sum_over_tasks
 from fundloom.sources.files import materialize
 
 # The axes are fitted to so many leading components at most. Any axes give the same links.
@@ -174,7 +175,7 @@ def _join_blocks(pair: tuple, axes: np.ndarray, join: GridJoin) -> Iterator[tupl
 
     links, by_id = np.zeros(len(nodes), np.int64), np.argsort(nodes)
     ranks, roots = np.argsort(by_id), np.arange(len(nodes))
-    for one, other in _near_leaves(points, left, right, join):
+    for one, other in near_intervals(points, left, right, join):
         cosines = vectors[one] @ vectors[other].T / np.sqrt(np.outer(squares[one], squares[other]))
         linked = cosines >= join.min_cosine
         if one == other:
@@ -187,9 +188,10 @@ def _join_blocks(pair: tuple, axes: np.ndarray, join: GridJoin) -> Iterator[tupl
     return zip(nodes[links > 0], links[links > 0], nodes[by_id[roots[ranks]]][links > 0])
 
 
-def _near_leaves(
+def near_intervals(
     points: np.ndarray, one: slice, other: slice, join: GridJoin
 ) -> Iterator[tuple[slice, slice]]:
+    """Halve two intervals of the ordered points down to leaves, skipping those that lie far apart."""
     these, those = points[one], points[other]
     gaps = np.maximum(these.min(0) - those.max(0), those.min(0) - these.max(0)).clip(min=0)
     if gaps @ gaps > join.epsilon**2:
@@ -200,7 +202,7 @@ def _near_leaves(
     for first in _halves(one, join.leaf_rows):
         for second in _halves(other, join.leaf_rows):
             if first.start <= second.start:
-                yield from _near_leaves(points, first, second, join)
+                yield from near_intervals(points, first, second, join)
 
 
 def _halves(interval: slice, leaf_rows: int) -> list[slice]:

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.frames import draw, unused_name, with_running_total
+from fundloom.functions.columns import unused_name
+from fundloom.llm.frames import draw, with_running_total
 from fundloom.llm.words import WORD_PATTERN
 from fundloom.operators.keys import first_per_key, look_up
 from fundloom.sources.files import materialize

@@ -5,6 +5,7 @@ every unlabelled document, and each is fitted again with the labels of which the
 Their log-odds are calibrated on held-out labels and then combined into one probability.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,11 +64,12 @@ def classify_quality(
     sample = bounded_sample(labelled, labelled.count(), training.max_labelled, draw("doc_id"))
     sample = sample.toArrow()
     held_out = sample[: int(len(sample) * training.calibration_share)]
-    known = sample[len(held_out) :]
+    known, n_good = sample[len(held_out) :], sample["label"].to_numpy().sum()
+    base_odds = math.log((n_good + 1) / (len(sample) - n_good + 1))
 
     weights = {view: _fit_view(view, known, known[:0], held_out, training) for view in VIEWS}
     for number in range(1, training.rounds + 1):
-        lessons = _pseudo_labels(_with_log_odds(unlabelled, weights), number, training)
+        lessons = _pseudo_labels(_with_log_odds(unlabelled, weights), base_odds, number, training)
         weights = {view: _fit_view(view, known, lessons[view], held_out, training) for view in VIEWS}
 
     views = np.column_stack([_log_odds(view, held_out[view], weights[view]) for view in VIEWS])
@@ -178,17 +180,21 @@ def _with_log_odds(rows: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame
     return rows.withColumns({f"{view}_odds": of_view(view) for view in VIEWS})
 
 
-def _pseudo_labels(scored: DataFrame, number: int, training: CoTraining) -> dict[str, pa.Table]:
-    """For each view, rows of which the other is sure while it is not sure of the opposite itself."""
+def _pseudo_labels(
+    scored: DataFrame, base_odds: float, number: int, training: CoTraining
+) -> dict[str, pa.Table]:
+    """For each view, rows of which the other is sure.
+
+    The base rate must not be what makes it sure, or a blind view would teach that all is good.
+    """
+    sure = math.log(training.confidence / (1 - training.confidence))
 
     def verdict(view: str) -> Column:
-        chance = _probability(F.col(f"{view}_odds"))
-        return F.when(F.greatest(chance, 1 - chance) >= training.confidence, F.round(chance))
+        log_odds = F.col(f"{view}_odds")
+        good = F.when(log_odds >= max(base_odds, 0) + sure, 1.0)
+        return good.when(log_odds <= min(base_odds, 0) - sure, 0.0)
 
-    taught = {
-        pupil: F.nullif(verdict(teacher), 1 - verdict(pupil))
-        for pupil, teacher in (VIEWS, VIEWS[::-1])
-    }
+    taught = {pupil: verdict(teacher) for pupil, teacher in (VIEWS, VIEWS[::-1])}
     counts = scored.select(*(F.count(label) for label in taught.values())).first()
     limit = training.max_pseudo_labelled * number // training.rounds
     lessons = {}

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.columns import unused_name
 from fundloom.llm.arrays import ranges, sigmoid
-from fundloom.llm.frames import unused_name
 from fundloom.llm.tasks import of_text
 from fundloom.llm.words import Words, window_hashes, within_text, word_hashes
 from fundloom.sources.files import materialize

@@ -13,8 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundloom.llm.words import chunks, whole_text
-
-Batches = Iterator[pa.RecordBatch]
+from fundloom.operators.vector_sums import Batches
 
 _ROWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 8 << 20
@@ -74,19 +73,6 @@ def in_lots(rows: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
         yield lot
 
 
-def sum_over_tasks(
-    rows: DataFrame, compute: Callable[[Batches], np.ndarray], length: int
-) -> np.ndarray:
-    """The sum of one vector per partition, added up in a tree so that few reach any one place."""
-
-    def run(batches: Batches) -> Batches:
-        yield pa.record_batch({"vector": [compute(batches).astype(np.float64).tobytes()]})
-
-    vectors = rows.mapInArrow(run, "vector binary").rdd.map(lambda row: np.frombuffer(row.vector))
-    depth = 2 if vectors.getNumPartitions() <= 1024 else 4
-    return np.zeros(length) + vectors.treeAggregate(0.0, operator.add, operator.add, depth)
-
-
 def _tuples(batches: Batches, names: Sequence[str]) -> Iterator[tuple]:
     record = namedtuple("Record", names)
     for batch in batches:
