@@ -11,6 +11,9 @@ import numpy as np
 
 from fundloom.llm.arrays import sigmoid
 
+# So many examples share their noise samples, which turns the comparisons into a matrix product.
+_NOISE_GROUP = 32
+_LARGEST_BATCH = 4096
 _ROWS_AT_ONCE, _SOFTMAX_ROWS = 1 << 15, 256
 _REMEMBERED_CONTEXTS = (1 << 21) - 9
 
@@ -64,29 +67,33 @@ class Trainer:
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Go once through the examples in random order. Batches grow as the steps get finer."""
-        order = self._random.permutation(len(targets))
+        whole_groups = len(targets) + -len(targets) % _NOISE_GROUP
+        order = np.resize(self._random.permutation(len(targets)), whole_groups)
         while len(order):
             batch, order = order[: self._batch_size], order[self._batch_size :]
             self._step(contexts.take(batch, axis=0), targets[batch])
-            self._batch_size = min(self._batch_size + 16, 4096)
+            self._batch_size = min(self._batch_size + _NOISE_GROUP, _LARGEST_BATCH)
 
     def _step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         model, slope, symbols = self._model, self._slope_of, len(self._log_noise)
-        strata = np.arange(self._noise_samples) + self._random.random(self._noise_samples)
-        noise = np.searchsorted(self._noise_bounds, strata / self._noise_samples)
+        # Evenly spaced draws give each symbol its due share of the noise in every step.
+        draws = len(targets) // _NOISE_GROUP * self._noise_samples
+        noise = np.searchsorted(self._noise_bounds, (np.arange(draws) + self._random.random()) / draws)
+        noise = noise.reshape(self._noise_samples, -1).T
         inputs = model.inputs(contexts)
         predicted, offsets = inputs @ model.positions, model.bias - self._log_noise
-        true, false = model.as_target.take(targets, axis=0), model.as_target[noise]
+        grouped = predicted.reshape(len(noise), _NOISE_GROUP, -1)
+        true, false = model.as_target.take(targets, axis=0), model.as_target.take(noise, axis=0)
         true_error = sigmoid(np.einsum("ij,ij->i", predicted, true) + offsets[targets]) - 1
-        false_error = sigmoid(predicted @ false.T + offsets[noise])
+        false_error = sigmoid(grouped @ false.mT + offsets[noise][:, None])
 
-        back = true_error[:, None] * true + false_error @ false
+        back = true_error[:, None] * true + (false_error @ false).reshape(true.shape)
         slope.positions[:] = inputs.T @ back
         slope.as_context[:] = _sum_rows(contexts.ravel(), back @ model.positions.T, symbols)
         slope.as_target[:] = _sum_rows(targets, true_error[:, None] * predicted, symbols)
+        slope.as_target += _sum_rows(noise.ravel(), false_error.mT @ grouped, symbols)
         slope.bias[:] = np.bincount(targets, true_error, symbols)
-        np.add.at(slope.as_target, noise, false_error.T @ predicted)
-        np.add.at(slope.bias, noise, false_error.sum(axis=0))
+        slope.bias += np.bincount(noise.ravel(), false_error.sum(axis=1).ravel(), symbols)
         self._squares += self._slopes**2
         self.values -= self._rate * self._slopes / np.sqrt(self._squares)
 
