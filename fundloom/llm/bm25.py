@@ -76,8 +76,8 @@ class ShardIndex:
     def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> Iterator[int]:
         """The texts that share a word with the seed and are still ``unused``, best first.
 
-        The query is the seed's ``query_terms`` weightiest words. If their results run out, it widens
-        until it holds them all.
+        The query is the seed's ``query_terms`` weightiest words. If their results run out, it
+        widens until it holds them all.
         """
         own = self._by_text[self._text_bounds[seed] : self._text_bounds[seed + 1]]
         terms = self._terms[own[np.argsort(-self._weights[own], kind="stable")]]

@@ -1,7 +1,7 @@
 """Gradient-boosted oblivious trees for a yes-or-no question.
 
-An oblivious tree asks the same question at every node of a level, so it is applied to many rows with
-one comparison per level and one table lookup. Features are rows, and examples are columns.
+An oblivious tree asks the same question at every node of a level, so it is applied to many rows
+with one comparison per level and one table lookup. Features are rows, and examples are columns.
 """
 
 from dataclasses import dataclass
@@ -75,14 +75,15 @@ def fit_trees(examples: np.ndarray, labels: np.ndarray, boosting: Boosting) -> B
 def _best_questions(
     bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int
 ) -> np.ndarray:
-    """For each level, the feature and the last bin on the left that gain most over all its nodes."""
+    """For each level, the feature and last bin on the left that gain most over all its nodes."""
     count = len(bins)
     cells, leaf, questions = bins + _BINS * np.arange(count)[:, None], 0, []
     weights = np.tile(slopes, count), np.tile(curvatures, count)
     for level in range(depth):
         places, shape = (cells + leaf * count * _BINS).ravel(), (1 << level, count, _BINS)
         slope, curvature = (
-            np.bincount(places, values, np.prod(shape)).reshape(shape).cumsum(2) for values in weights
+            np.bincount(places, values, np.prod(shape)).reshape(shape).cumsum(2)
+            for values in weights
         )
         right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)
         gains = (slope**2 / (curvature + _RIDGE) + right).sum(axis=0)[:, :-1]

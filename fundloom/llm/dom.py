@@ -34,7 +34,8 @@ TOKEN_KINDS = {
     "named_content": "content article post entry story main body text prose",
     "named_header": "header masthead",
     "named_menu": "nav navbar navigation menu topbar toolbar breadcrumb pagination pager skip",
-    "named_margin": "footer contentinfo copyright legal sidebar side aside rail widget complementary",
+    "named_margin": "footer contentinfo copyright legal sidebar side aside rail widget "
+    "complementary",
     "named_notice": "cookie consent gdpr notice banner alert popup modal dialog overlay disclaimer",
     "named_advert": "ad advert advertisement advertising adsbygoogle sponsor sponsored promo",
     "named_extra": "share sharing social related recommended popular trending teaser newsletter "
@@ -42,7 +43,9 @@ TOKEN_KINDS = {
     "named_comment": "comment reply replies respond response discussion disqus thread feedback",
 }
 FLAGS = {
-    name: 1 << bit for bit, name in enumerate([*TAG_KINDS, *TOKEN_KINDS, "text", "root", "labelled"])
+    name: 1 << bit for bit, name in enumerate(
+        [*TAG_KINDS, *TOKEN_KINDS, "text", "root", "labelled"]
+    )
 }
 
 _TAG_FLAGS = {tag: FLAGS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
@@ -50,6 +53,7 @@ _TOKEN_FLAGS = {word: FLAGS[kind] for kind, words in TOKEN_KINDS.items() for wor
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = {"input", "button", "select", "textarea"}
 _RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
@@ -61,7 +65,6 @@ _CLOSES = {
     **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
     "tr": (("tr",), ("table",)),
-    "a": (("a",), ()),
 }
 
 
@@ -115,7 +118,7 @@ class _Reader(HTMLParser):
 
     def read(self, html: str) -> None:
         root = self._add(FLAGS["root"])
-        self.feed(html.removeprefix("﻿"))
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\ufeff")))
         # A tag or comment that the page leaves unfinished is no text.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()
@@ -133,7 +136,9 @@ class _Reader(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag in _CLOSES:
+        if tag == "a":
+            self.handle_endtag(tag)
+        elif tag in _CLOSES:
             sibling, container = (max(map(self._depth, tags), default=-1) for tags in _CLOSES[tag])
             if sibling > container:
                 self._close_from(sibling)
@@ -153,10 +158,13 @@ class _Reader(HTMLParser):
         self._open.append((tag, is_block, hidden))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._depths[tag]:
+        if not self._depths[tag]:
+            self.handle_data(" " if tag in _TAG_FLAGS or tag == "br" else "")
+        elif self._open[self._depth(tag)] == (tag, False, False):
+            # Inline markup ends without closing the blocks that it overlaps.
+            self._open[self._depths[tag].pop()] = ("", False, False)
+        else:
             self._close_from(self._depth(tag))
-        elif tag in _TAG_FLAGS or tag == "br":
-            self.handle_data(" ")
 
     def handle_data(self, text: str) -> None:
         if not self._hiding:
@@ -179,7 +187,7 @@ class _Reader(HTMLParser):
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             tag, is_block, hidden = self._open.pop()
-            self._depths[tag].pop()
+            del self._depths[tag][-1:]
             self._hiding -= hidden
             if is_block:
                 self._end_run()

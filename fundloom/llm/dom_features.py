@@ -50,7 +50,11 @@ def node_features(forest: Forest) -> np.ndarray:
         np.bincount(parent, minlength=len(parent))[parent],
         np.bincount(parent, forest.has("paragraph"), len(parent))[parent],
         chars / (chars[parent] + 1),
-        *(np.append(value, -1)[side] for side in (earlier, later) for value in (chars, link_density)),
+        *(
+            np.append(value, -1)[side]
+            for side in (earlier, later)
+            for value in (chars, link_density)
+        ),
     ]
 
     chars_before = np.cumsum(own_chars) - own_chars

@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by an epsilon grid order join (Böhm et al., 2001).
 
 On the unit sphere a least cosine is a greatest distance, epsilon, and projecting onto the leading
-principal axes never lengthens a distance. Vectors are sorted by their cells in a grid of that width,
-and the sequence is joined with itself by splitting intervals again and again. Two intervals whose
-bounding boxes lie more than epsilon apart are skipped. Spark splits down to pairs of blocks, and
-each task goes on from there. The join is exact; how much it can skip depends on the data.
+principal axes never lengthens a distance. Vectors are sorted by their cells in a grid of that
+width, and the sequence is joined with itself by splitting intervals again and again. Two intervals
+whose bounding boxes lie more than epsilon apart are skipped. Spark splits down to pairs of blocks,
+and each task goes on from there. The join is exact; how much it can skip depends on the data.
 """
 
 import math
@@ -31,7 +31,7 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class GridJoin:
-    """The least cosine of a link. The other settings shape the work and do not change the result."""
+    """The least cosine of a link. The other settings shape the work, not the result."""
 
     min_cosine: float = 0.93
     axes: int = 8
@@ -48,16 +48,18 @@ def group_similar_vectors(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
     """Per vector of (vec_id, embedding, label): vec_id, n_links, component_id and kept.
 
     Vectors of equal label and length are linked if their cosine, in double precision, is at least
-    ``min_cosine``; a tie links. A null label, or a vector that is null, empty, zero or holds a null or
-    non-finite component, links with nothing. Rows that share an id are one vector, and rows without
-    an id are left out. Other columns are ignored, and no rows give no rows.
+    ``min_cosine``; a tie links. A null label, or a vector that is null, empty, zero or holds a null
+    or non-finite component, links with nothing. Rows that share an id are one vector, and rows
+    without an id are left out. Other columns are ignored, and no rows give no rows.
     """
     rows = vectors.where("vec_id IS NOT NULL").select("vec_id", "embedding", "label")
     rows = first_per_key(rows, ["vec_id"], ["embedding", "label"])
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     usable = finite & F.exists("embedding", lambda component: component != 0)
     space = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
-    rows = rows.select(F.col("vec_id").cast("long"), F.when(usable, space).alias("space"), "embedding")
+    rows = rows.select(
+        F.col("vec_id").cast("long"), F.when(usable, space).alias("space"), "embedding"
+    )
     rows = materialize(rows, "vectors")
 
     keys = ["space", "embedding"]
@@ -80,7 +82,7 @@ def group_similar_vectors(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
 
 
 def _links(distinct: DataFrame, join: GridJoin) -> DataFrame:
-    """For each linked ``node`` of each pair of blocks, its ``links`` and the ``least`` id it reaches."""
+    """Per pair of blocks and linked ``node``: its ``links`` and the ``least`` id it reaches."""
     axes = _principal_axes(distinct, join.axes)
 
     def project(embeddings: pa.Array) -> pa.Array:
@@ -102,7 +104,9 @@ def _links(distinct: DataFrame, join: GridJoin) -> DataFrame:
 
     pairs = _near_blocks(blocks, axes.shape[1], join.epsilon)
     for side in ("left", "right"):
-        content = [F.col(name).alias(f"{side}_{name}") for name in ("nodes", "copies", "components")]
+        content = [
+            F.col(name).alias(f"{side}_{name}") for name in ("nodes", "copies", "components")
+        ]
         filled = blocks.select("space", F.col("block").alias(side), *content)
         pairs = look_up(pairs, filled, ["space", side], "inner")
 
@@ -171,7 +175,9 @@ def _join_blocks(pair: tuple, axes: np.ndarray, join: GridJoin) -> Iterator[tupl
     nodes, copies, components = map(np.concatenate, zip(*sides))
     vectors = _rescaled(components.reshape(len(nodes), -1))
     squares, points = np.einsum("ij,ij->i", vectors, vectors), _projected(_unit(vectors), axes)
-    left, right = slice(0, len(pair.left_nodes)), slice(len(nodes) - len(pair.right_nodes), len(nodes))
+    left, right = slice(0, len(pair.left_nodes)), slice(
+        len(nodes) - len(pair.right_nodes), len(nodes)
+    )
 
     links, by_id = np.zeros(len(nodes), np.int64), np.argsort(nodes)
     ranks, roots = np.argsort(by_id), np.arange(len(nodes))
@@ -191,7 +197,7 @@ def _join_blocks(pair: tuple, axes: np.ndarray, join: GridJoin) -> Iterator[tupl
 def near_intervals(
     points: np.ndarray, one: slice, other: slice, join: GridJoin
 ) -> Iterator[tuple[slice, slice]]:
-    """Halve two intervals of the ordered points down to leaves, skipping those that lie far apart."""
+    """Halve two intervals of the ordered points down to leaves, skipping distant ones."""
     these, those = points[one], points[other]
     gaps = np.maximum(these.min(0) - those.max(0), those.min(0) - these.max(0)).clip(min=0)
     if gaps @ gaps > join.epsilon**2:

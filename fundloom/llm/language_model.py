@@ -2,8 +2,9 @@
 
 Tokens are the words with A-Z in lower case, and one end token per text. The commonest have a symbol
 of their own, and the others share one with the words that end like them. The network predicts the
-symbol; within a shared symbol a word takes its add-one share of the counts, with one slot for unseen
-words. So probabilities are normalised over a vocabulary of any size, which stays a Spark table.
+symbol; within a shared symbol a word takes its add-one share of the counts, with one slot for
+unseen words. So probabilities are normalised over a vocabulary of any size, which stays a Spark
+table.
 """
 
 import math
@@ -48,7 +49,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``counts`` of all training tokens, their totals by ending and magnitude, and the network."""
+    """The ``counts`` of all tokens, their totals by ending and magnitude, and the network."""
 
     counts: DataFrame
     totals: pd.DataFrame
@@ -85,13 +86,15 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     return LanguageModel(counts, totals, own_tokens, log_divisors, network, training.context)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast: int = 1 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, max_broadcast: int = 1 << 20
+) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one
-    unigrams. A null or empty text is its end token alone. Repeated rows and null ids each get a row,
-    other columns are ignored, and no rows give no rows. The counts of at most ``max_broadcast`` tokens
-    go to the tasks and the rest are joined, with the same result.
+    unigrams. A null or empty text is its end token alone. Repeated rows and null ids each get a
+    row, other columns are ignored, and no rows give no rows. The counts of at most
+    ``max_broadcast`` tokens go to the tasks and the rest are joined, with the same result.
     """
     by_magnitude = model.totals.groupby("bits")["types"].sum().sort_index(ascending=False)
     too_many = by_magnitude.index[by_magnitude.cumsum() > max_broadcast]
@@ -112,7 +115,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast: int =
                 logs = scorer.log_probabilities(tokens.contexts(symbols, context), symbols)
                 within = known_logs[entries] - log_divisors[tokens.endings]
                 logs = logs / math.log(10) + np.where(symbols <= ENDINGS, within, 0)
-                found, log_counts = tokens.per_text(entries >= 0), tokens.per_text(known_logs[entries])
+                found, log_counts = tokens.per_text(entries >= 0), tokens.per_text(
+                    known_logs[entries]
+                )
                 rare_bounds = bounds_of(tokens.counts - found)
                 rare = pa.ListArray.from_arrays(rare_bounds, tokens.hashes[entries < 0])
                 columns = [batch["doc_id"][chunk], tokens.counts, found, log_counts]
@@ -140,7 +145,9 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, lower_case=True)
-        last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
+        last, before = words.data[words.ends - 1], words.data[
+            np.maximum(words.ends - 2, words.starts)
+        ]
         endings = scramble(before.astype(np.uint64) << 8 | last).astype(np.uint16) % ENDINGS
         self.hashes = np.insert(words.hashes().view(np.int64), words.bounds[1:], END_TOKEN)
         self.endings = np.insert(endings.view(np.int16), words.bounds[1:], ENDINGS)
@@ -151,7 +158,7 @@ class _Tokens:
         return np.where(places < 0, self.endings, ENDINGS + 1 + places)
 
     def contexts(self, symbols: np.ndarray, width: int) -> np.ndarray:
-        """The symbols before each token. Before a text's start stands the ending of the end token."""
+        """The symbols before each token, padded at a text's start with the end token's ending."""
         position = ranges(0, self.counts)
         steps = range(1, width + 1)
         return np.stack([np.where(position < n, ENDINGS, np.roll(symbols, n)) for n in steps], 1)

@@ -1,8 +1,9 @@
 """A log-bilinear model of symbol sequences, trained by noise-contrastive estimation.
 
-The model is that of Mnih and Hinton (2007) and the training that of Mnih and Teh (2012): the vectors
-of the preceding symbols are mapped linearly to a predicted vector, and a symbol scores by its product
-with that. Training only has to tell true symbols from noise; scoring normalises over all symbols.
+The model is that of Mnih and Hinton (2007) and the training that of Mnih and Teh (2012): the
+vectors of the preceding symbols are mapped linearly to a predicted vector, and a symbol scores by
+its product with that. Training only has to tell true symbols from noise; scoring normalises over
+all symbols.
 """
 
 from dataclasses import astuple, dataclass
@@ -33,7 +34,9 @@ class Parameters:
         random = np.random.default_rng(seed)
         as_context, as_target = random.normal(0, 0.1, (2, len(shares), dimensions))
         positions = np.tile(np.eye(dimensions), (context, 1)) / context
-        return cls(*(a.astype(np.float32) for a in (as_context, as_target, np.log(shares), positions)))
+        return cls(
+            *(a.astype(np.float32) for a in (as_context, as_target, np.log(shares), positions))
+        )
 
     def flat(self) -> np.ndarray:
         """All values as one new vector."""
@@ -78,7 +81,9 @@ class Trainer:
         model, slope, symbols = self._model, self._slope_of, len(self._log_noise)
         # Evenly spaced draws give each symbol its due share of the noise in every step.
         draws = len(targets) // _NOISE_GROUP * self._noise_samples
-        noise = np.searchsorted(self._noise_bounds, (np.arange(draws) + self._random.random()) / draws)
+        noise = np.searchsorted(
+            self._noise_bounds, (np.arange(draws) + self._random.random()) / draws
+        )
         noise = noise.reshape(self._noise_samples, -1).T
         inputs = model.inputs(contexts)
         predicted, offsets = inputs @ model.positions, model.bias - self._log_noise

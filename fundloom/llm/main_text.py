@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundloom.llm.boosting import BoostedTrees, Boosting, fit_trees
 from fundloom.llm.dom import Forest
@@ -42,8 +41,8 @@ def fit_extractor(
 ) -> BoostedTrees:
     """Fit the trees to labelled pages, and to what the markup of ``pages`` leaves in no doubt.
 
-    In the ``html`` of ``labelled``, the article's elements carry ``dom.LABEL_ATTRIBUTE``. By default
-    the layouts of ``page_layouts`` are used.
+    In the ``html`` of ``labelled``, the article's elements carry ``dom.LABEL_ATTRIBUTE``. By
+    default the layouts of ``page_layouts`` are used.
     """
     if labelled is None:
         made = ([labelled_page(seed)] for seed in range(sampling.labelled_pages))
@@ -63,9 +62,9 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
     """Per row: page_id, url and ``text``, the kept blocks in page order, joined by single spaces.
 
     Character references are decoded, and ASCII white space is collapsed and trimmed. Null, empty or
-    textless html gives an empty text; broken markup is mended as a browser would, and pages are read
-    whole at any size or depth. A node whose odds are exactly even is dropped. Repeated rows and null
-    ids each get a row, other columns are ignored, and no rows give no rows.
+    textless html gives an empty text; broken markup is mended as a browser would, and pages are
+    read whole at any size or depth. A node whose odds are exactly even is dropped. Repeated rows
+    and null ids each get a row, other columns are ignored, and no rows give no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -79,7 +78,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
 
 
 def decode(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """The set of nodes with the greatest sum of log-odds that holds the parent of each of its nodes.
+    """The nodes with the greatest sum of log-odds that include the parent of each of them.
 
     Parents come before their children, and a root, which is its own parent, is always kept.
     """
@@ -114,7 +113,7 @@ def _marked_labels(forest: Forest) -> np.ndarray:
 
 
 def _evident_labels(forest: Forest) -> np.ndarray:
-    """Keep the plain paragraphs of an ``article`` with a headline, and drop ``nav`` and its like."""
+    """Keep the plain paragraphs of an ``article`` with a headline; drop ``nav`` and its like."""
     block, article = forest.parents, forest.parents[forest.parents]
     is_story = forest.has("article") & (forest.below(forest.has("headline")) > 0)
     plain = forest.has("text") & (forest.link_chars + forest.above(forest.has(*MARGIN_CUES)) == 0)

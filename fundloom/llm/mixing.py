@@ -26,10 +26,10 @@ _EXACT = "decimal(16, 12)"
 class Mixture:
     """How much of each source is wanted.
 
-    ``weights`` maps source names to weights, with 0 for the others; a sequence is instead dealt out,
-    repeating, to the sources in code point order with null last. The sources share ``total_share``
-    times all words by weight. None gives more than ``max_epochs`` times its own words, and what it
-    cannot give is shared among the rest.
+    ``weights`` maps source names to weights, with 0 for the others; a sequence is instead dealt
+    out, repeating, to the sources in code point order with null last. The sources share
+    ``total_share`` times all words by weight. None gives more than ``max_epochs`` times its own
+    words, and what it cannot give is shared among the rest.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (3, 1, 2)

@@ -46,7 +46,8 @@ class _Layout:
         tag, interruptions = self._random.choice("p p p p div".split()), self._random.random() ** 3
         parts = []
         for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14))):
-            part = self._kept(tag, self._prose(self._paragraph_words)) + self._some(0.2, self._inset)
+            part = self._kept(tag, self._prose(self._paragraph_words))
+            part += self._some(0.2, self._inset)
             parts.append(self._box(part, "section") if self._chance(0.1) else part)
             if self._name_chance:
                 breaks = self._advert, self._advert, self._extra, self._notice, self._sidebar
@@ -57,7 +58,9 @@ class _Layout:
             return title + self._box(body + ending, "article", "named_content")
         if not self._tag_chance and self._chance(0.2):
             return title + body + ending
-        return self._box(title + body + self._some(0.1, self._footer) + ending, "article", "named_content")
+        return self._box(
+            title + body + self._some(0.1, self._footer) + ending, "article", "named_content"
+        )
 
     def _inset(self) -> str:
         kind = self._random.choice(("h2", "h2", "h3", "blockquote", "pre", "ul", "table", "figure"))
@@ -106,21 +109,29 @@ class _Layout:
         return f"<form>{self._heading()}{self._note(25)}<input><button>go</button></form>"
 
     def _comments(self) -> str:
-        tag, words = self._random.choice(("div", "article", "li")), self._random.choice((20, 60, 150))
+        tag = self._random.choice(("div", "article", "li"))
+        words = self._random.choice((20, 60, 150))
         signed, kind = self._chance(0.7), self._random.choice(("named_comment", None))
         text_kind = self._random.choice(("named_content", None, None))
 
         def comment() -> str:
-            author = f"<div>{self._link(2)} {self._words(3)}</div>" * (signed or not self._name_chance)
-            text = self._box(self._note(words), "div", text_kind) if text_kind else self._note(words)
+            author = f"<div>{self._link(2)} {self._words(3)}</div>" * (
+                signed or not self._name_chance
+            )
+            text = self._note(words)
+            text = self._box(text, "div", text_kind) if text_kind else text
             return self._box(author + text, tag, kind)
 
         thread = self._heading() + self._repeated(6, comment) + self._some(0.3, self._form)
         return self._box(thread, "section", "named_comment", True)
 
-    def _box(self, inner: str, tag: str, kind: str | None = None, always_named: bool = False) -> str:
+    def _box(
+        self, inner: str, tag: str, kind: str | None = None, always_named: bool = False
+    ) -> str:
         tag = tag if self._chance(self._tag_chance) else "div"
-        named = kind and self._chance(bool(self._name_chance) if always_named else self._name_chance)
+        named = kind and self._chance(
+            bool(self._name_chance) if always_named else self._name_chance
+        )
         name = self._random.choice(TOKEN_KINDS[kind].split()) if named else ""
         name += "-content" * (bool(named) and self._chance(0.1))
         return f'<{tag} class="{name}">{inner}</{tag}>'
@@ -161,7 +172,9 @@ class _Layout:
         return "".join(make() for _ in range(self._random.randint(1, most)))
 
     def _some(self, chance: float, *makers) -> str:
-        return "".join(m() for m in self._random.sample(makers, len(makers)) if self._chance(chance))
+        return "".join(
+            m() for m in self._random.sample(makers, len(makers)) if self._chance(chance)
+        )
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance

@@ -50,8 +50,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions count code points and ends are exclusive. ``plain`` spans were in plain sight, as the
     leftmost matches of their kind's pattern that pass its check; the others were disguised or ran
-    into a neighbouring number. A null or empty text has no spans, and texts are read whole. Repeated
-    rows and null ids each get a row, other columns are ignored, and no rows give no rows.
+    into a neighbouring number. A null or empty text has no spans, and texts are read whole.
+    Repeated rows and null ids each get a row, other columns are ignored, and no rows give no rows.
     """
 
     def listed(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
-One logistic model sees only a document's text and another only its metadata. In each round both score
-every unlabelled document, and each is fitted again with the labels of which the other is confident.
-Their log-odds are calibrated on held-out labels and then combined into one probability.
+One logistic model sees only a document's text and another only its metadata. In each round both
+score every unlabelled document, and each is fitted again with the labels of which the other is
+confident. Their log-odds are calibrated on held-out labels and then combined into one probability.
 """
 
 import math
@@ -34,9 +34,10 @@ _CONTENT_FEATURES = 128 + _WORD_BUCKETS + 4
 class CoTraining:
     """The metadata columns, and how the views teach each other.
 
-    A view is fitted on at most ``max_labelled`` rows labelled by hand, of which ``calibration_share``
-    is held out, and at most ``max_pseudo_labelled`` labelled by the other view with a probability of
-    ``confidence`` or more. The latter number is reached in equal steps over the ``rounds``.
+    A view is fitted on at most ``max_labelled`` rows labelled by hand, of which
+    ``calibration_share`` is held out, and at most ``max_pseudo_labelled`` labelled by the other
+    view with a probability of ``confidence`` or more. The latter number is reached in equal steps
+    over the ``rounds``.
     """
 
     metadata: Sequence[str] = ("source", "lang", "n_chars")
@@ -54,10 +55,11 @@ def classify_quality(
 ) -> DataFrame:
     """Per row: doc_id, score, kept, content_score and metadata_score; scores are probabilities.
 
-    ``labels`` has doc_id and quality, 0 or 1. Any other quality, or a document's conflicting labels,
-    count as no label. A null text is empty, texts are read whole, and null is a metadata value of its
-    own. Without labels every score is 0.5, and a score at the limit keeps its document. Repeated rows
-    and null ids each get a row, other columns are ignored, and no rows give no rows.
+    ``labels`` has doc_id and quality, 0 or 1. Any other quality, or a document's conflicting
+    labels, count as no label. A null text is empty, texts are read whole, and null is a metadata
+    value of its own. Without labels every score is 0.5, and a score at the limit keeps its
+    document. Repeated rows and null ids each get a row, other columns are ignored, and no rows give
+    no rows.
     """
     rows = materialize(_features(docs, labels, training.metadata), "features")
     labelled, unlabelled = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
@@ -70,7 +72,9 @@ def classify_quality(
     weights = {view: _fit_view(view, known, known[:0], held_out, training) for view in VIEWS}
     for number in range(1, training.rounds + 1):
         lessons = _pseudo_labels(_with_log_odds(unlabelled, weights), base_odds, number, training)
-        weights = {view: _fit_view(view, known, lessons[view], held_out, training) for view in VIEWS}
+        weights = {
+            view: _fit_view(view, known, lessons[view], held_out, training) for view in VIEWS
+        }
 
     views = np.column_stack([_log_odds(view, held_out[view], weights[view]) for view in VIEWS])
     *shares, intercept = fit_logistic(views, held_out["label"].to_numpy(), prior=0.5).tolist()
@@ -86,7 +90,7 @@ def classify_quality(
 def fit_logistic(
     features: np.ndarray, labels: np.ndarray, importance: np.ndarray | float = 1, prior: float = 0
 ) -> np.ndarray:
-    """Weights and intercept by damped Newton steps, with a unit ridge that pulls towards ``prior``."""
+    """Weights and intercept by damped Newton steps, with a unit ridge towards ``prior``."""
     design = np.column_stack((features, np.ones(len(features))))
     centre = np.append(np.full(features.shape[1], float(prior)), 0)
 

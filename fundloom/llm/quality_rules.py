@@ -48,7 +48,7 @@ STOP_WORDS = """
 
 @dataclass(frozen=True)
 class Rule:
-    """Judges ``signal / per``: for within ``good``, against outside ``tolerable``, else abstains."""
+    """Votes on ``signal / per``: for within ``good``, against outside ``tolerable``."""
 
     name: str
     signal: str

@@ -74,7 +74,7 @@ def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label that cosines of at least 0.93 link, and keep one per group."""
+    """Group each label's vectors that cosines of at least 0.93 link, and keep one per group."""
     return grid_join.group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 

@@ -47,7 +47,8 @@ class Similarity:
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The distinct shingle hashes of each text in rising order, with A-Z in lower case.
 
-        A text with too few words has all of them as its one shingle, and one without words has none.
+        A text with too few words has all of them as its one shingle, and one without words has
+        none.
         """
         for chunk in chunks(texts):
             words = Words(texts[chunk], lower_case=True)
@@ -70,8 +71,8 @@ class Similarity:
     ) -> np.ndarray:
         """The estimate's verdict on each pair of positions.
 
-        The least values of two sketches together are the sketch of the sets' union, a uniform sample
-        of it, and the share that both hold estimates their similarity.
+        The least values of two sketches together are the sketch of the sets' union, a uniform
+        sample of it, and the share that both hold estimates their similarity.
         """
         table = np.full((len(sketches), self.sketch_size), _NO_VALUE)
         for row, sketch in zip(table, sketches):

@@ -1,7 +1,7 @@
 """Writing and reading WARC 1.1 archives (ISO 28500) with one gzip member per record.
 
-Tasks stream the files through ``pyarrow.fs``, so a folder may be a shared path or any URI that Arrow
-can open (``hdfs://``, ``s3://``, ``gs://``), and an archive never has to fit in memory.
+Tasks stream the files through ``pyarrow.fs``, so a folder may be a shared path or any URI that
+Arrow can open (``hdfs://``, ``s3://``, ``gs://``), and an archive never has to fit in memory.
 """
 
 import base64
@@ -55,7 +55,7 @@ def write_archives(
     """
     if Folder(pages.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = (captured_at or dt.datetime.now()).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     id_prefix = f"urn:page:{uuid.uuid4()}:"
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -82,11 +82,12 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, payloads: bool = True, strict: bool = False) -> DataFrame:
-    """One row of ``RECORD_SCHEMA`` per record in the files at ``path``, each read from start to end.
+    """One row of ``RECORD_SCHEMA`` per record in the files at ``path``, each read in one pass.
 
-    Block and payload digests are verified. ``payload_digest`` is the base32 SHA-1 of the payload that
-    was read, or for a revisit the one it declares. A damaged record has a ``problem`` and nothing
-    else, and reading goes on at the next gzip member; with ``strict`` it fails the job instead.
+    Block and payload digests are verified. ``payload_digest`` is the base32 SHA-1 of the payload
+    that was read, or for a revisit the one it declares. A damaged record has a ``problem`` and
+    nothing else, and reading goes on at the next gzip member; with ``strict`` it fails the job
+    instead.
     """
 
     def read(files: Iterator[tuple]) -> Iterator[tuple]:
@@ -107,7 +108,7 @@ def read_archives(archives: DataFrame, payloads: bool = True, strict: bool = Fal
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload and size of the record that it names, if their digests agree."""
+    """Give each revisit the payload and size of the record it names, if their digests agree."""
     records = materialize(records, "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     keys, content = ["refers_to", "payload_digest"], ["payload_bytes", "payload"]

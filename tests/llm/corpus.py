@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "Ünï çode stays 😀😀 whole\x00 İ ẞ \x1c\x85",
+    "Ünï\u00a0çode\u2003stays 😀😀 whole\x00 İ ẞ \x1c\x85",
     "a b\n\na b\n a b\na b\r\n \n \na b",
     "x" * 70_000,
 ]
@@ -66,7 +66,9 @@ def table(spark, rows, schema: str, partitions: int = 3) -> DataFrame:
 
 def documents(spark, texts, ids=None, sources=None, partitions: int = 3) -> DataFrame:
     ids, sources = ids or range(len(texts)), sources or ["web"] * len(texts)
-    rows = [(i, text, None, s, len(text) if text else None) for i, text, s in zip(ids, texts, sources)]
+    rows = [
+        (i, text, None, s, len(text) if text else None) for i, text, s in zip(ids, texts, sources)
+    ]
     return table(spark, rows, DOCUMENTS, partitions)
 
 

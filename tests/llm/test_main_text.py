@@ -22,7 +22,8 @@ LAYOUTS = [
     f"""<header><h1><a href=/>Site</a></h1>{LINKS}</header><div id=cookieBanner><p>{OTHER}</p>
         <button>OK</button></div><main><article>{STORY}<section id=comments><h3>2 comments</h3>
         <article class=comment><p>{OTHER}</p></article><article class=comment><p>{OTHER}</p>
-        </article></section></article><aside><p>{OTHER}</p></aside></main><footer>{OTHER}</footer>""",
+        </article></section></article><aside><p>{OTHER}</p></aside></main>
+        <footer>{OTHER}</footer>""",
     f"""<div class="page with-sidebar"><div class=top>{LINKS}</div><div class=post-body>
         <h1>Big news</h1><div>{ONE}</div><div class=sponsored>{OTHER}</div><h2>More</h2>
         <div>{TWO}</div><div class=share><a>Mail</a> <a>Print</a></div></div>
@@ -63,9 +64,11 @@ def test_unseen_layouts_come_out_right(spark, trees):
     "html, blocks",
     [
         ("<p> a\n\t b<b>c</b> <i>d<br>e<p>f", ["a bc d e", "f"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;1 < 2 &", ["<p> &amp; é😀 1 < 2 &"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;1 < 2 &", ["<p> &amp; é😀\u00a01 < 2 &"]),
         ("<title>t</title><script>'</p><p>x'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<p hidden>x<p>a<span style='display: none'>y</span><button>z</button>", ["a"]),
+        ("<b><p>a</b>b</p><a>c<a>d", ["ab", "cd"]),
+        pytest.param(f"&#{'9' * 5000};", ["\ufffd"], id="endless reference"),
         ("<![odd[ x ]]></div>a<ul><li>b<li>c</ul>d<a href='", ["a", "b", "c", "d"]),
     ],
 )

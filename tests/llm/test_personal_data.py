@@ -24,7 +24,7 @@ DISGUISED = [
     ("email", "jo dot doe at example dot com"),
     ("email", "jo.doe at example.com"),
     ("email", "jo @ example . com"),
-    ("email", "jо​@еxample.com"),
+    ("email", "jо\u200b@еxample.com"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jo [аt] example dоt com"),
     ("ip", "192[.]0[.]2[.]17"),
@@ -74,7 +74,7 @@ def test_plain_spans_are_those_of_the_patterns(spark):
 
 
 def test_a_disguised_span_covers_exactly_its_source(spark):
-    before = "😀 Ｓee​ also: "
+    before = "😀 Ｓee\u200b also: "
     found = spans_of(spark, [f"{before}{text}; thanks" for _, text in DISGUISED])
     assert found == [[(kind, len(before), len(before + text))] for kind, text in DISGUISED]
 
@@ -86,7 +86,9 @@ def test_numbers_that_run_into_each_other_are_still_redacted(spark):
 
 
 def test_clean_and_odd_rows_stay_as_they_are(spark):
-    harmless = ["Sold at example.com since one or two years.", "Meet at noon. Version 1.2.3, 4 point 5"]
+    harmless = [
+        "Sold at example.com since one or two years.", "Meet at noon. Version 1.2.3, 4 point 5"
+    ]
     texts = [*ODD_TEXTS, *harmless, "4111111111111112", "1.2.3.256", prose(0), prose(0)]
     docs = documents(spark, texts, ids=[None, *range(len(texts) - 3), 99, 99])
     docs = with_clashing_columns(docs, "spans", "kind")
@@ -103,7 +105,9 @@ def test_very_long_runs_are_read_to_their_end(spark):
 def test_a_screening_pattern_hides_nothing_from_its_transducer(transducer):
     parts = [" ", " ", " at ", "dot", "@", ".", "one", "fünf", "7", "(", ")", "jo2", "com", "а"]
     texts = [t for t in random_texts(parts, 5000) if Rewriting(t, transducer(t)).text != t]
-    assert texts and pc.all(pc.match_substring_regex(pa.array(texts), TRANSDUCERS[transducer])).as_py()
+    assert texts and pc.all(
+        pc.match_substring_regex(pa.array(texts), TRANSDUCERS[transducer])
+    ).as_py()
 
 
 def test_no_rows_give_no_rows(spark):

@@ -16,7 +16,9 @@ LABELS = "doc_id long, quality int"
 
 def test_metadata_teaches_the_text_model_a_kind_of_junk_that_has_no_label(spark):
     def figures(seed):
-        return " ".join(word if n % 3 else str(n * seed) for n, word in enumerate(prose(seed).split(" ")))
+        return " ".join(
+            word if n % 3 else str(n * seed) for n, word in enumerate(prose(seed).split(" "))
+        )
 
     texts = [*map(prose, range(400)), *map(junk, range(400)), *map(figures, range(400, 700))]
     docs = documents(spark, texts, sources=["press"] * 400 + ["farm"] * 700)

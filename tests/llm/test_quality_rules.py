@@ -21,7 +21,9 @@ def plain_signals(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    covered = {
+        i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

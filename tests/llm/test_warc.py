@@ -24,7 +24,9 @@ def member(block: bytes, length: int | None = None, digest_of: bytes | None = No
 def test_pages_come_back_whole_with_each_payload_stored_once(spark, tmp_path):
     tricky, huge = "é😀\r\n\r\nWARC/1.1\r\n\x00", random.Random(0).randbytes(5_000_000).hex()
     htmls = {None: "same", -1: None, 2: "", 3: "same", 4: tricky, 5: "same", 6: huge, 7: "same"}
-    rows = [(i, None if i == 2 else f"http://a.example/{i}\r\nX: y", htmls[i]) for i in [*htmls, 3, 7]]
+    rows = [
+        (i, None if i == 2 else f"http://a.example/{i}\r\nX: y", htmls[i]) for i in [*htmls, 3, 7]
+    ]
     pages = with_clashing_columns(table(spark, rows, PAGES), "payload", "original", "content")
     warc.write_archives(pages, str(tmp_path))
     read = warc.resolve_revisits(warc.read_archives(warc.list_archives(spark, str(tmp_path))))

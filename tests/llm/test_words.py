@@ -32,7 +32,7 @@ def test_chunks_cover_all_texts_in_order():
 
 def test_broken_encoding_is_mended(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("text"))
-    assert broken.select(whole_text("text")).first()[0] == "a�b"
+    assert broken.select(whole_text("text")).first()[0] == "a\ufffdb"
 
 
 def test_a_running_total_crosses_slices(spark, settings):
