@@ -72,8 +72,8 @@ class Sightings:
 class DailySentiment:
     """The scored first hit of each ticker and link, and their totals per ticker and day.
 
-    A day that gains articles adds them to its stored sums. Only a day that an article has ``vacated``,
-    because an earlier hit took its place, is summed again from the stored articles.
+    A day that gains articles adds them to its stored sums. Only a day that an article has
+    ``vacated``, because an earlier hit took its place, is summed again from the stored articles.
     """
 
     def __init__(self, store: Store, model: SentimentModel):
@@ -103,8 +103,8 @@ class DailySentiment:
 
     def _touched_days(self, seen: int) -> DataFrame:
         def summed(articles: DataFrame) -> DataFrame:
-            fetches = F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch")
-            return daily_totals(articles, further=fetches)
+            fetches = ("min(fetched_at) AS first_fetch", "max(fetched_at) AS last_fetch")
+            return daily_totals(articles, further=list(map(F.expr, fetches)))
 
         if not seen:
             return summed(self.articles.read())
@@ -118,7 +118,9 @@ class DailySentiment:
         )
         ways = dict.fromkeys(parts.drop(*BAR_KEY).columns, F.sum)
         ways.update(first_fetch=F.min, last_fetch=F.max)
-        touched = parts.groupBy(*BAR_KEY).agg(*(way(name).alias(name) for name, way in ways.items()))
+        touched = parts.groupBy(*BAR_KEY).agg(
+            *(way(name).alias(name) for name, way in ways.items())
+        )
         return touched.withColumn("_deleted", F.col("n_articles").isNull())
 
 

@@ -66,7 +66,11 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str) -> np.ndarr
 
 
 def fit_median_blend(
-    rows: DataFrame, inputs: Sequence[str], target: str, tolerance: float = 1e-5, floor: float = 0.01
+    rows: DataFrame,
+    inputs: Sequence[str],
+    target: str,
+    tolerance: float = 1e-5,
+    floor: float = 0.01,
 ) -> np.ndarray:
     """Non-negative weights with the least absolute error, by reweighted least squares.
 
@@ -78,7 +82,9 @@ def fit_median_blend(
         error = F.abs(F.col(target) - weighted_sum(inputs, weights))
         reweighted = rows.withColumn("_weight", 1 / F.greatest(error, F.lit(floor)))
         smoothed = F.sum(error * error * F.col("_weight") + 1 / F.col("_weight")) / 2
-        loss, triangle = reweighted.select(smoothed, cross_products([*inputs, target], "_weight")).first()
+        loss, triangle = reweighted.select(
+            smoothed, cross_products([*inputs, target], "_weight")
+        ).first()
         if loss is None or not loss < last_loss * (1 - tolerance):
             return weights
         weights, last_loss = _solve_non_negative(as_matrix(triangle)), loss

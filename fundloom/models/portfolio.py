@@ -2,8 +2,8 @@
 
 A fund's covariance with the portfolio depends on the others only through the portfolio's own return
 series, which has one value per date. Given that series, each fund's best weight follows on its own.
-Newton's method finds the series that the weights reproduce: each step is one pass over the funds, and
-only a date-by-date matrix, which the calendar bounds, is solved in one place.
+Newton's method finds the series that the weights reproduce: each step is one pass over the funds,
+and only a date-by-date matrix, which the calendar bounds, is solved in one place.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ _ADDED = "weight double, portfolio_cov double, portfolio_vol double"
 
 
 def least_variance_weights(funds: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
-    """Replace each fund's unit ``vector`` by its ``weight``, ``portfolio_cov`` and ``portfolio_vol``.
+    """Replace each unit ``vector`` by the ``weight``, ``portfolio_cov`` and ``portfolio_vol``.
 
     The covariance of two funds is their ``volatility``s times their vectors' product times
     ``shrinkage``, which must be below 1 for the answer to be unique.
@@ -44,7 +44,7 @@ def least_variance_weights(funds: DataFrame, shrinkage: float = SHRINKAGE) -> Da
 
 
 def _holdings(batches: Batches, series: np.ndarray, shrinkage: float) -> Iterator[tuple]:
-    """Each batch with its funds' best weights, not yet scaled to sum to 1, times their volatility."""
+    """Each batch with its funds' risks: their best weights, still unscaled, times volatility."""
     for batch in batches:
         vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), len(series))
         volatility = batch["volatility"].to_numpy()

@@ -14,8 +14,9 @@ from fundloom.sources.tables import small_table
 AXES = {"z_mom": "mom_20", "z_vol": "vol_20d", "z_dd": "dd_60d"}
 N_REGIMES = 4
 
-# k-means can settle on a poor split. It is started afresh until all regimes are used and the distance
-# within them is no more than this share of the total, or until so many starts in a row gain nothing.
+# k-means can settle on a poor split. It is started afresh until all regimes are used and the
+# distance within them is no more than this share of the total, or until so many starts in a row
+# gain nothing.
 GOOD_SHARE_WITHIN = 0.5
 FRUITLESS_STARTS = 8
 
@@ -63,7 +64,7 @@ def with_regime(points: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def share_within(placed: DataFrame) -> DataFrame:
-    """One row: the share of all squared distance that lies within regimes, and if it is too high."""
+    """One row: the share of squared distance within regimes, and whether it is too high."""
     squares = F.sum(_distance([0.0] * len(AXES)))
     spread = F.count("*") * sum(F.var_pop(axis) for axis in AXES)
     regimes = placed.groupBy("regime").agg(squares.alias("squares"), spread.alias("spread"))

@@ -1,8 +1,9 @@
 """Technical features as they could be computed at the moment a bar first arrived.
 
-A late or corrected bar changes the windows of its neighbours, so each arrival sees its own version of
-the history. A ticker's arrivals cut time into epochs, and of a bar's deliveries in one epoch only the
-last can ever be seen. The calendar therefore bounds what is left, however often a bar is delivered.
+A late or corrected bar changes the windows of its neighbours, so each arrival sees its own version
+of the history. A ticker's arrivals cut time into epochs, and of a bar's deliveries in one epoch
+only the last can ever be seen. The calendar therefore bounds what is left, however often a bar is
+delivered.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,12 @@ def features_on_arrival(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     ended up with another price.
     """
     views = _versions(history, deliveries).groupBy("ticker").agg(
-        F.expr("sort_array(collect_list(struct(date, epoch, until, adj_close, is_final))) AS versions"),
-        F.expr("collect_list(IF(is_arrival, struct(date, epoch, known_at, n_final), NULL)) AS arrivals"),
+        F.expr(
+            "sort_array(collect_list(struct(date, epoch, until, adj_close, is_final))) AS versions"
+        ),
+        F.expr(
+            "collect_list(IF(is_arrival, struct(date, epoch, known_at, n_final), NULL)) AS arrivals"
+        ),
     )
     known = "filter(versions, v -> v.date <= date AND v.epoch <= epoch AND epoch < v.until)"
     prices = (
@@ -30,7 +35,9 @@ def features_on_arrival(history: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumn("known", F.expr(known))
         .withColumn("prices", F.col("known.adj_close"))
         .withColumn("logs", F.transform(_last(21), lambda price: F.log(price)))
-        .withColumn("steps", F.expr("zip_with(slice(logs, 2, 20), slice(logs, 1, 20), (a, b) -> a - b)"))
+        .withColumn(
+            "steps", F.expr("zip_with(slice(logs, 2, 20), slice(logs, 1, 20), (a, b) -> a - b)")
+        )
         .withColumn("drift", _total(F.col("steps")) / 20)
         .withColumns({f"sma_{rows}": _full_mean(rows) for rows in (50, 200)})
     )

@@ -21,9 +21,9 @@ def equal_weight_returns(
 ) -> DataFrame:
     """Per strategy and session: holdings, returns before and after costs, turnover and equity.
 
-    A strategy is a condition on a bar, and picks only bars with a positive price. ``dates`` holds the
-    dates of ``bars``. A pick without a price in the next session earns nothing, and ``cost`` is paid
-    on every change of weight.
+    A strategy is a condition on a bar, and picks only bars with a positive price. ``dates`` holds
+    the dates of ``bars``. A pick without a price in the next session earns nothing, and ``cost`` is
+    paid on every change of weight.
     """
     calendar = dates.distinct().withColumn("_session_before", F.lag("date").over(calendar_order()))
     price = F.when(is_positive("adj_close"), F.col("adj_close"))
@@ -53,7 +53,9 @@ def equal_weight_returns(
 def _compounded(sessions: DataFrame, cost: float) -> DataFrame:
     history = Window.partitionBy("strategy").orderBy("date")
     held, earlier, kept = F.col("n_held"), F.lag("n_held", default=0).over(history), F.col("n_kept")
-    weight, earlier_weight = (F.coalesce(F.try_divide(F.lit(1), n), F.lit(0)) for n in (held, earlier))
+    weight, earlier_weight = (
+        F.coalesce(F.try_divide(F.lit(1), n), F.lit(0)) for n in (held, earlier)
+    )
     traded = (held - kept) * weight + (earlier - kept) * earlier_weight
     peak = F.greatest(F.max("equity").over(history), F.lit(1.0))
     return (

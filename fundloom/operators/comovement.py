@@ -67,7 +67,9 @@ def unit_vectors(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
     scaled = "transform(returns, r -> coalesce(r - mean, 0) / sqrt(n_returns * variance)) AS vector"
     eligible = aligned_returns(prices).where(f"n_returns >= {min_returns} AND variance > 0")
     volatility = annualised(F.expr("sqrt(variance * n_returns / (n_returns - 1))"))
-    described = eligible.select("ticker", "n_returns", volatility.alias("volatility"), F.expr(scaled))
+    described = eligible.select(
+        "ticker", "n_returns", volatility.alias("volatility"), F.expr(scaled)
+    )
     return materialize(described, "vectors")
 
 

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours of unit vectors by an inverted-file search.
 
-k-means cuts the funds into cells. Each fund searches them in rounds, nearest first and twice as many
-each time, and stops after a round in which nobody came close to its peers. So a fund among look-alikes
-stops early, and one without any goes on to an exact answer. Reported similarities are always exact.
+k-means cuts the funds into cells. Each fund searches them in rounds, nearest first and twice as
+many each time, and stops after a round in which nobody came close to its peers. So a fund among
+look-alikes stops early, and one without any goes on to an exact answer. Reported similarities are
+always exact.
 """
 
 import logging

@@ -42,8 +42,8 @@ def expand_requests(funds: DataFrame, phrases: DataFrame, run_date: dt.date) ->
 def outstanding_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each phrase with the days that its requests still need, ranked by its oldest last success.
 
-    ``responses`` are parsed ones. The day of a phrase's last success is asked for again, because more
-    may have been published on it.
+    ``responses`` are parsed ones. The day of a phrase's last success is asked for again, because
+    more may have been published on it.
     """
     succeeded = ~F.col("outcome").isin(*UNUSABLE_OUTCOMES)
     answers = responses.select("response_id", "query", "fetched_at", succeeded.alias("succeeded"))
@@ -51,7 +51,7 @@ def outstanding_requests(requests: DataFrame, responses: DataFrame) -> DataFrame
     successes = answers.where("succeeded").groupBy("query")
     successes = successes.agg(F.max("fetched_at").alias("last_success"))
     failed = look_up(answers.where("NOT succeeded"), successes, ["query"])
-    failures = failed.where("last_success IS NULL OR fetched_at > last_success").groupBy("query").count()
+    failures = failed.where("last_success IS NULL OR fetched_at > last_success")
     needs = (
         look_up(requests, successes, ["query"])
         .withColumn("from_date", F.greatest("from_date", utc_day("last_success")))
@@ -64,7 +64,7 @@ def outstanding_requests(requests: DataFrame, responses: DataFrame) -> DataFrame
             F.max("last_success").alias("last_success"),
         )
     )
-    counted = needs.join(failures, "query", "left")
+    counted = needs.join(failures.groupBy("query").count(), "query", "left")
     plan = materialize(counted.selectExpr(*needs.columns, "nvl(count, 0) AS n_failures"), "plan")
     ranked = with_row_number(plan, Groups.measure(plan), ["last_success", "query"], "priority")
     return ranked.select("query", "priority", *plan.columns[1:])
@@ -137,10 +137,12 @@ def archive_articles(
 def holdings_articles(archive: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The news table of the articles that hold a fund's own terms, with category and article_id.
 
-    Each ticker, category and link keeps its earliest such article. ``relevant_keywords`` are the terms
-    that matched. Texts are fetched last, so they are not copied for each term.
+    Each ticker, category and link keeps its earliest such article. ``relevant_keywords`` are the
+    terms that matched. Texts are fetched last, so they are not copied for each term.
     """
-    terms = lexicon.dropna(subset="ticker").selectExpr("ticker", "category", "lower(term) AS phrase")
+    terms = lexicon.dropna(subset="ticker").selectExpr(
+        "ticker", "category", "lower(term) AS phrase"
+    )
     mentions = phrase_mentions(archive, terms.select("phrase")).dropna(subset="date")
     found = look_up(mentions, terms.distinct(), ["phrase"], "inner")
     found = found.groupBy("ticker", "category", "link", "date", "article_id")

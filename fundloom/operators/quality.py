@@ -93,7 +93,7 @@ def _with_gap(bars: DataFrame, series: WindowSpec) -> DataFrame:
 
 
 def _findings(prices: DataFrame) -> DataFrame:
-    """All checks from one pass, as ``check_name, subject, amount, severity`` where amounts are not 0."""
+    """The findings of all checks, from one pass: ``check_name, subject, amount, severity``."""
     gap = F.when(F.max("gap") > MAX_GAP_DAYS, F.max("gap"))
     checks = [
         ("duplicate_keys", F.lit("all"), F.count_if(F.col("gap") == 0)),

@@ -69,7 +69,7 @@ def daily_totals(
 
 
 def category_totals(scored: DataFrame) -> DataFrame:
-    """The ``daily_totals`` of each ``category``, with the keyword that most of its articles hold."""
+    """The ``daily_totals`` of each ``category``, with the keyword that most articles hold."""
     key = ["ticker", "category", "date"]
     terms = scored.withColumn("top_term", F.explode("relevant_keywords"))
     counts = _by_ticker_and_day(terms, "category", "top_term").count()

@@ -82,7 +82,9 @@ class Inputs:
         """The default sentiment model."""
         return WordWeightModel(self.table("model_weights"))
 
-    def scored_articles(self, model: SentimentModel | None = None, null_text: str = "") -> DataFrame:
+    def scored_articles(
+        self, model: SentimentModel | None = None, null_text: str = ""
+    ) -> DataFrame:
         """The first hit of each ticker and link, scored."""
         articles, text = first_hits(self.table("news_hits")), article_text(null_text=null_text)
         return with_sentiment(articles, model or self.word_model(), text)

@@ -99,8 +99,8 @@ def minimum_variance_portfolio(
 ) -> DataFrame:
     """Weigh all funds, none below zero, so that their mix has the least volatility.
 
-    Measured correlations overstate how well funds hedge each other, so ``shrinkage`` scales them down.
-    Every fund that is held has the same ``portfolio_cov``, and every other fund a higher one.
+    Measured correlations overstate how well funds hedge each other, so ``shrinkage`` scales them
+    down. Every fund that is held has the same ``portfolio_cov``, and every other fund a higher one.
     """
     funds = comovement.unit_vectors(Inputs(spark, data_dir).features())
     return least_variance_weights(funds, shrinkage)

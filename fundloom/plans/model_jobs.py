@@ -111,7 +111,9 @@ def risk_regimes(spark: SparkSession, data_dir: str, *, store: str | None = None
     features = Inputs(spark, data_dir).features(momentum(), returns.volatility(), drawdown())
     days = materialize(regimes.regime_inputs(features), "fund-days")
     points = regimes.standardise(days, outputs["regime_scaling"].save(regimes.fit_scaling(days)))
-    placed = regimes.with_regime(points, outputs["regime_centres"].save(regimes.fit_centres(points)))
+    placed = regimes.with_regime(
+        points, outputs["regime_centres"].save(regimes.fit_centres(points))
+    )
     share, above_half = outputs["regime_fit"].save(regimes.share_within(placed)).first()
     level = logging.WARNING if above_half else logging.INFO
     log.log(level, "%.1f%% of the squared distance lies within the regimes", 100 * share)

@@ -95,7 +95,9 @@ def build_processed_prices(
     if raw_files is None and outputs["raw_prices"].exists():
         raw_files = outputs["raw_prices"].current().path
     files = _files_at(spark, raw_files) if raw_files else Inputs(spark, data_dir).price_files()
-    prices = processed.save(processed_prices(_sound_bars(files, outputs, strict), fill), file_format)
+    prices = processed.save(
+        processed_prices(_sound_bars(files, outputs, strict), fill), file_format
+    )
     if warn:
         _store_findings(quality.price_findings(prices), outputs)
     return prices.select(*PROCESSED_COLUMNS)

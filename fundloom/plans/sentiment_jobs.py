@@ -55,13 +55,14 @@ def build_daily_sentiment(
 ) -> DataFrame:
     """Score a news CSV, and store the scored articles and their totals per ticker and day as CSV.
 
-    Without ``news_csv``, the deduplicated search hits are saved as that CSV first. Its extra columns
-    pass through to the scored articles, and ``null_text`` is scored for a missing title or description.
-    The totals are taken from the stored scores, so the model sees each article once.
+    Without ``news_csv``, the deduplicated search hits are saved as that CSV first. Its extra
+    columns pass through to the scored articles, and ``null_text`` is scored for a missing title or
+    description. The totals are taken from the stored scores, so the model sees each article once.
     """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
     if news_csv:
-        # A file whose cells may hold line breaks cannot be split, so only its parsing stays in one task.
+        # A file whose cells may hold line breaks cannot be split, so only its parsing stays in one
+        # task.
         news = spread(read_foreign_csv(spark, news_csv, NEWS))
     else:
         news = outputs["articles_csv"].save(first_hits(inputs.table("news_hits")), "csv")
@@ -125,8 +126,8 @@ def refresh_daily_sentiment(
     """Score only the articles first fetched from a UTC day on, and correct the days they fall on.
 
     An empty store is first loaded with the earlier hits. ``change`` tells whether the articles from
-    that day on ``inserted`` a day, ``updated`` it or left it ``unchanged``. It follows from the stored
-    fetch times, so a retry or a replay reports the same.
+    that day on ``inserted`` a day, ``updated`` it or left it ``unchanged``. It follows from the
+    stored fetch times, so a retry or a replay reports the same.
     """
     inputs = Inputs(spark, data_dir)
     sentiment = DailySentiment(Store(spark, store), model or inputs.word_model())

@@ -22,5 +22,6 @@ WITH grid AS (
            product(1 + net_return) OVER (PARTITION BY strategy ORDER BY date) AS equity
     FROM changes GROUP BY strategy, date
 )
-SELECT *, equity / greatest(max(equity) OVER (PARTITION BY strategy ORDER BY date), 1) - 1 AS drawdown
+SELECT *,
+       equity / greatest(max(equity) OVER (PARTITION BY strategy ORDER BY date), 1) - 1 AS drawdown
 FROM sessions

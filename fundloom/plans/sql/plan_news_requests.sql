@@ -1,6 +1,7 @@
 -- uses: search_requests, response_audit
 WITH answers AS (
-    SELECT DISTINCT response_id, news_responses.query, fetched_at, outcome IN ('ok', 'empty') AS good
+    SELECT DISTINCT response_id, news_responses.query, fetched_at,
+           outcome IN ('ok', 'empty') AS good
     FROM news_responses JOIN response_audit USING (response_id)
     WHERE timezone('UTC', fetched_at)::DATE <= DATE '2025-03-31'
 ), successes AS (

@@ -1,6 +1,7 @@
 -- uses: clean_bars, clean_feed, upsert_price_bars
 WITH versions AS (
-    SELECT ticker, date, close AS adj_close, fetched_at, bar_id FROM clean_feed WHERE close IS NOT NULL
+    SELECT ticker, date, close AS adj_close, fetched_at, bar_id
+    FROM clean_feed WHERE close IS NOT NULL
     UNION ALL SELECT ticker, date, adj_close, NULL, NULL FROM clean_bars
 ), arrivals AS (
     SELECT ticker, date AS day, min(fetched_at) AS known_at

@@ -65,8 +65,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
-    This cuts the lineage and fixes the values, and the copy outlives any executor. Inside a block of
-    ``temporary_scratch`` it ends with the block, unless it is ``lasting``.
+    This cuts the lineage and fixes the values, and the copy outlives any executor. Inside a block
+    of ``temporary_scratch`` it ends with the block, unless it is ``lasting``.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)

@@ -160,7 +160,7 @@ def write_price_files(bars: DataFrame, path: str, tickers_per_file: int = TICKER
 
 
 def _bars(inspected: DataFrame, extras: Column) -> DataFrame:
-    """A row per data line and ticker, with the ``_places`` of its values and extras in ``_cells``."""
+    """A row per data line and ticker, with the ``_places`` of all its values in ``_cells``."""
     fields = {name: F.lit(name) for name in BAR_VALUES}
     fields["adj_close"] = F.expr("IF(array_contains(fields, 'adj_close'), 'adj_close', 'close')")
     loadable, file = F.col("status") == "ok", ("file_id", "file_name", "status", "_extras")

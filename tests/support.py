@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import json
+import tempfile
 import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -166,28 +167,40 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def rows_read(spark, work) -> int:
-    """How many rows the scans of files give while ``work`` runs, from the session's event log."""
+def logged_events(spark, work) -> list[dict]:
+    """Spark's event log of just the time in which ``work`` runs."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp())
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    listener.start()
+    context.listenerBus().addToEventLogQueue(listener)
+    try:
+        work()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    return list(map(json.loads, (folder / "events").read_text().splitlines()))
+
 
-    def log_so_far() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return log.stat().st_size
+def rows_read(spark, work) -> int:
+    """How many rows the scans of Parquet files give while ``work`` runs."""
 
     def scan_counters(node):
-        if node["nodeName"].startswith(("Scan parquet", "Scan csv", "Scan text")):
+        if node["nodeName"].startswith("Scan parquet"):
             yield from (m["accumulatorId"] for m in node["metrics"] if "output rows" in m["name"])
         for child in node["children"]:
             yield from scan_counters(child)
 
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    start = log_so_far()
-    work()
-    with log.open("rb") as file:
-        file.seek(start)
-        events = list(map(json.loads, file.read(log_so_far() - start).splitlines()))
-    counters = {n for e in events if "sparkPlanInfo" in e for n in scan_counters(e["sparkPlanInfo"])}
+    events = logged_events(spark, work)
+    plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
+    counters = {counter for plan in plans for counter in scan_counters(plan)}
     tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
-    return sum(int(a["Update"]) for task in tasks for a in task["Accumulables"] if a["ID"] in counters)
+    updates = (update for task in tasks for update in task["Accumulables"])
+    return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
 
 def values(rows: DataFrame, column: str, *order: str) -> list:

@@ -71,16 +71,22 @@ def test_each_fund_searches_only_as_far_as_its_own_peers_demand(spark, caplog):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(1200, 80))
     matrix[:1100] += 2 * random.normal(size=(25, 80))[random.integers(25, size=1100)]
-    check_peers(*search(spark, matrix, cell_funds=30))
+    result, vectors = search(spark, matrix, cell_funds=30)
+    check_peers(result, vectors)
     searching = [record.args[0] for record in caplog.records if "search" in record.msg]
-    assert searching[0] == 1200 and 80 <= searching[-1] <= 120
+    assert searching[0] == 1200 and 0 < searching[-1] <= 100
+
+    loners = result[result["ticker"].astype(int) >= 1100]
+    fifth_best = np.sort(vectors.loc[loners["ticker"]] @ vectors.T, axis=1)[:, -6]
+    assert np.mean(loners["similarity"] >= fifth_best - 1e-9) >= 0.9
 
 
 @pytest.mark.parametrize("shrinkage", [0.9, 0.0])
 def test_no_fund_could_lower_the_least_variance(spark, data_dir, shrinkage):
     result = minimum_variance_portfolio(spark, data_dir, shrinkage=shrinkage).toArrow().to_pandas()
     result, vectors = result.set_index("ticker").sort_index(), exact_vectors(data_dir)
-    returns = defined_result(data_dir, "return_features").to_pandas().groupby("ticker")["log_ret_1d"]
+    prices = defined_result(data_dir, "return_features").to_pandas()
+    returns = prices.groupby("ticker")["log_ret_1d"]
     volatility = (returns.std() * 252**0.5)[vectors.index].to_numpy()
     correlation = shrinkage * (vectors @ vectors.T) + (1 - shrinkage) * np.eye(len(vectors))
     covariance = (correlation * np.outer(volatility, volatility)) @ result["weight"]

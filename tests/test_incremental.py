@@ -192,7 +192,9 @@ def test_one_old_restated_bar_does_not_widen_the_scan_to_all_later_history(spark
     keys = ("string(id % 400) AS ticker", "date_add(DATE '2024-01-01', int(id div 400)) AS date")
     history = PriceHistory(Store(spark, store))
     history.seed(spark.range(size).selectExpr(*keys, *prices))
-    feed = frame(spark, "bar_feed", [delivery(1, "7", day(0), 2.0), delivery(2, "9", day(499), 2.0)])
+    feed = frame(
+        spark, "bar_feed", [delivery(1, "7", day(0), 2.0), delivery(2, "9", day(499), 2.0)]
+    )
     assert rows_read(spark, partial(history.merge, feed)) < size / 50
     assert history.bars.read().where("close = 2").count() == 2
 

@@ -156,7 +156,9 @@ def test_few_distinct_points_each_get_a_regime(spark, levels):
 
 def test_regimes_that_cannot_halve_the_distance_are_flagged(spark):
     cloud = np.random.default_rng(0).normal(size=(600, 3))
-    points = small_table(spark, cloud / cloud.std(axis=0), "z_mom double, z_vol double, z_dd double")
+    points = small_table(
+        spark, cloud / cloud.std(axis=0), "z_mom double, z_vol double, z_dd double"
+    )
     share, above_half = share_within(with_regime(points, fit_centres(points))).first()
     assert 0.5 < share < 0.54 and above_half
 
@@ -166,7 +168,9 @@ def test_the_blend_reaches_the_least_absolute_error(spark):
     targets = random.lognormal(1, 2, 501)
     rows = small_table(spark, [(1.0, target) for target in targets], "x double, y double")
     (weight,) = fit_median_blend(rows, ["x"], "y")
-    assert np.abs(targets - weight).sum() == approx(np.abs(targets - np.median(targets)).sum(), 1e-4)
+    assert np.abs(targets - weight).sum() == approx(
+        np.abs(targets - np.median(targets)).sum(), 1e-4
+    )
 
 
 def test_the_sentiment_classifier_is_accurate_on_later_articles(spark, sample_dir):

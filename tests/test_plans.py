@@ -103,7 +103,8 @@ def test_a_ledger_lookup_is_limited_to_the_batchs_days(spark):
     ledger = Ledger(Store(spark)["ledger"], ["day"])
     ledger.add(days(0, 10))
     plan = physical_plan(ledger.unseen(days(8, 12)), "formatted")
-    assert "GreaterThanOrEqual(_cluster_day,8)" in plan and "LessThanOrEqual(_cluster_day,11)" in plan
+    assert "GreaterThanOrEqual(_cluster_day,8)" in plan
+    assert "LessThanOrEqual(_cluster_day,11)" in plan
 
 
 def test_all_checks_of_deliveries_share_one_scan_and_one_window_shuffle(inputs):

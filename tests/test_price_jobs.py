@@ -116,7 +116,9 @@ def test_landing_chosen_tickers_and_dates_replaces_the_earlier_files(spark, tmp_
 
 def test_bars_that_the_layout_cannot_hold_are_set_aside_and_the_rest_land(spark, tmp_path, store):
     in_the_year_20240 = 6_673_000
-    bars = [("A", day(0)), ("A", day(1)), ("A", in_the_year_20240), ("A,B", day(2)), ("C\n", day(2))]
+    bars = [
+        ("A", day(0)), ("A", day(1)), ("A", in_the_year_20240), ("A,B", day(2)), ("C\n", day(2))
+    ]
     feed = [delivery(number, ticker, date, 1.0) for number, (ticker, date) in enumerate(bars)]
     data_dir = write_tables(tmp_path, bar_feed=feed, fund_universe=[("A",), ("A,B",), ("C\n",)])
     landed = price_jobs.land_raw_prices(spark, data_dir, store=store)
@@ -135,7 +137,9 @@ def test_files_that_do_not_read_back_replace_nothing(spark, tmp_path, store, mon
     assert Store(spark, store)["raw_prices"].current().number == 1
 
 
-@pytest.mark.parametrize("job", [price_jobs.load_processed_prices, price_jobs.build_technical_features])
+@pytest.mark.parametrize(
+    "job", [price_jobs.load_processed_prices, price_jobs.build_technical_features]
+)
 def test_missing_processed_prices_are_built_from_the_landed_files(spark, tmp_path, store, job):
     feed, stored = [delivery(1, "LANDED", day(0), 1.0)], bar_rows("STORED", [1.0])
     data_dir = write_tables(tmp_path, bar_feed=feed, daily_bars=stored)
@@ -161,7 +165,8 @@ def test_any_number_of_extra_fields_is_kept(spark, tmp_path, store):
     wide = "\n".join(",".join([line, *map(str, cells)]) for line, cells in lines)
     price_jobs.build_processed_prices(spark, price_folder(tmp_path, wide, WITH_EXTRAS), store=store)
     stored, _ = ProcessedStore(Store(spark, store)).load()
-    assert values(stored, "extra_fields", "ticker", "date")[:2] == [extras, {"fair_value": 7, "date": 8}]
+    kept = values(stored, "extra_fields", "ticker", "date")
+    assert kept[:2] == [extras, {"fair_value": 7, "date": 8}]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

@@ -123,7 +123,9 @@ def test_an_exported_network_is_fed_padded_and_truncated_batches(spark, tmp_path
 
 
 def test_a_news_csv_keeps_its_extra_columns_and_can_score_missing_text(spark, tmp_path, store):
-    article = dict.fromkeys(NEWS_COLUMNS) | {"date": "2024-01-01", "ticker": "A", "note, 1.": "kept"}
+    article = dict.fromkeys(NEWS_COLUMNS) | {
+        "date": "2024-01-01", "ticker": "A", "note, 1.": "kept"
+    }
     articles = pd.DataFrame([{"rank": n, **article, "title": f"t{n}"} for n in range(40)])
     articles.to_csv(tmp_path / "news.csv", index=False)
     model, data_dir = RecordingModel(tmp_path), write_tables(tmp_path)

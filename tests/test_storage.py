@@ -127,7 +127,9 @@ def test_a_block_removes_only_its_own_temporary_tables(spark):
 
 def test_a_lookup_with_more_keys_than_ranges_misses_none(spark, outputs):
     table = KeyedTable(outputs["table"], ["date", "id"])
-    rows = spark.range(3000).selectExpr("date_from_unix_date(nullif(int(id % 700), 0)) AS date", "id")
+    rows = spark.range(3000).selectExpr(
+        "date_from_unix_date(nullif(int(id % 700), 0)) AS date", "id"
+    )
     table.upsert(rows)
     for wanted in (rows.where("id % 7 = 0"), rows.where("id = 700"), rows.limit(0)):
         assert tuples(table.matching(wanted)) == tuples(wanted)

@@ -29,7 +29,8 @@ def test_only_dates_with_a_return_of_every_series_are_complete(run):
 
 def test_growth_loses_the_returns_of_dropped_dates_and_stays_at_zero(run):
     growth = run("cumulative_growth", price_files=FILES)
-    assert tuples(growth, "date", "close_growth", "volume_growth") == [(day(2), 2, 0), (day(4), 1, 0)]
+    found = tuples(growth, "date", "close_growth", "volume_growth")
+    assert found == [(day(2), 2, 0), (day(4), 1, 0)]
 
 
 def test_a_return_to_older_values_is_a_new_version_and_a_repeat_is_not(run):
@@ -121,14 +122,20 @@ def test_ties_in_momentum_go_by_ticker_and_few_funds_leave_quintiles_empty(run):
 
 def test_tied_features_share_their_mean_rank(run):
     steps = {"A": (2.0, 2.0), "B": (2.0, 4.0), "C": (3.0, 9.0)}
-    bars = [bar for name, (now, then) in steps.items() for bar in bar_rows(name, [1.0] * 5 + [now] * 5 + [then])]
+    bars = [
+        bar
+        for name, (now, then) in steps.items()
+        for bar in bar_rows(name, [1.0] * 5 + [now] * 5 + [then])
+    ]
     correlations = tuples(run("feature_rank_correlation", daily_bars=bars))
     assert correlations == about((day(5), "mom_5", 3, math.sqrt(3) / 2))
 
 
 def test_breadth_leaves_out_unpriced_rows_and_accumulates(run):
     bars = bar_rows("A", [1.0, 2.0, 2.0, 1.0]) + bar_rows("B", [5.0, None, 4.0, 3.0])
-    breadth = run("market_breadth", daily_bars=bars).drop("n_trending", "n_breakouts", "n_breakdowns")
+    breadth = run("market_breadth", daily_bars=bars).drop(
+        "n_trending", "n_breakouts", "n_breakdowns"
+    )
     assert tuples(breadth) == [
         (day(0), 2, 0, 0, 6, 0),
         (day(1), 1, 1, 0, 2, 1),
@@ -155,7 +162,11 @@ def test_equalling_the_peak_is_a_recovery(run):
 
 def test_beta_needs_twenty_pairs_and_a_flat_fund_has_none(run):
     powers = {"ZORVA": 1, "SHORT": -2, "FLAT": 0}
-    bars = [b for name, n in powers.items() for b in bar_rows(name, [(1.0 + i % 3) ** n for i in range(21)])]
+    bars = [
+        b
+        for name, n in powers.items()
+        for b in bar_rows(name, [(1.0 + i % 3) ** n for i in range(21)])
+    ]
     betas = run("rolling_beta", daily_bars=bars).where("beta IS NOT NULL")
     assert tuples(betas) == about(
         ("FLAT", day(20), 20, 0.0, None),
@@ -173,7 +184,9 @@ def test_a_bar_sees_neither_a_later_correction_nor_a_late_neighbour(run):
         delivery(5, "A", day(3), 6.0, fetched=80),
     ]
     features = run("point_in_time_features", daily_bars=bar_rows("A", [10.0]), bar_feed=feed * 2)
-    assert tuples(features, "date", "known_at", "n_bars", "adj_close", "ret_1d", "n_revised") == about(
+    assert tuples(
+        features, "date", "known_at", "n_bars", "adj_close", "ret_1d", "n_revised"
+    ) == about(
         (day(0), moment(60), 1, 5, None, 0),
         (day(1), moment(60), 2, 11, 1.2, 0),
         (day(2), moment(50), 2, 12, 0.2, 3),
