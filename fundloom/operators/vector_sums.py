@@ -1,23 +1,36 @@
 """Adding up one NumPy vector per task, for statistics too wide to be columns."""
 
-import operator
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fundloom.settings import shuffle_partitions
+
 Batches = Iterator[pa.RecordBatch]
 
+_FEW = 8
+
 
 def sum_over_tasks(
     rows: DataFrame, compute: Callable[[Batches], np.ndarray], length: int
 ) -> np.ndarray:
     """The sum of one vector per partition, added up in a tree so that few reach any one place."""
 
-    def run(batches: Batches) -> Batches:
-        yield pa.record_batch({"vector": [compute(batches).astype(np.float64).tobytes()]})
+    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        vectors = (np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"])
+        return sum(vectors, np.zeros(length))
+
+    def one_per_task(table: DataFrame, summarise: Callable[[Batches], np.ndarray]) -> DataFrame:
+        def run(batches: Batches) -> Batches:
+            yield pa.record_batch({"vector": [summarise(batches).astype(np.float64).tobytes()]})
+
+        return table.mapInArrow(run, "vector binary")
 
-    vectors = rows.mapInArrow(run, "vector binary").rdd.map(lambda row: np.frombuffer(row.vector))
-    depth = 2 if vectors.getNumPartitions() <= 1024 else 4
-    return np.zeros(length) + vectors.treeAggregate(0.0, operator.add, operator.add, depth)
+    sums, width = one_per_task(rows, compute), max(shuffle_partitions(rows.sparkSession), _FEW + 1)
+    while width > _FEW:
+        width = math.isqrt(width)
+        sums = one_per_task(sums.repartition(width), add_up)
+    return add_up(sums.toArrow().to_batches())
