@@ -1,8 +1,9 @@
 """Packing related documents into training sequences by lexical retrieval.
 
 Documents go to shards of bounded size, those with a topic in common together. In a shard, a seed
-document opens a sequence, and its best unused BM25 neighbours follow until the sequence is full. The
-last of them is cut, and its rest is the next seed. So only a shard's last sequence has any padding.
+document opens a sequence, and its best unused BM25 neighbours follow until the sequence is full.
+The last of them is cut, and its rest is the next seed. So only a shard's last sequence has any
+padding.
 """
 
 import itertools
@@ -31,7 +32,7 @@ PIECE_SCHEMA = (
 )
 
 # A task that takes several shards meets fewer and fewer words that it has yet to tokenise.
-_SHARDS_PER_TASK = 32
+_SHARDS_PER_TASK = 12
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     """One row of ``PIECE_SCHEMA`` per piece of a document, with its ids as little-endian uint32.
 
     ``start`` counts the document's ids before the piece, and ``offset`` the sequence's. Every id of
-    every row lies in exactly one piece: a null or empty text is its end id alone, and a long one runs
-    through as many sequences as it needs. Repeated rows are each packed, numbered from 0 in ``copy``,
-    and a null id is an id like any other. Equal scores go to the lesser id. Other columns are ignored,
-    no rows give no rows, and the result does not depend on how the input is partitioned.
+    every row lies in exactly one piece: a null or empty text is its end id alone, and a long one
+    runs through as many sequences as it needs. Repeated rows are each packed, numbered from 0 in
+    ``copy``, and a null id is an id like any other. Equal scores go to the lesser id. Other columns
+    are ignored, no rows give no rows, and the result does not depend on how the input is
+    partitioned.
     """
     context = docs.sparkSession.sparkContext
     corpus = corpus_statistics(docs)
@@ -64,7 +66,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
             yield from _pack_shard(shard, members, statistics, encoder, packing)
 
     shards = max(1, math.ceil(corpus.topic_bytes.sum() / packing.shard_bytes))
-    tasks = max(min(shards, context.defaultParallelism), math.ceil(shards / _SHARDS_PER_TASK))
+    waves = math.ceil(shards / _SHARDS_PER_TASK / context.defaultParallelism)
+    tasks = min(shards, waves * context.defaultParallelism)
     routed = docs.select(F.col("doc_id").cast("long"), "text", _stretch(corpus).alias("stretch"))
     position = F.col("stretch.start") + F.col("stretch.width") * draw("doc_id")
     routed = routed.select(
@@ -107,7 +110,7 @@ def _pack_shard(
         texts = pa.array([doc.text for doc in docs], pa.large_binary())
         parts = [Words(texts[chunk]) for chunk in chunks(texts)]
         codes, hashes = pd.factorize(np.concatenate([part.hashes() for part in parts]))
-        ids = [np.concatenate((own, end)) for own in encoder.encode(parts, codes, hashes)]
+        ids = [np.concatenate((own, end)) for own in encoder.encode(parts, codes)]
         index = ShardIndex(np.concatenate([part.counts for part in parts]), codes, hashes, corpus)
         copies = np.empty(len(docs), np.int64)
         for place, doc in enumerate(docs):

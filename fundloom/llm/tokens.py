@@ -5,22 +5,30 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from fundloom.llm.arrays import bounds_of, ranges
+from fundloom.llm.arrays import bounds_of, opens_run, ranges
 from fundloom.llm.words import Words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 1_500_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
-_PROBE = " One  two,\tthree\r\n\nfour's \x0b5\x0ćsix "
+
+_MARKS = "!-&(-/:;=?@"
+_PLAIN_WORD = rf"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]*)$"
+_PROBE = " One  two,\tThréE?!\r\n\nfour's \x0b5\x0c\u0301six " + " ".join(
+    f"a{chr(n)}" for n in range(33, 65)
+)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A tokenizer that drops white space encodes each word on its own. Then only new words are sent to
-    it, which is several times faster; any other tokenizer is given the whole texts.
+    A tokenizer that drops white space encodes each word on its own, so only new words need to be
+    sent to it. If it also folds case and cuts off punctuation, ``Word,`` is not new after ``word``.
+    That is several times faster; any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -29,47 +37,75 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_by_word = [token for word in _PROBE.split() for token in self._encode(word)]
-        self._by_word = self._encode(_PROBE) == word_by_word
+        words = pa.array(_PROBE.split())
+        self._by_word = self._cuts_alike(words, unless_added=r"\s")
+        self._folds = self._cuts_alike(_folded(words), unless_added=rf"^[\pL{_MARKS}]+$")
         self._forget()
 
-    def encode(self, parts: Sequence[Words], codes: np.ndarray, hashes: np.ndarray) -> list:
-        """The ids of each text in ``parts``, whose words have the hashes ``hashes[codes]``."""
-        data = b"".join(part.data for part in parts)
-        shifts = bounds_of([len(part.data) for part in parts])
+    def encode(self, parts: Sequence[Words], codes: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text in ``parts``. ``codes`` numbers the words as they first appear."""
         if not self._by_word:
-            edges = (itertools.pairwise(p.text_bounds + shift) for p, shift in zip(parts, shifts))
-            texts = (data[start : end - 1].decode() for start, end in itertools.chain(*edges))
-            return [np.array(self._encode(text), TOKEN_TYPE) for text in texts]
-
-        if len(self._known) + len(hashes) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        entries = self._known.get_indexer(hashes)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
-        example = np.empty(len(hashes), np.int64)
-        example[codes] = np.arange(len(codes))
-        starts = np.concatenate([p.starts + shift for p, shift in zip(parts, shifts)])[example[new]]
-        ends = np.concatenate([p.ends + shift for p, shift in zip(parts, shifts)])[example[new]]
-        self._learn(hashes[new], [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
-
-        firsts, lengths = bounds_of(self._lengths)[entries], self._lengths[entries]
+            texts = (p.data[a : b - 1] for p in parts for a, b in itertools.pairwise(p.text_bounds))
+            return [self._encode(text.tobytes().decode()) for text in texts]
+
+        firsts = np.split(_is_first(codes), np.cumsum([len(part.starts) for part in parts]))
+        distinct = pa.concat_arrays([part.spellings(first) for part, first in zip(parts, firsts)])
+        units = Words(_folded(distinct) if self._folds else distinct)
+        entries = self._entries(units)
+        lengths = self._lengths[entries]
+        ids = self._ids[ranges(bounds_of(self._lengths)[entries], lengths)]
+        starts, lengths = bounds_of(lengths)[units.bounds], units.per_text(lengths)
         texts = np.split(codes, np.cumsum(np.concatenate([part.counts for part in parts]))[:-1])
-        return [self._ids[ranges(firsts[words], lengths[words])] for words in texts]
+        return [ids[ranges(starts[words], lengths[words])] for words in texts]
+
+    def _cuts_alike(self, words: pa.Array, unless_added: str) -> bool:
+        """Whether the model is handed the same pieces for these words as for the probe."""
+        tokenizer = self._tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        added = pa.array(map(str, tokenizer.get_added_tokens_decoder().values()), pa.string())
+        if not tokenizer.pre_tokenizer or pc.match_substring_regex(added, unless_added).true_count:
+            return False
+        return pieces(_PROBE) == sum(map(pieces, " ".join(words.to_pylist()).split()), [])
 
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
+
+    def _entries(self, words: Words) -> np.ndarray:
+        """Each word's place among the remembered ones, after the new ones have been added."""
+        codes, hashes = pd.factorize(words.hashes())
+        if len(self._known) > _MAX_REMEMBERED_WORDS:
+            self._forget()
+        # Searching the other way round spares a hash table over all that is remembered.
+        found, entries = pd.Index(hashes).get_indexer(self._known), np.full(len(hashes), -1)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+        is_new = entries < 0
+        new = words.spellings(np.flatnonzero(_is_first(codes))[is_new])
+        entries[is_new] = len(self._known) + np.arange(len(new))
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, TOKEN_TYPE))
             lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._known = pd.Index(np.concatenate((self._known.to_numpy(), hashes)))
+        self._known = np.concatenate((self._known, hashes[is_new]))
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        return entries[codes]
 
     def _forget(self) -> None:
-        self._known = pd.Index(np.empty(0, np.uint64))
+        self._known = np.empty(0, np.uint64)
         self._ids, self._lengths = np.empty(0, TOKEN_TYPE), np.empty(0, np.int64)
+
+
+def _is_first(codes: np.ndarray) -> np.ndarray:
+    return opens_run(np.maximum.accumulate(codes))
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z in lower case and a space before their punctuation."""
+    apart = pc.ascii_lower(pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2"))
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)

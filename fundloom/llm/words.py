@@ -1,7 +1,7 @@
 """The words of many texts at once, as NumPy arrays over their UTF-8 bytes.
 
-A word is a run of characters other than space, tab, LF, VT, FF and CR. Words, lines and shingles are
-told apart by 64-bit hashes, so two given ones are confused with a chance of about 5e-20.
+A word is a run of characters other than space, tab, LF, VT, FF and CR. Words, lines and shingles
+are told apart by 64-bit hashes, so two given ones are confused with a chance of about 5e-20.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,7 +43,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, lower_case: bool = False):
-        raw = texts.cast(pa.large_binary()).to_pylist()
+        raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         joined = b"\n".join([*raw, b" " * 8])
         self.data = np.frombuffer(joined.lower() if lower_case else joined, np.uint8)
         self.text_bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)
@@ -73,6 +73,12 @@ class Words:
         hashes[long] += np.add.reduceat(parts, bounds_of(further)[:-1])
         return scramble(hashes + lengths.view(np.uint64))
 
+    def spellings(self, chosen: np.ndarray) -> pa.Array:
+        """The text of some of the words."""
+        starts, lengths = self.starts[chosen], self.ends[chosen] - self.starts[chosen]
+        buffers = map(pa.py_buffer, (bounds_of(lengths), self.data[ranges(starts, lengths)]))
+        return pa.LargeStringArray.from_buffers(len(starts), *buffers)
+
     def byte_counts(self) -> np.ndarray:
         """How often each text holds each of the 256 byte values."""
         counts = np.empty((len(self), 256), np.int64)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fundloom.llm import tokens
 from fundloom.llm.bm25 import K1, B, ShardIndex, corpus_statistics
 from fundloom.llm.packing import Packing, assemble_sequences, pack_documents
 from fundloom.llm.words import Words
@@ -32,7 +34,7 @@ def joined(pieces, keys, position):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_id_lies_in_exactly_one_piece(spark, name):
-    special = "It's <|endoftext|>x <|ENDOFTEXT|> é ́ΟΔΟΣ 12,5"
+    special = "It's <|endoftext|>x <|ENDOFTEXT|> e\u0301 \u0301ΟΔΟΣ 12,5"
     texts = dict(enumerate([*ODD_TEXTS, special, prose("long", 20_000), *map(prose, range(200))]))
     texts[None] = "no id"
     ids = [*texts, 7, 7]
@@ -42,7 +44,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, name):
     pieces = records(packed)
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    whole = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts.items()}
+    whole = {
+        i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts.items()
+    }
     copies = {(i, copy): whole[i] for i, count in Counter(ids).items() for copy in range(count)}
     assert joined(pieces, ["doc_id", "copy"], "start") == copies
     assert all(piece["doc_tokens"] == len(whole[piece["doc_id"]]) for piece in pieces)
@@ -55,6 +59,19 @@ def test_every_id_lies_in_exactly_one_piece(spark, name):
         assert np.frombuffer(row["ids"], "<u4").tolist() == sequences[(row["sequence_id"],)]
 
 
+def test_encoding_word_by_word_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 2000)
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file()), random.Random(0)
+    encoder = tokens.Encoder(tokenizer.to_str())
+    parts = [*"   \naAsSÉéİΣ'.,!?#<1\u0301\u0338\u00a0\x00😀", "<|endoftext|>", "<|EndOfText|>"]
+    for _ in range(10):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
+        words = Words(pa.array(texts))
+        found = encoder.encode([words], pd.factorize(words.hashes())[0])
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in found] == expected
+
+
 def test_sequences_keep_to_a_subject_and_hold_no_row_twice(spark):
     subjects = [[f"{letter}{letter}{other}" for other in "abcdefghijkl"] for letter in "pqrstu"]
     texts = [prose(seed, 30, subjects[seed % 6]) for seed in range(240)] * 2
