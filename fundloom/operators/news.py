@@ -119,7 +119,8 @@ def result_pages(archive: DataFrame, requests: DataFrame, page_size: int = PAGE_
     answered once, and only the finished page is copied to each.
     """
     search = ["query", "from_date", "to_date"]
-    matches = search_archive(archive, requests.select(search).distinct())
+    # Stored, the searches have a known size, which lets Spark choose the right side to broadcast.
+    matches = search_archive(archive, materialize(requests.select(search).distinct(), "searches"))
     relevance = [F.desc("occurrences"), F.desc("date"), F.asc_nulls_last("link"), "article_id"]
     pages = top_per_key(matches, search, relevance, page_size, "result_pos")
     pages = pages.withColumn("result_pos", F.col("result_pos") - 1)

@@ -165,9 +165,10 @@ def _bars(inspected: DataFrame, extras: Column) -> DataFrame:
     fields["adj_close"] = F.expr("IF(array_contains(fields, 'adj_close'), 'adj_close', 'close')")
     loadable, file = F.col("status") == "ok", ("file_id", "file_name", "status", "_extras")
     layout = F.when(loadable, _layout(F.concat(F.array(*fields.values()), extras)))
+    lines = F.when(loadable, F.col("lines")).otherwise(F.array(F.lit(None)))
     return (
         inspected.withColumns({"_layout": layout, "_extras": extras})
-        .select(*file, "_layout", F.explode_outer(F.when(loadable, F.col("lines"))).alias("_line"))
+        .select(*file, "_layout", F.explode(lines).alias("_line"))
         .withColumns({"date": _first_cell("_line").cast("date"), "_cells": _value_cells("_line")})
         .select(*file, "date", "_cells", F.explode_outer("_layout").alias("ticker", "_places"))
         .withColumns({name: _number_at(F.col("_places")[n]) for n, name in enumerate(fields)})
