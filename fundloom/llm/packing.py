@@ -57,11 +57,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     """
     context = docs.sparkSession.sparkContext
     corpus = corpus_statistics(docs)
-    shared = context.broadcast((corpus, Path(tokenizer_file).read_text(encoding="utf-8")))
+    # Only plain values are broadcast, so that executors need no installed copy of this package.
+    shared = context.broadcast((vars(corpus), Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        statistics, definition = shared.value
-        encoder = Encoder(definition)
+        statistics, encoder = CorpusStatistics(**shared.value[0]), Encoder(shared.value[1])
         for shard, members in itertools.groupby(rows, operator.attrgetter("shard")):
             yield from _pack_shard(shard, members, statistics, encoder, packing)
 
