@@ -5,19 +5,21 @@
    inverted lists, which leaves out boilerplate, and most documents, without losing a pair.
 3. Each listed document is compared with the most typical document of its lists. That settles a
    group of near copies in linear work, however large it is.
-4. Whatever a list still holds apart from its largest group is compared with all of the list, in
-   tiles of bounded size. No list is capped, and a tile emits only links that join two groups.
+4. Whatever a list still holds apart from its largest group is compared with the rest of it, in
+   tiles of bounded size. No list is capped, but documents with too much text of their own are
+   proven unlike without meeting. A tile emits only links that join two groups.
 
 Every comparison is first estimated from the union's sketch, and then verified on the whole sets.
 """
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.sketches import Similarity, intersecting
@@ -31,6 +33,10 @@ _LINKS = "doc_id long, partner long"
 _TILE = ["value", "low", "high"]
 _CANDIDATES = "value long, low long, high long, doc_id long, group long, partners array<long>"
 
+# An entry's role in its list. Two of the main group are joined already, and two aloof ones cannot
+# be.
+_OPEN, _ALOOF, _MAIN = _ROLES = range(3)
+
 
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256
@@ -47,7 +53,8 @@ def group_near_duplicates(
     distinct = materialize(first_per_key(filled, ["fingerprint"], ["doc_id"]), "distinct")
     listed = materialize(_listed_documents(distinct, docs, similarity), "listed")
     followers = materialize(_links_to_leaders(listed, similarity), "followers")
-    others = _remaining_links(listed, followers, similarity, block_rows)
+    unsettled = _unsettled_entries(listed, followers, similarity, block_rows)
+    others = _links_in_tiles(unsettled, listed, similarity, block_rows)
     roots = connected_components(followers.union(others))
 
     firsts = distinct.select("fingerprint", F.col("doc_id").alias("node"))
@@ -91,7 +98,7 @@ def _listed_documents(distinct: DataFrame, docs: DataFrame, similarity: Similari
     """The documents that can have a partner, with their texts and the ``lists`` they enter."""
     postings = distinct.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = materialize(postings.groupBy("value").count().where("count > 1"), "shared")
-    counted = look_up(sieve(postings, shared.select("value")), shared, ["value"], "inner")
+    counted = look_up(postings, shared, ["value"], "inner")
     gathered = counted.groupBy("doc_id", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("rarest_first"),
         F.sum((F.log2("count") * 1024).cast("long")).alias("typicality"),
@@ -118,7 +125,9 @@ def _links_to_leaders(listed: DataFrame, similarity: Similarity) -> DataFrame:
     theirs = own.toDF("partner", "partner_shingles", "partner_sketch", "partner_text")
 
     def is_promising(pair: tuple) -> bool:
-        sketches, sizes = (pair.sketch, pair.partner_sketch), (pair.n_shingles, pair.partner_shingles)
+        sketches, sizes = (pair.sketch, pair.partner_sketch), (
+            pair.n_shingles, pair.partner_shingles
+        )
         return similarity.may_be_alike(sketches, sizes, np.array([[0, 1]]))[0]
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -133,29 +142,70 @@ def _links_to_leaders(listed: DataFrame, similarity: Similarity) -> DataFrame:
     return map_rows(look_up(followers, theirs, ["partner"], "inner"), verify, _LINKS)
 
 
-def _remaining_links(
+def _unsettled_entries(
     listed: DataFrame, followers: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
+    """The entries, each with its group and role, of the lists that still hold several groups."""
     group = F.coalesce("partner", "doc_id").alias("group")
     grouped = listed.select("doc_id", "lists").join(followers, "doc_id", "left")
     entries = grouped.select("doc_id", group, F.explode("lists").alias("value"))
-    sizes = entries.groupBy("value", "group").count().groupBy("value")
-    sizes = sizes.agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("all"))
-    unsettled = sizes.where("all > main.count").select(
-        "value",
-        F.col("main.group").alias("main_group"),
-        F.ceil(F.col("main.count") / block_rows).alias("main_blocks"),
-        F.ceil(F.expr("all - main.count") / block_rows).alias("rest_blocks"),
+    parts = entries.groupBy("value", "group").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
     )
-    members = look_up(entries, unsettled, ["value"], "inner")
+    lists = parts.groupBy("value").agg(
+        F.max(F.struct("size", "group"))["group"].alias("main_group"),
+        (F.sum("size") - F.max("size")).alias("n_others"),
+        F.bit_xor("members").alias("members"),
+    )
+    # Of lists with the same members only the first can own a pair.
+    lists = first_per_key(lists.where("n_others > 0"), ["main_group", "members"], ["value"])
+    role = F.when(F.col("group") == F.col("main_group"), _MAIN).otherwise(_OPEN)
+    entries = look_up(entries, lists.drop("members"), ["value"], "inner")
+    entries = materialize(entries.withColumn("role", role), "entries")
+
+    is_crowded = F.col("n_others") > block_rows
+    if entries.where(is_crowded).isEmpty():
+        return entries
+    crowd = listed.join(entries.where(is_crowded), "doc_id", "left_semi")
+    entries = entries.join(_shared_shingles(crowd, similarity), "doc_id", "left")
+    # Both of two alike sets share t of their shingles, and the smaller even 2t / (1 + t).
+    shared, needed = F.col("n_shared"), similarity.min_percent * F.col("n_shingles")
+    is_aloof = (100 + similarity.min_percent) * shared < 2 * needed
+    role = F.when(is_crowded & is_aloof & (role == _OPEN), _ALOOF).otherwise(role)
+    possible = entries.where(~is_crowded | (100 * shared >= needed))
+    return materialize(possible.select("value", "doc_id", "group", role.alias("role")), "entries")
+
+
+def _shared_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many shingles of its whole set each document shares with any other of the crowd."""
+
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        return pa.array(similarity.shingle_sets(texts), pa.list_(pa.int64()))
+
+    sets = crowd.select("doc_id", of_text("text", shingle_lists, "array<long>").alias("shingles"))
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    private = holders.where("holders = 1").groupBy("doc_id").count()
+    counted = crowd.select("doc_id", "n_shingles").join(private, "doc_id", "left")
+    return counted.selectExpr("doc_id", "n_shingles", "n_shingles - nvl(count, 0) AS n_shared")
+
+
+def _links_in_tiles(
+    entries: DataFrame, listed: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    per_role = (F.ceil(F.count_if(F.col("role") == role) / block_rows) for role in _ROLES)
+    bounds = F.array(*itertools.accumulate(per_role, initial=F.lit(0))).alias("bounds")
+    members = look_up(entries, entries.groupBy("value").agg(bounds), ["value"])
     members = members.join(listed.select("doc_id", "n_shingles", "sketch", "lists"), "doc_id")
 
-    # The blocks of the main group come last, and meet only the blocks of the rest.
-    in_main, lot = F.col("group") == F.col("main_group"), F.xxhash64("doc_id")
-    main, rest = F.col("main_blocks"), F.col("rest_blocks")
-    block = F.when(in_main, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest))
-    meets = F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + main) - 1)
-    tiled = members.withColumn("block", block).withColumn("other", F.explode(meets))
+    def blocks(start: Column, end: Column) -> Column:
+        return F.slice(F.sequence(start, end), 1, (end - start).cast("int"))
+
+    start, end = (F.get("bounds", F.col("role") + step) for step in (0, 1))
+    last = F.element_at("bounds", -1)
+    earlier = blocks(F.lit(0), F.when(F.col("role") == _OPEN, end).otherwise(start))
+    tiled = members.withColumn("block", start + F.pmod(F.xxhash64("doc_id"), end - start))
+    tiled = tiled.withColumn("other", F.explode(F.concat(earlier, blocks(end, last))))
     tiled = tiled.select(
         "value",
         F.least("block", "other").alias("low"),
