@@ -84,17 +84,27 @@ def _search(texts: pa.Array) -> Iterator[dict[Span, bool]]:
 
 
 def _spans(text: str, suspicions: list[bool]) -> dict[Span, bool]:
-    found, rewritings = dict(_detect(text)), []
+    found = dict(_detect(text))
+    for kind, start, end in _unmasked(text, suspicions):
+        # A number that is complete as it stands does not take in a neighbour such as "one".
+        first_space, last_space = text.find(" ", start, end), text.rfind(" ", start, end)
+        cores = (kind, first_space + 1, end), (kind, start, last_space)
+        if kind == "email" or found.keys().isdisjoint(cores):
+            found.setdefault((kind, start, end), False)
+    return dict(sorted(found.items(), key=lambda item: (KINDS.index(item[0][0]), item[0])))
+
+
+def _unmasked(text: str, suspicions: list[bool]) -> Iterator[Span]:
+    """What the detectors find once the disguises are undone, as spans of the source."""
+    rewritings = []
     for transducer, suspected in zip(TRANSDUCERS, suspicions):
         if (suspected or rewritings) and (edits := list(transducer(text))):
             rewritings.append(Rewriting(text, edits))
             text = rewritings[-1].text
-    if rewritings:
-        for (kind, start, end), _ in _detect(text):
-            for rewriting in reversed(rewritings):
-                start, end = rewriting.source_span(start, end)
-            found.setdefault((kind, start, end), False)
-    return dict(sorted(found.items(), key=lambda item: (KINDS.index(item[0][0]), item[0])))
+    for (kind, start, end), _ in _detect(text) if rewritings else ():
+        for rewriting in reversed(rewritings):
+            start, end = rewriting.source_span(start, end)
+        yield kind, start, end
 
 
 def _detect(text: str) -> Iterator[tuple[Span, bool]]:

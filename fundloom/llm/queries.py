@@ -70,7 +70,10 @@ def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep it or not by the weighed votes of the quality rules."""
-    return quality_rules.judge_documents(_on_all_cores(spark, data_dir, "documents"))
+    judged = quality_rules.judge_documents(_on_all_cores(spark, data_dir, "documents"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdict = ("base_failed", "kept", "quality_probability", "objections")
+    return judged.select("doc_id", *measures, *verdict)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

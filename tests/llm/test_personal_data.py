@@ -80,9 +80,10 @@ def test_a_disguised_span_covers_exactly_its_source(spark):
 
 
 def test_numbers_that_run_into_each_other_are_still_redacted(spark):
-    docs = documents(spark, [f"{CARD} {CARD}", "+1 (555) 555-0142 192.168.100.200"])
+    crowded = [f"{CARD} {CARD}", "+1 (555) 555-0142 192.168.100.200", "+1 555 555 0142 one day"]
+    docs = documents(spark, crowded)
     texts = [row["text"] for row in records(redact_personal_data(docs))]
-    assert texts == ["[CARD] [CARD]", "[PHONE] [IP]"]
+    assert texts == ["[CARD] [CARD]", "[PHONE] [IP]", "[PHONE] one day"]
 
 
 def test_clean_and_odd_rows_stay_as_they_are(spark):
