@@ -7,7 +7,9 @@ whose bounding boxes lie more than epsilon apart are skipped. Spark splits down
 and each task goes on from there. The join is exact; how much it can skip depends on the data.
 """
 
+import itertools
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +29,10 @@ from fundloom.sources.files import materialize
 _MAX_FITTED_COMPONENTS = 2048
 _SPLIT_BITS = 3
 _SLACK = 1e-6
+_BLOCK = (
+    "space string, cell array<int>, first long, low array<double>, high array<double>, "
+    "nodes array<long>, copies array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,9 @@ def group_similar_vectors(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
 
     links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("root", "node", "vec_id")
-    return look_up(rows, linked, keys).select(
+    # Together these two hashes stand in for the vector, which need not be shuffled again.
+    digest = {"digest": F.xxhash64(*keys), "other_digest": F.xxhash64(*reversed(keys))}
+    return look_up(rows.withColumns(digest), linked.withColumns(digest), list(digest)).select(
         "vec_id",
         links.alias("n_links"),
         component.alias("component_id"),
@@ -84,31 +92,16 @@ def group_similar_vectors(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
 def _links(distinct: DataFrame, join: GridJoin) -> DataFrame:
     """Per pair of blocks and linked ``node``: its ``links`` and the ``least`` id it reaches."""
     axes = _principal_axes(distinct, join.axes)
+    blocks = materialize(_blocks(distinct, axes, join), "blocks")
+    boxes = blocks.select("space", "cell", "first", "low", "high")
+    boxes = with_running_total(boxes, "block", F.lit(1), ["space"], ["cell", "first"])
+    boxes = materialize(boxes.withColumn("block", F.col("block") - 1), "boxes")
 
-    def project(embeddings: pa.Array) -> pa.Array:
-        vectors = embeddings.to_numpy(zero_copy_only=False)
-        return pa.array([_projected(_unit(v), axes) for v in vectors], pa.list_(pa.float64()))
-
-    points = distinct.withColumn("point", F.arrow_udf(project, "array<double>")("embedding"))
-    points = points.withColumn("cell", F.transform("point", lambda x: F.floor(x / join.epsilon)))
-    ordered = with_running_total(points, "place", F.lit(1), ["space"], ["cell", "node"])
-    block = F.floor((F.col("place") - 1) / join.block_rows).alias("block")
-    members = F.sort_array(F.collect_list(F.struct("place", "node", "copies", "embedding")))
-    blocks = ordered.groupBy("space", block).agg(
-        *_bounding_box("point", "point", axes.shape[1]),
-        members["node"].alias("nodes"),
-        members["copies"].alias("copies"),
-        F.flatten(members["embedding"]).alias("components"),
-    )
-    blocks = materialize(blocks, "blocks")
-
-    pairs = _near_blocks(blocks, axes.shape[1], join.epsilon)
+    pairs = _near_blocks(boxes, axes.shape[1], join.epsilon)
+    content = ("first", "nodes", "copies", "components")
     for side in ("left", "right"):
-        content = [
-            F.col(name).alias(f"{side}_{name}") for name in ("nodes", "copies", "components")
-        ]
-        filled = blocks.select("space", F.col("block").alias(side), *content)
-        pairs = look_up(pairs, filled, ["space", side], "inner")
+        filled = blocks.select(*(F.col(name).alias(f"{side}_{name}") for name in content))
+        pairs = look_up(pairs, filled, [f"{side}_first"], "inner")
 
     def join_pairs(rows: Iterator[tuple]) -> Iterator[tuple]:
         for pair in rows:
@@ -117,6 +110,30 @@ def _links(distinct: DataFrame, join: GridJoin) -> DataFrame:
     return map_rows(pairs, join_pairs, "node long, links long, least long")
 
 
+def _blocks(distinct: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFrame:
+    """The vectors in grid order, one row per block, with its bounding box and ``first`` node."""
+
+    def cells(embeddings: pa.Array) -> pa.Array:
+        points = (_projected(_unit(v), axes) for v in embeddings.to_numpy(zero_copy_only=False))
+        return pa.array(
+            [(p // join.epsilon).astype(np.int32) for p in points], pa.list_(pa.int32())
+        )
+
+    def pack(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for space, rows in itertools.groupby(ordered, operator.attrgetter("space")):
+            while block := list(itertools.islice(rows, join.block_rows)):
+                vectors = np.stack([row.embedding for row in block])
+                nodes, copies = np.array([(row.node, row.copies) for row in block]).T
+                points = _projected(_unit(vectors), axes)
+                box = points.min(axis=0), points.max(axis=0)
+                yield space, block[0].cell, nodes[0], *box, nodes, copies, vectors.ravel()
+
+    order = ("space", "cell", "node")
+    placed = distinct.withColumn("cell", F.arrow_udf(cells, "array<int>")("embedding"))
+    schema = f"{_BLOCK}, components {distinct.schema['embedding'].dataType.simpleString()}"
+    return map_rows(placed.repartitionByRange(*order).sortWithinPartitions(*order), pack, schema)
+
+
 def _principal_axes(distinct: DataFrame, count: int) -> np.ndarray:
     (longest,) = distinct.select(F.max(F.size("embedding"))).first()
     size = min(longest or 1, _MAX_FITTED_COMPONENTS)
@@ -137,40 +154,35 @@ def _principal_axes(distinct: DataFrame, count: int) -> np.ndarray:
 
 
 def _near_blocks(blocks: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
-    """The pairs ``left <= right`` of a space's blocks that remain when distant intervals go."""
+    """The pairs of a space's blocks, by their first nodes, that no distant intervals separate."""
     (last,) = blocks.select(F.max("block")).first()
+    low = F.array(*(F.min(F.col("low")[axis]) for axis in range(dimensions)))
+    high = F.array(*(F.max(F.col("high")[axis]) for axis in range(dimensions)))
     whole = F.sequence(F.min("part"), F.max("part")).alias("parts")
     top = -(-(last or 0).bit_length() // _SPLIT_BITS) * _SPLIT_BITS
-    first = F.array(F.lit(0).cast("long"))
-    pairs = blocks.where("block = 0").withColumns({"left_parts": first, "right_parts": first})
+    root = F.array(F.lit(0).cast("long"))
+    pairs = blocks.where("block = 0").withColumns({"left_parts": root, "right_parts": root})
     for shift in range(top, -1, -_SPLIT_BITS):
         parts = blocks.withColumn("part", F.shiftright("block", max(shift - _SPLIT_BITS, 0)))
         intervals = parts.groupBy("space", F.shiftright("block", shift))
-        intervals = intervals.agg(*_bounding_box("low", "high", dimensions), whole)
+        intervals = intervals.agg(low, high, whole, F.min("first"))
         pairs = pairs.select("space", F.explode("left_parts").alias("left"), "right_parts")
         pairs = pairs.select("space", "left", F.explode("right_parts").alias("right"))
         pairs = pairs.where(F.col("left") <= F.col("right"))
         for side in ("left", "right"):
-            named = intervals.toDF("space", side, f"{side}_low", f"{side}_high", f"{side}_parts")
-            pairs = look_up(pairs, named, ["space", side], "inner")
+            names = (f"{side}_{name}" for name in ("low", "high", "parts", "first"))
+            pairs = look_up(pairs, intervals.toDF("space", side, *names), ["space", side], "inner")
         gaps = (
             F.expr(f"greatest(left_low[{i}] - right_high[{i}], right_low[{i}] - left_high[{i}], 0)")
             for i in range(dimensions)
         )
         pairs = pairs.where(sum(gap * gap for gap in gaps) <= epsilon**2)
-    return pairs.select("space", "left", "right")
-
-
-def _bounding_box(low: str, high: str, dimensions: int) -> list:
-    return [
-        F.array(*(F.min(F.col(low)[axis]) for axis in range(dimensions))).alias("low"),
-        F.array(*(F.max(F.col(high)[axis]) for axis in range(dimensions))).alias("high"),
-    ]
+    return pairs.select("left_first", "right_first")
 
 
 def _join_blocks(pair: tuple, axes: np.ndarray, join: GridJoin) -> Iterator[tuple]:
     sides = [(pair.left_nodes, pair.left_copies, pair.left_components)]
-    if pair.left != pair.right:
+    if pair.left_first != pair.right_first:
         sides.append((pair.right_nodes, pair.right_copies, pair.right_components))
     nodes, copies, components = map(np.concatenate, zip(*sides))
     vectors = _rescaled(components.reshape(len(nodes), -1))
