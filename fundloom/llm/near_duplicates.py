@@ -5,9 +5,10 @@
    inverted lists, which leaves out boilerplate, and most documents, without losing a pair.
 3. Each listed document is compared with the most typical document of its lists. That settles a
    group of near copies in linear work, however large it is.
-4. Whatever a list still holds apart from its largest group is compared with the rest of it, in
-   tiles of bounded size. No list is capped, but documents with too much text of their own are
-   proven unlike without meeting. A tile emits only links that join two groups.
+4. Lists that still hold several groups are merged into one circle per largest group. Everything
+   outside that group is compared with the whole circle, in tiles of bounded size. Nothing is
+   capped, but documents with too much text of their own are proven unlike without meeting. A tile
+   emits only links that join two groups.
 
 Every comparison is first estimated from the union's sketch, and then verified on the whole sets.
 """
@@ -30,10 +31,10 @@ from fundloom.operators.keys import first_per_key, look_up, sieve
 from fundloom.sources.files import materialize
 
 _LINKS = "doc_id long, partner long"
-_TILE = ["value", "low", "high"]
-_CANDIDATES = "value long, low long, high long, doc_id long, group long, partners array<long>"
+_TILE = ["circle", "low", "high"]
+_CANDIDATES = "circle long, low long, high long, doc_id long, group long, partners array<long>"
 
-# An entry's role in its list. Two of the main group are joined already, and two aloof ones cannot
+# An entry's role in its circle. Two of the main group are joined already, and two aloof ones cannot
 # be.
 _OPEN, _ALOOF, _MAIN = _ROLES = range(3)
 
@@ -145,27 +146,23 @@ def _links_to_leaders(listed: DataFrame, similarity: Similarity) -> DataFrame:
 def _unsettled_entries(
     listed: DataFrame, followers: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
-    """The entries, each with its group and role, of the lists that still hold several groups."""
+    """Each ``circle``'s documents, once each, with their group, role and lists in that circle."""
     group = F.coalesce("partner", "doc_id").alias("group")
     grouped = listed.select("doc_id", "lists").join(followers, "doc_id", "left")
     entries = grouped.select("doc_id", group, F.explode("lists").alias("value"))
-    parts = entries.groupBy("value", "group").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
-    )
-    lists = parts.groupBy("value").agg(
-        F.max(F.struct("size", "group"))["group"].alias("main_group"),
-        (F.sum("size") - F.max("size")).alias("n_others"),
-        F.bit_xor("members").alias("members"),
-    )
-    # Of lists with the same members only the first can own a pair.
-    lists = first_per_key(lists.where("n_others > 0"), ["main_group", "members"], ["value"])
-    role = F.when(F.col("group") == F.col("main_group"), _MAIN).otherwise(_OPEN)
-    entries = look_up(entries, lists.drop("members"), ["value"], "inner")
-    entries = materialize(entries.withColumn("role", role), "entries")
-
-    is_crowded = F.col("n_others") > block_rows
-    if entries.where(is_crowded).isEmpty():
+    lists = entries.groupBy("value", "group").count().groupBy("value")
+    largest = F.max(F.struct("count", "group"))["group"].alias("circle")
+    lists = lists.agg(largest, F.count("*").alias("n_groups")).where("n_groups > 1")
+    members = look_up(entries, lists, ["value"], "inner").groupBy("circle", "doc_id", "group")
+    role = F.when(F.col("group") == F.col("circle"), _MAIN).otherwise(_OPEN)
+    entries = members.agg(F.collect_list("value").alias("lists")).withColumn("role", role)
+    entries = materialize(entries, "entries")
+
+    others = entries.where(F.col("role") != _MAIN).groupBy("circle").count()
+    crowded, is_crowded = others.where(F.col("count") > block_rows), F.col("count").isNotNull()
+    if crowded.isEmpty():
         return entries
+    entries = look_up(entries, crowded, ["circle"])
     crowd = listed.join(entries.where(is_crowded), "doc_id", "left_semi")
     entries = entries.join(_shared_shingles(crowd, similarity), "doc_id", "left")
     # Both of two alike sets share t of their shingles, and the smaller even 2t / (1 + t).
@@ -173,7 +170,8 @@ def _unsettled_entries(
     is_aloof = (100 + similarity.min_percent) * shared < 2 * needed
     role = F.when(is_crowded & is_aloof & (role == _OPEN), _ALOOF).otherwise(role)
     possible = entries.where(~is_crowded | (100 * shared >= needed))
-    return materialize(possible.select("value", "doc_id", "group", role.alias("role")), "entries")
+    possible = possible.select("circle", "doc_id", "group", "lists", role.alias("role"))
+    return materialize(possible, "entries")
 
 
 def _shared_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,8 +193,8 @@ def _links_in_tiles(
 ) -> DataFrame:
     per_role = (F.ceil(F.count_if(F.col("role") == role) / block_rows) for role in _ROLES)
     bounds = F.array(*itertools.accumulate(per_role, initial=F.lit(0))).alias("bounds")
-    members = look_up(entries, entries.groupBy("value").agg(bounds), ["value"])
-    members = members.join(listed.select("doc_id", "n_shingles", "sketch", "lists"), "doc_id")
+    members = look_up(entries, entries.groupBy("circle").agg(bounds), ["circle"])
+    members = members.join(listed.select("doc_id", "n_shingles", "sketch"), "doc_id")
 
     def blocks(start: Column, end: Column) -> Column:
         return F.slice(F.sequence(start, end), 1, (end - start).cast("int"))
@@ -207,7 +205,7 @@ def _links_in_tiles(
     tiled = members.withColumn("block", start + F.pmod(F.xxhash64("doc_id"), end - start))
     tiled = tiled.withColumn("other", F.explode(F.concat(earlier, blocks(end, last))))
     tiled = tiled.select(
-        "value",
+        "circle",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
         *("block", "doc_id", "group", "n_shingles", "sketch", "lists"),
@@ -218,17 +216,17 @@ def _links_in_tiles(
 
 
 def _estimate_tile(similarity: Similarity, tile: list[tuple]) -> Iterator[tuple]:
-    """The documents of the promising pairs. A pair belongs to the least list that holds both."""
-    value, low, high = tile[0][:3]
+    """The documents of the pairs that share a list and pass the estimate."""
+    circle, low, high = tile[0][:3]
     ids, groups, blocks = np.array([(doc.doc_id, doc.group, doc.block) for doc in tile]).T
     is_open = (groups[:, None] < groups) & ((low == high) | (blocks[:, None] != blocks))
-    pairs = np.argwhere(is_open & ~intersecting([doc.lists[doc.lists < value] for doc in tile]))
+    pairs = np.argwhere(is_open & intersecting([doc.lists for doc in tile]))
     if len(pairs):
         sketches, sizes = [doc.sketch for doc in tile], [doc.n_shingles for doc in tile]
         ones, others = pairs[similarity.may_be_alike(sketches, sizes, pairs)].T
         for place in np.union1d(ones, others):
             partners = ids[others[slice(*np.searchsorted(ones, (place, place + 1)))]]
-            yield value, low, high, ids[place], groups[place], partners
+            yield circle, low, high, ids[place], groups[place], partners
 
 
 def _verify_tile(similarity: Similarity, tile: list[tuple]) -> Iterator[tuple]:
