@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, topics
 from fundloom.llm.frames import draw
-from fundloom.llm.tasks import in_lots, map_rows, of_text
+from fundloom.llm.tasks import in_lots, map_rows, of_text, release_memory
 from fundloom.llm.tokens import TOKEN_TYPE, Encoder
 from fundloom.llm.words import Words, chunks, whole_text
 
@@ -64,6 +64,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         statistics, encoder = CorpusStatistics(**shared.value[0]), Encoder(shared.value[1])
         for shard, members in itertools.groupby(rows, operator.attrgetter("shard")):
             yield from _pack_shard(shard, members, statistics, encoder, packing)
+        del encoder
+        release_memory()
 
     shards = max(1, math.ceil(corpus.topic_bytes.sum() / packing.shard_bytes))
     waves = math.ceil(shards / _SHARDS_PER_TASK / context.defaultParallelism)
@@ -103,15 +105,12 @@ def _stretch(corpus: CorpusStatistics) -> Column:
 def _pack_shard(
     shard: int, rows: Iterator[tuple], corpus: CorpusStatistics, encoder: Encoder, packing: Packing
 ) -> Iterator[tuple]:
-    sequence_ids, end = itertools.count(shard << 32), np.array([packing.end_id], TOKEN_TYPE)
-    seen = Counter()
+    sequence_ids, seen = itertools.count(shard << 32), Counter()
     # Only a row that is repeated very often can swell a shard, which is then packed in parts.
     for docs in in_lots(rows, 2 * packing.shard_bytes):
-        texts = pa.array([doc.text for doc in docs], pa.large_binary())
-        parts = [Words(texts[chunk]) for chunk in chunks(texts)]
-        codes, hashes = pd.factorize(np.concatenate([part.hashes() for part in parts]))
-        ids = [np.concatenate((own, end)) for own in encoder.encode(parts, codes)]
-        index = ShardIndex(np.concatenate([part.counts for part in parts]), codes, hashes, corpus)
+        ids, *words = _tokenised([doc.text for doc in docs], encoder, packing.end_id)
+        release_memory()
+        index = ShardIndex(*words, corpus)
         copies = np.empty(len(docs), np.int64)
         for place, doc in enumerate(docs):
             copies[place] = seen[doc.doc_id]
@@ -124,6 +123,18 @@ def _pack_shard(
             yield doc_id, copies[place], start, length, total, sequence_id, offset, piece
 
 
+def _tokenised(raw: list[bytes], encoder: Encoder, end_id: int) -> tuple:
+    """Each text's ids and number of words, and all words as codes into their distinct hashes."""
+    texts = pa.array(raw, pa.large_binary())
+    parts = [Words(texts[chunk]) for chunk in chunks(texts)]
+    codes, hashes = pd.factorize(
+        np.concatenate([part.hashes() for part in parts]), size_hint=1 << 16
+    )
+    end = np.array([end_id], TOKEN_TYPE)
+    ids = [np.concatenate((own, end)) for own in encoder.encode(parts, codes)]
+    return ids, np.concatenate([part.counts for part in parts]), codes, hashes
+
+
 def _fill(
     lengths: list[int], copies: np.ndarray, index: ShardIndex, packing: Packing
 ) -> Iterator[tuple[int, int, int, int]]:

@@ -18,8 +18,9 @@ from fundloom.llm import (
     warc,
 )
 from fundloom.llm.sketches import Similarity
+from fundloom.llm.tasks import ready_for_python
 from fundloom.sources.files import scratch_path
-from fundloom.sources.tables import spread, table_path
+from fundloom.sources.tables import table_path
 
 TABLES = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -137,4 +138,4 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = read_corpus_table(spark, data_dir, name)
-    return spread(rows, rows.columns[0])
+    return ready_for_python(rows, rows.columns[0])

@@ -1,7 +1,9 @@
 """Running NumPy and Python code inside Spark tasks with bounded memory."""
 
+import ctypes
 import itertools
 import operator
+import platform
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -14,9 +16,22 @@ from pyspark.sql.types import StructType
 
 from fundloom.llm.words import chunks, whole_text
 from fundloom.operators.vector_sums import Batches
+from fundloom.sources.tables import spread
 
 _ROWS_AT_ONCE = 1024
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def ready_for_python(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a small scan over all cores, and have the session hand Python small batches.
+
+    By default a batch holds up to 64 MB of text, of which each task keeps several copies outside
+    the heap. A limit that the session has chosen itself is left alone.
+    """
+    settings = scan.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(_BYTES_AT_ONCE)))
+    return spread(scan, key)
 
 
 def of_text(column: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -65,7 +80,8 @@ def in_lots(rows: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
     lot, size = [], 0
     for row in rows:
         lot.append(row)
-        size += 256 + sum(len(v) for v in row if isinstance(v, (str, bytes, list, np.ndarray)))
+        size += 256 + sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        size += sum(value.nbytes for value in row if isinstance(value, np.ndarray))
         if size >= max_bytes:
             yield lot
             lot, size = [], 0
@@ -73,6 +89,13 @@ def in_lots(rows: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
         yield lot
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _tuples(batches: Batches, names: Sequence[str]) -> Iterator[tuple]:
     record = namedtuple("Record", names)
     for batch in batches:
