@@ -1,9 +1,11 @@
 """Transducers that undo disguises in a text and remember where each character came from."""
 
 import bisect
+import html
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 Edit = tuple[int, int, str]
 
@@ -24,22 +26,49 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_SIGNS = {"plus": "+", "dot": ".", "point": ".", "dash": "-"}
+_DIGITS["oh"] = "0"
+_REPEATS = {"double": 2, "triple": 3}
+_DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
+_AT_NAMES = ("at", "ät", "arobase", "arroba")
+_DOT_NAMES = ("dot", "punkt", "point", "punto")
+_SIGNS = {"plus": "+", "dash": "-", **dict.fromkeys(_DOT_NAMES, ".")}
 _COMMON_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|uk|us|eu|de|fr|es|example"
 
+_AT_WORD, _DOT_WORD = "|".join(_AT_NAMES), "|".join(_DOT_NAMES)
+_DIGIT_WORD, _REPEAT_WORD = "|".join(_DIGITS), "|".join(_REPEATS)
 _NUMBER_WORD = "|".join([*_DIGITS, *_SIGNS])
+
+_ESCAPE = re.compile(
+    r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BDEbde])"
+)
+_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
+_BRACKETED_MARK = rf"[\[({{<] ?({_AT_WORD}|@|{_DOT_WORD}|\.) ?[\])}}>]"
+_BRACKETED = re.compile(rf" {{0,3}}{_BRACKETED_MARK} {{0,3}}", re.IGNORECASE)
+
+_MIXED_DIGITS = re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b")
+_REPEATED_DIGIT = re.compile(rf"\b({_REPEAT_WORD})[ -]({_DIGIT_WORD}|[0-9])\b", re.IGNORECASE)
 _NUMBER_PART = rf"(?:(?:{_NUMBER_WORD})\b|[0-9]++\b)"
 _SPOKEN_NUMBER = re.compile(rf"\b{_NUMBER_PART}(?:[ ,.()-]{{1,3}}{_NUMBER_PART})++", re.IGNORECASE)
 _SPOKEN_PART = re.compile(r"([^\W\d]+)|(?<=[^\W\d])[ ,]+|[ ,]+(?=[^\W\d])")
-_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
-_BRACKETED = re.compile(r" {0,3}[\[({<] ?(at|@|dot|\.) ?[\])}>] {0,3}", re.IGNORECASE)
-_LABEL, _DOT = r"[a-z0-9_%+-]{1,64}+", r"(?: dot | \. |\.)"
+_ODDLY_GROUPED = re.compile(
+    r"\b(?:(?P<ip>[0-9]{1,3}(?: \. [0-9]{1,3}){3})|[0-9]{4}(?:(?:[./_]| [./-] )[0-9]{4}){3})\b"
+)
+_NO_DIGITS = re.compile("[^0-9]+")
+
+_SPACED_OUT = re.compile(r"(?<![\w.@+-])[\w.@+-](?: [\w.@+-](?!\w)){6,}+", re.ASCII)
+_JOINED_ADDRESS = re.compile(
+    rf"([_-])at\1(?:[a-z0-9]{{1,64}}+\1dot\1){{1,8}}(?:{_COMMON_DOMAINS})(?![\w-])", re.IGNORECASE
+)
+_JOINED_MARK = re.compile("[_-](at|dot)[_-]", re.IGNORECASE)
+_GAP, _LABEL = r"[ \t\r\n]{1,3}", r"[a-z0-9_%+-]{1,64}+"
+_DOT = rf"(?:{_GAP}(?:{_DOT_WORD}){_GAP}| \. |\.)"
 _SPOKEN_ADDRESS = re.compile(
-    rf"(?<![\w.%+@-])(?P<name>{_LABEL}(?:{_DOT}{_LABEL}){{0,8}}+)(?P<at> at | ?@ ?)"
+    rf"(?<![\w.%+@-])(?P<name>{_LABEL}(?:{_DOT}{_LABEL}){{0,8}}+)"
+    rf"(?:{_GAP}(?P<at>{_AT_WORD}){_GAP}| ?@ ?)"
     rf"(?P<host>(?:{_LABEL}{_DOT}){{1,8}}(?:{_COMMON_DOMAINS}|(?<= dot )[a-z]{{2,6}}))(?![\w@-])",
     re.IGNORECASE,
 )
-_SPOKEN_MARK = re.compile(r" (at|dot|\.) | ?(@) ?", re.IGNORECASE)
+_SPOKEN_MARK = re.compile(rf"{_GAP}({_AT_WORD}|{_DOT_WORD}|\.){_GAP}| ?(@) ?", re.IGNORECASE)
 
 
 class Rewriting:
@@ -68,6 +97,12 @@ class Rewriting:
         return self._old[edit][1] + beyond, self._old[edit][1] + beyond + 1
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Turn ``&#64;``, ``&commat;``, ``%40`` and their like into the characters themselves."""
+    for match in _ESCAPE.finditer(text):
+        yield *match.span(), html.unescape(unquote(match[0]))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Turn look-alike, full-width and styled characters into ASCII, and drop invisible ones."""
     for match in _UNUSUAL.finditer(text):
@@ -88,6 +123,20 @@ def bracketed_marks(text: str) -> Iterator[Edit]:
         yield *match.span(), _mark(match[1])
 
 
+def letters_as_digits(text: str) -> Iterator[Edit]:
+    """Turn ``2O`` and ``4lll`` into numbers. A word with no digit, or another letter, stays."""
+    for group in _MIXED_DIGITS.finditer(text):
+        for position, character in enumerate(group[0], group.start()):
+            if character in _DIGIT_LOOK_ALIKES:
+                yield position, position + 1, _DIGIT_LOOK_ALIKES[character]
+
+
+def repeated_digits(text: str) -> Iterator[Edit]:
+    """Turn ``double seven`` into ``seven seven``."""
+    for match in _REPEATED_DIGIT.finditer(text):
+        yield *match.span(), " ".join([match[2]] * _REPEATS.get(match[1].lower(), 1))
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """Turn a run such as ``plus four four 20 seven`` into digits. A lone number word stays."""
     for run in _SPOKEN_NUMBER.finditer(text):
@@ -96,30 +145,65 @@ def spelled_digits(text: str) -> Iterator[Edit]:
             yield *part.span(), _DIGITS.get(word) or _SIGNS.get(word, word)
 
 
+def odd_separators(text: str) -> Iterator[Edit]:
+    """Close up ``192 . 0 . 2 . 17``, and put spaces between a card number's dotted groups."""
+    for number in _ODDLY_GROUPED.finditer(text):
+        for separator in _NO_DIGITS.finditer(text, *number.span()):
+            yield *separator.span(), "." if number["ip"] else " "
+
+
+def spaced_addresses(text: str) -> Iterator[Edit]:
+    """Close up an address that has a space after each of its characters."""
+    for run in _SPACED_OUT.finditer(text):
+        if " @ " in run[0]:
+            yield from ((space, space + 1, "") for space in range(run.start() + 1, run.end(), 2))
+
+
+def joined_addresses(text: str) -> Iterator[Edit]:
+    """Turn ``jo_at_example_dot_com`` and ``jo-at-example-dot-com`` into addresses."""
+    for address in _JOINED_ADDRESS.finditer(text):
+        for mark in _JOINED_MARK.finditer(text, *address.span()):
+            yield *mark.span(), _mark(mark[1])
+
+
 def spoken_addresses(text: str) -> Iterator[Edit]:
     """Turn ``jo at example dot com`` into an address, but not ``sold at example.com``."""
     for address in _SPOKEN_ADDRESS.finditer(text):
-        if address["at"] != " at " or " " in address["host"] or _is_handle(address["name"]):
+        if not _reads_as_prose(address):
             for mark in _SPOKEN_MARK.finditer(text, *address.span()):
                 yield *mark.span(), _mark(mark[1] or mark[2])
 
 
-def _is_handle(name: str) -> bool:
-    return name[0].isalpha() and not name.replace("-", "").isalpha()
+def _reads_as_prose(address: re.Match) -> bool:
+    """Whether "at" and "point" have their everyday senses here."""
+    name, at, host = address.group("name", "at", "host")
+    if "point" in address[0].lower().split()[1:-1]:
+        return (at or "").lower() != "arobase"
+    is_handle = name[0].isalpha() and not name.replace("-", "").isalpha()
+    return at == "at" and len(host.split()) == 1 and not is_handle
 
 
 def _mark(disguise: str) -> str:
-    return "@" if disguise.lower() in ("at", "@") else "."
+    return "@" if disguise.lower() in (*_AT_NAMES, "@") else "."
 
 
 # Each transducer, in the order of use, with an RE2 pattern that a text must match for the
 # transducer to change it. RE2 rules out a whole batch of texts far faster than Python could.
 TRANSDUCERS: dict[Callable[[str], Iterator[Edit]], str] = {
+    escapes: _ESCAPE.pattern,
     homoglyphs: r"[^\x00-\x7f\x{c0}-\x{24f}]",
-    bracketed_marks: r"(?i)[\[({<] ?(at|@|dot|\.) ?[\])}>]",
+    bracketed_marks: f"(?i){_BRACKETED_MARK}",
+    letters_as_digits: r"\b[0-9OoIl]*([0-9][OoIl]|[OoIl][0-9])[0-9OoIl]*\b",
+    repeated_digits: rf"(?i)({_REPEAT_WORD})[ -]({_DIGIT_WORD}|[0-9])",
     spelled_digits: (
         rf"(?i)\b({_NUMBER_WORD})[ ,.()-]+([0-9]|({_NUMBER_WORD})\b)"
         rf"|[0-9][ ,.()-]+({_NUMBER_WORD})\b"
     ),
-    spoken_addresses: r"(?i) dot | \. | @|@ | at [a-z0-9_%+-]+\.[a-z0-9_%+-]",
+    odd_separators: _ODDLY_GROUPED.pattern,
+    spaced_addresses: " @ ",
+    joined_addresses: "(?i)[_-]dot[_-]",
+    spoken_addresses: (
+        rf"(?i){_GAP}({_DOT_WORD}){_GAP}| \. | @|@ "
+        rf"|{_GAP}({_AT_WORD}){_GAP}[a-z0-9_%+-]+\.[a-z0-9_%+-]"
+    ),
 }

@@ -27,12 +27,27 @@ DISGUISED = [
     ("email", "jо\u200b@еxample.com"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jo [аt] example dоt com"),
+    ("email", "&#106;o&#x40;example&period;com"),
+    ("email", "jo%40example.com"),
+    ("email", "jo_at_example_dot_com"),
+    ("email", "jo-AT-mail-DOT-example-DOT-org"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "jo  at\nexample  dot  com"),
+    ("email", "jo (ät) example (punkt) org"),
+    ("email", "jo arobase example point org"),
+    ("email", "jo arroba example punto com"),
+    ("ip", "192 . 0 . 2 . 17"),
+    ("ip", "l92.O0.2.l7"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("card", "four " + "one " * 14 + "One"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "4111–1111–1111–1111"),
+    ("card", "4111.1111.1111.1111"),
+    ("card", "4lll 1111 1I11 111l"),
+    ("phone", "+1 555 555 O142"),
+    ("phone", "plus one triple five, double five five, oh one four two"),
     ("phone", "plus one five five five, five five five, zero one four two"),
     ("phone", "+49 drei null 5550 1234"),
     ("phone", "+1 (five five five) 555-0142"),
@@ -88,7 +103,10 @@ def test_numbers_that_run_into_each_other_are_still_redacted(spark):
 
 def test_clean_and_odd_rows_stay_as_they_are(spark):
     harmless = [
-        "Sold at example.com since one or two years.", "Meet at noon. Version 1.2.3, 4 point 5"
+        "Sold at example.com since one or two years.",
+        "Meet at noon. Version 1.2.3, 4 point 5",
+        "Prices at this point net of tax rose 5%40 times. Oh, double one, 10l of oil.",
+        "See /a-look-at-the-dot-com-bubble, or x = a @ b + c - d.",
     ]
     texts = [*ODD_TEXTS, *harmless, "4111111111111112", "1.2.3.256", prose(0), prose(0)]
     docs = documents(spark, texts, ids=[None, *range(len(texts) - 3), 99, 99])
@@ -98,14 +116,16 @@ def test_clean_and_odd_rows_stay_as_they_are(spark):
 
 
 def test_very_long_runs_are_read_to_their_end(spark):
-    texts = [run * 200_000 + "; jo@example.com" for run in ("a", "7", "a@", "1 ", "a at ", "x . ")]
+    runs = ("a", "7", "l", "a@", "1 ", "a at ", "x . ", "@ ", "_at_x_dot_")
+    texts = [run * 200_000 + "; jo@example.com" for run in runs]
     assert spans_of(spark, texts) == [[("email", len(text) - 14, len(text))] for text in texts]
 
 
 @pytest.mark.parametrize("transducer", TRANSDUCERS)
 def test_a_screening_pattern_hides_nothing_from_its_transducer(transducer):
     parts = [" ", " ", " at ", "dot", "@", ".", "one", "fünf", "7", "(", ")", "jo2", "com", "а"]
-    texts = [t for t in random_texts(parts, 5000) if Rewriting(t, transducer(t)).text != t]
+    parts += ["l", "%40", "double ", "\n", " punto ", "1 . 2 . 3 . 4", "a @ b . c d", "_at_x_dot_"]
+    texts = [t for t in random_texts(parts, 20_000) if Rewriting(t, transducer(t)).text != t]
     assert texts and pc.all(
         pc.match_substring_regex(pa.array(texts), TRANSDUCERS[transducer])
     ).as_py()
