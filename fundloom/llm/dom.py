@@ -34,7 +34,7 @@ TOKEN_KINDS = {
     "named_content": "content article post entry story main body text prose",
     "named_header": "header masthead",
     "named_menu": "nav navbar navigation menu topbar toolbar breadcrumb pagination pager skip",
-    "named_margin": "footer contentinfo copyright legal sidebar side aside rail widget "
+    "named_margin": "footer foot contentinfo copyright legal sidebar side aside rail widget "
     "complementary",
     "named_notice": "cookie consent gdpr notice banner alert popup modal dialog overlay disclaimer",
     "named_advert": "ad advert advertisement advertising adsbygoogle sponsor sponsored promo",
@@ -42,15 +42,32 @@ TOKEN_KINDS = {
     "subscribe signup login search",
     "named_comment": "comment reply replies respond response discussion disqus thread feedback",
 }
+# Words that say nothing by themselves but are run together with those above, as in "topnav".
+_NEUTRAL_TOKENS = (
+    "top bottom left right site page sub user reader bar box list area block slot unit wrap "
+    "wrapper container section col link"
+).split()
+# Headings, in English, German, French and Spanish, that name the box they open as a class would.
+CAPTION_KINDS = {
+    "named_comment": "comment|comments|reader comments|user comments|replies|leave a reply|"
+    "leave a comment|kommentare|commentaires|comentarios",
+    "named_advert": "advertisement|sponsored|anzeige|publicité|publicidad",
+    "named_extra": "related|related articles|related posts|related stories|most read|share this|"
+    "mehr zum thema|à lire aussi|te puede interesar",
+}
 FLAGS = {
-    name: 1 << bit for bit, name in enumerate(
-        [*TAG_KINDS, *TOKEN_KINDS, "text", "root", "labelled"]
-    )
+    name: 1 << bit
+    for bit, name in enumerate([*TAG_KINDS, *TOKEN_KINDS, "text", "root", "labelled"])
 }
 
 _TAG_FLAGS = {tag: FLAGS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _TOKEN_FLAGS = {word: FLAGS[kind] for kind, words in TOKEN_KINDS.items() for word in words.split()}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PART = f"(?:({'|'.join(sorted([*_TOKEN_FLAGS, *_NEUTRAL_TOKENS], reverse=True))})s?)"
+_JOINED_NAME = re.compile(f"{_NAME_PART}{_NAME_PART}?{_NAME_PART}?")
+_CAPTION_FLAGS = {
+    caption: FLAGS[kind] for kind, known in CAPTION_KINDS.items() for caption in known.split("|")
+}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
@@ -181,9 +198,19 @@ class _Reader(HTMLParser):
     def _end_run(self) -> None:
         if self._run:
             if text := _WHITE_SPACE.sub(" ", "".join(self._run)).strip(" "):
-                self._add(FLAGS["text"], min(self._linked, len(text)), text)
+                run = self._add(FLAGS["text"], min(self._linked, len(text)), text)
+                if flag := _CAPTION_FLAGS.get(text.strip("0123456789():, ").lower()):
+                    self._name_opened_box(run, flag)
             self._run, self._linked = [], 0
 
+    def _name_opened_box(self, caption: int, flag: int) -> None:
+        """Flag the element that starts with the caption, or with the heading that holds it."""
+        first, box = caption, self._block
+        if self._nodes[box][2] & FLAGS["heading"]:
+            first, box = box, self._nodes[box][0]
+        if first == box + 1 and self._nodes[box][2] & FLAGS["box"]:
+            self._nodes[box][2] |= flag
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             tag, is_block, hidden = self._open.pop()
@@ -200,8 +227,10 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
     flags, hidden = 0, False
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            for token in map(str.lower, _TOKEN.findall(value or "")):
-                flags |= _TOKEN_FLAGS.get(token) or _TOKEN_FLAGS.get(token.removesuffix("s"), 0)
+            for token in _TOKEN.findall(value or ""):
+                parts = _JOINED_NAME.fullmatch(token.lower())
+                for word in parts.groups() if parts else ():
+                    flags |= _TOKEN_FLAGS.get(word, 0)
         elif name == LABEL_ATTRIBUTE:
             flags |= FLAGS["labelled"]
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):

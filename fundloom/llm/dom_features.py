@@ -44,6 +44,9 @@ def node_features(forest: Forest) -> np.ndarray:
         ancestry += [np.where(cue[holder], value, 99) for value in described]
     branch = forest.nearest(headlines[parent] > 0)
     ancestry += [link_density[branch], runs[branch], chars[branch] / (runs[branch] + 1)]
+    titled = np.bincount(parent, forest.has("headline"), len(parent)) > 0
+    titled_runs, within_titled = forest.below(titled * runs)[root], forest.above(titled) > 0
+    ancestry += [within_titled, titled[parent[parent]], np.where(within_titled, 0, titled_runs)]
 
     earlier, later = _siblings(forest)
     siblings = [

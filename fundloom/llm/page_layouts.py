@@ -6,7 +6,7 @@ use markup where there is some, and density and position where there is none.
 
 import random
 
-from fundloom.llm.dom import LABEL_ATTRIBUTE, TOKEN_KINDS
+from fundloom.llm.dom import CAPTION_KINDS, LABEL_ATTRIBUTE, TOKEN_KINDS
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut ".split()
 
@@ -22,6 +22,9 @@ class _Layout:
         self._tag_chance = self._random.choice((0, 0.6, 1, 1))
         self._name_chance = self._random.choice((0, 0.7, 1, 1))
         self._paragraph_words = self._random.choice((8, 30, 60, 60, 120, 300))
+        self._title_tag = self._random.choice(("h1", "h1", "h1", "h1", "h2"))
+        self._linked_share = self._random.choice((0, 0, 0, 0.1, 0.35))
+        self._paragraph_wrappers = self._random.choice((0, 0, 0, 0, 0, 0, 1, 2))
 
     def page(self) -> str:
         inside = self._chance(0.35)
@@ -31,23 +34,26 @@ class _Layout:
         if self._chance(0.5):
             column = self._box(column, "main", "named_content")
         columns = self._random.sample([column, self._some(0.55, self._sidebar)], 2)
-        if self._chance(0.08):
-            columns = ["<table><tr><td>", "</td><td>".join(columns), "</td></tr></table>"]
+        if self._chance(0.1):
+            rows = (self._words(5), "</td><td>".join(columns), self._words(12))
+            rows = rows if self._chance(0.5) else rows[1:2]
+            columns = ["<table>", *(f"<tr><td>{row}</td></tr>" for row in rows), "</table>"]
         top = self._some(0.55, self._header, self._menu, self._notice, self._advert)
         bottom = self._some(0.2, self._advert, self._form, self._notice, self._comments)
         body = top + self._wrapped("".join(columns)) + bottom + self._some(0.9, self._footer)
         return f"<html><body>{self._wrapped(body)}{self._some(0.2, self._notice)}</body></html>"
 
     def _article(self, ending: str) -> str:
-        title = self._kept(self._random.choice(("h1",) * 7 + ("h2",)), self._words(12))
+        if not self._tag_chance and self._chance(0.15):
+            return self._kept("div", self._prose(5 * self._paragraph_words)) + ending
+        title = self._kept(self._title_tag, self._words(12))
         title = title * self._chance(0.9) + self._kept("p", self._words(6)) * self._chance(0.15)
         if self._chance(0.2):
             title = self._box(title, "header", "named_header")
         tag, interruptions = self._random.choice("p p p p div".split()), self._random.random() ** 3
         parts = []
         for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14))):
-            part = self._kept(tag, self._prose(self._paragraph_words))
-            part += self._some(0.2, self._inset)
+            part = self._paragraph(tag) + self._some(0.2, self._inset)
             parts.append(self._box(part, "section") if self._chance(0.1) else part)
             if self._name_chance:
                 breaks = self._advert, self._advert, self._extra, self._notice, self._sidebar
@@ -56,12 +62,18 @@ class _Layout:
         body = self._box(body, "div", "named_content") if self._chance(0.35) else body
         if self._chance(0.1):
             return title + self._box(body + ending, "article", "named_content")
-        if not self._tag_chance and self._chance(0.2):
+        if self._chance(0.05 if self._tag_chance else 0.25):
             return title + body + ending
         return self._box(
             title + body + self._some(0.1, self._footer) + ending, "article", "named_content"
         )
 
+    def _paragraph(self, tag: str) -> str:
+        words = self._prose(self._paragraph_words).split()
+        linked = (f"<a>{word}</a>" if self._chance(self._linked_share) else word for word in words)
+        wrappers = self._paragraph_wrappers
+        return "<div>" * wrappers + self._kept(tag, " ".join(linked)) + "</div>" * wrappers
+
     def _inset(self) -> str:
         kind = self._random.choice(("h2", "h2", "h3", "blockquote", "pre", "ul", "table", "figure"))
         if kind == "ul":
@@ -77,10 +89,10 @@ class _Layout:
         return self._kept(kind, inner)
 
     def _header(self) -> str:
-        tag = self._random.choice(("h1", "div", "div", "p"))
+        tag = self._random.choice(("h1", "div", "div", "p")) if self._title_tag == "h1" else "h1"
         name = f"<{tag}>{self._link(3) if self._chance(0.6) else self._words(4)}</{tag}>"
         rest = self._some(0.4, self._menu, self._form, lambda: self._note(12))
-        return self._box(name + rest, "header", "named_header")
+        return self._box(name + rest, "header", "named_header" if self._chance(0.6) else None)
 
     def _menu(self) -> str:
         return self._box(self._links(2), "nav", "named_menu")
@@ -111,18 +123,19 @@ class _Layout:
     def _comments(self) -> str:
         tag = self._random.choice(("div", "article", "li"))
         words = self._random.choice((20, 60, 150))
-        signed, kind = self._chance(0.7), self._random.choice(("named_comment", None))
+        signed = self._chance(0.7) or not self._name_chance
+        kind = self._random.choice(("named_comment", None))
         text_kind = self._random.choice(("named_content", None, None))
 
         def comment() -> str:
-            author = f"<div>{self._link(2)} {self._words(3)}</div>" * (
-                signed or not self._name_chance
-            )
+            author = f"<div>{self._link(2)} {self._words(3)}</div>" * signed
             text = self._note(words)
             text = self._box(text, "div", text_kind) if text_kind else text
             return self._box(author + text, tag, kind)
 
-        thread = self._heading() + self._repeated(6, comment) + self._some(0.3, self._form)
+        caption = self._random.choice(CAPTION_KINDS["named_comment"].split("|"))
+        heading = f"<h3>{caption}</h3>" if self._chance(0.3) else self._heading()
+        thread = heading + self._repeated(6, comment) + self._some(0.3, self._form)
         return self._box(thread, "section", "named_comment", True)
 
     def _box(

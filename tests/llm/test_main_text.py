@@ -16,6 +16,7 @@ PAGES = "page_id long, url string, html string"
 ONE, TWO, OTHER = (" ".join(prose(seed, 48).split()) for seed in range(3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a><li><a href=/c>Sport</a></ul>"
 STORY = f"<h1>Big news</h1><p>{ONE}<h2>More</h2><p>{TWO}</p>"
+CROSS_LINKED = " ".join(word if i % 4 else f"<a>{word}</a>" for i, word in enumerate(ONE.split()))
 LAYOUTS = [
     STORY,
     f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><article>{STORY}</article><footer>© x</footer>",
@@ -32,6 +33,13 @@ LAYOUTS = [
     f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{STORY}</div><div class=x4>
         <h3>See also</h3>{LINKS}</div></div><div class=x5>© x <a>Terms</a> <a>Privacy</a></div>""",
     f"<table><tr><td>{LINKS}<td><div>{STORY}</div></table><div id=footer>© x</div>",
+    f"""<div id=topnav>{LINKS}</div><div id=cookiebar>{OTHER}</div><div id=maincontent>{STORY}
+        <div id=commentlist><div><p>{OTHER}</p></div></div><div class=adbox>{OTHER}</div></div>
+        <div id=rightsidebar><p>{OTHER}</p></div><div id=sitefooter>© x</div>""",
+    f"""<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3><h3>Comments (2)</h3>
+        <div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div><div class=x4>© x</div>""",
+    f"""<nav>{LINKS}</nav><article class=commentary><h1>Big news</h1><p>{CROSS_LINKED}</p>
+        <h2>More</h2><div><div><p>{TWO}</p></div></div></article><footer>© x</footer>""",
 ]
 
 
@@ -76,6 +84,21 @@ def test_markup_is_read_as_a_browser_reads_it(html, blocks):
     assert [text for text in Forest([html]).texts if text] == blocks
 
 
+@pytest.mark.parametrize(
+    "html, named",
+    [
+        ("<div id=usercomments>a</div>", True),
+        ("<div id=commentary>a</div>", False),
+        ("<section><h2>12 Comments</h2><p>a</section>", True),
+        ("<div><p>a</p><h2>Comments</h2><p>b</div>", False),
+        ("<div><h1>Comments</h1><p>a</div>", False),
+        ("<h2>Comments</h2><p>a", False),
+    ],
+)
+def test_a_thread_is_named_by_a_joined_word_or_by_its_opening_heading(html, named):
+    assert Forest([html]).has("named_comment").any() == named
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = f"<article><h1>Long</h1>{f'<p>{ONE}' * 3000}</article>"
     deep = "<div>" * 20_000 + f"<article>{STORY}"
