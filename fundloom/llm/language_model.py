@@ -115,9 +115,8 @@ def score_documents(
                 logs = scorer.log_probabilities(tokens.contexts(symbols, context), symbols)
                 within = known_logs[entries] - log_divisors[tokens.endings]
                 logs = logs / math.log(10) + np.where(symbols <= ENDINGS, within, 0)
-                found, log_counts = tokens.per_text(entries >= 0), tokens.per_text(
-                    known_logs[entries]
-                )
+                found = tokens.per_text(entries >= 0)
+                log_counts = tokens.per_text(known_logs[entries])
                 rare_bounds = bounds_of(tokens.counts - found)
                 rare = pa.ListArray.from_arrays(rare_bounds, tokens.hashes[entries < 0])
                 columns = [batch["doc_id"][chunk], tokens.counts, found, log_counts]
@@ -145,9 +144,8 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, lower_case=True)
-        last, before = words.data[words.ends - 1], words.data[
-            np.maximum(words.ends - 2, words.starts)
-        ]
+        last = words.data[words.ends - 1]
+        before = words.data[np.maximum(words.ends - 2, words.starts)]
         endings = scramble(before.astype(np.uint64) << 8 | last).astype(np.uint16) % ENDINGS
         self.hashes = np.insert(words.hashes().view(np.int64), words.bounds[1:], END_TOKEN)
         self.endings = np.insert(endings.view(np.int16), words.bounds[1:], ENDINGS)

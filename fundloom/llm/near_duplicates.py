@@ -126,9 +126,8 @@ def _links_to_leaders(listed: DataFrame, similarity: Similarity) -> DataFrame:
     theirs = own.toDF("partner", "partner_shingles", "partner_sketch", "partner_text")
 
     def is_promising(pair: tuple) -> bool:
-        sketches, sizes = (pair.sketch, pair.partner_sketch), (
-            pair.n_shingles, pair.partner_shingles
-        )
+        sketches = pair.sketch, pair.partner_sketch
+        sizes = pair.n_shingles, pair.partner_shingles
         return similarity.may_be_alike(sketches, sizes, np.array([[0, 1]]))[0]
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
