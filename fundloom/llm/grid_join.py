@@ -27,6 +27,8 @@ from fundloom.sources.files import materialize
 
 # The axes are fitted to so many leading components at most. Any axes give the same links.
 _MAX_FITTED_COMPONENTS = 2048
+# Long vectors make for fewer rows in a block, so that a pair of blocks always fits a task.
+_MAX_BLOCK_COMPONENTS = 1 << 21
 _SPLIT_BITS = 3
 _SLACK = 1e-6
 _BLOCK = (
@@ -41,8 +43,8 @@ class GridJoin:
 
     min_cosine: float = 0.93
     axes: int = 8
-    block_rows: int = 2048
-    leaf_rows: int = 256
+    block_rows: int = 8192
+    leaf_rows: int = 512
 
     @property
     def epsilon(self) -> float:
@@ -121,12 +123,14 @@ def _blocks(distinct: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFrame:
 
     def pack(ordered: Iterator[tuple]) -> Iterator[tuple]:
         for space, rows in itertools.groupby(ordered, operator.attrgetter("space")):
-            while block := list(itertools.islice(rows, join.block_rows)):
+            for first in rows:
+                room = min(join.block_rows - 1, _MAX_BLOCK_COMPONENTS // len(first.embedding))
+                block = [first, *itertools.islice(rows, room)]
                 vectors = np.stack([row.embedding for row in block])
                 nodes, copies = np.array([(row.node, row.copies) for row in block]).T
                 points = _projected(_unit(vectors), axes)
                 box = points.min(axis=0), points.max(axis=0)
-                yield space, block[0].cell, nodes[0], *box, nodes, copies, vectors.ravel()
+                yield space, first.cell, nodes[0], *box, nodes, copies, vectors.ravel()
 
     order = ("space", "cell", "node")
     placed = distinct.withColumn("cell", F.arrow_udf(cells, "array<int>")("embedding"))
@@ -186,26 +190,44 @@ def _join_blocks(pair: tuple, axes: np.ndarray, join: GridJoin) -> Iterator[tupl
         sides.append((pair.right_nodes, pair.right_copies, pair.right_components))
     nodes, copies, components = map(np.concatenate, zip(*sides))
     vectors = _rescaled(components.reshape(len(nodes), -1))
-    squares, points = np.einsum("ij,ij->i", vectors, vectors), _projected(_unit(vectors), axes)
-    left, right = slice(0, len(pair.left_nodes)), slice(
-        len(nodes) - len(pair.right_nodes), len(nodes)
-    )
+    units = _unit(vectors)
+    points, rounded = _projected(units, axes), units.astype(np.float32)
+    left = slice(0, len(pair.left_nodes))
+    right = slice(len(nodes) - len(pair.right_nodes), len(nodes))
 
     links, by_id = np.zeros(len(nodes), np.int64), np.argsort(nodes)
     ranks, roots = np.argsort(by_id), np.arange(len(nodes))
     for one, other in near_intervals(points, left, right, join):
-        cosines = vectors[one] @ vectors[other].T / np.sqrt(np.outer(squares[one], squares[other]))
-        linked = cosines >= join.min_cosine
-        if one == other:
-            linked = np.triu(linked, 1)
-        if linked.any():
-            links[one] += linked @ copies[other]
-            links[other] += copies[one] @ linked
+        these, those = _contenders(rounded, one, other, join.min_cosine)
+        if len(these):
+            linked = _cosines(vectors[these], vectors[those]) >= join.min_cosine
+            linked &= these[:, None] < those
+            links[these] += linked @ copies[those]
+            links[those] += copies[these] @ linked
             rows, columns = np.nonzero(linked)
-            _unite(roots, ranks[one][rows], ranks[other][columns])
+            _unite(roots, ranks[these][rows], ranks[those][columns])
     return zip(nodes[links > 0], links[links > 0], nodes[by_id[roots[ranks]]][links > 0])
 
 
+def _contenders(
+    rounded: np.ndarray, one: slice, other: slice, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in each interval that single precision cannot prove unlinked to the other.
+
+    The margin is twice the worst rounding error of a product of two unit vectors.
+    """
+    margin = (rounded.shape[1] + 4) * np.finfo(np.float32).eps
+    close = rounded[one] @ rounded[other].T >= min_cosine - margin
+    if not close.any():
+        return np.empty(0, np.intp), np.empty(0, np.intp)
+    return one.start + np.flatnonzero(close.any(1)), other.start + np.flatnonzero(close.any(0))
+
+
+def _cosines(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    squares = (np.einsum("ij,ij->i", vectors, vectors) for vectors in (these, those))
+    return these @ those.T / np.sqrt(np.outer(*squares))
+
+
 def near_intervals(
     points: np.ndarray, one: slice, other: slice, join: GridJoin
 ) -> Iterator[tuple[slice, slice]]:

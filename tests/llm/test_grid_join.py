@@ -48,6 +48,17 @@ def test_a_cosine_at_the_threshold_links(spark):
     assert [row["component_id"] for row in groups] == [1, 1, 3]
 
 
+def test_cosines_too_close_for_single_precision_are_told_apart(spark):
+    random, rows = np.random.default_rng(0), []
+    for label in range(60):
+        one, across = np.linalg.qr(random.normal(size=(64, 2))).Q.T
+        cosine = 0.93 + (1e-11 if label % 2 else -1e-11)
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * label, one.tolist(), label), (2 * label + 1, other.tolist(), label)]
+    groups = records(group_similar_vectors(table(spark, rows, VECTORS.replace("float", "double"))))
+    assert [row["n_links"] for row in groups] == [0, 0, 1, 1] * 30
+
+
 def test_distant_intervals_are_skipped():
     points, everything = np.linspace(-1, 1, 1024)[:, None], slice(0, 1024)
     join = GridJoin(min_cosine=0.9999, leaf_rows=16)
