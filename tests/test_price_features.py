@@ -128,9 +128,12 @@ def test_a_date_is_dropped_only_if_no_ticker_has_a_value(spark):
 
 def test_findings_count_surplus_rows_and_gaps_above_five_days(spark):
     days = {"A": [0, 5], "B": [0, 6, 7], "C": [3, 3, 3]}
-    bars = frame(spark, "daily_bars", [(day(n), ticker) for ticker in days for n in days[ticker]])
-    assert tuples(quality.calendar_gaps(bars)) == [("calendar_gap", "B", 6, "warning")]
-    assert tuples(quality.duplicate_keys(bars)) == [("duplicate_keys", "all", 2, "error")]
+    keys = [(day(n), ticker) for ticker in days for n in days[ticker]]
+    feed = frame(spark, "bar_feed", [(bar_id, *key) for bar_id, key in enumerate(keys)])
+    assert tuples(quality.delivery_findings(feed).where("check_name != 'null_count'")) == [
+        ("calendar_gap", "B", 6, "warning"),
+        ("duplicate_keys", "all", 2, "error"),
+    ]
 
 
 def test_the_last_bin_holds_the_maximum_and_a_constant_series_gets_a_range(spark):
