@@ -1,0 +1,106 @@
+"""An order of the nodes of a neighbour graph in which neighbours stand close together.
+
+The method is affinity clustering (Bateni et al., 2017). Every node joins its best neighbour, then
+every group joins the one that has the most weight of links with it per member, and so on. Each
+level at least halves the groups that still have links. Levels run as joins until the graph is small
+enough for one task, which gives the same result.
+"""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundloom.llm.arrays import opens_run
+from fundloom.llm.tasks import release_memory
+from fundloom.operators.components import connected_components
+from fundloom.operators.vector_sums import Batches
+from fundloom.sources.files import materialize
+
+# A link weighs this divided by its rank. Whole numbers add up alike in any order.
+_BEST_LINK = 1 << 10
+_MAX_EDGES_IN_TASK = 1 << 21
+
+
+def with_affinity_path(nodes: DataFrame, links: DataFrame, groups: int) -> DataFrame:
+    """Add to each ``key`` a ``path`` to sort by: its groups, from the widest to the narrowest.
+
+    ``links`` has the columns key, neighbour and rank. From the second level on links count both
+    ways, and joining ends when no more than ``groups`` groups have any.
+    """
+    edges = links.select("key", "neighbour", F.floor(_BEST_LINK / F.col("rank")).alias("weight"))
+    edges, one_way = edges.withColumn("members", F.lit(1)), True
+    nodes = nodes.withColumns({"group": F.col("key"), "path": F.array("key")})
+    while edges.count() > _MAX_EDGES_IN_TASK:
+        best = F.max(F.struct(F.col("weight") / F.col("members"), "neighbour"))["neighbour"]
+        choices = materialize(edges.groupBy("key").agg(best.alias("neighbour")), "choices")
+        if not one_way and choices.count() <= groups:
+            return nodes.drop("group")
+        roots = connected_components(choices)
+        path = F.array_prepend("path", F.col("group"))
+        nodes = materialize(_joined(nodes, "group", roots).withColumn("path", path), "paths")
+        edges = _joined(_joined(edges, "key", roots), "neighbour", roots).where("key != neighbour")
+        if one_way:
+            back = edges.withColumns({"key": F.col("neighbour"), "neighbour": F.col("key")})
+            edges, one_way = edges.union(back), False
+        edges = edges.groupBy("key", "neighbour").agg(F.sum("weight").alias("weight"))
+        members = nodes.groupBy("group").count().toDF("neighbour", "members")
+        edges = materialize(edges.join(members, "neighbour"), "edges")
+
+    def finish(batches: Batches) -> Batches:
+        if columns := [np.concatenate(parts) for parts in zip(*(b.columns for b in batches))]:
+            yield _remaining_levels(*columns, one_way, groups)
+        del columns
+        release_memory()
+
+    rest = edges.select("key", "neighbour", "weight", "members").coalesce(1)
+    wider = materialize(rest.mapInArrow(finish, "group long, wider array<long>"), "paths")
+    path = F.coalesce(F.concat("wider", "path"), "path")
+    return nodes.join(wider, "group", "left").withColumn("path", path).drop("group", "wider")
+
+
+def _joined(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each group in the column by the one that it has joined."""
+    rows = rows.join(roots.toDF(column, "root"), column, "left")
+    return rows.withColumn(column, F.coalesce("root", column)).drop("root")
+
+
+def _remaining_levels(
+    one: np.ndarray,
+    other: np.ndarray,
+    weights: np.ndarray,
+    other_members: np.ndarray,
+    one_way: bool,
+    groups: int,
+) -> pa.RecordBatch:
+    ends, names = pd.factorize(np.append(one, other), sort=True, size_hint=1 << 16)
+    (one, other), count = np.split(ends, 2), len(names)
+    members, group, levels = np.ones(count), np.arange(count), []
+    members[other] = other_members
+    while one_way or len(np.unique(one)) > groups:
+        order = np.lexsort((-other, -weights / members[other], one))
+        chosen, choices = order[opens_run(one[order])], np.arange(count)
+        choices[one[chosen]] = other[chosen]
+        roots = _roots(choices)
+        group, members = roots[group], np.bincount(roots, members, count)
+        levels.insert(0, names[group])
+        apart = roots[one] != roots[other]
+        one, other, weights = roots[one[apart]], roots[other[apart]], weights[apart]
+        pairs = one * count + other
+        if one_way:
+            pairs, weights = np.append(pairs, other * count + one), np.tile(weights, 2)
+        places, pairs = pd.factorize(pairs)
+        (one, other), weights, one_way = divmod(pairs, count), np.bincount(places, weights), False
+    paths = np.array(levels, np.int64).T.ravel()
+    wider = pa.ListArray.from_arrays(np.arange(count + 1) * len(levels), paths)
+    return pa.record_batch({"group": names, "wider": wider})
+
+
+def _roots(choices: np.ndarray) -> np.ndarray:
+    """The least node of each node's component. Following choices leads all of them to one cycle."""
+    least = np.arange(len(choices))
+    for _ in range(len(choices).bit_length()):
+        least, choices = np.minimum(least, least[choices]), choices[choices]
+    _, firsts, components = np.unique(least[choices], return_index=True, return_inverse=True)
+    return firsts[components]

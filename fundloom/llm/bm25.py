@@ -14,45 +14,48 @@ K1, B = 1.2, 0.75
 
 # Words are counted in so many hash buckets, which bounds the statistics for any vocabulary.
 TERM_BUCKETS = 1 << 18
-TOPICS = 1 << 16
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The inverse document frequencies, the mean words per text, and the bytes per topic."""
+    """The inverse document frequencies, the mean words per text, and the texts and bytes."""
 
     idf: np.ndarray
     mean_words: float
-    topic_bytes: np.ndarray
+    texts: int
+    text_bytes: int
 
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count over all texts in one pass, without shuffling any of them."""
 
     def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(TERM_BUCKETS + TOPICS + 2)
-        frequencies, topic_bytes, totals = np.split(counts, [TERM_BUCKETS, -2])
+        counts = np.zeros(TERM_BUCKETS + 3)
+        frequencies, totals = np.split(counts, [TERM_BUCKETS])
         for texts in (batch.column(0) for batch in batches):
             for chunk in chunks(texts):
                 words = Words(texts[chunk])
                 hashes = words.hashes()
                 pairs = np.sort(owners(words.counts) * TERM_BUCKETS + _buckets(hashes))
                 np.add.at(frequencies, pairs[opens_run(pairs)] % TERM_BUCKETS, 1.0)
-                np.add.at(topic_bytes, topics(words, hashes), np.diff(words.text_bounds) + 256.0)
-                totals += len(words), len(hashes)
+                totals += len(words), len(hashes), words.text_bounds[-1] - len(words)
         return counts
 
-    counts = sum_over_tasks(docs.select(whole_text("text")), count, TERM_BUCKETS + TOPICS + 2)
-    frequencies, topic_bytes, (texts, words) = np.split(counts, [TERM_BUCKETS, -2])
+    counts = sum_over_tasks(docs.select(whole_text("text")), count, TERM_BUCKETS + 3)
+    frequencies, (texts, words, text_bytes) = np.split(counts, [TERM_BUCKETS])
     idf = np.log1p((texts - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    return CorpusStatistics(idf, max(words, 1) / max(texts, 1), topic_bytes)
+    return CorpusStatistics(idf, max(words, 1) / max(texts, 1), int(texts), int(text_bytes))
 
 
-def topics(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Each text's least word hash, which two texts share as often as their vocabularies overlap."""
-    least, filled = np.zeros(len(words), np.uint64), words.counts > 0
-    least[filled] = np.minimum.reduceat(hashes, words.bounds[:-1][filled])
-    return (least % TOPICS).astype(np.int64)
+def weighted_postings(
+    counts: np.ndarray, codes: np.ndarray, hashes: np.ndarray, corpus: CorpusStatistics
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code, the text and the BM25 weight of each text's distinct words, in that order."""
+    pairs, frequency = np.unique((codes << 32) | owners(counts), return_counts=True)
+    terms, texts = pairs >> 32, pairs & 0xFFFFFFFF
+    damping = K1 * (1 - B + B * counts / corpus.mean_words)
+    idf = corpus.idf[_buckets(hashes)][terms]
+    return terms, texts, idf * frequency * (K1 + 1) / (frequency + damping[texts])
 
 
 class ShardIndex:
@@ -61,13 +64,9 @@ class ShardIndex:
     def __init__(
         self, counts: np.ndarray, codes: np.ndarray, hashes: np.ndarray, corpus: CorpusStatistics
     ):
-        pairs, frequency = np.unique((codes << 32) | owners(counts), return_counts=True)
-        terms, texts = pairs >> 32, pairs & 0xFFFFFFFF
+        terms, texts, weights = weighted_postings(counts, codes, hashes, corpus)
         shared = np.bincount(terms, minlength=len(hashes))[terms] > 1
-        self._terms, self._texts, frequency = terms[shared], texts[shared], frequency[shared]
-        damping = K1 * (1 - B + B * counts / corpus.mean_words)
-        idf = corpus.idf[_buckets(hashes)][self._terms]
-        self._weights = idf * frequency * (K1 + 1) / (frequency + damping[self._texts])
+        self._terms, self._texts, self._weights = terms[shared], texts[shared], weights[shared]
         self._list_lengths = np.bincount(self._terms, minlength=len(hashes))
         self._list_starts = bounds_of(self._list_lengths)
         self._by_text = np.sort((self._texts << 32) | np.arange(len(self._texts))) & 0xFFFFFFFF

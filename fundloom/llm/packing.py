@@ -1,9 +1,9 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Documents go to shards of bounded size, those with a topic in common together. In a shard, a seed
-document opens a sequence, and its best unused BM25 neighbours follow until the sequence is full.
-The last of them is cut, and its rest is the next seed. So only a shard's last sequence has any
-padding.
+Every document's best BM25 neighbours are sought in the whole corpus, and documents go to shards of
+bounded size by these links. In a shard, a seed document opens a sequence, and its best unused
+neighbours follow until the sequence is full. The last of them is cut, and its rest is the next
+seed. So only a shard's last sequence has any padding.
 """
 
 import itertools
@@ -17,14 +17,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, topics
-from fundloom.llm.frames import draw
-from fundloom.llm.tasks import in_lots, map_rows, of_text, release_memory
+from fundloom.llm.affinity import with_affinity_path
+from fundloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from fundloom.llm.frames import with_running_total
+from fundloom.llm.retrieval import best_neighbours
+from fundloom.llm.tasks import in_lots, map_rows, release_memory
 from fundloom.llm.tokens import TOKEN_TYPE, Encoder
 from fundloom.llm.words import Words, chunks, whole_text
+from fundloom.sources.files import materialize, temporary_scratch
 
 PIECE_SCHEMA = (
     "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, "
@@ -33,16 +36,22 @@ PIECE_SCHEMA = (
 
 # A task that takes several shards meets fewer and fewer words that it has yet to tokenise.
 _SHARDS_PER_TASK = 12
+_BYTES_PER_ROW = 256
+_MAX_BROADCAST_ROWS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Packing:
-    """The tokens per sequence, the id after each document, and the sizes of queries and shards."""
+    """The tokens per sequence, the id after each document, and the sizes of queries and shards.
+
+    ``links`` is how many of a document's best neighbours have a say in which shard it goes to.
+    """
 
     window: int = 4096
     end_id: int = 2
     query_terms: int = 32
     shard_bytes: int = 8 << 20
+    links: int = 8
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
@@ -67,16 +76,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         del encoder
         release_memory()
 
-    shards = max(1, math.ceil(corpus.topic_bytes.sum() / packing.shard_bytes))
+    shards = max(1, math.ceil(_total_bytes(corpus) / packing.shard_bytes))
     waves = math.ceil(shards / _SHARDS_PER_TASK / context.defaultParallelism)
     tasks = min(shards, waves * context.defaultParallelism)
-    routed = docs.select(F.col("doc_id").cast("long"), "text", _stretch(corpus).alias("stretch"))
-    position = F.col("stretch.start") + F.col("stretch.width") * draw("doc_id")
-    routed = routed.select(
-        F.floor(position * shards).alias("shard"),
-        "doc_id",
-        whole_text("text").cast("binary").alias("text"),
-    )
+    text = whole_text("text").cast("binary").alias("text")
+    routed = _with_shard(docs.select(F.col("doc_id").cast("long"), text), corpus, shards, packing)
     dealt = routed.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     return map_rows(dealt.sortWithinPartitions("shard", "doc_id", "text"), pack, PIECE_SCHEMA)
 
@@ -88,18 +92,28 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(ids.alias("ids"), ordered["offset"].alias("offsets"))
 
 
-def _stretch(corpus: CorpusStatistics) -> Column:
-    """The part of [0, 1) that a text's topic takes by its bytes. A hot topic spans many shards."""
-    widths = corpus.topic_bytes / max(corpus.topic_bytes.sum(), 1)
-    bounds = np.concatenate(([0], np.cumsum(widths)))
-
-    def look_up_topics(texts: pa.Array) -> pa.StructArray:
-        words = Words(texts)
-        topic = topics(words, words.hashes())
-        stretch = bounds[topic], bounds[topic + 1] - bounds[topic]
-        return pa.StructArray.from_arrays(stretch, ["start", "width"])
-
-    return of_text("text", look_up_topics, "start double, width double")
+def _total_bytes(corpus: CorpusStatistics) -> int:
+    return corpus.text_bytes + _BYTES_PER_ROW * corpus.texts
+
+
+def _with_shard(
+    docs: DataFrame, corpus: CorpusStatistics, shards: int, packing: Packing
+) -> DataFrame:
+    """Line the rows up beside their neighbours, and cut the line into shards of even size."""
+    if shards == 1:
+        return docs.withColumn("shard", F.lit(0))
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    sizes = keyed.groupBy("key").agg(F.sum(F.length("text") + _BYTES_PER_ROW).alias("bytes"))
+    with temporary_scratch():
+        links = best_neighbours(keyed, corpus, packing.query_terms, packing.links)
+        links = materialize(links.drop("score"), "links")
+        line = with_affinity_path(materialize(sizes, "sizes"), links, shards)
+        line = with_running_total(line, "end", F.col("bytes"), [], ["path"])
+        shard = F.floor((F.col("end") - F.col("bytes")) / _total_bytes(corpus) * shards)
+        places = materialize(line.select("key", shard.alias("shard")), "shards", lasting=True)
+    # A broadcast spares the texts one shuffle.
+    places = F.broadcast(places) if corpus.texts <= _MAX_BROADCAST_ROWS else places
+    return keyed.join(places, "key").drop("key")
 
 
 def _pack_shard(
