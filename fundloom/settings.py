@@ -13,6 +13,9 @@ FOR_WRITES = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Otherwise the shuffle files of a loop pile up until the garbage is next collected.
+TIDY_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # State that no watermark bounds must not live on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -50,8 +50,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path.suffix(f"/{name}")):
-            raise OSError(f"could not publish {name} in {self._path.toString()}")
+        self.rename(draft.getName(), name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file in the folder another name."""
+        if not self._fs.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"could not publish {new_name} in {self._path.toString()}")
 
     def _remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -68,12 +72,23 @@ def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame
     This cuts the lineage and fixes the values, and the copy outlives any executor. Inside a block
     of ``temporary_scratch`` it ends with the block, unless it is ``lasting``.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    if not lasting and (tables := _temporary_tables.get()) is not None:
-        tables.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label), lasting)
+
+
+class RollingTable:
+    """A large scratch table that a loop rewrites, of which only the newest copy is kept."""
+
+    def __init__(self, label: str):
+        self._label, self._path = label, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The copy before may feed the rows, and is then removed."""
+        path = scratch_path(rows.sparkSession, self._label)
+        stored = _store(rows, path, lasting=False)
+        if self._path:
+            Folder(rows.sparkSession, self._path)._remove()
+        self._path = path
+        return stored
 
 
 @contextmanager
@@ -99,6 +114,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, path: str, lasting: bool) -> DataFrame:
+    rows.write.parquet(path)
+    if not lasting and (tables := _temporary_tables.get()) is not None:
+        tables.append(Folder(rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
