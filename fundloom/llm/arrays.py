@@ -42,6 +42,17 @@ def opens_run(ordered: np.ndarray) -> np.ndarray:
     return opens
 
 
+def to_bytes(values: np.ndarray) -> bytes:
+    """Non-negative integers in the narrowest type that holds them all, and then its width."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return values.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """The integers that ``to_bytes`` was given."""
+    return np.frombuffer(data, f"<u{data[-1]}", (len(data) - 1) // data[-1])
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

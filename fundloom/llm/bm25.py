@@ -1,95 +1,214 @@
-"""A BM25 index in shards: statistics of the whole corpus, and inverted lists per shard."""
+"""BM25 within one shard of an index: inverted lists, and an exact search for the best few texts.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+The search is MaxScore (Turtle and Flood, 1995). No text can gain more from a word than the greatest
+weight in that word's list. So once a floor under the results is known, the lists with the least
+bounds, which are the longest, are not read: they are only looked up for the few texts that could
+still reach the floor.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
 
 from fundloom.llm.arrays import bounds_of, opens_run, owners, ranges
-from fundloom.llm.words import Words, chunks, whole_text
-from fundloom.operators.vector_sums import Batches, sum_over_tasks
 
 K1, B = 1.2, 0.75
 
-# Words are counted in so many hash buckets, which bounds the statistics for any vocabulary.
-TERM_BUCKETS = 1 << 18
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """The inverse document frequencies, the mean words per text, and the texts and bytes."""
+# Weights are whole multiples of this, so that their sums do not depend on the order of adding.
+WEIGHT_UNIT = 2.0**-10
+
+# A list that holds more than this share of a shard's texts becomes a full row, to look texts up in.
+_LONG_SHARE = 1 / 16
+# The bounds of the unread lists add up to this share of the floor. More leaves too many texts in.
+_UNREAD_SHARE = 1 / 3
+_SCORES_AT_ONCE = 1 << 19
+_POSTING = np.dtype([("text", np.int32), ("weight", np.int32)])
+
+
+class Lists(NamedTuple):
+    """Inverted lists: per term, ``lengths`` consecutive ``texts`` that hold it ``counts`` times."""
+
+    terms: np.ndarray
+    lengths: np.ndarray
+    texts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of_words(cls, hashes: np.ndarray, words: np.ndarray) -> "Lists":
+        """The lists of texts that have so many ``words`` each, by ascending term."""
+        codes, terms = pd.factorize(hashes.view(np.int64), sort=True, size_hint=1 << 16)
+        pairs, counts = np.unique(codes << 32 | owners(words), return_counts=True)
+        return cls(terms, np.bincount(pairs >> 32), pairs.astype(np.uint32), counts)
+
+    @classmethod
+    def merged(cls, parts: Iterable["Lists"]) -> "Lists":
+        """One list per term of several sets of lists, by ascending term."""
+        joined = cls(*map(np.concatenate, zip(*parts)))
+        ordered = joined.taking(np.argsort(joined.terms, kind="stable"))
+        firsts = np.flatnonzero(opens_run(ordered.terms))
+        lengths = np.add.reduceat(ordered.lengths, firsts)
+        return ordered._replace(terms=ordered.terms[firsts], lengths=lengths)
+
+    def taking(self, chosen: np.ndarray) -> "Lists":
+        """The lists with these numbers."""
+        postings = ranges(bounds_of(self.lengths)[chosen], self.lengths[chosen])
+        texts, counts = self.texts.take(postings), self.counts.take(postings)
+        return Lists(self.terms[chosen], self.lengths[chosen], texts, counts)
+
+    def renumbered(self, numbers: np.ndarray) -> "Lists":
+        """The lists with text ``i`` called ``numbers[i]``, or left out where that is negative.
+
+        The last number also stands for all texts beyond it.
+        """
+        texts = numbers.take(self.texts, mode="clip")
+        kept = np.flatnonzero(texts >= 0)
+        lengths = np.diff(np.searchsorted(kept, bounds_of(self.lengths)))
+        return Lists(self.terms[lengths > 0], lengths[lengths > 0], texts[kept], self.counts[kept])
 
-    idf: np.ndarray
-    mean_words: float
-    texts: int
-    text_bytes: int
 
+class Hits(NamedTuple):
+    """For each query in turn, its best texts by falling score, which counts ``WEIGHT_UNIT``."""
 
-def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count over all texts in one pass, without shuffling any of them."""
+    seeds: np.ndarray
+    slots: np.ndarray
+    scores: np.ndarray
 
-    def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(TERM_BUCKETS + 3)
-        frequencies, totals = np.split(counts, [TERM_BUCKETS])
-        for texts in (batch.column(0) for batch in batches):
-            for chunk in chunks(texts):
-                words = Words(texts[chunk])
-                hashes = words.hashes()
-                pairs = np.sort(owners(words.counts) * TERM_BUCKETS + _buckets(hashes))
-                np.add.at(frequencies, pairs[opens_run(pairs)] % TERM_BUCKETS, 1.0)
-                totals += len(words), len(hashes), words.text_bounds[-1] - len(words)
-        return counts
 
-    counts = sum_over_tasks(docs.select(whole_text("text")), count, TERM_BUCKETS + 3)
-    frequencies, (texts, words, text_bytes) = np.split(counts, [TERM_BUCKETS])
-    idf = np.log1p((texts - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    return CorpusStatistics(idf, max(words, 1) / max(texts, 1), int(texts), int(text_bytes))
+def transposed(lists: Iterable[tuple], count: int) -> pa.ListArray:
+    """From inverted (terms, lengths, texts), the terms of each of ``count`` texts.
 
+    Terms and texts are both numbered from 0.
+    """
+    parts = (texts.astype(np.int64) << 32 | terms.repeat(sizes) for terms, sizes, texts in lists)
+    pairs = np.concatenate([np.empty(0, np.int64), *parts])
+    pairs.sort()
+    bounds = np.searchsorted(pairs, np.arange(count + 1) << 32)
+    return pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))
 
-def weighted_postings(
-    counts: np.ndarray, codes: np.ndarray, hashes: np.ndarray, corpus: CorpusStatistics
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code, the text and the BM25 weight of each text's distinct words, in that order."""
-    pairs, frequency = np.unique((codes << 32) | owners(counts), return_counts=True)
-    terms, texts = pairs >> 32, pairs & 0xFFFFFFFF
-    damping = K1 * (1 - B + B * counts / corpus.mean_words)
-    idf = corpus.idf[_buckets(hashes)][terms]
-    return terms, texts, idf * frequency * (K1 + 1) / (frequency + damping[texts])
 
+class ShardSearch:
+    """Searches the texts of one shard, which are called ``rows`` and are numbered by slot.
 
-class ShardIndex:
-    """Inverted lists over some texts, whose words have the hashes ``hashes[codes]``."""
+    A query is a list of places in ``terms``, and its seed is the row that it stems from.
+    """
 
     def __init__(
-        self, counts: np.ndarray, codes: np.ndarray, hashes: np.ndarray, corpus: CorpusStatistics
+        self,
+        rows: np.ndarray,
+        relative_lengths: np.ndarray,
+        terms: pd.Index,
+        idf: np.ndarray,
+        parts: Iterable[Lists],
     ):
-        terms, texts, weights = weighted_postings(counts, codes, hashes, corpus)
-        shared = np.bincount(terms, minlength=len(hashes))[terms] > 1
-        self._terms, self._texts, self._weights = terms[shared], texts[shared], weights[shared]
-        self._list_lengths = np.bincount(self._terms, minlength=len(hashes))
-        self._list_starts = bounds_of(self._list_lengths)
-        self._by_text = np.sort((self._texts << 32) | np.arange(len(self._texts))) & 0xFFFFFFFF
-        self._text_bounds = bounds_of(np.bincount(self._texts, minlength=len(counts)))
-
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> Iterator[int]:
-        """The texts that share a word with the seed and are still ``unused``, best first.
-
-        The query is the seed's ``query_terms`` weightiest words. If their results run out, it
-        widens until it holds them all.
+        """``rows`` ascend. The lists in ``parts`` differ in their terms; only asked ones stay."""
+        self.rows, self.postings_read = rows, 0
+        self._open = np.ones(len(rows), bool)
+        self._short_list, self._long_list = np.zeros((2, len(terms)), np.int32)
+        damping = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
+        scale = (idf * (K1 + 1) / WEIGHT_UNIT).astype(np.float32)
+        # List 0 of either kind is empty, and stands for the terms that have none of that kind.
+        postings, lengths, full_rows = bytearray(), [np.zeros(1, int)], bytearray(2 * len(rows))
+        n_short = n_long = 1
+        for part in parts:
+            places = terms.get_indexer(part.terms)
+            is_long = part.lengths > _LONG_SHARE * len(rows)
+            for long in (False, True):
+                chosen = np.flatnonzero((places >= 0) & (is_long == long))
+                own, numbers = part.taking(chosen), np.arange(len(chosen))
+                counts = own.counts.astype(np.float32)
+                weights = counts / (counts + damping.take(own.texts))
+                weights *= scale[places[chosen]].repeat(own.lengths)
+                weights = np.maximum(np.rint(weights), 1)
+                if long:
+                    block = np.zeros((len(chosen), len(rows)), np.uint16)
+                    block[owners(own.lengths), own.texts] = weights
+                    full_rows += block.tobytes()
+                    self._long_list[places[chosen]], n_long = n_long + numbers, n_long + len(chosen)
+                else:
+                    block = np.empty(len(weights), _POSTING)
+                    block["text"], block["weight"] = own.texts, weights
+                    postings += block.tobytes()
+                    lengths.append(own.lengths)
+                    self._short_list[places[chosen]] = n_short + numbers
+                    n_short += len(chosen)
+        self._lengths = np.concatenate(lengths)
+        # Arrow copies a whole list at a time, several times faster than NumPy gathers its entries.
+        buffers = map(pa.py_buffer, (bounds_of(self._lengths) * _POSTING.itemsize, postings))
+        self._postings = pa.Array.from_buffers(pa.large_binary(), n_short, [None, *buffers])
+        self._full_rows = np.frombuffer(full_rows, np.uint16).reshape(n_long, len(rows))
+        self._bounds = self._full_rows.max(axis=1).astype(np.int64)
+        self._holders = np.count_nonzero(self._full_rows, axis=1)
+
+    def offer(self, slots: np.ndarray | slice | int, offered: np.ndarray | bool) -> None:
+        """Say whether these texts may be found. At first all may."""
+        self._open[slots] = offered
+
+    def best(self, seeds: np.ndarray, queries: pa.ListArray, depth: int) -> Iterator[Hits]:
+        """Each query's ``depth`` best texts of those that share a word with it, but for its seed.
+
+        Of equal scores, the row that follows the seed most closely wins, counting round the end.
         """
-        own = self._by_text[self._text_bounds[seed] : self._text_bounds[seed + 1]]
-        terms = self._terms[own[np.argsort(-self._weights[own], kind="stable")]]
-        asked = 0
-        while asked < len(terms):
-            query = terms[asked : 4 * asked or query_terms]
-            asked += len(query)
-            postings = ranges(self._list_starts[query], self._list_lengths[query])
-            postings = postings[unused[self._texts[postings]]]
-            found, places = np.unique(self._texts[postings], return_inverse=True)
-            scores = np.bincount(places, self._weights[postings])
-            yield from found[np.argsort(-scores, kind="stable")].tolist()
-
-
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(TERM_BUCKETS - 1)).view(np.int64)
+        step = max(1, _SCORES_AT_ONCE // max(len(self.rows), 2 * depth))
+        for start in range(0, len(seeds), step):
+            yield self._best(seeds[start : start + step], queries[start : start + step], depth)
+
+    def _best(self, seeds: np.ndarray, queries: pa.ListArray, depth: int) -> Hits:
+        sizes, terms = np.diff(queries.offsets.to_numpy()), queries.flatten().to_numpy()
+        scores = self._blank_scores(seeds, 2 * depth, sizes.max())
+        self._add_short_lists(scores, owners(sizes), self._short_list[terms])
+        unread = np.zeros((len(seeds), sizes.max()), np.int32)
+        unread[owners(sizes), ranges(0, sizes)] = self._long_list[terms]
+        unread = np.take_along_axis(unread, np.argsort(self._bounds[unread]), axis=1)
+
+        allowance = _UNREAD_SHARE * self._floors(scores, unread, depth)
+        essential = np.cumsum(self._bounds[unread], axis=1) > allowance[:, None]
+        for own, lists, needed in zip(scores[:, : len(self.rows)], unread, essential):
+            for number in lists[needed].tolist():
+                own += self._full_rows[number]
+        self.postings_read += self._holders[unread[essential]].sum()
+        unread[essential] = 0
+
+        floors = self._floors(scores, unread, depth)
+        needed = (floors - self._bounds[unread].sum(axis=1)).astype(scores.dtype)
+        askers, slots = np.divmod(np.flatnonzero(scores >= needed[:, None]), scores.shape[1])
+        totals = self._completed(scores, unread, askers, slots)
+        askers, slots, totals = np.compress(totals >= floors[askers], (askers, slots, totals), 1)
+        order = np.lexsort(((self.rows[slots] - seeds[askers]).view(np.uint64), -totals, askers))
+        order = order[ranges(0, np.bincount(askers)) < depth]
+        return Hits(seeds[askers[order]], slots[order], totals[order])
+
+    def _blank_scores(self, seeds: np.ndarray, groups: int, most_terms: int) -> np.ndarray:
+        """Zeros, and a hopeless score for closed texts, the seed and what evens out the groups."""
+        kind = np.int32 if most_terms < 1 << 14 else np.int64
+        hopeless, count = kind(np.iinfo(kind).min), len(self.rows)
+        scores = np.empty((len(seeds), count + -count % groups), kind)
+        scores[:, :count], scores[:, count:] = ~self._open * hopeless, hopeless
+        slots = np.minimum(np.searchsorted(self.rows, seeds), count - 1)
+        here = np.flatnonzero(self.rows[slots] == seeds)
+        scores[here, slots[here]] = hopeless
+        return scores
+
+    def _add_short_lists(self, scores: np.ndarray, askers: np.ndarray, lists: np.ndarray) -> None:
+        cells = np.repeat(askers * scores.shape[1], self._lengths[lists])
+        if len(cells):
+            postings = np.frombuffer(self._postings.take(lists).buffers()[2], _POSTING, len(cells))
+            cells += postings["text"]
+            np.add.at(scores.ravel(), cells, postings["weight"].astype(scores.dtype, copy=False))
+        self.postings_read += len(cells)
+
+    def _floors(self, scores: np.ndarray, unread: np.ndarray, depth: int) -> np.ndarray:
+        """A score that each query's results all reach, from the leaders of twice as many groups."""
+        groups = scores.reshape(len(scores), 2 * depth, -1)
+        leaders = groups.argmax(axis=2) + groups.shape[2] * np.arange(2 * depth)
+        totals = self._completed(scores, unread, np.arange(len(scores))[:, None], leaders)
+        return np.maximum(np.sort(totals)[:, depth], 1)
+
+    def _completed(
+        self, scores: np.ndarray, unread: np.ndarray, askers: np.ndarray, slots: np.ndarray
+    ) -> np.ndarray:
+        starts = unread[:, unread.any(axis=0)].T.astype(np.int64) * len(self.rows)
+        looked_up = self._full_rows.take(starts[:, askers] + slots, mode="clip")
+        return scores[askers, slots] + looked_up.sum(axis=0, dtype=np.int64)

@@ -1,88 +1,80 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Every document's best BM25 neighbours are sought in the whole corpus, and documents go to shards of
-bounded size by these links. In a shard, a seed document opens a sequence, and its best unused
-neighbours follow until the sequence is full. The last of them is cut, and its rest is the next
-seed. So only a shard's last sequence has any padding.
+A seed document opens a window, and its best unused BM25 neighbours in the whole corpus follow until
+the window is full. The last of them is cut, and its rest stays unused. This goes in rounds: many
+seeds search the sharded index at once and claim what they find, and the index then shrinks to the
+unused documents. Once these are few, one task packs them in turn. Only row numbers and lengths take
+part in all this; the token ids are cut at the end.
 """
 
 import itertools
 import math
-import operator
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
+from functools import reduce
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.affinity import with_affinity_path
-from fundloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
-from fundloom.llm.frames import with_running_total
-from fundloom.llm.retrieval import best_neighbours
-from fundloom.llm.tasks import in_lots, map_rows, release_memory
-from fundloom.llm.tokens import TOKEN_TYPE, Encoder
-from fundloom.llm.words import Words, chunks, whole_text
+from fundloom.llm.bm25 import ShardSearch
+from fundloom.llm.claims import PLACEMENT, after_claims, claim_neighbours, fill_in_turn
+from fundloom.llm.frames import draw
+from fundloom.llm.retrieval import SHARD_WORDS, WORDS_PER_TEXT, ShardedIndex, keyed_texts
+from fundloom.llm.tasks import Columns
+from fundloom.llm.tokens import cut_ids, tokenise
+from fundloom.operators.keys import look_up
+from fundloom.settings import TIDY_SHUFFLES, preferring
 from fundloom.sources.files import materialize, temporary_scratch
 
-PIECE_SCHEMA = (
-    "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, "
-    "offset long, ids binary"
-)
-
-# A task that takes several shards meets fewer and fewer words that it has yet to tokenise.
-_SHARDS_PER_TASK = 12
-_BYTES_PER_ROW = 256
-_MAX_BROADCAST_ROWS = 1 << 20
+_SPARING_DISK = TIDY_SHUFFLES | {"spark.sql.parquet.compression.codec": "zstd"}
+# A round is poor if it places less than this share of the tokens that its windows had room for.
+_POOR_YIELD = 0.15
 
 
 @dataclass(frozen=True)
 class Packing:
-    """The tokens per sequence, the id after each document, and the sizes of queries and shards.
+    """The tokens per sequence, the id after each document, and the size of an index shard.
 
-    ``links`` is how many of a document's best neighbours have a say in which shard it goes to.
+    A round opens windows for ``round_share`` of the unused tokens. Each seed is given neighbours
+    for about ``reach`` windows, and has so many ``passes`` to win enough of them.
     """
 
     window: int = 4096
     end_id: int = 2
-    query_terms: int = 32
-    shard_bytes: int = 8 << 20
-    links: int = 8
+    shard_words: int = SHARD_WORDS
+    round_share: float = 0.7
+    reach: int = 8
+    passes: int = 4
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
-    """One row of ``PIECE_SCHEMA`` per piece of a document, with its ids as little-endian uint32.
-
-    ``start`` counts the document's ids before the piece, and ``offset`` the sequence's. Every id of
-    every row lies in exactly one piece: a null or empty text is its end id alone, and a long one
-    runs through as many sequences as it needs. Repeated rows are each packed, numbered from 0 in
-    ``copy``, and a null id is an id like any other. Equal scores go to the lesser id. Other columns
-    are ignored, no rows give no rows, and the result does not depend on how the input is
-    partitioned.
+    """Per piece: doc_id, copy, start, length, doc_tokens, sequence_id, offset and ``ids``.
+
+    ``start`` counts the document's ids before the piece and ``offset`` the sequence's, and the ids
+    are little-endian uint32. Sequence ids ascend in the order in which the seeds were served.
+
+    Every id of every row lies in exactly one piece: a null or empty text is its end id alone, and a
+    long one first fills as many sequences as it can by itself. Repeated rows are each packed,
+    numbered from 0 in ``copy``, and are not each other's neighbours. A null id is an id like any
+    other, and equal scores are ordered by a hash of the ids. Other columns are ignored, no rows
+    give no rows, and the result does not depend on how the input is partitioned.
     """
-    context = docs.sparkSession.sparkContext
-    corpus = corpus_statistics(docs)
-    # Only plain values are broadcast, so that executors need no installed copy of this package.
-    shared = context.broadcast((vars(corpus), Path(tokenizer_file).read_text(encoding="utf-8")))
-
-    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        statistics, encoder = CorpusStatistics(**shared.value[0]), Encoder(shared.value[1])
-        for shard, members in itertools.groupby(rows, operator.attrgetter("shard")):
-            yield from _pack_shard(shard, members, statistics, encoder, packing)
-        del encoder
-        release_memory()
-
-    shards = max(1, math.ceil(_total_bytes(corpus) / packing.shard_bytes))
-    waves = math.ceil(shards / _SHARDS_PER_TASK / context.defaultParallelism)
-    tasks = min(shards, waves * context.defaultParallelism)
-    text = whole_text("text").cast("binary").alias("text")
-    routed = _with_shard(docs.select(F.col("doc_id").cast("long"), text), corpus, shards, packing)
-    dealt = routed.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    return map_rows(dealt.sortWithinPartitions("shard", "doc_id", "text"), pack, PIECE_SCHEMA)
+    texts = keyed_texts(docs)
+    with preferring(docs.sparkSession, _SPARING_DISK), temporary_scratch():
+        encoded = tokenise(texts, tokenizer_file, packing.end_id)
+        encoded = encoded.withColumn("entry", F.monotonically_increasing_id())
+        encoded = materialize(encoded, "tokens", lasting=True)
+        index = ShardedIndex(texts, packing.shard_words)
+        rows = materialize(_with_lengths(index.texts, encoded), "rows")
+        placed = reduce(DataFrame.unionByName, _placements(rows, index, packing)).join(rows, "row")
+        cut = ("row - doc AS copy", "tokens - left AS start", "length", "tokens AS doc_tokens")
+        pieces = placed.selectExpr("doc_id", *cut, "sequence_id", "offset", "entry")
+        pieces = materialize(pieces, "pieces", lasting=True)
+    ids = cut_ids(F.col("start"), F.col("length")).alias("ids")
+    joined = pieces.join(encoded.select("entry", "tokens", "narrow_ids"), "entry")
+    return joined.select(*pieces.drop("entry").columns, ids)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -92,83 +84,88 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(ids.alias("ids"), ordered["offset"].alias("offsets"))
 
 
-def _total_bytes(corpus: CorpusStatistics) -> int:
-    return corpus.text_bytes + _BYTES_PER_ROW * corpus.texts
-
-
-def _with_shard(
-    docs: DataFrame, corpus: CorpusStatistics, shards: int, packing: Packing
-) -> DataFrame:
-    """Line the rows up beside their neighbours, and cut the line into shards of even size."""
-    if shards == 1:
-        return docs.withColumn("shard", F.lit(0))
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    sizes = keyed.groupBy("key").agg(F.sum(F.length("text") + _BYTES_PER_ROW).alias("bytes"))
-    with temporary_scratch():
-        links = best_neighbours(keyed, corpus, packing.query_terms, packing.links)
-        links = materialize(links.drop("score"), "links")
-        line = with_affinity_path(materialize(sizes, "sizes"), links, shards)
-        line = with_running_total(line, "end", F.col("bytes"), [], ["path"])
-        shard = F.floor((F.col("end") - F.col("bytes")) / _total_bytes(corpus) * shards)
-        places = materialize(line.select("key", shard.alias("shard")), "shards", lasting=True)
-    # A broadcast spares the texts one shuffle.
-    places = F.broadcast(places) if corpus.texts <= _MAX_BROADCAST_ROWS else places
-    return keyed.join(places, "key").drop("key")
-
-
-def _pack_shard(
-    shard: int, rows: Iterator[tuple], corpus: CorpusStatistics, encoder: Encoder, packing: Packing
-) -> Iterator[tuple]:
-    sequence_ids, seen = itertools.count(shard << 32), Counter()
-    # Only a row that is repeated very often can swell a shard, which is then packed in parts.
-    for docs in in_lots(rows, 2 * packing.shard_bytes):
-        ids, *words = _tokenised([doc.text for doc in docs], encoder, packing.end_id)
-        release_memory()
-        index = ShardIndex(*words, corpus)
-        copies = np.empty(len(docs), np.int64)
-        for place, doc in enumerate(docs):
-            copies[place] = seen[doc.doc_id]
-            seen[doc.doc_id] += 1
-        for place, start, length, offset in _fill(list(map(len, ids)), copies, index, packing):
-            if offset == 0:
-                sequence_id = next(sequence_ids)
-            piece = ids[place][start : start + length].tobytes()
-            doc_id, total = docs[place].doc_id, len(ids[place])
-            yield doc_id, copies[place], start, length, total, sequence_id, offset, piece
-
-
-def _tokenised(raw: list[bytes], encoder: Encoder, end_id: int) -> tuple:
-    """Each text's ids and number of words, and all words as codes into their distinct hashes."""
-    texts = pa.array(raw, pa.large_binary())
-    parts = [Words(texts[chunk]) for chunk in chunks(texts)]
-    codes, hashes = pd.factorize(
-        np.concatenate([part.hashes() for part in parts]), size_hint=1 << 16
-    )
-    end = np.array([end_id], TOKEN_TYPE)
-    ids = [np.concatenate((own, end)) for own in encoder.encode(parts, codes)]
-    return ids, np.concatenate([part.counts for part in parts]), codes, hashes
+def _with_lengths(texts: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Add each text's ``tokens``, their ``entry``, and as ``doc`` the first row with its id."""
+    keys = ["doc_id", "digest"]
+    lengths = encoded.groupBy(*keys).min("tokens", "entry").toDF(*keys, "tokens", "entry")
+    firsts = texts.groupBy("doc_id").agg(F.min("row").alias("doc"))
+    return look_up(look_up(texts, lengths, keys), firsts, ["doc_id"])
 
 
-def _fill(
-    lengths: list[int], copies: np.ndarray, index: ShardIndex, packing: Packing
-) -> Iterator[tuple[int, int, int, int]]:
-    """The pieces in order, as (document, start, length, offset).
+def _placements(rows: DataFrame, index: ShardedIndex, packing: Packing) -> Iterator[DataFrame]:
+    """The placements of the windows that one text fills, of each round, and of what remains.
 
-    All first copies are packed before any second one, or each would have itself as best neighbour.
+    Seeds are the shortest texts, whose queries cost least. After a poor round they are drawn from
+    all texts. If that is poor too, the texts have no neighbours or all want the same ones, as near
+    copies do; they are then dealt out, and each shard is packed in turn.
     """
-    offset, unused = 0, np.zeros(len(lengths), bool)
-    by_copy = np.argsort(copies, kind="stable")
-    for generation in np.split(by_copy, np.cumsum(np.bincount(copies - copies.min()))[:-1]):
-        unused[generation] = True
-        seeds, neighbours = (doc for doc in generation.tolist() if unused[doc]), iter(())
-        for _ in generation:
-            neighbour = next(neighbours, None)
-            doc = next(seeds) if neighbour is None else neighbour
-            unused[doc] = False
-            if neighbour is None or offset == 0 or offset + lengths[doc] > packing.window:
-                neighbours = index.neighbours(doc, unused, packing.query_terms)
-            start = 0
-            while start < lengths[doc]:
-                length = min(lengths[doc] - start, packing.window - offset)
-                yield doc, start, length, offset
-                start, offset = start + length, (offset + length) % packing.window
+    window, stride = packing.window, max(index.count, 1)
+    yield rows.where(F.col("tokens") >= window).selectExpr(
+        "row", "tokens", f"explode(sequence(0, tokens div {window} - 1)) AS turn"
+    ).selectExpr(
+        "row",
+        f"tokens - turn * {window} AS left",
+        f"{window}L AS length",
+        f"turn * {stride} + row AS sequence_id",
+        "0L AS offset",
+    )
+    next_id = (rows.agg(F.max("tokens")).first()[0] or 0) // window * stride
+
+    unopened = ("bigint(NULL) AS filled", "bigint(NULL) AS sequence_id", "false AS missed")
+    state = (f"tokens % {window} AS left", "CAST(NULL AS array<long>) AS members", *unopened)
+    pool = rows.selectExpr("row", "doc", "words", "shard", "slot", *state).where("left > 0")
+    census, poor_rounds = _Census(pool, window), 0
+    # A task that packs in turn holds its shard's queries as well as its lists.
+    last_words = packing.shard_words // 2
+    while census.size > last_words and census.tokens and poor_rounds < 2:
+        room = packing.round_share * census.tokens
+        fresh = census.seeds(room, F.lit(next_id), shortest=not poor_rounds)
+        asks = F.col("filled").isNotNull() | fresh
+        index.keep(pool.withColumns({"asks": asks, "offered": ~asks}))
+        hits = index.search(math.ceil(packing.reach * window * census.texts / census.tokens))
+        first_ids = range(next_id, next_id := next_id + packing.passes * stride, stride)
+        placed = materialize(claim_neighbours(index.texts, hits, window, first_ids), "placed")
+        yield placed.select(*PLACEMENT)
+        pool = materialize(after_claims(index.texts, placed, window), "pool")
+        before, census = census, _Census(pool, window)
+        poor_rounds += before.tokens - census.tokens < _POOR_YIELD * room
+
+    shards = max(1, math.ceil(census.size / last_words))
+
+    def finish(texts: pa.Table, queries: pa.ListArray, search: ShardSearch) -> Iterator[Columns]:
+        ids = itertools.count(next_id + texts["task"][0].as_py(), shards)
+        return fill_in_turn(texts, queries, search, window, ids)
+
+    yield index.within_shards(pool, shards, finish, ", ".join(f"{n} long" for n in PLACEMENT))
+
+
+class _Census:
+    """A pool's unused ``texts`` and ``tokens``, and its ``size`` in an index, from a histogram."""
+
+    def __init__(self, pool: DataFrame, window: int):
+        # Texts of about one length share a class. Those that were seeds in vain come after all.
+        steps = F.floor(8 * F.log2("words")) + 1000 * F.col("missed").cast("int")
+        self._class, self._window = F.when(F.col("left") > 0, steps), window
+        classes: pd.DataFrame = (
+            pool.groupBy(self._class.alias("class"))
+            .agg(
+                F.count_if(F.col("left") > 0).alias("texts"),
+                F.sum("left").alias("tokens"),
+                F.sum(F.col("words") + WORDS_PER_TEXT).alias("size"),
+                F.sum(F.expr(f"nvl({window} - filled, 0)")).alias("room"),
+            )
+            .toArrow()
+            .to_pandas()
+        )
+        self.texts, self.tokens, self.size, self._room = map(int, classes.iloc[:, 1:].sum())
+        self._classes = classes.dropna().sort_values("class")
+
+    def seeds(self, room: float, salt: Column, shortest: bool) -> Column:
+        """Whether a text is a new seed, so that all open windows have about so much ``room``."""
+        wanted, lot = max(room - self._room, 0) / self._window, draw("row", salt)
+        if not shortest or self._classes.empty:
+            return self._class.isNotNull() & (lot < F.col("left") * (wanted / self.tokens))
+        texts = self._classes["texts"].to_numpy()
+        last = min((texts.cumsum() < wanted).sum(), len(texts) - 1)
+        limit = self._classes["class"].iloc[last] + (wanted - texts[:last].sum()) / texts[last]
+        return (self._class + lot < float(limit)).eqNullSafe(True)

@@ -1,233 +1,261 @@
-"""Every text's best BM25 neighbours in the whole corpus.
+"""A sharded BM25 index of a corpus, in which documents are the queries.
 
-The index is stored in shards. Each block of queries visits all of them and merges their results as
-it goes, so a task holds one block and one shard at a time. No posting of a query's word is skipped,
-which makes the work grow with the number of queries times the number of texts.
+A query is all the distinct words of its document, and document frequencies are an exact table over
+all documents. An equi-join on the term sends each word of a query to the shards that hold it. A
+task then searches one shard for one block of queries, and the shards' results are merged. So the
+results are those of plain BM25, and no task sees more than one shard.
 """
 
 import itertools
 import math
 import operator
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import bounds_of, owners, ranges
-from fundloom.llm.bm25 import CorpusStatistics, weighted_postings
-from fundloom.llm.tasks import in_lots, map_rows, release_memory
-from fundloom.llm.words import Words, chunks
+from fundloom.llm.arrays import bounds_of, from_bytes, to_bytes
+from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
+from fundloom.llm.frames import with_running_total
+from fundloom.llm.tasks import Columns, in_tables, map_columns, map_sides
+from fundloom.llm.words import Words, whole_text
+from fundloom.operators.keys import top_per_key
+from fundloom.operators.large_groups import Groups, with_running_totals
 from fundloom.operators.vector_sums import Batches
-from fundloom.sources.files import materialize
+from fundloom.sources.files import RollingTable, materialize
 
-# Weights are whole multiples of this, so that their sums do not depend on the order of adding.
-WEIGHT_UNIT = 2.0**-10
+SHARD_WORDS = 24 << 20
+# Towards the size of a shard, a text counts as so many words more than it has.
+WORDS_PER_TEXT = 32
 
-_INDEX_BYTES = 16 << 20
-_QUERIES_PER_BLOCK = 1 << 15
-_SCORES_AT_ONCE = 1 << 19
-# A word that more than this share of a shard's texts hold is added faster as a full row.
-_DENSE_SHARE = 1 / 16
+_SEEDS_PER_BLOCK = 1 << 16
+_LOT_BYTES = 12 << 20
+# A shard is stored as one row per range of term hashes, so that it can be streamed.
+_PART_STARTS = np.arange(-16, 16) << 59
+_LIST_COLUMNS = "part int, terms array<long>, lengths array<int>, texts binary, counts binary"
+_LIST_NAMES = [column.split()[0] for column in _LIST_COLUMNS.split(", ")]
 
 
-class _Shard(NamedTuple):
-    """Sorted ``keys`` and ``terms``, and per term a list of ``lengths`` texts and weights."""
+def best_neighbours(
+    docs: DataFrame, is_query: Column, count: int, shard_words: int = SHARD_WORDS
+) -> DataFrame:
+    """For the rows whose doc_id meets ``is_query``: (doc_id, rank, neighbour_id, score), by BM25.
 
-    keys: np.ndarray
-    terms: np.ndarray
-    lengths: np.ndarray
-    texts: np.ndarray
-    weights: np.ndarray
+    Each gets its ``count`` best among all other rows, ranked from 1. Texts are read whole; a null
+    or empty one finds nothing and is never found. Equal scores are ordered by a hash of the ids.
+    Repeated rows each ask and can each be found, and a null id is an id like any other. Other
+    columns are ignored, and no rows give no rows.
+    """
+    index = ShardedIndex(keyed_texts(docs), shard_words)
+    roles = {"asks": is_query.eqNullSafe(True), "offered": F.lit(True)}
+    index.keep(index.texts.withColumns(roles))
+    seeds = index.texts.selectExpr("row AS seed", "doc_id")
+    found = index.texts.selectExpr("row", "doc_id AS neighbour_id")
+    hits = index.search(count).join(seeds, "seed").join(found, "row")
+    return hits.select("doc_id", "rank", "neighbour_id", "score")
 
 
-# A row counts 256 bytes at least towards _INDEX_BYTES, so 16 bits number the texts of a shard.
-_SHARD_TYPES = ("<i8", "<i8", "<i4", "<u2", "<u2")
-_SHARD_SCHEMA = ", ".join(f"{name} binary" for name in _Shard._fields)
-_BLOCK_SCHEMA = "block int, seeds binary, counts binary, words binary, codes binary"
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, its whole ``text``, and a ``digest`` to tell an id's texts apart."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    return texts.withColumn("digest", F.xxhash64("text"))
 
 
-def best_neighbours(
-    texts: DataFrame, corpus: CorpusStatistics, query_terms: int, count: int
-) -> DataFrame:
-    """The ``count`` best others of each (key, text), as (key, neighbour, rank, score).
+class ShardedIndex:
+    """The inverted lists of ``keyed_texts``, kept in the shared folder.
 
-    The query is the text's ``query_terms`` weightiest words of those that another text holds too.
-    Ranks start at 1, and equal scores go to the lesser key. Rows with one key must have one text,
-    and count once. A text that shares no word has no rows.
+    ``texts`` has a row for each text: its doc_id, digest and number of ``words``, its ``shard`` and
+    ``slot`` there, and a ``row`` number below ``count``. Rows with one id get consecutive numbers,
+    and no number depends on how the input is partitioned.
     """
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(vars(corpus))
-
-    def build(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lot in in_lots(rows, _INDEX_BYTES):
-            shard = _indexed({row.key: row.text for row in lot}, CorpusStatistics(**shared.value))
-            yield tuple(part.astype(kind).tobytes() for part, kind in zip(shard, _SHARD_TYPES))
-            del shard
-            release_memory()
-
-    def search(visits: Iterator[tuple]) -> Iterator[tuple]:
-        for _, own in itertools.groupby(visits, operator.attrgetter("block")):
-            block = None
-            for visit in own:
-                block = block or _Block(visit, count)
-                block.search(_read(visit._asdict()))
-            yield from block.results()
-        release_memory()
-
-    index = materialize(map_rows(texts.select("key", "text"), build, _SHARD_SCHEMA), "index")
-    cores = context.defaultParallelism
-    tasks = cores * max(1, math.ceil(corpus.texts / _QUERIES_PER_BLOCK / cores))
-    queries = _queries(index, query_terms).withColumn("block", F.pmod("key", tasks).cast("int"))
-    dealt = queries.repartitionById(tasks, "block").sortWithinPartitions("block")
-    blocks = map_rows(dealt, _in_blocks, _BLOCK_SCHEMA)
-    # One task per block, which streams the stored shards: none is shuffled or broadcast.
-    visits = index.coalesce(1).crossJoin(blocks.hint("shuffle_replicate_nl"))
-    found = map_rows(visits, search, "key long, neighbour array<long>, score array<double>")
-    hits = found.select("key", F.posexplode(F.arrays_zip("neighbour", "score")))
-    return hits.select("key", "col.neighbour", (F.col("pos") + 1).alias("rank"), "col.score")
-
-
-def _indexed(by_key: dict[int, bytes], corpus: CorpusStatistics) -> _Shard:
-    keys = sorted(by_key)
-    texts = pa.array([by_key[key] for key in keys], pa.large_binary())
-    parts = (Words(texts[chunk]) for chunk in chunks(texts))
-    counts, hashes = map(np.concatenate, zip(*((part.counts, part.hashes()) for part in parts)))
-    codes, hashes = pd.factorize(hashes.view(np.int64), sort=True, size_hint=1 << 16)
-    terms, holders, weights = weighted_postings(counts, codes, hashes.view(np.uint64), corpus)
-    weights = np.ceil(weights / WEIGHT_UNIT)
-    return _Shard(np.array(keys), hashes, np.bincount(terms), holders, weights)
-
-
-def _read(row: dict[str, bytes]) -> _Shard:
-    return _Shard(*map(np.frombuffer, map(row.get, _Shard._fields), _SHARD_TYPES))
-
-
-def _shards(batches: Batches) -> Iterator[_Shard]:
-    return (_read(row) for batch in batches for row in batch.to_pylist())
-
-
-def _queries(index: DataFrame, query_terms: int) -> DataFrame:
-    """Each key's ``terms``. Words that only its own text holds could find nothing, and give way."""
-
-    def holders(batches: Batches) -> Batches:
-        for shard in _shards(batches):
-            bounds = bounds_of(shard.lengths)
-            first, last = shard.keys[shard.texts[[bounds[:-1], bounds[1:] - 1]]]
-            yield pa.record_batch({"term": shard.terms, "key": pa.array(first, mask=first != last)})
-
-    def candidates(batches: Batches) -> Batches:
-        """Each text's words by weight, until enough of them are shared within its own shard."""
-        for shard in _shards(batches):
-            order = shard.texts.astype(np.uint64) << 48 | (~shard.weights).astype(np.uint64) << 32
-            terms = np.sort(order | owners(shard.lengths).view(np.uint64)).astype(np.uint32)
-            counts = np.bincount(shard.texts, minlength=len(shard.keys))
-            bounds, sure = bounds_of(counts), bounds_of(shard.lengths[terms] > 1)
-            needed = sure[:-1] - np.repeat(sure[bounds[:-1]], counts) < query_terms
-            lists = pa.ListArray.from_arrays(bounds_of(needed)[bounds], shard.terms[terms[needed]])
-            yield pa.record_batch({"key": shard.keys, "terms": lists})
-
-    one_holder = F.every(F.col("key").isNotNull()) & (F.min("key") == F.max("key"))
-    words = index.mapInArrow(holders, "term long, key long").groupBy("term")
-    lone = words.agg(F.when(one_holder, F.min("key")).alias("key")).dropna()
-    lone = lone.groupBy("key").agg(F.collect_list("term").alias("lone"))
-    texts = index.mapInArrow(candidates, "key long, terms array<long>").join(lone, "key", "left")
-    terms = F.coalesce(F.array_except("terms", "lone"), "terms")
-    return texts.select("key", F.slice(terms, 1, query_terms).alias("terms"))
-
-
-def _in_blocks(queries: Iterator[tuple]) -> Iterator[tuple]:
-    for block, members in itertools.groupby(queries, operator.attrgetter("block")):
-        terms = {query.key: query.terms for query in members}
-        words, codes = np.unique(np.concatenate(list(terms.values())), return_inverse=True)
-        seeds, counts = np.array([(key, len(own)) for key, own in terms.items()], "<i8").T
-        yield block, *(part.tobytes() for part in (seeds, counts, words, codes.astype("<i4")))
-
-
-class _Block:
-    """Some queries, and their best results in the shards searched so far."""
-
-    def __init__(self, row: tuple, count: int):
-        self._seeds, self._words = np.frombuffer(row.seeds, "<i8"), np.frombuffer(row.words, "<i8")
-        self._askers = owners(np.frombuffer(row.counts, "<i8"))
-        self._codes, self._count = np.frombuffer(row.codes, "<i4"), count
-        self._keys = np.zeros((len(self._seeds), count), np.int64)
-        self._scores = np.zeros((len(self._seeds), count), np.int32)
-
-    def search(self, shard: _Shard) -> None:
-        """Score every text of the shard for every query."""
-        if not len(shard.terms):
-            return
-        width, itself = len(shard.keys), _places(shard.keys, self._seeds)
-        terms = _places(shard.terms, self._words)[self._codes]
-        askers, terms = self._askers[terms >= 0], terms[terms >= 0]
-        list_starts = bounds_of(shard.lengths)
-
-        def summed(rows: np.ndarray, terms: np.ndarray, height: int) -> np.ndarray:
-            lengths, sums = shard.lengths[terms], np.zeros(height * width, np.int32)
-            postings = ranges(list_starts[terms], lengths)
-            cells = np.repeat(rows * width, lengths) + shard.texts.take(postings)
-            np.add.at(sums, cells, shard.weights.take(postings).astype(np.int32))
-            return sums.reshape(height, width)
-
-        is_common = shard.lengths[terms] > max(_DENSE_SHARE * width, 64)
-        common, dense_rows = np.unique(terms[is_common], return_inverse=True)
-        dense = summed(np.arange(len(common)), common, len(common))
-        dense_bounds, bounds = (
-            bounds_of(np.bincount(askers[kind], minlength=len(self._seeds)))
-            for kind in (is_common, ~is_common)
-        )
-        askers, terms, step = askers[~is_common], terms[~is_common], _SCORES_AT_ONCE // width
-        for start in range(0, len(self._seeds), step):
-            end = min(start + step, len(self._seeds))
-            asked = slice(bounds[start], bounds[end])
-            scores = summed(askers[asked] - start, terms[asked], end - start)
-            cuts = dense_bounds[start : end + 1]
-            for row in np.flatnonzero(np.diff(cuts)).tolist():
-                own = scores[row]
-                for dense_row in dense_rows[cuts[row] : cuts[row + 1]].tolist():
-                    own += dense[dense_row]
-            here = np.flatnonzero(itself[start:end] >= 0)
-            scores[here, itself[start + here]] = 0
-            self._merge(start, scores, shard.keys)
-
-    def results(self) -> Iterator[tuple]:
-        """Each seed with its neighbours and their scores, best first."""
-        for seed, keys, scores in zip(self._seeds.tolist(), self._keys, self._scores):
-            found = np.count_nonzero(scores)
-            yield seed, keys[:found], scores[:found] * WEIGHT_UNIT
-
-    def _merge(self, start: int, scores: np.ndarray, keys: np.ndarray) -> None:
-        count, least = self._count, np.maximum(self._scores[start : start + len(scores), -1], 1)
-        improved = np.flatnonzero(scores.max(axis=1) >= least)
-        seeds, scores, least = start + improved, scores[improved], least[improved]
-        rows, texts = np.divmod(np.flatnonzero(scores >= least[:, None]), len(keys))
-        if len(rows) > 4 * count * len(seeds):
-            rows, texts = _leading(scores, count)
-        # A repeated row can lie in several shards, and is then found in each.
-        known = (self._keys[seeds[rows]] == keys[texts, None]) & (self._scores[seeds[rows]] > 0)
-        rows, texts = np.compress(~known.any(axis=1), (rows, texts), axis=1)
-        scores = np.append(self._scores[seeds], scores[rows, texts])
-        keys = np.append(self._keys[seeds], keys[texts])
-        rows = np.append(np.repeat(np.arange(len(seeds)), count), rows)
-        best = bounds_of(np.bincount(rows))[:-1, None] + np.arange(count)
-        best = np.lexsort((keys, -scores, rows))[best]
-        self._scores[seeds], self._keys[seeds] = scores[best], keys[best]
-
-
-def _leading(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``count`` highest scores. Of equal ones the first win."""
-    rest, rows, columns = scores.copy(), np.arange(len(scores)), []
-    for _ in range(count):
-        columns.append(rest.argmax(axis=1))
-        rest[rows, columns[-1]] = -1
-    return np.tile(rows, count), np.concatenate(columns)
-
-
-def _places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands among the ordered ones, or -1."""
-    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[places] == values, places, -1)
+
+    def __init__(self, docs: DataFrame, shard_words: int = SHARD_WORDS):
+        self._shard_words, self._table = shard_words, RollingTable("index")
+        self._cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._stored = self._table.replace(_inverted(docs, min(_LOT_BYTES, shard_words)))
+        texts = self._stored.where("slot >= 0").select("doc_id", "digest", "words", "shard", "slot")
+        self.count, words = texts.selectExpr("count(*)", "nvl(sum(words), 0)").first()
+        self._mean_words = max(words, 1) / max(self.count, 1)
+
+        entries = self._stored.select(F.inline(F.arrays_zip("terms", "lengths")))
+        holders = entries.groupBy("terms").sum("lengths").toDF("term", "holders")
+        # A word of a single text could find nothing but that text itself.
+        self.frequencies = materialize(holders.where("holders > 1"), "frequencies")
+
+        order = [F.xxhash64("doc_id"), "doc_id", "digest", "shard", "slot"]
+        numbered = with_running_total(texts, "row", F.lit(1), [], order)
+        self.texts = materialize(numbered.withColumn("row", F.col("row") - 1), "texts")
+
+    def keep(self, texts: DataFrame) -> None:
+        """Shrink the index to some of its ``texts``, in as few shards as hold them.
+
+        Their flags ``asks`` and ``offered`` say which are the queries of ``search``, and which it
+        may find. Further columns are kept.
+        """
+        size = F.sum(F.col("words") + WORDS_PER_TEXT).alias("size")
+        sizes = texts.groupBy("shard").agg(size, F.count_if("asks").alias("seeds"))
+        total, seeds = sizes.selectExpr("nvl(sum(size), 1)", "nvl(sum(seeds), 0)").first()
+        self._shards = math.ceil(total / self._shard_words)
+        self._blocks = max(math.ceil(seeds / _SEEDS_PER_BLOCK), self._cores // self._shards, 1)
+        line = with_running_totals(sizes, Groups.measure(sizes), ["shard"], {"end": F.col("size")})
+        target = F.floor((F.col("end") - F.col("size")) / total * self._shards).alias("task")
+        self._move(texts.join(line.select("shard", target), "shard"))
+
+    def search(self, depth: int) -> DataFrame:
+        """The ``depth`` best for each text that asks, as (seed, row, score, rank).
+
+        Of equal scores, the row that follows the seed most closely wins, counting round the end.
+        So seeds that are drawn to one group of copies spread over its members.
+        """
+        blocks, mean_words = self._blocks, self._mean_words
+
+        def search_shard(texts: pa.Table, asked: pa.Table, parts: Iterator) -> Iterator[Columns]:
+            if not len(asked):
+                return
+            codes, terms = pd.factorize(asked["term"].to_numpy())
+            idf = np.empty(len(terms))
+            idf[codes] = asked["idf"].to_numpy()
+            search = _searcher(texts := texts.sort_by("row"), terms, idf, parts, mean_words)
+            search.offer(slice(None), texts["offered"].to_numpy())
+            lists = asked["seeds"].combine_chunks()
+            askers, seeds = pd.factorize(lists.flatten().to_numpy())
+            queries = transposed([(codes, lists.value_lengths().to_numpy(), askers)], len(seeds))
+            for hits in search.best(seeds, queries, depth):
+                scores = hits.scores * WEIGHT_UNIT
+                yield {"seed": hits.seeds, "row": search.rows[hits.slots], "score": scores}
+
+        def per_block(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+        queries = self._stored.where("block >= 0").select("term", "block", "seeds")
+        holders = per_block(self._vocabulary())
+        asked = queries.join(self._idf(), "term").join(holders, ["term", "block"])
+        task = (F.col("shard") * blocks + F.col("block")).alias("task")
+        sides = [
+            per_block(self.texts).select(task, "row", "words", "offered"),
+            asked.select(task, "term", "idf", "seeds"),
+            per_block(self._lists()).select(task, *_LIST_NAMES),
+        ]
+        schema = "seed long, row long, score double"
+        hits = map_sides(sides, self._shards * blocks, search_shard, schema)
+        order = [F.desc("score"), F.col("row") < F.col("seed"), "row"]
+        return top_per_key(hits, ["seed"], order, depth, "rank")
+
+    def within_shards(
+        self,
+        texts: DataFrame,
+        shards: int,
+        compute: Callable[[pa.Table, pa.ListArray, ShardSearch], Iterable[Columns]],
+        schema: str,
+    ) -> DataFrame:
+        """Deal some of the ``texts`` evenly to shards, and let one task work through each.
+
+        ``compute`` gets a shard's texts and their queries, both by slot, and the search of them.
+        """
+        mean_words = self._mean_words
+
+        def run(texts: pa.Table, known: pa.Table, parts: Iterator) -> Iterable[Columns]:
+            terms, parts = pd.Index(known["term"].to_numpy()), list(parts)
+            coded = (own._replace(terms=terms.get_indexer(own.terms)) for own in map(_read, parts))
+            shared = (own.taking(np.flatnonzero(own.terms >= 0))[:3] for own in coded)
+            queries, idf = transposed(shared, len(texts)), known["idf"].to_numpy()
+            texts = texts.sort_by("row")
+            return compute(texts, queries, _searcher(texts, terms, idf, parts, mean_words))
+
+        self._shards, self._blocks = shards, 1
+        self._move(texts.withColumns({"task": F.col("row") % shards, "asks": F.lit(False)}))
+        sides = (self.texts, self._vocabulary().join(self._idf(), "term"), self._lists())
+        sides = [side.withColumnRenamed("shard", "task") for side in sides]
+        return map_sides(sides, shards, run, schema)
+
+    def _move(self, texts: DataFrame) -> None:
+        """Make ``task`` the shard of these texts, and store the words of those that ask."""
+        blocks = self._blocks
+
+        def merge(moved: pa.Table, parts: Iterator) -> Iterator[Columns]:
+            moved = moved.sort_by("row").to_pandas()
+            old_slots = moved.groupby("old_shard")["old_slot"]
+            numbers = {old_shard: _renumbering(own) for old_shard, own in old_slots}
+            shard, rows = {"shard": int(moved["task"].iloc[0])}, moved["row"].to_numpy()
+            block_of = np.where(moved["asks"], rows % blocks, -1)
+            for part, pieces in itertools.groupby(parts, operator.attrgetter("part")):
+                lists = Lists.merged(_read(p).renumbered(numbers[p.old_shard]) for p in pieces)
+                yield shard | _as_columns(part, lists)
+                asking = lists.renumbered(np.where(block_of >= 0, np.arange(len(rows)), -1))
+                for block in np.unique(block_of[block_of >= 0]).tolist():
+                    own = asking.renumbered(np.where(block_of == block, rows, -1))
+                    seeds = pa.ListArray.from_arrays(bounds_of(own.lengths), own.texts)
+                    yield shard | {"block": block, "term": own.terms, "seeds": seeds}
+
+        slot = F.row_number().over(Window.partitionBy("task").orderBy("row")) - 1
+        moved = texts.withColumnsRenamed({"shard": "old_shard", "slot": "old_slot"})
+        moved = materialize(moved.withColumn("slot", slot), "texts")
+        routes = moved.select("old_shard", "task").distinct()
+        sides = [
+            moved.select("task", "old_shard", "old_slot", "row", "asks"),
+            # Once the routes are stored their size is known, and Spark broadcasts them if it can.
+            self._lists()
+            .withColumnRenamed("shard", "old_shard")
+            .join(materialize(routes, "routes"), "old_shard"),
+        ]
+        schema = f"shard long, {_LIST_COLUMNS}, block int, term long, seeds array<long>"
+        self._stored = self._table.replace(map_sides(sides, self._shards, merge, schema, ["part"]))
+        self.texts = moved.drop("old_shard", "old_slot").withColumnRenamed("task", "shard")
+
+    def _lists(self) -> DataFrame:
+        return self._stored.where("part >= 0").select("shard", *_LIST_NAMES)
+
+    def _vocabulary(self) -> DataFrame:
+        return self._lists().select("shard", F.explode("terms").alias("term"))
+
+    def _idf(self) -> DataFrame:
+        odds = (self.count - F.col("holders") + 0.5) / (F.col("holders") + 0.5)
+        return self.frequencies.select("term", F.log1p(odds).alias("idf"))
+
+
+def _inverted(docs: DataFrame, lot_bytes: int) -> DataFrame:
+    """Without a shuffle, make each lot of texts a small shard: a row per text, and its lists."""
+
+    def invert(batches: Batches) -> Iterator[Columns]:
+        first = TaskContext.get().partitionId() << 32
+        for shard, lot in enumerate(in_tables(batches, lot_bytes), first):
+            parts = ((words.hashes(), words.counts) for words in map(Words, lot["text"].chunks))
+            hashes, words = map(np.concatenate, zip(*parts))
+            keys = {name: lot[name].combine_chunks() for name in ("doc_id", "digest")}
+            yield keys | {"shard": shard, "slot": np.arange(len(lot)), "words": words}
+            lists = Lists.of_words(hashes, words)
+            cuts = [*np.searchsorted(lists.terms, _PART_STARTS), len(lists.terms)]
+            for part, (start, end) in enumerate(itertools.pairwise(cuts)):
+                if start < end:
+                    yield {"shard": shard} | _as_columns(part, lists.taking(np.arange(start, end)))
+
+    schema = f"shard long, slot int, doc_id long, digest long, words long, {_LIST_COLUMNS}"
+    return map_columns(docs, invert, schema)
+
+
+def _searcher(
+    texts: pa.Table, terms: Iterable, idf: np.ndarray, parts: Iterable[tuple], mean_words: float
+) -> ShardSearch:
+    rows, words = texts["row"].to_numpy(), texts["words"].to_numpy()
+    return ShardSearch(rows, words / mean_words, pd.Index(terms), idf, map(_read, parts))
+
+
+def _renumbering(old_slots: pd.Series) -> np.ndarray:
+    """The new slot for each old one, or -1."""
+    numbers = np.full(old_slots.max() + 2, -1, np.int32)
+    numbers[old_slots] = old_slots.index
+    return numbers
+
+
+def _as_columns(part: int, lists: Lists) -> Columns:
+    packed = to_bytes(lists.texts), to_bytes(lists.counts)
+    values = (part, lists.terms, lists.lengths.astype(np.int32), *packed)
+    return {name: [value] for name, value in zip(_LIST_NAMES, values)}
+
+
+def _read(row: tuple) -> Lists:
+    return Lists(row.terms, row.lengths, from_bytes(row.texts), from_bytes(row.counts))

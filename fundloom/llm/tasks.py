@@ -1,11 +1,12 @@
 """Running NumPy and Python code inside Spark tasks with bounded memory."""
 
 import ctypes
+import functools
 import itertools
 import operator
 import platform
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundloom.llm.words import chunks, whole_text
+from fundloom.llm.words import CHUNK_BYTES, chunks, whole_text
 from fundloom.operators.vector_sums import Batches
 from fundloom.sources.tables import spread
 
+Columns = Mapping[str, Sequence | np.ndarray | pa.Array | int]
+
 _ROWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -75,6 +78,77 @@ def map_groups(
     return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def map_sides(
+    sides: Sequence[DataFrame],
+    tasks: int,
+    compute: Callable[..., Iterable[Columns]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Like a cogroup of several tables by their column ``task``, but the last one is streamed.
+
+    ``compute`` gets an Arrow table of each other side, whose size the caller must bound, and then
+    the rows of the last side in ``order``, as named tuples. Tasks are numbered from 0.
+    """
+    names, last = [side.columns for side in sides], len(sides) - 1
+
+    def run(batches: Batches) -> Iterable[Columns]:
+        gathered = []
+        for batch in batches:
+            gathered.append(batch)
+            if batch["_side"][-1].as_py() == last:
+                break
+        if not gathered:
+            return ()
+        head = pa.Table.from_batches(gathered)
+        cuts = np.searchsorted(head["_side"].to_numpy(), range(last + 2))
+        *whole, begun = (head[a:b].select(own) for a, b, own in zip(cuts, cuts[1:], names))
+        rest = itertools.chain(begun.to_batches(), (batch.select(names[-1]) for batch in batches))
+        return compute(*whole, _tuples(rest, names[-1]))
+
+    tagged = (side.withColumn("_side", F.lit(number)) for number, side in enumerate(sides))
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    dealt = rows.repartitionById(tasks, F.col("task").cast("int"))
+    return map_columns(dealt.sortWithinPartitions("_side", *order), run, schema)
+
+
+def map_columns(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for results by column name: a lone integer is repeated, a missing one null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batch(columns: Columns) -> pa.RecordBatch:
+        count = max(len(values) for values in columns.values() if not isinstance(values, int))
+        arrays = (
+            pa.repeat(pa.scalar(values, field.type), count)
+            if (values := columns.get(field.name)) is None or isinstance(values, int)
+            else pa.array(values, field.type)
+            for field in fields
+        )
+        return pa.record_batch(list(arrays), schema=fields)
+
+    def run(batches: Batches) -> Batches:
+        yield from map(as_batch, compute(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def in_tables(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive rows, as many at a time as hold about ``max_bytes`` in the column ``text``."""
+    waiting, size = [], 0
+    for batch in batches:
+        for chunk in chunks(batch["text"], min(max_bytes, CHUNK_BYTES)):
+            waiting.append(batch[chunk])
+            size += waiting[-1].nbytes + 256 * len(waiting[-1])
+            if size >= max_bytes:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def in_lots(rows: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
     """Consecutive lists of rows, each closed as soon as its values take about ``max_bytes``."""
     lot, size = [], 0

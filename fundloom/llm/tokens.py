@@ -1,34 +1,85 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import bounds_of, opens_run, ranges
+from fundloom.llm.tasks import Columns, in_tables, map_columns
 from fundloom.llm.words import Words
+from fundloom.operators.vector_sums import Batches
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+_BYTES_AT_ONCE = 6 << 20
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
 _MARKS = "!-&(-/:;=?@"
-_PLAIN_WORD = rf"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]*)$"
+_PLAIN_WORD = rf"^([{_LETTERS}]+)([{_MARKS}]*)$"
 _PROBE = " One  two,\tThréE?!\r\n\nfour's \x0b5\x0c\u0301six " + " ".join(
     f"a{chr(n)}" for n in range(33, 65)
 )
 
 
+def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Replace the non-null ``text`` by its number of ``tokens`` and their ``narrow_ids``.
+
+    Every text ends with ``end_id``. An id takes two bytes where that is enough; ``cut_ids`` reads
+    them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    others = docs.drop("text")
+    names = others.columns
+
+    def encode(batches: Batches) -> Iterator[Columns]:
+        encoder = None
+        for lot in in_tables(batches, _BYTES_AT_ONCE):
+            encoder = encoder or Encoder(shared.value)
+            parts = list(map(Words, lot["text"].chunks))
+            hashes = np.concatenate([part.hashes() for part in parts])
+            encoded = iter(encoder.encode(parts, pd.factorize(hashes, size_hint=1 << 16)[0]))
+            for batch in lot.to_batches():
+                texts = list(itertools.islice(encoded, len(batch)))
+                counts = np.array([len(ids) for ids in texts])
+                ids = np.insert(np.concatenate(texts), np.cumsum(counts), end_id)
+                narrow = _as_binary(ids.astype("<u2") if ids.max() < 1 << 16 else ids, counts + 1)
+                yield {name: batch[name] for name in names} | {
+                    "tokens": counts + 1,
+                    "narrow_ids": narrow,
+                }
+
+    return map_columns(docs, encode, f"{others.schema.toDDL()}, tokens long, narrow_ids binary")
+
+
+def cut_ids(start: Column, length: Column) -> Column:
+    """Some consecutive ids of a row from ``tokenise``, at least one, as little-endian uint32."""
+
+    def widened(pieces: pa.Array, widths: pa.Array) -> pa.Array:
+        kinds = (f"<u{width}" for width in widths.to_pylist())
+        ids = list(map(np.frombuffer, pieces.to_pylist(), kinds))
+        return _as_binary(np.concatenate(ids, dtype=TOKEN_TYPE), np.array(list(map(len, ids))))
+
+    width = F.expr("length(narrow_ids) div tokens")
+    piece = F.substring("narrow_ids", start * width + 1, length * width)
+    return F.arrow_udf(widened, "binary")(piece, width)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A tokenizer that drops white space encodes each word on its own, so only new words need to be
-    sent to it. If it also folds case and cuts off punctuation, ``Word,`` is not new after ``word``.
-    That is several times faster; any other tokenizer is given the whole texts.
+    sent to it. If it also folds case and cuts off punctuation, ``Word,`` is not new after ``word``,
+    and if it prepares letters one by one, a word of letters goes straight to its model. That is
+    several times faster; any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -40,6 +91,9 @@ class Encoder:
         words = pa.array(_PROBE.split())
         self._by_word = self._cuts_alike(words, unless_added=r"\s")
         self._folds = self._cuts_alike(_folded(words), unless_added=rf"^[\pL{_MARKS}]+$")
+        prepared = {ord(letter): "".join(self._pieces(letter)) for letter in _LETTERS}
+        by_letter = self._folds and self._pieces(2 * _LETTERS) == [2 * _LETTERS.translate(prepared)]
+        self._prepared = prepared if by_letter else None
         self._forget()
 
     def encode(self, parts: Sequence[Words], codes: np.ndarray) -> list[np.ndarray]:
@@ -60,17 +114,17 @@ class Encoder:
 
     def _cuts_alike(self, words: pa.Array, unless_added: str) -> bool:
         """Whether the model is handed the same pieces for these words as for the probe."""
-        tokenizer = self._tokenizer
-
-        def pieces(text: str) -> list[str]:
-            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
+        tokenizer, pieces = self._tokenizer, self._pieces
         added = pa.array(map(str, tokenizer.get_added_tokens_decoder().values()), pa.string())
         if not tokenizer.pre_tokenizer or pc.match_substring_regex(added, unless_added).true_count:
             return False
         return pieces(_PROBE) == sum(map(pieces, " ".join(words.to_pylist()).split()), [])
 
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
 
@@ -82,25 +136,43 @@ class Encoder:
         # Searching the other way round spares a hash table over all that is remembered.
         found, entries = pd.Index(hashes).get_indexer(self._known), np.full(len(hashes), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        is_new = entries < 0
-        new = words.spellings(np.flatnonzero(_is_first(codes))[is_new])
-        entries[is_new] = len(self._known) + np.arange(len(new))
+        new = np.flatnonzero(entries < 0)
+        spellings = words.spellings(np.flatnonzero(_is_first(codes))[new])
+        direct = np.array(pc.match_substring_regex(spellings, f"^[{_LETTERS}]+$"))
+        direct &= self._prepared is not None
+        new = np.concatenate((new[direct], new[~direct]))
+        entries[new] = len(self._known) + np.arange(len(new))
 
         ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._known = np.concatenate((self._known, hashes[is_new]))
+        for chosen, encode in ((direct, self._by_model), (~direct, self._by_tokenizer)):
+            waiting = spellings.filter(chosen).to_numpy(zero_copy_only=False)
+            for start in range(0, len(waiting), _WORDS_PER_CALL):
+                own_ids, own_lengths = encode(waiting[start : start + _WORDS_PER_CALL].tolist())
+                ids.append(np.array(own_ids, TOKEN_TYPE))
+                lengths.append(own_lengths)
+        self._known = np.concatenate((self._known, hashes[new]))
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
         return entries[codes]
 
+    def _by_model(self, words: list[str]) -> tuple[list[int], Sequence[int]]:
+        prepared = "\n".join(words).translate(self._prepared).split("\n")
+        tokens = list(map(self._tokenizer.model.tokenize, prepared))
+        return [token.id for own in tokens for token in own], list(map(len, tokens))
+
+    def _by_tokenizer(self, words: list[str]) -> tuple[list[int], Sequence[int]]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
+
     def _forget(self) -> None:
         self._known = np.empty(0, np.uint64)
         self._ids, self._lengths = np.empty(0, TOKEN_TYPE), np.empty(0, np.int64)
 
 
+def _as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds_of(counts) * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
 def _is_first(codes: np.ndarray) -> np.ndarray:
     return opens_run(np.maximum.accumulate(codes))
 

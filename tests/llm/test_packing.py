@@ -1,6 +1,5 @@
-"""Packed pieces against the tokenizer itself, and retrieval against plain BM25."""
+"""Packed pieces against the tokenizer itself, and their order against a plain greedy packer."""
 
-import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -12,10 +11,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from fundloom.llm import tokens
-from fundloom.llm.bm25 import K1, B, ShardIndex, corpus_statistics
 from fundloom.llm.packing import Packing, assemble_sequences, pack_documents
 from fundloom.llm.words import Words
-from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns
+from tests.llm.plain_bm25 import plain_scores, zipf_texts
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -32,15 +31,25 @@ def joined(pieces, keys, position):
     return ids
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_every_id_lies_in_exactly_one_piece(spark, name):
+def in_order(pieces):
+    """Each sequence as a list of (doc_id, length)."""
+    sequences = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
+        sequences[piece["sequence_id"]].append((piece["doc_id"], piece["length"]))
+    return list(sequences.values())
+
+
+@pytest.mark.parametrize(
+    "name, shard_words", [("word_bpe_49k.json", 24_000), ("byte_bpe_50k.json", 1 << 20)]
+)
+def test_every_id_lies_in_exactly_one_piece(spark, name, shard_words):
     special = "It's <|endoftext|>x <|ENDOFTEXT|> e\u0301 \u0301ΟΔΟΣ 12,5"
     texts = dict(enumerate([*ODD_TEXTS, special, prose("long", 20_000), *map(prose, range(200))]))
     texts[None] = "no id"
     ids = [*texts, 7, 7]
     docs = documents(spark, [texts[i] for i in ids], ids)
-    docs = with_clashing_columns(docs, "shard", "stretch", "start", "ids")
-    packed = pack_documents(docs, tokenizer_file(name), Packing(window=512, shard_bytes=100_000))
+    docs = with_clashing_columns(docs, "shard", "row", "tokens", "start", "ids")
+    packed = pack_documents(docs, tokenizer_file(name), Packing(512, 2, shard_words, passes=2))
     pieces = records(packed)
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -52,9 +61,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, name):
     assert all(piece["doc_tokens"] == len(whole[piece["doc_id"]]) for piece in pieces)
 
     sequences = joined(pieces, ["sequence_id"], "offset")
-    shards = {key >> 32 for (key,) in sequences}
-    assert len(shards) > 1 and max(map(len, sequences.values())) == 512
-    assert sum(len(own) < 512 for own in sequences.values()) <= len(shards)
+    assert max(map(len, sequences.values())) == 512
+    assert sum(len(own) < 512 for own in sequences.values()) <= 1
     for row in records(assemble_sequences(packed)):
         assert np.frombuffer(row["ids"], "<u4").tolist() == sequences[(row["sequence_id"],)]
 
@@ -83,21 +91,54 @@ def test_sequences_keep_to_a_subject_and_hold_no_row_twice(spark):
     assert members.agg(lambda ids: ids.is_unique).all()
 
 
-def test_neighbours_come_in_the_order_of_plain_bm25(spark):
-    texts = [prose(seed, 10 + seed, [f"w{n}" for n in range(50)]) for seed in range(30)]
-    bags = [Counter(words_of(text)) for text in texts]
-    mean = sum(bag.total() for bag in bags) / len(bags)
-
-    def weight(word, bag):
-        holders = sum(word in other for other in bags)
-        idf = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
-        return idf * bag[word] * (K1 + 1) / (bag[word] + K1 * (1 - B + B * bag.total() / mean))
-
-    words = Words(pa.array(texts))
-    corpus = corpus_statistics(documents(spark, texts))
-    index = ShardIndex(words.counts, *pd.factorize(words.hashes()), corpus)
-    expected = sorted(range(1, 30, 2), key=lambda i: -sum(weight(w, bags[i]) for w in bags[28]))
-    assert list(index.neighbours(28, np.arange(30) % 2 == 1, query_terms=100)) == expected
+def test_a_small_corpus_is_packed_as_by_a_plain_greedy_packer(spark):
+    # Different lengths settle the order of the seeds, and the first two share no word with any.
+    texts = ["0", "1 2", *{len(text.split()): text for text in zipf_texts(200, 20, 150)}.values()]
+    pieces = records(pack_documents(documents(spark, texts), tokenizer_file(), Packing(window=400)))
+
+    scores, expected = plain_scores(texts), []
+    left = {piece["doc_id"]: piece["doc_tokens"] for piece in pieces}
+    while any(left.values()):
+        window, room, waiting = [], 400, []
+        while room and (unused := [i for i in left if left[i]]):
+            if not waiting:
+                seed = min(unused, key=lambda i: len(texts[i].split()))
+                waiting = [i for i in np.argsort(-scores[seed]) if left[i] and scores[seed, i]]
+                waiting.insert(0, seed)
+            doc = waiting.pop(0)
+            window.append((doc, length := min(left[doc], room)))
+            left[doc], room = left[doc] - length, room - length
+        expected.append(window)
+    assert in_order(pieces) == expected
+
+
+def test_over_fifty_shards_seeds_get_their_best_unused_neighbour(spark):
+    texts, packing = zipf_texts(1500, 200, 500), Packing(2048, shard_words=11_000, passes=3)
+    assert sum(len(text.split()) + 32 for text in texts) > 50 * packing.shard_words
+    pieces = records(pack_documents(documents(spark, texts), tokenizer_file(), packing))
+
+    scores, unused, served = plain_scores(texts), np.ones(len(texts)), []
+    for sequence in in_order(pieces):
+        seed, *others = (doc for doc, _ in sequence)
+        served += [scores[seed, doc] >= (scores[seed] * unused).max() - 0.01 for doc in others[:1]]
+        unused[[seed, *others]] = 0
+    assert np.mean(served) >= 0.9
+    assert sum(piece["length"] for piece in pieces) > 0.99 * 2048 * len(in_order(pieces))
+
+
+def test_ties_and_a_flood_of_one_row_are_packed_alike_under_any_partitioning(spark):
+    texts = [prose("same", 20)] * 60 + [prose("flood", 20)] * 200 + [None] * 20
+    ids, packing = [*range(60), *[60] * 200, *range(61, 81)], Packing(256, 2, 12_000, passes=1)
+    one, many = (
+        sorted(pack_documents(docs, tokenizer_file(), packing).drop("ids").collect())
+        for docs in (documents(spark, texts, ids, partitions=count) for count in (1, 5))
+    )
+    assert one == many
+    placed = Counter()
+    for piece in one:
+        placed[piece.doc_id, piece.copy, piece.doc_tokens] += piece.length
+    assert len(placed) == len(ids) and all(key[2] == length for key, length in placed.items())
+    assert placed.total() > 0.9 * 256 * len({piece.sequence_id for piece in one})
 
 
 def test_no_rows_give_no_rows(spark):

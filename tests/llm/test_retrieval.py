@@ -1,17 +1,18 @@
-"""The search over all shards against plain BM25, and the shards that packing makes of it."""
+"""The search over all shards against plain BM25."""
 
-import math
 import random
-from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundloom.llm import affinity, retrieval
-from fundloom.llm.bm25 import K1, B, corpus_statistics
-from fundloom.llm.packing import Packing, pack_documents
-from tests.llm.corpus import documents, records, table
-from tests.llm.test_packing import tokenizer_file
+from fundloom.llm import retrieval
+from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
+from fundloom.llm.words import Words
+from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashing_columns
+from tests.llm.plain_bm25 import plain_scores, zipf_texts
 
 
 def loose_texts(count):
@@ -21,59 +22,48 @@ def loose_texts(count):
     return [" ".join(["the", f"own{i}", *(f"w{n}" for n in own)]) for i, own in enumerate(drawn)]
 
 
-def plain_scores(texts):
-    """For each text, the score of every different one."""
-    bags = [Counter(text.split()) for text in texts]
-    holders = Counter(word for bag in bags for word in bag)
-    mean = sum(bag.total() for bag in bags) / len(bags)
+def test_whole_queries_over_fifty_shards_find_the_neighbours_of_plain_bm25(spark):
+    texts = zipf_texts(1500, 200, 600)
+    found = retrieval.best_neighbours(documents(spark, texts), F.col("doc_id") % 50 == 0, 8, 12_000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
-    def weight(word, bag):
-        idf = math.log(1 + (len(bags) - holders[word] + 0.5) / (holders[word] + 0.5))
-        return idf * bag[word] * (K1 + 1) / (bag[word] + K1 * (1 - B + B * bag.total() / mean))
+    scores, hits = plain_scores(texts), records(found)
+    best = {(seed, i) for seed in range(0, 1500, 50) for i in np.argsort(-scores[seed])[:8]}
+    assert len(hits) == len(best)
+    assert len(best & {(hit["doc_id"], hit["neighbour_id"]) for hit in hits}) >= 0.99 * len(best)
 
-    return [
-        {i: sum(weight(word, bag) for word in seed) for i, bag in enumerate(bags) if bag != seed}
-        for seed in bags
-    ]
 
+def test_scores_match_plain_bm25_on_odd_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SEEDS_PER_BLOCK", 80)
+    distinct = [*loose_texts(200), "alone", *ODD_TEXTS]
+    ids = [*range(len(distinct)), 7, 7]
+    texts = [distinct[i] for i in ids]
+    docs = with_clashing_columns(documents(spark, texts, ids), "row", "shard", "digest", "score")
+    hits = records(retrieval.best_neighbours(docs, F.lit(True), 5, shard_words=2000))
+    for seed, scores in enumerate(plain_scores(texts)[: len(distinct)]):
+        own = sorted((hit for hit in hits if hit["doc_id"] == seed), key=lambda hit: hit["rank"])
+        expected = np.repeat(-np.sort(-scores[scores > 0])[:5], ids.count(seed))
+        assert [hit["score"] for hit in own] == pytest.approx(expected, abs=0.01)
+        named = [-1 if hit["neighbour_id"] == seed else hit["neighbour_id"] for hit in own]
+        assert scores[named] == pytest.approx(expected, abs=0.01)
 
-def test_the_best_neighbour_in_the_corpus_is_packed_in_the_same_shard(spark):
-    texts, packing = loose_texts(400), Packing(window=128, shard_bytes=12_000)
-    one, many = (documents(spark, texts, partitions=count) for count in (1, 5))
-    pieces = records(pack_documents(many, tokenizer_file(), packing))
-    shard = {piece["doc_id"]: piece["sequence_id"] >> 32 for piece in pieces}
-    best = [max(scores, key=scores.get) for scores in plain_scores(texts)]
-    assert len(set(shard.values())) >= 10
-    assert sum(shard[seed] == shard[other] for seed, other in enumerate(best)) >= 0.9 * len(texts)
-    assert pieces == records(pack_documents(one, tokenizer_file(), packing))
 
+def test_bounds_spare_postings_and_change_no_result():
+    texts = zipf_texts(1200, 20, 200)
+    words, rows = Words(pa.array(texts)), np.arange(len(texts))
+    lists = Lists.of_words(words.hashes(), words.counts)
+    idf = np.log1p((len(rows) - lists.lengths + 0.5) / (lists.lengths + 0.5))
+    relative = words.counts / words.counts.mean()
+    search = ShardSearch(rows, relative, pd.Index(lists.terms), idf, [lists])
+    search.offer(slice(None), rows % 3 > 0)
+    queries = transposed([(np.arange(len(idf)), lists.lengths, lists.texts)], len(rows))
 
-def test_the_search_over_many_shards_matches_plain_bm25(spark, monkeypatch):
-    monkeypatch.setattr(retrieval, "_INDEX_BYTES", 24_000)
-    distinct, ids = [*loose_texts(200), "", "alone"], [*range(202), 7, 7]
-    texts = [distinct[i] for i in ids]
-    docs = documents(spark, texts, ids, partitions=2)
-    keyed = docs.select(F.col("doc_id").alias("key"), F.col("text").cast("binary"))
-    links = records(retrieval.best_neighbours(keyed, corpus_statistics(docs), 15, 5))
-    for seed, scores in enumerate(plain_scores(texts)[: len(distinct)]):
-        own = sorted((link for link in links if link["key"] == seed), key=lambda link: link["rank"])
-        once = [score for other, score in scores.items() if score and other < len(distinct)]
-        expected = pytest.approx(sorted(once, reverse=True)[:5], abs=0.01)
-        assert [link["score"] for link in own] == expected
-        assert [scores[link["neighbour"]] for link in own] == expected
+    found = np.concatenate([hits.scores for hits in search.best(rows, queries, 4)]) * WEIGHT_UNIT
+    expected = -np.sort(-plain_scores(texts)[:, rows % 3 > 0])[:, :4]
+    assert found == pytest.approx(expected.ravel(), abs=0.01)
+    assert search.postings_read < 0.6 * (lists.lengths**2).sum()
 
 
-def test_groups_are_the_same_whether_joined_or_found_in_one_task(spark, monkeypatch):
-    rng, rows = random.Random(0), []
-    points = [rng.random() for _ in range(40)]
-    for key, point in enumerate(points):
-        nearest = sorted(range(40), key=lambda other: abs(points[other] - point))
-        rows += [(key, nearest[rank], rank) for rank in range(1, 7)]
-    links = table(spark, rows, "key long, neighbour long, rank int")
-    nodes = spark.range(41).toDF("key")
-    in_task = records(affinity.with_affinity_path(nodes, links, 2))
-    monkeypatch.setattr(affinity, "_MAX_EDGES_IN_TASK", 100)
-    joined = records(affinity.with_affinity_path(nodes, links, 2))
-    lines = [sorted(found, key=lambda row: row["path"]) for found in (in_task, joined)]
-    assert [row["key"] for row in lines[0]] == [row["key"] for row in lines[1]]
-    assert len(joined) == 41 and len(joined[0]["path"]) > 2
+def test_no_rows_give_no_rows(spark):
+    assert retrieval.best_neighbours(documents(spark, []), F.lit(True), 3).count() == 0
