@@ -4,6 +4,7 @@ A word is a run of characters other than space, tab, LF, VT, FF and CR. Words, l
 are told apart by 64-bit hashes, so two given ones are confused with a chance of about 5e-20.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,6 +28,17 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts as 64-bit numbers, and how many each text has."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return points, np.fromiter(map(len, texts), np.int64, len(texts))
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about ``max_bytes``, at least one. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy() + 64
