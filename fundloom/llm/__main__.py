@@ -9,6 +9,7 @@ from fundloom.llm import queries
 
 QUERIES = (
     queries.warc_round_trip,
+    queries.url_verdicts,
     queries.page_main_text,
     queries.rule_votes,
     queries.cotrained_quality,
@@ -16,8 +17,10 @@ QUERIES = (
     queries.near_duplicate_groups,
     queries.embedding_groups,
     queries.personal_data_spans,
+    queries.spelling_variants,
     queries.source_mixture,
     queries.retrieval_packing,
+    queries.dataset_manifest,
 )
 
 

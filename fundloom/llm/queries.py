@@ -9,12 +9,15 @@ from fundloom.llm import (
     grid_join,
     language_model,
     main_text,
+    manifest,
     mixing,
     near_duplicates,
     packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    spelling,
+    url_filter,
     warc,
 )
 from fundloom.llm.sketches import Similarity
@@ -27,6 +30,8 @@ TABLES = {
     "labels": ("doc_id", "quality"),
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding", "label"),
+    "url_labels": ("url", "verdict"),
+    "url_rules": ("host", "path", "verdict"),
 }
 
 
@@ -136,6 +141,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(docs, Similarity(shingle_words=4))
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of all documents, and for each of them the proof that it belongs there."""
+    return manifest.merkle_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the longest of the url_rules, else by a model of url_labels."""
+    pages, labels, rules = (
+        read_corpus_table(spark, data_dir, name) for name in ("pages", "url_labels", "url_rules")
+    )
+    return url_filter.judge_urls(pages, rules, url_filter.fit_url_model(labels))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each recurring word of the documents to the far commoner spelling next to it, if any."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return spelling.group_variants(spelling.letter_runs(docs))
+
+
 def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = read_corpus_table(spark, data_dir, name)
     return ready_for_python(rows, rows.columns[0])
