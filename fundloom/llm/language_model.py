@@ -1,34 +1,43 @@
 """Scoring texts with a log-bilinear language model that is trained on the corpus itself.
 
-Tokens are the words with A-Z in lower case, and one end token per text. The commonest have a symbol
-of their own, and the others share one with the words that end like them. The network predicts the
-symbol; within a shared symbol a word takes its add-one share of the counts, with one slot for
-unseen words. So probabilities are normalised over a vocabulary of any size, which stays a Spark
-table.
+Tokens are the words with A-Z in lower case, and one end token per text. Every word that the corpus
+uses often enough is a symbol with vectors of its own. A rarer one shares a symbol with the rare
+words that end like it, and takes its add-one share of their counts, with one slot for unseen words.
+So probabilities are normalised over a vocabulary of any size, whose counts stay a Spark table.
+
+Training goes once through all texts, in rounds. A round's texts are dealt to streams of a fixed
+length by a hash of their content. Each stream improves the round's network by itself, and their
+changes are added up. The model therefore does not depend on the partitions or on the cluster.
 """
 
+import itertools
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import bounds_of, ranges, scramble
-from fundloom.llm.log_bilinear import Parameters, Scorer, Trainer
-from fundloom.llm.words import Words, chunks, whole_text
+from fundloom.llm.log_bilinear import Layout, Trainer
+from fundloom.llm.tasks import Columns, in_lots, in_tables, map_columns, map_rows, release_memory
+from fundloom.llm.words import CHUNK_BYTES, Words, chunks, whole_text
 from fundloom.operators.keys import look_up
-from fundloom.operators.vector_sums import Batches, sum_over_tasks
+from fundloom.operators.vector_sums import Batches
+from fundloom.settings import TIDY_SHUFFLES, preferring
 from fundloom.sources.files import materialize
 
 # The end token has this hash, and an ending beyond those of the words.
 END_TOKEN, ENDINGS = 0, 255
 
 _TOKENS_PER_TALLY = 1 << 22
+_ROWS_PER_SLICE = 1 << 12
+# After about so many uses, further steps on a vector mostly repeat what the earlier ones did.
+_USES_TO_SETTLE = 30
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<long>"
 )
@@ -36,54 +45,69 @@ _PARTIAL_SCORES = (
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of the network, and the ``rounds`` that one pass over all texts is cut into."""
+    """Which words get vectors, the shape of the network, and how the pass over all texts is cut.
 
-    own_symbols: int = 768
+    A word needs ``min_count`` uses and ``min_share`` of all tokens. So the vocabulary follows the
+    corpus, and cannot exceed ``1 / min_share`` words. The ``dimensions`` are an even number.
+    """
+
+    min_count: int = 3
+    min_share: float = 2.5e-7
     context: int = 2
     dimensions: int = 16
-    noise_samples: int = 32
     rounds: int = 4
+    stream_tokens: int = 2_500_000
     learning_rate: float = 0.15
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the words that have vectors, their symbols, and the symbol of each ending.
+
+    ``endings`` and ``shares`` describe the symbols. A word without vectors takes its count plus
+    one, over its ending's ``divisor``, of the probability of that ending's symbol.
+    """
+
+    tokens: np.ndarray
+    own_symbols: np.ndarray
+    shared_symbols: np.ndarray
+    endings: np.ndarray
+    shares: np.ndarray
+    divisors: np.ndarray
+
+    def layout(self, training: Training) -> Layout:
+        """The network over these symbols, in which an ending is a family."""
+        return Layout(self.endings, self.shares, training.context, training.dimensions)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``counts`` of all tokens, their totals by ending and magnitude, and the network."""
 
     counts: DataFrame
     totals: pd.DataFrame
-    own_tokens: np.ndarray
-    log_divisors: np.ndarray
-    network: Parameters
-    context: int
+    vocabulary: Vocabulary
+    table: np.ndarray
+    training: Training
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from every token of every row. A null text is its end token alone.
 
-    In each round every task trains a copy of the network on its share of the round's texts, and the
-    copies are averaged by their tokens. Without rows the model is uniform over its symbols.
+    Without rows the model is uniform over the endings.
     """
-    texts = docs.select(whole_text("text").alias("text"))
-    tallies = texts.mapInArrow(_tally, "token long, ending short, count long")
-    counts = tallies.groupBy("token").agg(F.min("ending"), F.sum("count"))
-    counts = materialize(counts.toDF("token", "ending", "count"), "token-counts")
-    totals = counts.groupBy("ending", F.length(F.bin("count")).alias("bits"))
-    totals = totals.agg(F.sum("count").alias("tokens"), F.count("*").alias("types"))
-    totals = totals.toArrow().to_pandas()
-    own = counts.orderBy(F.desc("count"), "token").limit(training.own_symbols).toArrow().to_pandas()
-
-    def by_ending(table: pd.DataFrame, weights: pd.Series | None) -> np.ndarray:
-        return np.bincount(table["ending"], weights, ENDINGS + 1)
-
-    shared_tokens = by_ending(totals, totals["tokens"]) - by_ending(own, own["count"])
-    shared_types = by_ending(totals, totals["types"]) - by_ending(own, None)
-    shares = np.concatenate((shared_tokens, own["count"])) + 1.0
-    own_tokens = own["token"].to_numpy()
-    network = _train(texts, own_tokens, shares / shares.sum(), training)
-    log_divisors = np.log10(shared_tokens + shared_types + 1)
-    return LanguageModel(counts, totals, own_tokens, log_divisors, network, training.context)
+    texts = docs.select("doc_id", whole_text("text").alias("text"))
+    with preferring(docs.sparkSession, TIDY_SHUFFLES):
+        tallies = texts.select("text").mapInArrow(_tally, "token long, ending short, count long")
+        counts = tallies.groupBy("token").agg(F.min("ending"), F.sum("count"))
+        counts = materialize(counts.toDF("token", "ending", "count"), "token-counts")
+        totals = counts.groupBy("ending", F.length(F.bin("count")).alias("bits"))
+        totals = totals.agg(F.sum("count").alias("tokens"), F.count("*").alias("types"))
+        totals = totals.toArrow().to_pandas()
+        vocabulary = _vocabulary(counts, totals, training)
+        table = _train(texts, vocabulary, int(totals["tokens"].sum()), training)
+    return LanguageModel(counts, totals, vocabulary, table, training)
 
 
 def score_documents(
@@ -91,42 +115,47 @@ def score_documents(
 ) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
-    ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one
-    unigrams. A null or empty text is its end token alone. Repeated rows and null ids each get a
-    row, other columns are ignored, and no rows give no rows. The counts of at most
-    ``max_broadcast`` tokens go to the tasks and the rest are joined, with the same result.
+    ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
+    that of add-one unigrams. A null or empty text is its end token alone. Words of equal count are
+    treated alike, and equal texts get equal scores. Repeated rows and null ids each get a row,
+    other columns are ignored, and no rows give no rows. The counts of at most ``max_broadcast``
+    tokens go to the tasks beside those with vectors; the rest are joined, with the same result.
     """
+    tokens, types = int(model.totals["tokens"].sum()), int(model.totals["types"].sum())
     by_magnitude = model.totals.groupby("bits")["types"].sum().sort_index(ascending=False)
     too_many = by_magnitude.index[by_magnitude.cumsum() > max_broadcast]
-    is_common = F.col("count") >= 1 << int(max(too_many, default=0))
-    is_common |= F.col("token").isin(model.own_tokens.tolist())
+    least = min(1 << int(max(too_many, default=0)), _least_count(tokens, model.training))
+    is_common = (F.col("count") >= least) | (F.col("token") == END_TOKEN)
     common = model.counts.where(is_common).select("token", "count").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([part.to_numpy() for part in common.columns])
-    own_tokens, network, context = model.own_tokens, model.network, model.context
-    log_divisors = model.log_divisors
-
-    def score(batches: Batches) -> Batches:
-        own, scorer = pd.Index(own_tokens), Scorer(network)
-        known, known_logs = pd.Index(shared.value[0]), np.append(np.log10(shared.value[1] + 1), 0)
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                tokens = _Tokens(batch["text"][chunk])
-                symbols, entries = tokens.symbols(own), known.get_indexer(tokens.hashes)
-                logs = scorer.log_probabilities(tokens.contexts(symbols, context), symbols)
-                within = known_logs[entries] - log_divisors[tokens.endings]
-                logs = logs / math.log(10) + np.where(symbols <= ENDINGS, within, 0)
-                found = tokens.per_text(entries >= 0)
-                log_counts = tokens.per_text(known_logs[entries])
-                rare_bounds = bounds_of(tokens.counts - found)
-                rare = pa.ListArray.from_arrays(rare_bounds, tokens.hashes[entries < 0])
-                columns = [batch["doc_id"][chunk], tokens.counts, found, log_counts]
-                yield pa.record_batch([*columns, tokens.per_text(logs), rare], names)
-
-    names = [field.split()[0] for field in _PARTIAL_SCORES.split(", ")]
+    # Only plain values are broadcast, so that executors need no installed copy of this package.
+    values = vars(model.vocabulary), model.table, *(part.to_numpy() for part in common.columns)
+    shared, training = docs.sparkSession.sparkContext.broadcast(values), model.training
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        described, table, known, counts = shared.value
+        vocabulary, known, logs = Vocabulary(**described), pd.Index(known), np.log10(counts + 1)
+        layout, own, logs = vocabulary.layout(training), pd.Index(vocabulary.tokens), np.r_[logs, 0]
+        for lot in in_tables(batches, 2 * CHUNK_BYTES):
+            text = _Tokens(lot["text"].combine_chunks())
+            contexts, symbols = text.examples(vocabulary, own, training.context)
+            entries = known.get_indexer(text.hashes)
+            within = logs[entries] - np.log10(vocabulary.divisors)[text.endings]
+            within[symbols != vocabulary.shared_symbols[text.endings]] = 0
+            scores = layout.log_probabilities(table, contexts, symbols) / math.log(10) + within
+            found = text.per_text(entries >= 0)
+            rare_bounds = bounds_of(text.counts - found)
+            yield {
+                "doc_id": lot["doc_id"].combine_chunks(),
+                "n_tokens": text.counts,
+                "n_known": found,
+                "log_counts": text.per_text(logs[entries]),
+                "score": text.per_text(scores),
+                "rare": pa.ListArray.from_arrays(rare_bounds, text.hashes[entries < 0]),
+            }
+
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    partial = texts.mapInArrow(score, _PARTIAL_SCORES)
+    partial = map_columns(texts, score, _PARTIAL_SCORES)
     scores = _with_rare_counts(partial, model.counts.where(~is_common))
-    tokens, types = int(model.totals["tokens"].sum()), int(model.totals["types"].sum())
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + types + 1)
     return scores.select(
         "doc_id",
@@ -151,15 +180,13 @@ class _Tokens:
         self.endings = np.insert(endings.view(np.int16), words.bounds[1:], ENDINGS)
         self.counts = words.counts + 1
 
-    def symbols(self, own_tokens: pd.Index) -> np.ndarray:
-        places = own_tokens.get_indexer(self.hashes)
-        return np.where(places < 0, self.endings, ENDINGS + 1 + places)
-
-    def contexts(self, symbols: np.ndarray, width: int) -> np.ndarray:
-        """The symbols before each token, padded at a text's start with the end token's ending."""
-        position = ranges(0, self.counts)
-        steps = range(1, width + 1)
-        return np.stack([np.where(position < n, ENDINGS, np.roll(symbols, n)) for n in steps], 1)
+    def examples(self, vocabulary: Vocabulary, own: pd.Index, width: int) -> tuple:
+        """The symbols before each token, padded at a text's start with the end's, and its own."""
+        places, symbols = own.get_indexer(self.hashes), vocabulary.shared_symbols[self.endings]
+        symbols[places >= 0] = vocabulary.own_symbols[places[places >= 0]]
+        position, end = ranges(0, self.counts), vocabulary.shared_symbols[ENDINGS]
+        earlier = [np.where(position < n, end, np.roll(symbols, n)) for n in range(1, width + 1)]
+        return np.stack(earlier, axis=1), symbols
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds_of(self.counts)[:-1])
@@ -188,30 +215,74 @@ def _tally(batches: Batches) -> Batches:
         yield counted(waiting)
 
 
-def _train(
-    texts: DataFrame, own_tokens: np.ndarray, shares: np.ndarray, training: Training
-) -> Parameters:
-    def improved(start: Parameters, number: int) -> Parameters:
-        def train_copy(batches: Batches) -> np.ndarray:
-            seed = [training.seed, number, TaskContext.get().partitionId()]
-            rate = training.learning_rate / (number + 1)
-            trainer = Trainer(start, shares, training.noise_samples, rate, seed)
-            own, seen = pd.Index(own_tokens), 0
-            for tokens in _tokenised(batches):
-                symbols = tokens.symbols(own)
-                trainer.learn(tokens.contexts(symbols, training.context), symbols)
-                seen += len(symbols)
-            return np.append(trainer.values.astype(float), 1) * seen
-
-        lot = F.xxhash64("text", F.lit(training.seed))
-        share = texts.where(F.pmod(lot, training.rounds) == number).sortWithinPartitions(lot)
-        sums = sum_over_tasks(share, train_copy, len(start.flat()) + 1)
-        return start.viewing((sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else start
-
-    network = Parameters.initial(shares, training.context, training.dimensions, training.seed)
-    for round_number in range(training.rounds):
-        network = improved(network, round_number)
-    return network
+def _least_count(tokens: int, training: Training) -> int:
+    return max(training.min_count, math.ceil(training.min_share * tokens))
+
+
+def _vocabulary(counts: DataFrame, totals: pd.DataFrame, training: Training) -> Vocabulary:
+    def by_ending(table: pd.DataFrame, weights: pd.Series | None) -> np.ndarray:
+        return np.bincount(table["ending"], weights, ENDINGS + 1)
+
+    often = F.col("count") >= _least_count(int(totals["tokens"].sum()), training)
+    own = counts.where(often & (F.col("token") != END_TOKEN)).toArrow().sort_by("token").to_pandas()
+    shared_tokens = by_ending(totals, totals["tokens"]) - by_ending(own, own["count"])
+    shared_types = by_ending(totals, totals["types"]) - by_ending(own, None)
+    # The end token is alone in its symbol, so it takes the slot of the unseen words.
+    shared_types[ENDINGS] = 0
+    endings = np.concatenate((np.arange(ENDINGS + 1), own["ending"]))
+    uses = np.concatenate((shared_tokens + 1, own["count"]))
+    order = np.lexsort((-uses, endings))
+    shared_symbols, own_symbols = np.split(np.argsort(order), [ENDINGS + 1])
+    described = endings[order], uses[order] / uses.sum(), shared_tokens + shared_types + 1
+    return Vocabulary(own["token"].to_numpy(), own_symbols, shared_symbols, *described)
+
+
+def _train(texts: DataFrame, vocabulary: Vocabulary, tokens: int, training: Training) -> np.ndarray:
+    layout, per_round = vocabulary.layout(training), tokens / training.rounds
+    state = np.column_stack((layout.initial(training.seed), np.ones(layout.shape[0], np.float32)))
+    streams = max(1, math.ceil(per_round / training.stream_tokens))
+    # What the streams learn about a rare vector adds up. About a common one all learn the same.
+    repeats = np.clip(layout.uses() * per_round / _USES_TO_SETTLE, 1, streams)[:, None]
+    texts = texts.select("text", F.xxhash64("doc_id", "text", F.lit(training.seed)).alias("lot"))
+    texts = texts.withColumn("stream", F.pmod("lot", training.rounds * streams).cast("int"))
+    for first in range(0, training.rounds * streams, streams):
+        share = texts.where(F.col("stream").between(first, first + streams - 1))
+        share = share.repartitionById(streams, F.col("stream") - first).sortWithinPartitions("lot")
+        state += _summed_changes(share, vocabulary, state, training) / repeats
+    return np.ascontiguousarray(state[:, :-1])
+
+
+def _summed_changes(
+    streams: DataFrame, vocabulary: Vocabulary, state: np.ndarray, training: Training
+) -> np.ndarray:
+    """What one stream per partition does to the table and, in a last column, to its squares."""
+    shared = streams.sparkSession.sparkContext.broadcast((vars(vocabulary), state))
+
+    def train_stream(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for stream, texts in itertools.groupby(rows, operator.attrgetter("stream")):
+            vocabulary, start = Vocabulary(**shared.value[0]), shared.value[1]
+            layout, own = vocabulary.layout(training), pd.Index(vocabulary.tokens)
+            seed = [training.seed, stream]
+            trainer = Trainer(layout, start[:, :-1], start[:, -1], training.learning_rate, seed)
+            for lot in in_lots(texts, CHUNK_BYTES):
+                text = _Tokens(pa.array([row.text for row in lot], pa.large_binary()))
+                trainer.learn(*text.examples(vocabulary, own, training.context))
+            change = np.column_stack((trainer.table, trainer.squares)) - start
+            for first in range(0, len(change), _ROWS_PER_SLICE):
+                yield first, change[first : first + _ROWS_PER_SLICE].tobytes()
+        release_memory()
+
+    def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for first, slices in itertools.groupby(rows, operator.attrgetter("first")):
+            total = sum(np.frombuffer(row.change, np.float32).astype(float) for row in slices)
+            yield first, total.astype(np.float32).tobytes()
+
+    schema = "first long, change binary"
+    changes = map_rows(streams.select("stream", F.col("text").cast("binary")), train_stream, schema)
+    sums = map_rows(changes.repartition("first").sortWithinPartitions("first"), add_up, schema)
+    total = b"".join(sums.toArrow().sort_by("first")["change"].to_pylist())
+    shared.destroy()
+    return np.frombuffer(total, np.float32).reshape(state.shape) if total else np.zeros_like(state)
 
 
 def _with_rare_counts(partial: DataFrame, counts: DataFrame) -> DataFrame:

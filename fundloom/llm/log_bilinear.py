@@ -1,72 +1,106 @@
 """A log-bilinear model of symbol sequences, trained by noise-contrastive estimation.
 
 The model is that of Mnih and Hinton (2007) and the training that of Mnih and Teh (2012): the
-vectors of the preceding symbols are mapped linearly to a predicted vector, and a symbol scores by
-its product with that. Training only has to tell true symbols from noise; scoring normalises over
-all symbols.
+vectors of the preceding symbols are mapped linearly to a predicted vector, and a candidate scores
+by its product with that. The softmax is factored: first a class is predicted, then a symbol within
+it. Training only has to tell the true class and symbol from noise, and scoring normalises both
+exactly, at a cost that grows with the root of the vocabulary.
 """
 
-from dataclasses import astuple, dataclass
+import itertools
+import math
 
 import numpy as np
 
-from fundloom.llm.arrays import sigmoid
+from fundloom.llm.arrays import bounds_of, opens_run, sigmoid
 
-# So many examples share their noise samples, which turns the comparisons into a matrix product.
+# So many examples share their noise classes, which turns the comparisons into a matrix product.
 _NOISE_GROUP = 32
-_LARGEST_BATCH = 4096
-_ROWS_AT_ONCE, _SOFTMAX_ROWS = 1 << 15, 256
-_REMEMBERED_CONTEXTS = (1 << 21) - 9
-
-
-@dataclass
-class Parameters:
-    """Each symbol's vector as context and as target, its bias, and one matrix per position."""
-
-    as_context: np.ndarray
-    as_target: np.ndarray
-    bias: np.ndarray
-    positions: np.ndarray
-
-    @classmethod
-    def initial(cls, shares: np.ndarray, context: int, dimensions: int, seed: int) -> "Parameters":
-        """A model that predicts little more than each symbol's share."""
-        random = np.random.default_rng(seed)
-        as_context, as_target = random.normal(0, 0.1, (2, len(shares), dimensions))
-        positions = np.tile(np.eye(dimensions), (context, 1)) / context
-        return cls(
-            *(a.astype(np.float32) for a in (as_context, as_target, np.log(shares), positions))
-        )
-
-    def flat(self) -> np.ndarray:
-        """All values as one new vector."""
-        return np.concatenate([part.ravel() for part in astuple(self)])
-
-    def viewing(self, flat: np.ndarray) -> "Parameters":
-        """Parameters of the same shape that are views of a vector."""
-        shapes = [part.shape for part in vars(self).values()]
-        parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes])[:-1])
-        return Parameters(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
-
-    def inputs(self, contexts: np.ndarray) -> np.ndarray:
-        """The vectors of each context, side by side."""
-        return self.as_context.take(contexts, axis=0).reshape(len(contexts), len(self.positions))
+_NOISE_CLASSES, _NOISE_SYMBOLS = 16, 2
+_LARGEST_BATCH = 2048
+_SCORES_AT_ONCE = 50_000
+
+
+class Layout:
+    """The classes of some symbols, and where the model's vectors lie in one table.
+
+    Symbols are numbered by their ``families``, and within each from the greatest of ``shares``
+    down. A class lies within a family, and is the smaller the commoner its symbols are. As context,
+    a symbol adds its family's vector to its own, so that a rare one profits from its relatives.
+    """
+
+    def __init__(self, families: np.ndarray, shares: np.ndarray, context: int, dimensions: int):
+        roots = np.sqrt(shares)
+        stretch = np.floor((roots.cumsum() - roots) / roots.sum() * math.isqrt(len(shares)) / 2)
+        self.classes = np.cumsum(opens_run(families) | opens_run(stretch)) - 1
+        self.class_bounds = bounds_of(np.bincount(self.classes))
+        self.families, self.shares, self.context = families, shares, context
+        self.class_shares = np.bincount(self.classes, shares)
+        # The table starts with the symbols as targets. These are the first rows of the other parts.
+        sizes = len(shares), len(self.class_shares), len(shares), families[-1] + 1
+        self.as_class, self.as_context, self.as_family, self.positions = np.cumsum(sizes)
+        self.shape = self.positions + context * dimensions, dimensions
+
+    def initial(self, seed: int) -> np.ndarray:
+        """A table that predicts each symbol's share. A target's last component is its bias."""
+        table = np.random.default_rng(seed).normal(0, 0.1, self.shape).astype(np.float32)
+        table[: self.as_class] = table[self.as_context : self.as_family] = 0
+        within = self.shares / self.class_shares[self.classes]
+        table[: self.as_context, -1] = np.log(np.concatenate((within, self.class_shares)))
+        table[self.positions :] = np.tile(np.eye(self.shape[1]), (self.context, 1)) / self.context
+        return table
+
+    def uses(self) -> np.ndarray:
+        """The share of all examples that each row of the table is needed for."""
+        families = np.bincount(self.families, self.shares)
+        always = np.ones(self.shape[0] - self.positions)
+        return np.concatenate((self.shares, self.class_shares, self.shares, families, always))
+
+    def context_rows(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two rows that add up to each symbol's vector as context."""
+        return self.as_context + contexts, self.as_family + self.families[contexts]
+
+    def predict(self, table: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of each context side by side, and the vector that they predict."""
+        own, family = (table.take(rows, axis=0) for rows in self.context_rows(contexts))
+        inputs = (own + family).reshape(len(contexts), -1)
+        predicted = inputs @ table[self.positions :]
+        predicted[:, -1] = 1
+        return inputs, predicted
+
+    def log_probabilities(
+        self, table: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """The natural logarithm of each target's probability after its context."""
+        classes = self.classes[targets]
+        order = np.argsort(classes.astype(np.min_scalar_type(self.classes[-1])), kind="stable")
+        classes, targets = classes[order], targets[order]
+        _, predicted = self.predict(table, contexts.take(order, axis=0))
+        logs = _log_softmax(predicted, table[self.as_class : self.as_context], classes)
+        for start, end in itertools.pairwise([*np.flatnonzero(opens_run(classes)), len(classes)]):
+            first, beyond = self.class_bounds[classes[start] : classes[start] + 2]
+            own = slice(start, end)
+            logs[own] += _log_softmax(predicted[own], table[first:beyond], targets[own] - first)
+        result = np.empty_like(logs)
+        result[order] = logs
+        return result
 
 
 class Trainer:
-    """Improves a copy of some parameters by Adagrad steps on the noise-contrastive loss."""
+    """Improves a copy of a table by Adagrad steps, with one sum of ``squares`` for each row."""
 
     def __init__(
-        self, start: Parameters, noise: np.ndarray, noise_samples: int, rate: float, seed: list[int]
+        self, layout: Layout, table: np.ndarray, squares: np.ndarray, rate: float, seed: list[int]
     ):
-        self.values = start.flat()
-        self._model = start.viewing(self.values)
-        self._slopes, self._squares = np.zeros_like(self.values), np.ones_like(self.values)
-        self._slope_of = start.viewing(self._slopes)
-        self._noise_bounds = np.cumsum(noise)[:-1]
-        self._log_noise = np.log(noise_samples * noise).astype(np.float32)
-        self._noise_samples, self._rate = noise_samples, np.float32(rate)
+        self.table, self.squares = table.copy(), squares.copy()
+        self._layout, self._rate = layout, np.float32(rate)
         self._random, self._batch_size = np.random.default_rng(seed), 128
+        self._class_sizes = np.diff(layout.class_bounds)
+        self._noise_bounds = np.cumsum(layout.class_shares)[:-1]
+        # Noise symbols are drawn evenly from the true class, and noise classes by their shares.
+        evenly = _NOISE_SYMBOLS / self._class_sizes[layout.classes]
+        noise = np.concatenate((evenly, _NOISE_CLASSES * layout.class_shares))
+        self._log_noise = np.log(noise, dtype=np.float32)
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Go once through the examples in random order. Batches grow as the steps get finer."""
@@ -78,68 +112,52 @@ class Trainer:
             self._batch_size = min(self._batch_size + _NOISE_GROUP, _LARGEST_BATCH)
 
     def _step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        model, slope, symbols = self._model, self._slope_of, len(self._log_noise)
-        # Evenly spaced draws give each symbol its due share of the noise in every step.
-        draws = len(targets) // _NOISE_GROUP * self._noise_samples
-        noise = np.searchsorted(
-            self._noise_bounds, (np.arange(draws) + self._random.random()) / draws
-        )
-        noise = noise.reshape(self._noise_samples, -1).T
-        inputs = model.inputs(contexts)
-        predicted, offsets = inputs @ model.positions, model.bias - self._log_noise
-        grouped = predicted.reshape(len(noise), _NOISE_GROUP, -1)
-        true, false = model.as_target.take(targets, axis=0), model.as_target.take(noise, axis=0)
-        true_error = sigmoid(np.einsum("ij,ij->i", predicted, true) + offsets[targets]) - 1
-        false_error = sigmoid(grouped @ false.mT + offsets[noise][:, None])
-
-        back = true_error[:, None] * true + (false_error @ false).reshape(true.shape)
-        slope.positions[:] = inputs.T @ back
-        slope.as_context[:] = _sum_rows(contexts.ravel(), back @ model.positions.T, symbols)
-        slope.as_target[:] = _sum_rows(targets, true_error[:, None] * predicted, symbols)
-        slope.as_target += _sum_rows(noise.ravel(), false_error.mT @ grouped, symbols)
-        slope.bias[:] = np.bincount(targets, true_error, symbols)
-        slope.bias += np.bincount(noise.ravel(), false_error.sum(axis=1).ravel(), symbols)
-        self._squares += self._slopes**2
-        self.values -= self._rate * self._slopes / np.sqrt(self._squares)
-
-
-class Scorer:
-    """Normalised log-probabilities. The sums over all symbols are kept for contexts that recur."""
-
-    def __init__(self, model: Parameters):
-        self._model = model
-        self._keys = np.full(_REMEMBERED_CONTEXTS, -1, np.int64)
-        self._log_sums = np.zeros(_REMEMBERED_CONTEXTS, np.float32)
-
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability after its context."""
-        model, result = self._model, np.empty(len(targets))
-        for start in range(0, len(targets), _ROWS_AT_ONCE):
-            some = slice(start, start + _ROWS_AT_ONCE)
-            predicted = model.inputs(contexts[some]) @ model.positions
-            scores = np.einsum("ij,ij->i", predicted, model.as_target.take(targets[some], axis=0))
-            scores += model.bias[targets[some]]
-            result[some] = scores - self._normalisers(contexts[some], predicted)
-        return result
-
-    def _normalisers(self, contexts: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-        keys = np.ravel_multi_index(contexts.T, [len(self._model.bias)] * contexts.shape[1])
-        slots = keys % _REMEMBERED_CONTEXTS
-        log_sums, missing = self._log_sums[slots], np.flatnonzero(self._keys[slots] != keys)
-        _, firsts, places = np.unique(keys[missing], return_index=True, return_inverse=True)
-        new, computed = missing[firsts], np.empty(len(firsts), np.float32)
-        for start in range(0, len(new), _SOFTMAX_ROWS):
-            some = slice(start, start + _SOFTMAX_ROWS)
-            scores = predicted[new[some]] @ self._model.as_target.T + self._model.bias
-            peaks = scores.max(axis=1)
-            scores -= peaks[:, None]
-            computed[some] = peaks + np.log(np.exp(scores, out=scores).sum(axis=1))
-        self._keys[slots[new]], self._log_sums[slots[new]] = keys[new], computed
-        log_sums[missing] = computed[places]
-        return log_sums
-
-
-def _sum_rows(symbols: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    width = rows.size // len(symbols)
-    cells = symbols[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), count * width).reshape(count, width)
+        layout, table = self._layout, self.table
+        own, shared = self._candidates(targets)
+        inputs, predicted = layout.predict(table, contexts)
+        grouped = predicted.reshape(len(shared), _NOISE_GROUP, -1)
+        own_vectors, shared_vectors = table.take(own, axis=0), table.take(shared, axis=0)
+        errors = sigmoid(np.einsum("cij,ij->ci", own_vectors, predicted) - self._log_noise[own])
+        errors[:2] -= 1
+        shared_errors = sigmoid(grouped @ shared_vectors.mT - self._log_noise[shared][:, None])
+
+        back = (shared_errors @ shared_vectors).reshape(predicted.shape)
+        back += np.einsum("ci,cij->ij", errors, own_vectors)
+        back[:, -1] = 0
+        to_inputs = back @ table[layout.positions :].T
+        self._descend(own, errors[..., None] * predicted)
+        self._descend(shared, shared_errors.mT @ grouped)
+        self._descend(np.arange(layout.positions, len(table)), inputs.T @ back)
+        for rows in layout.context_rows(contexts):
+            self._descend(rows, to_inputs)
+
+    def _candidates(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each example's class, symbol and noise symbols; and of each group's noise."""
+        layout, classes = self._layout, self._layout.classes[targets]
+        within = self._random.random((_NOISE_SYMBOLS, len(targets))) * self._class_sizes[classes]
+        noise = layout.class_bounds[classes] + within.astype(int)
+        # Evenly spaced draws give each class its due share of the noise in every step.
+        draws = len(targets) // _NOISE_GROUP * _NOISE_CLASSES
+        spaced = (np.arange(draws) + self._random.random()) / draws
+        shared = np.searchsorted(self._noise_bounds, spaced).reshape(_NOISE_CLASSES, -1).T
+        return np.vstack((layout.as_class + classes, targets, noise)), layout.as_class + shared
+
+    def _descend(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        rows, width = rows.ravel(), self.table.shape[1]
+        slopes = slopes.reshape(-1, width)
+        np.add.at(self.squares, rows, np.einsum("ij,ij->i", slopes, slopes) / width)
+        steps = slopes * (-self._rate / np.sqrt(self.squares[rows]))[:, None]
+        # Read as complex numbers, two components are added at a time, which is much faster.
+        cells = (rows * (width // 2)).repeat(width // 2) + np.tile(np.arange(width // 2), len(rows))
+        np.add.at(self.table.view(np.complex64).ravel(), cells, steps.view(np.complex64).ravel())
+
+
+def _log_softmax(predicted: np.ndarray, candidates: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Training keeps scores close to log-probabilities, so their powers need no shift."""
+    sums, ones = np.empty(len(chosen)), np.ones(len(candidates), np.float32)
+    to_bits = np.ascontiguousarray(candidates.T / np.float32(math.log(2)))
+    step = max(1, _SCORES_AT_ONCE // len(candidates))
+    for start in range(0, len(chosen), step):
+        scores = predicted[start : start + step] @ to_bits
+        sums[start : start + step] = np.exp2(scores, out=scores) @ ones
+    return np.einsum("ij,ij->i", predicted, candidates.take(chosen, axis=0)) - np.log(sums)

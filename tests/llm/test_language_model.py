@@ -1,14 +1,15 @@
-"""Counts against plain Python, and the network on held-out text."""
+"""Counts and scores against plain Python, and the network on held-out text."""
 
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fundloom.llm.language_model import Training, score_documents, train_language_model
-from fundloom.llm.log_bilinear import Parameters, Scorer
+from fundloom.llm.language_model import Training, _Tokens, score_documents, train_language_model
+from fundloom.llm.log_bilinear import Layout
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns, words_of
 
 
@@ -25,7 +26,7 @@ def test_counts_match_plain_python_whether_broadcast_or_joined(spark):
     training = [*ODD_TEXTS, prose("long", 40_000), *map(prose, range(30))]
     texts = [*training, "ONE unseen WORD", prose("other"), prose("other")]
     ids = [None, *range(len(texts) - 3), 99, 99]
-    model = train_language_model(documents(spark, training), Training(own_symbols=8, rounds=1))
+    model = train_language_model(documents(spark, training), Training(min_count=200, rounds=1))
     docs = with_clashing_columns(documents(spark, texts, ids), "score", "rare", "row")
     rows, joined = (records(score_documents(docs, model, limit)) for limit in (1 << 20, 20))
 
@@ -48,12 +49,56 @@ def test_word_order_is_learnt(spark):
     assert 3 < ordered["perplexity"] < 4.5
 
 
+def test_the_score_is_that_of_a_plain_forward_pass(spark):
+    corpus = [prose(seed, 300) for seed in range(60)]
+    model = train_language_model(documents(spark, corpus), Training(rounds=1))
+    vocabulary, table = model.vocabulary, model.table.astype(float)
+    layout = vocabulary.layout(model.training)
+
+    def ending(word):
+        return _Tokens(pa.array([word])).endings[0]
+
+    def symbol(word):
+        if counts[word] < 3:
+            return vocabulary.shared_symbols[ending(word)]
+        return vocabulary.own_symbols[vocabulary.tokens == _Tokens(pa.array([word])).hashes[0]][0]
+
+    counts = Counter(word for text in corpus for word in words_of(text))
+    slots = Counter(ending(word) for word, n in counts.items() if n < 3 for _ in range(n + 1))
+    assert len(vocabulary.tokens) == sum(n >= 3 for n in counts.values()) > 2000
+
+    text, context, expected = f"{prose('new', 80)} unseen", [symbol("")] * 2, 0
+    for word in [*words_of(text), ""]:
+        families = table[layout.as_family + vocabulary.endings[context]]
+        inputs = (table[layout.as_context + np.array(context)] + families).ravel()
+        weights = np.exp(table @ np.append((inputs @ table[layout.positions :])[:-1], 1))
+        own, classes = layout.classes[symbol(word)], weights[layout.as_class : layout.as_context]
+        chance = classes[own] / classes.sum()
+        chance *= weights[symbol(word)] / weights[np.flatnonzero(layout.classes == own)].sum()
+        if word and counts[word] < 3:
+            chance *= (counts[word] + 1) / (slots[ending(word)] + 1)
+        context, expected = [symbol(word), context[0]], expected + math.log10(chance)
+    (row,) = records(score_documents(documents(spark, [text]), model))
+    assert row["score"] == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_model_is_the_same_from_one_partition_and_from_many(spark):
+    texts = [" ".join(chain(seed)) for seed in range(400)]
+    training = Training(rounds=2, stream_tokens=20_000)
+    one, many = (
+        train_language_model(documents(spark, texts, partitions=n), training) for n in (1, 64)
+    )
+    np.testing.assert_allclose(one.table, many.table, atol=1e-5)
+    (row,) = records(score_documents(documents(spark, [" ".join(chain("held out"))]), many))
+    assert row["perplexity"] < 4.5
+
+
 def test_probabilities_after_any_context_sum_to_one():
-    start = Parameters.initial(np.full(50, 0.02), context=2, dimensions=4, seed=0)
-    values = np.random.default_rng(0).normal(size=len(start.flat())).astype(np.float32)
-    scorer = Scorer(start.viewing(values))
-    for context in ([0, 1], [1, 0], [0, 1]):
-        logs = scorer.log_probabilities(np.tile(context, (50, 1)), np.arange(50))
+    layout = Layout(np.arange(500) // 200, np.full(500, 0.002), context=2, dimensions=4)
+    table = np.random.default_rng(0).normal(size=layout.shape).astype(np.float32)
+    assert len(layout.class_shares) > 10
+    for context in ([0, 1], [499, 0], [0, 1]):
+        logs = layout.log_probabilities(table, np.tile(context, (500, 1)), np.arange(500)[::-1])
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
