@@ -1,13 +1,13 @@
 """Writing and reading WARC 1.1 archives (ISO 28500) with one gzip member per record.
 
-Tasks stream the files through ``pyarrow.fs``, so a folder may be a shared path or any URI that
-Arrow can open (``hdfs://``, ``s3://``, ``gs://``), and an archive never has to fit in memory.
+The bytes pass through Spark's own writer and reader, so a folder may lie on any file system that
+the cluster knows, and a path without a scheme means the cluster's default one.
 """
 
 import base64
 import datetime as dt
 import hashlib
-import itertools
+import io
 import re
 import uuid
 import zlib
@@ -16,14 +16,13 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.llm.tasks import map_rows
 from fundloom.llm.words import whole_text
 from fundloom.operators.keys import first_per_key, look_up
-from fundloom.sources.files import Folder, materialize
+from fundloom.sources.files import Folder, materialize, temporary_scratch
 
 RECORD_SCHEMA = (
     "archive string, offset long, problem string, record_type string, record_id string, "
@@ -31,10 +30,13 @@ RECORD_SCHEMA = (
     "payload binary"
 )
 
+# Spark hands a task a file in one piece. A larger file than this is streamed by Arrow instead.
+MAX_LOADED_BYTES = 128 << 20
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b\x08", 31
-_READ_BYTES, _FEED_BYTES = 4 << 20, 16 << 10
+_LINE_BYTES, _READ_BYTES, _FEED_BYTES = 1 << 20, 4 << 20, 16 << 10
 
 
 def write_archives(
@@ -43,57 +45,56 @@ def write_archives(
     captured_at: dt.datetime | None = None,
     min_revisit_bytes: int = 0,
     compression_level: int = 3,
+    archive_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Write a record per row of (page_id, url, html) into a new folder, and list the files' paths.
+    """Write a record per row of (page_id, url, html) into a new folder, and list its archives.
 
     The payload is the whole html in UTF-8, and empty for null. Of the pages with one payload of at
     least ``min_revisit_bytes``, that with the least id is a ``response`` and the others ``revisit``
     it. Repeated rows give repeated records, a page with a null id is always a response, and a null
-    url becomes ``about:blank``. Other columns are ignored, and no rows give no files.
+    url becomes ``about:blank``. Other columns are ignored, and no rows give no records.
 
-    A file gets its name only once it is whole, and a task that is run again replaces its own file.
+    An archive is closed at about ``archive_bytes``, and gets its name once all are committed.
     """
-    if Folder(pages.sparkSession, folder).names():
+    spark = pages.sparkSession
+    if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     date = (captured_at or dt.datetime.now()).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     id_prefix = f"urn:page:{uuid.uuid4()}:"
 
-    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for first in rows:
-            system, root = _file_system(folder)
-            name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-            draft = f"{root}/.{name}.{uuid.uuid4().hex}"
-            system.create_dir(root)
-            with system.open_output_stream(draft, None, _READ_BYTES) as file:
-                for page in itertools.chain([first], rows):
-                    record = _record(page, id_prefix, date)
-                    file.write(zlib.compress(record, compression_level, _GZIP_WINDOW))
-            system.move(draft, f"{root}/{name}")
-            yield (f"{folder.rstrip('/')}/{name}",)
+    def compress(rows: Iterator[tuple]) -> Iterator[tuple]:
+        records = (_record(page, id_prefix, date) for page in rows)
+        return _as_lines(zlib.compress(own, compression_level, _GZIP_WINDOW) for own in records)
 
-    marked = _with_originals(pages, min_revisit_bytes)
-    return materialize(map_rows(marked, write, "path string"), "archives")
+    with temporary_scratch():
+        lines = map_rows(_with_originals(pages, min_revisit_bytes), compress, "line binary")
+        writer = lines.select(F.col("line").cast("string")).write.mode("append")
+        writer = writer.option("maxRecordsPerFile", max(1, archive_bytes // _LINE_BYTES))
+        writer.text(folder, compression="none", lineSep="\0")
+    files = Folder(spark, folder)
+    for name in filter(lambda name: name.endswith(".txt"), files.names()):
+        files.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    return list_archives(spark, folder)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every ``.warc.gz`` file below a folder."""
+    """The path, length and content of every ``.warc.gz`` file below a folder."""
     reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return reader.format("binaryFile").load(folder).select("path")
+    return reader.format("binaryFile").load(folder).select("path", "length", "content")
 
 
 def read_archives(archives: DataFrame, payloads: bool = True, strict: bool = False) -> DataFrame:
-    """One row of ``RECORD_SCHEMA`` per record in the files at ``path``, each read in one pass.
+    """One row of ``RECORD_SCHEMA`` per record in some of ``list_archives``, each read in one pass.
 
     Block and payload digests are verified. ``payload_digest`` is the base32 SHA-1 of the payload
     that was read, or for a revisit the one it declares. A damaged record has a ``problem`` and
     nothing else, and reading goes on at the next gzip member; with ``strict`` it fails the job
-    instead.
+    instead. A file above ``MAX_LOADED_BYTES`` needs a URI that Arrow can open, such as ``s3://``.
     """
 
     def read(files: Iterator[tuple]) -> Iterator[tuple]:
-        for (path,) in files:
-            system, name = _file_system(path)
-            with system.open_input_file(name) as file:
+        for path, content in files:
+            with _streamed(path) if content is None else io.BytesIO(content) as file:
                 for offset, member in _members(file):
                     try:
                         *fields, payload = _parse(member)
@@ -103,8 +104,9 @@ def read_archives(archives: DataFrame, payloads: bool = True, strict: bool = Fal
                             raise ValueError(f"{path} at byte {offset}: {problem}") from None
                         yield path, offset, str(problem), *[None] * 8
 
-    paths = archives.select("path")
-    return map_rows(paths.repartitionByRange(max(paths.count(), 1), "path"), read, RECORD_SCHEMA)
+    loaded = archives.where(F.col("length") <= MAX_LOADED_BYTES).select("path", "content")
+    large = archives.where(F.col("length") > MAX_LOADED_BYTES).select("path")
+    return map_rows(loaded.unionByName(large, allowMissingColumns=True), read, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -156,8 +158,29 @@ def _record(page: tuple, id_prefix: str, date: str) -> bytes:
     return b"".join((head.encode(), _BLANK_LINE, block, _BLANK_LINE))
 
 
+def _as_lines(members: Iterator[bytes]) -> Iterator[tuple[bytes]]:
+    """Runs of gzip members without their last byte, which the text writer adds as the line's end.
+
+    That byte is the highest of a member's length, and so zero unless the record has 16 MB or more.
+    Where a run would end with such a record, an empty member follows it.
+    """
+
+    def as_line(run: bytearray) -> tuple[bytes]:
+        padding = zlib.compress(b"", wbits=_GZIP_WINDOW) if run[-1] else b""
+        return (bytes(run + padding)[:-1],)
+
+    run = bytearray()
+    for member in members:
+        run += member
+        if len(run) >= _LINE_BYTES:
+            yield as_line(run)
+            run.clear()
+    if run:
+        yield as_line(run)
+
+
 def _members(file: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """The offset and content of each gzip member, with None for a stretch that does not inflate."""
+    """The offset and content of each gzip member that has any, and None for what is damaged."""
     window, window_start = b"", 0
 
     def bytes_at(position: int) -> bytes:
@@ -183,7 +206,8 @@ def _members(file: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
                 position += len(data) - len(inflater.unused_data)
         except zlib.error:
             parts.clear()
-        yield start, b"".join(parts) if inflater.eof else None
+        if any(parts) or not inflater.eof:
+            yield start, b"".join(parts) if inflater.eof else None
         start = position if inflater.eof else next_magic(start + 1)
 
 
@@ -227,7 +251,8 @@ def _base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path).rstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+def _streamed(uri: str) -> BinaryIO:
+    if uri.startswith("file:"):
+        return open(uri.removeprefix("file:"), "rb")
+    system, name = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system.open_input_file(name)

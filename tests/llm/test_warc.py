@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fundloom.llm import warc
+from fundloom.llm.queries import warc_round_trip
 from tests.llm.corpus import records, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -42,7 +43,7 @@ def test_pages_come_back_whole_with_each_payload_stored_once(spark, tmp_path):
         assert row["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert row["record_type"] == ("revisit" if row["refers_to"] else "response")
     assert [row["url"] for row in found[1:3]] == ["http://a.example/-1%0D%0AX:%20y", "about:blank"]
-    stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
+    stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
     assert stored.count(b"\r\n\r\nsame\r\n\r\n") == 3
 
 
@@ -54,7 +55,35 @@ def test_small_payloads_can_be_stored_again(spark, tmp_path):
         warc.write_archives(pages, str(tmp_path))
 
 
-def test_damage_is_named_and_reading_goes_on(spark, tmp_path):
+@pytest.mark.parametrize("by_default", [False, True], ids=["named", "default file system"])
+def test_archives_go_to_a_file_system_that_only_spark_knows(spark, settings, tmp_path, by_default):
+    rows = [(1, "u", "a"), (2, "u", "a"), (3, None, None)]
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    name = f"mounts{by_default:d}"
+    links = {"/lake": tmp_path, (shared := spark.conf.get("spark.checkpoint.dir")): shared}
+    mounted = {f"fs.viewfs.mounttable.{name}.link.{at}": f"file://{to}" for at, to in links.items()}
+    default = {"fs.defaultFS": f"viewfs://{name}"} if by_default else {}
+    lake = "/lake" if by_default else f"viewfs://{name}/lake"
+    with settings(mounted | default):
+        found = records(warc_round_trip(spark, lake, f"{lake}/archives").drop("payload_digest"))
+    expected = [(1, 1, "response", None), (2, 1, "revisit", 1), (3, 0, "response", None)]
+    assert [tuple(row.values()) for row in found] == expected
+    assert any((tmp_path / "archives").glob("*.warc.gz"))
+
+
+def test_archives_are_closed_between_records_of_any_size(spark, tmp_path):
+    htmls = [*(random.Random(n).randbytes(1_100_000).hex() for n in range(2)), "x" * (1 << 24)]
+    pages = table(spark, [(i, None, html) for i, html in enumerate(htmls)], PAGES, partitions=1)
+    archives = warc.write_archives(pages, str(tmp_path), archive_bytes=1)
+    sizes = warc.read_archives(archives, payloads=False, strict=True).select("payload_bytes")
+    assert [row["payload_bytes"] for row in records(sizes)] == list(map(len, htmls))
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")]
+    assert [content.count(b"WARC/1.1") for content in files] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("max_loaded", [1 << 20, 0], ids=["loaded", "streamed"])
+def test_damage_is_named_and_reading_goes_on(spark, tmp_path, monkeypatch, max_loaded):
+    monkeypatch.setattr(warc, "MAX_LOADED_BYTES", max_loaded)
     good = member(b"good")
     flipped = good[:30] + bytes([good[30] ^ 0xFF]) + good[31:]
     parts = [good, flipped, good, member(b"long", 2), member(b"a", digest_of=b"b")]
