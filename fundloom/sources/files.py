@@ -44,13 +44,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path.suffix(f"/{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path.suffix(f"/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft.getName(), name)
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file in the folder another name."""
