@@ -25,7 +25,8 @@ _LONG_SHARE = 1 / 16
 # The bounds of the unread lists add up to this share of the floor. More leaves too many texts in.
 _UNREAD_SHARE = 1 / 3
 _SCORES_AT_ONCE = 1 << 19
-_POSTING = np.dtype([("text", np.int32), ("weight", np.int32)])
+# An entry of a short list is a text and its weight, both of 32 bits.
+_POSTING_BYTES = 8
 
 
 class Lists(NamedTuple):
@@ -128,15 +129,15 @@ class ShardSearch:
                     full_rows += block.tobytes()
                     self._long_list[places[chosen]], n_long = n_long + numbers, n_long + len(chosen)
                 else:
-                    block = np.empty(len(weights), _POSTING)
-                    block["text"], block["weight"] = own.texts, weights
+                    block = np.empty((len(weights), 2), np.int32)
+                    block[:, 0], block[:, 1] = own.texts, weights
                     postings += block.tobytes()
                     lengths.append(own.lengths)
                     self._short_list[places[chosen]] = n_short + numbers
                     n_short += len(chosen)
         self._lengths = np.concatenate(lengths)
         # Arrow copies a whole list at a time, several times faster than NumPy gathers its entries.
-        buffers = map(pa.py_buffer, (bounds_of(self._lengths) * _POSTING.itemsize, postings))
+        buffers = map(pa.py_buffer, (bounds_of(self._lengths) * _POSTING_BYTES, postings))
         self._postings = pa.Array.from_buffers(pa.large_binary(), n_short, [None, *buffers])
         self._full_rows = np.frombuffer(full_rows, np.uint16).reshape(n_long, len(rows))
         self._bounds = self._full_rows.max(axis=1).astype(np.int64)
@@ -194,9 +195,10 @@ class ShardSearch:
     def _add_short_lists(self, scores: np.ndarray, askers: np.ndarray, lists: np.ndarray) -> None:
         cells = np.repeat(askers * scores.shape[1], self._lengths[lists])
         if len(cells):
-            postings = np.frombuffer(self._postings.take(lists).buffers()[2], _POSTING, len(cells))
-            cells += postings["text"]
-            np.add.at(scores.ravel(), cells, postings["weight"].astype(scores.dtype, copy=False))
+            postings = np.frombuffer(self._postings.take(lists).buffers()[2], np.int32)
+            texts, weights = postings.reshape(-1, 2)[: len(cells)].T
+            cells += texts
+            np.add.at(scores.ravel(), cells, weights.astype(scores.dtype, copy=False))
         self.postings_read += len(cells)
 
     def _floors(self, scores: np.ndarray, unread: np.ndarray, depth: int) -> np.ndarray:
