@@ -109,7 +109,10 @@ def map_sides(
     tagged = (side.withColumn("_side", F.lit(number)) for number, side in enumerate(sides))
     rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     dealt = rows.repartitionById(tasks, F.col("task").cast("int"))
-    return map_columns(dealt.sortWithinPartitions("_side", *order), run, schema)
+    # Spark takes quadratic time to write a run of null arrays to Arrow, but not of empty ones.
+    arrays = ((name, kind) for name, kind in rows.dtypes if kind.startswith("array"))
+    filled = {name: F.coalesce(name, F.array().cast(kind)) for name, kind in arrays}
+    return map_columns(dealt.sortWithinPartitions("_side", *order).withColumns(filled), run, schema)
 
 
 def map_columns(
