@@ -36,14 +36,16 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     Every text ends with ``end_id``. An id takes two bytes where that is enough; ``cut_ids`` reads
     them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    others = docs.drop("text")
+    definition = {"definition": Path(tokenizer_file).read_text("utf-8")}
+    shared, others = docs.sparkSession.sparkContext.broadcast(definition), docs.drop("text")
     names = others.columns
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        encoder = None
+        # A worker keeps its copy of the broadcast between tasks, and with it the words it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for lot in in_tables(batches, _BYTES_AT_ONCE):
-            encoder = encoder or Encoder(shared.value)
             parts = list(map(Words, lot["text"].chunks))
             hashes = np.concatenate([part.hashes() for part in parts])
             encoded = iter(encoder.encode(parts, pd.factorize(hashes, size_hint=1 << 16)[0]))
