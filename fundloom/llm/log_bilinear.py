@@ -92,7 +92,8 @@ class Trainer:
     def __init__(
         self, layout: Layout, table: np.ndarray, squares: np.ndarray, rate: float, seed: list[int]
     ):
-        self.table, self.squares = table.copy(), squares.copy()
+        # The type is named anew because ``np.add.at`` is many times slower on an unpickled one.
+        self.table, self.squares = table.copy().view(np.float32), squares.copy().view(np.float32)
         self._layout, self._rate = layout, np.float32(rate)
         self._random, self._batch_size = np.random.default_rng(seed), 128
         self._class_sizes = np.diff(layout.class_bounds)
