@@ -21,12 +21,10 @@ K1, B = 1.2, 0.75
 WEIGHT_UNIT = 2.0**-10
 
 # A list that holds more than this share of a shard's texts becomes a full row, to look texts up in.
-_LONG_SHARE = 1 / 16
-# The bounds of the unread lists add up to this share of the floor. More leaves too many texts in.
-_UNREAD_SHARE = 1 / 3
+_LONG_SHARE = 1 / 20
+# The unread lists' bounds add up to this share of a first floor. More lets too many texts by.
+_UNREAD_SHARE = 0.55
 _SCORES_AT_ONCE = 1 << 19
-# An entry of a short list is a text and its weight, both of 32 bits.
-_POSTING_BYTES = 8
 
 
 class Lists(NamedTuple):
@@ -83,8 +81,10 @@ def transposed(lists: Iterable[tuple], count: int) -> pa.ListArray:
 
     Terms and texts are both numbered from 0.
     """
-    parts = (texts.astype(np.int64) << 32 | terms.repeat(sizes) for terms, sizes, texts in lists)
-    pairs = np.concatenate([np.empty(0, np.int64), *parts])
+    gathered = bytearray()
+    for terms, lengths, texts in lists:
+        gathered += (texts.astype(np.int64) << 32 | terms.repeat(lengths)).tobytes()
+    pairs = np.frombuffer(gathered, np.int64)
     pairs.sort()
     bounds = np.searchsorted(pairs, np.arange(count + 1) << 32)
     return pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))
@@ -107,41 +107,38 @@ class ShardSearch:
         """``rows`` ascend. The lists in ``parts`` differ in their terms; only asked ones stay."""
         self.rows, self.postings_read = rows, 0
         self._open = np.ones(len(rows), bool)
-        self._short_list, self._long_list = np.zeros((2, len(terms)), np.int32)
         damping = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
         scale = (idf * (K1 + 1) / WEIGHT_UNIT).astype(np.float32)
+        self._entry_type = np.uint16 if len(rows) <= 1 << 16 else np.uint32
         # List 0 of either kind is empty, and stands for the terms that have none of that kind.
-        postings, lengths, full_rows = bytearray(), [np.zeros(1, int)], bytearray(2 * len(rows))
-        n_short = n_long = 1
+        entries, full_rows = bytearray(), bytearray(2 * len(rows))
+        self._lengths, self._long_list = np.zeros((2, len(terms)), np.int32)
+        short_terms = [np.empty(0, int)]
         for part in parts:
             places = terms.get_indexer(part.terms)
-            is_long = part.lengths > _LONG_SHARE * len(rows)
-            for long in (False, True):
-                chosen = np.flatnonzero((places >= 0) & (is_long == long))
-                own, numbers = part.taking(chosen), np.arange(len(chosen))
-                counts = own.counts.astype(np.float32)
-                weights = counts / (counts + damping.take(own.texts))
-                weights *= scale[places[chosen]].repeat(own.lengths)
-                weights = np.maximum(np.rint(weights), 1)
-                if long:
-                    block = np.zeros((len(chosen), len(rows)), np.uint16)
-                    block[owners(own.lengths), own.texts] = weights
-                    full_rows += block.tobytes()
-                    self._long_list[places[chosen]], n_long = n_long + numbers, n_long + len(chosen)
-                else:
-                    block = np.empty((len(weights), 2), np.int32)
-                    block[:, 0], block[:, 1] = own.texts, weights
-                    postings += block.tobytes()
-                    lengths.append(own.lengths)
-                    self._short_list[places[chosen]] = n_short + numbers
-                    n_short += len(chosen)
-        self._lengths = np.concatenate(lengths)
+            part, places = part.taking(np.flatnonzero(places >= 0)), places[places >= 0]
+            counts = part.counts.astype(np.float32)
+            weights = scale[places].repeat(part.lengths) * counts
+            weights = np.maximum(np.rint(weights / (counts + damping.take(part.texts))), 1)
+            self._lengths[places], is_long = part.lengths, part.lengths > _LONG_SHARE * len(rows)
+            for place, end in zip(places[is_long], part.lengths.cumsum()[is_long]):
+                own, full_row = slice(end - self._lengths[place], end), np.zeros(len(rows), "u2")
+                full_row[part.texts[own]] = weights[own]
+                self._long_list[place] = len(full_rows) // full_row.nbytes
+                full_rows += full_row.tobytes()
+            pairs = np.stack((part.texts, weights), 1, dtype=self._entry_type, casting="unsafe")
+            entries += pairs.compress(np.repeat(~is_long, part.lengths), axis=0).tobytes()
+            short_terms.append(places[~is_long])
+
+        short_terms, self._short_list = np.concatenate(short_terms), np.zeros(len(terms), np.int32)
+        self._short_list[short_terms] = 1 + np.arange(len(short_terms))
         # Arrow copies a whole list at a time, several times faster than NumPy gathers its entries.
-        buffers = map(pa.py_buffer, (bounds_of(self._lengths) * _POSTING_BYTES, postings))
-        self._postings = pa.Array.from_buffers(pa.large_binary(), n_short, [None, *buffers])
-        self._full_rows = np.frombuffer(full_rows, np.uint16).reshape(n_long, len(rows))
+        starts = bounds_of(np.append(0, self._lengths[short_terms])) * self._entry_type().nbytes * 2
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(entries)]
+        self._entries = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        self._full_rows = np.frombuffer(full_rows, np.uint16).reshape(-1, len(rows))
         self._bounds = self._full_rows.max(axis=1).astype(np.int64)
-        self._holders = np.count_nonzero(self._full_rows, axis=1)
+        self._holders = np.bincount(self._long_list, self._lengths)
 
     def offer(self, slots: np.ndarray | slice | int, offered: np.ndarray | bool) -> None:
         """Say whether these texts may be found. At first all may."""
@@ -159,17 +156,15 @@ class ShardSearch:
     def _best(self, seeds: np.ndarray, queries: pa.ListArray, depth: int) -> Hits:
         sizes, terms = np.diff(queries.offsets.to_numpy()), queries.flatten().to_numpy()
         scores = self._blank_scores(seeds, 2 * depth, sizes.max())
-        self._add_short_lists(scores, owners(sizes), self._short_list[terms])
+        self._add_short_lists(scores, owners(sizes), terms)
         unread = np.zeros((len(seeds), sizes.max()), np.int32)
         unread[owners(sizes), ranges(0, sizes)] = self._long_list[terms]
         unread = np.take_along_axis(unread, np.argsort(self._bounds[unread]), axis=1)
 
-        allowance = _UNREAD_SHARE * self._floors(scores, unread, depth)
+        allowance = _UNREAD_SHARE * self._floors(scores, unread[:, :0], depth)
         essential = np.cumsum(self._bounds[unread], axis=1) > allowance[:, None]
         for own, lists, needed in zip(scores[:, : len(self.rows)], unread, essential):
-            for number in lists[needed].tolist():
-                own += self._full_rows[number]
-        self.postings_read += self._holders[unread[essential]].sum()
+            self._add_long_lists(own, lists[needed])
         unread[essential] = 0
 
         floors = self._floors(scores, unread, depth)
@@ -192,15 +187,27 @@ class ShardSearch:
         scores[here, slots[here]] = hopeless
         return scores
 
-    def _add_short_lists(self, scores: np.ndarray, askers: np.ndarray, lists: np.ndarray) -> None:
-        cells = np.repeat(askers * scores.shape[1], self._lengths[lists])
+    def _add_short_lists(self, scores: np.ndarray, askers: np.ndarray, terms: np.ndarray) -> None:
+        lists = self._short_list[terms]
+        cells = np.repeat(askers * scores.shape[1], self._lengths[terms] * (lists > 0))
         if len(cells):
-            postings = np.frombuffer(self._postings.take(lists).buffers()[2], np.int32)
-            texts, weights = postings.reshape(-1, 2)[: len(cells)].T
+            entries = np.frombuffer(self._entries.take(lists).buffers()[2], self._entry_type)
+            texts, weights = entries[: 2 * len(cells)].reshape(-1, 2).T
             cells += texts
-            np.add.at(scores.ravel(), cells, weights.astype(scores.dtype, copy=False))
+            np.add.at(scores.ravel(), cells, weights.astype(scores.dtype))
         self.postings_read += len(cells)
 
+    def _add_long_lists(self, scores: np.ndarray, lists: np.ndarray) -> None:
+        """Rows add up fastest in their own 16 bits, and do so as far as their bounds allow."""
+        self.postings_read += self._holders[lists].sum()
+        while len(lists):
+            fitting = self._bounds[lists].cumsum().searchsorted(1 << 16)
+            total = self._full_rows[lists[0]].copy()
+            for number in lists[1:fitting].tolist():
+                total += self._full_rows[number]
+            scores += total
+            lists = lists[fitting:]
+
     def _floors(self, scores: np.ndarray, unread: np.ndarray, depth: int) -> np.ndarray:
         """A score that each query's results all reach, from the leaders of twice as many groups."""
         groups = scores.reshape(len(scores), 2 * depth, -1)

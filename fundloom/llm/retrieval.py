@@ -116,13 +116,16 @@ class ShardedIndex:
         blocks, mean_words = self._blocks, self._mean_words
 
         def search_shard(texts: pa.Table, asked: pa.Table, parts: Iterator) -> Iterator[Columns]:
-            if not len(asked):
+            texts = texts.sort_by("row")
+            offered = texts["offered"].to_numpy()
+            if not len(asked) or not offered.any():
                 return
             codes, terms = pd.factorize(asked["term"].to_numpy())
             idf = np.empty(len(terms))
             idf[codes] = asked["idf"].to_numpy()
-            search = _searcher(texts := texts.sort_by("row"), terms, idf, parts, mean_words)
-            search.offer(slice(None), texts["offered"].to_numpy())
+            slots = np.where(offered, offered.cumsum(dtype=np.int32) - 1, -1)
+            parts = (_read(part).renumbered(slots) for part in parts)
+            search = _searcher(texts.filter(offered), terms, idf, parts, mean_words)
             lists = asked["seeds"].combine_chunks()
             askers, seeds = pd.factorize(lists.flatten().to_numpy())
             queries = transposed([(codes, lists.value_lengths().to_numpy(), askers)], len(seeds))
@@ -161,12 +164,12 @@ class ShardedIndex:
         mean_words = self._mean_words
 
         def run(texts: pa.Table, known: pa.Table, parts: Iterator) -> Iterable[Columns]:
-            terms, parts = pd.Index(known["term"].to_numpy()), list(parts)
-            coded = (own._replace(terms=terms.get_indexer(own.terms)) for own in map(_read, parts))
+            terms, parts = pd.Index(known["term"].to_numpy()), list(map(_read, parts))
+            coded = (own._replace(terms=terms.get_indexer(own.terms)) for own in parts)
             shared = (own.taking(np.flatnonzero(own.terms >= 0))[:3] for own in coded)
             queries, idf = transposed(shared, len(texts)), known["idf"].to_numpy()
-            texts = texts.sort_by("row")
-            return compute(texts, queries, _searcher(texts, terms, idf, parts, mean_words))
+            texts, used_up = texts.sort_by("row"), (parts.pop() for _ in range(len(parts)))
+            return compute(texts, queries, _searcher(texts, terms, idf, used_up, mean_words))
 
         self._shards, self._blocks = shards, 1
         self._move(texts.withColumns({"task": F.col("row") % shards, "asks": F.lit(False)}))
@@ -240,10 +243,10 @@ def _inverted(docs: DataFrame, lot_bytes: int) -> DataFrame:
 
 
 def _searcher(
-    texts: pa.Table, terms: Iterable, idf: np.ndarray, parts: Iterable[tuple], mean_words: float
+    texts: pa.Table, terms: Iterable, idf: np.ndarray, parts: Iterable[Lists], mean_words: float
 ) -> ShardSearch:
     rows, words = texts["row"].to_numpy(), texts["words"].to_numpy()
-    return ShardSearch(rows, words / mean_words, pd.Index(terms), idf, map(_read, parts))
+    return ShardSearch(rows, words / mean_words, pd.Index(terms), idf, parts)
 
 
 def _renumbering(old_slots: pd.Series) -> np.ndarray:
