@@ -28,7 +28,12 @@ from fundloom.operators.keys import look_up
 from fundloom.settings import TIDY_SHUFFLES, preferring
 from fundloom.sources.files import materialize, temporary_scratch
 
-_SPARING_DISK = TIDY_SHUFFLES | {"spark.sql.parquet.compression.codec": "zstd"}
+# The scratch tables are large, and their hashes and ids seldom repeat.
+_FOR_SCRATCH = TIDY_SHUFFLES | {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 # A round is poor if it places less than this share of the tokens that its windows had room for.
 _POOR_YIELD = 0.15
 
@@ -62,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     give no rows, and the result does not depend on how the input is partitioned.
     """
     texts = keyed_texts(docs)
-    with preferring(docs.sparkSession, _SPARING_DISK), temporary_scratch():
+    with preferring(docs.sparkSession, _FOR_SCRATCH), temporary_scratch():
         encoded = tokenise(texts, tokenizer_file, packing.end_id)
         encoded = encoded.withColumn("entry", F.monotonically_increasing_id())
         encoded = materialize(encoded, "tokens", lasting=True)
@@ -115,9 +120,7 @@ def _placements(rows: DataFrame, index: ShardedIndex, packing: Packing) -> Itera
     state = (f"tokens % {window} AS left", "CAST(NULL AS array<long>) AS members", *unopened)
     pool = rows.selectExpr("row", "doc", "words", "shard", "slot", *state).where("left > 0")
     census, poor_rounds = _Census(pool, window), 0
-    # A task that packs in turn holds its shard's queries as well as its lists.
-    last_words = packing.shard_words // 2
-    while census.size > last_words and census.tokens and poor_rounds < 2:
+    while census.size > packing.shard_words and census.tokens and poor_rounds < 2:
         room = packing.round_share * census.tokens
         fresh = census.seeds(room, F.lit(next_id), shortest=not poor_rounds)
         asks = F.col("filled").isNotNull() | fresh
@@ -130,7 +133,7 @@ def _placements(rows: DataFrame, index: ShardedIndex, packing: Packing) -> Itera
         before, census = census, _Census(pool, window)
         poor_rounds += before.tokens - census.tokens < _POOR_YIELD * room
 
-    shards = max(1, math.ceil(census.size / last_words))
+    shards = max(1, math.ceil(census.size / packing.shard_words))
 
     def finish(texts: pa.Table, queries: pa.ListArray, search: ShardSearch) -> Iterator[Columns]:
         ids = itertools.count(next_id + texts["task"][0].as_py(), shards)

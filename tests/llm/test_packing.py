@@ -128,7 +128,7 @@ def test_over_fifty_shards_seeds_get_their_best_unused_neighbour(spark):
 
 def test_ties_and_a_flood_of_one_row_are_packed_alike_under_any_partitioning(spark):
     texts = [prose("same", 20)] * 60 + [prose("flood", 20)] * 200 + [None] * 20
-    ids, packing = [*range(60), *[60] * 200, *range(61, 81)], Packing(256, 2, 12_000, passes=1)
+    ids, packing = [*range(60), *[60] * 200, *range(61, 81)], Packing(256, 2, 6000, passes=1)
     one, many = (
         sorted(pack_documents(docs, tokenizer_file(), packing).drop("ids").collect())
         for docs in (documents(spark, texts, ids, partitions=count) for count in (1, 5))
