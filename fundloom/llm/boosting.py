@@ -17,7 +17,7 @@ _BINS, _RIDGE = 32, 3.0
 class Boosting:
     """The number and depth of the trees, and the examples and features that each one draws."""
 
-    trees: int = 120
+    trees: int = 240
     depth: int = 5
     learning_rate: float = 0.25
     examples_per_tree: int = 6000

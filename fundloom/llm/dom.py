@@ -6,11 +6,15 @@ text, such as scripts, styles, form controls and hidden elements, is left out.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache, partial
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
+from fundloom.llm.element_names import NameModel
+
 # On labelled pages, the elements whose text belongs to the article carry this attribute.
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -55,19 +59,21 @@ CAPTION_KINDS = {
     "named_extra": "related|related articles|related posts|related stories|most read|share this|"
     "mehr zum thema|à lire aussi|te puede interesar",
 }
-FLAGS = {
-    name: 1 << bit
-    for bit, name in enumerate([*TAG_KINDS, *TOKEN_KINDS, "text", "root", "labelled"])
-}
+# A run of text that is such a caption has the flag "says_" and its kind. An element is "anchored"
+# if its id only repeats words of its heading.
+_OTHER_FLAGS = (*(f"says_{kind}" for kind in CAPTION_KINDS), "anchored", "text", "root", "labelled")
+FLAGS = {name: 1 << bit for bit, name in enumerate([*TAG_KINDS, *TOKEN_KINDS, *_OTHER_FLAGS])}
 
 _TAG_FLAGS = {tag: FLAGS[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _TOKEN_FLAGS = {word: FLAGS[kind] for kind, words in TOKEN_KINDS.items() for word in words.split()}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NAME_PART = f"(?:({'|'.join(sorted([*_TOKEN_FLAGS, *_NEUTRAL_TOKENS], reverse=True))})s?)"
 _JOINED_NAME = re.compile(f"{_NAME_PART}{_NAME_PART}?{_NAME_PART}?")
-_CAPTION_FLAGS = {
-    caption: FLAGS[kind] for kind, known in CAPTION_KINDS.items() for caption in known.split("|")
-}
+_CAPTIONS = {caption: kind for kind, known in CAPTION_KINDS.items() for caption in known.split("|")}
+_NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", LABEL_ATTRIBUTE}
+_PAGE_PARTS = ("named_content", "named_header")
+_MARGIN_NAMES = sum(FLAGS[kind] for kind in TOKEN_KINDS if kind not in _PAGE_PARTS)
+_RUNNING_TEXT = sum(FLAGS[kind] for kind in ("paragraph", "headline", "heading", "quotation"))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
@@ -85,18 +91,30 @@ _CLOSES = {
 }
 
 
+class Naming(NamedTuple):
+    """An element's names, the flags they give it, their log-odds, and the words of its id."""
+
+    names: tuple[tuple[str, ...], ...] = ()
+    flags: int = 0
+    least_odds: float = 0
+    greatest_odds: float = 0
+    anchor: frozenset[str] = frozenset()
+
+
 class Forest:
     """The nodes of some pages in document order.
 
     Node ``i`` has the descendants ``i + 1 .. ends[i] - 1``, and a page's root is its own parent.
-    ``texts`` is empty but for runs of text, whose white space is already collapsed.
+    ``texts`` is empty but for runs of text, whose white space is already collapsed. With a model of
+    ``names``, a name marks a margin only if the model takes it for one.
     """
 
-    def __init__(self, pages: Iterable[str]):
+    def __init__(self, pages: Iterable[str], names: NameModel | None = None):
         nodes: list[list] = []
+        read_names = cache(partial(_read_names, names))
         for html in pages:
-            _Reader(nodes).read(html)
-        self.texts = [node.pop() for node in nodes]
+            _Reader(nodes, read_names).read(html)
+        self.texts, self.namings = ([node.pop() for node in nodes] for _ in range(2))
         columns = np.array(nodes, np.int64).reshape(-1, 5).T
         self.parents, self.ends, self.flags, self.link_chars, self.controls = columns
 
@@ -122,13 +140,13 @@ class Forest:
 
 
 class _Reader(HTMLParser):
-    """Appends one page's nodes, each as [parent, end, flags, link characters, controls, text]."""
+    """Appends a page's nodes as [parent, end, flags, link characters, controls, naming, text]."""
 
     CDATA_CONTENT_ELEMENTS = _RAW_TEXT
 
-    def __init__(self, nodes: list[list]):
+    def __init__(self, nodes: list[list], read_names: Callable[[tuple], Naming]):
         super().__init__()
-        self._nodes, self._block = nodes, len(nodes)
+        self._nodes, self._block, self._read_names = nodes, len(nodes), read_names
         self._open: list[tuple[str, bool, bool]] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run, self._linked, self._hiding = [], 0, 0
@@ -163,13 +181,13 @@ class _Reader(HTMLParser):
             self._close_from(self._depth("p"))
         elif tag == "p" and self._open and self._open[-1][0] == "p":
             self._close_from(self._depth("p"))
-        flags, hidden = _read_attributes(attributes)
-        hidden = hidden or tag in _UNSEEN
-        is_block = tag in _TAG_FLAGS or "-" in tag or bool(flags & FLAGS["named_advert"])
+        naming = self._read_names(tuple(own for own in attributes if own[0] in _NAMING_ATTRIBUTES))
+        hidden = tag in _UNSEEN or any(map(_hides, attributes))
+        is_block = tag in _TAG_FLAGS or "-" in tag or self._stands_apart(naming)
         is_block = is_block and not hidden and not self._hiding
         if is_block:
             self._end_run()
-            self._block = self._add(flags | _TAG_FLAGS.get(tag, FLAGS["box"]))
+            self._block = self._add(naming.flags | _TAG_FLAGS.get(tag, FLAGS["box"]), naming=naming)
         self._hiding += hidden
         self._depths[tag].append(len(self._open))
         self._open.append((tag, is_block, hidden))
@@ -191,25 +209,36 @@ class _Reader(HTMLParser):
     def _depth(self, tag: str) -> int:
         return self._depths[tag][-1] if self._depths[tag] else -1
 
-    def _add(self, flags: int, linked: int = 0, text: str = "") -> int:
-        self._nodes.append([self._block, len(self._nodes) + 1, flags, linked, 0, text])
+    def _stands_apart(self, naming: Naming) -> bool:
+        """Whether an inline element is a node: an advert, or a margin outside running text."""
+        if not naming.flags & _MARGIN_NAMES:
+            return False
+        running = self._nodes[self._block][2] & _RUNNING_TEXT or "".join(self._run[-2:]).strip()
+        return bool(naming.flags & FLAGS["named_advert"]) or not running
+
+    def _add(self, flags: int, linked: int = 0, text: str = "", naming: Naming = Naming()) -> int:
+        self._nodes.append([self._block, len(self._nodes) + 1, flags, linked, 0, naming, text])
         return len(self._nodes) - 1
 
     def _end_run(self) -> None:
         if self._run:
             if text := _WHITE_SPACE.sub(" ", "".join(self._run)).strip(" "):
-                run = self._add(FLAGS["text"], min(self._linked, len(text)), text)
-                if flag := _CAPTION_FLAGS.get(text.strip("0123456789():, ").lower()):
-                    self._name_opened_box(run, flag)
+                self._read_as_title(self._add(FLAGS["text"], min(self._linked, len(text)), text))
             self._run, self._linked = [], 0
 
-    def _name_opened_box(self, caption: int, flag: int) -> None:
-        """Flag the element that starts with the caption, or with the heading that holds it."""
-        first, box = caption, self._block
-        if self._nodes[box][2] & FLAGS["heading"]:
-            first, box = box, self._nodes[box][0]
-        if first == box + 1 and self._nodes[box][2] & FLAGS["box"]:
-            self._nodes[box][2] |= flag
+    def _read_as_title(self, run: int) -> None:
+        """Let a run describe the heading that holds it, and the box that either of them opens."""
+        nodes, text = self._nodes, self._nodes[run][-1]
+        first, box = run, self._block
+        if nodes[box][2] & FLAGS["heading"]:
+            first, box = box, nodes[box][0]
+            for titled in (first, box) if first == box + 1 else (first,):
+                if (anchor := nodes[titled][-2].anchor) and anchor <= set(_words(text)):
+                    nodes[titled][2] |= FLAGS["anchored"]
+        if kind := _CAPTIONS.get(text.strip("0123456789():, ").lower()):
+            nodes[run][2] |= FLAGS[f"says_{kind}"]
+            if first == box + 1 and nodes[box][2] & FLAGS["box"]:
+                nodes[box][2] |= FLAGS[kind]
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -222,17 +251,27 @@ class _Reader(HTMLParser):
                 self._block = self._nodes[self._block][0]
 
 
-def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The flags that an element's attributes give it, and whether they hide it."""
-    flags, hidden = 0, False
-    for name, value in attributes:
-        if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(value or ""):
-                parts = _JOINED_NAME.fullmatch(token.lower())
-                for word in parts.groups() if parts else ():
-                    flags |= _TOKEN_FLAGS.get(word, 0)
-        elif name == LABEL_ATTRIBUTE:
-            flags |= FLAGS["labelled"]
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
-            hidden = True
-    return flags, hidden
+def _read_names(model: NameModel | None, attributes: tuple[tuple[str, str | None], ...]) -> Naming:
+    values = {attribute: value or "" for attribute, value in attributes}
+    flags = 0 if values.pop(LABEL_ATTRIBUTE, None) is None else FLAGS["labelled"]
+    names = tuple((own, *_words(name)) for own, value in values.items() for name in value.split())
+    odds = [model.log_odds(name) if model else 0.0 for name in names]
+    for (_, *words), own_odds in zip(names, odds):
+        for word in words:
+            flags |= _TOKEN_FLAGS.get(word, 0) & ~(_MARGIN_NAMES if own_odds > 0 else 0)
+    anchor = frozenset(_words(values.get("id", "")))
+    return Naming(names, flags, min(odds, default=0), max(odds, default=0), anchor)
+
+
+def _words(text: str) -> list[str]:
+    """The words in lower case, with known ones in the singular, and parted where run together."""
+    words = []
+    for token in map(str.lower, _TOKEN.findall(text)):
+        parts = _JOINED_NAME.fullmatch(token)
+        words += filter(None, parts.groups()) if parts else [token]
+    return words
+
+
+def _hides(attribute: tuple[str, str | None]) -> bool:
+    name, value = attribute
+    return name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))

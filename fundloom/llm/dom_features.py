@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from fundloom.llm.dom import TAG_KINDS, TOKEN_KINDS, Forest
+from fundloom.llm.dom import CAPTION_KINDS, TAG_KINDS, TOKEN_KINDS, Forest
 
 CONTENT_CUES = ("article", "main", "named_content")
 HEADER_CUES = ("header", "named_header")
@@ -33,7 +33,9 @@ def node_features(forest: Forest) -> np.ndarray:
     ]
 
     is_margin = forest.has(*MARGIN_CUES)
-    markup = [forest.has(name) for name in (*TAG_KINDS, *TOKEN_KINDS, "text")] + [is_margin]
+    markup = [forest.has(name) for name in (*TAG_KINDS, *TOKEN_KINDS, "text", "anchored")]
+    odds = np.array([(own.least_odds, own.greatest_odds) for own in forest.namings]).reshape(-1, 2)
+    markup += [is_margin, *odds.T]
 
     # A margin's name on a wrapper of the whole article, as in "with-sidebar", means nothing.
     ancestry = [depth, forest.above(is_margin & (headlines == 0) & ~forest.has(*CONTENT_CUES))]
@@ -42,6 +44,8 @@ def node_features(forest: Forest) -> np.ndarray:
         holder = forest.nearest(cue)
         described = (depth - depth[holder], page_share[holder], link_density[holder])
         ancestry += [np.where(cue[holder], value, 99) for value in described]
+    margin = forest.nearest(is_margin)
+    ancestry += [value[margin] for value in (*odds.T, forest.has("anchored"), headlines, runs)]
     branch = forest.nearest(headlines[parent] > 0)
     ancestry += [link_density[branch], runs[branch], chars[branch] / (runs[branch] + 1)]
     titled = np.bincount(parent, forest.has("headline"), len(parent)) > 0
@@ -70,9 +74,29 @@ def node_features(forest: Forest) -> np.ndarray:
     ]
     around = [value[up] for up in (parent, parent[parent]) for value in (link_density, page_share)]
     around += [forest.has(name)[parent] for name in ("paragraph", "headline", "heading", "box")]
+    around += _since_captions(forest, runs, headlines)
     return np.array([*subtree, *markup, *ancestry, *siblings, *page, *around], np.float32)
 
 
+def _since_captions(forest: Forest, runs: np.ndarray, headlines: np.ndarray) -> list[np.ndarray]:
+    """For each kind of caption, the runs and the headings since the nearest one before a node.
+
+    A caption reaches over its later siblings and all within them, as far as a headline.
+    """
+    by_parent, places = np.argsort(forest.parents, kind="stable"), np.arange(len(runs))
+    before = [np.append(0, np.cumsum(forest.has(name))) for name in ("text", "heading")]
+    features, latest = [], np.empty_like(places)
+    for kind in CAPTION_KINDS:
+        is_caption = (forest.below(forest.has(f"says_{kind}")) > 0) & (runs == 1) & (headlines == 0)
+        marks = np.where((is_caption | (headlines > 0))[by_parent], places, 0)
+        latest[by_parent] = by_parent[np.maximum.accumulate(marks)]
+        reached = is_caption[latest] & (forest.parents[latest] == forest.parents)
+        holder = forest.nearest(reached)
+        start = forest.ends[latest[holder]]
+        features += [np.where(reached[holder], own[:-1] - own[start], 9999) for own in before]
+    return features
+
+
 def _siblings(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """Each node's previous and next sibling, or -1."""
     later = np.where(forest.ends < forest.ends[forest.parents], forest.ends, -1)

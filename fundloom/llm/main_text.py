@@ -5,20 +5,23 @@ found exactly under the rule that a node can be kept only within a kept parent,
 does not survive the removal of its thread.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundloom.llm.boosting import BoostedTrees, Boosting, fit_trees
 from fundloom.llm.dom import Forest
 from fundloom.llm.dom_features import MARGIN_CUES, node_features
+from fundloom.llm.element_names import NameModel
 from fundloom.llm.frames import bounded_sample, draw
 from fundloom.llm.page_layouts import labelled_page
 from fundloom.llm.tasks import in_lots, map_rows, of_text
 from fundloom.llm.words import CHUNK_BYTES, whole_text
+from fundloom.sources.files import cached
 from fundloom.sources.tables import small_table
 
 _UNKNOWN = -1
@@ -28,18 +31,34 @@ _UNKNOWN = -1
 class Sampling:
     """The bounds of the training sample: pages of each kind, and nodes per page."""
 
-    labelled_pages: int = 800
+    labelled_pages: int = 1200
     unlabelled_pages: int = 200
     nodes_per_page: int = 400
 
 
+@dataclass(frozen=True)
+class Extractor:
+    """The model of element names, and the trees that weigh its opinion with all else."""
+
+    names: NameModel
+    trees: BoostedTrees
+
+    def main_texts(self, htmls: list[str]) -> list[str]:
+        """The kept blocks of each page, joined by single spaces."""
+        forest = Forest(htmls, self.names)
+        kept = decode(forest.parents, self.trees.log_odds(node_features(forest)))
+        runs = np.flatnonzero(kept & forest.has("text"))
+        by_page = np.split(runs, np.searchsorted(runs, np.flatnonzero(forest.has("root"))))[1:]
+        return [" ".join(forest.texts[run] for run in own) for own in by_page]
+
+
 def fit_extractor(
     pages: DataFrame,
     labelled: DataFrame | None = None,
     sampling: Sampling = Sampling(),
     boosting: Boosting = Boosting(),
-) -> BoostedTrees:
-    """Fit the trees to labelled pages, and to what the markup of ``pages`` leaves in no doubt.
+) -> Extractor:
+    """Fit both models to labelled pages, and to what the markup of ``pages`` leaves in no doubt.
 
     In the ``html`` of ``labelled``, the article's elements carry ``dom.LABEL_ATTRIBUTE``. By
     default the layouts of ``page_layouts`` are used.
@@ -50,15 +69,25 @@ def fit_extractor(
     else:
         labelled = bounded_sample(labelled, labelled.count(), sampling.labelled_pages, draw("html"))
     own = bounded_sample(pages, pages.count(), sampling.unlabelled_pages, draw("page_id"))
-    nodes = _examples(labelled, _marked_labels, sampling)
-    nodes = nodes.union(_examples(own, _evident_labels, sampling)).toArrow()
+    marked, unmarked = (
+        rows.select(whole_text("html").alias("html"), F.lit(rows is labelled).alias("marked"))
+        for rows in (labelled, own)
+    )
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    with cached(marked.union(unmarked).repartition(cores)) as sample:
+        named = _name_examples(sample, sampling).toArrow()
+        named = named.sort_by([("name", "ascending"), ("label", "ascending")])
+        words = [name.split() for name in named["name"].to_pylist()]
+        names = NameModel.fit(words, named["label"].to_numpy())
+        nodes = _node_examples(sample, names, sampling).toArrow()
     nodes = nodes.sort_by([("features", "ascending"), ("labels", "ascending")])
     labels = np.frombuffer(b"".join(nodes["labels"].to_pylist()), np.int8)
     features = np.frombuffer(b"".join(nodes["features"].to_pylist()), np.float32)
-    return fit_trees(features.reshape(max(len(labels), 1), -1).T.copy(), labels, boosting)
+    features = features.reshape(max(len(labels), 1), -1).T.copy()
+    return Extractor(names, fit_trees(features, labels, boosting))
 
 
-def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """Per row: page_id, url and ``text``, the kept blocks in page order, joined by single spaces.
 
     Character references are decoded, and ASCII white space is collapsed and trimmed. Null, empty or
@@ -68,11 +97,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
-        forest = Forest(htmls.to_pylist())
-        kept = decode(forest.parents, trees.log_odds(node_features(forest))) & forest.has("text")
-        runs = np.flatnonzero(kept)
-        by_page = np.split(runs, np.searchsorted(runs, np.flatnonzero(forest.has("root"))))[1:]
-        return pa.array([" ".join(forest.texts[run] for run in own) for own in by_page], htmls.type)
+        return pa.array(extractor.main_texts(htmls.to_pylist()), htmls.type)
 
     return pages.select("page_id", "url", of_text("html", extract, "string").alias("text"))
 
@@ -92,20 +117,39 @@ def decode(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     return np.array(kept, bool)
 
 
-def _examples(
-    pages: DataFrame, label: Callable[[Forest], np.ndarray], sampling: Sampling
-) -> DataFrame:
+def _name_examples(sample: DataFrame, sampling: Sampling) -> DataFrame:
+    """The names that decide something: those of elements whose parent holds article text."""
+
+    def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for forest, labels, by_page in _labelled_nodes(rows, None, sampling):
+            nodes = np.concatenate(by_page)
+            for node in nodes[labels[forest.parents[nodes]] == 1]:
+                yield from ((" ".join(name), labels[node]) for name in forest.namings[node].names)
+
+    return map_rows(sample, describe, "name string, label byte")
+
+
+def _node_examples(sample: DataFrame, names: NameModel, sampling: Sampling) -> DataFrame:
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lot in in_lots(rows, CHUNK_BYTES):
-            forest = Forest(page.html for page in lot)
-            features, labels = node_features(forest).T, label(forest).astype(np.int8)
-            for root in np.flatnonzero(forest.has("root")):
-                known = root + np.flatnonzero(labels[root : forest.ends[root]] != _UNKNOWN)
-                spaced = known[:: len(known) // sampling.nodes_per_page + 1]
-                yield features[spaced].tobytes(), labels[spaced].tobytes()
-
-    htmls = pages.select(whole_text("html").alias("html"))
-    return map_rows(htmls, describe, "features binary, labels binary")
+        for forest, labels, by_page in _labelled_nodes(rows, names, sampling):
+            features = node_features(forest).T
+            yield from ((features[nodes].tobytes(), labels[nodes].tobytes()) for nodes in by_page)
+
+    return map_rows(sample, describe, "features binary, labels binary")
+
+
+def _labelled_nodes(
+    rows: Iterator[tuple], names: NameModel | None, sampling: Sampling
+) -> Iterator[tuple[Forest, np.ndarray, list[np.ndarray]]]:
+    """Some pages at a time: their nodes, the labels of those, and each page's sample of them."""
+    for lot in in_lots(rows, CHUNK_BYTES):
+        forest = Forest((page.html for page in lot), names)
+        roots = np.flatnonzero(forest.has("root"))
+        marked = np.repeat([page.marked for page in lot], forest.ends[roots] - roots)
+        labels = np.where(marked, _marked_labels(forest), _evident_labels(forest)).astype(np.int8)
+        known = np.flatnonzero(labels != _UNKNOWN)
+        by_page = np.split(known, np.searchsorted(known, roots[1:]))
+        yield forest, labels, [own[:: len(own) // sampling.nodes_per_page + 1] for own in by_page]
 
 
 def _marked_labels(forest: Forest) -> np.ndarray:

@@ -1,15 +1,35 @@
 """The extractor's default training set: made-up pages in the layouts that sites commonly use.
 
 They range from semantic tags over named boxes to boxes without any hint, so that the trees learn to
-use markup where there is some, and density and position where there is none.
+use markup where there is some, and density and position where there is none. Many names mislead as
+they do on real sites, where the word for a margin also describes an article or names a topic.
 """
 
 import random
+import string
 
 from fundloom.llm.dom import CAPTION_KINDS, LABEL_ATTRIBUTE, TOKEN_KINDS
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut ".split()
 
+_MARGIN_WORDS = " ".join(list(TOKEN_KINDS.values())[2:]).split()
+# How a class tells what an element goes with or is filed under, rather than what it is.
+_DESCRIPTIONS = (
+    "has-{} has-{} with-{} with-{} no-{} without-{} allow-{} show-{} hide-{} tag-{} category-{} "
+    "topic-{} layout-{} {}-layout {}-open {}-closed {}-enabled {}-disabled {}-free"
+).split()
+# The words for margins that are also everyday words, and so turn up in headings and their anchors.
+_TOPIC_WORDS = (
+    "advertising alert banner complementary consent cookie copyright dialog discussion feedback "
+    "foot legal menu navigation notice popular rail recommended related response search share "
+    "sharing side social sponsor thread"
+).split()
+# What sites add to a name without changing its meaning.
+_AFFIXES = (
+    "site-{} page-{} post-{} article-{} main-{} top-{} bottom-{} left-{} right-{} user-{} {}-area "
+    "{}-bar {}-block {}-box {}-container {}-content {}-list {}-section {}-slot {}-wrapper"
+).split()
+
 
 def labelled_page(seed: int) -> str:
     """A page whose article text is marked with ``LABEL_ATTRIBUTE``."""
@@ -25,11 +45,15 @@ class _Layout:
         self._title_tag = self._random.choice(("h1", "h1", "h1", "h1", "h2"))
         self._linked_share = self._random.choice((0, 0, 0, 0.1, 0.35))
         self._paragraph_wrappers = self._random.choice((0, 0, 0, 0, 0, 0, 1, 2))
+        self._misleading = self._random.choice((0, 0, 0.3, 0.7))
 
     def page(self) -> str:
         inside = self._chance(0.35)
         after = self._some(0.45, self._comments, self._extra)
+        after += self._bare_comments() * self._chance(0.15)
         column = self._article(after if inside else "") + ("" if inside else after)
+        if self._chance(0.12):
+            return self._some(0.6, self._menu) + column + self._some(0.6, self._footer)
         column = self._some(0.2, self._menu, self._advert, self._notice) + column
         if self._chance(0.5):
             column = self._box(column, "main", "named_content")
@@ -54,15 +78,21 @@ class _Layout:
         parts = []
         for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14))):
             part = self._paragraph(tag) + self._some(0.2, self._inset)
+            if self._chance(self._misleading / 3):
+                part = self._topic(part)
             parts.append(self._box(part, "section") if self._chance(0.1) else part)
+            parts.append(self._some(0.1 * interruptions, self._bare_break))
             if self._name_chance:
                 breaks = self._advert, self._advert, self._extra, self._notice, self._sidebar
                 parts.append(self._some(0.15 * interruptions, *breaks, self._form))
-        body = "".join(parts)
+        body = "".join(parts) + self._some(0.1 * bool(self._name_chance), self._inline_margin)
         body = self._box(body, "div", "named_content") if self._chance(0.35) else body
+        if self._tag_chance + self._name_chance >= 1 and self._chance(self._misleading / 3):
+            beside = self._some(0.8, self._sidebar)
+            body = f'<div class="{self._invented()} {self._description()}">{body}{beside}</div>'
         if self._chance(0.1):
             return title + self._box(body + ending, "article", "named_content")
-        if self._chance(0.05 if self._tag_chance else 0.25):
+        if self._chance(0.15 if self._tag_chance else 0.25):
             return title + body + ending
         return self._box(
             title + body + self._some(0.1, self._footer) + ending, "article", "named_content"
@@ -74,6 +104,17 @@ class _Layout:
         wrappers = self._paragraph_wrappers
         return "<div>" * wrappers + self._kept(tag, " ".join(linked)) + "</div>" * wrappers
 
+    def _topic(self, paragraphs: str) -> str:
+        """A part of the article whose anchor is made from its title, and sounds like a margin."""
+        words = [self._invented() for _ in range(self._random.choice((0, 1, 1, 1, 2, 3)))]
+        words.insert(self._random.randint(0, len(words)), self._random.choice(_TOPIC_WORDS))
+        anchor, title = "-".join(words), " ".join(words).capitalize()
+        if len(words) > 1 and self._chance(0.3):
+            title = self._words(5) * self._chance(0.6)
+        if title and self._chance(0.5):
+            return f'<h2 id="{anchor}" {LABEL_ATTRIBUTE}>{title}</h2>{paragraphs}'
+        return f'<section id="{anchor}">{title and self._kept("h2", title)}{paragraphs}</section>'
+
     def _inset(self) -> str:
         kind = self._random.choice(("h2", "h2", "h3", "blockquote", "pre", "ul", "table", "figure"))
         if kind == "ul":
@@ -120,7 +161,29 @@ class _Layout:
     def _form(self) -> str:
         return f"<form>{self._heading()}{self._note(25)}<input><button>go</button></form>"
 
+    def _inline_margin(self) -> str:
+        name = self._name(self._random.choice(("named_notice", "named_advert", "named_extra")))
+        return f'<span class="{name}">{self._prose(25)}</span>'
+
+    def _bare_break(self) -> str:
+        """An interruption that only its caption gives away."""
+        if self._chance(0.5):
+            return f"<p>{self._caption('named_advert')}</p>"
+        return f"<h3>{self._caption('named_extra')}</h3><div>{self._links(8)}</div>"
+
     def _comments(self) -> str:
+        caption = f"<h3>{self._caption('named_comment')}</h3>"
+        heading = caption if self._chance(0.3) else self._heading()
+        return self._box(heading + self._thread(), "section", "named_comment", True)
+
+    def _bare_comments(self) -> str:
+        """A thread that has no box of its own, and only its caption to give it away."""
+        tag = self._random.choice(("h2", "h3", "h3", "p"))
+        plain = self._repeated(5, lambda: f"<p>{self._prose(self._paragraph_words)}</p>")
+        thread = plain if self._chance(0.5) else self._thread()
+        return f"<{tag}>{self._caption('named_comment')}</{tag}>{thread}"
+
+    def _thread(self) -> str:
         tag = self._random.choice(("div", "article", "li"))
         words = self._random.choice((20, 60, 150))
         signed = self._chance(0.7) or not self._name_chance
@@ -133,10 +196,7 @@ class _Layout:
             text = self._box(text, "div", text_kind) if text_kind else text
             return self._box(author + text, tag, kind)
 
-        caption = self._random.choice(CAPTION_KINDS["named_comment"].split("|"))
-        heading = f"<h3>{caption}</h3>" if self._chance(0.3) else self._heading()
-        thread = heading + self._repeated(6, comment) + self._some(0.3, self._form)
-        return self._box(thread, "section", "named_comment", True)
+        return self._repeated(6, comment) + self._some(0.3, self._form)
 
     def _box(
         self, inner: str, tag: str, kind: str | None = None, always_named: bool = False
@@ -145,13 +205,38 @@ class _Layout:
         named = kind and self._chance(
             bool(self._name_chance) if always_named else self._name_chance
         )
-        name = self._random.choice(TOKEN_KINDS[kind].split()) if named else ""
-        name += "-content" * (bool(named) and self._chance(0.1))
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        name, described = self._name(kind) if named else "", ""
+        if kind == "named_content" and self._chance(self._misleading):
+            described = self._description()
+        elif self._chance(0.1):
+            described = self._invented()
+        if name and self._chance(0.25):
+            return f'<{tag} id="{name}" class="{described}">{inner}</{tag}>'
+        if name and self._chance(0.15):
+            name = "-".join(self._random.sample((name, self._invented()), 2))
+        return f'<{tag} class="{name} {described}">{inner}</{tag}>'
+
+    def _name(self, kind: str) -> str:
+        word, other = self._random.choices(TOKEN_KINDS[kind].split(), k=2)
+        forms = ["{}", "{}", "{}", f"{{}}-{other}", *self._random.choices(_AFFIXES, k=2)]
+        if word not in _TOPIC_WORDS:
+            forms += [f"{self._invented()}-{{}}", f"{{}}-{self._invented()}"]
+        return self._random.choice(forms).format(word)
+
+    def _description(self) -> str:
+        word = self._random.choice(self._random.choice((["sidebar", "comments"], _MARGIN_WORDS)))
+        return self._random.choice(_DESCRIPTIONS).format(word)
+
+    def _invented(self) -> str:
+        return "".join(self._random.choices(string.ascii_lowercase, k=7))
+
+    def _caption(self, kind: str) -> str:
+        return self._random.choice(CAPTION_KINDS[kind].split("|"))
 
     def _wrapped(self, inner: str) -> str:
         for _ in range(self._random.choice((0, 0, 1, 2))):
-            name = self._random.choice(("", "", "", "", "content", "content", "with-sidebar"))
+            name = self._random.choice(("", "", "", "", "content", "content", self._description()))
+            name = self._name("named_margin") if self._chance(self._misleading / 8) else name
             tag = "form" if self._chance(0.03) else "div"
             inner = f'<{tag} class="{name}">{inner}</{tag}>'
         return inner

@@ -5,9 +5,9 @@ import itertools
 import numpy as np
 import pytest
 
-from fundloom.llm.boosting import Boosting, fit_trees
+from fundloom.llm.boosting import BoostedTrees, Boosting, fit_trees
 from fundloom.llm.dom import LABEL_ATTRIBUTE, Forest
-from fundloom.llm.main_text import decode, extract_main_text, fit_extractor
+from fundloom.llm.main_text import Extractor, decode, extract_main_text, fit_extractor
 from fundloom.llm.page_layouts import labelled_page
 from tests.llm.corpus import prose, records, table, with_clashing_columns
 
@@ -42,29 +42,55 @@ LAYOUTS = [
         <h2>More</h2><div><div><p>{TWO}</p></div></div></article><footer>© x</footer>""",
 ]
 
+HEAD, FIRST, SECOND = "<h1>Big news</h1>", f"<p>{ONE}</p>", f"<p>{TWO}</p>"
+# Markup whose names mislead, or whose margins have no box; and the heading between its paragraphs.
+MISLEADING = {
+    f'<article class="post has-comments">{HEAD}{FIRST}{SECOND}</article>': "",
+    f'{HEAD}<div class="layout has-sidebar">{FIRST}{SECOND}<aside>{OTHER}</aside></div>': "",
+    f"<article>{HEAD}{FIRST}<section id=government-response><h2>Government response</h2>{SECOND}"
+    "</section></article>": "Government response ",
+    f"<article>{HEAD}{FIRST}<section id=legal-status>{SECOND}</section></article>": "",
+    f"<article>{HEAD}{FIRST}<h2 id=side-effects>Side effects</h2>{SECOND}"
+    "</article>": "Side effects ",
+    f"<div>{HEAD}{FIRST}{SECOND}<h3>Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div>": "",
+    f"<article>{HEAD}{FIRST}{SECOND}<span class=cookie-notice>We use cookies.</span></article>": "",
+    f"<article>{HEAD}{FIRST}<p>Advertisement</p>{SECOND}</article>": "",
+}
+
 
 @pytest.fixture(scope="module")
-def trees(spark):
+def extractor(spark):
     return fit_extractor(table(spark, [], PAGES))
 
 
-def texts_of(spark, trees, htmls):
+def texts_of(spark, extractor, htmls):
     pages = table(spark, [(i, None, html) for i, html in enumerate(htmls)], PAGES)
-    return [row["text"] for row in records(extract_main_text(pages, trees))]
+    return [row["text"] for row in records(extract_main_text(pages, extractor))]
+
+
+def test_the_same_story_is_found_in_every_layout(spark, extractor):
+    assert texts_of(spark, extractor, LAYOUTS) == [f"Big news {ONE} More {TWO}"] * len(LAYOUTS)
+
+
+def test_misleading_names_lose_no_text_and_unboxed_margins_add_none(spark, extractor):
+    pages = [f"<nav>{LINKS}</nav>{markup}<footer>© x</footer>" for markup in MISLEADING]
+    expected = [f"Big news {ONE} {heading}{TWO}" for heading in MISLEADING.values()]
+    assert texts_of(spark, extractor, pages) == expected
 
 
-def test_the_same_story_is_found_in_every_layout(spark, trees):
-    assert texts_of(spark, trees, LAYOUTS) == [f"Big news {ONE} More {TWO}"] * len(LAYOUTS)
+def test_even_odds_drop_a_node(extractor):
+    undecided = Extractor(extractor.names, BoostedTrees(*np.empty((3, 0))))
+    assert undecided.main_texts([STORY]) == [""]
 
 
-def test_unseen_layouts_come_out_right(spark, trees):
+def test_unseen_layouts_come_out_right(spark, extractor):
     def marked_text(html):
         forest = Forest([html])
         marked = forest.has("text") & (forest.above(forest.has("labelled")) > 0)
         return " ".join(itertools.compress(forest.texts, marked))
 
     pages = [labelled_page(seed) for seed in range(10_000, 10_300)]
-    found = texts_of(spark, trees, [page.replace(LABEL_ATTRIBUTE, "") for page in pages])
+    found = texts_of(spark, extractor, [page.replace(LABEL_ATTRIBUTE, "") for page in pages])
     assert np.mean([text == marked_text(page) for text, page in zip(found, pages)]) > 0.85
 
 
@@ -124,5 +150,5 @@ def test_the_trees_learn_an_interaction():
     assert np.mean((trees.log_odds(examples[:, 4000:]) > 0) == labels[4000:]) > 0.94
 
 
-def test_no_rows_give_no_rows(spark, trees):
-    assert texts_of(spark, trees, []) == []
+def test_no_rows_give_no_rows(spark, extractor):
+    assert texts_of(spark, extractor, []) == []
