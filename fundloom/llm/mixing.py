@@ -41,10 +41,11 @@ class Mixture:
 def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Per document: doc_id, size, source_size, target, taken, copies and source. Sizes are words.
 
-    A null text has size 0, null is a source of its own, and a source without words gives nothing.
-    Rows that share a doc_id, even null, are one document, and the same one of them stands for it in
-    every run. Ties in size are ordered by a hash of the id. Other columns are ignored, and no rows
-    give no rows.
+    A null text has size 0. A very long one is counted whole and is never cut, so it is taken whole
+    or not at all. Null is a source of its own, and a source without words gives nothing. Rows that
+    share a doc_id, even null, are one document, and the same one of them stands for it in every
+    run. Ties in size are ordered by a hash of the id. Other columns are ignored, and no rows give
+    no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("digest"))

@@ -1,10 +1,13 @@
 """Targets worked out by hand, and how closely systematic sampling meets them."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from fundloom.llm.frames import draw
 from fundloom.llm.mixing import Mixture, mix_documents, plan_mixture
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashing_columns, words_of
 
@@ -32,6 +35,27 @@ def test_each_source_misses_its_target_by_less_than_one_document(spark, settings
     assert max(row["copies"] for row in plan) == 2
 
 
+def test_copies_are_those_of_plain_systematic_sampling(spark):
+    rng = random.Random(1)
+    sources = rng.choices(["a", "b", "c", None], [1, 9, 3, 4], k=200)
+    sizes = [rng.choice((0, 2, 2, 30)) for _ in sources]
+    docs = documents(spark, ["w " * size for size in sizes], sources=sources)
+    lots = docs.select("doc_id", F.xxhash64("doc_id", F.lit(0)), draw("source", F.lit(0)))
+    _, tie_breaks, offsets = zip(*sorted(lots.collect()))
+
+    weights, targets = {"a": 3, "b": 1, "c": 2, None: 3}, {}
+    totals = {name: sum(n for n, own in zip(sizes, sources) if own == name) for name in weights}
+    for name in sorted(weights, key=lambda name: totals[name] / weights[name]):
+        share = weights[name] / sum(weights[other] for other in weights if other not in targets)
+        targets[name] = min(share * (1.5 * sum(sizes) - sum(targets.values())), 2 * totals[name])
+    expected, reached = {}, {}
+    for i in sorted(range(200), key=lambda i: (sizes[i], tie_breaks[i])):
+        start = reached.get(sources[i], offsets[i])
+        reached[sources[i]] = start + targets[sources[i]] / totals[sources[i]]
+        expected[i] = math.floor(reached[sources[i]]) - math.floor(start)
+    assert {row["doc_id"]: row["copies"] for row in records(plan_mixture(docs))} == expected
+
+
 def test_named_weights_leave_out_other_sources(spark):
     docs = documents(spark, ["w w"] * 30, sources=["a", "b", None] * 10)
     plan = records(plan_mixture(docs, Mixture({"a": 2, None: 1}, total_share=0.5)))

@@ -1,6 +1,10 @@
 """The co-trained classifier on documents whose labels it has not seen."""
 
-from fundloom.llm.quality_classifier import CoTraining, classify_quality
+import numpy as np
+from pyspark.sql import functions as F
+
+from fundloom.llm.frames import draw
+from fundloom.llm.quality_classifier import VIEWS, CoTraining, _features, _matrix, classify_quality
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -30,6 +34,44 @@ def test_metadata_teaches_the_text_model_a_kind_of_junk_that_has_no_label(spark)
     assert all(row["content_score"] < 0.5 for row in together[800:])
 
 
+def test_the_scores_are_those_of_plain_co_training(spark):
+    good = np.arange(240) % 3 > 0
+    texts = [prose(i, 60) if good[i] else junk(i // 3) for i in range(240)]
+    sources = ["both" if i % 7 == 0 else ("farm", "press")[int(good[i])] for i in range(240)]
+    docs = documents(spark, texts, sources=sources)
+    labels = table(spark, [(i, int(good[i])) for i in range(120)], LABELS)
+    rows = _features(docs, labels, ["source"]).withColumn("lot", draw(F.col("doc_id")))
+    rows = rows.toArrow().sort_by("doc_id")
+    held_out, known = np.split(np.argsort(rows["lot"].to_numpy()[:120]), [30])
+
+    def fitted(features, chosen, truth, importance=1.0, prior=0.0):
+        design = np.column_stack((features, np.ones(240)))
+        weights = centre = np.append(np.full(design.shape[1] - 1, prior), 0)
+        for _ in range(60):
+            own, chances = design[chosen], 1 / (1 + np.exp(-design[chosen] @ weights))
+            slope = own.T @ (importance * (chances - truth[chosen])) + weights - centre
+            bend = own.T * importance * chances * (1 - chances) @ own + np.eye(len(weights))
+            weights = weights - np.linalg.solve(bend, slope) / 2
+        return design @ weights
+
+    def view_odds(view, taught, truth):
+        importance = np.repeat([1, 0.3], [len(known), len(taught)])
+        raw = fitted(_matrix(view, rows[view]), [*known, *taught], truth, importance)
+        return fitted(raw, held_out, good, prior=1)
+
+    def lesson(odds):
+        sure = (odds >= np.log(9 * 81 / 41)) | (odds <= -np.log(9))
+        return 120 + np.flatnonzero(sure[120:]), np.append(good[:120], odds[120:] > 0)
+
+    alone = [view_odds(view, [], good) for view in VIEWS]
+    assert all(len(lesson(odds)[0]) for odds in alone)
+    together = [view_odds(view, *lesson(odds)) for view, odds in zip(VIEWS, alone[::-1])]
+    combined = fitted(np.column_stack(together), held_out, good, prior=0.5)
+    found = records(classify_quality(docs, labels, CoTraining(["source"], rounds=1)))
+    scores = [row["score"] for row in found]
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-combined)), atol=1e-3)
+
+
 def test_useless_metadata_and_some_wrong_labels_do_no_harm(spark):
     texts = [junk(i) if i % 10 == 0 else prose(i) for i in range(900)]
     docs = documents(spark, [*texts, *ODD_TEXTS], sources=["a", "b", None] * 303)

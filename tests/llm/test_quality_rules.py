@@ -3,8 +3,15 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from fundloom.llm.quality_rules import estimate_accuracies, judge_documents, keep_good_documents
+from fundloom.llm.quality_rules import (
+    RULES,
+    Limits,
+    estimate_accuracies,
+    judge_documents,
+    keep_good_documents,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -51,6 +58,23 @@ def test_junk_goes_and_a_single_objection_is_outvoted(spark):
     assert rows[0]["objections"] == "sentences"
 
 
+def test_the_posterior_is_plain_bayes_and_keeps_a_document_at_the_limit(spark):
+    docs = documents(spark, [*map(junk, range(6)), *map(prose, range(20))])
+    votes = F.array(*(rule.vote(F.struct("*")) for rule in RULES)).alias("votes")
+    rows = records(judge_documents(docs).select("doc_id", "quality_probability", votes))
+    votes = np.array([row["votes"] for row in rows])
+    model = estimate_accuracies(votes, np.ones(len(votes)))
+
+    def likelihood(truth, right):
+        return np.select([votes == truth, votes == -truth], [right, 1 - right], 1).prod(axis=1)
+
+    good = model.good_share * likelihood(1, model.right_on_good)
+    bad = (1 - model.good_share) * likelihood(-1, model.right_on_bad)
+    found = [row["quality_probability"] for row in rows]
+    np.testing.assert_allclose(found, good / (good + bad), rtol=1e-6)
+    assert records(judge_documents(docs, limits=Limits(min_probability=found[0])))[0]["kept"]
+
+
 def test_a_clean_corpus_is_kept_whole_with_its_own_columns(spark):
     texts = [prose(0), prose(0), prose(1), *map(prose, range(2, 40)), None]
     docs = documents(spark, texts, ids=[7, 7, None, *range(10, 49)])
