@@ -1,7 +1,7 @@
 """News tables that take in responses and search hits, however late or repeated.
 
 A watermark would have to drop late rows to bound its state. These tables keep what they have seen
-in Parquet instead, and derive again only the groups that a batch touches.
+for good instead, and derive again only the groups that a batch touches.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,33 +11,30 @@ from fundloom.functions.dates import SECONDS_PER_HOUR, time_slot, utc_day
 from fundloom.models.scorers import SentimentModel
 from fundloom.operators.keys import having_keys, lacking_keys, look_up
 from fundloom.operators.keywords import with_keywords
-from fundloom.operators.news import HIT_ORDER, RESPONSE_ORDER, attribute, hit_articles
+from fundloom.operators.news import HIT_ORDER, hit_articles
 from fundloom.operators.phrases import PhraseMatcher
 from fundloom.operators.sentiment import daily_totals, with_sentiment
-from fundloom.sources.files import cached, materialize
+from fundloom.sources.files import materialize, temporary_scratch
 from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
-from fundloom.sources.responses import parse_responses, response_articles, unusable_responses
 from fundloom.sources.schemas import ARTICLE_KEY, BAR_KEY
-from fundloom.sources.tables import spread
 
 
 class LiveNews:
     """The first article of each ticker and link in any response, and the unusable responses."""
 
-    def __init__(self, store: Store, requests: DataFrame, keywords: PhraseMatcher):
+    def __init__(self, store: Store, keywords: PhraseMatcher):
         self.articles = KeyedTable(store["live_news"], ARTICLE_KEY)
         self.set_aside = Ledger(store["live_unusable_responses"], ["response_id"])
-        self._requests = requests
         self._keywords = keywords
 
-    def merge(self, responses: DataFrame) -> None:
-        """Take in raw responses. An article that was fetched earlier replaces a stored one."""
-        with cached(parse_responses(spread(responses))) as parsed:
-            self.set_aside.add(unusable_responses(parsed))
-            found = attribute(response_articles(parsed), self._requests)
-            first = self.articles.winners(found, ["fetched_at", *RESPONSE_ORDER])
-            self.articles.upsert(with_keywords(first, self._keywords))
+    def apply(self, changes: DataFrame) -> None:
+        """Store a batch of ``first_article_changes``, without looking at the stored articles."""
+        changes = materialize(changes, "changes")
+        response = ("response_id", "query", "fetched_at", "outcome", "message")
+        self.set_aside.add(changes.where("outcome != 'ok'").select(*response))
+        articles = changes.where("outcome = 'ok'").drop("outcome", "message")
+        self.articles.upsert(with_keywords(articles, self._keywords))
 
 
 class Sightings:
@@ -48,14 +45,29 @@ class Sightings:
         self.links = KeyedTable(store["sighted_links"], ARTICLE_KEY)
 
     def merge(self, hits: DataFrame) -> None:
-        """Take in search hits: insert new links and update known ones."""
-        self._hits.add(hits.select(*ARTICLE_KEY, *HIT_ORDER, "title"))
-        self.links.follow(self._hits, self._touched_links)
+        """Take in search hits: insert new links and update known ones.
 
-    def _touched_links(self, seen: int) -> DataFrame:
-        hits = self._hits.changes(seen)
-        if seen:
-            hits = self._hits.matching(hits.select(*ARTICLE_KEY))
+        The stored hits of their links are fetched once, and serve to drop repeats and to count.
+        """
+
+        def touched_links(seen: int) -> DataFrame:
+            new = self._hits.changes(seen)
+            return self._summed(new.unionByName(having_keys(known, new.select(*ARTICLE_KEY))))
+
+        self.links.follow(self._hits, self._links_of_stopped_merge)
+        hits = hits.select(*ARTICLE_KEY, *HIT_ORDER, "title")
+        with temporary_scratch():
+            known = hits.limit(0)
+            if self._hits.version:
+                known = materialize(self._hits.matching(hits.select(*ARTICLE_KEY)), "known-hits")
+            self._hits.upsert(self._hits.winners(hits, (), known))
+            self.links.follow(self._hits, touched_links)
+
+    def _links_of_stopped_merge(self, seen: int) -> DataFrame:
+        return self._summed(self._hits.matching(self._hits.changes(seen).select(*ARTICLE_KEY)))
+
+    @staticmethod
+    def _summed(hits: DataFrame) -> DataFrame:
         hit = F.struct(*HIT_ORDER, "title")
         first, last = F.min(hit), F.max(hit)
         return hits.groupBy(*ARTICLE_KEY).agg(
@@ -76,9 +88,10 @@ class DailySentiment:
     ``vacated``, because an earlier hit took its place, is summed again from the stored articles.
     """
 
-    def __init__(self, store: Store, model: SentimentModel):
-        self.articles = KeyedTable(store["live_scored_articles"], ARTICLE_KEY)
-        self.days = KeyedTable(store["live_daily_sentiment"], BAR_KEY, ["date", "ticker"])
+    def __init__(self, store: Store, model: SentimentModel, name: str = "live"):
+        self._scored = store[f"{name}_scored_articles"]
+        self.articles = KeyedTable(self._scored, ARTICLE_KEY)
+        self.days = KeyedTable(store[f"{name}_daily_sentiment"], BAR_KEY, ["date", "ticker"])
         self._model = model
 
     def totals(self) -> DataFrame:
@@ -87,10 +100,26 @@ class DailySentiment:
 
     def merge(self, hits: DataFrame) -> None:
         """Score only the hits that are new or precede a stored one, and correct their days."""
-        scored = with_sentiment(hit_articles(self._winners(hits)), self._model)
-        self.articles.upsert(scored.withColumn("day", utc_day("date")))
+        self._score(hit_articles(self._winners(hits)))
+        self.days.follow(self.articles, self._touched_days)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Like ``merge``, for a store that only one stream of ``first_hit_changes`` feeds.
+
+        The stream knows which hits are new, so no stored article has to be looked up for that. The
+        number of the batch is committed with its articles, which keeps a replay from adding twice.
+        """
+        if self._scored.exists() and self._scored.current().notes["batch"] == batch:
+            # The stream still has to see the rows pass, to commit its own state.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self._score(changes, batch=batch)
         self.days.follow(self.articles, self._touched_days)
 
+    def _score(self, articles: DataFrame, **notes: int) -> None:
+        scored = with_sentiment(articles, self._model)
+        self.articles.upsert(scored.withColumn("day", utc_day("date")), **notes)
+
     def _winners(self, hits: DataFrame) -> DataFrame:
         if not self.articles.version:
             first = self.articles.winners(hits, HIT_ORDER)

@@ -70,10 +70,10 @@ def outstanding_requests(requests: DataFrame, responses: DataFrame) -> DataFrame
     return ranked.select("query", "priority", *plan.columns[1:])
 
 
-def attribute(articles: DataFrame, requests: DataFrame) -> DataFrame:
+def attribute(articles: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     """Hand each response article to every fund that asked for its phrase."""
     askers = requests.select("query", "ticker", "query_pos", "query_type")
-    return look_up(articles, askers, ["query"], "inner")
+    return look_up(articles, askers, ["query"], how)
 
 
 def hit_articles(hits: DataFrame) -> DataFrame:

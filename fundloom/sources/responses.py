@@ -45,8 +45,12 @@ def unusable_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome").isin(*UNUSABLE_OUTCOMES)).drop("articles").distinct()
 
 
-def response_articles(parsed: DataFrame) -> DataFrame:
-    """One typed row per article, with its place in the response from 0."""
+def response_articles(parsed: DataFrame, outer: bool = False) -> DataFrame:
+    """One typed row per article, with its place in the response from 0.
+
+    With ``outer``, a response without articles keeps one row, and all have outcome and message.
+    """
+    explode, kept = (F.posexplode_outer, ["outcome", "message"]) if outer else (F.posexplode, [])
 
     def member(path: str) -> Column:
         return F.try_variant_get("article", f"$.{path}", "string")
@@ -56,7 +60,8 @@ def response_articles(parsed: DataFrame) -> DataFrame:
         "response_id",
         "query",
         "fetched_at",
-        F.posexplode("articles").alias("result_pos", "article"),
+        explode("articles").alias("result_pos", "article"),
+        *kept,
     )
     return elements.select(
         "response_id",
@@ -68,6 +73,7 @@ def response_articles(parsed: DataFrame) -> DataFrame:
         member("description").alias("desc"),
         member("url").alias("link"),
         "fetched_at",
+        *kept,
     ).withColumn("date", parse_instant("date"))
 
 

@@ -11,12 +11,12 @@ from fundloom.incremental.news import Bursts, DailySentiment, KeywordWindows, Li
 from fundloom.incremental.prices import LatestFeatures
 from fundloom.models.scorers import SentimentModel
 from fundloom.plans.inputs import Inputs
-from fundloom.settings import STATE_ON_DISK, preferring
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
 from fundloom.sources.tables import stream_table
+from fundloom.streaming.first_rows import first_article_changes, first_hit_changes
 from fundloom.streaming.moves import headlines_of_moves, lanes_for
-from fundloom.streaming.runner import FILES_PER_BATCH, merging, run_stream
+from fundloom.streaming.runner import FILES_PER_BATCH, merging, merging_numbered, run_stream
 
 
 def stream_news_ingest(
@@ -32,9 +32,10 @@ def stream_news_ingest(
     Each ticker and link keeps its earliest fetched article, even if that one arrives last.
     """
     inputs, outputs = Inputs(spark, data_dir), Store(spark, store)
-    news = LiveNews(outputs, inputs.requests(), inputs.keywords())
+    news = LiveNews(outputs, inputs.keywords())
     responses = stream_table(spark, data_dir, "news_responses", files_per_batch)
-    run_stream(merging(responses, news.merge), outputs, "news", poll_seconds)
+    changes = first_article_changes(responses, inputs.requests())
+    run_stream(merging(changes, news.apply), outputs, "first_articles", poll_seconds)
     return news.articles.read().select(*NEWS_COLUMNS, "fetched_at")
 
 
@@ -52,9 +53,9 @@ def stream_daily_sentiment(
     A hit that precedes the stored one for its link takes its place in the totals.
     """
     outputs = Store(spark, store)
-    sentiment = DailySentiment(outputs, model or Inputs(spark, data_dir).word_model())
-    hits = stream_table(spark, data_dir, "news_hits", files_per_batch)
-    run_stream(merging(hits, sentiment.merge), outputs, "sentiment", poll_seconds)
+    sentiment = DailySentiment(outputs, model or Inputs(spark, data_dir).word_model(), "streamed")
+    changes = first_hit_changes(stream_table(spark, data_dir, "news_hits", files_per_batch))
+    run_stream(merging_numbered(changes, sentiment.apply), outputs, "first_hits", poll_seconds)
     return sentiment.totals()
 
 
@@ -142,6 +143,5 @@ def stream_news_price_join(
     )
     path = f"{outputs.path}/move_headlines"
     appending = matches.writeStream.format("parquet").option("path", path)
-    with preferring(spark, STATE_ON_DISK):
-        run_stream(appending, outputs, "moves", poll_seconds)
+    run_stream(appending, outputs, "moves", poll_seconds)
     return spark.read.schema(matches.schema).parquet(path)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fundloom.settings import STATE_ON_DISK, preferring
 from fundloom.sources.files import temporary_scratch
 from fundloom.sources.outputs import Store
 
@@ -17,18 +18,26 @@ def run_stream(writer: DataStreamWriter, store: Store, name: str, poll_seconds:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{store.path}/_progress/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with preferring(store.spark, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", f"{store.path}/_progress/{name}").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def merging(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each batch to ``merge``. After a stop, the last may be handed again."""
+    return merging_numbered(stream, lambda batch, _: merge(batch))
 
-    def merge_and_tidy(batch: DataFrame, _: int) -> None:
+
+def merging_numbered(
+    stream: DataFrame, merge: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Like ``merging``, with the number of the batch. An aggregation hands over what changed."""
+
+    def merge_and_tidy(batch: DataFrame, number: int) -> None:
         with temporary_scratch():
-            merge(batch)
+            merge(batch, number)
 
-    return stream.writeStream.foreachBatch(merge_and_tidy)
+    return stream.writeStream.outputMode("update").foreachBatch(merge_and_tidy)

@@ -187,6 +187,15 @@ def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, empty_dir, sto
     assert sum(values(sentiment.totals(), "n_articles")) == size + 1
 
 
+def test_scattered_hits_take_one_scan_of_the_sightings(spark, store):
+    size, sightings = 20_000, Sightings(Store(spark, store))
+    sightings.merge(frame(spark, "news_hits", [hit(n, f"link{n}") for n in range(size)]))
+    again = [hit(size + n, f"link{n}", fetched=9) for n in range(0, size, 50)]
+    batch = frame(spark, "news_hits", [*again, hit(0, "link0")])
+    assert rows_read(spark, partial(sightings.merge, batch)) < 1.2 * size
+    assert sorted(values(sightings.links.read().where("n_hits > 1"), "n_hits")) == [2] * len(again)
+
+
 def test_one_old_restated_bar_does_not_widen_the_scan_to_all_later_history(spark, store):
     size, prices = 200_000, (f"1D AS {name}" for name in BAR_VALUES)
     keys = ("string(id % 400) AS ticker", "date_add(DATE '2024-01-01', int(id div 400)) AS date")

@@ -1,5 +1,6 @@
 """Streams reach their defined result from files that land out of order, twice and across stops."""
 
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,18 +11,26 @@ from pyspark.errors import StreamingQueryException
 
 from fundloom.catalog import JOBS
 from fundloom.sources import keyed_table
+from fundloom.sources.keyed_table import Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import INPUT_TABLES
 from fundloom.streaming import moves
 from tests.support import (
+    RecordingModel,
+    arrow_table,
     assert_same_rows,
+    day,
     defined_result,
     frame,
     hit,
     land,
+    moment,
+    rows_read,
     run_sql,
     shuffled_batches,
     stopping_before_commit,
+    tuples,
+    values,
 )
 
 # A modification time that a file restored from an old backup might have.
@@ -30,7 +39,7 @@ LONG_AGO = 1_000_000_000
 # Each stream, the table it reads, and the last output that it commits for a batch.
 STREAMS = [
     ("stream_news_ingest", "news_responses", "live_news"),
-    ("stream_daily_sentiment", "news_hits", "live_daily_sentiment"),
+    ("stream_daily_sentiment", "news_hits", "streamed_daily_sentiment"),
     ("stream_price_features", "bar_feed", "latest_features"),
     ("stream_keyword_windows", "news_hits", "keyword_windows"),
     ("stream_news_bursts", "news_hits", "news_bursts"),
@@ -76,6 +85,61 @@ def test_sieving_a_large_store_changes_nothing(
     assert_same_rows(result, defined_result(awkward_dir, name))
 
 
+def many_hits(numbers, fetched):
+    def published(n):
+        return fetched - 24 * (n % (3 if fetched else 50))
+
+    return [hit(n, f"link{n}", f"T{n % 3}", fetched, published(n)) for n in numbers]
+
+
+def many_responses(numbers, fetched):
+    pages = (numbers[start : start + 50] for start in range(0, len(numbers), 50))
+    bodies = {
+        page[0]: json.dumps({"status": "ok", "articles": [{"url": f"link{n}"} for n in page]})
+        for page in pages
+    }
+    rows = [(-1, None), *bodies.items()]
+    return [
+        {"response_id": n + fetched, "query": "T0 ETF", "fetched_at": moment(fetched), "body": body}
+        for n, body in rows
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [(*STREAMS[0][:2], many_responses), (*STREAMS[1][:2], many_hits)],
+)
+def test_scattered_links_do_not_scan_the_stored_articles(
+    spark, empty_dir, tmp_path, store, name, table, rows
+):
+    size, data_dir = 30_000, copy_static_tables(empty_dir, tmp_path, table, "fund_universe")
+    land(data_dir, "fund_universe", arrow_table("fund_universe", [("T0", "2024-01-01", None)]))
+    land(data_dir, table, arrow_table(table, rows(range(size), 0)))
+    JOBS[name](spark, data_dir, store=store)
+
+    # Three in four of these 400 links are known.
+    land(data_dir, table, arrow_table(table, rows(range(0, size + 10_000, 100), 24)))
+    assert rows_read(spark, lambda: JOBS[name](spark, data_dir, store=store)) < size / 10
+    result = JOBS[name](spark, data_dir, store=store)
+    if table == "news_hits":
+        assert sum(values(result, "n_articles")) == size + 100
+    else:
+        set_aside = Ledger(Store(spark, store)["live_unusable_responses"], ["response_id"]).read()
+        assert tuples(set_aside, "response_id", "outcome") == [(-1, "failed"), (23, "failed")]
+        assert result.count() == size + 100
+
+
+def test_an_earlier_hit_moves_its_article_and_only_first_hits_are_scored(spark, tmp_path, store):
+    (tmp_path / "texts").mkdir()
+    model, late = RecordingModel(tmp_path / "texts"), hit(2, "a", fetched=9, published=24)
+    batches = [[late], [late, hit(3, "a", fetched=20, title="later")], [hit(1, "a", title="early")]]
+    for batch, counted_on in zip(batches, (1, 1, 0)):
+        land(tmp_path, "news_hits", arrow_table("news_hits", batch))
+        totals = JOBS["stream_daily_sentiment"](spark, str(tmp_path), store=store, model=model)
+        assert tuples(totals, "date", "n_articles") == [(day(counted_on), 1)]
+    assert model.texts() == ["early", "up"]
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path, store):
     name, output = "stream_price_features", Store(spark, store)["latest_features"]
     first, second = shuffled_batches(awkward_dir, "bar_feed", 2)
