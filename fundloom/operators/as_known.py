@@ -3,7 +3,7 @@
 A late or corrected bar changes the windows of its neighbours, so each arrival sees its own version
 of the history. A ticker's arrivals cut time into epochs, and of a bar's deliveries in one epoch
 only the last can ever be seen. The calendar therefore bounds what is left, however often a bar is
-delivered.
+delivered. Of that only real changes are kept, so a vendor may resend the whole history every day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ def features_on_arrival(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     Both tables hold clean bars. ``n_revised`` counts the bars up to its date that arrived later or
     ended up with another price.
     """
-    views = _versions(history, deliveries).groupBy("ticker").agg(
+    views = visible_versions(history, deliveries).groupBy("ticker").agg(
         F.expr(
             "sort_array(collect_list(struct(date, epoch, until, adj_close, is_final))) AS versions"
         ),
@@ -60,14 +60,14 @@ def features_on_arrival(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _versions(history: DataFrame, deliveries: DataFrame) -> DataFrame:
+def visible_versions(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each price that some arrival sees, from its ``epoch`` on and ``until`` the next one's."""
     deliveries = deliveries.select(*BAR_KEY, "adj_close", "fetched_at", "bar_id")
     firsts = deliveries.groupBy(*BAR_KEY).agg(F.min("fetched_at").alias("known_at"))
     times = firsts.groupBy("ticker").agg(F.sort_array(F.collect_set("known_at")).alias("times"))
     timed = (
         look_up(deliveries, times, ["ticker"])
-        .withColumn("epoch", F.expr("size(filter(times, time -> time < fetched_at))"))
+        .withColumn("epoch", _count_below(F.col("times"), F.col("fetched_at")))
         .withColumn("known_at", F.get("times", F.col("epoch")))
         .drop("times")
     )
@@ -76,14 +76,28 @@ def _versions(history: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     bar = Window.partitionBy(*BAR_KEY).orderBy("epoch")
     whole = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = {
-        "until": F.lead("epoch", default=2**31 - 1).over(bar),
+    marks = {
         "is_arrival": (F.col("epoch") >= 0) & (F.lag("epoch", default=-1).over(bar) < 0),
+        "is_repeat": F.struct("adj_close").eqNullSafe(F.lag(F.struct("adj_close")).over(bar)),
         "is_final": F.col("adj_close").eqNullSafe(F.last("adj_close").over(whole)),
+    }
+    spans = {
+        "until": F.lead("epoch", default=2**31 - 1).over(bar),
         "n_final": F.dense_rank().over(Window.partitionBy("ticker").orderBy("date")),
     }
-    both = seen.unionByName(stored, allowMissingColumns=True)
-    return both.repartition("ticker").withColumns(spans)
+    both = seen.unionByName(stored, allowMissingColumns=True).repartition("ticker")
+    return both.withColumns(marks).where("is_arrival OR NOT is_repeat").withColumns(spans)
+
+
+def _count_below(ordered: Column, limit: Column) -> Column:
+    """How many elements of a sorted array are less than the limit, by bisection."""
+
+    def widened(count: Column, bit: Column) -> Column:
+        wider = count + F.pow(2, bit).cast("int")
+        return F.when(F.try_element_at(ordered, wider) < limit, wider).otherwise(count)
+
+    bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+    return F.aggregate(bits, F.lit(0), widened)
 
 
 def _last(rows: int) -> Column:
