@@ -7,6 +7,7 @@ from fundloom.operators import comovement, risk, signals
 from fundloom.operators.features import channel, drawdown, momentum, trend, volume
 from fundloom.operators.neighbours import nearest_peers
 from fundloom.operators.returns import simple_returns, volatility
+from fundloom.operators.trend_search import best_trend_rules
 from fundloom.plans.inputs import Inputs
 
 
@@ -18,6 +19,14 @@ def trend_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.flag_spells(Inputs(spark, data_dir).features(trend()))
 
 
+def tune_trend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick each fund's best of 190 moving-average pairs every month, judged by earlier months only.
+
+    What the pick then earns, beside the 20/50 pair and plain holding, shows whether tuning pays.
+    """
+    return best_trend_rules(Inputs(spark, data_dir).histories())
+
+
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each fund's forward returns with each trend and breakout flag off and on.
 

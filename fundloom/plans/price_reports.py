@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators import explore, features, quality, returns
+from fundloom.operators.adjustments import adjusted_bars
 from fundloom.operators.as_known import features_on_arrival
 from fundloom.operators.bars import bar_versions, clean_bars, is_mergeable, to_monthly
 from fundloom.operators.rolling import Features, ticker_history
@@ -182,6 +183,14 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_monthly(Inputs(spark, data_dir).bars())
 
 
+def adjust_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the stored bars on the adjusted basis of vendor downloads, naming each adjustment.
+
+    That makes them comparable with the feed, and recovers the splits and payouts behind them.
+    """
+    return adjusted_bars(Inputs(spark, data_dir).bars())
+
+
 def _feature_report(spark: SparkSession, data_dir: str, *sets: Features) -> DataFrame:
     names = (name for family in sets for name in family.columns)
     return Inputs(spark, data_dir).features(*sets).select(*BAR_KEY, *names)

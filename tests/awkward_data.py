@@ -84,7 +84,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "price_files": [
             (number, f"{number}.csv", _price_file(random, number)) for number in range(60)
         ],
-        "daily_bars": _daily_bars(random),
+        "daily_bars": _daily_bars(random) + _long_series(),
         "bar_feed": _with_copies(random, [_delivery(random, number) for number in range(900)]),
         "news_responses": _with_copies(
             random, [_response(random, number) for number in range(120)]
@@ -142,6 +142,12 @@ def _daily_bars(random: Random) -> list[dict]:
     return rows
 
 
+def _long_series() -> list[dict]:
+    """A fund with over a year of prices that swing, rest, and are now and then missing."""
+    prices = (None if n % 97 == 96 else 20.0 + min(abs(n % 70 - 35), 25) for n in range(380))
+    return [{"ticker": "LONG", "date": day(n), "adj_close": p} for n, p in enumerate(prices)]
+
+
 def _delivery(random: Random, bar_id: int) -> dict:
     date = _sometimes(
         random, 0.3, (None, day(120), day(360), day(361)), day(random.randrange(355, 425))

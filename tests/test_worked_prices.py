@@ -3,7 +3,8 @@
 import datetime as dt
 import math
 
-from tests.support import about, bar_rows, day, delivery, moment, tuples
+from fundloom.operators.as_known import features_on_arrival, visible_versions
+from tests.support import about, bar_rows, day, delivery, moment, tuples, values
 
 NAN = math.nan
 LOG_2 = math.log(2)
@@ -194,6 +195,50 @@ def test_a_bar_sees_neither_a_later_correction_nor_a_late_neighbour(run):
     )
 
 
+def test_a_history_that_is_resent_daily_keeps_only_its_real_changes(spark):
+    days = 1000
+    feed = spark.range(days).selectExpr("id AS run", "explode(sequence(0, id)) AS bar").selectExpr(
+        "'A' AS ticker",
+        "date_add(DATE '2024-01-01', int(bar)) AS date",
+        "double(IF(bar = 3 AND run >= 700, 1, 100 + bar)) AS adj_close",
+        "timestamp_seconds(run * 86400) AS fetched_at",
+        f"run * {days} + bar AS bar_id",
+    )
+    assert visible_versions(feed.limit(0), feed).count() == days + 1
+    revised = values(features_on_arrival(feed.limit(0), feed), "n_revised", "date")
+    assert revised == [0] * 3 + [1] * 697 + [0] * 300
+
+
+def test_a_change_of_the_adjustment_is_named_even_across_a_hole(run):
+    closes = [(100.0, 40.0), (80.0, 40.0), (0.0, 40.0), (40.0, NAN), (50.0, 27.5), (50.0, 27.5275)]
+    closes += [(50.0, 27.0), (100.0, 27.0)]
+    bars = [
+        {"ticker": "A", "date": day(n), "open": 10.0, "close": close, "adj_close": adjusted}
+        for n, (close, adjusted) in enumerate(closes)
+    ]
+    result = run("adjust_price_history", daily_bars=bars)
+    assert tuples(result, "date", "open", "close", "ratio", "action", "payout") == about(
+        (day(0), 4, 40, None, None, None),
+        (day(1), 5, 40, 1.25, "split", None),
+        (day(2), None, 40, None, None, None),
+        (day(3), None, None, None, None, None),
+        (day(4), 5.5, 27.5, 1.1, "payout", 80 / 11),
+        (day(5), 5.5055, 27.5275, 1.001, None, None),
+        (day(6), 5.4, 27, 27 / 27.5275, "unexplained", None),
+        (day(7), 2.7, 27, 0.5, "reverse_split", None),
+    )
+
+
+def test_a_trend_rule_is_chosen_from_the_past_and_ties_go_to_the_shortest(run):
+    # The price doubles on days 230 and 265, and halves on day 280. October begins on day 274.
+    prices = [1.0] * 230 + [2.0] * 35 + [4.0] * 15 + [2.0] * 5
+    bars, october = bar_rows("A", prices) + bar_rows("B", [0.1] * 280), dt.date(2024, 10, 1)
+    assert tuples(run("tune_trend_windows", daily_bars=bars)) == about(
+        ("A", october, 10, 40, 74, LOG_2, -LOG_2, -LOG_2, -LOG_2),
+        ("B", october, 10, 20, 74, 0, 0, 0, 0),
+    )
+
+
 def test_a_portfolio_pays_for_turnover_and_an_absent_pick_earns_nothing(run):
     bars = bar_rows("A", [1.0, 2.0, 1.0]) + on_days("B", {0: 1.0, 2: 9.0})
     result = run("backtest_signal_portfolios", daily_bars=bars)
