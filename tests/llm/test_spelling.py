@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import numpy as np
@@ -21,7 +21,12 @@ def one_edit_apart(one, other):
 
 def plain_variants(counts: Counter):
     counts = {word: n for word, n in counts.items() if len(word) >= 6 and n >= 5}
-    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    # One edit leaves either the first or the last three of six characters alone.
+    heads, tails = defaultdict(set), defaultdict(set)
+    for word in counts:
+        heads[word[:3]].add(word)
+        tails[word[-3:]].add(word)
+    near = {w: [o for o in heads[w[:3]] | tails[w[-3:]] if one_edit_apart(w, o)] for w in counts}
     best = {w: min(own, key=lambda o: (-counts[o], o)) for w, own in near.items() if own}
     forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
     for word in sorted(counts):
