@@ -21,7 +21,7 @@ K1, B = 1.2, 0.75
 WEIGHT_UNIT = 2.0**-10
 
 # A list that holds more than this share of a shard's texts becomes a full row, to look texts up in.
-_LONG_SHARE = 1 / 20
+_LONG_SHARE = 1 / 12
 # The unread lists' bounds add up to this share of a first floor. More lets too many texts by.
 _UNREAD_SHARE = 0.55
 _SCORES_AT_ONCE = 1 << 19
@@ -81,13 +81,15 @@ def transposed(lists: Iterable[tuple], count: int) -> pa.ListArray:
 
     Terms and texts are both numbered from 0.
     """
-    gathered = bytearray()
-    for terms, lengths, texts in lists:
-        gathered += (texts.astype(np.int64) << 32 | terms.repeat(lengths)).tobytes()
-    pairs = np.frombuffer(gathered, np.int64)
-    pairs.sort()
-    bounds = np.searchsorted(pairs, np.arange(count + 1) << 32)
-    return pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))
+    lists = list(lists)
+    sizes = [np.bincount(texts, minlength=count) for _, _, texts in lists]
+    bounds = bounds_of(sum(sizes, np.zeros(count, int)))
+    gathered, filled = np.empty(bounds[-1], np.int32), bounds[:-1].copy()
+    for (terms, lengths, texts), own in zip(lists, sizes):
+        pairs = np.sort(texts.astype(np.int64) << 32 | terms.repeat(lengths))
+        gathered[ranges(filled, own)] = pairs.astype(np.int32)
+        filled += own
+    return pa.ListArray.from_arrays(bounds, gathered)
 
 
 class ShardSearch:

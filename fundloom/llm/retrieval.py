@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundloom.llm.arrays import bounds_of, from_bytes, to_bytes
 from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
 from fundloom.llm.frames import with_running_total
-from fundloom.llm.tasks import Columns, in_tables, map_columns, map_sides
+from fundloom.llm.tasks import Columns, in_tables, map_columns, map_sides, release_memory
 from fundloom.llm.words import Words, whole_text
 from fundloom.operators.keys import top_per_key
 from fundloom.operators.large_groups import Groups, with_running_totals
@@ -120,15 +120,12 @@ class ShardedIndex:
             offered = texts["offered"].to_numpy()
             if not len(asked) or not offered.any():
                 return
-            codes, terms = pd.factorize(asked["term"].to_numpy())
-            idf = np.empty(len(terms))
-            idf[codes] = asked["idf"].to_numpy()
+            terms, idf, seeds, queries = _by_seed(asked)
+            del asked
+            release_memory()
             slots = np.where(offered, offered.cumsum(dtype=np.int32) - 1, -1)
             parts = (_read(part).renumbered(slots) for part in parts)
             search = _searcher(texts.filter(offered), terms, idf, parts, mean_words)
-            lists = asked["seeds"].combine_chunks()
-            askers, seeds = pd.factorize(lists.flatten().to_numpy())
-            queries = transposed([(codes, lists.value_lengths().to_numpy(), askers)], len(seeds))
             for hits in search.best(seeds, queries, depth):
                 scores = hits.scores * WEIGHT_UNIT
                 yield {"seed": hits.seeds, "row": search.rows[hits.slots], "score": scores}
@@ -136,7 +133,8 @@ class ShardedIndex:
         def per_block(rows: DataFrame) -> DataFrame:
             return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
-        queries = self._stored.where("block >= 0").select("term", "block", "seeds")
+        askers = F.flatten(F.collect_list("seeds")).alias("seeds")
+        queries = self._stored.where("block >= 0").groupBy("term", "block").agg(askers)
         holders = per_block(self._vocabulary())
         asked = queries.join(self._idf(), "term").join(holders, ["term", "block"])
         task = (F.col("shard") * blocks + F.col("block")).alias("task")
@@ -242,6 +240,15 @@ def _inverted(docs: DataFrame, lot_bytes: int) -> DataFrame:
     return map_columns(docs, invert, schema)
 
 
+def _by_seed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+    """From the seeds that ask for each term: the terms, their idf, the seeds and their queries."""
+    lists = asked["seeds"].combine_chunks()
+    askers, seeds = pd.factorize(lists.flatten().to_numpy(), size_hint=_SEEDS_PER_BLOCK)
+    inverted = np.arange(len(lists)), lists.value_lengths().to_numpy(), askers
+    terms, idf = (np.array(asked[name]) for name in ("term", "idf"))
+    return terms, idf, seeds, transposed([inverted], len(seeds))
+
+
 def _searcher(
     texts: pa.Table, terms: Iterable, idf: np.ndarray, parts: Iterable[Lists], mean_words: float
 ) -> ShardSearch:
