@@ -18,12 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import bounds_of, from_bytes, to_bytes
+from fundloom.llm.arrays import bounds_of, from_bytes, opens_run, to_bytes
 from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
 from fundloom.llm.frames import with_running_total
-from fundloom.llm.tasks import Columns, in_tables, map_columns, map_sides, release_memory
+from fundloom.llm.tasks import (
+    Columns,
+    in_lots,
+    in_tables,
+    map_columns,
+    map_rows,
+    map_sides,
+    release_memory,
+)
 from fundloom.llm.words import Words, whole_text
-from fundloom.operators.keys import top_per_key
 from fundloom.operators.large_groups import Groups, with_running_totals
 from fundloom.operators.vector_sums import Batches
 from fundloom.sources.files import RollingTable, materialize
@@ -33,7 +40,7 @@ SHARD_WORDS = 24 << 20
 WORDS_PER_TEXT = 32
 
 _SEEDS_PER_BLOCK = 1 << 16
-_LOT_BYTES = 12 << 20
+_LOT_BYTES, _MERGED_BYTES = 12 << 20, 1 << 20
 # A shard is stored as one row per range of term hashes, so that it can be streamed.
 _PART_STARTS = np.arange(-16, 16) << 59
 _LIST_COLUMNS = "part int, terms array<long>, lengths array<int>, texts binary, counts binary"
@@ -127,8 +134,22 @@ class ShardedIndex:
             parts = (_read(part).renumbered(slots) for part in parts)
             search = _searcher(texts.filter(offered), terms, idf, parts, mean_words)
             for hits in search.best(seeds, queries, depth):
-                scores = hits.scores * WEIGHT_UNIT
-                yield {"seed": hits.seeds, "row": search.rows[hits.slots], "score": scores}
+                firsts = np.flatnonzero(opens_run(hits.seeds))
+                rows, scores = (
+                    pa.ListArray.from_arrays(np.append(firsts, len(values)), values)
+                    for values in (search.rows[hits.slots], hits.scores * WEIGHT_UNIT)
+                )
+                yield {"seed": hits.seeds[firsts], "rows": rows, "scores": scores}
+
+        def merge_shards(results: Iterator[tuple]) -> Iterator[tuple]:
+            for seed, own in itertools.groupby(results, operator.attrgetter("seed")):
+                rows, scores = np.empty(0, np.int64), np.empty(0)
+                for lot in in_lots(own, _MERGED_BYTES):
+                    rows = np.concatenate([rows, *(result.rows for result in lot)])
+                    scores = np.concatenate([scores, *(result.scores for result in lot)])
+                    best = np.lexsort(((rows - seed).view(np.uint64), -scores))[:depth]
+                    rows, scores = rows[best], scores[best]
+                yield seed, rows, scores
 
         def per_block(rows: DataFrame) -> DataFrame:
             return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -143,10 +164,11 @@ class ShardedIndex:
             asked.select(task, "term", "idf", "seeds"),
             per_block(self._lists()).select(task, *_LIST_NAMES),
         ]
-        schema = "seed long, row long, score double"
-        hits = map_sides(sides, self._shards * blocks, search_shard, schema)
-        order = [F.desc("score"), F.col("row") < F.col("seed"), "row"]
-        return top_per_key(hits, ["seed"], order, depth, "rank")
+        schema = "seed long, rows array<long>, scores array<double>"
+        results = map_sides(sides, self._shards * blocks, search_shard, schema).repartition("seed")
+        merged = map_rows(results.sortWithinPartitions("seed"), merge_shards, schema)
+        hits = merged.select("seed", F.posexplode(F.arrays_zip("rows", "scores")))
+        return hits.selectExpr("seed", "col.rows AS row", "col.scores AS score", "pos + 1 AS rank")
 
     def within_shards(
         self,
