@@ -135,7 +135,7 @@ def score_documents(
         described, table, known, counts = shared.value
         vocabulary, known, logs = Vocabulary(**described), pd.Index(known), np.log10(counts + 1)
         layout, own, logs = vocabulary.layout(training), pd.Index(vocabulary.tokens), np.r_[logs, 0]
-        for lot in in_tables(batches, 2 * CHUNK_BYTES):
+        for lot in in_tables(batches, 3 * CHUNK_BYTES):
             text = _Tokens(lot["text"].combine_chunks())
             contexts, symbols = text.examples(vocabulary, own, training.context)
             entries = known.get_indexer(text.hashes)
@@ -249,6 +249,7 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, tokens: int, training: Trai
         share = texts.where(F.col("stream").between(first, first + streams - 1))
         share = share.repartitionById(streams, F.col("stream") - first).sortWithinPartitions("lot")
         state += _summed_changes(share, vocabulary, state, training) / repeats
+        release_memory()
     return np.ascontiguousarray(state[:, :-1])
 
 

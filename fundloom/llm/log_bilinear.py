@@ -2,59 +2,63 @@
 
 The model is that of Mnih and Hinton (2007) and the training that of Mnih and Teh (2012): the
 vectors of the preceding symbols are mapped linearly to a predicted vector, and a candidate scores
-by its product with that. The softmax is factored: first a class is predicted, then a symbol within
-it. Training only has to tell the true class and symbol from noise, and scoring normalises both
-exactly, at a cost that grows with the root of the vocabulary.
+by its product with that. The softmax is factored: first a block of classes is predicted, then a
+class within it, then a symbol within that. Training only has to tell the true ones from noise, and
+scoring normalises all three exactly, at a cost that grows with the cube root of the vocabulary.
 """
 
-import itertools
 import math
 
 import numpy as np
 
-from fundloom.llm.arrays import bounds_of, opens_run, sigmoid
+from fundloom.llm.arrays import opens_run, sigmoid
 
-# So many examples share their noise classes, which turns the comparisons into a matrix product.
-_NOISE_GROUP = 32
-_NOISE_CLASSES, _NOISE_SYMBOLS = 16, 2
 _LARGEST_BATCH = 2048
 _SCORES_AT_ONCE = 50_000
 
 
 class Layout:
-    """The classes of some symbols, and where the model's vectors lie in one table.
+    """The classes and blocks of some symbols, and where the model's vectors lie in one table.
 
     Symbols are numbered by their ``families``, and within each from the greatest of ``shares``
     down. A class lies within a family, and is the smaller the commoner its symbols are. As context,
     a symbol adds its family's vector to its own, so that a rare one profits from its relatives.
+
+    The table starts with the targets: symbols, classes and blocks. Each has one of ``parents``, -1
+    for a block, and competes with the ``rivals`` that share it, from row ``first_rival`` on.
     """
 
     def __init__(self, families: np.ndarray, shares: np.ndarray, context: int, dimensions: int):
-        roots = np.sqrt(shares)
-        stretch = np.floor((roots.cumsum() - roots) / roots.sum() * math.isqrt(len(shares)) / 2)
-        self.classes = np.cumsum(opens_run(families) | opens_run(stretch)) - 1
-        self.class_bounds = bounds_of(np.bincount(self.classes))
-        self.families, self.shares, self.context = families, shares, context
-        self.class_shares = np.bincount(self.classes, shares)
-        # The table starts with the symbols as targets. These are the first rows of the other parts.
-        sizes = len(shares), len(self.class_shares), len(shares), families[-1] + 1
-        self.as_class, self.as_context, self.as_family, self.positions = np.cumsum(sizes)
+        roots, fan_out = np.sqrt(shares), math.ceil(len(shares) ** (1 / 3) / 2)
+        stretch = np.floor((roots.cumsum() - roots) / roots.sum() * fan_out**2)
+        classes = np.cumsum(opens_run(families) | opens_run(stretch)) - 1
+        blocks = np.arange(classes[-1] + 1) // math.isqrt(classes[-1] + 1)
+        class_shares = np.bincount(classes, shares)
+        block_shares = np.bincount(blocks, class_shares)
+        sizes = len(shares), len(class_shares), len(block_shares), len(shares), families[-1] + 1
+        as_class, self.as_block, self.as_context, self.as_family, self.positions = np.cumsum(sizes)
         self.shape = self.positions + context * dimensions, dimensions
+        self.families, self.context = families, context
+
+        self.shares = np.concatenate((shares, class_shares, block_shares))
+        self.parents = np.r_[as_class + classes, self.as_block + blocks, [-1] * len(block_shares)]
+        firsts = np.flatnonzero(opens_run(self.parents))
+        counts = np.diff(firsts, append=len(self.parents))
+        self.first_rival, self.rivals = firsts.repeat(counts), counts.repeat(counts)
 
     def initial(self, seed: int) -> np.ndarray:
         """A table that predicts each symbol's share. A target's last component is its bias."""
-        table = np.random.default_rng(seed).normal(0, 0.1, self.shape).astype(np.float32)
-        table[: self.as_class] = table[self.as_context : self.as_family] = 0
-        within = self.shares / self.class_shares[self.classes]
-        table[: self.as_context, -1] = np.log(np.concatenate((within, self.class_shares)))
+        table = 0.1 * np.random.default_rng(seed).standard_normal(self.shape, np.float32)
+        table[: len(self.families)] = table[self.as_context : self.as_family] = 0
+        table[: self.as_context, -1] = np.log(self.shares / np.append(self.shares, 1)[self.parents])
         table[self.positions :] = np.tile(np.eye(self.shape[1]), (self.context, 1)) / self.context
         return table
 
     def uses(self) -> np.ndarray:
         """The share of all examples that each row of the table is needed for."""
-        families = np.bincount(self.families, self.shares)
-        always = np.ones(self.shape[0] - self.positions)
-        return np.concatenate((self.shares, self.class_shares, self.shares, families, always))
+        symbols, always = self.shares[: len(self.families)], np.ones(self.shape[0] - self.positions)
+        parts = self.shares, symbols, np.bincount(self.families, symbols), always
+        return np.concatenate(parts, dtype=np.float32)
 
     def context_rows(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The two rows that add up to each symbol's vector as context."""
@@ -72,15 +76,14 @@ class Layout:
         self, table: np.ndarray, contexts: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each target's probability after its context."""
-        classes = self.classes[targets]
-        order = np.argsort(classes.astype(np.min_scalar_type(self.classes[-1])), kind="stable")
-        classes, targets = classes[order], targets[order]
+        order = np.sort(targets << 32 | np.arange(len(targets))).astype(np.int32)
         _, predicted = self.predict(table, contexts.take(order, axis=0))
-        logs = _log_softmax(predicted, table[self.as_class : self.as_context], classes)
-        for start, end in itertools.pairwise([*np.flatnonzero(opens_run(classes)), len(classes)]):
-            first, beyond = self.class_bounds[classes[start] : classes[start] + 2]
-            own = slice(start, end)
-            logs[own] += _log_softmax(predicted[own], table[first:beyond], targets[own] - first)
+        rows, logs = targets[order], np.zeros(len(targets))
+        while rows[0] >= 0:
+            logs += np.einsum("ij,ij->i", predicted, table.take(rows, axis=0))
+            starts = np.flatnonzero(opens_run(parents := self.parents[rows]))
+            rivals = self.first_rival[rows[starts]], self.rivals[rows[starts]]
+            logs, rows = logs - np.log(_normalisers(predicted, starts, table, *rivals)), parents
         result = np.empty_like(logs)
         result[order] = logs
         return result
@@ -96,69 +99,71 @@ class Trainer:
         self.table, self.squares = table.copy().view(np.float32), squares.copy().view(np.float32)
         self._layout, self._rate = layout, np.float32(rate)
         self._random, self._batch_size = np.random.default_rng(seed), 128
-        self._class_sizes = np.diff(layout.class_bounds)
-        self._noise_bounds = np.cumsum(layout.class_shares)[:-1]
-        # Noise symbols are drawn evenly from the true class, and noise classes by their shares.
-        evenly = _NOISE_SYMBOLS / self._class_sizes[layout.classes]
-        noise = np.concatenate((evenly, _NOISE_CLASSES * layout.class_shares))
-        self._log_noise = np.log(noise, dtype=np.float32)
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """Go once through the examples in random order. Batches grow as the steps get finer."""
-        whole_groups = len(targets) + -len(targets) % _NOISE_GROUP
-        order = np.resize(self._random.permutation(len(targets)), whole_groups)
+        order = self._random.permutation(len(targets))
         while len(order):
             batch, order = order[: self._batch_size], order[self._batch_size :]
             self._step(contexts.take(batch, axis=0), targets[batch])
-            self._batch_size = min(self._batch_size + _NOISE_GROUP, _LARGEST_BATCH)
+            self._batch_size = min(self._batch_size + 32, _LARGEST_BATCH)
 
     def _step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        """Noise is even among rivals: a draw for the symbol, one for the class, and every block."""
         layout, table = self._layout, self.table
-        own, shared = self._candidates(targets)
+        true = np.stack((targets, layout.parents[targets]))
+        rivals = layout.rivals[true]
+        noise = layout.first_rival[true] + (self._random.random(true.shape) * rivals).astype(int)
+        rows = np.stack((true, noise))
         inputs, predicted = layout.predict(table, contexts)
-        grouped = predicted.reshape(len(shared), _NOISE_GROUP, -1)
-        own_vectors, shared_vectors = table.take(own, axis=0), table.take(shared, axis=0)
-        errors = sigmoid(np.einsum("cij,ij->ci", own_vectors, predicted) - self._log_noise[own])
-        errors[:2] -= 1
-        shared_errors = sigmoid(grouped @ shared_vectors.mT - self._log_noise[shared][:, None])
-
-        back = (shared_errors @ shared_vectors).reshape(predicted.shape)
-        back += np.einsum("ci,cij->ij", errors, own_vectors)
+        vectors, blocks = table.take(rows, axis=0), table[layout.as_block : layout.as_context]
+        scores = np.einsum("abij,ij->abi", vectors, predicted)
+        errors = sigmoid(scores + np.log(rivals, dtype=np.float32))
+        errors[0] -= 1
+        block_errors = sigmoid(predicted @ blocks.T)
+        # The true block counts twice: once as noise like all the others, and once as the truth.
+        own = np.arange(len(targets)), layout.parents[true[1]] - layout.as_block
+        block_errors[own] = 2 * block_errors[own] - 1
+
+        back = block_errors @ blocks + np.einsum("abi,abij->ij", errors, vectors)
         back[:, -1] = 0
-        to_inputs = back @ table[layout.positions :].T
-        self._descend(own, errors[..., None] * predicted)
-        self._descend(shared, shared_errors.mT @ grouped)
-        self._descend(np.arange(layout.positions, len(table)), inputs.T @ back)
-        for rows in layout.context_rows(contexts):
-            self._descend(rows, to_inputs)
-
-    def _candidates(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each example's class, symbol and noise symbols; and of each group's noise."""
-        layout, classes = self._layout, self._layout.classes[targets]
-        within = self._random.random((_NOISE_SYMBOLS, len(targets))) * self._class_sizes[classes]
-        noise = layout.class_bounds[classes] + within.astype(int)
-        # Evenly spaced draws give each class its due share of the noise in every step.
-        draws = len(targets) // _NOISE_GROUP * _NOISE_CLASSES
-        spaced = (np.arange(draws) + self._random.random()) / draws
-        shared = np.searchsorted(self._noise_bounds, spaced).reshape(_NOISE_CLASSES, -1).T
-        return np.vstack((layout.as_class + classes, targets, noise)), layout.as_class + shared
-
-    def _descend(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        rows, width = rows.ravel(), self.table.shape[1]
-        slopes = slopes.reshape(-1, width)
-        np.add.at(self.squares, rows, np.einsum("ij,ij->i", slopes, slopes) / width)
-        steps = slopes * (-self._rate / np.sqrt(self.squares[rows]))[:, None]
+        to_inputs = (back @ table[layout.positions :].T).reshape(-1, table.shape[1])
+        always = np.r_[layout.as_block : layout.as_context, layout.positions : len(table)]
+        self._descend(always, np.vstack((block_errors.T @ predicted, inputs.T @ back)))
+        self._descend(np.stack(layout.context_rows(contexts)), to_inputs)
+        self._descend(rows, predicted, errors)
+
+    def _descend(
+        self, rows: np.ndarray, slopes: np.ndarray, factors: np.ndarray | None = None
+    ) -> None:
+        """Move several sets of rows against the same slopes, each row by its own factor."""
+        rows, half = rows.reshape(-1, len(slopes)), slopes.shape[1] // 2
+        factors = (np.ones_like(rows, "f4") if factors is None else factors).reshape(rows.shape)
+        squares = factors**2 * np.einsum("ij,ij->i", slopes, slopes) / (2 * half)
+        np.add.at(self.squares, rows.ravel(), squares.ravel())
+        strides = -self._rate * factors / np.sqrt(self.squares.take(rows))
         # Read as complex numbers, two components are added at a time, which is much faster.
-        cells = (rows * (width // 2)).repeat(width // 2) + np.tile(np.arange(width // 2), len(rows))
-        np.add.at(self.table.view(np.complex64).ravel(), cells, steps.view(np.complex64).ravel())
-
-
-def _log_softmax(predicted: np.ndarray, candidates: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Training keeps scores close to log-probabilities, so their powers need no shift."""
-    sums, ones = np.empty(len(chosen)), np.ones(len(candidates), np.float32)
-    to_bits = np.ascontiguousarray(candidates.T / np.float32(math.log(2)))
-    step = max(1, _SCORES_AT_ONCE // len(candidates))
-    for start in range(0, len(chosen), step):
-        scores = predicted[start : start + step] @ to_bits
-        sums[start : start + step] = np.exp2(scores, out=scores) @ ones
-    return np.einsum("ij,ij->i", predicted, candidates.take(chosen, axis=0)) - np.log(sums)
+        steps = strides.astype(np.complex64)[:, None] * slopes.view(np.complex64).T.copy()
+        cells = (rows * half)[:, None] + np.arange(half)[:, None]
+        np.add.at(self.table.view(np.complex64).ravel(), cells.ravel(), steps.ravel())
+
+
+def _normalisers(
+    predicted: np.ndarray,
+    starts: np.ndarray,
+    table: np.ndarray,
+    firsts: np.ndarray,
+    sizes: np.ndarray,
+) -> np.ndarray:
+    """For each run of predicted vectors, the sums of their powers over a run of the table's rows.
+
+    Training keeps scores close to log-probabilities, so the powers need no shift.
+    """
+    sums, ones = np.empty(len(predicted), np.float32), np.ones(sizes.max(), np.float32)
+    in_bits, ends = predicted / np.float32(math.log(2)), np.append(starts[1:], len(predicted))
+    for start, end, first, size in np.column_stack((starts, ends, firsts, sizes)).tolist():
+        rivals, step = table[first : first + size].T.copy(), max(1, _SCORES_AT_ONCE // size)
+        for some in (slice(low, min(low + step, end)) for low in range(start, end, step)):
+            scores = in_bits[some] @ rivals
+            sums[some] = np.exp2(scores, out=scores) @ ones[:size]
+    return sums

@@ -72,9 +72,10 @@ def test_the_score_is_that_of_a_plain_forward_pass(spark):
         families = table[layout.as_family + vocabulary.endings[context]]
         inputs = (table[layout.as_context + np.array(context)] + families).ravel()
         weights = np.exp(table @ np.append((inputs @ table[layout.positions :])[:-1], 1))
-        own, classes = layout.classes[symbol(word)], weights[layout.as_class : layout.as_context]
-        chance = classes[own] / classes.sum()
-        chance *= weights[symbol(word)] / weights[np.flatnonzero(layout.classes == own)].sum()
+        chance, row = 1, symbol(word)
+        for _ in ("symbol", "class", "block"):
+            rivals = np.flatnonzero(layout.parents == layout.parents[row])
+            chance, row = chance * weights[row] / weights[rivals].sum(), layout.parents[row]
         if word and counts[word] < 3:
             chance *= (counts[word] + 1) / (slots[ending(word)] + 1)
         context, expected = [symbol(word), context[0]], expected + math.log10(chance)
@@ -96,7 +97,7 @@ def test_the_model_is_the_same_from_one_partition_and_from_many(spark):
 def test_probabilities_after_any_context_sum_to_one():
     layout = Layout(np.arange(500) // 200, np.full(500, 0.002), context=2, dimensions=4)
     table = np.random.default_rng(0).normal(size=layout.shape).astype(np.float32)
-    assert len(layout.class_shares) > 10
+    assert len(set(layout.parents)) > 10
     for context in ([0, 1], [499, 0], [0, 1]):
         logs = layout.log_probabilities(table, np.tile(context, (500, 1)), np.arange(500)[::-1])
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
