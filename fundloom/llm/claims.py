@@ -27,10 +27,10 @@ _FIRST_DEPTH = 16
 def claim_neighbours(pool: DataFrame, hits: DataFrame, window: int, first_ids: range) -> DataFrame:
     """Let all seeds claim their ``hits`` at once. Gives placements, with their seed and doc.
 
-    In each pass a seed bids for as many of its best unused hits as fill its window, and a text
-    goes to the least seed that bids for it. What is won is always placed, so no seed passes over a
-    text that stays unused. There is a pass for each of ``first_ids``, and a seed that first wins in
-    it adds that number to its own to name its window. A seed that wins nothing opens no window.
+    In each pass a seed bids for as many of its best unused hits as fill its window, other seeds
+    among them. What is won is always placed, so a seed passes over only texts that are taken or
+    have had their own turn. There is a pass for each of ``first_ids``, and a seed that first wins
+    in it adds that number to its own to name its window. A seed that wins nothing opens no window.
     """
     seeds = pool.where("asks").select(
         F.col("row").alias("seed"),
@@ -51,9 +51,8 @@ def claim_neighbours(pool: DataFrame, hits: DataFrame, window: int, first_ids: r
         secured = F.col("filled") + F.sum(F.nvl2("won", "left", F.lit(0))).over(ranked)
         bids = bids.withColumns({"fits": offset < window, "secured": secured})
         bids = table.replace(bids.where(f"won IS NOT NULL OR secured < {window}"))
-        winners = bids.where("fits").groupBy("row").agg(F.min("seed").alias("winner"))
         bids = (
-            look_up(bids, winners, ["row"])
+            look_up(bids, _winners(bids), ["row"])
             .where("winner IS NULL OR winner = seed")
             .withColumn("won", F.expr(f"coalesce(won, winner + {first_id})"))
             .drop("winner")
@@ -132,3 +131,17 @@ def fill_in_turn(
     while fill(next(ids), 0, set(), iter(())):
         pass
     yield dict(zip(PLACEMENT, np.array(placed, np.int64).reshape(-1, len(PLACEMENT)).T))
+
+
+def _winners(bids: DataFrame) -> DataFrame:
+    """The ``winner`` of each row that is given away in a pass: the least seed that bids for it.
+
+    A seed that has been won bids no more, and one that a lesser seed wants sits the pass out. Every
+    other seed wins itself. So no text both opens a window and follows in another.
+    """
+    taken = bids.where("won IS NOT NULL").selectExpr("row AS seed")
+    standing = bids.where("fits").join(taken, "seed", "left_anti")
+    wanted = standing.where("seed < row").selectExpr("row AS seed").distinct()
+    claims = standing.join(wanted, "seed", "left_anti")
+    claims = claims.selectExpr("seed", "explode(array(seed, row)) AS row")
+    return claims.groupBy("row").agg(F.min("seed").alias("winner"))
