@@ -24,6 +24,8 @@ WEIGHT_UNIT = 2.0**-10
 _LONG_SHARE = 1 / 12
 # The unread lists' bounds add up to this share of a first floor. More lets too many texts by.
 _UNREAD_SHARE = 0.55
+# Closed texts leave the lists once less than this share of the listed texts is open.
+_LEAST_OPEN_SHARE = 0.75
 _SCORES_AT_ONCE = 1 << 19
 
 
@@ -108,13 +110,12 @@ class ShardSearch:
     ):
         """``rows`` ascend. The lists in ``parts`` differ in their terms; only asked ones stay."""
         self.rows, self.postings_read = rows, 0
-        self._open = np.ones(len(rows), bool)
         damping = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
         scale = (idf * (K1 + 1) / WEIGHT_UNIT).astype(np.float32)
-        self._entry_type = np.uint16 if len(rows) <= 1 << 16 else np.uint32
+        entry_type = np.uint16 if len(rows) <= 1 << 16 else np.uint32
         # List 0 of either kind is empty, and stands for the terms that have none of that kind.
         entries, full_rows = bytearray(), bytearray(2 * len(rows))
-        self._lengths, self._long_list = np.zeros((2, len(terms)), np.int32)
+        lengths, self._long_list = np.zeros((2, len(terms)), np.int32)
         short_terms = [np.empty(0, int)]
         for part in parts:
             places = terms.get_indexer(part.terms)
@@ -122,39 +123,61 @@ class ShardSearch:
             counts = part.counts.astype(np.float32)
             weights = scale[places].repeat(part.lengths) * counts
             weights = np.maximum(np.rint(weights / (counts + damping.take(part.texts))), 1)
-            self._lengths[places], is_long = part.lengths, part.lengths > _LONG_SHARE * len(rows)
+            lengths[places], is_long = part.lengths, part.lengths > _LONG_SHARE * len(rows)
             for place, end in zip(places[is_long], part.lengths.cumsum()[is_long]):
-                own, full_row = slice(end - self._lengths[place], end), np.zeros(len(rows), "u2")
+                own, full_row = slice(end - lengths[place], end), np.zeros(len(rows), "u2")
                 full_row[part.texts[own]] = weights[own]
                 self._long_list[place] = len(full_rows) // full_row.nbytes
                 full_rows += full_row.tobytes()
-            pairs = np.stack((part.texts, weights), 1, dtype=self._entry_type, casting="unsafe")
+            pairs = np.stack((part.texts, weights), 1, dtype=entry_type, casting="unsafe")
             entries += pairs.compress(np.repeat(~is_long, part.lengths), axis=0).tobytes()
             short_terms.append(places[~is_long])
 
         short_terms, self._short_list = np.concatenate(short_terms), np.zeros(len(terms), np.int32)
         self._short_list[short_terms] = 1 + np.arange(len(short_terms))
-        # Arrow copies a whole list at a time, several times faster than NumPy gathers its entries.
-        starts = bounds_of(np.append(0, self._lengths[short_terms])) * self._entry_type().nbytes * 2
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(entries)]
-        self._entries = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-        self._full_rows = np.frombuffer(full_rows, np.uint16).reshape(-1, len(rows))
-        self._bounds = self._full_rows.max(axis=1).astype(np.int64)
-        self._holders = np.bincount(self._long_list, self._lengths)
+        self._hold(
+            np.arange(len(rows)),
+            np.append(0, lengths[short_terms]),
+            np.frombuffer(entries, entry_type).reshape(-1, 2),
+            np.frombuffer(full_rows, np.uint16).reshape(-1, len(rows)),
+        )
 
-    def offer(self, slots: np.ndarray | slice | int, offered: np.ndarray | bool) -> None:
-        """Say whether these texts may be found. At first all may."""
-        self._open[slots] = offered
+    def close(self, slots: np.ndarray | int) -> None:
+        """Never find these texts again. Each may be closed once."""
+        self._open[self._slots.searchsorted(slots)] = False
 
     def best(self, seeds: np.ndarray, queries: pa.ListArray, depth: int) -> Iterator[Hits]:
         """Each query's ``depth`` best texts of those that share a word with it, but for its seed.
 
         Of equal scores, the row that follows the seed most closely wins, counting round the end.
         """
-        step = max(1, _SCORES_AT_ONCE // max(len(self.rows), 2 * depth))
+        if 0 < np.count_nonzero(self._open) < _LEAST_OPEN_SHARE * len(self._open):
+            self._drop_closed()
+        step = max(1, _SCORES_AT_ONCE // max(len(self._rows), 2 * depth))
         for start in range(0, len(seeds), step):
             yield self._best(seeds[start : start + step], queries[start : start + step], depth)
 
+    def _hold(
+        self, slots: np.ndarray, lengths: np.ndarray, pairs: np.ndarray, full_rows: np.ndarray
+    ) -> None:
+        """Keep short lists of (text, weight) and full rows. Both number texts within ``slots``."""
+        self._slots, self._rows, self._open = slots, self.rows[slots], np.ones(len(slots), bool)
+        self._lengths, self._pairs, self._full_rows = lengths, pairs, full_rows
+        # Arrow copies a whole list at a time, several times faster than NumPy gathers its entries.
+        starts = bounds_of(lengths) * 2 * pairs.itemsize
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(pairs.ravel())]
+        self._entries = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        self._bounds = full_rows.max(axis=1).astype(np.int64)
+        self._holders = np.array(list(map(np.count_nonzero, full_rows)))
+
+    def _drop_closed(self) -> None:
+        """Take the closed texts out of all lists, so that a search costs less as they go."""
+        kept, postings = np.flatnonzero(self._open), np.flatnonzero(self._open[self._pairs[:, 0]])
+        lengths = np.diff(postings.searchsorted(bounds_of(self._lengths)))
+        pairs = self._pairs.take(postings, axis=0)
+        pairs[:, 0] = (self._open.cumsum() - 1).astype(pairs.dtype)[pairs[:, 0]]
+        self._hold(self._slots[kept], lengths, pairs, self._full_rows.take(kept, axis=1))
+
     def _best(self, seeds: np.ndarray, queries: pa.ListArray, depth: int) -> Hits:
         sizes, terms = np.diff(queries.offsets.to_numpy()), queries.flatten().to_numpy()
         scores = self._blank_scores(seeds, 2 * depth, sizes.max())
@@ -165,7 +188,7 @@ class ShardSearch:
 
         allowance = _UNREAD_SHARE * self._floors(scores, unread[:, :0], depth)
         essential = np.cumsum(self._bounds[unread], axis=1) > allowance[:, None]
-        for own, lists, needed in zip(scores[:, : len(self.rows)], unread, essential):
+        for own, lists, needed in zip(scores[:, : len(self._rows)], unread, essential):
             self._add_long_lists(own, lists[needed])
         unread[essential] = 0
 
@@ -174,26 +197,26 @@ class ShardSearch:
         askers, slots = np.divmod(np.flatnonzero(scores >= needed[:, None]), scores.shape[1])
         totals = self._completed(scores, unread, askers, slots)
         askers, slots, totals = np.compress(totals >= floors[askers], (askers, slots, totals), 1)
-        order = np.lexsort(((self.rows[slots] - seeds[askers]).view(np.uint64), -totals, askers))
+        order = np.lexsort(((self._rows[slots] - seeds[askers]).view(np.uint64), -totals, askers))
         order = order[ranges(0, np.bincount(askers)) < depth]
-        return Hits(seeds[askers[order]], slots[order], totals[order])
+        return Hits(seeds[askers[order]], self._slots[slots[order]], totals[order])
 
     def _blank_scores(self, seeds: np.ndarray, groups: int, most_terms: int) -> np.ndarray:
         """Zeros, and a hopeless score for closed texts, the seed and what evens out the groups."""
         kind = np.int32 if most_terms < 1 << 14 else np.int64
-        hopeless, count = kind(np.iinfo(kind).min), len(self.rows)
+        hopeless, count = kind(np.iinfo(kind).min), len(self._rows)
         scores = np.empty((len(seeds), count + -count % groups), kind)
         scores[:, :count], scores[:, count:] = ~self._open * hopeless, hopeless
-        slots = np.minimum(np.searchsorted(self.rows, seeds), count - 1)
-        here = np.flatnonzero(self.rows[slots] == seeds)
+        slots = np.minimum(np.searchsorted(self._rows, seeds), count - 1)
+        here = np.flatnonzero(self._rows[slots] == seeds)
         scores[here, slots[here]] = hopeless
         return scores
 
     def _add_short_lists(self, scores: np.ndarray, askers: np.ndarray, terms: np.ndarray) -> None:
         lists = self._short_list[terms]
-        cells = np.repeat(askers * scores.shape[1], self._lengths[terms] * (lists > 0))
+        cells = np.repeat(askers * scores.shape[1], self._lengths[lists])
         if len(cells):
-            entries = np.frombuffer(self._entries.take(lists).buffers()[2], self._entry_type)
+            entries = np.frombuffer(self._entries.take(lists).buffers()[2], self._pairs.dtype)
             texts, weights = entries[: 2 * len(cells)].reshape(-1, 2).T
             cells += texts
             np.add.at(scores.ravel(), cells, weights.astype(scores.dtype))
@@ -220,6 +243,6 @@ class ShardSearch:
     def _completed(
         self, scores: np.ndarray, unread: np.ndarray, askers: np.ndarray, slots: np.ndarray
     ) -> np.ndarray:
-        starts = unread[:, unread.any(axis=0)].T.astype(np.int64) * len(self.rows)
+        starts = unread[:, unread.any(axis=0)].T.astype(np.int64) * len(self._rows)
         looked_up = self._full_rows.take(starts[:, askers] + slots, mode="clip")
         return scores[askers, slots] + looked_up.sum(axis=0, dtype=np.int64)

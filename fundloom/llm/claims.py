@@ -95,7 +95,7 @@ def fill_in_turn(
     unused neighbour, the next seed carries on in its window.
     """
     left, docs, placed = pool["left"].to_pylist(), pool["doc"].to_pylist(), []
-    search.offer(slice(None), np.array(left) > 0)
+    search.close(np.flatnonzero(np.array(left) == 0))
 
     def shortest_first() -> Iterator[int]:
         for slot in np.argsort(pool["words"].to_numpy(), kind="stable").tolist():
@@ -118,7 +118,8 @@ def fill_in_turn(
             placed.append((search.rows[slot], left[slot], length, sequence_id, offset))
             left[slot], offset = left[slot] - length, offset + length
             members.add(docs[slot])
-            search.offer(slot, left[slot] > 0)
+            if not left[slot]:
+                search.close(slot)
             if offset == window:
                 return True
         return False

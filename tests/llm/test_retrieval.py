@@ -22,6 +22,16 @@ def loose_texts(count):
     return [" ".join(["the", f"own{i}", *(f"w{n}" for n in own)]) for i, own in enumerate(drawn)]
 
 
+def one_shard(texts):
+    """The search of all these texts, their queries and their inverted lists."""
+    words, rows = Words(pa.array(texts)), np.arange(len(texts))
+    lists = Lists.of_words(words.hashes(), words.counts)
+    idf = np.log1p((len(rows) - lists.lengths + 0.5) / (lists.lengths + 0.5))
+    relative = words.counts / words.counts.mean()
+    search = ShardSearch(rows, relative, pd.Index(lists.terms), idf, [lists])
+    return search, transposed([(np.arange(len(idf)), lists.lengths, lists.texts)], len(rows)), lists
+
+
 def test_whole_queries_over_fifty_shards_find_the_neighbours_of_plain_bm25(spark):
     texts = zipf_texts(1500, 200, 600)
     found = retrieval.best_neighbours(documents(spark, texts), F.col("doc_id") % 50 == 0, 8, 12_000)
@@ -51,18 +61,26 @@ def test_scores_match_plain_bm25_on_odd_and_repeated_rows(spark, monkeypatch):
 
 def test_bounds_spare_postings_and_change_no_result():
     texts = zipf_texts(1200, 20, 200)
-    words, rows = Words(pa.array(texts)), np.arange(len(texts))
-    lists = Lists.of_words(words.hashes(), words.counts)
-    idf = np.log1p((len(rows) - lists.lengths + 0.5) / (lists.lengths + 0.5))
-    relative = words.counts / words.counts.mean()
-    search = ShardSearch(rows, relative, pd.Index(lists.terms), idf, [lists])
-    search.offer(slice(None), rows % 3 > 0)
-    queries = transposed([(np.arange(len(idf)), lists.lengths, lists.texts)], len(rows))
+    search, queries, lists = one_shard(texts)
+    rows = search.rows
+    search.close(rows[::3])
 
     found = np.concatenate([hits.scores for hits in search.best(rows, queries, 4)]) * WEIGHT_UNIT
     expected = -np.sort(-plain_scores(texts)[:, rows % 3 > 0])[:, :4]
     assert found == pytest.approx(expected.ravel(), abs=0.01)
-    assert search.postings_read < 0.6 * (lists.lengths**2).sum()
+    askers = lists.lengths.repeat(lists.lengths)
+    assert search.postings_read < 0.6 * askers[lists.texts % 3 > 0].sum()
+
+
+def test_a_shard_finds_the_best_open_texts_until_all_are_closed():
+    texts = [*zipf_texts(200, 5, 100), "alone", ""]
+    (search, queries, _), scores = one_shard(texts), plain_scores(texts)
+    for closing in np.split(np.random.default_rng(0).permutation(202), [20, 80, 90, 170, 200, 201]):
+        search.close(closing)
+        scores[:, closing] = 0
+        seeds, slots, _ = map(np.concatenate, zip(*search.best(search.rows, queries, 4)))
+        expected = -np.sort(-scores)[:, :4]
+        assert scores[seeds, slots] == pytest.approx(expected[expected > 0], abs=0.01)
 
 
 def test_no_rows_give_no_rows(spark):
