@@ -107,7 +107,8 @@ class ShardedIndex:
         sizes = texts.groupBy("shard").agg(size, F.count_if("asks").alias("seeds"))
         total, seeds = sizes.selectExpr("nvl(sum(size), 1)", "nvl(sum(seeds), 0)").first()
         self._shards = math.ceil(total / self._shard_words)
-        if self._shards > self._cores:
+        # Cores that a second block of seeds would not fit into get shards of their own.
+        if 2 * self._shards > self._cores:
             self._shards += -self._shards % self._cores
         self._blocks = max(math.ceil(seeds / _SEEDS_PER_BLOCK), self._cores // self._shards, 1)
         line = with_running_totals(sizes, Groups.measure(sizes), ["shard"], {"end": F.col("size")})
