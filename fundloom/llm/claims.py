@@ -39,22 +39,29 @@ def claim_neighbours(pool: DataFrame, hits: DataFrame, window: int, first_ids: r
     )
     ranked = Window.partitionBy("seed").orderBy("rank")
     offset = F.col("filled") + F.sum("left").over(ranked) - F.col("left")
+    # At rank 0 a seed bids for itself. It drops out once it has lost that bid, or all the others.
+    selves = seeds.selectExpr("seed", "seed AS row", "0 AS rank")
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stands = (F.min("rank").over(whole) == 0) & (F.max("rank").over(whole) > 0)
+    secured = F.col("filled") + F.sum(F.nvl2("won", "left", F.lit(0))).over(ranked)
+    sought = hits.select(selves.columns).union(selves)
     bids = (
-        look_up(hits, pool.select("row", "doc", "left"), ["row"], "inner")
+        look_up(sought, pool.select("row", "doc", "left"), ["row"], "inner")
         .join(seeds, "seed")
         .withColumn("repeat", F.row_number().over(ranked.partitionBy("seed", "doc")))
-        .where("repeat = 1 AND NOT array_contains(members, doc)")
+        .where("rank = 0 OR repeat = 1 AND NOT array_contains(members, doc)")
+        .withColumn("left", F.expr("IF(rank = 0, 0, left)"))
         .selectExpr("seed", "filled", "rank", "row", "doc", "left", "bigint(NULL) AS won")
     )
     table = RollingTable("bids")
     for first_id in first_ids:
-        secured = F.col("filled") + F.sum(F.nvl2("won", "left", F.lit(0))).over(ranked)
-        bids = bids.withColumns({"fits": offset < window, "secured": secured})
-        bids = table.replace(bids.where(f"won IS NOT NULL OR secured < {window}"))
+        bids = bids.withColumns({"fits": offset < window, "secured": secured, "stands": stands})
+        bids = bids.where(f"stands AND (won IS NOT NULL OR secured < {window})")
+        bids = table.replace(bids.drop("secured", "stands"))
         bids = (
-            look_up(bids, _winners(bids), ["row"])
+            look_up(bids, _winners(bids.where("fits")), ["row"])
             .where("winner IS NULL OR winner = seed")
-            .withColumn("won", F.expr(f"coalesce(won, winner + {first_id})"))
+            .withColumn("won", F.expr(f"IF(rank = 0, NULL, coalesce(won, winner + {first_id}))"))
             .drop("winner")
         )
 
@@ -137,12 +144,8 @@ def fill_in_turn(
 def _winners(bids: DataFrame) -> DataFrame:
     """The ``winner`` of each row that is given away in a pass: the least seed that bids for it.
 
-    A seed that has been won bids no more, and one that a lesser seed wants sits the pass out. Every
-    other seed wins itself. So no text both opens a window and follows in another.
+    A seed that a lesser seed wants sits the pass out, and every other seed wins itself. So no text
+    both opens a window and follows in another.
     """
-    taken = bids.where("won IS NOT NULL").selectExpr("row AS seed")
-    standing = bids.where("fits").join(taken, "seed", "left_anti")
-    wanted = standing.where("seed < row").selectExpr("row AS seed").distinct()
-    claims = standing.join(wanted, "seed", "left_anti")
-    claims = claims.selectExpr("seed", "explode(array(seed, row)) AS row")
-    return claims.groupBy("row").agg(F.min("seed").alias("winner"))
+    wanted = bids.where("seed < row").selectExpr("row AS seed").distinct()
+    return bids.join(wanted, "seed", "left_anti").groupBy("row").agg(F.min("seed").alias("winner"))
