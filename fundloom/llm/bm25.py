@@ -162,18 +162,16 @@ class ShardSearch:
     ) -> None:
         """Keep short lists of (text, weight) and full rows. Both number texts within ``slots``."""
         self._slots, self._rows, self._open = slots, self.rows[slots], np.ones(len(slots), bool)
-        self._lengths, self._pairs, self._full_rows = lengths, pairs, full_rows
-        # Arrow copies a whole list at a time, several times faster than NumPy gathers its entries.
-        starts = bounds_of(lengths) * 2 * pairs.itemsize
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(pairs.ravel())]
-        self._entries = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        self._starts, self._pairs, self._full_rows = bounds_of(lengths), pairs, full_rows
+        # Read as one number, a pair has its text in the low half and its weight in the high one.
+        self._entries = memoryview(pairs.ravel().view(f"u{2 * pairs.itemsize}"))
         self._bounds = full_rows.max(axis=1).astype(np.int64)
         self._holders = np.array(list(map(np.count_nonzero, full_rows)))
 
     def _drop_closed(self) -> None:
         """Take the closed texts out of all lists, so that a search costs less as they go."""
         kept, postings = np.flatnonzero(self._open), np.flatnonzero(self._open[self._pairs[:, 0]])
-        lengths = np.diff(postings.searchsorted(bounds_of(self._lengths)))
+        lengths = np.diff(postings.searchsorted(self._starts))
         pairs = self._pairs.take(postings, axis=0)
         pairs[:, 0] = (self._open.cumsum() - 1).astype(pairs.dtype)[pairs[:, 0]]
         self._hold(self._slots[kept], lengths, pairs, self._full_rows.take(kept, axis=1))
@@ -181,10 +179,9 @@ class ShardSearch:
     def _best(self, seeds: np.ndarray, queries: pa.ListArray, depth: int) -> Hits:
         sizes, terms = np.diff(queries.offsets.to_numpy()), queries.flatten().to_numpy()
         scores = self._blank_scores(seeds, 2 * depth, sizes.max())
-        self._add_short_lists(scores, owners(sizes), terms)
-        unread = np.zeros((len(seeds), sizes.max()), np.int32)
-        unread[owners(sizes), ranges(0, sizes)] = self._long_list[terms]
-        unread = np.take_along_axis(unread, np.argsort(self._bounds[unread]), axis=1)
+        for own, lists in zip(scores, np.split(self._short_list[terms], sizes.cumsum())):
+            self._add_short_lists(own, lists)
+        unread = self._long_lists(sizes, terms)
 
         allowance = _UNREAD_SHARE * self._floors(scores, unread[:, :0], depth)
         essential = np.cumsum(self._bounds[unread], axis=1) > allowance[:, None]
@@ -212,15 +209,23 @@ class ShardSearch:
         scores[here, slots[here]] = hopeless
         return scores
 
-    def _add_short_lists(self, scores: np.ndarray, askers: np.ndarray, terms: np.ndarray) -> None:
-        lists = self._short_list[terms]
-        cells = np.repeat(askers * scores.shape[1], self._lengths[lists])
-        if len(cells):
-            entries = np.frombuffer(self._entries.take(lists).buffers()[2], self._pairs.dtype)
-            texts, weights = entries[: 2 * len(cells)].reshape(-1, 2).T
-            cells += texts
-            np.add.at(scores.ravel(), cells, weights.astype(scores.dtype))
-        self.postings_read += len(cells)
+    def _long_lists(self, sizes: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """A row for each query, with its long lists by rising bound and empty ones before them."""
+        numbers = self._long_list[terms]
+        askers = owners(sizes)[numbers > 0]
+        counts = np.bincount(askers, minlength=len(sizes))
+        lists = np.zeros((len(sizes), counts.max()), np.int32)
+        lists[askers, ranges(0, counts)] = numbers[numbers > 0]
+        return np.take_along_axis(lists, np.argsort(self._bounds[lists]), axis=1)
+
+    def _add_short_lists(self, scores: np.ndarray, lists: np.ndarray) -> None:
+        """One query at a time, so that its postings and scores stay in the processor's cache."""
+        spans = map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist())
+        gathered = b"".join(map(self._entries.__getitem__, spans))
+        entries = np.frombuffer(gathered, self._entries.format)
+        texts, weights = entries.astype(self._pairs.dtype), entries >> 8 * self._pairs.itemsize
+        np.add.at(scores, texts.astype(np.intp), weights.astype(scores.dtype))
+        self.postings_read += len(entries)
 
     def _add_long_lists(self, scores: np.ndarray, lists: np.ndarray) -> None:
         """Rows add up fastest in their own 16 bits, and do so as far as their bounds allow."""

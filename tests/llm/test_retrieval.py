@@ -83,5 +83,13 @@ def test_a_shard_finds_the_best_open_texts_until_all_are_closed():
         assert scores[seeds, slots] == pytest.approx(expected[expected > 0], abs=0.01)
 
 
+def test_a_shard_finds_texts_whose_slots_need_more_than_sixteen_bits():
+    count = 70_000
+    search, queries, _ = one_shard([f"the pair{i % (count // 2)}" for i in range(count)])
+    seeds = np.array([0, count // 2 - 1, count - 1])
+    found = np.concatenate([hits.slots for hits in search.best(seeds, queries.take(seeds), 1)])
+    assert found.tolist() == ((seeds + count // 2) % count).tolist()
+
+
 def test_no_rows_give_no_rows(spark):
     assert retrieval.best_neighbours(documents(spark, []), F.lit(True), 3).count() == 0
