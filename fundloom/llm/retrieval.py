@@ -88,8 +88,7 @@ class ShardedIndex:
         self.count, words = texts.selectExpr("count(*)", "nvl(sum(words), 0)").first()
         self._mean_words = max(words, 1) / max(self.count, 1)
 
-        entries = self._stored.select(F.inline(F.arrays_zip("terms", "lengths")))
-        holders = entries.groupBy("terms").sum("lengths").toDF("term", "holders")
+        holders = self._vocabulary().groupBy("term").agg(F.sum("length").alias("holders"))
         # A word of a single text could find nothing but that text itself.
         self.frequencies = materialize(holders.where("holders > 1"), "frequencies")
 
@@ -157,7 +156,7 @@ class ShardedIndex:
 
         askers = F.flatten(F.collect_list("seeds")).alias("seeds")
         queries = self._stored.where("block >= 0").groupBy("term", "block").agg(askers)
-        holders = per_block(self._vocabulary())
+        holders = per_block(self._lists()).selectExpr("shard", "block", "explode(terms) AS term")
         asked = queries.join(self._idf(), "term").join(holders, ["term", "block"])
         task = (F.col("shard") * blocks + F.col("block")).alias("task")
         sides = [
@@ -194,7 +193,9 @@ class ShardedIndex:
 
         self._shards, self._blocks = shards, 1
         self._move(texts.withColumns({"task": F.col("row") % shards, "asks": F.lit(False)}))
-        sides = (self.texts, self._vocabulary().join(self._idf(), "term"), self._lists())
+        # Within a shard, too, a word of a single text could find nothing but that text itself.
+        useful = self._vocabulary().where("length > 1").drop("length")
+        sides = (self.texts, useful.join(self._idf(), "term"), self._lists())
         sides = [side.withColumnRenamed("shard", "task") for side in sides]
         return map_sides(sides, shards, run, schema)
 
@@ -236,7 +237,8 @@ class ShardedIndex:
         return self._stored.where("part >= 0").select("shard", *_LIST_NAMES)
 
     def _vocabulary(self) -> DataFrame:
-        return self._lists().select("shard", F.explode("terms").alias("term"))
+        entries = F.inline(F.arrays_zip("terms", "lengths"))
+        return self._lists().select("shard", entries).toDF("shard", "term", "length")
 
     def _idf(self) -> DataFrame:
         odds = (self.count - F.col("holders") + 0.5) / (F.col("holders") + 0.5)
