@@ -1,19 +1,20 @@
 """Choosing each fund's pair of moving averages anew every month, from its past alone.
 
-A rule holds the fund for a row if its fast mean was above its slow mean on the row before. All
-rules are reduced to monthly totals within the one shuffle by ticker.
+A rule holds the fund for a row if its fast mean was above its slow mean on the row before. Spark
+shuffles and sorts only the bars. The rules are the columns of a matrix that exists for one ticker
+at a time, so the calendar bounds it.
 """
 
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_of
-from fundloom.functions.numbers import clearly_above, finite, is_positive
-from fundloom.operators.keys import first_per_key
-from fundloom.operators.rolling import ticker_history
+from fundloom.functions.numbers import RELATIVE_NOISE, is_positive
 
 # Totals this close to the best are tied with it, and totals this close to zero are zero.
 TIE, ZERO = 1e-9, 1e-12
@@ -35,49 +36,66 @@ def best_trend_rules(bars: DataFrame, grid: TrendGrid = TrendGrid()) -> DataFram
     Earnings are log returns. Only rows with a positive price count, and only once the longest mean
     exists. Of tied rules, that with the shorter slow and then the shorter fast mean wins.
     """
-    past = Window.partitionBy("ticker", "fast", "slow").orderBy("month")
-    past = past.rowsBetween(Window.unboundedPreceding, -1)
-    training = {"n_train": F.sum("n").over(past), "train_return": F.sum("test_return").over(past)}
-    trained = _monthly_earnings(bars, grid).withColumns(training)
-
-    month = Window.partitionBy("ticker", "month")
-    is_default = (F.col("fast") == grid.default[0]) & (F.col("slow") == grid.default[1])
-    compared = trained.where(F.col("n_train") >= grid.min_train).withColumns(
-        {
-            "best": F.max("train_return").over(month),
-            "default_return": F.max(F.when(is_default, F.col("test_return"))).over(month),
-        }
+
+    def choose(history: pa.Table) -> pa.Table:
+        return _monthly_choices(history.sort_by("date", null_placement="at_start"), grid)
+
+    derived = month_of("date").alias("month"), F.log("adj_close").alias("log_price")
+    chosen = (
+        bars.where(is_positive("adj_close"))
+        .select("ticker", "date", "adj_close", *derived)
+        .groupBy("ticker")
+        .applyInArrow(
+            choose,
+            "ticker string, month date, fast int, slow int, n_train long, train_return double, "
+            "test_return double, default_return double, hold_return double",
+        )
     )
-    tied = compared.where(F.col("train_return") >= F.col("best") - TIE)
     totals = (_denoised(f"{name}_return") for name in ("train", "test", "default", "hold"))
-    chosen = first_per_key(tied, ["ticker", "month"], ["slow", "fast"])
     return chosen.select("ticker", "month", "fast", "slow", "n_train", *totals)
 
 
-def _monthly_earnings(bars: DataFrame, grid: TrendGrid) -> DataFrame:
-    history, lengths = ticker_history(), range(grid.step, grid.longest + 1, grid.step)
-    block = F.sum("adj_close").over(history.rowsBetween(-grid.step, -1))
-    # Every mean is made of whole blocks, so one short frame serves all lengths.
-    blocks = {f"block_{n}": F.lag("block", n - grid.step).over(history) for n in lengths}
-    sums = itertools.accumulate(map(F.col, blocks))
-    means = F.array(*(total / n for total, n in zip(sums, lengths)))
-    gain = F.log("adj_close") - F.log(F.lag("adj_close").over(history))
-    scored = (
-        bars.where(is_positive("adj_close"))
-        .withColumns({"block": block, "gain": gain, "number": F.row_number().over(history)})
-        .withColumns(blocks)
-        .where(F.col("number") > grid.longest)
-        .select("ticker", month_of("date").alias("month"), "gain", means.alias("means"))
+def _monthly_choices(history: pa.Table, grid: TrendGrid) -> pa.Table:
+    """The result for one ticker, whose rows come in date order."""
+    lengths = np.arange(grid.step, grid.longest + 1, grid.step, dtype=np.int32)
+    # Rules are listed by their slow and then their fast mean, so the first of tied ones wins.
+    slow, fast = np.tril_indices(len(lengths), -1)
+    scored = history.slice(min(grid.longest, len(history)))
+    gains = np.diff(history["log_price"].to_numpy())[grid.longest - 1 :]
+    with np.errstate(over="ignore", invalid="ignore"):
+        means = _trailing_sums(history["adj_close"].to_numpy(), grid) / lengths
+        holds = means[:, fast] - means[:, slow] > RELATIVE_NOISE * means[:, fast]
+
+    months = scored["month"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    n_train = np.flatnonzero(np.diff(months, prepend=-1))
+    earned = np.zeros((len(n_train), len(slow)))
+    np.add.at(earned, months, holds * gains[:, None])
+    tested = np.flatnonzero(n_train >= max(grid.min_train, 1))
+    trained = earned.cumsum(axis=0)[tested - 1]
+    best = (trained >= trained.max(axis=1, keepdims=True) - TIE).argmax(axis=1)
+    is_default = (lengths[fast] == grid.default[0]) & (lengths[slow] == grid.default[1])
+    off_grid = np.full(len(tested), not is_default.any())
+    return pa.table(
+        {
+            "ticker": scored["ticker"].take(n_train[tested]),
+            "month": scored["month"].take(n_train[tested]),
+            "fast": lengths[fast[best]],
+            "slow": lengths[slow[best]],
+            "n_train": n_train[tested],
+            "train_return": trained[np.arange(len(tested)), best],
+            "test_return": earned[tested, best],
+            "default_return": pa.array(earned[tested, is_default.argmax()], mask=off_grid),
+            "hold_return": np.bincount(months, gains).astype(float)[tested],
+        }
     )
 
-    pairs = F.explode(F.lit(list(map(list, itertools.combinations(lengths, 2)))))
-    rules = scored.withColumn("pair", pairs).selectExpr("*", "pair[0] AS fast", "pair[1] AS slow")
-    fast, slow = (finite(F.expr(f"means[{n} div {grid.step} - 1]")) for n in ("fast", "slow"))
-    return rules.groupBy("ticker", "month", "fast", "slow").agg(
-        F.count("*").alias("n"),
-        F.sum(F.when(clearly_above(fast, slow), F.col("gain")).otherwise(0.0)).alias("test_return"),
-        F.sum("gain").alias("hold_return"),
-    )
+
+def _trailing_sums(prices: np.ndarray, grid: TrendGrid) -> np.ndarray:
+    """For each scored row and each length, the sum of so many prices before that row."""
+    # Every sum is made of whole blocks, so one short frame serves all lengths.
+    lengths = np.arange(grid.step, grid.longest + 1, grid.step)
+    starts = np.arange(grid.longest, len(prices))[:, None] - lengths
+    return sum(prices[starts + row] for row in range(grid.step)).cumsum(axis=1)
 
 
 def _denoised(name: str) -> Column:

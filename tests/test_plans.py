@@ -15,7 +15,7 @@ from fundloom.sources.outputs import Store
 from fundloom.sources.responses import parse_responses, unusable_responses
 from fundloom.sources.tables import spread
 from fundloom.sources.wide_csv import inspect_files, to_long
-from tests.support import moment, physical_plan, rows_read, write_tables
+from tests.support import bar_rows, moment, physical_plan, rows_read, write_tables
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.endswith("_reports")]
 
@@ -45,6 +45,12 @@ def test_all_price_features_take_one_shuffle_and_one_sort(inputs):
     assert (shuffles(plan), plan.count("Sort ["), plan.count("Python")) == (1, 1, 0)
 
 
+def test_tuning_sorts_the_bars_once_and_makes_no_row_per_rule(spark, tmp_path):
+    data_dir = write_tables(tmp_path, daily_bars=bar_rows("A", [1.0] * 300))
+    plan = physical_plan(JOBS["tune_trend_windows"](spark, data_dir))
+    assert (shuffles(plan), plan.count("Sort ["), plan.count("Generate")) == (1, 1, 0)
+
+
 def test_a_single_feature_reads_only_its_columns(spark, sample_dir):
     plan = physical_plan(JOBS["momentum"](spark, sample_dir), "formatted")
     assert "ReadSchema: struct<date:date,ticker:string,adj_close:double>" in plan
