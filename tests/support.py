@@ -186,6 +186,17 @@ def logged_events(spark, work) -> list[dict]:
     return list(map(json.loads, (folder / "events").read_text().splitlines()))
 
 
+def task_metrics(spark, work) -> list[dict]:
+    """The metrics of each task that ends while ``work`` runs."""
+    return [e["Task Metrics"] for e in logged_events(spark, work) if "Task Metrics" in e]
+
+
+def shuffled(spark, work, unit: str = "Records") -> int:
+    """How many ``Records`` or ``Bytes`` are written to shuffles while ``work`` runs."""
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(spark, work))
+    return sum(write[f"Shuffle {unit} Written"] for write in writes)
+
+
 def rows_read(spark, work) -> int:
     """How many rows the scans of Parquet files give while ``work`` runs."""
 

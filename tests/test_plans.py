@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fundloom.catalog import JOBS
 from fundloom.operators.features import feature_table
 from fundloom.operators.keys import look_up
+from fundloom.operators.news import first_hits
 from fundloom.operators.quality import delivery_findings
+from fundloom.operators.terms import best_new_terms, distinctive_terms
 from fundloom.plans.inputs import Inputs
 from fundloom.sources.keyed_table import Ledger
 from fundloom.sources.outputs import Store
@@ -77,6 +79,12 @@ def test_a_filter_on_scores_does_not_run_the_model_again(inputs):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_choosing_new_terms_needs_no_cross_join_and_no_python(spark, awkward_dir):
+    hits, lexicon = map(Inputs(spark, awkward_dir).table, ("news_hits", "keyword_lexicon"))
+    plan = physical_plan(best_new_terms(distinctive_terms(first_hits(hits)), hits, lexicon, 12))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
 def test_files_and_responses_are_parsed_once(inputs):
     files = physical_plan(to_long(inspect_files(inputs.table("price_files"))))
     responses = physical_plan(unusable_responses(parse_responses(inputs.table("news_responses"))))
