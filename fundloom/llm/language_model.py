@@ -7,7 +7,8 @@ So probabilities are normalised over a vocabulary of any size, whose counts stay
 
 Training goes once through all texts, in rounds. A round's texts are dealt to streams of a fixed
 length by a hash of their content. Each stream improves the round's network by itself, and their
-changes are added up. The model therefore does not depend on the partitions or on the cluster.
+changes are added up, to a few times their mean at most. The model therefore does not depend on the
+partitions or on the cluster.
 """
 
 import itertools
@@ -38,6 +39,9 @@ _TOKENS_PER_TALLY = 1 << 22
 _ROWS_PER_SLICE = 1 << 12
 # After about so many uses, further steps on a vector mostly repeat what the earlier ones did.
 _USES_TO_SETTLE = 30
+# Streams do not see each other's steps, so the sum of many overshoots. A vector moves by at most so
+# many times the mean change of the streams that moved it.
+_MOST_ADDED_STREAMS = 4
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<long>"
 )
@@ -248,7 +252,10 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, tokens: int, training: Trai
     for first in range(0, training.rounds * streams, streams):
         share = texts.where(F.col("stream").between(first, first + streams - 1))
         share = share.repartitionById(streams, F.col("stream") - first).sortWithinPartitions("lot")
-        state += _summed_changes(share, vocabulary, state, training) / repeats
+        change, movers = np.hsplit(_summed_changes(share, vocabulary, state, training), [-1])
+        change /= np.maximum(repeats, movers / _MOST_ADDED_STREAMS)
+        state += change
+        del change, movers
         release_memory()
     return np.ascontiguousarray(state[:, :-1])
 
@@ -256,7 +263,7 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, tokens: int, training: Trai
 def _summed_changes(
     streams: DataFrame, vocabulary: Vocabulary, state: np.ndarray, training: Training
 ) -> np.ndarray:
-    """What one stream per partition does to the table and, in a last column, to its squares."""
+    """What one stream per partition does to the state, and last how many of them move each row."""
     shared = streams.sparkSession.sparkContext.broadcast((vars(vocabulary), state))
 
     def train_stream(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -270,7 +277,8 @@ def _summed_changes(
                 trainer.learn(*text.examples(vocabulary, own, training.context))
             change = np.column_stack((trainer.table, trainer.squares)) - start
             for first in range(0, len(change), _ROWS_PER_SLICE):
-                yield first, change[first : first + _ROWS_PER_SLICE].tobytes()
+                part = change[first : first + _ROWS_PER_SLICE]
+                yield first, np.column_stack((part, part.any(axis=1))).tobytes()
         release_memory()
 
     def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -281,9 +289,10 @@ def _summed_changes(
     schema = "first long, change binary"
     changes = map_rows(streams.select("stream", F.col("text").cast("binary")), train_stream, schema)
     sums = map_rows(changes.repartition("first").sortWithinPartitions("first"), add_up, schema)
-    total = b"".join(sums.toArrow().sort_by("first")["change"].to_pylist())
+    total = bytearray().join(sums.toArrow().sort_by("first")["change"].to_pylist())
     shared.destroy()
-    return np.frombuffer(total, np.float32).reshape(state.shape) if total else np.zeros_like(state)
+    shape = len(state), state.shape[1] + 1
+    return np.frombuffer(total, np.float32).reshape(shape) if total else np.zeros(shape, np.float32)
 
 
 def _with_rare_counts(partial: DataFrame, counts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from fundloom.llm.arrays import opens_run, sigmoid
 
 _LARGEST_BATCH = 2048
 _SCORES_AT_ONCE = 50_000
+_LARGEST_SAFE_LOG = 80
 
 
 class Layout:
@@ -83,7 +84,7 @@ class Layout:
             logs += np.einsum("ij,ij->i", predicted, table.take(rows, axis=0))
             starts = np.flatnonzero(opens_run(parents := self.parents[rows]))
             rivals = self.first_rival[rows[starts]], self.rivals[rows[starts]]
-            logs, rows = logs - np.log(_normalisers(predicted, starts, table, *rivals)), parents
+            logs, rows = logs - _log_normalisers(predicted, starts, table, *rivals), parents
         result = np.empty_like(logs)
         result[order] = logs
         return result
@@ -148,22 +149,29 @@ class Trainer:
         np.add.at(self.table.view(np.complex64).ravel(), cells.ravel(), steps.ravel())
 
 
-def _normalisers(
+def _log_normalisers(
     predicted: np.ndarray,
     starts: np.ndarray,
     table: np.ndarray,
     firsts: np.ndarray,
     sizes: np.ndarray,
 ) -> np.ndarray:
-    """For each run of predicted vectors, the sums of their powers over a run of the table's rows.
+    """For each run of predicted vectors, the log of their summed powers over a run of table rows.
 
-    Training keeps scores close to log-probabilities, so the powers need no shift.
+    Training keeps scores close to log-probabilities, so the powers seldom leave single precision.
+    Where they do, they are added up anew as logarithms.
     """
     sums, ones = np.empty(len(predicted), np.float32), np.ones(sizes.max(), np.float32)
     in_bits, ends = predicted / np.float32(math.log(2)), np.append(starts[1:], len(predicted))
-    for start, end, first, size in np.column_stack((starts, ends, firsts, sizes)).tolist():
-        rivals, step = table[first : first + size].T.copy(), max(1, _SCORES_AT_ONCE // size)
-        for some in (slice(low, min(low + step, end)) for low in range(start, end, step)):
-            scores = in_bits[some] @ rivals
-            sums[some] = np.exp2(scores, out=scores) @ ones[:size]
-    return sums
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        for start, end, first, size in np.column_stack((starts, ends, firsts, sizes)).tolist():
+            rivals, step = table[first : first + size].T.copy(), max(1, _SCORES_AT_ONCE // size)
+            for some in (slice(low, min(low + step, end)) for low in range(start, end, step)):
+                scores = in_bits[some] @ rivals
+                sums[some] = np.exp2(scores, out=scores) @ ones[:size]
+        logs = np.log(sums)
+    for extreme in np.flatnonzero(~(np.abs(logs) < _LARGEST_SAFE_LOG)):
+        run = starts.searchsorted(extreme, "right") - 1
+        rivals = table[firsts[run] : firsts[run] + sizes[run]]
+        logs[extreme] = np.logaddexp.reduce(rivals @ predicted[extreme])
+    return logs

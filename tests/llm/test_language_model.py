@@ -103,6 +103,28 @@ def test_probabilities_after_any_context_sum_to_one():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_probabilities_stay_finite_beyond_the_range_of_single_precision():
+    layout = Layout(np.arange(500) // 200, np.full(500, 0.002), context=2, dimensions=4)
+    table = 5 * np.random.default_rng(0).normal(size=layout.shape).astype(np.float32)
+    logs = layout.log_probabilities(table, np.tile([0, 1], (500, 1)), np.arange(500))
+    assert np.isfinite(logs).all() and logs.min() < -200
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_many_streams_do_not_ruin_the_scores_of_held_out_texts(spark):
+    def text(seed):
+        """A chain that a rare pair of words interrupts once."""
+        words, pair = chain(seed), random.Random(seed).randrange(12)
+        return " ".join([*words[:100], f"rare{pair}", f"{pair}next", *words[100:]])
+
+    docs = documents(spark, list(map(text, range(1600))))
+    model = train_language_model(docs, Training(stream_tokens=2000))
+    swapped = [" ".join(f"{n}next rare{(n + step) % 12}" for n in range(12)) for step in (3, 5)]
+    rows = records(score_documents(documents(spark, [text("held out"), *swapped]), model))
+    gains = [(row["score"] - row["base_score"]) / row["n_tokens"] for row in rows]
+    assert gains[0] > 0 and min(gains) > -1
+
+
 def test_a_model_of_no_rows_still_scores(spark):
     model = train_language_model(documents(spark, []), Training(rounds=1))
     (row,) = records(score_documents(documents(spark, ["a b"]), model))
