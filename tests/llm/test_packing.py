@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,6 +16,7 @@ from fundloom.llm.packing import Packing, assemble_sequences, pack_documents
 from fundloom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tests.llm.plain_bm25 import plain_scores, zipf_texts
+from tests.support import logged_events
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -141,5 +143,18 @@ def test_ties_and_a_flood_of_one_row_are_packed_alike_under_any_partitioning(spa
     assert placed.total() > 0.9 * 256 * len({piece.sequence_id for piece in one})
 
 
+def test_only_tables_of_shards_are_broadcast(spark):
+    docs, packing = documents(spark, zipf_texts(120, 20, 60)), Packing(256, 2, 7500, passes=1)
+    events = logged_events(spark, lambda: pack_documents(docs, tokenizer_file(), packing).collect())
+
+    def nodes(plan):
+        return [plan["simpleString"], *(n for child in plan["children"] for n in nodes(child))]
+
+    plans = [n for e in events if "sparkPlanInfo" in e for n in nodes(e["sparkPlanInfo"])]
+    keys = re.findall(r"BroadcastHashJoin \[(\w+)", "\n".join(plans))
+    assert set(keys) == {"shard", "old_shard"}
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_file()).count() == 0
