@@ -6,10 +6,13 @@ from collections import defaultdict
 from fundloom.llm.claims import claim_neighbours
 
 
-def windows(spark, lengths: list[int], hits: dict[int, list[int]], window: int) -> list[list]:
+def windows(
+    spark, lengths: list[int], hits: dict[int, list[int]], window: int, docs: tuple = ()
+) -> list[list]:
     """The (row, length) in each window, in the order of their ids, after two passes."""
+    docs = docs or range(len(lengths))
     pool = spark.createDataFrame(
-        [(row, row, left, row in hits, None, None, None) for row, left in enumerate(lengths)],
+        [(row, docs[row], left, row in hits, None, None, None) for row, left in enumerate(lengths)],
         "row long, doc long, left long, asks boolean, "
         "filled long, sequence_id long, members array<long>",
     )
@@ -49,3 +52,16 @@ def test_no_text_is_placed_twice_when_most_are_seeds(spark):
         assert others and others == [row for row in hits[seed] if row in others]
         assert all(length == lengths[row] for row, length in pieces[:-1])
         assert pieces[-1][1] > 0 and sum(length for _, length in pieces) <= 16
+
+
+def test_every_copy_of_a_text_is_won_in_one_round_but_no_window_takes_two(spark):
+    hits = {seed: [3, 4, 5, 6] for seed in range(3)}
+    filled = windows(spark, [2, 2, 2, 4, 4, 4, 9], hits, 10, docs=(0, 1, 2, 3, 3, 3, 6))
+    assert filled == [[(0, 2), (3, 4), (6, 4)], [(1, 2), (5, 4)], [(2, 2), (4, 4)]]
+
+
+def test_a_seed_that_loses_a_copy_turns_to_the_next_unless_that_is_longer(spark):
+    hits, docs = {0: [4, 5], 2: [4, 5, 6]}, (0, 1, 2, 3, 4, 4, 6)
+    first = [(0, 2), (4, 4)]
+    assert windows(spark, [2] * 4 + [4, 4, 9], hits, 10, docs) == [first, [(2, 2), (5, 4), (6, 4)]]
+    assert windows(spark, [2] * 4 + [4, 9, 9], hits, 10, docs) == [first, [(2, 2), (6, 8)]]

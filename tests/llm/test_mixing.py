@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.frames import draw
 from fundloom.llm.mixing import Mixture, mix_documents, plan_mixture
-from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns, words_of
+from tests.support import shuffled
 
 
 def test_what_a_small_source_cannot_give_is_shared_again(spark):
@@ -76,3 +77,11 @@ def test_odd_rows_are_emitted_as_planned(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert plan_mixture(documents(spark, [])).count() == 0
+
+
+def test_mixing_shuffles_the_texts_once(spark, settings, tmp_path):
+    documents(spark, [prose(seed, 5000) for seed in range(30)]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    once = shuffled(spark, docs.repartition("doc_id").collect, "Bytes")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled(spark, lambda: mix_documents(docs).collect(), "Bytes") < 1.2 * once

@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import shuffled
 
 
 def all_pairs_groups(texts, width):
@@ -68,3 +69,12 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_dropping_copies_does_not_shuffle_the_other_texts(spark, settings, tmp_path):
+    texts, ids = [*map(prose, range(100)), prose(0), prose(1), prose(2)], [*range(101), 1, None]
+    documents(spark, texts, ids).write.parquet(f"{tmp_path}/docs")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+        assert shuffled(spark, kept.collect) < 20
+    assert [row["doc_id"] for row in records(kept)] == list(range(100))
