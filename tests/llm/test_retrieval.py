@@ -13,6 +13,7 @@ from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
 from fundloom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashing_columns
 from tests.llm.plain_bm25 import plain_scores, zipf_texts
+from tests.support import physical_plan
 
 
 def loose_texts(count):
@@ -91,5 +92,11 @@ def test_a_shard_finds_texts_whose_slots_need_more_than_sixteen_bits():
     assert found.tolist() == ((seeds + count // 2) % count).tolist()
 
 
+def test_queries_frequencies_and_vocabularies_are_each_shuffled_by_term_once(spark, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = retrieval.best_neighbours(documents(spark, loose_texts(20)), F.lit(True), 3)
+        assert physical_plan(found).count("Exchange hashpartitioning(term") == 3
+
+
 def test_no_rows_give_no_rows(spark):
     assert retrieval.best_neighbours(documents(spark, []), F.lit(True), 3).count() == 0
