@@ -44,8 +44,10 @@ class PriceHistory:
         delivered = self.bars.changes(seen).select(*BAR_COLUMNS)
         replaced = self.bars.matching(delivered.select(*BAR_KEY), as_of=seen)
         changed = materialize(lacking_keys(delivered, replaced.select(*BAR_COLUMNS)), "changes")
+        # Once the tickers are stored their size is known, and Spark broadcasts them if it can.
+        tickers = materialize(changed.select("ticker").distinct(), "tickers")
         histories = (
-            self.bars.matching(changed.select("ticker"))
+            self.bars.matching(tickers)
             .select(*BAR_COLUMNS, F.lit(False).alias("_changed"))
             .unionByName(changed.withColumn("_changed", F.lit(True)))
             .repartition("ticker")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.columns import ColumnOrName
-from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, sieve
+from fundloom.operators.keys import first_per_key, having_keys, lacking_keys, sieve, sifted
 from fundloom.settings import preferring
 from fundloom.sources.clustering import SMALL_PAGES, Reach, clustered, reach_of, within
 from fundloom.sources.outputs import Output, Version
@@ -16,7 +16,7 @@ from fundloom.sources.outputs import Output, Version
 # With more layers than this the newest are merged into one, so that reads stay cheap.
 MAX_LAYERS = 16
 
-# A table with more rows than this is sieved before a lookup, so that little of it is shuffled.
+# A table with more rows than this is sieved before a join, so that little of it is shuffled.
 SIEVE_ABOVE_ROWS = 5_000_000
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -97,13 +97,20 @@ class KeyedTable:
             self.upsert(derive(seen), source_version=latest)
 
     def _overlay(self, layers: list[Version], reach: Reach, narrow: Narrowing) -> DataFrame:
-        """Each key's newest row. The bottom layer is the large one, so it is narrowed first."""
+        """Each key's newest row. The bottom layer is the large one, so it is narrowed first.
+
+        If it is very large, only the rows that a change may have replaced go through the join.
+        """
         *changes, base = layers
-        rows = narrow(self._scan([base], reach))
+        rows = self._scan([base], reach)
         if not changes:
-            return rows
-        kept = lacking_keys(rows, self._scan(changes, reach).select(self._keys))
-        return kept.unionByName(narrow(self._newest(changes, reach)))
+            return narrow(rows)
+        changed = self._scan(changes, reach).select(self._keys)
+        current = self._newest(changes, reach)
+        if base.n_rows > SIEVE_ABOVE_ROWS:
+            rows, untouched = sifted(rows, changed)
+            current = untouched.unionByName(current)
+        return lacking_keys(narrow(rows), changed).unionByName(narrow(current))
 
     def _having_keys(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         if sum(layer.n_rows for layer in self._layers()) > SIEVE_ABOVE_ROWS:

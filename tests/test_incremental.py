@@ -26,6 +26,7 @@ from tests.support import (
     hit,
     moment,
     rows_read,
+    shuffled,
     shuffled_batches,
     stopping_before_commit,
     tuples,
@@ -113,6 +114,21 @@ def test_neither_a_repeated_bar_nor_rows_between_two_changes_are_rewritten(spark
     assert values(history.features.changes(before), "date") == [day(n) for n in reached]
 
 
+def test_reading_a_large_table_shuffles_only_its_changed_keys(spark, settings, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SIEVE_ABOVE_ROWS", 1000)
+    table = keyed_table.KeyedTable(Store(spark)["table"], ["key"])
+    table.upsert(spark.range(5000).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
+    table.upsert(spark.range(0, 6000, 100).selectExpr("nullif(id, 0) AS key", "'new' AS value"))
+    found = []
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled(spark, lambda: found.extend(table.read().collect())) < 500
+    expected = {n or None: "old" for n in range(5000)}
+    expected |= {n or None: "new" for n in range(0, 6000, 100)}
+    assert len(found) == len(expected) and dict(found) == expected
+    wanted = spark.createDataFrame([(None,), (1,), (100,), (5100,), (5101,)], "key long")
+    assert tuples(table.matching(wanted)) == [(key, expected[key]) for key in (None, 1, 100, 5100)]
+
+
 def test_sightings_survive_disorder_stops_and_replays(spark, awkward_dir, store):
     sightings = Sightings(Store(spark, store))
     first, second, third = map(spark.createDataFrame, shuffled_batches(awkward_dir, "news_hits", 3))
