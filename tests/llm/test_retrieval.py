@@ -13,7 +13,7 @@ from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
 from fundloom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashing_columns
 from tests.llm.plain_bm25 import plain_scores, zipf_texts
-from tests.support import physical_plan
+from tests.support import physical_plan, shuffled
 
 
 def loose_texts(count):
@@ -98,5 +98,21 @@ def test_queries_frequencies_and_vocabularies_are_each_shuffled_by_term_once(spa
         assert physical_plan(found).count("Exchange hashpartitioning(term") == 3
 
 
+def test_a_search_shuffles_no_row_per_word_and_shard(spark):
+    texts = [" ".join(f"w{n}" for n in range(20_000))] * 6
+    found = retrieval.best_neighbours(documents(spark, texts), F.lit(True), 2, shard_words=65_000)
+    assert shuffled(spark, found.collect) < 20_000
+    assert found.count() == 12
+
+
+def test_long_queries_take_turns_and_find_the_same(spark, monkeypatch):
+    docs, cores = documents(spark, zipf_texts(60, 40, 60)), spark.sparkContext.defaultParallelism
+    at_once = sorted(retrieval.best_neighbours(docs, F.lit(True), 3).collect())
+    monkeypatch.setattr(retrieval, "_WORDS_PER_BLOCK", 1200)
+    monkeypatch.setattr(retrieval, "_FREQUENCIES_PER_ROW", 4)
+    in_turns = retrieval.best_neighbours(docs, F.lit(True), 3, shard_words=4000 // cores)
+    assert sorted(in_turns.collect()) == at_once
+
+
 def test_no_rows_give_no_rows(spark):
     assert retrieval.best_neighbours(documents(spark, []), F.lit(True), 3).count() == 0
