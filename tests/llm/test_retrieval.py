@@ -1,6 +1,7 @@
 """The search over all shards against plain BM25."""
 
 import random
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.llm import retrieval
+from fundloom.llm.arrays import from_bytes, to_bytes
 from fundloom.llm.bm25 import WEIGHT_UNIT, Lists, ShardSearch, transposed
 from fundloom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashing_columns
@@ -114,5 +116,31 @@ def test_long_queries_take_turns_and_find_the_same(spark, monkeypatch):
     assert sorted(in_turns.collect()) == at_once
 
 
+def test_one_shuffle_of_a_large_index_both_shrinks_and_searches_it(spark):
+    count, words = 2 * spark.sparkContext.defaultParallelism, 20_000
+    texts = [" ".join(["the", *(f"w{i}x{n}" for n in range(words))]) for i in range(count)]
+    index = retrieval.ShardedIndex(retrieval.keyed_texts(documents(spark, texts)), 41_000)
+    roles = {"asks": F.col("row") == 0, "offered": F.lit(True)}
+
+    def found_among(condition):
+        index.keep(index.texts.where(condition).withColumns(roles))
+        return sorted(hit.row for hit in index.search(count).collect())
+
+    bytes_of_terms = 8 * words * count
+    assert shuffled(spark, lambda: found_among("true"), "Bytes") < 1.6 * bytes_of_terms
+    assert found_among("row % 2 = 0") == list(range(2, count, 2))
+
+
+@pytest.mark.parametrize("values", [[], [0], [255, 0, 7], [3, 65_535, 2], [1 << 40, 5, 70_000]])
+@pytest.mark.parametrize("as_gaps", [False, True])
+def test_stored_integers_come_back(values, as_gaps):
+    assert from_bytes(to_bytes(np.array(values, np.int64), as_gaps)).tolist() == values
+
+
+def test_a_long_list_compresses_to_less_than_a_byte_a_text():
+    texts = np.flatnonzero(np.random.default_rng(0).random(60_000) < 0.1)
+    assert len(zlib.compress(to_bytes(texts, as_gaps=True))) < len(texts)
+
+
 def test_no_rows_give_no_rows(spark):
     assert retrieval.best_neighbours(documents(spark, []), F.lit(True), 3).count() == 0
