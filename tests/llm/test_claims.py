@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from fundloom.llm.claims import claim_neighbours
+from tests.support import shuffled
 
 
 def windows(
@@ -65,3 +66,27 @@ def test_a_seed_that_loses_a_copy_turns_to_the_next_unless_that_is_longer(spark)
     first = [(0, 2), (4, 4)]
     assert windows(spark, [2] * 4 + [4, 4, 9], hits, 10, docs) == [first, [(2, 2), (5, 4), (6, 4)]]
     assert windows(spark, [2] * 4 + [4, 9, 9], hits, 10, docs) == [first, [(2, 2), (6, 8)]]
+
+
+def test_texts_that_all_seeds_want_are_not_shuffled_once_for_each_seed(spark):
+    count = 200
+    hits, filled = {seed: list(range(count, 2 * count)) for seed in range(count)}, []
+    moved = shuffled(spark, lambda: filled.extend(windows(spark, [5] * 2 * count, hits, 10)))
+    assert filled == [[(0, 5), (count, 5)], [(1, 5), (count + 1, 5)]]
+    assert moved < 20 * count
+
+
+def test_many_blocks_of_seeds_fill_the_same_windows_as_one(spark, monkeypatch):
+    rng, docs = random.Random(1), tuple(row - row % 2 for row in range(120))
+    lengths = [1 + doc * doc % 7 for doc in docs]
+    # Of four blocks, two have no seed.
+    found = {seed: rng.sample(range(0, 120, 2), 6) for seed in range(0, 120, 2)}
+    hits = {s: [d + n for d in own if d != s for n in (0, 1)] for s, own in found.items()}
+    in_one = windows(spark, lengths, hits, 16, docs)
+    monkeypatch.setattr("fundloom.llm.bids._HITS_PER_BLOCK", 250)
+    assert len(in_one) > 10 and windows(spark, lengths, hits, 16, docs) == in_one
+
+
+def test_seeds_that_find_nothing_or_only_their_own_copies_open_no_windows(spark):
+    assert windows(spark, [3, 4], {0: [], 1: []}, 10) == []
+    assert windows(spark, [3, 3], {0: [1], 1: [0]}, 10, docs=(0, 0)) == []
