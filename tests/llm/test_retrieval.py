@@ -94,6 +94,39 @@ def test_a_shard_finds_texts_whose_slots_need_more_than_sixteen_bits():
     assert found.tolist() == ((seeds + count // 2) % count).tolist()
 
 
+def test_a_large_shard_hands_over_the_hits_of_many_queries_at_once():
+    count, seeds = 70_000, np.arange(600)
+    search, queries, _ = one_shard([f"the pair{i % (count // 2)}" for i in range(count)])
+    batches = list(search.best(seeds, queries.take(seeds), 1))
+    assert len(batches) <= 3
+    assert np.array_equal(np.concatenate([hits.slots for hits in batches]), seeds + count // 2)
+
+
+@pytest.mark.parametrize("words", [3, 20_000])
+def test_equal_scores_follow_the_seed_round_the_end(words):
+    search, queries, _ = one_shard([" ".join(f"w{n}" for n in range(words)), "other"] * 6)
+    search.close(0)
+    (hits,) = search.best(np.array([8]), queries[8:9], 3)
+    assert hits.slots.tolist() == [10, 2, 4]
+    weight = np.log(2) * 2.2 / (1 + 1.2 * (0.25 + 1.5 * words / (words + 1)))
+    assert hits.scores * WEIGHT_UNIT == pytest.approx([words * weight] * 3, rel=0.002)
+
+
+def test_counting_frequencies_shuffles_no_row_per_word(spark):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(20_000))] * 2)
+    assert shuffled(spark, lambda: retrieval.ShardedIndex(retrieval.keyed_texts(docs))) < 1000
+
+
+def test_frequencies_counted_in_many_parts_give_the_scores_of_plain_bm25(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_LISTS_COUNTED_AT_ONCE", 8)
+    texts = zipf_texts(60, 40, 60)
+    hits = records(retrieval.best_neighbours(documents(spark, texts), F.lit(True), 60, 4000))
+    scores = np.zeros((60, 60))
+    for hit in hits:
+        scores[hit["doc_id"], hit["neighbour_id"]] += hit["score"]
+    assert scores == pytest.approx(plain_scores(texts), abs=0.01)
+
+
 def test_queries_frequencies_and_vocabularies_are_each_shuffled_by_term_once(spark, settings):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = retrieval.best_neighbours(documents(spark, loose_texts(20)), F.lit(True), 3)
