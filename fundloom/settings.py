stream_news_price_join: reserve no disk for empty state

Symptom: The job took 0.34 GB of local disk on 15,000 hits and was stopped at its 0.3 GB limit, before its shuffle could be measured at size.
Evidence: It opens six RocksDB stores per partition, 72 in that run, and each preallocates its files however little it holds.
Fix: Turn RocksDB's preallocation off for this job, unless the session sets it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 1183 s, shuffle 1.60 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 8812 -> 8020 s, shuffle 19.70 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1258 -> 1174 s, shuffle 1.57 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -24,6 +24,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Otherwise each state store of each partition reserves megabytes of disk, however little it holds.
+MANY_STATE_STORES = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""

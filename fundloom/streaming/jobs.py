@@ -11,6 +11,7 @@ from fundloom.incremental.news import Bursts, DailySentiment, KeywordWindows, Li
 from fundloom.incremental.prices import LatestFeatures
 from fundloom.models.scorers import SentimentModel
 from fundloom.plans.inputs import Inputs
+from fundloom.settings import MANY_STATE_STORES, preferring
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
 from fundloom.sources.tables import stream_table
@@ -143,5 +144,6 @@ def stream_news_price_join(
     )
     path = f"{outputs.path}/move_headlines"
     appending = matches.writeStream.format("parquet").option("path", path)
-    run_stream(appending, outputs, "moves", poll_seconds)
+    with preferring(spark, MANY_STATE_STORES):
+        run_stream(appending, outputs, "moves", poll_seconds)
     return spark.read.schema(matches.schema).parquet(path)

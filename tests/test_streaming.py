@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     day,
     defined_result,
+    delivery,
     frame,
     hit,
     land,
@@ -182,6 +183,17 @@ def test_either_side_of_the_join_may_arrive_first(spark, awkward_dir, tmp_path,
     assert Store(spark, store)["move_lanes"].current().notes == {"lanes": 3}
 
 
+def test_the_join_reserves_no_disk_for_state_that_it_does_not_hold(spark, run):
+    conf = spark.sparkContext._jsc.sc().getConf()
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(conf))
+    earlier = set(local.glob("StateStoreId*"))
+    feed = [delivery(1, "AAA", day(0), 2.0, open=1.0)]
+    assert run("stream_news_price_join", bar_feed=feed, news_hits=[hit(1, "a")]).count() == 1
+    stores = set(local.glob("StateStoreId*")) - earlier
+    blocks = [file.stat().st_blocks for store in stores for file in store.glob("work*/MANIFEST*")]
+    assert 512 * max(blocks) < 1 << 20
+
+
 def test_a_busy_day_gets_more_lanes(spark, monkeypatch):
     monkeypatch.setattr(moves, "HITS_PER_LANE", 2)
     hits = [hit(number, "link", published=24 * (number >= 40)) for number in range(50)]
