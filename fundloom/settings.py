stream_news_price_join: shuffle the headlines once

Symptom: The job wrote and read 147 MB of shuffle for 53 MB of input.
Evidence: Every headline was shuffled with its title twice: by hit id to drop repeats (65 MB), then by ticker, day and lane for the join (73 MB).
Fix: Copies of a hit share the join key, so repeats are now dropped within the join's partitions. This needs Spark's internal non-strict state distribution, so a store fixes its partition count; older stores keep their plan. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 1183 s, shuffle 1.60 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 8812 -> 8020 s, shuffle 19.70 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1258 -> 1174 s, shuffle 1.57 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -27,6 +27,11 @@ STATE_ON_DISK = {
 # Otherwise each state store of each partition reserves megabytes of disk, however little it holds.
 MANY_STATE_STORES = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
+# Lets a stream drop repeats in rows that are partitioned by only some of the key's columns. Spark
+# marks this internal, because state is lost if that partitioning ever changes: use it only after a
+# ``repartition`` whose columns and count are fixed for the life of the checkpoint.
+SHARED_STATE_SHUFFLE = {"spark.sql.streaming.statefulOperator.useStrictDistribution": "false"}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""

@@ -11,7 +11,7 @@ from fundloom.incremental.news import Bursts, DailySentiment, KeywordWindows, Li
 from fundloom.incremental.prices import LatestFeatures
 from fundloom.models.scorers import SentimentModel
 from fundloom.plans.inputs import Inputs
-from fundloom.settings import MANY_STATE_STORES, preferring
+from fundloom.settings import MANY_STATE_STORES, SHARED_STATE_SHUFFLE, preferring
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS_COLUMNS
 from fundloom.sources.tables import stream_table
@@ -130,20 +130,24 @@ def stream_news_price_join(
 
     They are the first candidates for what caused the move. Matches are only ever appended. A
     fund's day is spread over so many ``lanes``, by default enough for the hits landed so far. The
-    state is kept by lane, so a store keeps the number that it was created with.
+    state is kept by lane, so a store keeps the lanes and partitions that it was created with.
     """
     outputs = Store(spark, store)
-    layout = outputs["move_lanes"]
+    layout, partitioning = outputs["move_lanes"], outputs["move_partitions"]
     if not layout.exists():
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitioning.publish(lambda _: {"partitions": partitions})
         landed = Inputs(spark, data_dir).table("news_hits")
         layout.publish(lambda _: {"lanes": lanes or lanes_for(landed)})
     matches = headlines_of_moves(
         stream_table(spark, data_dir, "bar_feed", files_per_batch),
         stream_table(spark, data_dir, "news_hits", files_per_batch),
         layout.current().notes["lanes"],
+        # An older store has no such note, and goes on keeping its hits by id.
+        partitions=partitioning.current().notes["partitions"] if partitioning.exists() else None,
     )
     path = f"{outputs.path}/move_headlines"
     appending = matches.writeStream.format("parquet").option("path", path)
-    with preferring(spark, MANY_STATE_STORES):
+    with preferring(spark, MANY_STATE_STORES | SHARED_STATE_SHUFFLE):
         run_stream(appending, outputs, "moves", poll_seconds)
     return spark.read.schema(matches.schema).parquet(path)

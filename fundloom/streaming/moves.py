@@ -13,6 +13,8 @@ MIN_MOVE = 0.03
 MIN_LANES = 8
 HITS_PER_LANE = 20_000
 
+LANE_KEY = ("ticker", "day", "lane")
+
 
 def lanes_for(hits: DataFrame) -> int:
     """Over how many join keys to spread a fund's day, going by the busiest one in these hits."""
@@ -22,13 +24,20 @@ def lanes_for(hits: DataFrame) -> int:
 
 
 def headlines_of_moves(
-    feed: DataFrame, hits: DataFrame, lanes: int = MIN_LANES, min_move: float = MIN_MOVE
+    feed: DataFrame,
+    hits: DataFrame,
+    lanes: int = MIN_LANES,
+    min_move: float = MIN_MOVE,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Pair each large open-to-close move with its ticker's hits of that day and the day before.
 
     Moves are few, so each is copied to both days and to every lane. That makes the date range an
     equality and keeps a fund's busiest day out of any single task. Either side may arrive however
     late, so there is no watermark and the state grows with the input: keep it on disk.
+
+    Copies of a hit share its join key. Given the number of ``partitions`` of the stream's state,
+    and under ``SHARED_STATE_SHUFFLE``, one shuffle of the hits serves to drop repeats and to join.
     """
     movers = (
         feed.where(has_bar_key() & is_positive("open") & is_positive("close"))
@@ -42,8 +51,11 @@ def headlines_of_moves(
         hit_articles(hits)
         .selectExpr("hit_id", "ticker", "date AS published", "title")
         .dropna(subset="published")
-        .dropDuplicates(["hit_id"])
         .withColumns({"day": utc_day("published"), "lane": F.pmod(F.hash("hit_id"), F.lit(lanes))})
     )
-    matches = movers.join(headlines, ["ticker", "day", "lane"])
+    if partitions:
+        once = headlines.repartition(partitions, *LANE_KEY).dropDuplicates([*LANE_KEY, "hit_id"])
+    else:
+        once = headlines.dropDuplicates(["hit_id"])
+    matches = movers.join(once, list(LANE_KEY))
     return matches.select("bar_id", "hit_id", "ticker", "date", "move", "published", "title")

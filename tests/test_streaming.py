@@ -28,10 +28,12 @@ from tests.support import (
     moment,
     rows_read,
     run_sql,
+    shuffled,
     shuffled_batches,
     stopping_before_commit,
     tuples,
     values,
+    write_tables,
 )
 
 # A modification time that a file restored from an old backup might have.
@@ -183,6 +185,34 @@ def test_either_side_of_the_join_may_arrive_first(spark, awkward_dir, tmp_path,
     assert Store(spark, store)["move_lanes"].current().notes == {"lanes": 3}
 
 
+def test_the_join_shuffles_each_hit_once(spark, run):
+    size, found = 2000, []
+    tables = {
+        "bar_feed": [delivery(number, "AAA", day(0), 2.0, open=1.0) for number in range(3)],
+        "news_hits": [hit(number, "link") for number in range(size)],
+    }
+    moved = shuffled(spark, lambda: found.extend(run("stream_news_price_join", **tables).collect()))
+    assert moved < 1.1 * size
+    assert len(found) == 3 * size
+
+
+@pytest.mark.parametrize("older_store", [False, True])
+def test_the_join_knows_repeated_hits_after_the_session_changes_its_partitions(
+    spark, tmp_path, store, settings, older_store
+):
+    feed = [delivery(1, "AAA", day(0), 2.0, open=1.0), delivery(2, None, day(0), 2.0, open=1.0)]
+    odd = [hit(None, "a", title=None), hit(-1, "a", ticker=None), hit(-2, "a", published_at="?")]
+    if older_store:
+        Store(spark, store)["move_lanes"].publish(lambda _: {"lanes": 3})
+    for partitions, count in ((4, 20), (3, 40)):
+        hits = odd + [hit(number, "a") for number in range(count)]
+        data_dir = write_tables(tmp_path, bar_feed=feed * 2, news_hits=hits * 2)
+        with settings({"spark.sql.shuffle.partitions": str(partitions)}):
+            matches = JOBS["stream_news_price_join"](spark, data_dir, store=store)
+        expected = [(1, None, None), *((1, number, "up") for number in range(count))]
+        assert tuples(matches, "bar_id", "hit_id", "title") == expected
+
+
 def test_the_join_reserves_no_disk_for_state_that_it_does_not_hold(spark, run):
     conf = spark.sparkContext._jsc.sc().getConf()
     local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(conf))
