@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.bars import clean_bars, is_mergeable, newest_delivery_first
 from fundloom.operators.features import LONGEST_FRAME, channel, feature_table, momentum, trend
-from fundloom.operators.keys import first_per_key, lacking_keys
+from fundloom.operators.keys import first_per_key
 from fundloom.operators.returns import LABEL_ROWS, simple_returns, volatility, with_log_return
 from fundloom.operators.rolling import last_known, ticker_history, with_features
 from fundloom.sources.files import materialize
 from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
-from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY
+from fundloom.sources.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 
 class PriceHistory:
@@ -32,7 +32,12 @@ class PriceHistory:
         """Let the newest delivery of each bar replace the whole stored row."""
         self.quarantine.add(feed.where(~is_mergeable()))
         delivered = clean_bars(feed.where(is_mergeable()))
-        self.bars.upsert(self.bars.winners(delivered, newest_delivery_first()))
+        rivals = self.bars.rivals(delivered)
+        # A seeded bar loses to any delivery with an id or a time, so Parquet can skip all of those.
+        is_stamped = F.expr("bar_id IS NOT NULL OR fetched_at IS NOT NULL")
+        if delivered.where(~is_stamped).isEmpty():
+            rivals = rivals.where(is_stamped)
+        self.bars.upsert(self.bars.winners(delivered, newest_delivery_first(), rivals))
 
     def refresh_features(self) -> None:
         """Recompute the feature rows that the bars merged since the last refresh can affect."""
@@ -42,20 +47,30 @@ class PriceHistory:
         if not seen:
             return feature_table(self.bars.read().select(*BAR_COLUMNS))
         delivered = self.bars.changes(seen).select(*BAR_COLUMNS)
-        replaced = self.bars.matching(delivered.select(*BAR_KEY), as_of=seen)
-        changed = materialize(lacking_keys(delivered, replaced.select(*BAR_COLUMNS)), "changes")
         # Once the tickers are stored their size is known, and Spark broadcasts them if it can.
-        tickers = materialize(changed.select("ticker").distinct(), "tickers")
-        histories = (
-            self.bars.matching(tickers)
-            .select(*BAR_COLUMNS, F.lit(False).alias("_changed"))
-            .unionByName(changed.withColumn("_changed", F.lit(True)))
-            .repartition("ticker")
-        )
-        marked = first_per_key(histories, BAR_KEY, [F.desc("_changed")])
+        tickers = materialize(delivered.select("ticker").distinct(), "tickers")
+        earlier = self.bars.matching(tickers, as_of=seen).select(*BAR_COLUMNS)
+        marked = _with_deliveries(earlier, delivered)
         return feature_table(_reach_of_changes(marked)).where("_affected").drop("_affected")
 
 
+def _with_deliveries(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Lay delivered bars over the earlier ones. A new or different one is marked ``_changed``.
+
+    A bar sorts just before the one it replaces, so this shares the features' shuffle and sort.
+    """
+    both = (
+        earlier.withColumn("_delivered", F.lit(False))
+        .unionByName(delivered.withColumn("_delivered", F.lit(True)))
+        .repartition("ticker")
+    )
+    compared, delivered_first = ("date", *BAR_VALUES), F.desc("_delivered")
+    series = Window.partitionBy("ticker").orderBy("date", delivered_first)
+    following = F.struct(*(F.lead(name).over(series).alias(name) for name in compared))
+    marked = both.withColumn("_changed", F.col("_delivered") & (F.struct(*compared) != following))
+    return first_per_key(marked, BAR_KEY, [delivered_first]).drop("_delivered")
+
+
 def _reach_of_changes(bars: DataFrame) -> DataFrame:
     """Mark the rows that a ``_changed`` bar can affect, and keep only the span they draw on.
 

@@ -114,6 +114,38 @@ def test_neither_a_repeated_bar_nor_rows_between_two_changes_are_rewritten(spark
     assert values(history.features.changes(before), "date") == [day(n) for n in reached]
 
 
+def test_scattered_restatements_take_one_scan_of_the_stored_bars(spark):
+    size, prices = 20_000, (f"1D AS {name}" for name in BAR_VALUES)
+    keys = ("string(id % 200) AS ticker", "date_add(DATE '2024-01-01', int(id div 200)) AS date")
+    history = PriceHistory(Store(spark))
+    history.seed(spark.range(size).selectExpr(*keys, *prices))
+    history.refresh_features()
+    feed = frame(spark, "bar_feed", [delivery(n, "7", day(n), 2.0) for n in range(100)])
+    assert rows_read(spark, partial(history.merge, feed)) < size / 10
+    assert rows_read(spark, history.refresh_features) < 1.1 * size
+    assert history.features.read().where("close = 2").count() == 100
+
+
+def test_null_values_and_deliveries_without_id_or_time_are_compared_like_others(spark):
+    history = PriceHistory(Store(spark))
+    bars = [{"ticker": name, "date": day(0), "close": 1.0, "adj_close": 1.0} for name in "ABCDEF"]
+    history.seed(frame(spark, "daily_bars", bars))
+    history.refresh_features()
+    before = history.features.version
+    feed = [
+        delivery(1, "A", day(0), 1.0),
+        delivery(2, "B", day(0), 1.0, volume=0.0),
+        delivery(3, "C", day(-1), 1.0),
+        delivery(None, "D", day(0), 2.0),
+        delivery(4, "E", day(0), 2.0, fetched_at=None),
+    ]
+    for batch in (feed * 2, [], [delivery(None, "F", day(0), 2.0, fetched_at=None)]):
+        history.merge(frame(spark, "bar_feed", batch))
+    history.refresh_features()
+    assert values(history.features.changes(before), "ticker") == list("BCCDE")
+    assert values(history.features.read(), "close", "ticker") == [1, 1, 1, 1, 2, 2, 1]
+
+
 def test_reading_a_large_table_shuffles_only_its_changed_keys(spark, settings, monkeypatch):
     monkeypatch.setattr(keyed_table, "SIEVE_ABOVE_ROWS", 1000)
     table = keyed_table.KeyedTable(Store(spark)["table"], ["key"])
