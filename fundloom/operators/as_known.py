point_in_time_features: stop rescanning history for each arrival

Symptom: The report used 2,995 CPU seconds per GB, nearly all of it in the JVM.
Evidence: Its last stage took 70 of 74 JVM seconds. For each arriving bar, interpreted array functions went over the ticker's whole history to find the known bars and again to carry prices, and the sums and carries stood twice in the plan.
Fix: An arrival counts over only the bars that deliveries touched, takes its frames from the recent versions and computes each value once. Older history is searched only to carry a price over a hole. Sums keep their order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 629 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4261 -> 2378 s, shuffle 2.32 -> 2.32 GB, spill 0.76 -> 0.69 GB, read 0.64 -> 0.64 GB, longest task 218 -> 112 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 976 -> 607 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 64 -> 32 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,52 +11,67 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import annualised, clearly_above, finite, flag, relative_change
 from fundloom.operators.bars import newest_delivery_first
+from fundloom.operators.features import LONGEST_FRAME
 from fundloom.operators.keys import first_per_key, look_up
 from fundloom.sources.schemas import BAR_KEY
 
+# An epoch later than any arrival's.
+_NEVER = 2**31 - 1
+
 
 def features_on_arrival(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each delivered bar: ``known_at``, the features of the bars known then, and ``n_revised``.
 
     Both tables hold clean bars. ``n_revised`` counts the bars up to its date that arrived later or
     ended up with another price.
+
+    A stored bar that no delivery has ``touched`` is always known and final. So an arrival checks
+    only the touched bars for its counts, and only the most recent ones for its frames.
     """
+    span = ("date", "epoch", "until")
+    arrival = F.struct("date", "epoch", "known_at", "n_final")
+    is_touched = F.expr(f"epoch >= 0 OR until < {_NEVER} OR date IS NULL")
     views = visible_versions(history, deliveries).groupBy("ticker").agg(
-        F.expr(
-            "sort_array(collect_list(struct(date, epoch, until, adj_close, is_final))) AS versions"
-        ),
-        F.expr(
-            "collect_list(IF(is_arrival, struct(date, epoch, known_at, n_final), NULL)) AS arrivals"
-        ),
+        F.sort_array(F.collect_list(F.struct(*span, "adj_close"))).alias("versions"),
+        F.collect_list(F.when(is_touched, F.struct(*span, "is_final"))).alias("touched"),
+        F.collect_list(F.when(F.col("is_arrival"), arrival)).alias("arrivals"),
     )
-    known = "filter(versions, v -> v.date <= date AND v.epoch <= epoch AND epoch < v.until)"
+    last_of_a_bar = f"v -> v.until = {_NEVER} AND (v.date <= date OR v.date IS NULL)"
+    # Even if all the skipped versions are known ones, enough are left for the longest frame.
+    skipped = F.greatest(F.col("n_bars") - LONGEST_FRAME, F.lit(0))
+    recent = F.slice("versions", skipped + 1, F.size("versions"))
+    peak = F.when(F.size(F.array_compact(_last(60))) >= 20, F.array_max(_last(60)))
     prices = (
-        views.select("ticker", "versions", F.inline("arrivals"))
-        .withColumn("known", F.expr(known))
-        .withColumn("prices", F.col("known.adj_close"))
+        views.select("ticker", "versions", "touched", F.inline("arrivals"))
+        .withColumn("are_final", _known(F.col("touched"))["is_final"])
+        .withColumn("n_touched", F.expr(f"bigint(size(filter(touched, {last_of_a_bar})))"))
+        .withColumn("n_bars", F.expr("n_final - n_touched + size(are_final)"))
+        .withColumn("prices", _known(recent)["adj_close"])
         .withColumn("logs", F.transform(_last(21), lambda price: F.log(price)))
         .withColumn(
             "steps", F.expr("zip_with(slice(logs, 2, 20), slice(logs, 1, 20), (a, b) -> a - b)")
         )
         .withColumn("drift", _total(F.col("steps")) / 20)
+        # ``finite`` and ``relative_change`` use an argument twice, so these are named first.
+        .withColumns({"peak": peak, "back_1": _carried(1), "back_20": _carried(20)})
         .withColumns({f"sma_{rows}": _full_mean(rows) for rows in (50, 200)})
+        .withColumns({name: finite(name) for name in ("sma_50", "sma_200")})
     )
     price = F.element_at("prices", -1)
     squares = _total(F.transform("steps", lambda step: (step - F.col("drift")) ** 2))
-    peak = F.when(F.size(F.array_compact(_last(60))) >= 20, F.array_max(_last(60)))
     return prices.select(
         *BAR_KEY,
         "known_at",
-        F.size("prices").cast("bigint").alias("n_bars"),
+        "n_bars",
         price.alias("adj_close"),
-        relative_change(price, _carried(1)).alias("ret_1d"),
-        relative_change(price, _carried(20)).alias("mom_20"),
+        relative_change(price, "back_1").alias("ret_1d"),
+        relative_change(price, "back_20").alias("mom_20"),
         F.when(F.size("prices") > 20, annualised(F.sqrt(squares / 19))).alias("vol_20d"),
-        relative_change(price, peak).alias("dd_60d"),
+        relative_change(price, "peak").alias("dd_60d"),
         "sma_50",
         "sma_200",
         flag(clearly_above("sma_50", "sma_200")).alias("trend_50_200_up"),
-        F.expr("bigint(n_final - size(array_remove(known.is_final, false))) AS n_revised"),
+        F.expr("n_touched - size(array_remove(are_final, false)) AS n_revised"),
     )
 
 
@@ -82,13 +97,19 @@ def visible_versions(history: DataFrame, deliveries: DataFrame) -> DataFrame:
         "is_final": F.col("adj_close").eqNullSafe(F.last("adj_close").over(whole)),
     }
     spans = {
-        "until": F.lead("epoch", default=2**31 - 1).over(bar),
+        "until": F.lead("epoch", default=_NEVER).over(bar),
         "n_final": F.dense_rank().over(Window.partitionBy("ticker").orderBy("date")),
     }
     both = seen.unionByName(stored, allowMissingColumns=True).repartition("ticker")
     return both.withColumns(marks).where("is_arrival OR NOT is_repeat").withColumns(spans)
 
 
+def _known(versions: Column) -> Column:
+    """Those of the versions that the row's arrival sees."""
+    date, epoch = F.col("date"), F.col("epoch")
+    return F.filter(versions, lambda v: (v.date <= date) & (v.epoch <= epoch) & (epoch < v.until))
+
+
 def _count_below(ordered: Column, limit: Column) -> Column:
     """How many elements of a sorted array are less than the limit, by bisection."""
 
@@ -110,9 +131,14 @@ def _total(values: Column) -> Column:
 
 
 def _full_mean(rows: int) -> Column:
-    return F.when(F.size("prices") >= rows, finite(_total(_last(rows)) / rows))
+    return F.when(F.size("prices") >= rows, _total(_last(rows)) / rows)
 
 
 def _carried(rows_back: int) -> Column:
-    earlier = F.slice("prices", 1, F.greatest(F.size("prices") - rows_back, F.lit(0)))
-    return F.try_element_at(F.array_compact(earlier), F.lit(-1))
+    """The last price as of so many known bars back. Only a hole there has the history searched."""
+    history = _known(F.col("versions"))["adj_close"]
+    earlier = F.slice(history, 1, F.greatest(F.col("n_bars") - rows_back, F.lit(0)))
+    return F.coalesce(
+        F.try_element_at("prices", F.lit(-1 - rows_back)),
+        F.try_element_at(F.array_compact(earlier), F.lit(-1)),
+    )

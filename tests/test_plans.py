@@ -53,6 +53,12 @@ def test_tuning_sorts_the_bars_once_and_makes_no_row_per_rule(spark, tmp_path):
     assert (shuffles(plan), plan.count("Sort ["), plan.count("Generate")) == (1, 1, 0)
 
 
+def test_an_arrival_sums_each_frame_once_and_from_its_recent_versions(spark, empty_dir, settings):
+    with settings({"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = physical_plan(JOBS["point_in_time_features"](spark, empty_dir))
+    assert (plan.count("aggregate(slice(prices"), plan.count("filter(slice(versions")) == (2, 1)
+
+
 def test_a_single_feature_reads_only_its_columns(spark, sample_dir):
     plan = physical_plan(JOBS["momentum"](spark, sample_dir), "formatted")
     assert "ReadSchema: struct<date:date,ticker:string,adj_close:double>" in plan

@@ -195,6 +195,25 @@ def test_a_bar_sees_neither_a_later_correction_nor_a_late_neighbour(run):
     )
 
 
+def test_an_arrival_counts_and_carries_from_before_its_longest_frame(run):
+    bars = bar_rows("A", [1.0, 4.0] + [None] * 300) + bar_rows("B", [1.0] * 300)
+    bars += [{"ticker": "B", "date": None, "adj_close": 9.0}, {"ticker": None, "date": day(0)}]
+    feed = [
+        delivery(1, "A", day(302), 8.0),
+        delivery(2, "A", day(1), 2.0, fetched=1),
+        delivery(3, "B", day(600), 201.0),
+        delivery(4, None, day(0), 1.0),
+        *(delivery(number, "B", day(number), 7.0, fetched=1) for number in range(250, 600)),
+    ]
+    features = run("point_in_time_features", daily_bars=bars, bar_feed=feed * 2)
+    first = features.where(features.known_at == moment(0))
+    assert tuples(first, "ticker", "n_bars", "ret_1d", "mom_20", "sma_200", "n_revised") == [
+        ("A", 303, 1, 1, None, 1),
+        ("B", 301, 200, 200, 2, 351),
+    ]
+    assert run("point_in_time_features", daily_bars=bars).isEmpty()
+
+
 def test_a_history_that_is_resent_daily_keeps_only_its_real_changes(spark):
     days = 1000
     feed = spark.range(days).selectExpr("id AS run", "explode(sequence(0, id)) AS bar").selectExpr(
