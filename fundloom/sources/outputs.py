@@ -10,7 +10,8 @@ import re
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundloom.errors import MissingOutputError
@@ -89,10 +90,13 @@ class Output:
     def write(
         self, rows: DataFrame, file_format: str = "parquet", counted: bool = False, **notes: Any
     ) -> Version:
-        """Replace the output by these rows. For Parquet, ``counted`` reads only the footers."""
+        """Replace the output by these rows. ``counted`` takes their number during the write."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file format must be one of {FILE_FORMATS}, not {file_format!r}")
         notes.update(format=file_format, schema=rows.schema.jsonValue())
+        written = Observation()
+        if counted:
+            rows = rows.observe(written, F.count("*").alias("rows"))
 
         def write_files(path: str) -> dict[str, Any]:
             if file_format == "csv":
@@ -100,7 +104,7 @@ class Output:
             else:
                 rows.write.parquet(path)
             if counted:
-                notes["rows"] = self._read_files(path, file_format, rows.schema).count()
+                notes["rows"] = written.get["rows"]
             return notes
 
         with preferring(rows.sparkSession, FOR_WRITES):

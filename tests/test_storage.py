@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import itertools
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -19,7 +20,7 @@ from fundloom.sources.keyed_table import KeyedTable, Ledger
 from fundloom.sources.outputs import Store
 from fundloom.sources.schemas import NEWS, NEWS_COLUMNS
 from fundloom.sources.tables import small_table
-from tests.support import tuples, values
+from tests.support import rows_read, tuples, values
 
 
 @pytest.fixture
@@ -39,6 +40,15 @@ def test_a_failed_write_leaves_the_previous_version_in_use(spark, outputs):
     assert values(output.read(), "id") == [0]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_rows_are_counted_without_being_read_back(spark, outputs, file_format):
+    output, rows = outputs["rows"], spark.range(9).selectExpr("nullif(id % 3, 0) AS a", "a AS b")
+    emptied = rows.groupBy("a").count().where("count > 3")
+    for table, count in ((rows, 9), (rows.limit(0), 0), (emptied, 0)):
+        assert rows_read(spark, partial(output.write, table, file_format, counted=True)) == 0
+        assert output.current().n_rows == output.read().count() == count
+
+
 def test_files_without_a_commit_are_neither_read_nor_removed(spark, outputs):
     unfinished = f"{outputs.path}/numbers/v00000001"
     spark.range(9).write.parquet(unfinished)
